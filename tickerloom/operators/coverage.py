@@ -1,0 +1,93 @@
+"""Which members of a universe have which days, and the gap-free panel that follows from it.
+
+Cleaning a panel takes several passes, but they only ask on which days a symbol has a bar. That
+fits in one bit per day, so the passes run on bit masks of 64 days each, some 45 times fewer rows
+than the bars. The prices are joined once, at the end, to what survives.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.operators.joins import lookup_join, salted_join
+from tickerloom.operators.panels import MAX_MISSING_DATES, MIN_COVERAGE, within_coverage, within_gap_limit
+from tickerloom.runtime import materialize
+
+_MEMBER = ["universe", "symbol"]
+
+
+def _block() -> Column:
+    return F.shiftright(F.unix_date("trade_date"), 6)
+
+
+def _day_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.unix_date("trade_date").bitwiseAND(63))
+
+
+def _member_days(prices: DataFrame, members: DataFrame) -> DataFrame:
+    masks = prices.groupBy("symbol", _block().alias("block")).agg(F.bit_or(_day_bit()).alias("days"))
+    return materialize(lookup_join(masks, members.select(*_MEMBER), ["symbol"], spread=["block"]))
+
+
+def _value_counts(member_days: DataFrame) -> DataFrame:
+    return member_days.groupBy(*_MEMBER).agg(F.sum(F.bit_count("days")).alias("n_values"))
+
+
+def _calendar_sizes(member_days: DataFrame) -> DataFrame:
+    calendars = member_days.groupBy("universe", "block").agg(F.bit_or("days").alias("days"))
+    return calendars.groupBy("universe").agg(F.sum(F.bit_count("days")).alias("n_dates"))
+
+
+def member_coverage(
+    prices: DataFrame, members: DataFrame, max_missing: int = MAX_MISSING_DATES, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
+    """Every member's gaps against its universe's calendar, and which cleaning rules would keep it."""
+    member_days = _member_days(prices, members)
+    counted = members.select(*_MEMBER).join(_value_counts(member_days), _MEMBER, "left")
+    n_dates, n_values = F.col("n_dates"), F.col("n_values")
+    return (
+        salted_join(counted, _calendar_sizes(member_days), ["universe"], spread=["symbol"], how="left")
+        .fillna(0, ["n_dates", "n_values"])
+        .select(
+            *_MEMBER,
+            n_dates,
+            n_values,
+            (n_dates - n_values).alias("n_missing"),
+            (n_values == 0).alias("is_empty"),
+            within_gap_limit(n_values, n_dates, max_missing).alias("within_gap_limit"),
+            within_coverage(n_values, n_dates, min_coverage).alias("within_coverage"),
+        )
+    )
+
+
+def complete_panel(
+    prices: DataFrame, members: DataFrame, max_missing: int = MAX_MISSING_DATES, required: str | None = None
+) -> DataFrame:
+    """Each universe's gap-free panel: sparse members go first, then the dates any other lacks.
+
+    With ``required``, only the universes in which that symbol remains are returned.
+    """
+    member_days = _member_days(prices, members)
+    kept = materialize(
+        salted_join(_value_counts(member_days), _calendar_sizes(member_days), ["universe"], spread=["symbol"])
+        .where(within_gap_limit(F.col("n_values"), F.col("n_dates"), max_missing))
+        .select(*_MEMBER)
+    )
+    qualifies = F.lit(True) if required is None else F.col("symbol") == required
+    sizes = kept.groupBy("universe").agg(F.count("*").alias("n_members"), F.bool_or(qualifies).alias("qualifies"))
+    shared_days = (
+        member_days.join(kept, _MEMBER, "left_semi")
+        .groupBy("universe", "block")
+        .agg(F.bit_and("days").alias("days"), F.count("*").alias("n_members"))
+        .join(sizes.where("qualifies"), ["universe", "n_members"], "left_semi")
+    )
+    wanted = materialize(
+        salted_join(kept, shared_days, ["universe"], spread=["symbol"]).select(*_MEMBER, "block", "days")
+    )
+    return (
+        prices.withColumn("block", _block())
+        .join(wanted, ["symbol", "block"])
+        .where(F.col("days").bitwiseAND(_day_bit()) != 0)
+        .select("universe", *prices.columns)
+    )
