@@ -18,6 +18,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def is_positive(column: str) -> Column:
+    """True for a finite value above 0, as a price or an exchange rate must be."""
+    return is_finite(column) & (F.col(column) > 0)
+
+
 def nan_to_null(value: Column | str) -> Column:
     """Null in place of NaN, because Spark takes ``NaN > 0`` to be true."""
     return F.nanvl(value, F.lit(None))

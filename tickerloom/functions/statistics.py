@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -87,44 +85,35 @@ class Line:
         return F.sqrt(F.try_divide(unexplained, self.sums["sxx"] * (self.n - 2)))
 
 
-def student_t_p_value(t: Column, freedom: Column, floor: float = P_VALUE_FLOOR) -> Column:
+def student_t_p_value(t: str, freedom: str, floor: float = P_VALUE_FLOOR) -> Column:
     """Two-sided p-value of a Student t statistic; 0 below ``floor``, null where t is.
 
-    This is the regularized incomplete beta function ``I(v / (v + t²); v/2, 1/2)``, evaluated by
-    its continued fraction (Abramowitz and Stegun, 26.5.8) from the side on which that converges.
+    Both arguments are SQL expressions. With ``v`` degrees of freedom the value is the regularized
+    incomplete beta function ``I(v / (v + t²); v/2, 1/2)``, evaluated from the side on which its
+    continued fraction converges.
     """
+    front = f"exp({_log_gamma_half_step('a')} - a * log1p(ratio)) * sqrt(ratio / (1 + ratio) / pi())"
+    direct = f"{front} / (a * {_beta_fraction('a', '0.5D', '(1 / (1 + ratio))')})"
+    mirrored = f"1 - 2 * {front} / {_beta_fraction('0.5D', 'a', '(ratio / (1 + ratio))')}"
+    p_value = _let("p", f"if(ratio * (a + 1) > 1.5D, {direct}, {mirrored})", f"if(p < {floor}D, 0D, p)")
+    bound = _let("a", f"({freedom}) / 2D", _let("ratio", f"pow({t}, 2) / ({freedom})", p_value))
+    return F.expr(f"if(({t}) IS NOT NULL AND ({freedom}) > 0, {bound}, NULL)")
 
-    def tail(given: Column) -> Column:
-        a, ratio, half = given["a"], given["ratio"], F.lit(0.5)
-        x, rest = 1 / (1 + ratio), ratio / (1 + ratio)
-        front = F.exp(_log_gamma_half_step(a) - a * F.log1p(ratio)) * F.sqrt(rest / math.pi)
-        direct = front / (a * _beta_fraction(a, half, x))
-        mirrored = 1 - front / (half * _beta_fraction(half, a, rest))
-        return F.when(x < (a + 1) / (a + 2.5), direct).otherwise(mirrored)
 
-    given = F.struct((freedom / 2).alias("a"), F.try_divide(t * t, freedom).alias("ratio"))
-    p_value = _bind(_bind(given, tail), lambda p: F.when(p < floor, 0.0).otherwise(p))
-    return F.when(t.isNotNull() & (freedom > 0), p_value)
+def _let(name: str, value: str, body: str) -> str:
+    """The body with a name bound to a value that is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value evaluated once, however often the body refers to it."""
-    return F.transform(F.array(value), body)[0]
+def _beta_fraction(a: str, b: str, x: str) -> str:
+    """The continued fraction 26.5.8 of Abramowitz and Stegun, from the inside out."""
+    odd = f"({a} + m) * ({a} + {b} + m) * {x} / (({a} + 2 * m) * ({a} + 2 * m + 1))"
+    even = f"(m + 1) * ({b} - m - 1) * {x} / (({a} + 2 * m + 1) * ({a} + 2 * m + 2))"
+    return f"aggregate(sequence({_FRACTION_TERMS}, 0), 1D, (rest, m) -> 1 - {odd} / (1 + {even} / rest))"
 
 
-def _beta_fraction(a: Column, b: Column, x: Column) -> Column:
-    def enclose(inner: Column, m: Column) -> Column:
-        base = a + 2 * m + 1
-        odd = (a + m) * (a + b + m) * x / ((base - 1) * base)
-        even = (m + 1) * (b - m - 1) * x / (base * (base + 1))
-        return 1 - odd / (1 + even / inner)
-
-    return F.aggregate(F.sequence(F.lit(_FRACTION_TERMS), F.lit(0)), F.lit(1.0), enclose)
-
-
-def _log_gamma_half_step(a: Column) -> Column:
+def _log_gamma_half_step(a: str) -> str:
     """``ln Γ(a + 1/2) - ln Γ(a)``: Stirling's series at a larger argument, stepped back down."""
-    z = a + _GAMMA_SHIFT
-    far = F.ln(z) / 2 - 1 / (8 * z) + 1 / (192 * z**3) - 1 / (640 * z**5) + 17 / (14336 * z**7)
-    steps = F.sequence(F.lit(0), F.lit(_GAMMA_SHIFT - 1))
-    return F.aggregate(steps, far, lambda total, step: total - F.log1p(0.5 / (a + step)))
+    series = "ln(z) / 2 - 1 / (8 * z) + 1 / (192 * pow(z, 3)) - 1 / (640 * pow(z, 5)) + 17 / (14336 * pow(z, 7))"
+    far = _let("z", f"{a} + {_GAMMA_SHIFT}", series)
+    return f"aggregate(sequence(0, {_GAMMA_SHIFT - 1}), {far}, (so_far, k) -> so_far - log1p(0.5D / ({a} + k)))"

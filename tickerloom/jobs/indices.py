@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.payloads import text_field, whole_number_field
 from tickerloom.operators import indices
-from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.restarts import index_output_name, pending_reports
 from tickerloom.operators.run_state import of_step, with_fields
 from tickerloom.runtime import materialize
 from tickerloom.sources import compositions
+from tickerloom.sources.landed import only_files
 from tickerloom.sources.ledger import Ledger, Run
 from tickerloom.sources.outputs import Output
 
@@ -49,8 +49,7 @@ class IndexJob:
         tagged = indices.tag_files(files, indices.index_codes(index_list))
         stored = self.sources()
         plan = materialize(pending_reports(tagged, self.ledger.read(), stored))
-        pending = lookup_join(tagged, plan.where("is_pending").select("file_name"), ["file_name"], ["file_name"], "left_semi")
-        inspected = _inspect(pending)
+        inspected = _inspect(only_files(tagged, plan.where("is_pending").select("file_name")))
 
         done = plan.where(~F.col("is_pending")).select(*_SOURCE, "is_pending")
         sound = inspected.where(F.col("n_holdings") > 0).select(*_SOURCE, F.lit(True).alias("is_pending"))
@@ -59,7 +58,7 @@ class IndexJob:
             .join(F.broadcast(stored.select("file_name", F.lit(True).alias("is_stored"))), "file_name", "left")
             .where(F.col("is_pending") | F.isnull("is_stored"))
         )
-        self.publish(tagged.join(F.broadcast(changed.select("file_name")), "file_name", "left_semi"))
+        self.publish(only_files(tagged, changed.select("file_name")))
 
         self.skipped_lines.replace(inspected.select("file_name", F.inline("skipped_lines")))
         self._record(inspected, run)
@@ -86,7 +85,7 @@ class IndexJob:
 
     def sources(self) -> DataFrame:
         """Per stored index: the file that its output came from, and the output's ``n_rows``."""
-        return materialize(self.output.read(COMPOSITION_SCHEMA).groupBy(*_SOURCE).agg(F.count("*").alias("n_rows")))
+        return self.output.read(COMPOSITION_SCHEMA).groupBy(*_SOURCE).agg(F.count("*").alias("n_rows"))
 
     def audit_trail(self) -> DataFrame:
         """The ledger's records of examined reports, with their payloads as columns."""

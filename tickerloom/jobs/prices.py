@@ -6,28 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.bars import BAR_KEY, without_nan_prices
-from tickerloom.sources.outputs import Output
+from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
 from tickerloom.sources.tables import SCHEMAS
 
 
 class PriceStore:
-    """Bars partitioned by ``trade_year``, so that a daily download rewrites only the current year."""
+    """Bars partitioned by ``trade_year`` and by a hash of the symbol.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.output = Output(spark, path, ["trade_year"])
+    A download rewrites only the buckets of its symbols in the years that it covers. Choose
+    ``buckets`` once, so that a partition stays around a gigabyte.
+    """
 
-    def merge(self, landed: DataFrame) -> DataFrame:
-        """Merge downloads in and return the stored bars of the years that they touch.
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        self.buckets = Buckets(buckets, ["symbol"])
+        self.output = Output(spark, path, ["trade_year", self.buckets.column])
 
-        A higher ``load_id`` replaces a bar whole, even with nulls. Loads may come in any order or
-        twice, and a merge that was stopped can simply be run again.
+    def merge(self, landed: DataFrame) -> None:
+        """Merge downloads in. A higher ``load_id`` replaces a bar whole, even with nulls.
+
+        Loads may come in any order or twice, and a merge that was stopped can simply be run again.
         """
-        bars = without_nan_prices(landed).withColumn("trade_year", F.year("trade_date"))
-        return self.output.merge(bars, BAR_KEY, newer_by=F.col("load_id"))
+        bars = self.buckets.add(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")))
+        self.output.merge(bars, BAR_KEY, newer_by=F.col("load_id"))
 
     def read(self) -> DataFrame:
         """The current bars."""
-        return self.output.read(if_absent=SCHEMAS["bars"]).drop("trade_year")
+        return self.output.read(if_absent=SCHEMAS["bars"]).drop(*self.output.partition_by)
 
 
 def with_merge_outcome(after: DataFrame, before: DataFrame) -> DataFrame:

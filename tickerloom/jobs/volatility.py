@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import evaluation, features, forecasts, trees
 from tickerloom.operators.bars import in_period
-from tickerloom.operators.distributions import value_counts
 from tickerloom.runtime import materialize
 from tickerloom.sources.outputs import Output
 
@@ -52,16 +51,12 @@ class VolatilityStudy:
         self.inputs = inputs
         self.trees = Output(spark, f"{root}/trees")
         self.predictions = Output(spark, f"{root}/predictions")
-        self.class_counts = Output(spark, f"{root}/reports/class_counts")
-        self.scores = Output(spark, f"{root}/reports/scores")
-        self.class_report = Output(spark, f"{root}/reports/class_report")
+        self.quality = Output(spark, f"{root}/reports/quality")
         self.latest = Output(spark, f"{root}/reports/latest_predictions")
 
     def backtest(self, prices: DataFrame) -> DataFrame:
         """Grow each symbol's tree on its first half, and score and judge both halves."""
-        rows = materialize(self.inputs.split_rows(prices))
-        self.trees.replace(trees.fit_symbol_trees(_training_half(rows), self.inputs.names))
-        scored = trees.score_symbol_trees(rows, self.trees.read(), self.inputs.names)
+        scored = trees.backtest_symbol_trees(self.inputs.split_rows(prices), self.inputs.names)
         return self._publish(scored, ["symbol", "split_name"])
 
     def backtest_pooled(self, prices: DataFrame) -> DataFrame:
@@ -90,7 +85,5 @@ class VolatilityStudy:
     def _publish(self, scored: DataFrame, by: Sequence[str]) -> DataFrame:
         self.predictions.replace(scored)
         scored = self.predictions.read()
-        self.class_counts.replace(value_counts(scored, "prediction", by))
-        self.scores.replace(evaluation.confusion(scored, by).join(evaluation.roc_auc(scored, by), list(by)))
-        self.class_report.replace(evaluation.class_report(self.scores.read(), by))
+        self.quality.replace(evaluation.model_report(scored, by))
         return scored

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import look_back_start
-from tickerloom.functions.numeric import all_of, is_finite, nan_to_null
+from tickerloom.functions.numeric import all_of, is_finite, is_positive, nan_to_null
 from tickerloom.functions.series import DAILY
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.ranking import greatest_per_key
@@ -71,7 +71,7 @@ def of_symbols(
 def price_series(bars: DataFrame, field: str = "close_price", positive: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """The current bars on which a field is finite, and by default positive, with it as ``price``."""
     require_columns(bars, field, *keep)
-    usable = is_finite(field) & (F.col(field) > 0) if positive else is_finite(field)
+    usable = is_positive(field) if positive else is_finite(field)
     return bars.where(usable).select(*BAR_KEY, F.col(field).alias("price"), *keep)
 
 
@@ -80,11 +80,17 @@ def whole_bars(bars: DataFrame) -> DataFrame:
     return bars.where(F.isnotnull("volume") & all_of(is_finite(field) for field in PRICE_FIELDS))
 
 
-def monthly_bars(bars: DataFrame) -> DataFrame:
-    """Roll current bars with a positive close up to calendar months, dated at their first day."""
+def monthly_bars(bars: DataFrame, keep: Sequence[str] = (), empty_months: bool = False) -> DataFrame:
+    """Roll current bars with a positive close up to calendar months, dated at their first day.
+
+    ``keep`` names columns that are the same throughout a symbol's month. With ``empty_months``, a
+    month that has bars but no usable one gets a row too, with ``n_days`` 0.
+    """
+    usable = is_positive("close_price")
+    blanked = {name: F.when(usable, F.col(name)) for name in (*PRICE_FIELDS, "volume")}
     return (
-        bars.where(is_finite("close_price") & (F.col("close_price") > 0))
-        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
+        (bars.withColumns(blanked) if empty_months else bars.where(usable))
+        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"), *keep)
         .agg(
             DAILY.earliest("open_price").alias("open_price"),
             F.max("high_price").alias("high_price"),
@@ -92,7 +98,7 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
             DAILY.latest("close_price").alias("close_price"),
             DAILY.latest("adj_close").alias("adj_close"),
             F.sum("volume").alias("volume"),
-            F.count("*").alias("n_days"),
+            F.count("close_price").alias("n_days"),
         )
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.distributions import standardize
-from tickerloom.operators.joins import salted_join
+from tickerloom.operators.joins import lookup_join
 from tickerloom.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Give each point its nearest centre. Centres are kept sorted, so their places are the numbers."""
     distances = F.transform("_centres", lambda centre: _squared_distance(centre, F.col("_x"), F.col("_y")))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return salted_join(points, centres, ["_group"], spread=["symbol"]).withColumn("cluster_no", nearest.cast("int"))
+    return lookup_join(points, centres, ["_group"], spread=["symbol"]).withColumn("cluster_no", nearest.cast("int"))
 
 
 def _recentre(assigned: DataFrame) -> DataFrame:

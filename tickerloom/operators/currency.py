@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import is_finite, without_noise
+from tickerloom.functions.numeric import is_positive, without_noise
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import DAILY
 from tickerloom.operators.distributions import histograms
@@ -19,7 +19,7 @@ def in_dollars(prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
     A day without a positive rate is left out; no rate is carried forward.
     """
     rates = (
-        fx_rates.where(is_finite("rate") & (F.col("rate") > 0))
+        fx_rates.where(is_positive("rate"))
         .groupBy("currency", F.col("rate_date").alias("trade_date"))
         .agg(F.max("rate").alias("rate"))
     )

@@ -15,16 +15,20 @@ _SCORE_BANDS = 2**16
 
 def _accuracy() -> Column:
     tn, fp, fn, tp = map(F.col, _CELLS)
-    return (tn + tp) / (tn + fp + fn + tp)
+    return F.try_divide(tn + tp, tn + fp + fn + tp)
 
 
-def confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The confusion counts ``tn``, ``fp``, ``fn`` and ``tp``, and ``accuracy``, per group."""
-    counts = [
+def _cell_counts() -> list[Column]:
+    return [
         F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
         for name, (label, prediction) in _CELLS.items()
     ]
-    return scored.dropna(subset=["label", "prediction"]).groupBy(*by).agg(*counts).withColumn("accuracy", _accuracy())
+
+
+def confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The confusion counts ``tn``, ``fp``, ``fn`` and ``tp``, and ``accuracy``, per group."""
+    judged = scored.dropna(subset=["label", "prediction"])
+    return judged.groupBy(*by).agg(*_cell_counts()).withColumn("accuracy", _accuracy())
 
 
 def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,6 +36,20 @@ def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A score whose denominator is zero is 0.
     """
+    return counts.select(*by, F.inline(_class_rows()), "accuracy")
+
+
+def model_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Everything in one row per group with predictions: class counts, confusion, ``classes`` and AUC.
+
+    The predicted class counts include rows whose label is still unknown.
+    """
+    predicted = [F.count_if(F.col("prediction") == flag).alias(f"n_predicted_{name}") for flag, name in enumerate(["fall", "rise"])]
+    counts = scored.dropna(subset="prediction").groupBy(*by).agg(*predicted, *_cell_counts())
+    return counts.withColumns({"accuracy": _accuracy(), "classes": _class_rows()}).join(roc_auc(scored, by), list(by), "left")
+
+
+def _class_rows() -> Column:
     tn, fp, fn, tp = map(F.col, _CELLS)
     n_fall, n_rise = tn + fp, fn + tp
     total = n_fall + n_rise
@@ -40,7 +58,7 @@ def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "0": (fall, n_fall),
         "1": (rise, n_rise),
         "macro": ({name: (fall[name] + rise[name]) / 2 for name in fall}, total),
-        "weighted": ({name: (fall[name] * n_fall + rise[name] * n_rise) / total for name in fall}, total),
+        "weighted": ({name: F.try_divide(fall[name] * n_fall + rise[name] * n_rise, total) for name in fall}, total),
     }
     entries = [
         F.struct(
@@ -48,7 +66,7 @@ def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         for row, (scores, support) in rows.items()
     ]
-    return counts.select(*by, F.inline(F.array(*entries)), "accuracy")
+    return F.array(*entries)
 
 
 def _class_scores(hits: Column, predicted: Column, actual: Column) -> dict[str, Column]:

@@ -21,7 +21,8 @@ def _direction(flag: str) -> Column:
 
 def with_prediction(frame: DataFrame) -> DataFrame:
     """Add ``prediction``: 1 if ``prob_rise`` is above one half, else 0."""
-    return frame.withColumn("prediction", (F.col("prob_rise") > 0.5).cast("int"))
+    prediction = (F.col("prob_rise") > 0.5).cast("int").alias("prediction")
+    return frame.select(*[name for name in frame.columns if name != "prob_rise"], prediction, "prob_rise")
 
 
 def current_forecasts(log: DataFrame) -> DataFrame:

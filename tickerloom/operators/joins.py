@@ -2,57 +2,34 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.runtime import fits_broadcast
+
 SALT_SETTING = "spark.tickerloom.saltBuckets"
 _DEFAULT_SALT_BUCKETS = 16
 
 
-def salted_join(
+def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the facts of one key are spread over many tasks.
+    """An inner, left, semi or anti join of many facts with fewer lookup rows, safe for hot keys.
 
-    Facts are salted by a hash of their ``spread`` columns, which is the same when a task is
-    retried, and the much smaller lookup side is repeated for every salt.
+    A lookup side under the session's broadcast threshold is broadcast by Spark, and the facts stay
+    where they are. Beyond it the facts are salted by a hash of their ``spread`` columns, which is
+    the same when a task is retried, and the lookup side is repeated for every salt.
     """
+    if fits_broadcast(lookup):
+        return facts.join(lookup, list(on), how)
     buckets = int(facts.sparkSession.conf.get(SALT_SETTING, str(_DEFAULT_SALT_BUCKETS)))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(buckets)).cast("int"))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread), buckets).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Broadcast the lookup side if it measures under the session's threshold, else join salted.
-
-    Measuring computes the lookup side, so materialize one that is expensive.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup.hint("merge"), on, spread, how)
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the rows, uncompressed, stay under ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(frame.sparkSession)
-    if limit <= 0:
-        return False
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(frame.columns)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def with_totals(frame: DataFrame, by: Sequence[str], spread: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Put aggregates of each group, or of the whole frame, beside every row.
 
@@ -61,6 +38,6 @@ def with_totals(frame: DataFrame, by: Sequence[str], spread: Sequence[str] = (),
     """
     named = [total.alias(name) for name, total in totals.items()]
     if by:
-        return salted_join(frame, frame.groupBy(*by).agg(*named), by, spread or frame.columns)
+        return lookup_join(frame, frame.groupBy(*by).agg(*named), by, spread or frame.columns)
     overall = frame.agg(F.struct(*named)).scalar()
     return frame.withColumn("_totals", overall).select(*frame.columns, "_totals.*")

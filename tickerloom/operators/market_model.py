@@ -55,7 +55,7 @@ def capm(pairs: DataFrame, series: Series = DAILY) -> DataFrame:
             line.std_err.alias("std_err"),
         )
         .withColumn("t_stat", F.try_divide("beta", "std_err"))
-        .withColumn("p_value", student_t_p_value(F.col("t_stat"), F.col("n_obs") - 2))
+        .withColumn("p_value", student_t_p_value("t_stat", "n_obs - 2"))
     )
 
 

@@ -1,82 +1,154 @@
 """Panels: the series of a group's members on one calendar, the dates that any of them has.
 
-A panel stays in long format and is never pivoted. A group may hold any share of all members, so
-no window runs over a group's rows: facts about it are aggregated first and joined back salted.
+A symbol belongs to many groups, so panels are several times larger than the prices, and cleaning
+them takes several passes. Those passes only ask who has which dates. ``Panel`` therefore runs them
+on bit masks of 64 dates each and lays the prices out once, at the end, for what survives.
+
+A group may hold any share of all members and a benchmark may be in every group. No step gathers
+either in one task: facts about a group are aggregated first and joined back, and a symbol's copies
+spread by block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions import masks
+from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import UNIVERSE_DAILY, Series
-from tickerloom.operators.joins import lookup_join, salted_join
+from tickerloom.operators.joins import lookup_join
 from tickerloom.runtime import materialize
 
-# A member is dropped if it misses more dates than this, or has less than this share of them.
+# A member is sparse if it misses more dates than this, or has less than this share of them.
 MAX_MISSING_DATES = 200
 MIN_COVERAGE = 0.8
 
 
-def within_gap_limit(n_values: Column, n_dates: Column, max_missing: int = MAX_MISSING_DATES) -> Column:
-    """Whether a member misses few enough dates of its calendar."""
-    return n_dates - n_values <= max_missing
-
-
-def within_coverage(n_values: Column, n_dates: Column, min_coverage: float = MIN_COVERAGE) -> Column:
-    """Whether a member has a large enough share of its calendar, rounded down to whole dates."""
-    return n_values >= F.floor(min_coverage * n_dates)
-
-
-def member_rows(prices: DataFrame, members: DataFrame, order: str = "trade_date") -> DataFrame:
-    """A symbol's rows once for every group that lists it.
-
-    A benchmark is listed by most groups, so its many copies are spread over tasks by date.
-    """
-    return lookup_join(prices, members, ["symbol"], spread=[order])
-
-
-def align_calendar(panel: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:
-    """A row for every member and date of its panel's calendar, with a null ``price`` in the gaps.
-
-    Dates on which no member has a price, and members without any, are left out. Histories and
-    calendars travel as arrays, which the number of dates bounds, so the join has one row per
-    member instead of one per member and date.
-    """
-    order = series.order
-    histories = materialize(
-        panel.dropna(subset="price").groupBy(*series.by).agg(F.collect_list(F.struct(order, "price")).alias("_rows"))
-    )
-    calendars = (
-        histories.select(*series.panel, F.explode(f"_rows.{order}").alias(order))
-        .groupBy(*series.panel)
-        .agg(F.collect_set(order).alias("_calendar"))
-    )
-    gaps = F.transform(
-        F.array_except("_calendar", f"_rows.{order}"),
-        lambda day: F.struct(day.alias(order), F.lit(None).cast("double").alias("price")),
-    )
-    return (
-        salted_join(histories, calendars, series.panel, spread=series.by)
-        .select(*series.by, F.concat("_rows", gaps).alias("_rows"))
-        .repartition(*series.by)
-        .select(*series.by, F.inline("_rows"))
-    )
-
-
-def drop_sparse_members(
-    aligned: DataFrame,
-    series: Series = UNIVERSE_DAILY,
-    max_missing: int | None = None,
-    min_coverage: float = 0.0,
-) -> DataFrame:
-    """Drop the members of an aligned panel that break either limit. The calendar stays as it is."""
-    n_values, n_dates = F.count("price").over(series.whole), series.length()
-    keep = within_coverage(n_values, n_dates, min_coverage)
-    if max_missing is not None:
-        keep &= within_gap_limit(n_values, n_dates, max_missing)
-    return aligned.withColumn("_keep", keep).where("_keep").drop("_keep")
+@dataclass(frozen=True)
+class Panel:
+    """The panels of many groups. Cleaning narrows ``members`` and ``calendar``; ``rows`` lays them out."""
+
+    series: Series
+    periods: Periods
+    blocks: DataFrame
+    """Per symbol and ``block``: the mask of the dates ``held``, and their ``prices`` in order."""
+    held: DataFrame
+    """The masks of ``blocks``, once for every group that lists the symbol."""
+    members: DataFrame
+    """The remaining members of every group, with their ``n_values``."""
+    calendar: DataFrame
+    """Per group and ``block``: the mask of the remaining ``dates``."""
+
+    @classmethod
+    def of(cls, prices: DataFrame, members: DataFrame, series: Series = UNIVERSE_DAILY, periods: Periods = DAYS) -> Panel:
+        """Every group's members that have a price, on the dates on which any of them has one."""
+        order = series.order
+        blocks = materialize(
+            prices.dropna(subset="price")
+            .select("symbol", periods.block(order).alias("block"), periods.slot(order).alias("slot"), "price")
+            .repartition("symbol", "block")
+            .groupBy("symbol", "block")
+            .agg(
+                F.bit_or(masks.bit(F.col("slot"))).alias("held"),
+                F.sort_array(F.collect_list(F.struct("slot", "price")))["price"].alias("prices"),
+            )
+        )
+        held = materialize(lookup_join(blocks.drop("prices"), members.select(*series.by), ["symbol"], spread=["block"]))
+        return cls(
+            series,
+            periods,
+            blocks,
+            held,
+            members=held.groupBy(*series.by).agg(F.sum(F.bit_count("held")).alias("n_values")),
+            calendar=held.groupBy(*series.panel, "block").agg(F.bit_or("held").alias("dates")),
+        )
+
+    def coverage(
+        self, listed: DataFrame | None = None, max_missing: int = MAX_MISSING_DATES, min_coverage: float = MIN_COVERAGE
+    ) -> DataFrame:
+        """Every member's gaps against its calendar, and which limits it keeps.
+
+        With ``listed``, the rows are those members, also the ones that have no price at all.
+        """
+        by = list(self.series.by)
+        members = self.members if listed is None else listed.select(*by).join(self.members, by, "left")
+        sizes = self.calendar.groupBy(*self.series.panel).agg(F.sum(F.bit_count("dates")).alias("n_dates"))
+        n_dates, n_values = F.col("n_dates"), F.col("n_values")
+        return (
+            self._beside(members, sizes, "left")
+            .fillna(0, ["n_dates", "n_values"])
+            .select(
+                *by,
+                n_dates,
+                n_values,
+                (n_dates - n_values).alias("n_missing"),
+                (n_values == 0).alias("is_empty"),
+                (n_dates - n_values <= max_missing).alias("within_gap_limit"),
+                (n_values >= F.floor(min_coverage * n_dates)).alias("within_coverage"),
+            )
+        )
+
+    def within_gap_limit(self, max_missing: int = MAX_MISSING_DATES) -> Panel:
+        """Without the members that miss too many dates. The calendar stays as it is."""
+        return self._with_members(self.coverage(max_missing=max_missing).where("within_gap_limit"))
+
+    def within_coverage(self, min_coverage: float = MIN_COVERAGE) -> Panel:
+        """Without the members that have too small a share of the dates. The calendar stays as it is."""
+        return self._with_members(self.coverage(min_coverage=min_coverage).where("within_coverage"))
+
+    def holding(self, symbol: str) -> Panel:
+        """Only the groups in which a symbol remains."""
+        groups = self.members.where(F.col("symbol") == symbol).select(*self.series.panel)
+        return replace(self, members=self._beside(self.members, groups, "left_semi"))
+
+    def on_shared_dates(self) -> Panel:
+        """Only the dates that every remaining member of a group has."""
+        group = self.series.panel
+        sizes = self.members.groupBy(*group).agg(F.count("*").alias("n_members"))
+        shared = (
+            self.held.join(self.members, list(self.series.by), "left_semi")
+            .groupBy(*group, "block")
+            .agg(F.bit_and("held").alias("dates"), F.count("*").alias("n_members"))
+            .join(sizes, [*group, "n_members"], "left_semi")
+        )
+        return replace(self, calendar=shared.drop("n_members"))
+
+    def rows(self) -> DataFrame:
+        """A row for every remaining member and date, with a null ``price`` in the gaps.
+
+        The prices are shuffled while still packed, and leave partitioned by series.
+        """
+        packed = self._beside(self.members.select(*self.series.by), self.calendar).join(self.blocks, ["symbol", "block"], "left")
+        return self._unpack(packed.repartition(*self.series.by), self.series.by, "dates")
+
+    def history(self, symbol: str) -> DataFrame:
+        """All prices of one symbol, whatever the cleaning did."""
+        return self._unpack(self.blocks.where(F.col("symbol") == symbol), ["symbol"], "held")
+
+    def _unpack(self, packed: DataFrame, keep: Sequence[str], dates: str) -> DataFrame:
+        slot = F.col("slot")
+        price = F.when(masks.holds("held", slot), F.col("prices")[masks.count_before("held", slot)])
+        return (
+            packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(masks.SLOTS - 1))))
+            .where(masks.holds(dates, slot))
+            .select(*keep, self.periods.date(F.col("block"), slot).alias(self.series.order), price.alias("price"))
+        )
+
+    def _beside(self, members: DataFrame, of_groups: DataFrame, how: str = "inner") -> DataFrame:
+        return lookup_join(members, of_groups, self.series.panel, spread=["symbol"], how=how)
+
+    def _with_members(self, members: DataFrame) -> Panel:
+        return replace(self, members=materialize(members.select(*self.series.by, "n_values")))
+
+
+def member_rows(prices: DataFrame, members: DataFrame) -> DataFrame:
+    """A symbol's daily rows once for every group that lists it, without any alignment."""
+    return lookup_join(prices, members, ["symbol"], spread=["trade_date"])
 
 
 def complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
@@ -85,9 +157,9 @@ def complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DA
     return dates.where("_complete").drop("_complete")
 
 
-def on_dates(aligned: DataFrame, dates: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:
-    """The rows of each panel on the dates given for it."""
-    return salted_join(aligned, dates, [*series.panel, series.order], spread=series.by, how="left_semi")
+def on_dates(aligned: DataFrame, dates: DataFrame, series: Series = UNIVERSE_DAILY, how: str = "left_semi") -> DataFrame:
+    """The rows of each panel on the dates given for it or, with ``left_anti``, on all others."""
+    return lookup_join(aligned, materialize(dates), [*series.panel, series.order], spread=["symbol"], how=how)
 
 
 def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:
@@ -105,7 +177,13 @@ def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> Dat
         .where("_drop")
         .select(*calendar.keys)
     )
-    return salted_join(aligned, dropped, calendar.keys, spread=series.by, how="left_anti")
+    return on_dates(aligned, dropped, series, "left_anti")
+
+
+def last_complete_period(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
+    """The rows of each panel's last date on which every member has a value in a column."""
+    last = complete_dates(aligned, column, series).groupBy(*series.panel).agg(F.max(series.order).alias(series.order))
+    return on_dates(aligned, last, series)
 
 
 def forward_fill(aligned: DataFrame, series: Series = UNIVERSE_DAILY, name: str = "price") -> DataFrame:
@@ -122,9 +200,3 @@ def rebase(aligned: DataFrame, series: Series = UNIVERSE_DAILY, base: float = 10
     return aligned.withColumns(
         {"rebased": rebased(price, series, base), "rebased_own": rebased(price, series, base, skip_nulls=True)}
     )
-
-
-def last_complete_period(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
-    """The rows of each panel's last date on which every member has a value in a column."""
-    last = complete_dates(aligned, column, series).groupBy(*series.panel).agg(F.max(series.order).alias(series.order))
-    return on_dates(aligned, last, series)

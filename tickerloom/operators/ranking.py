@@ -8,32 +8,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.series import DAILY, Series
-from tickerloom.runtime import materialize
+from tickerloom.runtime import is_tiny, materialize
 
 
 def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], **values: Column) -> DataFrame:
     """Add the running sum of each value, within groups or over the whole frame.
 
-    No task sees a whole group. The rows are cut into even slices of the sort order, each slice
-    sums on its own, and the totals of the earlier slices are added. The cuts are sampled, so the
-    slices are materialized to keep both steps, and any retry, in agreement. ``order`` must
-    leave no ties.
+    Unless the frame proves tiny, no task sees a whole group. The rows are cut into even slices of
+    the sort order, each slice sums on its own, and the totals of the earlier slices are added. The
+    cuts are sampled, so the slices are materialized to keep both steps, and any retry, in
+    agreement. ``order`` must leave no ties.
     """
-    sliced = materialize(
-        frame.repartitionByRange(*by, *order).withColumns(
-            {"_group": F.struct(*by) if by else F.lit(0), "_slice": F.spark_partition_id()}
-        )
-    )
+
+    def sums_within(*part: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(so_far) for name, value in values.items()}
+
+    grouped = materialize(frame.withColumn("_group", F.struct(*by) if by else F.lit(0)))
+    if is_tiny(grouped):
+        return grouped.withColumns(sums_within("_group")).drop("_group")
+
+    sliced = materialize(grouped.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_group", "_slice")
         .agg(*[F.sum(value).alias(name) for name, value in values.items()])
         .withColumns({name: F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)) for name in values})
     )
-    own_slice = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, ["_group", "_slice"]).select(
-        *frame.columns, *[(F.col(name) + F.sum(value).over(own_slice)).alias(name) for name, value in values.items()]
-    )
+    totals = [(F.col(name) + within).alias(name) for name, within in sums_within("_group", "_slice").items()]
+    return sliced.join(offsets, ["_group", "_slice"]).select(*frame.columns, *totals)
 
 
 def rank_by(
@@ -47,8 +50,7 @@ def rank_by(
 ) -> DataFrame:
     """Number the rows from 1 by a metric, nulls last, optionally keeping only the ``top`` ranks."""
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    # Choosing the slices samples the frame, which would otherwise compute it twice.
-    ranked = running_sums(materialize(frame), by, [direction(metric), F.asc(tie_break)], **{name: F.lit(1)})
+    ranked = running_sums(frame, by, [direction(metric), F.asc(tie_break)], **{name: F.lit(1)})
     return ranked if top is None else ranked.where(F.col(name) <= top)
 
 

@@ -22,6 +22,12 @@ def revised_years(as_of: date, years: int = REVISED_YEARS) -> list[int]:
     return list(range(as_of.year - years + 1, as_of.year + 1))
 
 
+def is_revised_archive(as_of: date) -> Column:
+    """Whether ``file_name`` is that of an archive of a revised year."""
+    years = "|".join(map(str, revised_years(as_of)))
+    return F.col("file_name").rlike(rf"_({years})\.zip\z")
+
+
 def index_output_name() -> Column:
     """The name under which the output of ``index_code`` is recorded and listed."""
     return F.concat("index_code", F.lit(".csv"))
@@ -104,9 +110,8 @@ def pending_archives(contents: DataFrame, unpacked: DataFrame, records: DataFram
         .agg(F.bool_and(F.isnotnull("_is_there")).alias("_all_present"))
     )
     items = _with_latest(inspected, archive_key(), of_step(records, "filings", "extract", "extract_zip"))
-    recent = "|".join(map(str, revised_years(as_of)))
     reason = (
-        F.when(F.col("file_name").rlike(rf"_({recent})\.zip\z"), "recent_year")
+        F.when(is_revised_archive(as_of), "recent_year")
         .when(F.col("_unreadable"), "unreadable_archive")
         .when(F.col("_all_present"), "all_present")
         .when(F.isnull("item_key"), "no_record")

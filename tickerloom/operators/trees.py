@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.functions.numeric import all_known
 from tickerloom.operators.columns import stack
@@ -41,6 +43,38 @@ def fit_symbol_trees(train: DataFrame, features: Sequence[str], max_depth: int =
     return train.select("symbol", "label", *names).dropna().groupBy("symbol").applyInPandas(fit, _TREE_SCHEMA)
 
 
+def backtest_symbol_trees(rows: DataFrame, features: Sequence[str], max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
+    """Fit each symbol's tree on its rows with ``split_name`` train, and score all its rows.
+
+    The result is that of ``fit_symbol_trees`` and ``score_symbol_trees``, but the rows are read
+    once and keep their partitioning by symbol.
+    """
+    names = list(features)
+    preference = np.random.default_rng(seed).permutation(len(names))
+
+    def fit_and_score(series: pa.Table) -> pa.Table:
+        values = np.column_stack([series[name].to_numpy() for name in names]).astype(float)
+        labels = series["label"].to_numpy().astype(float)
+        complete = ~np.isnan(values).any(axis=1)
+        trains = complete & ~np.isnan(labels) & (series["split_name"].to_numpy() == "train")
+        shares = np.full(len(series), np.nan)
+        if trains.any():
+            tree = _grow(values[trains], labels[trains], max_depth, preference)
+            shares[complete] = _descend(values[complete], *tree)
+        return series.append_column("prob_rise", pa.array(shares, mask=np.isnan(shares)))
+
+    schema = StructType([*rows.schema, StructField("prob_rise", DoubleType())])
+    return with_prediction(rows.groupBy("symbol").applyInArrow(fit_and_score, schema))
+
+
+def _descend(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, share: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(values), int)
+    while (inner := feature[nodes] != _LEAF).any():
+        at = nodes[inner]
+        nodes[inner] = 2 * at + 1 + (values[inner, feature[at]] > threshold[at])
+    return share[nodes]
+
+
 def _grow(values: np.ndarray, labels: np.ndarray, max_depth: int, preference: np.ndarray) -> tuple[np.ndarray, ...]:
     n_nodes = 2 ** (max_depth + 1) - 1
     feature, threshold, share = np.full(n_nodes, _LEAF, np.int32), np.zeros(n_nodes), np.zeros(n_nodes)

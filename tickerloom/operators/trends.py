@@ -30,7 +30,7 @@ def trend_summary(prices: DataFrame, series: Series = DAILY, average_rows: int =
     from its moving average. A perfect fit has p-value 0, and a constant price has none.
     """
     line, last = Line(F.col("_sums")), F.col("_last")
-    p_value = student_t_p_value(F.try_divide(line.slope, line.std_err), line.n - 2)
+    is_perfect = (F.col("std_err") == 0) & (F.col("slope") != 0)
     return (
         prices.withColumns({"_time": series.position(), "_rows_after": series.rows_after()})
         .groupBy(*series.by)
@@ -39,18 +39,16 @@ def trend_summary(prices: DataFrame, series: Series = DAILY, average_rows: int =
             series.latest("price").alias("_last"),
             _moving_average(average_rows).alias("_average"),
         )
-        .where(line.n >= MIN_TREND_ROWS)
-        .select(
-            *series.by,
-            line.n.alias("n_days"),
-            line.slope.alias("slope"),
-            line.intercept.alias("intercept"),
-            line.r2.alias("r2"),
-            line.std_err.alias("std_err"),
-            F.when((line.std_err == 0) & (line.slope != 0), 0.0).otherwise(p_value).alias("p_value"),
-            percent_gap(last, line.at(line.n - 1)).alias("deviation_pct"),
-            percent_gap(last, F.col("_average")).alias("average_gap_pct"),
+        .withColumns({"n_days": line.n, "slope": line.slope, "intercept": line.intercept, "r2": line.r2, "std_err": line.std_err})
+        .where(F.col("n_days") >= MIN_TREND_ROWS)
+        .withColumns(
+            {
+                "p_value": F.when(is_perfect, 0.0).otherwise(student_t_p_value("try_divide(slope, std_err)", "n_days - 2")),
+                "deviation_pct": percent_gap(last, line.at(line.n - 1)),
+                "average_gap_pct": percent_gap(last, F.col("_average")),
+            }
         )
+        .drop("_sums", "_last", "_average")
     )
 
 

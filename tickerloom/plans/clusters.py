@@ -28,7 +28,7 @@ def market_cluster_members(spark: SparkSession, data_dir: str, *, clusters: int
 
 def _index_clusters(spark: SparkSession, data_dir: str, clusters: int) -> DataFrame:
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
-    aligned = panels.align_calendar(panels.member_rows(prices, inputs.index_members(spark, data_dir)), _INDEX_DAILY)
+    aligned = panels.Panel.of(prices, inputs.index_members(spark, data_dir), _INDEX_DAILY).rows()
     returns = indicators.with_return(panels.forward_fill(aligned, _INDEX_DAILY), _INDEX_DAILY, infinite_as_zero=True)
     shared = panels.on_dates(returns, panels.complete_dates(returns, "ret", _INDEX_DAILY), _INDEX_DAILY)
     clustered = clustering.cluster_by_risk(risk.return_profile(shared, _INDEX_DAILY), ["index_code"], clusters)

@@ -9,7 +9,7 @@ _FORECASTS = """
     forecasts AS (
         SELECT *, (prob_rise > 0.5)::INT AS prediction,
             row_number() OVER (PARTITION BY forecaster, symbol ORDER BY trade_date DESC) AS age
-        FROM issued WHERE prob_rise BETWEEN 0 AND 1)"""
+        FROM issued WHERE isfinite(prob_rise) AND prob_rise BETWEEN 0 AND 1)"""
 
 _OUTCOMES = f"""{TARGETS}, {_FORECASTS},
     outcomes AS (SELECT forecasts.*, label, target_date FROM forecasts LEFT JOIN targets USING (symbol, trade_date)),

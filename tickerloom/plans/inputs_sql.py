@@ -4,15 +4,17 @@ They are written the plain way, with windows, cross joins and subqueries, and sh
 the Spark code that they check.
 """
 
+_WITHOUT_NAN = ", ".join(
+    f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}"
+    for name in ("open_price", "high_price", "low_price", "close_price", "adj_close")
+)
+
 
 def prices(field: str, condition: str | None = None) -> str:
     """``prices``: current bars with ``field`` as ``p``, by default where it is finite and positive."""
     return f"""
     current AS (
-        SELECT * REPLACE (
-            nullif(open_price, 'NaN') AS open_price, nullif(high_price, 'NaN') AS high_price,
-            nullif(low_price, 'NaN') AS low_price, nullif(close_price, 'NaN') AS close_price,
-            nullif(adj_close, 'NaN') AS adj_close)
+        SELECT * REPLACE ({_WITHOUT_NAN})
         FROM bars QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY load_id DESC) = 1),
     prices AS (SELECT *, {field} AS p FROM current WHERE isfinite({field}) AND {condition or f"{field} > 0"})"""
 

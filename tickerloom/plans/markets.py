@@ -7,26 +7,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.masks import MONTHS
 from tickerloom.functions.series import UNIVERSE_MONTHLY
 from tickerloom.operators import bars, indicators, panels, trends
+from tickerloom.operators.panels import Panel
 from tickerloom.operators.ranking import rank_within
 from tickerloom.plans import inputs
 
 
-def _aligned_months(prices: DataFrame, members: DataFrame) -> DataFrame:
-    return panels.align_calendar(panels.member_rows(bars.month_end_prices(prices), members, "month_start"), UNIVERSE_MONTHLY)
+def _monthly_panel(prices: DataFrame, members: DataFrame) -> Panel:
+    return Panel.of(bars.month_end_prices(prices), members, UNIVERSE_MONTHLY, MONTHS)
 
 
 def _cleaned_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    aligned = _aligned_months(inputs.closes(spark, data_dir, positive=False), inputs.universe_members(spark, data_dir))
-    covered = panels.drop_sparse_members(aligned, UNIVERSE_MONTHLY, min_coverage=panels.MIN_COVERAGE)
-    return panels.trim_open_period(covered, UNIVERSE_MONTHLY)
+    panel = _monthly_panel(inputs.closes(spark, data_dir, positive=False), inputs.universe_members(spark, data_dir))
+    return panels.trim_open_period(panel.within_coverage().rows(), UNIVERSE_MONTHLY)
 
 
 def markets_rebased_monthly(spark: SparkSession, data_dir: str, *, start: date = inputs.LONG_RUN_START) -> DataFrame:
     """Month-end prices of every universe, aligned, carried over gaps and rebased to 100."""
     prices = bars.in_period(inputs.adjusted_closes(spark, data_dir), start)
-    aligned = _aligned_months(prices, inputs.universe_members(spark, data_dir))
+    aligned = _monthly_panel(prices, inputs.universe_members(spark, data_dir)).rows()
     return panels.rebase(panels.forward_fill(aligned, UNIVERSE_MONTHLY), UNIVERSE_MONTHLY)
 
 

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.series import UNIVERSE_DAILY
-from tickerloom.operators import bars, correlation, coverage, indicators, market_model, panels, trends, universes
+from tickerloom.operators import bars, correlation, indicators, market_model, panels, trends, universes
+from tickerloom.operators.panels import Panel
 from tickerloom.operators.ranking import rank_within
 from tickerloom.plans import inputs
-from tickerloom.runtime import materialize, scratch_folder
+from tickerloom.runtime import scratch_folder
 from tickerloom.sources.outputs import Output
 from tickerloom.sources.tables import read_table
 
 
-def _whole_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bars.price_series(bars.whole_bars(inputs.current_bars(spark, data_dir)), "adj_close")
+def _dense_panel(spark: SparkSession, data_dir: str) -> Panel:
+    prices = bars.price_series(bars.whole_bars(inputs.current_bars(spark, data_dir)), "adj_close")
+    return Panel.of(prices, inputs.universe_members(spark, data_dir)).within_gap_limit()
 
 
 def _complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.complete_panel(_whole_prices(spark, data_dir), inputs.universe_members(spark, data_dir))
+    return _dense_panel(spark, data_dir).on_shared_dates().rows()
 
 
 def universe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +36,14 @@ def universe_latest_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's gaps against its universe's calendar, and the cleaning rules that would keep it."""
-    prices = inputs.adjusted_closes(spark, data_dir, positive=False)
-    return coverage.member_coverage(prices, inputs.universe_members(spark, data_dir))
+    members = inputs.universe_members(spark, data_dir)
+    return Panel.of(inputs.adjusted_closes(spark, data_dir, positive=False), members).coverage(members)
 
 
 def panel_align_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every universe on one calendar, with prices carried over gaps and the returns of those."""
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
-    aligned = panels.align_calendar(panels.member_rows(prices, inputs.universe_members(spark, data_dir)))
+    aligned = Panel.of(prices, inputs.universe_members(spark, data_dir)).rows()
     filled = panels.forward_fill(aligned, name="filled_price")
     return indicators.with_return(filled, UNIVERSE_DAILY, "filled_price", infinite_as_zero=True)
 
@@ -61,9 +63,9 @@ def group_trend_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group_fits(spark: SparkSession, data_dir: str, benchmark: str) -> DataFrame:
-    prices = _whole_prices(spark, data_dir)
-    panel = coverage.complete_panel(prices, inputs.universe_members(spark, data_dir), required=benchmark)
-    fits = market_model.capm(market_model.shared_date_returns(panel, prices, benchmark, UNIVERSE_DAILY), UNIVERSE_DAILY)
+    panel = _dense_panel(spark, data_dir).holding(benchmark).on_shared_dates()
+    pairs = market_model.shared_date_returns(panel.rows(), panel.history(benchmark), benchmark, UNIVERSE_DAILY)
+    fits = market_model.capm(pairs, UNIVERSE_DAILY)
     return rank_within(fits.drop("std_err"), "universe", "beta", "beta_rank", descending=True)
 
 
@@ -71,7 +73,7 @@ def group_capm(
     spark: SparkSession, data_dir: str, *, benchmark: str = inputs.BENCHMARK, output_dir: str | None = None
 ) -> DataFrame:
     """Beta and alpha of the members of every universe that holds the benchmark; stores a display table."""
-    fits = materialize(_group_fits(spark, data_dir, benchmark))
+    fits = _group_fits(spark, data_dir, benchmark)
     Output(spark, f"{output_dir or scratch_folder(spark, 'capm')}/display").replace(market_model.display_capm(fits))
     return fits
 

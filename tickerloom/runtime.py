@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -52,6 +53,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into a table in the shared folder, where it outlives any executor.
+
+    This cuts the lineage, lets later steps read only the columns they need, and tells the planner
+    the true size.
+    """
+    path = scratch_folder(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stored.coalesce(1) if is_tiny(stored) else stored
+
+
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether a frame is below the least shuffle partition, by default 1 MB.
+
+    Adaptive execution would hand every shuffle of such a frame to a single task, so the shuffles
+    can as well be saved.
+    """
+    return _size_in_bytes(frame) < _bytes_setting(frame, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within the session's threshold for broadcast joins."""
+    return _size_in_bytes(frame) <= _bytes_setting(frame, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    """The size that the planner goes by: that of the files read, or more after a join."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _bytes_setting(frame: DataFrame, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", frame.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

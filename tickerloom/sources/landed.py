@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.text import percent_decoded
 from tickerloom.sources.folders import Folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_FILES = pa.schema([("folder", pa.string()), ("file_name", pa.string()), ("modified_at", pa.timestamp("ms", "UTC"))])
 
-
-def _as_file_table(files: DataFrame, root: Folder) -> DataFrame:
-    relative = F.substr("path", F.lit(len(root.path) + 2))
-    return files.select(
-        F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+# Up to this many wanted files are picked by a list of names; more are picked by a join.
+_MAX_NAMED_FILES = 500
 
 
 def read_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -30,19 +23,9 @@ def read_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     an underscore are hidden, which is how a download in progress should be named.
     """
     root = Folder(spark, folder)
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.path)
-    return _as_file_table(files.unionByName(_empty_files(files, root)), root)
-
-
-def _empty_files(files: DataFrame, root: Folder) -> DataFrame:
-    """Rows for the files of no length, which Spark lists but does not scan. They are failed downloads."""
-    spark, inside_root = files.sparkSession, len(root.local_part) + 1
-    listed = [f"{root.path}/{unquote(urlsplit(uri).path)[inside_root:]}" for uri in files.inputFiles()]
-    unscanned = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())})).join(files, "path", "left_anti")
-    paths = [row["path"] for row in unscanned.collect()]
-    changed = [root.modified_millis(path[len(root.path) + 1 :]) for path in paths]
-    table = pa.table({"path": pa.array(paths, pa.string()), "modificationTime": pa.array(changed, pa.timestamp("ms", "UTC"))})
-    return spark.createDataFrame(table).withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.path)
+    files = _as_file_table(scan, root)
+    return files.unionByName(_empty_files(files, root))
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,3 +35,40 @@ def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_file_table(reader.load(root.path), root)
+
+
+def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files that ``wanted`` names, by ``file_name`` and optionally ``folder``.
+
+    A restart usually wants a few files out of very many. Those become a filter, with which Spark
+    does not even open the others.
+    """
+    name = F.concat_ws("/", *wanted.columns)
+    names = [row[0] for row in wanted.select(name).take(_MAX_NAMED_FILES + 1)]
+    if len(names) <= _MAX_NAMED_FILES:
+        return files.where(name.isin(names))
+    return files.join(wanted, wanted.columns, "left_semi")
+
+
+def _folder_and_name(uri: Column, root: Folder) -> list[Column]:
+    path = percent_decoded(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""))
+    relative = F.substr(path, F.lit(len(root.local_part.rstrip("/")) + 2))
+    return [F.regexp_extract(relative, r"(?s)(.*)/", 1).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
+
+
+def _as_file_table(scan: DataFrame, root: Folder) -> DataFrame:
+    # Filters on the metadata column are applied to the listing, before any file is opened.
+    return scan.select(
+        *_folder_and_name(F.col("_metadata.file_path"), root),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
+def _empty_files(files: DataFrame, root: Folder) -> DataFrame:
+    """Rows for the files of no length, which Spark lists but does not scan. They are failed downloads."""
+    spark = files.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    unscanned = listed.select(*_folder_and_name(F.col("uri"), root)).join(files, ["folder", "file_name"], "left_anti")
+    rows = [{**row.asDict(), "modified_at": root.modified_millis("/".join(row))} for row in unscanned.collect()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _EMPTY_FILES)).withColumn("file_bytes", F.lit(b""))

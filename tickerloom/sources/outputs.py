@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,23 +20,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.columns import require_columns
 from tickerloom.operators.ranking import greatest_per_key
-from tickerloom.runtime import materialize
 from tickerloom.sources import csv_files
 from tickerloom.sources.folders import Folder
 
+DEFAULT_BUCKETS = 2
+
 _SCHEMA_FILE = "_schema.json"
 _VERSION = re.compile(r"([0-9]{8})-(whole|parts)")
 
 
-@dataclass(frozen=True)
 class Output:
     """A stored table under ``path``, in ``parquet`` or ``csv`` format."""
 
-    spark: SparkSession
-    path: str
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+        self.spark, self.path, self.partition_by, self.file_format = spark, path, partition_by, file_format
+
+    @cached_property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def replace(self, frame: DataFrame) -> None:
         """Make the frame the whole content. Partitions that it lacks are gone from the output."""
@@ -48,23 +51,27 @@ class Output:
             raise ValueError(f"{self.path} has no partitions")
         self._write(frame, "parts")
 
-    def merge(self, updates: DataFrame, key: Sequence[str], newer_by: Column | None = None) -> DataFrame:
+    def merge(self, updates: DataFrame, key: Sequence[str], newer_by: Column) -> None:
         """Insert or replace rows by key, rewriting only the partitions that the updates fall in.
 
         Of the rows of a key, the one with the greatest ``newer_by`` stays, so merges may come in
-        any order or twice. Without ``newer_by`` there must be one update per key, and it wins. A
-        key must determine its partition. Returns the stored rows of the touched partitions.
+        any order or twice. A key must determine its partition. The updates are read twice.
         """
-        (column,) = self.partition_by
-        updates = materialize(updates if newer_by is None else greatest_per_key(updates, key, newer_by))
-        touched = F.col(column).isin([row[0] for row in updates.select(column).distinct().collect()])
-        stored = self.read(updates.schema).where(touched)
-        if newer_by is None:
-            merged = updates.unionByName(stored.join(updates, list(key), "left_anti"))
-        else:
-            merged = greatest_per_key(updates.unionByName(stored), key, newer_by)
-        self.replace_partitions(merged)
-        return self.read().where(touched)
+        if self.exists():
+            stored = self.read()
+            require_columns(stored, *self.partition_by)
+            partition = F.concat_ws("/", *self.partition_by)
+            touched = updates.agg(F.collect_set(partition)).first()[0]
+            updates = updates.unionByName(stored.where(partition.isin(touched)))
+        self.replace_partitions(greatest_per_key(updates, [*key, *self.partition_by], newer_by))
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._finished())
+
+    def last_written(self) -> DataFrame:
+        """The partitions that the latest write replaced, to bring derived outputs up to date."""
+        return self._read_version(self._finished()[0], None)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current content; before the first write, an empty frame of the schema ``if_absent``."""
@@ -87,30 +94,37 @@ class Output:
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold anything current, for a retention policy to clear."""
-        root, current = Folder(self.spark, self.path), self._current()
+        current = self._current()
         newest = max(current, default="")
-        return [f"{root.path}/{version}" for version in _versions(root) if version < newest and version not in current]
+        return [f"{self._root.path}/{version}" for version in self._versions() if version < newest and version not in current]
 
     def _write(self, frame: DataFrame, extent: str) -> None:
-        root = Folder(self.spark, self.path)
-        number = 1 + max((int(_VERSION.fullmatch(version)[1]) for version in _versions(root)), default=0)
+        number = 1 + max((int(_VERSION.fullmatch(version)[1]) for version in self._versions()), default=0)
         version = f"{number:08d}-{extent}"
         if self.partition_by:
             # Small partitions get one file each, and a large one is split over several tasks.
             frame = frame.hint("rebalance", *self.partition_by)
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
         writer = frame.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
-        writer.save(f"{root.path}/{version}")
-        root.publish_text(f"{version}/{_SCHEMA_FILE}", frame.schema.json())
+        writer.save(f"{self._root.path}/{version}")
+        self._root.publish_text(f"{version}/{_SCHEMA_FILE}", frame.schema.json())
 
-    def _current(self) -> dict[str, list[str] | None]:
-        """The finished versions still in force, newest first, with their live partitions; None for all."""
-        root, finished = Folder(self.spark, self.path), []
-        for version in reversed(_versions(root)):
-            if root.has(f"{version}/{_SCHEMA_FILE}"):
+    def _versions(self) -> list[str]:
+        return [entry for entry in self._root.entries() if _VERSION.fullmatch(entry)]
+
+    def _finished(self) -> list[str]:
+        """The finished versions, newest first, back to the last one that replaced the whole."""
+        finished = []
+        for version in reversed(self._versions()):
+            if self._root.has(f"{version}/{_SCHEMA_FILE}"):
                 finished.append(version)
                 if version.endswith("whole"):
                     break
+        return finished
+
+    def _current(self) -> dict[str, list[str] | None]:
+        """The versions still in force, newest first, each with its live partitions; None for all."""
+        finished = self._finished()
         if len(finished) <= 1:
             return dict.fromkeys(finished)
         current, replaced = {}, set()
@@ -126,16 +140,29 @@ class Output:
         return {entry for entry in entries if entry.startswith(f"{self.partition_by[0]}=")}
 
     def _read_version(self, version: str, partitions: list[str] | None) -> DataFrame:
-        folder = Folder(self.spark, f"{self.path}/{version}")
-        schema = StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
-        paths = [folder.path] if partitions is None else [f"{folder.path}/{partition}" for partition in partitions]
+        folder = f"{self._root.path}/{version}"
+        schema = StructType.fromJson(json.loads(self._root.read_text(f"{version}/{_SCHEMA_FILE}")))
+        paths = [folder] if partitions is None else [f"{folder}/{partition}" for partition in partitions]
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**options, basePath=folder.path)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**options, basePath=folder)
         return reader.load(paths).select(*["`{}`".format(name.replace("`", "``")) for name in schema.names])
 
 
-def _versions(root: Folder) -> list[str]:
-    return [entry for entry in root.entries() if _VERSION.fullmatch(entry)]
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions by a hash of some key columns. More buckets mean less to rewrite for a small merge."""
+
+    count: int
+    key: Sequence[str]
+
+    @property
+    def column(self) -> str:
+        """The partition column. It is named for the count, so a merge with another count is refused."""
+        return f"bucket_of_{self.count}"
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """The frame with its partition column."""
+        return frame.withColumn(self.column, F.pmod(F.xxhash64(*self.key), self.count).cast("int"))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

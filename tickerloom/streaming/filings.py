@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import amount_total
 from tickerloom.operators import issuers as matching
-from tickerloom.sources.outputs import Output
-from tickerloom.streaming.base import DEFAULT_BUCKETS, StreamingJob, bucket_of
+from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
+from tickerloom.streaming.base import StreamingJob
 
 _MATCH_SCHEMA = "ticker string, kind string, tier int, n_rows bigint, amount_sum decimal(38,2)"
 
@@ -25,8 +25,8 @@ class TickerTotalsStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, issuers: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
-        self.issuers, self.buckets = issuers, buckets
-        self.matches = Output(spark, f"{root}/ticker_totals", ["bucket"])
+        self.issuers, self.buckets = issuers, Buckets(buckets, ["ticker"])
+        self.matches = Output(spark, f"{root}/ticker_totals", [self.buckets.column])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -36,12 +36,14 @@ class TickerTotalsStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        candidates = batch.join(matching.issuer_keys(self.issuers), ["tier", "key"]).drop("key")
-        self.matches.merge(
-            candidates.withColumn("bucket", bucket_of(self.buckets, "ticker")),
-            ["ticker", "kind"],
-            newer_by=F.struct(-F.col("tier"), "n_rows"),
-        )
+        # Every partition of the state must be computed for the batch to commit, even if nothing matches.
+        totals = batch.persist()
+        try:
+            totals.count()
+            candidates = totals.join(matching.issuer_keys(self.issuers), ["tier", "key"]).drop("key")
+            self.matches.merge(self.buckets.add(candidates), ["ticker", "kind"], newer_by=F.struct(-F.col("tier"), "n_rows"))
+        finally:
+            totals.unpersist()
 
     def read(self) -> DataFrame:
         return self.matches.read(_MATCH_SCHEMA).select("ticker", "kind", matching.matched_by(), "n_rows", "amount_sum")

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numeric import is_positive
 from tickerloom.functions.returns import BARS_PER_MONTH, annualized
-from tickerloom.functions.series import DAILY, MONTHLY
+from tickerloom.functions.series import DAILY
 from tickerloom.jobs.prices import PriceStore
-from tickerloom.operators.bars import monthly_bars, price_series
+from tickerloom.operators.bars import monthly_bars
 from tickerloom.operators.indicators import with_return
-from tickerloom.sources.outputs import Output
-from tickerloom.streaming.base import DEFAULT_BUCKETS, StreamingJob, bucket_of
+from tickerloom.sources.outputs import DEFAULT_BUCKETS, Output
+from tickerloom.streaming.base import StreamingJob
+
+_FIGURES_SCHEMA = (
+    "symbol string, n_days bigint, last_date date, last_price double, peak_price double, "
+    "drawdown_pct double, return_pct double, volatility_pct double"
+)
 
 
 class PriceStream(StreamingJob):
     """Keeps the price store current."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
-        self.store = PriceStore(spark, f"{root}/bars")
+        self.store = PriceStore(spark, f"{root}/bars", buckets)
 
     def apply(self, batch: DataFrame) -> None:
         self.store.merge(batch)
@@ -31,71 +39,66 @@ class PriceStream(StreamingJob):
 class MonthlyBarStream(PriceStream):
     """Keeps monthly bars current.
 
-    A correction can take back a month's high or low, so the months of a batch are rolled up again
-    from the stored daily bars. A month left without a usable bar is stored without ``n_days``.
+    A correction can take back a month's high or low, so months cannot be updated from the batch
+    alone. They are partitioned like the daily bars and rolled up again wherever those changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.months = Output(spark, f"{root}/monthly_bars", ["trade_year"])
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
+        self.months = Output(spark, f"{root}/monthly_bars", self.store.output.partition_by)
 
     def apply(self, batch: DataFrame) -> None:
-        month = F.trunc("trade_date", "month")
-        affected = batch.select("symbol", month.alias("month_start")).distinct()
-        days = self.store.merge(batch).withColumn("month_start", month).join(affected, MONTHLY.keys, "left_semi")
-        revised = affected.join(monthly_bars(days), MONTHLY.keys, "left")
-        self.months.merge(revised.withColumn("trade_year", F.year("month_start")), MONTHLY.keys)
+        self.store.merge(batch)
+        # Empty months are stored too, or a partition that lost its last usable bar would stay as it was.
+        changed = self.store.output.last_written()
+        self.months.replace_partitions(monthly_bars(changed, keep=self.months.partition_by, empty_months=True))
 
     def read(self) -> DataFrame:
-        return self.months.read(monthly_bars(self.store.read()).schema).dropna(subset="n_days").drop("trade_year")
+        if not self.months.exists():
+            return monthly_bars(self.store.read())
+        return self.months.read().where(F.col("n_days") > 0).drop(*self.months.partition_by)
 
 
 class RiskMonitor(PriceStream):
     """Keeps every symbol's latest return, volatility and drawdown current.
 
     Each symbol and year is summed up by its number of bars, its peak and its last few prices. A
-    batch renews the summaries of the years it touches, and the figures follow from the summaries,
-    so a late bar or a corrected peak never needs the whole history read again.
+    batch renews the summaries wherever the daily bars changed, and its symbols' figures follow
+    from the summaries. A late bar or a corrected peak thus never needs a whole history read again.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root)
-        self.buckets = buckets
-        self.years = Output(spark, f"{root}/year_summaries", ["trade_year"])
-        self.figures = Output(spark, f"{root}/figures", ["bucket"])
+        super().__init__(spark, root, buckets)
+        self.years = Output(spark, f"{root}/year_summaries", self.store.output.partition_by)
+        self.figures = Output(spark, f"{root}/figures")
 
     def apply(self, batch: DataFrame) -> None:
-        key = ["symbol", "trade_year"]
-        affected = batch.select("symbol", F.year("trade_date").alias("trade_year")).distinct()
-        days = self.store.merge(batch).join(affected, key, "left_semi")
-        self.years.merge(affected.join(_year_summaries(days), key, "left"), key)
-        summaries = self.years.read().join(affected, "symbol", "left_semi")
-        self.figures.merge(_risk_figures(summaries).withColumn("bucket", bucket_of(self.buckets, "symbol")), ["symbol"])
+        self.store.merge(batch)
+        self.years.replace_partitions(_year_summaries(self.store.output.last_written(), self.years.partition_by))
+        affected = batch.select("symbol").distinct()
+        renewed = _risk_figures(self.years.read().join(affected, "symbol", "left_semi"))
+        self.figures.replace(renewed.unionByName(self.read().join(affected, "symbol", "left_anti")))
 
     def read(self) -> DataFrame:
-        schema = _risk_figures(_year_summaries(self.store.read())).schema
-        return self.figures.read(schema).dropna(subset="n_days").drop("bucket")
+        return self.figures.read(if_absent=_FIGURES_SCHEMA)
 
 
-def _year_summaries(bars: DataFrame) -> DataFrame:
-    newest_first = F.sort_array(F.collect_list(F.struct("trade_date", "price")), asc=False)
-    return (
-        price_series(bars)
-        .groupBy("symbol", F.year("trade_date").alias("trade_year"))
-        .agg(
-            F.count("*").alias("n_days"),
-            F.max("price").alias("peak_price"),
-            F.slice(newest_first, 1, BARS_PER_MONTH + 1).alias("last_bars"),
-        )
+def _year_summaries(bars: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    price = F.when(is_positive("close_price"), F.col("close_price"))
+    usable_bars = F.collect_list(F.when(price.isNotNull(), F.struct("trade_date", price.alias("price"))))
+    return bars.groupBy("symbol", *partition_by).agg(
+        F.count(price).alias("n_days"),
+        F.max(price).alias("peak_price"),
+        F.slice(F.sort_array(usable_bars, asc=False), 1, BARS_PER_MONTH + 1).alias("last_bars"),
     )
 
 
 def _risk_figures(summaries: DataFrame) -> DataFrame:
-    """One row per symbol in the summaries; all null for a symbol left without a usable bar."""
     recent_return = F.when(F.col("rows_after") < BARS_PER_MONTH, F.col("ret"))
     volatility = F.when(F.count(recent_return) == BARS_PER_MONTH, annualized(F.stddev_samp(recent_return)))
+    last_price, peak_price = DAILY.latest("price"), F.max("peak_price")
     return (
-        summaries.select("*", F.posexplode_outer("last_bars").alias("place", "bar"))
+        summaries.select("*", F.posexplode("last_bars").alias("place", "bar"))
         .select("symbol", "n_days", "peak_price", "place", "bar.*")
         .transform(with_return)
         .withColumn("rows_after", DAILY.rows_after())
@@ -103,9 +106,9 @@ def _risk_figures(summaries: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(F.col("place") == 0, F.col("n_days"))).alias("n_days"),
             F.max("trade_date").alias("last_date"),
-            DAILY.latest("price").alias("last_price"),
-            F.max("peak_price").alias("peak_price"),
-            (100 * (DAILY.latest("price") / F.max("peak_price") - 1)).alias("drawdown_pct"),
+            last_price.alias("last_price"),
+            peak_price.alias("peak_price"),
+            (100 * (last_price / peak_price - 1)).alias("drawdown_pct"),
             (100 * DAILY.latest("ret")).alias("return_pct"),
             (100 * volatility).alias("volatility_pct"),
         )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.run_state import ITEM, RECENCY, item_states
-from tickerloom.sources.outputs import Output
+from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
 from tickerloom.sources.tables import SCHEMAS
-from tickerloom.streaming.base import DEFAULT_BUCKETS, StreamingJob, bucket_of
+from tickerloom.streaming.base import StreamingJob
 
 
 class RunStateStream(StreamingJob):
@@ -16,11 +16,11 @@ class RunStateStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
-        self.buckets = buckets
-        self.latest = Output(spark, f"{root}/latest_records", ["bucket"])
+        self.buckets = Buckets(buckets, ITEM)
+        self.latest = Output(spark, f"{root}/latest_records", [self.buckets.column])
 
     def apply(self, batch: DataFrame) -> None:
-        self.latest.merge(batch.withColumn("bucket", bucket_of(self.buckets, *ITEM)), ITEM, newer_by=F.struct(*RECENCY))
+        self.latest.merge(self.buckets.add(batch), ITEM, newer_by=F.struct(*RECENCY))
 
     def read(self) -> DataFrame:
         return item_states(self.latest.read(SCHEMAS["run_records"]))
