@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.distributions import standardize
-from tickerloom.operators.joins import lookup_join
+from tickerloom.operators.joins import skew_join
 from tickerloom.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Give each point its nearest centre. Centres are kept sorted, so their places are the numbers."""
     distances = F.transform("_centres", lambda centre: _squared_distance(centre, F.col("_x"), F.col("_y")))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return lookup_join(points, centres, ["_group"], spread=["symbol"]).withColumn("cluster_no", nearest.cast("int"))
+    return skew_join(points, centres, ["_group"], spread=["symbol"]).withColumn("cluster_no", nearest.cast("int"))
 
 
 def _recentre(assigned: DataFrame) -> DataFrame:
@@ -124,8 +124,10 @@ def _settle(xy: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[f
         if cost >= previous:
             return cost, centres
         nearest = distances.argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(xy[nearest == cluster], axis=0, weights=weights[nearest == cluster])
+        worst_served = xy[distances.min(axis=1).argmax()]
+        for cluster in range(len(centres)):
+            own = nearest == cluster
+            centres[cluster] = np.average(xy[own], axis=0, weights=weights[own]) if own.any() else worst_served
 
 
 def cluster_members(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:

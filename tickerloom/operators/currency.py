@@ -9,21 +9,21 @@ from tickerloom.functions.numeric import is_positive, without_noise
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import DAILY
 from tickerloom.operators.distributions import histograms
-from tickerloom.operators.joins import lookup_join
 from tickerloom.operators.trends import with_trend
 
 
 def in_dollars(prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Prices with the same day's ``rate`` of their currency per dollar, and ``price_usd``.
 
-    A day without a positive rate is left out; no rate is carried forward.
+    A day without a positive rate is left out; no rate is carried forward. Most prices may share
+    one currency, but the date in the join key spreads them.
     """
     rates = (
         fx_rates.where(is_positive("rate"))
         .groupBy("currency", F.col("rate_date").alias("trade_date"))
         .agg(F.max("rate").alias("rate"))
     )
-    return lookup_join(prices, rates, ["currency", "trade_date"], spread=["symbol"]).select(
+    return prices.join(rates, ["currency", "trade_date"]).select(
         *DAILY.keys, "price", "rate", (F.col("price") / F.col("rate")).alias("price_usd")
     )
 

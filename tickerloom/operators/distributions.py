@@ -38,7 +38,7 @@ def histogram(frame: DataFrame, column: str, bins: int | Column = 50, series: Se
     """The non-empty, equal-width bins between each series' least and greatest value.
 
     Bins count from 1, and a constant series has only that one. ``holds_latest`` marks the bin of
-    the most recent value, and ``series_mean`` is the mean of the whole series.
+    the most recent value, ``latest_value``, and ``series_mean`` is the mean of the whole series.
     """
     value, low, span, count = F.col(column), F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
     bin_no = F.least(count, 1 + F.coalesce(F.floor(F.try_divide(count * (value - low), span)), F.lit(0)))
@@ -49,15 +49,15 @@ def histogram(frame: DataFrame, column: str, bins: int | Column = 50, series: Se
                 "_bins": F.lit(bins),
                 "_low": F.min(value).over(series.whole),
                 "_high": F.max(value).over(series.whole),
-                "_is_latest": F.col(series.order) == series.last(series.order),
                 "series_mean": F.avg(value).over(series.whole),
+                "latest_value": series.last(value),
             }
         )
         .groupBy(*series.by, bin_no.cast("int").alias("bin_no"))
         .agg(
             F.count("*").alias("n_values"),
-            F.bool_or("_is_latest").alias("holds_latest"),
-            *[F.max(name).alias(name) for name in ("_bins", "_low", "_high", "series_mean")],
+            F.bool_or(value == F.col("latest_value")).alias("holds_latest"),
+            *[F.max(name).alias(name) for name in ("_bins", "_low", "_high", "series_mean", "latest_value")],
         )
         .select(
             *series.by,
@@ -67,6 +67,7 @@ def histogram(frame: DataFrame, column: str, bins: int | Column = 50, series: Se
             (low + F.col("bin_no") * span / count).alias("bin_high"),
             "holds_latest",
             "series_mean",
+            "latest_value",
         )
     )
 

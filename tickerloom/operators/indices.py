@@ -11,11 +11,11 @@ from tickerloom.functions.payloads import text_field
 from tickerloom.functions.returns import compounded_return
 from tickerloom.functions.series import Series
 from tickerloom.functions.text import ascii_lower, file_extension, latin1, market_symbol
-from tickerloom.operators.joins import lookup_join, with_totals
+from tickerloom.operators.joins import skew_join, with_totals
 from tickerloom.operators.panels import member_rows
 from tickerloom.operators.run_state import of_step, with_fields
-from tickerloom.sources.compositions import has_holdings, holdings
 from tickerloom.runtime import materialize
+from tickerloom.sources.compositions import has_holdings, holdings
 
 # The list of expected indices is configuration. This bounds it, and with it every frame that has
 # one row per index.
@@ -123,7 +123,7 @@ def validate_downloads(records: DataFrame, files: DataFrame) -> DataFrame:
         .select(*claim, (F.contains("_name", code) | F.contains("_content", code)).alias("_mentions"))
     )
     sound = F.isnotnull("_mentions")
-    return lookup_join(downloads, verdicts, claim, spread=["record_id"], how="left").select(
+    return skew_join(downloads, verdicts, claim, spread=["record_id"], how="left").select(
         "record_id",
         *claim,
         F.when(sound, "successful").otherwise("failed").alias("status"),

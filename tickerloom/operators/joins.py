@@ -7,37 +7,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import fits_broadcast
+from tickerloom.runtime import fits_broadcast, materialize
 
-SALT_SETTING = "spark.tickerloom.saltBuckets"
-_DEFAULT_SALT_BUCKETS = 16
 
-
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[Column | str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of many facts with fewer lookup rows, safe for hot keys.
+    """An inner, left, semi or anti join in which some keys may be very frequent on the left.
 
-    A lookup side under the session's broadcast threshold is broadcast by Spark, and the facts stay
-    where they are. Beyond it the facts are salted by a hash of their ``spread`` columns, which is
-    the same when a task is retried, and the lookup side is repeated for every salt.
+    A side under the session's broadcast threshold is left to Spark. Beyond it, the left rows are
+    counted per key, unless ``sizes`` already has those counts as ``n_rows``. A key with more than
+    half a shuffle partition's share is salted by a hash of ``spread`` into as many parts as it
+    needs, and only its right rows are repeated.
     """
-    if fits_broadcast(lookup):
-        return facts.join(lookup, list(on), how)
-    buckets = int(facts.sparkSession.conf.get(SALT_SETTING, str(_DEFAULT_SALT_BUCKETS)))
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread), buckets).cast("int"))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    on = list(on)
+    if fits_broadcast(right) or fits_broadcast(left):
+        return left.join(right, on, how)
+    hot = _hot_keys(left.groupBy(*on).agg(F.count("*").alias("n_rows")) if sizes is None else sizes, on)
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = left.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), parts))
+    repeated = right.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys to split into ``_parts``. Fewer than ``shares`` keys can each exceed one share."""
+    shares = 2 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = with_totals(sizes, (), _all_rows=F.sum("n_rows"))
+    parts = F.ceil(F.col("n_rows") / F.col("_all_rows") * shares).alias("_parts")
+    return F.broadcast(materialize(counted.select(*on, parts).where(F.col("_parts") > 1)))
 
 
 def with_totals(frame: DataFrame, by: Sequence[str], spread: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Put aggregates of each group, or of the whole frame, beside every row.
 
     A window would move each group into one task. This aggregates first and joins the totals
-    back, so a group may be of any size. The frame is read twice.
+    back, so a group may be of any size. The frame is read more than once.
     """
     named = [total.alias(name) for name, total in totals.items()]
     if by:
-        return lookup_join(frame, frame.groupBy(*by).agg(*named), by, spread or frame.columns)
+        return skew_join(frame, frame.groupBy(*by).agg(*named), by, spread or frame.columns)
     overall = frame.agg(F.struct(*named)).scalar()
     return frame.withColumn("_totals", overall).select(*frame.columns, "_totals.*")

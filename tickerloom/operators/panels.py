@@ -21,7 +21,7 @@ from tickerloom.functions import masks
 from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import UNIVERSE_DAILY, Series
-from tickerloom.operators.joins import lookup_join
+from tickerloom.operators.joins import skew_join
 from tickerloom.runtime import materialize
 
 # A member is sparse if it misses more dates than this, or has less than this share of them.
@@ -58,7 +58,7 @@ class Panel:
                 F.sort_array(F.collect_list(F.struct("slot", "price")))["price"].alias("prices"),
             )
         )
-        held = materialize(lookup_join(blocks.drop("prices"), members.select(*series.by), ["symbol"], spread=["block"]))
+        held = materialize(member_rows(blocks.drop("prices"), members.select(*series.by)))
         return cls(
             series,
             periods,
@@ -77,10 +77,9 @@ class Panel:
         """
         by = list(self.series.by)
         members = self.members if listed is None else listed.select(*by).join(self.members, by, "left")
-        sizes = self.calendar.groupBy(*self.series.panel).agg(F.sum(F.bit_count("dates")).alias("n_dates"))
         n_dates, n_values = F.col("n_dates"), F.col("n_values")
         return (
-            self._beside(members, sizes, "left")
+            self._beside(members, self._date_counts(), "left")
             .fillna(0, ["n_dates", "n_values"])
             .select(
                 *by,
@@ -93,6 +92,10 @@ class Panel:
             )
         )
 
+    def extent(self) -> DataFrame:
+        """How many members and dates remain of every group that still has a member."""
+        return self._member_counts().join(self._date_counts(), self.series.panel, "left").fillna(0, "n_dates")
+
     def within_gap_limit(self, max_missing: int = MAX_MISSING_DATES) -> Panel:
         """Without the members that miss too many dates. The calendar stays as it is."""
         return self._with_members(self.coverage(max_missing=max_missing).where("within_gap_limit"))
@@ -109,12 +112,11 @@ class Panel:
     def on_shared_dates(self) -> Panel:
         """Only the dates that every remaining member of a group has."""
         group = self.series.panel
-        sizes = self.members.groupBy(*group).agg(F.count("*").alias("n_members"))
         shared = (
             self.held.join(self.members, list(self.series.by), "left_semi")
             .groupBy(*group, "block")
             .agg(F.bit_and("held").alias("dates"), F.count("*").alias("n_members"))
-            .join(sizes, [*group, "n_members"], "left_semi")
+            .join(self._member_counts(), [*group, "n_members"], "left_semi")
         )
         return replace(self, calendar=shared.drop("n_members"))
 
@@ -139,16 +141,22 @@ class Panel:
             .select(*keep, self.periods.date(F.col("block"), slot).alias(self.series.order), price.alias("price"))
         )
 
+    def _date_counts(self) -> DataFrame:
+        return self.calendar.groupBy(*self.series.panel).agg(F.sum(F.bit_count("dates")).alias("n_dates"))
+
+    def _member_counts(self) -> DataFrame:
+        return self.members.groupBy(*self.series.panel).agg(F.count("*").alias("n_members"))
+
     def _beside(self, members: DataFrame, of_groups: DataFrame, how: str = "inner") -> DataFrame:
-        return lookup_join(members, of_groups, self.series.panel, spread=["symbol"], how=how)
+        return skew_join(members, of_groups, self.series.panel, spread=["symbol"], how=how)
 
     def _with_members(self, members: DataFrame) -> Panel:
         return replace(self, members=materialize(members.select(*self.series.by, "n_values")))
 
 
 def member_rows(prices: DataFrame, members: DataFrame) -> DataFrame:
-    """A symbol's daily rows once for every group that lists it, without any alignment."""
-    return lookup_join(prices, members, ["symbol"], spread=["trade_date"])
+    """A symbol's rows once for every group that lists it, without any alignment."""
+    return skew_join(members, prices, ["symbol"], spread=members.columns)
 
 
 def complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
@@ -159,7 +167,7 @@ def complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DA
 
 def on_dates(aligned: DataFrame, dates: DataFrame, series: Series = UNIVERSE_DAILY, how: str = "left_semi") -> DataFrame:
     """The rows of each panel on the dates given for it or, with ``left_anti``, on all others."""
-    return lookup_join(aligned, materialize(dates), [*series.panel, series.order], spread=["symbol"], how=how)
+    return aligned.join(materialize(dates), [*series.panel, series.order], how)
 
 
 def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:

@@ -42,6 +42,12 @@ def pair_regression(frame: DataFrame, x: str, y: str, series: Series = DAILY) ->
     )
 
 
+def with_line(frame: DataFrame, x: str, y: str, name: str, series: Series = DAILY) -> DataFrame:
+    """Add the value, at each row's x, of its series' line of y on x. Rows without y get one too."""
+    slope, intercept = F.regr_slope(y, x).over(series.whole), F.regr_intercept(y, x).over(series.whole)
+    return frame.withColumn(name, intercept + slope * F.col(x))
+
+
 def trace_lines(lines: DataFrame, points: int = 200) -> DataFrame:
     """Evenly spaced points (``x``, ``y``) on every defined line of ``pair_regression``."""
     low, high = F.col("x_min"), F.col("x_max")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions import formatting
@@ -18,6 +18,9 @@ from tickerloom.operators.indicators import return_indicators
 # Volatilities closer than this are equal: windows with the same returns differ only by rounding.
 _SAME_VOLATILITY = 1e-12
 
+# How the home market writes "percent a year".
+_PER_YEAR = "% a.a."
+
 
 def settled_indicators(
     prices: DataFrame, volatility_rows: int = BARS_PER_MONTH, sharpe_rows: int = BARS_PER_QUARTER
@@ -26,14 +29,20 @@ def settled_indicators(
 
     That leaves out the warm-up, and stretches in which the price stood still for a whole Sharpe
     window. Both follow from row positions, so no rolling window is computed just to find them.
-    Drawdowns still count from the peaks of the rows left out.
+    Drawdowns still count from the peaks of the rows left out. ``last_sharpe`` is the rolling
+    Sharpe ratio of the symbol's last such row, which takes one window instead of all.
     """
-    position = F.col("_position")
+    position, settled = F.col("_position"), F.col("_settled")
+    last_move = F.max(F.when(F.col("ret") != 0, position)).over(DAILY.so_far)
+    last_window = F.when((F.col("_last_settled") - position).between(0, sharpe_rows - 1), F.col("ret"))
+    last_sharpe = sharpe_ratio(F.avg(last_window).over(DAILY.whole), F.stddev_samp(last_window).over(DAILY.whole))
     return (
         return_indicators(prices.withColumn("_position", DAILY.position()), volatility_rows, sharpe_rows)
-        .withColumn("_last_move", F.max(F.when(F.col("ret") != 0, position)).over(DAILY.so_far))
-        .where((position >= max(volatility_rows, sharpe_rows)) & (position - F.col("_last_move") < sharpe_rows))
-        .drop("_position", "_last_move")
+        .withColumn("_settled", (position >= max(volatility_rows, sharpe_rows)) & (position - last_move < sharpe_rows))
+        .withColumn("_last_settled", F.max(F.when(settled, position)).over(DAILY.whole))
+        .withColumn("last_sharpe", last_sharpe)
+        .where(settled)
+        .drop("_position", "_settled", "_last_settled")
     )
 
 
@@ -79,7 +88,7 @@ def current_state(settled: DataFrame) -> DataFrame:
             DAILY.latest("price").alias("last_price"),
             (100 * DAILY.latest("ret")).alias("return_pct"),
             (100 * DAILY.latest("volatility")).alias("volatility_pct"),
-            DAILY.latest("rolling_sharpe").alias("rolling_sharpe"),
+            F.max("last_sharpe").alias("rolling_sharpe"),
             (100 * DAILY.latest("drawdown")).alias("drawdown_pct"),
             percent_below("ret", F.col("_last_ret")).alias("return_percentile"),
             percent_below("volatility", F.col("_last_volatility") - _SAME_VOLATILITY).alias("volatility_percentile"),
@@ -95,11 +104,42 @@ def display_summary(summary: DataFrame) -> DataFrame:
         formatting.money(F.col("last_price")).alias("price_text"),
         formatting.percent(F.col("total_return_pct")).alias("total_return_text"),
         formatting.percent(F.col("max_drawdown_pct")).alias("max_drawdown_text"),
-        formatting.percent(F.col("volatility_pct"), unit="% a.a.").alias("volatility_text"),
+        formatting.percent(F.col("volatility_pct"), unit=_PER_YEAR).alias("volatility_text"),
         formatting.fixed(F.col("sharpe"), 2).alias("sharpe_text"),
     )
 
 
+def display_card(summary: DataFrame, state: DataFrame) -> DataFrame:
+    """The whole report as lines of a card: ``line_no``, the ``figure`` and its ``text``."""
+
+    def percent(column: str, decimals: int, unit: str = "%") -> Column:
+        return formatting.percent(F.col(column), decimals, unit)
+
+    lines = {
+        "Price": formatting.money(F.col("last_price")),
+        "Total return": percent("total_return_pct", 1),
+        "Annual growth": percent("cagr_pct", 1, _PER_YEAR),
+        "Volatility": percent("volatility_pct", 1, _PER_YEAR),
+        "Maximum drawdown": percent("max_drawdown_pct", 1),
+        "Sharpe ratio": formatting.fixed(F.col("sharpe"), 2),
+        "Value at risk 95%": percent("var95_pct", 2),
+        "Value at risk 99%": percent("var99_pct", 2),
+        "Expected shortfall 95%": percent("cvar95_pct", 2),
+        "Expected shortfall 99%": percent("cvar99_pct", 2),
+        "Skewness": formatting.fixed(F.col("skew"), 2),
+        "Excess kurtosis": formatting.fixed(F.col("excess_kurtosis"), 2),
+        "Latest return": percent("return_pct", 2),
+        "Latest volatility": percent("last_volatility_pct", 1),
+        "Percentile of latest return": percent("return_percentile", 0),
+    }
+    today = state.select("symbol", "return_pct", "return_percentile", F.col("volatility_pct").alias("last_volatility_pct"))
+    entries = [
+        F.struct(F.lit(number).alias("line_no"), F.lit(figure).alias("figure"), text.alias("text"))
+        for number, (figure, text) in enumerate(lines.items(), start=1)
+    ]
+    return summary.join(today, "symbol").select("symbol", F.inline(F.array(*entries)))
+
+
 def volatility_levels(indicators: DataFrame, levels: Sequence[float] = (0.25, 0.5, 0.75, 0.9)) -> DataFrame:
     """Mean, latest value and exact quantiles of every symbol's rolling volatility."""
     return (

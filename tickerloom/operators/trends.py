@@ -10,6 +10,7 @@ from tickerloom.functions.series import DAILY, UNIVERSE_MONTHLY, Series
 from tickerloom.functions.statistics import Line, line_sums, student_t_p_value
 from tickerloom.operators.bars import latest_prices
 from tickerloom.operators.joins import with_totals
+from tickerloom.operators.regression import with_line
 from tickerloom.runtime import materialize
 
 MOVING_AVERAGE_ROWS = 200
@@ -58,13 +59,9 @@ def with_trend(frame: DataFrame, column: str = "price", series: Series = DAILY,
     The line is fitted to the whole series, so later rows change earlier ones. A null value keeps
     its place in time and gets a fit. With fewer than two values all three are null.
     """
-    value, time, fit = F.col(column), F.col("time_index"), F.col(f"{prefix}fit")
-    line = F.regr_intercept(value, time).over(series.whole) + F.regr_slope(value, time).over(series.whole) * time
-    return (
-        frame.withColumn("time_index", series.position())
-        .withColumn(f"{prefix}fit", line)
-        .withColumns({f"{prefix}residual": value - fit, f"{prefix}deviation_pct": percent_gap(value, fit)})
-    )
+    value, fit = F.col(column), F.col(f"{prefix}fit")
+    fitted = with_line(frame.withColumn("time_index", series.position()), "time_index", column, f"{prefix}fit", series)
+    return fitted.withColumns({f"{prefix}residual": value - fit, f"{prefix}deviation_pct": percent_gap(value, fit)})
 
 
 def trend_deviations(prices: DataFrame, series: Series = DAILY) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import exchange_code, safe_name
-from tickerloom.operators.joins import lookup_join, with_totals
+from tickerloom.operators.joins import skew_join, with_totals
 
 # Catalogue columns, and the attribute names under which the lists carry them.
 ATTRIBUTES = {
@@ -62,4 +62,4 @@ def label_members(universe_members: DataFrame, figures: DataFrame) -> DataFrame:
         F.concat(F.upper("symbol"), F.lit(" | "), "country").alias("country_label"),
     )
     quoted = figures.withColumnRenamed("symbol", "_quoted")
-    return lookup_join(labelled, quoted, ["_quoted"], spread=["universe"], how="left").drop("_quoted")
+    return skew_join(labelled, quoted, ["_quoted"], spread=["universe"], how="left").drop("_quoted")

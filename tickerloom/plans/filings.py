@@ -12,7 +12,7 @@ from tickerloom.plans import inputs
 from tickerloom.runtime import materialize, scratch_folder
 from tickerloom.sources import archives, csv_files
 from tickerloom.sources.ledger import Run
-from tickerloom.sources.statements import KNOWN_COLUMNS
+from tickerloom.sources.statements import KNOWN_COLUMNS, read_statements
 from tickerloom.sources.tables import read_table
 
 
@@ -50,6 +50,12 @@ def filings_consolidate(
     return job.consolidate(run, as_of).select(*UNIT, *KNOWN_COLUMNS)
 
 
+def filings_skipped_files(spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF) -> DataFrame:
+    """The corrupt archives and malformed statement files that a consolidation leaves out."""
+    chunks = materialize(archives.unpack(read_table(spark, data_dir, "filing_archives")))
+    return read_statements(chunks, last_year=as_of.year).skipped
+
+
 def filings_refresh_recent(
     spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators import evaluation, features, forecasts
+from tickerloom.operators import distributions, evaluation, features, forecasts
 from tickerloom.operators.forecasts import BY_FORECASTER
 from tickerloom.plans import inputs
 from tickerloom.sources.tables import read_table
@@ -26,6 +26,11 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.with_outcomes(_forecasts(spark, data_dir), _targets(spark, data_dir))
 
 
+def forecast_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every forecaster predicts each direction per split, to spot one that always says the same."""
+    return distributions.value_counts(_forecasts(spark, data_dir), "prediction", _DESK_SPLIT)
+
+
 def forecast_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy per forecaster, instrument and split."""
     return evaluation.confusion(_outcomes(spark, data_dir), ["forecaster", "symbol", "split_name"])

@@ -15,6 +15,10 @@ _OUTCOMES = f"""{TARGETS}, {_FORECASTS},
     outcomes AS (SELECT forecasts.*, label, target_date FROM forecasts LEFT JOIN targets USING (symbol, trade_date)),
     judged AS (SELECT * FROM outcomes WHERE label IS NOT NULL)"""
 
+FORECAST_CLASS_COUNTS = f"""
+WITH {_FORECASTS} SELECT forecaster, split_name, prediction, count(*) AS n_rows FROM forecasts GROUP BY ALL
+"""
+
 FORECAST_CONFUSION = f"""
 WITH {_OUTCOMES}
 SELECT forecaster, symbol, split_name,

@@ -64,6 +64,11 @@ def histogram(keys: str) -> str:
         FROM binned GROUP BY {keys}, bin_no)"""
 
 
+BANDS = """
+    avg(x) AS dev_mean, quantile_cont(x, 0.5) AS dev_median, stddev_samp(x) AS dev_std, min(latest) AS dev_last,
+    dev_mean - dev_std AS low1, dev_mean + dev_std AS high1, dev_mean - 2 * dev_std AS low2,
+    dev_mean + 2 * dev_std AS high2, 100 * avg((x < latest)::INT) AS last_percentile"""
+
 RETURNS = """
     returns AS (
         SELECT *, row_number() OVER w AS row_no, p / lag(p) OVER w - 1 AS r, p / max(p) OVER w - 1 AS drawdown

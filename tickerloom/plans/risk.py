@@ -34,15 +34,23 @@ def risk_report_display(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.display_summary(risk.risk_summary(_settled(spark, data_dir)))
 
 
+def risk_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fifteen figures of the risk report as display text, one row per instrument and figure."""
+    settled = _settled(spark, data_dir)
+    return risk.display_card(risk.risk_summary(settled), risk.current_state(settled))
+
+
 def risk_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of every instrument's daily return and rolling volatility."""
-    return distributions.histograms(_settled(spark, data_dir), {"return": ("ret", 60), "volatility": ("volatility", 50)})
+    metrics = {"return": ("ret", 60), "volatility": ("volatility", 50)}
+    return distributions.histograms(_settled(spark, data_dir), metrics).drop("latest_value")
 
 
 def monthly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of every instrument's month-end price and monthly return."""
     monthly = indicators.with_return(bars.month_end_prices(inputs.closes(spark, data_dir)), MONTHLY)
-    return distributions.histograms(monthly, {"price": ("price", 50), "return": ("ret", 50)}, MONTHLY).drop("series_mean")
+    metrics = {"price": ("price", 50), "return": ("ret", 50)}
+    return distributions.histograms(monthly, metrics, MONTHLY).drop("series_mean", "latest_value")
 
 
 def return_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,20 @@ SELECT symbol, strftime(first_date, '%d/%m/%Y') || ' - ' || strftime(last_date,
 FROM summary WHERE n_days >= 2
 """
 
+RISK_REPORT_CARD = f"""
+WITH {_SUMMARY}
+SELECT symbol, unnest(range(1, 16))::INT AS line_no,
+    unnest(['Price', 'Total return', 'Annual growth', 'Volatility', 'Maximum drawdown', 'Sharpe ratio',
+        'Value at risk 95%', 'Value at risk 99%', 'Expected shortfall 95%', 'Expected shortfall 99%', 'Skewness',
+        'Excess kurtosis', 'Latest return', 'Latest volatility', 'Percentile of latest return']) AS figure,
+    unnest([printf('R$ %.2f', s.last_price), printf('%.1f%%', total_return_pct), printf('%.1f%% a.a.', cagr_pct),
+        printf('%.1f%% a.a.', s.volatility_pct), printf('%.1f%%', max_drawdown_pct), printf('%.2f', sharpe),
+        printf('%.2f%%', var95_pct), printf('%.2f%%', var99_pct), printf('%.2f%%', cvar95_pct),
+        printf('%.2f%%', cvar99_pct), printf('%.2f', skew), printf('%.2f', excess_kurtosis),
+        printf('%.2f%%', return_pct), printf('%.1f%%', t.volatility_pct), printf('%.0f%%', return_percentile)]) AS text
+FROM summary s JOIN ({RISK_CURRENT_STATE}) t USING (symbol)
+"""
+
 RISK_HISTOGRAMS = f"""
 WITH {_SETTLED},
     observed AS (

@@ -34,7 +34,7 @@ def deviation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every instrument's distance from its trend."""
     deviations = trends.trend_deviations(inputs.adjusted_closes(spark, data_dir))
-    return distributions.histogram(deviations, "deviation_pct").drop("series_mean")
+    return distributions.histogram(deviations, "deviation_pct").drop("series_mean", "latest_value")
 
 
 def moving_average_screen(spark: SparkSession, data_dir: str) -> DataFrame:

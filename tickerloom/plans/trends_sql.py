@@ -1,6 +1,6 @@
 """The trend, screen and market model queries in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import RETURNS, histogram, line_fit, p_value, prices
+from tickerloom.plans.inputs_sql import BANDS, RETURNS, histogram, line_fit, p_value, prices
 
 _NUMBERED = f"""{prices("adj_close")},
     numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS x FROM prices),
@@ -39,11 +39,7 @@ TREND_DEVIATION = f"WITH {_NUMBERED} SELECT * FROM fitted"
 DEVIATION_BANDS = f"""
 WITH {_NUMBERED},
     marked AS (SELECT *, arg_max(x, day) OVER (PARTITION BY symbol) AS latest FROM observed),
-    bands AS (
-        SELECT symbol, avg(x) AS dev_mean, quantile_cont(x, 0.5) AS dev_median, stddev_samp(x) AS dev_std,
-            min(latest) AS dev_last, dev_mean - dev_std AS low1, dev_mean + dev_std AS high1,
-            dev_mean - 2 * dev_std AS low2, dev_mean + 2 * dev_std AS high2, 100 * avg((x < latest)::INT) AS last_percentile
-        FROM marked GROUP BY 1)
+    bands AS (SELECT symbol, {BANDS} FROM marked GROUP BY 1)
 SELECT *, row_number() OVER (ORDER BY dev_last, symbol) AS deviation_rank FROM bands
 """
 

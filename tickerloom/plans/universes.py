@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.series import UNIVERSE_DAILY
-from tickerloom.operators import bars, correlation, indicators, market_model, panels, trends, universes
+from tickerloom.operators import bars, correlation, distributions, indicators, market_model, panels, trends, universes
 from tickerloom.operators.panels import Panel
 from tickerloom.operators.ranking import rank_within
 from tickerloom.plans import inputs
@@ -40,6 +40,11 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return Panel.of(inputs.adjusted_closes(spark, data_dir, positive=False), members).coverage(members)
 
 
+def panel_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members and dates every universe keeps once its panel is gap-free."""
+    return _dense_panel(spark, data_dir).on_shared_dates().extent()
+
+
 def panel_align_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every universe on one calendar, with prices carried over gaps and the returns of those."""
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
@@ -62,6 +67,12 @@ def group_trend_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("average_gap_pct", "ma200_pct")
 
 
+def group_deviation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's distance from trend against the bands of its past distances, on the gap-free panel."""
+    deviations = trends.trend_deviations(_complete_panel(spark, data_dir), UNIVERSE_DAILY)
+    return distributions.deviation_bands(deviations, "deviation_pct", series=UNIVERSE_DAILY)
+
+
 def _group_fits(spark: SparkSession, data_dir: str, benchmark: str) -> DataFrame:
     panel = _dense_panel(spark, data_dir).holding(benchmark).on_shared_dates()
     pairs = market_model.shared_date_returns(panel.rows(), panel.history(benchmark), benchmark, UNIVERSE_DAILY)

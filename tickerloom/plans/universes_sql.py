@@ -1,6 +1,6 @@
 """The universe and daily panel queries in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import MEMBERS, line_fit, p_value, prices
+from tickerloom.plans.inputs_sql import BANDS, MEMBERS, line_fit, p_value, prices
 
 _PANEL = f"""{MEMBERS},
     panel AS (SELECT universe, symbol, trade_date, p FROM members JOIN prices USING (symbol)),
@@ -50,6 +50,12 @@ SELECT *, n_dates - n_values AS n_missing, n_values = 0 AS is_empty, n_missing <
 FROM counted
 """
 
+PANEL_EXTENT = f"""
+WITH {_COMPLETE}
+SELECT universe, count(DISTINCT symbol) AS n_members, count(DISTINCT time_index) AS n_dates
+FROM dense LEFT JOIN complete USING (universe, symbol, trade_date) GROUP BY 1
+"""
+
 PANEL_ALIGN_FILL = f"""
 WITH {prices("adj_close", "true")}, {_PANEL},
     filled AS (
@@ -81,6 +87,17 @@ SELECT *, row_number() OVER (PARTITION BY universe ORDER BY slope DESC, symbol):
 FROM screen
 """
 
+GROUP_DEVIATION_BANDS = f"""
+WITH {_COMPLETE},
+    lines AS (SELECT universe, symbol, {line_fit("price", "time_index")} FROM complete GROUP BY 1, 2),
+    deviations AS (
+        SELECT universe, symbol, trade_date, 100 * (price / nullif(intercept + slope * time_index, 0) - 1) AS raw,
+            CASE WHEN abs(raw) < 1e-9 THEN 0 ELSE raw END AS x
+        FROM complete JOIN lines USING (universe, symbol) WHERE raw IS NOT NULL),
+    marked AS (SELECT *, arg_max(x, trade_date) OVER (PARTITION BY universe, symbol) AS latest FROM deviations)
+SELECT universe, symbol, {BANDS} FROM marked GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
 GROUP_CAPM = f"""
 WITH {_COMPLETE},
     lines AS (

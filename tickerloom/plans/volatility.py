@@ -78,6 +78,13 @@ def volatility_tree_five_features(spark: SparkSession, data_dir: str, *, output_
     return _study(spark, FIVE_FEATURES, output_dir).backtest(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)
 
 
+def volatility_model_quality(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Predicted classes, confusion counts, accuracy and AUC of every instrument's five-feature tree, per half."""
+    study = _study(spark, FIVE_FEATURES, output_dir)
+    study.backtest(_prices(spark, data_dir))
+    return study.quality.read().drop("classes")
+
+
 def volatility_tree_pooled(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """One five-feature tree for all instruments, so that short histories get predictions too."""
     return _study(spark, FIVE_FEATURES, output_dir).backtest_pooled(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)

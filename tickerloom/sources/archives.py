@@ -13,7 +13,10 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 ARCHIVE = ("folder", "file_name")
 CHUNK_BYTES = 1 << 20
 
+# Chunks go back to the JVM in batches of about this size, counting an allowance for each row.
 _BATCH_BYTES = 16 << 20
+_ROW_BYTES = 256
 
 # What the standard library raises on a damaged, encrypted or exotic archive.
 _DAMAGE = (
@@ -68,26 +73,39 @@ def unpack(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     that cannot be unpacked in full gives one row with status ``failed`` and stops no other; a sound
     one without members gives one row too.
     """
+    return _chunk_files(archives, lambda name, content: _archive_chunks(content, chunk_bytes))
 
+
+def wrap_plain_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Files that are not packed, in the form of ``unpack``: each is its own only member."""
+
+    def own_member(name: str, content: bytes) -> Iterator[dict]:
+        reopen = partial(io.BytesIO, content)
+        return _member_chunks(reopen, _describe(name, reopen), chunk_bytes)
+
+    return _chunk_files(files, own_member)
+
+
+def members(chunks: DataFrame) -> DataFrame:
+    """One row per unpacked member, and per archive that gave none."""
+    return chunks.where(F.col("chunk_no") == 0).select(*ARCHIVE, "member_name", "status", "size_bytes", "digest")
+
+
+def _chunk_files(files: DataFrame, chunks_of: Callable[[str, bytes], Iterator[dict]]) -> DataFrame:
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for batch in batches:
             for folder, file_name, content in zip(*batch.columns):
-                for row in _unpack_one(content.as_py(), chunk_bytes):
+                for row in chunks_of(file_name.as_py(), content.as_py()):
                     rows.append({"folder": folder.as_py(), "file_name": file_name.as_py(), **row})
-                    held += len(row.get("content", b"")) + 256
+                    held += len(row.get("content", b"")) + _ROW_BYTES
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
                         rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
 
-    return archives.select(*ARCHIVE, "file_bytes").mapInArrow(chunks, CHUNK_SCHEMA)
-
-
-def members(chunks: DataFrame) -> DataFrame:
-    """One row per unpacked member, and per archive that gave none."""
-    return chunks.where(F.col("chunk_no") == 0).select(*ARCHIVE, "member_name", "status", "size_bytes", "digest")
+    return files.select(*ARCHIVE, "file_bytes").mapInArrow(chunks, CHUNK_SCHEMA)
 
 
 def _member_names(content: bytes) -> list[str] | None:
@@ -98,31 +116,42 @@ def _member_names(content: bytes) -> list[str] | None:
     return sorted({name for name in names if not name.endswith("/")})
 
 
-def _unpack_one(content: bytes, chunk_bytes: int) -> Iterator[dict]:
-    # Hashing reads every member to its end and so checks all checksums before any chunk leaves.
+def _archive_chunks(content: bytes, chunk_bytes: int) -> Iterator[dict]:
+    # Hashing reads every member to its end, and so checks all checksums before any chunk leaves.
+    last_of_name = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-        last_of_name = {entry.filename: (entry, _describe(archive, entry)) for entry in entries}
+        for entry in archive.infolist():
+            if not entry.filename.endswith("/"):
+                reopen = partial(archive.open, entry)
+                last_of_name[entry.filename] = reopen, _describe(entry.filename, reopen)
     except _DAMAGE:
         yield {"status": "failed", "chunk_no": 0}
         return
     if not last_of_name:
         yield {"status": "successful", "chunk_no": 0}
-    for entry, description in last_of_name.values():
-        with archive.open(entry) as member:
-            chunk_no = 0
-            while (chunk := member.read(chunk_bytes) + member.readline()) or chunk_no == 0:
-                yield {**description, "status": "successful", "chunk_no": chunk_no, "content": chunk}
-                chunk_no += 1
+    for reopen, description in last_of_name.values():
+        yield from _member_chunks(reopen, description, chunk_bytes)
 
 
-def _describe(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+def _describe(name: str, reopen: Callable[[], IO[bytes]]) -> dict:
     digest, size = hashlib.sha256(), 0
-    with archive.open(entry) as member:
+    with reopen() as member:
         while block := member.read(CHUNK_BYTES):
             digest.update(block)
             size += len(block)
-    with archive.open(entry) as member:
+    with reopen() as member:
         first_line = next((line for line in member if line not in (b"\n", b"\r\n")), None)
-    return {"member_name": entry.filename, "size_bytes": size, "digest": digest.hexdigest(), "first_line": first_line}
+    return {"member_name": name, "size_bytes": size, "digest": digest.hexdigest(), "first_line": first_line}
+
+
+def _member_chunks(reopen: Callable[[], IO[bytes]], description: dict, chunk_bytes: int) -> Iterator[dict]:
+    with reopen() as member:
+        chunk = member.read(chunk_bytes) + member.readline()
+        # The first chunk reaches past any empty lines, so that it holds the first line.
+        while not chunk.strip(b"\r\n") and (line := member.readline()):
+            chunk += line
+        for chunk_no in count():
+            yield {**description, "status": "successful", "chunk_no": chunk_no, "content": chunk}
+            if not (chunk := member.read(chunk_bytes) + member.readline()):
+                return
