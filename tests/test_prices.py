@@ -18,7 +18,7 @@ def test_the_highest_load_wins_whole_even_with_nulls(spark):
 def test_a_missing_price_column_is_named(spark):
     without_close = frame(spark, "bars", [bar("A", 0, 1.0)]).drop("close_price")
     with pytest.raises(ValueError, match="Missing column.*close_price"):
-        bars.price_series(bars.current_bars(without_close))
+        bars.price_series(without_close)
 
 
 def test_symbols_match_in_any_case_and_periods_exclude_their_end(spark):

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.builders import column, day, frame, prices, random_walk, tuples
+from tests.builders import bar, column, day, frame, prices, random_walk, tuples
 from tickerloom.operators import currency, market_model, regression, trends
 
 
@@ -51,7 +51,7 @@ def test_equal_correlations_keep_the_feature_order_and_undefined_ones_come_last(
 
 
 def test_rates_count_once_and_are_not_carried_forward(spark):
-    quoted = frame(spark, "symbol string, trade_date date, price double, currency string", [("A", day(n), 10.0, "XXA") for n in range(4)])
+    quoted = frame(spark, "bars", [bar("A", number, 10.0, currency="XXA") for number in range(4)])
     rates = frame(spark, "fx_rates", [("XXA", day(0), 0.0), ("XXA", day(1), 2.0), ("XXA", day(1), 2.0), ("XXA", day(3), 4.0)])
     rebased = currency.rebase_dollar_prices(currency.in_dollars(quoted, rates))
     assert tuples(rebased, "trade_date", "price_usd", "usd_rebased") == [(day(1), 5.0, 100.0), (day(3), 2.5, 50.0)]

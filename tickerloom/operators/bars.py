@@ -68,16 +68,23 @@ def of_symbols(
     return bars.where(F.upper("symbol").isin([symbol.upper() for symbol in include]))
 
 
-def price_series(bars: DataFrame, field: str = "close_price", positive: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def price_series(
+    landed: DataFrame, field: str = "close_price", positive: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """The current bars on which a field is finite, and by default positive, with it as ``price``."""
-    require_columns(bars, field, *keep)
-    usable = is_positive(field) if positive else is_finite(field)
-    return bars.where(usable).select(*BAR_KEY, F.col(field).alias("price"), *keep)
+    require_columns(landed, *BAR_KEY, "load_id", field, *keep)
+    bars = greatest_per_key(landed.select(*BAR_KEY, "load_id", F.col(field).alias("price"), *keep), BAR_KEY, "load_id")
+    return bars.where(is_positive("price") if positive else is_finite("price")).drop("load_id")
+
 
+def whole_bar_prices(landed: DataFrame, field: str = "adj_close") -> DataFrame:
+    """The ``price_series`` of the current bars that have a volume and five finite prices.
 
-def whole_bars(bars: DataFrame) -> DataFrame:
-    """The bars with a volume and five finite prices."""
-    return bars.where(F.isnotnull("volume") & all_of(is_finite(field) for field in PRICE_FIELDS))
+    Bars are judged as they landed, so that one column crosses the shuffle instead of six.
+    """
+    require_columns(landed, *PRICE_FIELDS, "volume")
+    is_whole = F.isnotnull("volume") & all_of(is_finite(name) for name in PRICE_FIELDS)
+    return price_series(landed.withColumn(field, F.when(is_whole, F.col(field))), field)
 
 
 def monthly_bars(bars: DataFrame, keep: Sequence[str] = (), empty_months: bool = False) -> DataFrame:

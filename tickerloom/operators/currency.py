@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import is_positive, without_noise
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import DAILY
+from tickerloom.operators.bars import price_series
 from tickerloom.operators.distributions import histograms
 from tickerloom.operators.trends import with_trend
 
 
-def in_dollars(prices: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Prices with the same day's ``rate`` of their currency per dollar, and ``price_usd``.
+def in_dollars(landed: DataFrame, fx_rates: DataFrame, field: str = "adj_close") -> DataFrame:
+    """Current prices with the same day's ``rate`` of their currency per dollar, and ``price_usd``.
 
-    A day without a positive rate is left out; no rate is carried forward. Most prices may share
-    one currency, but the date in the join key spreads them.
+    A day without a positive rate is left out; no rate is carried forward. Most bars may share one
+    currency, but the date in the join key spreads them. Rates are joined before the current bars
+    are picked, because Spark has to sort to aggregate a text such as the currency.
     """
     rates = (
         fx_rates.where(is_positive("rate"))
         .groupBy("currency", F.col("rate_date").alias("trade_date"))
         .agg(F.max("rate").alias("rate"))
     )
-    return prices.join(rates, ["currency", "trade_date"]).select(
-        *DAILY.keys, "price", "rate", (F.col("price") / F.col("rate")).alias("price_usd")
-    )
+    prices = price_series(landed.join(rates, ["currency", "trade_date"], "left"), field, keep=["rate"])
+    return prices.dropna(subset="rate").withColumn("price_usd", F.col("price") / F.col("rate"))
 
 
 def rebase_dollar_prices(converted: DataFrame) -> DataFrame:

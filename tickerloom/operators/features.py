@@ -13,7 +13,7 @@ from tickerloom.functions.dates import add_weekdays
 from tickerloom.functions.returns import BARS_PER_MONTH, rolling_deviation
 from tickerloom.functions.series import DAILY, Series
 from tickerloom.operators.columns import require_columns
-from tickerloom.operators.indicators import with_return
+from tickerloom.operators.indicators import daily_returns
 
 HORIZON = BARS_PER_MONTH
 FIVE_FEATURES = ("f1", "f2", "f3", "f4", "f5")
@@ -30,7 +30,7 @@ HIGH_POSITION = 0.8
 def with_deviation(prices: DataFrame, rows: int = BARS_PER_MONTH, series: Series = DAILY) -> DataFrame:
     """Add ``ret`` and ``sd``."""
     require_columns(prices, *series.keys, "price")
-    return with_return(prices, series).withColumn("sd", rolling_deviation(F.col("ret"), rows, series))
+    return daily_returns(prices, series).withColumn("sd", rolling_deviation(F.col("ret"), rows, series))
 
 
 def with_target(frame: DataFrame, horizon: int = HORIZON, series: Series = DAILY) -> DataFrame:

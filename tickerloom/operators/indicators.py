@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import returns
 from tickerloom.functions.returns import BARS_PER_MONTH, BARS_PER_QUARTER
 from tickerloom.functions.series import DAILY, Series
+from tickerloom.runtime import on_all_cores
 
 
 def with_return(
@@ -17,15 +18,21 @@ def with_return(
     return prices.withColumn("ret", returns.simple_return(F.col(price), series, infinite_as_zero))
 
 
+def daily_returns(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+    """``with_return``, partitioned for the rolling windows that follow."""
+    return with_return(on_all_cores(prices, *series.by), series)
+
+
 def return_indicators(
     prices: DataFrame, volatility_rows: int = BARS_PER_MONTH, sharpe_rows: int = BARS_PER_QUARTER
 ) -> DataFrame:
-    """Add simple, log and cumulative returns, rolling volatility and Sharpe ratio, and drawdown.
+    """Add ``time_index``, simple, log and cumulative returns, rolling volatility and Sharpe ratio, and drawdown.
 
     Spark computes only the indicators that the caller goes on to use.
     """
     price, ret = F.col("price"), F.col("ret")
-    return with_return(prices).withColumns(
+    numbered = daily_returns(prices).withColumn("time_index", DAILY.position())
+    return numbered.withColumns(
         {
             "log_ret": returns.log_return(price),
             "cumulative_ret": F.when(ret.isNotNull(), F.try_divide(price, DAILY.first(price)) - 1),

@@ -159,17 +159,23 @@ def member_rows(prices: DataFrame, members: DataFrame) -> DataFrame:
     return skew_join(members, prices, ["symbol"], spread=members.columns)
 
 
-def complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
+def _complete_dates(aligned: DataFrame, column: str, series: Series) -> DataFrame:
     """The dates of each aligned panel on which every member has a value in a column."""
     dates = aligned.groupBy(*series.panel, series.order).agg(F.bool_and(F.isnotnull(column)).alias("_complete"))
     return dates.where("_complete").drop("_complete")
 
 
-def on_dates(aligned: DataFrame, dates: DataFrame, series: Series = UNIVERSE_DAILY, how: str = "left_semi") -> DataFrame:
+def _on_dates(aligned: DataFrame, dates: DataFrame, series: Series, how: str = "left_semi") -> DataFrame:
     """The rows of each panel on the dates given for it or, with ``left_anti``, on all others."""
     return aligned.join(materialize(dates), [*series.panel, series.order], how)
 
 
+def on_complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
+    """The rows of the dates on which every member has a value in a derived column."""
+    stored = materialize(aligned)
+    return _on_dates(stored, _complete_dates(stored, column, series), series)
+
+
 def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:
     """Cut the unfinished end off each aligned panel.
 
@@ -178,20 +184,21 @@ def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> Dat
     """
     calendar = Series(tuple(series.panel), series.order)
     age, placeholders = calendar.rows_after(), calendar.last("_all_zero").cast("int")
+    stored = materialize(aligned)
     dropped = (
-        aligned.groupBy(*calendar.keys)
+        stored.groupBy(*calendar.keys)
         .agg(F.bool_and(F.col("price").eqNullSafe(0)).alias("_all_zero"), F.bool_or(F.isnull("price")).alias("_has_gap"))
         .withColumn("_drop", (age < placeholders) | ((age == placeholders) & F.col("_has_gap")))
         .where("_drop")
         .select(*calendar.keys)
     )
-    return on_dates(aligned, dropped, series, "left_anti")
+    return _on_dates(stored, dropped, series, "left_anti")
 
 
 def last_complete_period(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
     """The rows of each panel's last date on which every member has a value in a column."""
-    last = complete_dates(aligned, column, series).groupBy(*series.panel).agg(F.max(series.order).alias(series.order))
-    return on_dates(aligned, last, series)
+    last = _complete_dates(aligned, column, series).groupBy(*series.panel).agg(F.max(series.order).alias(series.order))
+    return _on_dates(aligned, last, series)
 
 
 def forward_fill(aligned: DataFrame, series: Series = UNIVERSE_DAILY, name: str = "price") -> DataFrame:

@@ -32,17 +32,17 @@ def settled_indicators(
     Drawdowns still count from the peaks of the rows left out. ``last_sharpe`` is the rolling
     Sharpe ratio of the symbol's last such row, which takes one window instead of all.
     """
-    position, settled = F.col("_position"), F.col("_settled")
+    position, settled = F.col("time_index"), F.col("_settled")
     last_move = F.max(F.when(F.col("ret") != 0, position)).over(DAILY.so_far)
     last_window = F.when((F.col("_last_settled") - position).between(0, sharpe_rows - 1), F.col("ret"))
     last_sharpe = sharpe_ratio(F.avg(last_window).over(DAILY.whole), F.stddev_samp(last_window).over(DAILY.whole))
     return (
-        return_indicators(prices.withColumn("_position", DAILY.position()), volatility_rows, sharpe_rows)
+        return_indicators(prices, volatility_rows, sharpe_rows)
         .withColumn("_settled", (position >= max(volatility_rows, sharpe_rows)) & (position - last_move < sharpe_rows))
         .withColumn("_last_settled", F.max(F.when(settled, position)).over(DAILY.whole))
         .withColumn("last_sharpe", last_sharpe)
         .where(settled)
-        .drop("_position", "_settled", "_last_settled")
+        .drop("_settled", "_last_settled")
     )
 
 

@@ -78,30 +78,30 @@ def _descend(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, sha
 def _grow(values: np.ndarray, labels: np.ndarray, max_depth: int, preference: np.ndarray) -> tuple[np.ndarray, ...]:
     n_nodes = 2 ** (max_depth + 1) - 1
     feature, threshold, share = np.full(n_nodes, _LEAF, np.int32), np.zeros(n_nodes), np.zeros(n_nodes)
-    open_nodes = [(0, np.arange(len(labels)))]
+    open_nodes = [(0, values.T[preference], labels)]
     while open_nodes:
-        node, rows = open_nodes.pop()
-        share[node] = labels[rows].mean()
-        if 2 * node + 1 >= n_nodes or share[node] in (0, 1):
-            continue
-        cuts = [(*_best_cut(values[rows, column], labels[rows]), column) for column in preference]
-        impurity, cut, column = min(cuts, key=lambda candidate: candidate[0])
-        if np.isfinite(impurity):
-            feature[node], threshold[node] = column, cut
-            above = values[rows, column] > cut
-            open_nodes += [(2 * node + 1, rows[~above]), (2 * node + 2, rows[above])]
+        node, columns, outcomes = open_nodes.pop()
+        share[node] = outcomes.sum() / len(outcomes)
+        if 2 * node + 1 < n_nodes and 0 < share[node] < 1 and (cut := _best_cut(columns, outcomes)):
+            column, threshold[node] = cut
+            feature[node], above = preference[column], columns[column] > threshold[node]
+            open_nodes.append((2 * node + 1, columns[:, ~above], outcomes[~above]))
+            open_nodes.append((2 * node + 2, columns[:, above], outcomes[above]))
     return feature, threshold, share
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The least impurity of any cut between two different values, infinite if none, and its threshold."""
-    order = np.argsort(values)
-    values, ones = values[order], np.cumsum(labels[order])
-    impurity = _split_impurity(np.arange(1, len(values)), ones[:-1], len(values), ones[-1])
-    impurity[values[:-1] == values[1:]] = np.inf
-    best = impurity.argmin()
-    midpoint = values[best] / 2 + values[best + 1] / 2
-    return impurity[best], midpoint if midpoint < values[best + 1] else values[best]
+def _best_cut(columns: np.ndarray, labels: np.ndarray) -> tuple[int, float] | None:
+    """The column and threshold of the purest cut between two different values, if there are any."""
+    order = columns.argsort(axis=1)
+    values, ones = np.take_along_axis(columns, order, axis=1), labels[order].cumsum(axis=1)
+    impurity = _split_impurity(np.arange(1, len(labels)), ones[:, :-1], len(labels), ones[0, -1])
+    impurity[values[:, :-1] == values[:, 1:]] = np.inf
+    column, place = divmod(int(impurity.argmin()), len(labels) - 1)
+    low, high = values[column, place : place + 2]
+    if low == high:
+        return None
+    midpoint = low / 2 + high / 2
+    return column, midpoint if midpoint < high else low
 
 
 def _split_impurity(n_left, ones_left, n, ones):

@@ -30,7 +30,7 @@ def _index_clusters(spark: SparkSession, data_dir: str, clusters: int) -> DataFr
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
     aligned = panels.Panel.of(prices, inputs.index_members(spark, data_dir), _INDEX_DAILY).rows()
     returns = indicators.with_return(panels.forward_fill(aligned, _INDEX_DAILY), _INDEX_DAILY, infinite_as_zero=True)
-    shared = panels.on_dates(returns, panels.complete_dates(returns, "ret", _INDEX_DAILY), _INDEX_DAILY)
+    shared = panels.on_complete_dates(returns.drop("price"), "ret", _INDEX_DAILY)
     clustered = clustering.cluster_by_risk(risk.return_profile(shared, _INDEX_DAILY), ["index_code"], clusters)
     return clustered.where(F.col("n_clusters") == clusters).drop("n_returns", "n_clusters")
 

@@ -25,12 +25,12 @@ def current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closes(spark: SparkSession, data_dir: str, positive: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Closing prices as traded."""
-    return bars.price_series(current_bars(spark, data_dir), "close_price", positive, keep)
+    return bars.price_series(read_table(spark, data_dir, "bars"), "close_price", positive, keep)
 
 
 def adjusted_closes(spark: SparkSession, data_dir: str, positive: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Closing prices adjusted for dividends."""
-    return bars.price_series(current_bars(spark, data_dir), "adj_close", positive, keep)
+    return bars.price_series(read_table(spark, data_dir, "bars"), "adj_close", positive, keep)
 
 
 def universe_members(spark: SparkSession, data_dir: str) -> DataFrame:

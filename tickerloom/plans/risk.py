@@ -55,12 +55,13 @@ def monthly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily returns, rolling volatility, rolling Sharpe ratio and drawdown."""
-    return _indicators(spark, data_dir).drop("price")
+    return _indicators(spark, data_dir).drop("price", "time_index")
 
 
 def rolling_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum, mean, minimum and sum of the last 21 daily returns."""
-    return indicators.rolling_stats(indicators.with_return(inputs.closes(spark, data_dir)), "ret").drop("price", "ret")
+    returns = indicators.daily_returns(inputs.closes(spark, data_dir))
+    return indicators.rolling_stats(returns, "ret").drop("price", "ret")
 
 
 def peaks_troughs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def capm_by_symbol(spark: SparkSession, data_dir: str, *, benchmark: str = input
 
 
 def _dollar_prices(spark: SparkSession, data_dir: str, start: date) -> DataFrame:
-    prices = bars.in_period(inputs.adjusted_closes(spark, data_dir, keep=["currency"]), start)
-    return currency.in_dollars(prices, read_table(spark, data_dir, "fx_rates"))
+    landed = bars.in_period(read_table(spark, data_dir, "bars"), start)
+    return currency.in_dollars(landed, read_table(spark, data_dir, "fx_rates"))
 
 
 def dollar_rebased(spark: SparkSession, data_dir: str, *, start: date = inputs.LONG_RUN_START) -> DataFrame:

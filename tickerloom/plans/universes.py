@@ -15,7 +15,7 @@ from tickerloom.sources.tables import read_table
 
 
 def _dense_panel(spark: SparkSession, data_dir: str) -> Panel:
-    prices = bars.price_series(bars.whole_bars(inputs.current_bars(spark, data_dir)), "adj_close")
+    prices = bars.whole_bar_prices(read_table(spark, data_dir, "bars"))
     return Panel.of(prices, inputs.universe_members(spark, data_dir)).within_gap_limit()
 
 
