@@ -37,10 +37,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, relative: float = 1e-
             same = np.array([left == right for left, right in zip(got.to_pylist(), wanted.to_pylist())], bool)
         if not same.all():
             row = int(same.argmin())
-            raise AssertionError(
-                f"{name} differs in {(~same).sum()} rows: {got[row]} != {wanted[row]} in {actual.slice(row, 1).to_pylist()}"
-            )
+            context = actual.slice(row, 1).to_pylist()
+            raise AssertionError(f"{name} differs in {(~same).sum()} rows: {got[row]} != {wanted[row]} in {context}")
 
 
 def _columns(table: pa.Table) -> list[str]:
-    return [f"{field.name} {'timestamp' if pa.types.is_timestamp(field.type) else field.type}" for field in table.schema]
+    return [
+        f"{field.name} {'timestamp' if pa.types.is_timestamp(field.type) else field.type}" for field in table.schema
+    ]

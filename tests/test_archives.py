@@ -16,7 +16,9 @@ from tickerloom.sources import archives
 from tickerloom.sources.statements import read_statements
 
 SOUND = archive(("dir/", ""), ("dir/a.txt", "first"), ("dir/a.txt", "last"), ("empty.txt", ""))
-BAD_CHECKSUM = archive(("good.txt", "fine"), ("bad.txt", "payload"), compression=zipfile.ZIP_STORED).replace(b"payload", b"damaged")
+BAD_CHECKSUM = archive(
+    ("good.txt", "fine"), ("bad.txt", "payload"), compression=zipfile.ZIP_STORED
+).replace(b"payload", b"damaged")
 
 
 def archive_table(spark, contents):
@@ -24,7 +26,13 @@ def archive_table(spark, contents):
 
 
 def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark):
-    contents = {"sound": SOUND, "checksum": BAD_CHECKSUM, "cut": SOUND[:-30], "blank": b"", "hollow": archive(("dir/", ""))}
+    contents = {
+        "sound": SOUND,
+        "checksum": BAD_CHECKSUM,
+        "cut": SOUND[:-30],
+        "blank": b"",
+        "hollow": archive(("dir/", "")),
+    }
     assert tuples(archives.members(archives.unpack(archive_table(spark, contents))).drop("folder")) == [
         ("blank", None, "failed", None, None),
         ("checksum", None, "failed", None, None),
@@ -38,7 +46,10 @@ def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark):
 @pytest.mark.parametrize("chunk_bytes", [1, archives.CHUNK_BYTES])
 def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes):
     packed = archive(
-        ("itr_cia_aberta_DRE_con_2020.csv", '\r\n\r\nCD_CVM;DS_CONTA\r\n007;"a;b ""c"""\r\n\r\n007;"a;b ""c"""\r\n8\r\n'),
+        (
+            "itr_cia_aberta_DRE_con_2020.csv",
+            '\r\n\r\nCD_CVM;DS_CONTA\r\n007;"a;b ""c"""\r\n\r\n007;"a;b ""c"""\r\n8\r\n',
+        ),
         ("itr_cia_aberta_DRE_con_2021.csv", 'DS_CONTA;NEW.ONE;CD_CVM;KIND\n AÇÃO 5" ;x;NaN;y\n"";;9'),
         ("itr_cia_aberta_DRE_con_2022.csv", "CD_CVM;DS_CONTA\n1;fine\n2;one;too many\n"),
         ("itr_cia_aberta_DRE_con_2023.csv", "CD_CVM\n"),
@@ -47,7 +58,9 @@ def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes
         ("itr_cia_aberta_OTHER_2020.csv", "CD_CVM\n1\n"),
         ("inner/itr_cia_aberta_DRE_con_2020.csv", "CD_CVM\n1\n"),
     )
-    read = read_statements(archives.unpack(archive_table(spark, {"sound": packed, "blank": b""}), chunk_bytes), last_year=2024)
+    read = read_statements(
+        archives.unpack(archive_table(spark, {"sound": packed, "blank": b""}), chunk_bytes), last_year=2024
+    )
     assert tuples(read.lines, "file_year", "cd_cvm", "ds_conta", "`new.one`", "source_kind") == [
         (2020, "007", 'a;b "c"', None, None),
         (2020, "007", 'a;b "c"', None, None),
@@ -79,7 +92,11 @@ def test_every_reason_to_unpack_an_archive_again_or_not(spark):
         "g_2020.zip": (lacking, '{"status": "successful", "failure_point": "exception"}', "earlier_failure", True),
     }
     contents = archives.list_contents(archive_table(spark, {name: case[0] for name, case in cases.items()}))
-    records = [(1, "filings", "extract", "extract_zip", f"in/{name}", moment(0), case[1]) for name, case in cases.items() if case[1]]
+    records = [
+        (1, "filings", "extract", "extract_zip", f"in/{name}", moment(0), case[1])
+        for name, case in cases.items()
+        if case[1]
+    ]
     listing = frame(spark, "stored_files", [("in", "there.csv"), ("in", "ABSENT.csv"), ("elsewhere", "absent.csv")])
     plan = restarts.pending_archives(contents, listing, frame(spark, "run_records", records), date(2024, 6, 17))
     assert tuples(plan.drop("folder")) == [(name, *case[2:]) for name, case in cases.items()]
@@ -105,7 +122,10 @@ def test_consolidated_lines_agree_with_the_standard_library(spark, data_dir):
 
 def test_a_refresh_agrees_with_the_standard_library(spark, data_dir):
     stored, downloaded = defaultdict(list), defaultdict(list)
-    for units, lines in ((stored, plain_filings.table(data_dir, "filing_lines")), (downloaded, plain_filings.statement_lines(data_dir))):
+    for units, lines in (
+        (stored, plain_filings.table(data_dir, "filing_lines")),
+        (downloaded, plain_filings.statement_lines(data_dir)),
+    ):
         for line in lines:
             units[line["kind"], line["file_year"]].append(line)
     expected = []

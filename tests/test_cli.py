@@ -31,14 +31,20 @@ def test_the_index_job_and_its_stream_share_one_output(spark, tmp_path):
 
 def test_the_filings_job(spark, tmp_path):
     options = folders(tmp_path, issuers=[("ALFA3.SA", None, None, 7)])
-    (tmp_path / "landing" / "itr_cia_aberta_2020.zip").write_bytes(archive(("itr_cia_aberta_BPA_ind_2020.csv", "CD_CVM;NOTE\n007;é\n")))
+    (tmp_path / "landing" / "itr_cia_aberta_2020.zip").write_bytes(
+        archive(("itr_cia_aberta_BPA_ind_2020.csv", "CD_CVM;NOTE\n007;é\n"))
+    )
     main(["filings", *options, "--as-of", "2024-06-17"])
-    assert tuples(FilingsJob(spark, str(tmp_path / "out")).tickers.read(), "code", "kind", "note") == [("ALFA3", "BPA_ind", "é")]
+    assert tuples(
+        FilingsJob(spark, str(tmp_path / "out")).tickers.read(), "code", "kind", "note"
+    ) == [("ALFA3", "BPA_ind", "é")]
 
 
 def test_the_price_job(spark, tmp_path):
     options = folders(tmp_path)
-    pq.write_table(arrow_table("bars", [bar("A", 0, 1.0), bar("A", 0, 2.0, load=2)]), tmp_path / "landing" / "download.parquet")
+    pq.write_table(
+        arrow_table("bars", [bar("A", 0, 1.0), bar("A", 0, 2.0, load=2)]), tmp_path / "landing" / "download.parquet"
+    )
     main(["prices", *options])
     assert tuples(PriceStore(spark, str(tmp_path / "out")).read(), "close_price") == [(2.0,)]
 
@@ -48,4 +54,6 @@ def test_queries_are_listed_and_their_results_stored(spark, tmp_path, capsys):
     assert "monthly_bars" in capsys.readouterr().out
     folders(tmp_path, bars=[bar("A", 0, 1.0), bar("A", 1, 2.0)])
     main(["query", "monthly_bars", "--tables", str(tmp_path), "--output", str(tmp_path / "out"), "--format", "csv"])
-    assert tuples(Output(spark, f"{tmp_path}/out/result", file_format="csv").read(), "close_price", "n_days") == [(2.0, 2)]
+    assert tuples(
+        Output(spark, f"{tmp_path}/out/result", file_format="csv").read(), "close_price", "n_days"
+    ) == [(2.0, 2)]

@@ -42,7 +42,8 @@ def test_market_clusters(spark, data_dir):
 
 def test_index_clusters_are_measured_on_the_dates_all_members_share(spark, data_dir, tmp_path):
     found = clusters.index_asset_clusters(spark, data_dir, output_dir=str(tmp_path)).toPandas()
-    sql = f"WITH {HOLDINGS}, {prices('adj_close', 'true')} SELECT index_code, symbol, trade_date, p FROM members JOIN prices USING (symbol)"
+    sql = f"""WITH {HOLDINGS}, {prices("adj_close", "true")}
+        SELECT index_code, symbol, trade_date, p FROM members JOIN prices USING (symbol)"""
     member_prices = connect(data_dir).sql(sql).df()
     assert set(found.index_code) == set(member_prices.index_code)
     for code, table in member_prices.groupby("index_code"):
@@ -58,7 +59,9 @@ def test_a_group_larger_than_its_digest_is_refined_on_every_point(spark):
     random = np.random.default_rng(1)
     planted = random.choice(4, 3000, p=[0.7, 0.2, 0.09, 0.01])
     points = np.array([[0, 0], [3, 5], [7, -2], [30, 9]])[planted] + random.normal(0, 0.3, (3000, 2))
-    profiles = frame(spark, PROFILES, [("all", f"S{number:04}", *point) for number, point in enumerate(points.tolist())])
+    profiles = frame(
+        spark, PROFILES, [("all", f"S{number:04}", *point) for number, point in enumerate(points.tolist())]
+    )
     found = cluster_by_risk(profiles, digest_size=100).toPandas().sort_values("symbol")
     assert found.cluster_no.tolist() == planted.tolist()
 
@@ -66,4 +69,8 @@ def test_a_group_larger_than_its_digest_is_refined_on_every_point(spark):
 def test_with_few_distinct_points_each_is_a_cluster(spark):
     rows = [("two", "B", 1.0, 0.0), ("two", "A", 1.0, 0.0), ("two", "C", 0.5, 0.0), ("one", "A", 1.0, 1.0)]
     members = cluster_members(cluster_by_risk(frame(spark, PROFILES, rows), by=["team"]), by=["team"])
-    assert tuples(members, "team", "cluster_no", "n_members", "members") == [("one", 0, 1, "A"), ("two", 0, 1, "C"), ("two", 1, 2, "A,B")]
+    assert tuples(members, "team", "cluster_no", "n_members", "members") == [
+        ("one", 0, 1, "A"),
+        ("two", 0, 1, "C"),
+        ("two", 1, 2, "A,B"),
+    ]

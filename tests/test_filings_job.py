@@ -37,14 +37,18 @@ DELIVERED = [
 
 
 def yearly(year, text):
-    content = archive((f"itr_cia_aberta_DRE_con_{year}.csv", f"CNPJ_CIA;DS_CONTA\n11;{text}\n")) if text else b"not a ZIP"
+    content = archive(
+        (f"itr_cia_aberta_DRE_con_{year}.csv", f"CNPJ_CIA;DS_CONTA\n11;{text}\n")
+    ) if text else b"not a ZIP"
     return "in", f"itr_cia_aberta_{year}.zip", moment(0), content
 
 
 def test_a_weaker_key_counts_only_where_the_stronger_finds_nothing(spark, as_if_large):
     lines = frame(spark, "filing_lines", LINES)
     spellings = issuers.key_spellings(lines)
-    delivered = issuers.ticker_lines(lines, spellings, issuers.best_matches(spellings, frame(spark, "issuers", ISSUERS)))
+    delivered = issuers.ticker_lines(
+        lines, spellings, issuers.best_matches(spellings, frame(spark, "issuers", ISSUERS))
+    )
     assert tuples(delivered, "ticker", "matched_by", "dt_refer") == DELIVERED
 
 
@@ -74,8 +78,15 @@ def test_a_restart_unpacks_only_revised_and_failed_archives(spark, tmp_path):
     second = [yearly(2019, "repaired"), yearly(2020, "not read"), yearly(2023, None), yearly(2024, "revised")]
     job.run(frame(spark, "filing_archives", second), issuer, Run(run_id="second"), AS_OF)
 
-    assert tuples(job.tickers.read(), "file_year", "ds_conta") == [(2019, "repaired"), (2020, "settled"), (2023, "sound"), (2024, "revised")]
-    states = {row.item_key: (row.run_id, row.status) for row in item_states(latest_records(job.ledger.read())).collect()}
+    assert tuples(job.tickers.read(), "file_year", "ds_conta") == [
+        (2019, "repaired"),
+        (2020, "settled"),
+        (2023, "sound"),
+        (2024, "revised"),
+    ]
+    states = {
+        row.item_key: (row.run_id, row.status) for row in item_states(latest_records(job.ledger.read())).collect()
+    }
     assert states["in/itr_cia_aberta_2020.zip"] == ("first", "successful")
     assert states["in/itr_cia_aberta_2023.zip"] == states["DVA_con"] == ("second", "failed")
     assert states["DRE_con"] == states["ALFA3_DRE_con"] == ("second", "successful")
@@ -88,12 +99,30 @@ def test_refreshing_twice_changes_nothing_and_leaves_kept_years_alone(spark, tmp
     downloaded = frame(spark, "filing_lines", [("DRE_con", year, "new") for year in (2019, 2020, 2024)])
     outcomes = job.refresh(downloaded, AS_OF)
     job.refresh(downloaded, AS_OF)
-    assert tuples(outcomes, "file_year", "outcome") == [(2019, "added"), (2020, "kept"), (2023, "kept"), (2024, "replaced")]
-    assert tuples(job.statements.read(), "file_year", "cnpj_cia") == [(2019, "new"), (2020, "stored"), (2023, "stored"), (2024, "new")]
+    assert tuples(outcomes, "file_year", "outcome") == [
+        (2019, "added"),
+        (2020, "kept"),
+        (2023, "kept"),
+        (2024, "replaced"),
+    ]
+    assert tuples(job.statements.read(), "file_year", "cnpj_cia") == [
+        (2019, "new"),
+        (2020, "stored"),
+        (2023, "stored"),
+        (2024, "new"),
+    ]
     assert len(list(tmp_path.glob("statements/*/kind=DRE_con/file_year=2020"))) == 1
 
 
 def test_lines_without_a_tax_id_link_filers_too(spark):
-    lines = [("2", "OLD", None), (None, "OLD", "007"), ("1", "NEW", "7"), ("1", "NEW", "7"), ("7", "2", None), (None, "LONE", None), (None,)]
+    lines = [
+        ("2", "OLD", None),
+        (None, "OLD", "007"),
+        ("1", "NEW", "7"),
+        ("1", "NEW", "7"),
+        ("7", "2", None),
+        (None, "LONE", None),
+        (None,),
+    ]
     groups = filers.identity_groups(frame(spark, "cnpj_cia string, denom_cia string, cd_cvm string", lines))
     assert tuples(groups) == [("1", "1", 2, 4), ("2", "1", 2, 4), ("7", "7", 1, 1)]

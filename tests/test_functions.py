@@ -17,7 +17,10 @@ from tickerloom.functions.statistics import student_t_p_value
 
 
 def apply(spark, expression, values, kind="string"):
-    return [row[0] for row in frame(spark, f"x {kind}", [(value,) for value in values]).select(expression(F.col("x"))).collect()]
+    return [
+        row[0]
+        for row in frame(spark, f"x {kind}", [(value,) for value in values]).select(expression(F.col("x"))).collect()
+    ]
 
 
 def check(spark, expression, cases, kind="string"):
@@ -32,11 +35,17 @@ def test_only_finite_values_above_zero_are_positive(spark):
 def test_amounts_keep_every_digit_and_reject_other_notations(spark):
     readable = {"1200": "1200.00", "-3,5": "-3.50", "999999999999999999,99": "999999999999999999.99"}
     unreadable = ["1.200,00", "1.5", "1,5E3", "(1,0)", " 1", "1\n", "1,", "1,234", "1" * 19, "NaN", "", "١٢", None]
-    check(spark, text.statement_amount, {**{key: Decimal(value) for key, value in readable.items()}, **dict.fromkeys(unreadable)})
+    check(
+        spark,
+        text.statement_amount,
+        {**{key: Decimal(value) for key, value in readable.items()}, **dict.fromkeys(unreadable)},
+    )
 
 
 def test_report_numbers(spark):
-    check(spark, text.dotted_integer, {"890.000": 890000, "1.234.567": 1234567, "n/d": None, "1,5": None, "9" * 20: None})
+    check(
+        spark, text.dotted_integer, {"890.000": 890000, "1.234.567": 1234567, "n/d": None, "1,5": None, "9" * 20: None}
+    )
     cases = {"12,345": Decimal("12.345"), "7": Decimal(7), "-": None, "1.5": None, "1234567,0": None}
     check(spark, lambda x: text.comma_decimal(x, 9, 3), cases)
 
@@ -70,7 +79,9 @@ def test_display_text(spark):
 def test_weekdays_after_any_day_of_the_week(spark):
     cases = [(day(start), count) for start in range(7) for count in range(1, 23)]
     found = frame(spark, "start date, n int", cases).select(dates.add_weekdays(F.col("start"), F.col("n"))).collect()
-    assert [row[0] for row in found] == [np.busday_offset(start, count, roll="backward").item() for start, count in cases]
+    assert [row[0] for row in found] == [
+        np.busday_offset(start, count, roll="backward").item() for start, count in cases
+    ]
 
 
 def test_look_back_periods(spark):
@@ -90,15 +101,34 @@ def test_blocks_and_slots_name_dates_on_both_sides_of_1970(spark, periods):
 
 def test_only_one_whole_object_is_a_readable_payload(spark):
     # The broken payloads are made up for the test.
-    broken = [None, "", "[]", "null", "3", '"a"', '{"a": 1', '{"a": 1} x', '{"a": 1}{}', "{},{}", '{"a": 1}]', "{'a': 1}"]
+    broken = [
+        None,
+        "",
+        "[]",
+        "null",
+        "3",
+        '"a"',
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}{}',
+        "{},{}",
+        '{"a": 1}]',
+        "{'a': 1}",
+    ]
     sound = ["{}", ' {"a": null}\n', '{"a": {"b": [1]}}']
-    check(spark, lambda x: payloads.parse_payload(x).isNotNull(), {**dict.fromkeys(broken, False), **dict.fromkeys(sound, True)})
+    check(
+        spark,
+        lambda x: payloads.parse_payload(x).isNotNull(),
+        {**dict.fromkeys(broken, False), **dict.fromkeys(sound, True)},
+    )
 
 
 def test_whole_number_fields(spark):
     numbers = {"3": 3, "-3": -3, "3.0": 3, "2.5": None, '"3"': None, "true": None, "null": None, "9" * 25: None}
     cases = {f'{{"n": {written}}}': number for written, number in numbers.items()}
-    check(spark, lambda x: payloads.whole_number_field(payloads.parse_payload(x), "n"), {**cases, '{"m": {"n": 1}}': None})
+    check(
+        spark, lambda x: payloads.whole_number_field(payloads.parse_payload(x), "n"), {**cases, '{"m": {"n": 1}}': None}
+    )
 
 
 def test_p_values_agree_with_the_integrated_density(spark):
@@ -112,7 +142,9 @@ def test_p_values_agree_with_the_integrated_density(spark):
         return area_from(math.atan(abs(t) / math.sqrt(freedom))) / area_from(0)
 
     cases = [(t, freedom) for t in (0.0, 0.01, -0.9, 1.7, 1.75, 3.0, -5.5) for freedom in (1, 2, 5, 61, 2500, 20000)]
-    found = frame(spark, "t double, v bigint", [*cases, (7.0, 2500), (None, 5), (1.0, 0)]).select(student_t_p_value("t", "v"))
+    found = frame(
+        spark, "t double, v bigint", [*cases, (7.0, 2500), (None, 5), (1.0, 0)]
+    ).select(student_t_p_value("t", "v"))
     values = [row[0] for row in found.collect()]
     assert values[:-3] == pytest.approx([integrated(*case) for case in cases], rel=1e-9, abs=0)
     assert values[-3:] == [0.0, None, None]

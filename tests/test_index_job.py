@@ -41,7 +41,9 @@ def test_list_order_decides_between_codes_in_a_name(spark):
 
 
 def test_a_restart_redoes_only_what_changed(spark, tmp_path):
-    index_list = frame(spark, "index_list", [(code, order) for order, code in enumerate(["KEEP", "NEWER", "EDIT", "NONE"])])
+    index_list = frame(
+        spark, "index_list", [(code, order) for order, code in enumerate(["KEEP", "NEWER", "EDIT", "NONE"])]
+    )
     unchanged = [
         ("KEEP_1.csv", moment(1), report("OLD3")),
         ("KEEP_2.csv", moment(1), report("KEPT3", "KEPT3", "A;B;C;D;E;F;G")),
@@ -50,12 +52,21 @@ def test_a_restart_redoes_only_what_changed(spark, tmp_path):
         ("other.csv", moment(1), report("IGNORED3")),
     ]
     job = IndexJob(spark, str(tmp_path))
-    job.run(frame(spark, "index_files", [*unchanged, ("EDIT.csv", moment(1), report("DRAFT3"))]), index_list, Run("prod", "first"))
+    job.run(
+        frame(spark, "index_files", [*unchanged, ("EDIT.csv", moment(1), report("DRAFT3"))]),
+        index_list,
+        Run("prod", "first"),
+    )
     assert tuples(job.skipped_lines.read()) == [("KEEP_2.csv", 5, "A;B;C;D;E;F;G")]
 
     changed = [("EDIT.csv", moment(2), report("FINAL3")), ("NEWER_2.csv", moment(2), report("AÇÃO3"))]
     job.run(frame(spark, "index_files", [*unchanged, *changed]), index_list, Run("prod", "second"))
-    assert tuples(job.holdings(), "index_code", "code") == [("EDIT", "FINAL3"), ("KEEP", "KEPT3"), ("KEEP", "KEPT3"), ("NEWER", "AÇÃO3")]
+    assert tuples(job.holdings(), "index_code", "code") == [
+        ("EDIT", "FINAL3"),
+        ("KEEP", "KEPT3"),
+        ("KEEP", "KEPT3"),
+        ("NEWER", "AÇÃO3"),
+    ]
     assert len(list(tmp_path.glob("indices/*/index_code=KEEP"))) == 1
     assert tuples(job.coverage.read().where("NOT is_found"), "index_code", "n_found", "n_expected") == [("NONE", 3, 4)]
     assert tuples(job.audit_trail().where("run_id = 'second'"), "item_key", "status", "processed_rows") == [
@@ -72,7 +83,8 @@ def test_a_restart_redoes_only_what_changed(spark, tmp_path):
 
 def test_the_audit_trail_counts_the_holdings_of_every_report(spark, data_dir):
     sql = f"""WITH {HOLDINGS}
-        SELECT file_name AS item_key, files.index_code, files.modified_at AS input_mtime, nullif(count(line_no), 0) AS processed_rows,
+        SELECT file_name AS item_key, files.index_code, files.modified_at AS input_mtime, nullif(count(line_no), 0)
+            AS processed_rows,
             CASE WHEN count(line_no) = 0 THEN 'transform_exception' END AS failure_point
         FROM files LEFT JOIN holdings USING (file_name) WHERE files.index_code IS NOT NULL GROUP BY 1, 2, 3"""
     expected = connect(data_dir).sql(sql).to_arrow_table()

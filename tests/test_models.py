@@ -12,18 +12,30 @@ from tests.comparison import connect
 from tickerloom.jobs.volatility import FIVE_FEATURES, ONE_FEATURE, VolatilityStudy
 from tickerloom.operators import evaluation, features, forecasts, trees
 from tickerloom.plans import volatility
-from tickerloom.plans.volatility_sql import TEMPORAL_SPLIT, VOLATILITY_FEATURES, VOLATILITY_TARGET, VOLUME_WEIGHTED_VOL_CHANGE
+from tickerloom.plans.volatility_sql import (
+    TEMPORAL_SPLIT,
+    VOLATILITY_FEATURES,
+    VOLATILITY_TARGET,
+    VOLUME_WEIGHTED_VOL_CHANGE,
+)
 
 KEY = ["symbol", "trade_date"]
 
 
 def impurity(labels, leaves):
-    return sum(len(part) * part.mean() * (1 - part.mean()) for _, part in pd.Series(np.asarray(labels)).groupby(np.asarray(leaves)))
+    return sum(
+        len(part) * part.mean() * (1 - part.mean())
+        for _, part in pd.Series(np.asarray(labels)).groupby(np.asarray(leaves))
+    )
 
 
 def brute_force_shares(train, labels, rows, depth):
     """The leaf shares of a tree that tries every cut of every feature."""
-    cuts = [(feature, (low + high) / 2) for feature, values in enumerate(map(np.unique, train.T)) for low, high in zip(values, values[1:])]
+    cuts = [
+        (feature, (low + high) / 2)
+        for feature, values in enumerate(map(np.unique, train.T))
+        for low, high in zip(values, values[1:])
+    ]
     if depth == 0 or not cuts or labels.std() == 0:
         return np.full(len(rows), labels.mean())
     feature, cut = min(cuts, key=lambda choice: impurity(labels, train[:, choice[0]] > choice[1]))
@@ -36,7 +48,9 @@ def brute_force_shares(train, labels, rows, depth):
 
 def noisy_examples(count=300):
     random = np.random.default_rng(3)
-    table = pd.DataFrame({"symbol": "A", "place": range(count), "a": random.normal(size=count).round(1), "b": random.normal(size=count)})
+    table = pd.DataFrame(
+        {"symbol": "A", "place": range(count), "a": random.normal(size=count).round(1), "b": random.normal(size=count)}
+    )
     table["label"] = (table.a + 0.7 * table.b + random.normal(0, 0.5, count) > 0).astype("int32")
     return table.assign(split_name=np.where(table.place < count * 2 // 3, "train", "test"))
 
@@ -50,7 +64,9 @@ def assert_leaves_hold_training_shares(scored, by):
 
 
 def test_target_dates_go_on_over_weekdays(spark):
-    table = features.with_target(features.with_deviation(prices(spark, A=[1.0, 2.0, 3.0, 4.0, 5.0], B=[1.0]), rows=2), horizon=2)
+    table = features.with_target(
+        features.with_deviation(prices(spark, A=[1.0, 2.0, 3.0, 4.0, 5.0], B=[1.0]), rows=2), horizon=2
+    )
     assert column(table, "target_date") == [day(2), day(3), day(4), day(7), day(8), day(1)]
     assert column(table, "label") == [None, None, 0, None, None, None]
 
@@ -58,9 +74,16 @@ def test_target_dates_go_on_over_weekdays(spark):
 def test_later_bars_change_no_feature_and_constant_input_raises_nothing(spark):
     walk = random_walk(1, 110)
     volume = F.when(F.col("symbol") == "FLAT", 5).otherwise(F.abs(F.hash("trade_date")) % 1000).cast("bigint")
-    table = features.with_deviation(prices(spark, LONG=walk, CUT=walk[:80], FLAT=[2.0] * 80).withColumn("volume", volume))
+    table = features.with_deviation(
+        prices(spark, LONG=walk, CUT=walk[:80], FLAT=[2.0] * 80).withColumn("volume", volume)
+    )
     names = [*features.FIVE_FEATURES, "feature"]
-    found = features.with_five_features(features.with_volume_weighted_change(table)).toPandas().set_index(KEY).sort_index()[names]
+    found = (
+        features.with_five_features(features.with_volume_weighted_change(table))
+        .toPandas()
+        .set_index(KEY)
+        .sort_index()[names]
+    )
     pd.testing.assert_frame_equal(found.loc["LONG"].head(80), found.loc["CUT"])
     assert found.loc["CUT"].iloc[-1].notna().all()
     np.testing.assert_array_equal(found.loc["FLAT"].iloc[-1], [0, 0, 0, np.nan, 0, np.nan])
@@ -69,13 +92,22 @@ def test_later_bars_change_no_feature_and_constant_input_raises_nothing(spark):
 def test_symbol_trees_equal_a_brute_force_tree_however_they_are_scored(spark):
     examples = noisy_examples()
     train = examples[examples.split_name == "train"]
-    expected = brute_force_shares(train[["a", "b"]].to_numpy(), train.label.to_numpy(), examples[["a", "b"]].to_numpy(), 3)
+    expected = brute_force_shares(
+        train[["a", "b"]].to_numpy(), train.label.to_numpy(), examples[["a", "b"]].to_numpy(), 3
+    )
     rows = spark.createDataFrame(examples)
-    odd = [("A", 900, None, 1.0, 1, "train"), ("NO TRAINING", 901, 1.0, 1.0, 1, "test"), ("ONE ROW", 902, 1.0, 1.0, 1, "train")]
+    odd = [
+        ("A", 900, None, 1.0, 1, "train"),
+        ("NO TRAINING", 901, 1.0, 1.0, 1, "test"),
+        ("ONE ROW", 902, 1.0, 1.0, 1, "train"),
+    ]
     rows = rows.union(frame(spark, rows.schema.toDDL(), odd))
 
     stored = trees.fit_symbol_trees(rows.where("split_name = 'train'"), ["a", "b"], max_depth=3)
-    for scored in (trees.backtest_symbol_trees(rows, ["a", "b"], max_depth=3), trees.score_symbol_trees(rows, stored, ["a", "b"])):
+    for scored in (
+        trees.backtest_symbol_trees(rows, ["a", "b"], max_depth=3),
+        trees.score_symbol_trees(rows, stored, ["a", "b"]),
+    ):
         assert column(scored, "prob_rise", ["place"]) == pytest.approx([*expected, None, None, 1.0])
 
 
@@ -84,11 +116,15 @@ def test_the_pooled_tree_finds_the_exact_best_split_despite_coarse_bins(spark, a
     rows = spark.createDataFrame(examples)
     scored = trees.fit_pooled_tree(rows, ["a", "b"], max_depth=1, max_bins=2).score(rows)
     values = examples[["a", "b"]].to_numpy()
-    assert column(scored, "prob_rise", ["place"]) == pytest.approx(brute_force_shares(values, examples.label.to_numpy(), values, 1))
+    assert column(scored, "prob_rise", ["place"]) == pytest.approx(
+        brute_force_shares(values, examples.label.to_numpy(), values, 1)
+    )
     assert set(column(trees.fit_pooled_tree(rows.limit(0), ["a"]).score(rows), "prediction", ["place"])) == {None}
 
 
-@pytest.mark.parametrize(("query", "by"), [(volatility.volatility_tree_five_features, ["symbol"]), (volatility.volatility_tree_pooled, [])])
+@pytest.mark.parametrize(
+    ("query", "by"), [(volatility.volatility_tree_five_features, ["symbol"]), (volatility.volatility_tree_pooled, [])]
+)
 def test_five_feature_backtests(spark, data_dir, tmp_path, query, by):
     scored = query(spark, data_dir, output_dir=str(tmp_path)).toPandas().sort_values(KEY)
     sql = f"FROM ({TEMPORAL_SPLIT}) JOIN ({VOLATILITY_FEATURES}) USING (symbol, trade_date) ORDER BY symbol, trade_date"
@@ -103,14 +139,19 @@ def test_five_feature_backtests(spark, data_dir, tmp_path, query, by):
     held_out = judged[judged.split_name == "test"]
     assert held_out.hit.mean() > held_out.label.value_counts(normalize=True).max()
     quality = VolatilityStudy(spark, str(tmp_path), FIVE_FEATURES).quality.read()
-    assert column(quality, "accuracy", [*by, "split_name"]) == pytest.approx(judged.groupby([*by, "split_name"]).hit.mean().tolist())
+    assert column(quality, "accuracy", [*by, "split_name"]) == pytest.approx(
+        judged.groupby([*by, "split_name"]).hit.mean().tolist()
+    )
 
 
 def test_the_one_feature_backtest_halves_the_rows_that_have_the_feature(spark, data_dir):
     scored = volatility.volatility_tree_one_feature(spark, data_dir).toPandas()
-    sql = f"""SELECT symbol, count(*) FROM ({VOLATILITY_TARGET}) JOIN ({VOLUME_WEIGHTED_VOL_CHANGE}) USING (symbol, trade_date)
+    sql = f"""SELECT symbol, count(*) FROM ({VOLATILITY_TARGET}) JOIN ({VOLUME_WEIGHTED_VOL_CHANGE}) USING (symbol,
+        trade_date)
         WHERE label + feature IS NOT NULL GROUP BY 1"""
-    halves = {symbol: ["train"] * (n // 2) + ["test"] * (n - n // 2) for symbol, n in connect(data_dir).sql(sql).fetchall()}
+    halves = {
+        symbol: ["train"] * (n // 2) + ["test"] * (n - n // 2) for symbol, n in connect(data_dir).sql(sql).fetchall()
+    }
     assert scored.sort_values(KEY).groupby("symbol").split_name.agg(list).to_dict() == halves
     assert_leaves_hold_training_shares(scored, ["symbol"])
 
@@ -118,9 +159,13 @@ def test_the_one_feature_backtest_halves_the_rows_that_have_the_feature(spark, d
 def test_deployment_shares_no_window_with_the_training_period(spark, data_dir, tmp_path):
     scored = volatility.volatility_out_of_time(spark, data_dir, output_dir=str(tmp_path)).toPandas().sort_values(KEY)
     connection = connect(data_dir)
-    connection.sql("CREATE TABLE later AS FROM bars WHERE trade_date >= '2023-12-31'; CREATE OR REPLACE VIEW bars AS FROM later")
-    sql = f"FROM ({VOLATILITY_TARGET}) JOIN ({VOLUME_WEIGHTED_VOL_CHANGE}) USING (symbol, trade_date) ORDER BY symbol, trade_date"
-    np.testing.assert_allclose(scored[["feature", "label"]], connection.sql(sql).df()[["feature", "label"]].astype(float), atol=1e-14)
+    connection.sql(
+        "CREATE TABLE later AS FROM bars WHERE trade_date >= '2023-12-31'; CREATE OR REPLACE VIEW bars AS FROM later"
+    )
+    sql = f"FROM ({VOLATILITY_TARGET}) JOIN ({VOLUME_WEIGHTED_VOL_CHANGE}) USING (symbol, trade_date) ORDER BY 1, 2"
+    np.testing.assert_allclose(
+        scored[["feature", "label"]], connection.sql(sql).df()[["feature", "label"]].astype(float), atol=1e-14
+    )
     assert scored[scored.feature.isna()].prediction.isna().all()
     latest = VolatilityStudy(spark, str(tmp_path), ONE_FEATURE).latest.read().toPandas()
     assert latest.groupby("symbol").size().max() == 30 and set(latest.status) == {"pending", "hit", "miss"}
@@ -129,16 +174,23 @@ def test_deployment_shares_no_window_with_the_training_period(spark, data_dir, t
 def test_the_outlook_pairs_the_last_predictions_with_business_days(spark, data_dir):
     outlook = volatility.volatility_five_feature_deploy(spark, data_dir).toPandas().sort_values(KEY)
     holidays = [row[0] for row in connect(data_dir).sql("SELECT holiday_date FROM market_holidays").fetchall()]
-    assert outlook.day_no.max() == 21 and outlook.prediction.notna().all() and outlook.trade_date.min() >= date(2023, 1, 16)
+    assert outlook.day_no.max() == 21 and outlook.prediction.notna().all() and outlook.trade_date.min() >= date(
+        2023, 1, 16
+    )
     assert (outlook.day_no == outlook.groupby("symbol").cumcount() + 1).all()
-    assert outlook.business_date.tolist() == np.busday_offset("2024-06-17", outlook.day_no - 1, "forward", holidays=holidays).tolist()
+    assert outlook.business_date.tolist() == np.busday_offset(
+        "2024-06-17", outlook.day_no - 1, "forward", holidays=holidays
+    ).tolist()
 
 
 def test_auc_counts_every_pair_with_ties_as_half(spark):
     random = np.random.default_rng(0)
     scores = np.concatenate([random.random(60).round(1), 0.5 + random.random(60) * 1e-7])
     labels = random.integers(0, 2, 120)
-    rows = [("both", int(label), float(score)) for label, score in zip(labels, scores)] + [("one", 1, 0.3), ("one", None, 0.1)]
+    rows = [("both", int(label), float(score)) for label, score in zip(labels, scores)] + [
+        ("one", 1, 0.3),
+        ("one", None, 0.1),
+    ]
     areas = evaluation.roc_auc(frame(spark, "team string, label int, prob_rise double", rows), ["team"])
     pairs = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
     assert tuples(areas, "team", "auc") == [("both", pytest.approx((pairs.mean() + 1) / 2)), ("one", None)]
@@ -156,5 +208,11 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 
 
 def test_an_unusable_forecast_withdraws_the_one_it_supersedes(spark):
-    log = [(1, "desk", "A", day(0), "test", 0.9), (2, "desk", "A", day(0), "test", np.nan), (3, "desk", "A", day(1), "test", 0.5)]
-    assert tuples(forecasts.current_forecasts(frame(spark, "forecast_log", log)), "forecast_id", "prediction") == [(3, 0)]
+    log = [
+        (1, "desk", "A", day(0), "test", 0.9),
+        (2, "desk", "A", day(0), "test", np.nan),
+        (3, "desk", "A", day(1), "test", 0.5),
+    ]
+    assert tuples(
+        forecasts.current_forecasts(frame(spark, "forecast_log", log)), "forecast_id", "prediction"
+    ) == [(3, 0)]

@@ -15,7 +15,22 @@ from tickerloom.sources.outputs import Output
 PAIRS = "part string, value int"
 
 # Made-up values that CSV writers and readers tend to damage.
-AWKWARD = ["AÇÃO", "007", "  padded\t", 'a "b", c', '"', '""', "two\nlines", "cr\r", "crlf\r\nend", "back\\", "#", "NaN", " ", "\xa0"]
+AWKWARD = [
+    "AÇÃO",
+    "007",
+    "  padded\t",
+    'a "b", c',
+    '"',
+    '""',
+    "two\nlines",
+    "cr\r",
+    "crlf\r\nend",
+    "back\\",
+    "#",
+    "NaN",
+    " ",
+    "\xa0",
+]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

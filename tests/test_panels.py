@@ -15,8 +15,16 @@ ALIGNED = "universe string, symbol string, trade_date date, price double"
 
 def ragged_series():
     random = np.random.default_rng(5)
-    series = {name: [None if random.random() < 0.1 else price for price in random_walk(seed, 200)] for seed, name in enumerate("ABC")}
-    return {**series, "EARLY": random_walk(4, 40) + [None] * 160, "LATE": [None] * 160 + random_walk(5, 40), "EMPTY": [None] * 200}
+    series = {
+        name: [None if random.random() < 0.1 else price for price in random_walk(seed, 200)]
+        for seed, name in enumerate("ABC")
+    }
+    return {
+        **series,
+        "EARLY": random_walk(4, 40) + [None] * 160,
+        "LATE": [None] * 160 + random_walk(5, 40),
+        "EMPTY": [None] * 200,
+    }
 
 
 def wide(result, universe):
@@ -28,7 +36,11 @@ def test_alignment_and_cleaning_agree_with_pandas(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     series = ragged_series()
-    members = frame(spark, "universe string, symbol string", [(name, symbol) for name, listed in UNIVERSES.items() for symbol in listed])
+    members = frame(
+        spark,
+        "universe string, symbol string",
+        [(name, symbol) for name, listed in UNIVERSES.items() for symbol in listed],
+    )
     panel = Panel.of(prices(spark, **series), members)
     cleaned = panel.within_gap_limit(50).on_shared_dates()
     aligned, complete = panel.rows().toPandas(), cleaned.rows().toPandas()
@@ -65,7 +77,9 @@ def test_the_open_period_is_trimmed_by_two_tests_that_run_once(spark):
 
 
 def test_a_late_member_is_rebased_only_on_its_own_start(spark):
-    aligned = frame(spark, ALIGNED, [("u", "A", day(number), price) for number, price in enumerate([None, 10, None, 15])])
+    aligned = frame(
+        spark, ALIGNED, [("u", "A", day(number), price) for number, price in enumerate([None, 10, None, 15])]
+    )
     rebased = panels.rebase(panels.forward_fill(aligned))
     assert column(rebased, "rebased") == [None] * 4
     assert column(rebased, "rebased_own") == [None, 100.0, 100.0, 150.0]

@@ -12,7 +12,11 @@ from tickerloom.operators import bars
 def test_the_highest_load_wins_whole_even_with_nulls(spark):
     landed = [bar("A", 0, 10.0), bar("A", 0, None, load=2), bar("A", 1, math.nan), bar("A", 2, 12.0), bar("A", 2, 12.0)]
     current = bars.current_bars(frame(spark, "bars", landed))
-    assert tuples(current, "trade_date", "close_price", "load_id") == [(day(0), None, 2), (day(1), None, 1), (day(2), 12.0, 1)]
+    assert tuples(current, "trade_date", "close_price", "load_id") == [
+        (day(0), None, 2),
+        (day(1), None, 1),
+        (day(2), 12.0, 1),
+    ]
 
 
 def test_a_missing_price_column_is_named(spark):
@@ -22,8 +26,12 @@ def test_a_missing_price_column_is_named(spark):
 
 
 def test_symbols_match_in_any_case_and_periods_exclude_their_end(spark):
-    landed = frame(spark, "bars", [bar(symbol, number, 1.0) for symbol in ("A.SA", "B.SA", "C.SA") for number in range(5)])
-    chosen = bars.of_symbols(bars.in_period(landed, end=day(4), look_back="2d"), ["a.sa", "A.SA", "b.sa"], exclude=["B.SA"])
+    landed = frame(
+        spark, "bars", [bar(symbol, number, 1.0) for symbol in ("A.SA", "B.SA", "C.SA") for number in range(5)]
+    )
+    chosen = bars.of_symbols(
+        bars.in_period(landed, end=day(4), look_back="2d"), ["a.sa", "A.SA", "b.sa"], exclude=["B.SA"]
+    )
     assert tuples(chosen, "symbol", "trade_date") == [("A.SA", day(2)), ("A.SA", day(3))]
     with pytest.raises(ValueError, match="end date"):
         bars.in_period(landed, look_back="5y")
@@ -37,7 +45,9 @@ def test_monthly_bars_skip_missing_values(spark):
         bar("A", 3, 0.0, high_price=99.0),
         bar("A", 31, None),
     ]
-    assert tuples(bars.monthly_bars(frame(spark, "bars", days))) == [("A", day(0), 12.0, 12.0, 10.0, 11.0, 12.0, 200, 3)]
+    assert tuples(bars.monthly_bars(frame(spark, "bars", days))) == [
+        ("A", day(0), 12.0, 12.0, 10.0, 11.0, 12.0, 200, 3)
+    ]
 
 
 def test_the_store_merges_in_any_order_and_rewrites_only_touched_years(spark, tmp_path):
@@ -45,7 +55,9 @@ def test_the_store_merges_in_any_order_and_rewrites_only_touched_years(spark, tm
     assert store.read().isEmpty()
     store.merge(frame(spark, "bars", [bar("A", -1, 9.0), bar("A", 0, 10.0, load=2), bar("A", 1, 11.0, load=2)]))
     before = store.read()
-    later = frame(spark, "bars", [bar("A", 0, 1.0, load=1), bar("A", 1, math.nan, load=3), bar("A", 2, 12.0, load=3)] * 2)
+    later = frame(
+        spark, "bars", [bar("A", 0, 1.0, load=1), bar("A", 1, math.nan, load=3), bar("A", 2, 12.0, load=3)] * 2
+    )
     store.merge(later)
     store.merge(later)
 

@@ -17,7 +17,9 @@ def records(spark, stage, step, payloads):
 
 def test_time_then_id_picks_the_latest_record_even_if_it_is_unreadable(spark):
     history = [(9, 0, '{"status": "successful"}'), (1, 1, '{"status": "failed"}'), (2, 1, '{"status": "succ')]
-    table = frame(spark, "run_records", [(number, "j", "s", "t", "k", moment(when), payload) for number, when, payload in history])
+    table = frame(
+        spark, "run_records", [(number, "j", "s", "t", "k", moment(when), payload) for number, when, payload in history]
+    )
     states = run_state.item_states(run_state.latest_records(table))
     assert tuples(states, "record_id", "is_readable", "status", "is_done") == [(2, False, None, False)]
 
@@ -31,7 +33,9 @@ def test_each_faulty_record_is_listed_once_with_its_first_fault(spark):
         "success_with_failure_point": {**sound, "failure_point": "validation"},
         "sound": sound,
     }
-    assert tuples(run_state.faulty_records(records(spark, "s", "t", payloads)), "record_id", "fault") == list(enumerate(payloads))[:-1]
+    assert tuples(
+        run_state.faulty_records(records(spark, "s", "t", payloads)), "record_id", "fault"
+    ) == list(enumerate(payloads))[:-1]
 
 
 def test_every_reason_to_download_an_index_again_or_not(spark):
@@ -45,7 +49,9 @@ def test_every_reason_to_download_an_index_again_or_not(spark):
         "unknown_status": {**done, "status": "running"},
     }
     index_list = frame(spark, "index_list", [(code, 0) for code in [*payloads, "no_record"]])
-    plan = restarts.pending_downloads(index_list, records(spark, "extract", "download", payloads), frame(spark, "index_files", [("ABC.csv",)]))
+    plan = restarts.pending_downloads(
+        index_list, records(spark, "extract", "download", payloads), frame(spark, "index_files", [("ABC.csv",)])
+    )
     assert tuples(plan) == [(code, code, code != "done") for code in sorted([*payloads, "no_record"])]
 
 
@@ -59,6 +65,12 @@ def test_every_reason_to_load_a_report_again_or_not(spark):
         "done": done,
     }
     names = sorted([*payloads, "no_record"])
-    files = frame(spark, "file_name string, index_code string, modified_at timestamp", [(name, "ABC", moment(0)) for name in names])
-    plan = restarts.pending_reports(files, records(spark, "processed", "transform_1", payloads), frame(spark, "index_list", [("ABC",)]))
+    files = frame(
+        spark,
+        "file_name string, index_code string, modified_at timestamp",
+        [(name, "ABC", moment(0)) for name in names],
+    )
+    plan = restarts.pending_reports(
+        files, records(spark, "processed", "transform_1", payloads), frame(spark, "index_list", [("ABC",)])
+    )
     assert tuples(plan, "file_name", "reason", "is_pending") == [(name, name, name != "done") for name in names]

@@ -24,7 +24,9 @@ def test_ranks_continue_across_slices_through_ties_and_nulls(spark, as_if_large,
     random = np.random.default_rng(0)
     teams, scores = ["hot", "hot", "cold", None], [0.0, 0.0, None, 1.5, -2.0]
     rows = [(teams[random.integers(4)], f"S{number:03}", scores[random.integers(5)]) for number in range(200)]
-    ranked = rank_by(frame(spark, "team string, symbol string, score double", rows), "score", "place", descending=True, by=by)
+    ranked = rank_by(
+        frame(spark, "team string, symbol string, score double", rows), "score", "place", descending=True, by=by
+    )
 
     expected, seen = {}, {}
     for team, symbol, _ in sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[1])):
@@ -40,7 +42,11 @@ def test_only_the_top_ranks_can_be_kept(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
-    left = frame(spark, "key string, id int", [(key, number) for number, key in enumerate(["hot"] * 30 + ["lost"] * 20 + ["cold", None])])
+    left = frame(
+        spark,
+        "key string, id int",
+        [(key, number) for number, key in enumerate(["hot"] * 30 + ["lost"] * 20 + ["cold", None])],
+    )
     right = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("cold", 3), ("spare", 4), (None, 5)])
     assert tuples(skew_join(left, right, ["key"], ["id"], how)) == tuples(left.join(right, "key", how))
 

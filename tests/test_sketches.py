@@ -18,7 +18,8 @@ from tickerloom.plans.inputs_sql import INDICATORS
     ],
 )
 def test_quantiles_lie_within_their_rank_error(spark, data_dir, query, group, value, levels, error):
-    sql = f"WITH {INDICATORS} SELECT {group}, list_sort(list({value})) FROM indicators WHERE {value} IS NOT NULL GROUP BY 1"
+    sql = f"""WITH {INDICATORS}
+        SELECT {group}, list_sort(list({value})) FROM indicators WHERE {value} IS NOT NULL GROUP BY 1"""
     exact = dict(connect(data_dir).sql(sql).fetchall())
     rows = query(spark, data_dir).collect()
     assert {row[0]: row[1] for row in rows} == {key: len(values) for key, values in exact.items()}
@@ -29,7 +30,8 @@ def test_quantiles_lie_within_their_rank_error(spark, data_dir, query, group, va
 
 
 def test_distinct_counts_are_close(spark, data_dir):
-    sql = f"WITH {LINES} SELECT kind, file_year, count(*), count(DISTINCT tax_id), count(DISTINCT cd_conta) FROM lines GROUP BY ALL"
+    sql = f"""WITH {LINES}
+        SELECT kind, file_year, count(*), count(DISTINCT tax_id), count(DISTINCT cd_conta) FROM lines GROUP BY ALL"""
     exact = sorted(connect(data_dir).sql(sql).fetchall())
     for found, expected in zip(sorted(filings.approx_filer_counts(spark, data_dir).collect()), exact, strict=True):
         assert found[:3] == expected[:3]

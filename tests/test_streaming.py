@@ -29,7 +29,9 @@ def deliver(spark, tmp_path, monkeypatch):
                 apply(batch)
                 raise OSError("stopped before the commit")
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the commit"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="stopped before the commit"
+            ):
                 patch.setattr(job, "apply", apply_and_stop)
                 job.catch_up(stream_table(spark, str(inbox), table))
         job.catch_up(stream_table(spark, str(inbox), table))
@@ -41,20 +43,29 @@ def test_corrections_revise_and_remove_months(spark, tmp_path, deliver):
     job = MonthlyBarStream(spark, str(tmp_path / "job"))
     assert job.read().isEmpty()
     deliver(job, "bars", [bar("A", -1, 5.0, load=2), bar("A", 0, 10.0, load=2), bar("A", 1, 99.0, load=2)])
-    deliver(job, "bars", [bar("A", -1, None, load=3), bar("A", 0, 1.0, load=1), bar("A", 1, 12.0, load=3)], stop_once=True)
-    assert tuples(job.read(), "month_start", "low_price", "high_price", "volume", "n_days") == [(day(0), 10.0, 12.0, 200, 2)]
+    deliver(
+        job, "bars", [bar("A", -1, None, load=3), bar("A", 0, 1.0, load=1), bar("A", 1, 12.0, load=3)], stop_once=True
+    )
+    assert tuples(
+        job.read(), "month_start", "low_price", "high_price", "volume", "n_days"
+    ) == [(day(0), 10.0, 12.0, 200, 2)]
 
 
 def test_late_bars_take_their_place_and_a_correction_lowers_the_peak(spark, tmp_path, deliver):
     job = RiskMonitor(spark, str(tmp_path / "job"))
     deliver(job, "bars", [bar("A", -2, 500.0), bar("A", 0, 10.0), bar("GONE", 0, 1.0), bar("QUIET", 0, 3.0)])
     deliver(job, "bars", [bar("A", -2, 20.0, load=2), bar("A", -1, 8.0), bar("GONE", 0, -1.0, load=2)])
-    assert tuples(job.read()) == [("A", 3, day(0), 10.0, 20.0, -50.0, 25.0, None), ("QUIET", 1, day(0), 3.0, 3.0, 0.0, None, None)]
+    assert tuples(job.read()) == [
+        ("A", 3, day(0), 10.0, 20.0, -50.0, 25.0, None),
+        ("QUIET", 1, day(0), 3.0, 3.0, 0.0, None, None),
+    ]
 
 
 def test_an_older_report_that_arrives_late_replaces_nothing(spark, tmp_path, deliver):
     job = CompositionStream(spark, str(tmp_path / "job"), frame(spark, "index_list", [("ONE", 1), ("TWO", 2)]))
-    deliver(job, "index_files", [("ONE_b", moment(5), report("STAYS3")), ("TWO_a", moment(5), report("GOES3", "GOES4"))])
+    deliver(
+        job, "index_files", [("ONE_b", moment(5), report("STAYS3")), ("TWO_a", moment(5), report("GOES3", "GOES4"))]
+    )
     late = [("ONE_a", moment(5), report("OLDER3")), ("ONE_c", moment(9), b""), ("TWO_b", moment(5), report("COMES3"))]
     deliver(job, "index_files", late, stop_once=True)
     assert tuples(job.read(), "index_code", "code") == [("ONE", "STAYS3"), ("TWO", "COMES3")]
@@ -74,5 +85,9 @@ def test_a_stronger_key_takes_over_and_replayed_lines_count_once(spark, tmp_path
 def test_a_late_record_does_not_undo_a_newer_state(spark, tmp_path, deliver):
     job = RunStateStream(spark, str(tmp_path / "job"))
     deliver(job, "run_records", [(1, "j", "s", "t", "k", moment(2), '{"status": "successful"}')])
-    deliver(job, "run_records", [(2, "j", "s", "t", "k", moment(1), '{"status": "failed"}'), (3, "j", "s", "t", "l", moment(1), None)])
+    deliver(
+        job,
+        "run_records",
+        [(2, "j", "s", "t", "k", moment(1), '{"status": "failed"}'), (3, "j", "s", "t", "l", moment(1), None)],
+    )
     assert tuples(job.read(), "item_key", "record_id", "is_done") == [("k", 1, True), ("l", 3, False)]

@@ -8,7 +8,9 @@ from tickerloom.operators import currency, market_model, regression, trends
 
 
 def test_perfect_constant_and_short_series(spark):
-    lines = trends.trend_summary(prices(spark, LINE=[0.1, 0.2, 0.3, 0.4], FLAT=[3.3] * 4, SHORT=[1.0, 2.0]), average_rows=5)
+    lines = trends.trend_summary(
+        prices(spark, LINE=[0.1, 0.2, 0.3, 0.4], FLAT=[3.3] * 4, SHORT=[1.0, 2.0]), average_rows=5
+    )
     flat, line = tuples(lines, "symbol", "slope", "r2", "std_err", "p_value", "average_gap_pct")
     assert flat == ("FLAT", 0.0, None, 0.0, None, None)
     assert line == ("LINE", pytest.approx(0.1), pytest.approx(1), 0.0, 0.0, None)
@@ -23,7 +25,9 @@ def test_gaps_keep_their_place_in_a_trend(spark):
 def test_market_model_of_a_twin_a_constant_and_a_series_with_gaps(spark):
     market, other = random_walk(1, 30), random_walk(2, 30)
     gapped = [None if number % 4 == 1 else price for number, price in enumerate(other)]
-    table = prices(spark, M=market, TWIN=[3 * price for price in market], FLAT=[2.0] * 30, GAPS=gapped, FEW=other[:3]).dropna()
+    table = prices(
+        spark, M=market, TWIN=[3 * price for price in market], FLAT=[2.0] * 30, GAPS=gapped, FEW=other[:3]
+    ).dropna()
     fits = market_model.capm(market_model.shared_date_returns(table, table, "M"))
     flat, gaps, twin = tuples(fits, "symbol", "beta", "r2", "std_err", "t_stat", "p_value")
 
@@ -47,11 +51,17 @@ def test_equal_correlations_keep_the_feature_order_and_undefined_ones_come_last(
     rows = [("A", 1.0, -value, value, value) for value in (1.0, 2.0, 4.0)]
     table = frame(spark, "symbol string, flat double, z double, a double, target double", rows)
     ranked = regression.feature_correlation(table, ["flat", "z", "a"], "target")
-    assert tuples(ranked, "feature_rank", "feature_name", "strength") == [(1, "z", "strong"), (2, "a", "strong"), (3, "flat", None)]
+    assert tuples(ranked, "feature_rank", "feature_name", "strength") == [
+        (1, "z", "strong"),
+        (2, "a", "strong"),
+        (3, "flat", None),
+    ]
 
 
 def test_rates_count_once_and_are_not_carried_forward(spark):
     quoted = frame(spark, "bars", [bar("A", number, 10.0, currency="XXA") for number in range(4)])
-    rates = frame(spark, "fx_rates", [("XXA", day(0), 0.0), ("XXA", day(1), 2.0), ("XXA", day(1), 2.0), ("XXA", day(3), 4.0)])
+    rates = frame(
+        spark, "fx_rates", [("XXA", day(0), 0.0), ("XXA", day(1), 2.0), ("XXA", day(1), 2.0), ("XXA", day(3), 4.0)]
+    )
     rebased = currency.rebase_dollar_prices(currency.in_dollars(quoted, rates))
     assert tuples(rebased, "trade_date", "price_usd", "usd_rebased") == [(day(1), 5.0, 100.0), (day(3), 2.5, 50.0)]

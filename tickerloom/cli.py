@@ -68,9 +68,11 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace, run: Run) -> N
         job = TickerTotalsStream(spark, root, read_table(spark, options.tables, "issuers"), options.buckets)
         stream = stream_table(spark, landing, "filing_lines", batch)
     elif options.name == "run-state":
-        job, stream = RunStateStream(spark, root, options.buckets), stream_table(spark, landing, "run_records", batch)
+        job = RunStateStream(spark, root, options.buckets)
+        stream = stream_table(spark, landing, "run_records", batch)
     else:
-        job, stream = _BAR_STREAMS[options.name](spark, root, options.buckets), stream_table(spark, landing, "bars", batch)
+        job = _BAR_STREAMS[options.name](spark, root, options.buckets)
+        stream = stream_table(spark, landing, "bars", batch)
     job.start(stream, options.every).awaitTermination()
 
 
@@ -83,7 +85,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace, run: Run) -> No
         "output_dir": options.output and f"{options.output}/{run.run_id}",
     }
     accepted = inspect.signature(query).parameters
-    result = query(spark, options.tables, **{name: value for name, value in offered.items() if value and name in accepted})
+    settings = {name: value for name, value in offered.items() if value and name in accepted}
+    result = query(spark, options.tables, **settings)
     if options.output:
         Output(spark, f"{options.output}/result", file_format=options.format).replace(result)
     else:
@@ -119,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="most files to take into one batch")
 
     for bucketed in (prices, stream):
-        bucketed.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="hash partitions of the stored table")
+        bucketed.add_argument(
+            "--buckets", type=int, default=DEFAULT_BUCKETS, help="hash partitions of the stored table"
+        )
 
     query = command("query", _run_query, "show a named query's first rows, or store its result")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

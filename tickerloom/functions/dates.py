@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 _FRIDAY = 4
 
 
-def is_weekday(day: Column) -> Column:
-    """True from Monday to Friday."""
-    return F.weekday(day) <= _FRIDAY
-
-
 def add_weekdays(day: Column, count: Column) -> Column:
     """The ``count``-th weekday after a day, for a count of 1 or more. Holidays are ignored."""
     from_monday = F.least(F.weekday(day), F.lit(_FRIDAY)) + count

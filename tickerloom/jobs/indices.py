@@ -132,7 +132,9 @@ class IndexJob:
 def source_changes(index_list: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare the ``sources`` of two runs: each index is ``missing``, ``new``, ``kept`` or ``replaced``."""
     first, final = F.col("first_file"), F.col("final_file")
-    outcome = F.when(final.isNull(), "missing").when(first.isNull(), "new").when(first == final, "kept").otherwise("replaced")
+    outcome = (
+        F.when(final.isNull(), "missing").when(first.isNull(), "new").when(first == final, "kept").otherwise("replaced")
+    )
     return (
         index_list.join(before.select("index_code", F.col("file_name").alias("first_file")), "index_code", "left")
         .join(after.select("index_code", F.col("file_name").alias("final_file"), "n_rows"), "index_code", "left")

@@ -78,7 +78,8 @@ class VolatilityStudy:
     def score(self, prices: DataFrame) -> DataFrame:
         """Score new bars with the stored trees, and list each symbol's latest predictions."""
         rows = self.inputs.rows(prices).withColumn("split_name", F.lit("deploy"))
-        scored = self._publish(trees.score_symbol_trees(rows, self.trees.read(), self.inputs.names), ["symbol", "split_name"])
+        scored = trees.score_symbol_trees(rows, self.trees.read(), self.inputs.names)
+        scored = self._publish(scored, ["symbol", "split_name"])
         self.latest.replace(forecasts.with_status(forecasts.latest_predictions(scored, STATUS_ROWS)))
         return scored
 

@@ -44,9 +44,13 @@ def model_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The predicted class counts include rows whose label is still unknown.
     """
-    predicted = [F.count_if(F.col("prediction") == flag).alias(f"n_predicted_{name}") for flag, name in enumerate(["fall", "rise"])]
+    predicted = [
+        F.count_if(F.col("prediction") == flag).alias(f"n_predicted_{name}")
+        for flag, name in enumerate(["fall", "rise"])
+    ]
     counts = scored.dropna(subset="prediction").groupBy(*by).agg(*predicted, *_cell_counts())
-    return counts.withColumns({"accuracy": _accuracy(), "classes": _class_rows()}).join(roc_auc(scored, by), list(by), "left")
+    scores = counts.withColumns({"accuracy": _accuracy(), "classes": _class_rows()})
+    return scores.join(roc_auc(scored, by), list(by), "left")
 
 
 def _class_rows() -> Column:
@@ -62,7 +66,9 @@ def _class_rows() -> Column:
     }
     entries = [
         F.struct(
-            F.lit(row).alias("report_row"), *[score.alias(name) for name, score in scores.items()], support.alias("support")
+            F.lit(row).alias("report_row"),
+            *[score.alias(name) for name, score in scores.items()],
+            support.alias("support"),
         )
         for row, (scores, support) in rows.items()
     ]
@@ -89,7 +95,9 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         scored.dropna(subset=["label", "prob_rise"])
         .groupBy(*by, "prob_rise")
         .agg(F.count_if(F.col("label") == 1).alias("n_rise"), F.count_if(F.col("label") == 0).alias("n_fall"))
-        .withColumns({"wins": F.col("n_rise") / 2 * F.col("n_fall"), "band": F.floor(F.col("prob_rise") * _SCORE_BANDS)})
+        .withColumns(
+            {"wins": F.col("n_rise") / 2 * F.col("n_fall"), "band": F.floor(F.col("prob_rise") * _SCORE_BANDS)}
+        )
     )
     per_group = _pool_pairs(_pool_pairs(per_score, [*by, "band"], "prob_rise"), by, "band")
     auc = F.try_divide(F.col("wins"), F.col("n_rise").cast("double") * F.col("n_fall"))

@@ -40,7 +40,8 @@ def _recency() -> Column:
 
 def tag_files(files: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Add ``index_code``: the first of the codes that the file's name contains, or null."""
-    return files.withColumn("index_code", F.get(F.filter(_code_array(codes), lambda code: F.contains("file_name", code)), 0))
+    named = F.filter(_code_array(codes), lambda code: F.contains("file_name", code))
+    return files.withColumn("index_code", F.get(named, 0))
 
 
 def newest_files(tagged: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def describe_files(files: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Index, extension and size of every file, and whether it is its index's most recent."""
     tagged = tag_files(files, codes)
     latest = newest_files(tagged.select("index_code", "file_name", "modified_at"))
-    return tagged.join(F.broadcast(latest.select("file_name", F.lit(True).alias("_latest"))), "file_name", "left").select(
+    one_per_index = F.broadcast(latest.select("file_name", F.lit(True).alias("_latest")))
+    return tagged.join(one_per_index, "file_name", "left").select(
         "file_name",
         "index_code",
         file_extension(F.col("file_name")).alias("extension"),
@@ -142,7 +144,9 @@ def landing_coverage(files: DataFrame, index_list: DataFrame) -> DataFrame:
     def mentions(column: str, code: Column) -> Column:
         return F.contains(column, ascii_lower(code))
 
-    mentioned = F.filter(_code_array(index_codes(index_list)), lambda code: mentions("_name", code) | mentions("_content", code))
+    mentioned = F.filter(
+        _code_array(index_codes(index_list)), lambda code: mentions("_name", code) | mentions("_content", code)
+    )
     counts = (
         _searchable(files)
         .select("_name", F.explode(mentioned).alias("index_code"))
@@ -156,11 +160,13 @@ def landing_coverage(files: DataFrame, index_list: DataFrame) -> DataFrame:
 def listed_outputs(stored_files: DataFrame, folder: str = "indices") -> DataFrame:
     """The index outputs in a file listing, as ``index_code`` and ``output_modified_at``."""
     return stored_files.where((F.col("folder") == folder) & F.col("file_name").endswith(".csv")).select(
-        F.regexp_replace("file_name", r"\.csv\z", "").alias("index_code"), F.col("modified_at").alias("output_modified_at")
+        F.regexp_replace("file_name", r"\.csv\z", "").alias("index_code"),
+        F.col("modified_at").alias("output_modified_at"),
     )
 
 
 def output_coverage(index_list: DataFrame, outputs: DataFrame) -> DataFrame:
     """Which expected indices have a row in ``outputs``, with that row's other columns."""
-    coverage = index_list.select("index_code").join(outputs.select(F.lit(True).alias("is_found"), "*"), "index_code", "left")
+    found = outputs.select(F.lit(True).alias("is_found"), "*")
+    coverage = index_list.select("index_code").join(found, "index_code", "left")
     return _with_found_counts(coverage.fillna(False, "is_found"))

@@ -45,7 +45,9 @@ class Panel:
     """Per group and ``block``: the mask of the remaining ``dates``."""
 
     @classmethod
-    def of(cls, prices: DataFrame, members: DataFrame, series: Series = UNIVERSE_DAILY, periods: Periods = DAYS) -> Panel:
+    def of(
+        cls, prices: DataFrame, members: DataFrame, series: Series = UNIVERSE_DAILY, periods: Periods = DAYS
+    ) -> Panel:
         """Every group's members that have a price, on the dates on which any of them has one."""
         order = series.order
         blocks = materialize(
@@ -125,7 +127,8 @@ class Panel:
 
         The prices are shuffled while still packed, and leave partitioned by series.
         """
-        packed = self._beside(self.members.select(*self.series.by), self.calendar).join(self.blocks, ["symbol", "block"], "left")
+        wanted = self._beside(self.members.select(*self.series.by), self.calendar)
+        packed = wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
         return self._unpack(packed.repartition(*self.series.by), self.series.by, "dates")
 
     def history(self, symbol: str) -> DataFrame:
@@ -187,7 +190,9 @@ def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> Dat
     stored = materialize(aligned)
     dropped = (
         stored.groupBy(*calendar.keys)
-        .agg(F.bool_and(F.col("price").eqNullSafe(0)).alias("_all_zero"), F.bool_or(F.isnull("price")).alias("_has_gap"))
+        .agg(
+            F.bool_and(F.col("price").eqNullSafe(0)).alias("_all_zero"), F.bool_or(F.isnull("price")).alias("_has_gap")
+        )
         .withColumn("_drop", (age < placeholders) | ((age == placeholders) & F.col("_has_gap")))
         .where("_drop")
         .select(*calendar.keys)

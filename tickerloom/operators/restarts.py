@@ -60,7 +60,9 @@ def pending_downloads(index_list: DataFrame, records: DataFrame, files: DataFram
         .when(index.isNull() | recorded.isNull(), "unreadable")
         .when(F.isnull("file_name") | ~F.lower(recorded).contains(F.lower(index)), "file_missing")
         .when(reports_success(fields), "done")
-        .when(status.isin("failed", "no_file_detected") | failure.isin("driver_creation", "exception"), "earlier_failure")
+        .when(
+            status.isin("failed", "no_file_detected") | failure.isin("driver_creation", "exception"), "earlier_failure"
+        )
         .when(failure == "validation", "validation_failed")
         .otherwise("unknown_status")
     )
@@ -104,7 +106,11 @@ def pending_archives(contents: DataFrame, unpacked: DataFrame, records: DataFram
     archive = ["folder", "file_name"]
     listed = unpacked.select("folder", F.col("file_name").alias("member_name"), F.lit(True).alias("_is_there"))
     inspected = (
-        contents.select(*archive, F.isnull("member_names").alias("_unreadable"), F.explode_outer("member_names").alias("member_name"))
+        contents.select(
+            *archive,
+            F.isnull("member_names").alias("_unreadable"),
+            F.explode_outer("member_names").alias("member_name"),
+        )
         .join(listed, ["folder", "member_name"], "left")
         .groupBy(*archive, "_unreadable")
         .agg(F.bool_and(F.isnotnull("_is_there")).alias("_all_present"))

@@ -132,7 +132,9 @@ def display_card(summary: DataFrame, state: DataFrame) -> DataFrame:
         "Latest volatility": percent("last_volatility_pct", 1),
         "Percentile of latest return": percent("return_percentile", 0),
     }
-    today = state.select("symbol", "return_pct", "return_percentile", F.col("volatility_pct").alias("last_volatility_pct"))
+    today = state.select(
+        "symbol", "return_pct", "return_percentile", F.col("volatility_pct").alias("last_volatility_pct")
+    )
     entries = [
         F.struct(F.lit(number).alias("line_no"), F.lit(figure).alias("figure"), text.alias("text"))
         for number, (figure, text) in enumerate(lines.items(), start=1)

@@ -26,7 +26,9 @@ _LEAF = -1
 _TREE_SCHEMA = "symbol string, node_feature array<int>, node_threshold array<double>, node_share array<double>"
 
 
-def fit_symbol_trees(train: DataFrame, features: Sequence[str], max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
+def fit_symbol_trees(
+    train: DataFrame, features: Sequence[str], max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
     """One exact tree per symbol, from its complete rows, as a table that can be stored and joined.
 
     A symbol's rows are bounded by the calendar, so each tree grows in one task and the work
@@ -43,7 +45,9 @@ def fit_symbol_trees(train: DataFrame, features: Sequence[str], max_depth: int =
     return train.select("symbol", "label", *names).dropna().groupBy("symbol").applyInPandas(fit, _TREE_SCHEMA)
 
 
-def backtest_symbol_trees(rows: DataFrame, features: Sequence[str], max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
+def backtest_symbol_trees(
+    rows: DataFrame, features: Sequence[str], max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
     """Fit each symbol's tree on its rows with ``split_name`` train, and score all its rows.
 
     The result is that of ``fit_symbol_trees`` and ``score_symbol_trees``, but the rows are read

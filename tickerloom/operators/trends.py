@@ -32,6 +32,7 @@ def trend_summary(prices: DataFrame, series: Series = DAILY, average_rows: int =
     """
     line, last = Line(F.col("_sums")), F.col("_last")
     is_perfect = (F.col("std_err") == 0) & (F.col("slope") != 0)
+    p_value = student_t_p_value("try_divide(slope, std_err)", "n_days - 2")
     return (
         prices.withColumns({"_time": series.position(), "_rows_after": series.rows_after()})
         .groupBy(*series.by)
@@ -40,11 +41,13 @@ def trend_summary(prices: DataFrame, series: Series = DAILY, average_rows: int =
             series.latest("price").alias("_last"),
             _moving_average(average_rows).alias("_average"),
         )
-        .withColumns({"n_days": line.n, "slope": line.slope, "intercept": line.intercept, "r2": line.r2, "std_err": line.std_err})
+        .withColumns(
+            {"n_days": line.n, "slope": line.slope, "intercept": line.intercept, "r2": line.r2, "std_err": line.std_err}
+        )
         .where(F.col("n_days") >= MIN_TREND_ROWS)
         .withColumns(
             {
-                "p_value": F.when(is_perfect, 0.0).otherwise(student_t_p_value("try_divide(slope, std_err)", "n_days - 2")),
+                "p_value": F.when(is_perfect, 0.0).otherwise(p_value),
                 "deviation_pct": percent_gap(last, line.at(line.n - 1)),
                 "average_gap_pct": percent_gap(last, F.col("_average")),
             }

@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickerloom.plans import clusters, filings, forecasts, indices, markets, prices, risk, runs, trends, universes, volatility
+from tickerloom.plans import (
+    clusters,
+    filings,
+    forecasts,
+    indices,
+    markets,
+    prices,
+    risk,
+    runs,
+    trends,
+    universes,
+    volatility,
+)
 
 TOPICS = (prices, risk, trends, universes, markets, clusters, volatility, forecasts, indices, filings, runs)
 

@@ -35,7 +35,9 @@ def _index_clusters(spark: SparkSession, data_dir: str, clusters: int) -> DataFr
     return clustered.where(F.col("n_clusters") == clusters).drop("n_returns", "n_clusters")
 
 
-def index_asset_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4, output_dir: str | None = None) -> DataFrame:
+def index_asset_clusters(
+    spark: SparkSession, data_dir: str, *, clusters: int = 4, output_dir: str | None = None
+) -> DataFrame:
     """Every index's constituents in clusters, measured over the dates they share; stores the member lists."""
     clustered = materialize(_index_clusters(spark, data_dir, clusters))
     report = Output(spark, f"{output_dir or scratch_folder(spark, 'clusters')}/members")

@@ -64,7 +64,8 @@ def filings_refresh_recent(
     job.statements.replace(_lines(spark, data_dir))
     job.unpack(read_table(spark, data_dir, "filing_archives"), Run(), as_of)
     outcomes = job.refresh(job.downloaded_lines(as_of), as_of)
-    return line_totals(job.statements.read(), *UNIT).join(outcomes, UNIT).select(*UNIT, "outcome", "n_rows", "amount_sum")
+    totals = line_totals(job.statements.read(), *UNIT)
+    return totals.join(outcomes, UNIT).select(*UNIT, "outcome", "n_rows", "amount_sum")
 
 
 def filings_split_by_ticker(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +78,9 @@ def filings_split_by_ticker(spark: SparkSession, data_dir: str, *, output_dir: s
 def filings_split_resume(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write only the ticker outputs that are missing, and tell what became of every ticker and kind."""
     listing = read_table(spark, data_dir, "stored_files")
-    return _job(spark, output_dir).resume_split(_lines(spark, data_dir), read_table(spark, data_dir, "issuers"), Run(), listing)
+    return _job(spark, output_dir).resume_split(
+        _lines(spark, data_dir), read_table(spark, data_dir, "issuers"), Run(), listing
+    )
 
 
 def filings_csv_read_back(

@@ -28,14 +28,18 @@ MATCHED = f"""{LINES},
     matched AS (SELECT * FROM candidates QUALIFY tier = min(tier) OVER (PARTITION BY ticker, kind)),
     report AS (
         SELECT ticker, kind, min(matched_by) AS matched_by, count(tier) AS n_rows
-        FROM issuers CROSS JOIN (SELECT DISTINCT kind FROM lines) LEFT JOIN matched USING (ticker, kind) GROUP BY 1, 2)"""
+        FROM issuers CROSS JOIN (SELECT DISTINCT kind FROM lines) LEFT JOIN matched USING (ticker, kind)
+        GROUP BY 1, 2)"""
 
-FILINGS_SPLIT_BY_TICKER = f"WITH {MATCHED} SELECT ticker, matched_by, kind, file_year, {', '.join(_TEXT_COLUMNS)} FROM matched"
+FILINGS_SPLIT_BY_TICKER = f"""
+WITH {MATCHED} SELECT ticker, matched_by, kind, file_year, {", ".join(_TEXT_COLUMNS)} FROM matched
+"""
 
 FILINGS_SPLIT_RESUME = f"""
 WITH {MATCHED},
     items AS (SELECT *, replace(ticker, '.SA', '') AS code FROM report)
-SELECT ticker, kind, CASE WHEN folder IS NOT NULL THEN 'kept' WHEN n_rows > 0 THEN 'written' ELSE 'unmatched' END AS outcome,
+SELECT ticker, kind, CASE WHEN folder IS NOT NULL THEN 'kept' WHEN n_rows > 0 THEN 'written' ELSE 'unmatched' END
+    AS outcome,
     CASE WHEN folder IS NULL THEN n_rows ELSE 0 END AS rows_written
 FROM items LEFT JOIN stored_files ON folder = 'tickers/' || code AND file_name = code || '_' || kind || '.csv'
 """
@@ -82,6 +86,7 @@ FROM reached JOIN filers USING (id) GROUP BY origin
 
 FILING_AMOUNTS_PARSE = f"""
 SELECT kind, file_year, cnpj_cia, dt_refer, ordem_exerc, cd_conta, vl_conta, {AMOUNT} AS amount,
-    CASE WHEN coalesce(vl_conta, '') = '' THEN 'missing' WHEN amount IS NULL THEN 'unreadable' ELSE 'ok' END AS parse_status
+    CASE WHEN coalesce(vl_conta, '') = '' THEN 'missing' WHEN amount IS NULL THEN 'unreadable' ELSE 'ok' END
+        AS parse_status
 FROM filing_lines
 """

@@ -62,7 +62,8 @@ FROM ranked GROUP BY 1, 2
 
 FORECAST_STATUS = f"""
 WITH {_OUTCOMES}
-SELECT forecaster, symbol, trade_date, prob_rise, 1 - prob_rise AS prob_fall, ['fall', 'rise'][prediction + 1] AS expected,
+SELECT forecaster, symbol, trade_date, prob_rise, 1 - prob_rise AS prob_fall, ['fall', 'rise'][prediction + 1]
+    AS expected,
     coalesce(['fall', 'rise'][label + 1], 'unknown') AS observed,
     CASE WHEN label IS NULL THEN 'pending' WHEN label = prediction THEN 'hit' ELSE 'miss' END AS status
 FROM outcomes WHERE age <= 30
@@ -71,7 +72,8 @@ FROM outcomes WHERE age <= 30
 FORECAST_SENTENCES = f"""
 WITH {_OUTCOMES}
 SELECT forecast_id, symbol, trade_date, target_date, prediction,
-    coalesce('By ' || strftime(target_date, '%d/%m/%Y') || ' volatility is expected to ' || ['fall', 'rise'][prediction + 1],
+    coalesce('By ' || strftime(target_date, '%d/%m/%Y') || ' volatility is expected to ' || ['fall',
+    'rise'][prediction + 1],
         'Not yet known') AS sentence
 FROM outcomes
 """

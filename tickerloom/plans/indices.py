@@ -28,12 +28,16 @@ def index_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_files_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the file of every recorded download exists, has content and mentions its index."""
-    return indices.validate_downloads(read_table(spark, data_dir, "run_records"), read_table(spark, data_dir, "index_files"))
+    return indices.validate_downloads(
+        read_table(spark, data_dir, "run_records"), read_table(spark, data_dir, "index_files")
+    )
 
 
 def index_landing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether some landed file mentions each expected index."""
-    return indices.landing_coverage(read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list"))
+    return indices.landing_coverage(
+        read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list")
+    )
 
 
 def index_output_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +60,27 @@ def index_transform_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_load_audit(
-    spark: SparkSession, data_dir: str, *, environment: str = "dev", run_id: str = "run-1", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    environment: str = "dev",
+    run_id: str = "run-1",
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Append a record with outcome and row count for every report to the ledger, and read this run's back."""
     job = IndexJob(spark, output_dir or scratch_folder(spark, "indices"))
-    job.audit(read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list"), Run(environment, run_id))
+    job.audit(
+        read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list"), Run(environment, run_id)
+    )
     return job.audit_trail().where(F.col("run_id") == run_id)
 
 
 def index_composition_resume(
-    spark: SparkSession, data_dir: str, *, since: datetime = datetime(2024, 6, 1, tzinfo=UTC), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = datetime(2024, 6, 1, tzinfo=UTC),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Load the reports that landed before a moment, run again on all, and show what the restart changed."""
     files, index_list = read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list")
@@ -92,4 +107,6 @@ def index_weighted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every index's constituents have statements of each kind."""
     spellings = issuers.key_spellings(read_table(spark, data_dir, "filing_lines"))
-    return issuers.member_filing_coverage(inputs.index_members(spark, data_dir), spellings, read_table(spark, data_dir, "issuers"))
+    return issuers.member_filing_coverage(
+        inputs.index_members(spark, data_dir), spellings, read_table(spark, data_dir, "issuers")
+    )

@@ -6,19 +6,23 @@ from tickerloom.plans.inputs_sql import RECORDS, RETURNS, prices
 HOLDINGS = r"""
     files AS (
         SELECT file_name, modified_at, octet_length(file_bytes) AS size_bytes,
-            coalesce(array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(file_bytes), '..')], ''), '')
+            coalesce(array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(hex(file_bytes), '..')], ''),
+            '')
                 AS content,
             (SELECT arg_min(index_code, list_order) FROM index_list WHERE contains(file_name, index_code)) AS index_code
         FROM index_files),
-    split_files AS (SELECT *, regexp_split_to_array(regexp_replace(content, '\r?\n$', ''), '\r?\n') AS texts FROM files),
+    split_files AS (SELECT *, regexp_split_to_array(regexp_replace(content, '\r?\n$', ''), '\r?\n') AS texts
+        FROM files),
     file_lines AS (
         SELECT index_code, file_name, modified_at, len(texts) AS n_lines, unnest(texts) AS line,
             generate_subscripts(texts, 1)::INT AS line_no
         FROM split_files),
     holdings AS (
-        SELECT index_code, file_name, modified_at, line_no, [nullif(nullif(x, ''), 'NaN') FOR x IN split(line, ';')] AS f,
+        SELECT index_code, file_name, modified_at, line_no, [nullif(nullif(x, ''), 'NaN') FOR x IN split(line, ';')]
+            AS f,
             f[1] AS code, f[2] AS asset_name, f[3] AS share_type,
-            CASE WHEN regexp_full_match(f[4], '[+-]?[0-9.]+') THEN try_cast(replace(f[4], '.', '') AS BIGINT) END AS quantity,
+            CASE WHEN regexp_full_match(f[4], '[+-]?[0-9.]+') THEN try_cast(replace(f[4], '.', '') AS BIGINT) END
+                AS quantity,
             CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+(,[0-9]+)?')
                 THEN try_cast(replace(f[5], ',', '.') AS DECIMAL(9, 3)) END AS weight_pct
         FROM file_lines WHERE line_no BETWEEN 3 AND n_lines - 2 AND line <> '' AND len(split(line, ';')) <= 6),
@@ -49,7 +53,8 @@ WITH {HOLDINGS}, {RECORDS},
     downloads AS (
         SELECT record_id, item_key, j ->> 'downloaded_file' AS file_name FROM records
         WHERE job = 'indices' AND stage = 'extract' AND step = 'download' AND file_name IS NOT NULL)
-SELECT record_id, item_key AS index_code, file_name, CASE WHEN size_bytes > 0 THEN 'successful' ELSE 'failed' END AS status,
+SELECT record_id, item_key AS index_code, file_name, CASE WHEN size_bytes > 0 THEN 'successful' ELSE 'failed' END
+    AS status,
     CASE WHEN status = 'failed' THEN 'validation' END AS failure_point,
     status = 'successful' AND (contains(lower(file_name), lower(item_key)) OR contains(lower(content), lower(item_key)))
         AS mentions_code
@@ -133,7 +138,8 @@ WITH {HOLDINGS}, {prices("adj_close")}, {RETURNS},
         SELECT index_code, trade_date, count(*) AS n_members, sum(weight) AS covered_pct,
             weighted_avg(r, weight) AS index_return
         FROM members JOIN returns USING (symbol) WHERE weight > 0 AND r IS NOT NULL GROUP BY 1, 2)
-SELECT *, product(1 + index_return) OVER (PARTITION BY index_code ORDER BY trade_date) - 1 AS cumulative_return FROM daily
+SELECT *, product(1 + index_return) OVER (PARTITION BY index_code ORDER BY trade_date) - 1 AS cumulative_return
+FROM daily
 """
 
 INDEX_FILING_COVERAGE = f"""

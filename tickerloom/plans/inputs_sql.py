@@ -52,7 +52,8 @@ def histogram(keys: str) -> str:
     """``histogram`` of the table ``observed`` (the keys, ``day``, ``x`` and ``bins``)."""
     return f"""
     spans AS (
-        SELECT *, min(x) OVER s AS lo, max(x) OVER s AS hi, avg(x) OVER s AS series_mean, day = max(day) OVER s AS is_last
+        SELECT *, min(x) OVER s AS lo, max(x) OVER s AS hi, avg(x) OVER s AS series_mean,
+            day = max(day) OVER s AS is_last
         FROM observed WHERE x IS NOT NULL WINDOW s AS (PARTITION BY {keys})),
     binned AS (
         SELECT *, CASE WHEN lo = hi THEN 1 ELSE least(bins, 1 + floor(bins * (x - lo) / (hi - lo))) END::INT AS bin_no
@@ -88,7 +89,8 @@ TARGETS = f"""{INDICATORS},
     targets AS (
         SELECT *, (sd_future > sd)::INT AS label,
             count_if(later_date IS NULL) OVER (PARTITION BY symbol ORDER BY trade_date)::INT AS overhang,
-            coalesce(later_date, [last_date + i::INT FOR i IN range(1, 40) IF isodow(last_date + i::INT) <= 5][overhang])
+            coalesce(later_date, [last_date + i::INT FOR i IN range(1,
+            40) IF isodow(last_date + i::INT) <= 5][overhang])
                 AS target_date
         FROM ahead)"""
 
@@ -96,10 +98,12 @@ MEMBERS = "members AS (SELECT DISTINCT universe, upper(symbol) AS symbol FROM un
 
 RECORDS = """
     records AS (
-        SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS j,
+        SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END
+            AS j,
             j ->> 'status' AS status, j ->> 'failure_point' AS failure_point,
             coalesce(status = 'successful' AND failure_point IS NULL, false) AS is_done
         FROM (SELECT DISTINCT * FROM run_records)),
     latest AS (
         SELECT *, count(*) OVER (PARTITION BY job, stage, step, item_key) AS n_records FROM records
-        QUALIFY row_number() OVER (PARTITION BY job, stage, step, item_key ORDER BY written_at DESC, record_id DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY job, stage, step, item_key ORDER BY written_at DESC,
+        record_id DESC) = 1)"""

@@ -46,7 +46,6 @@ def markets_last_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every universe's markets ranked by their return in the last month that all of them have."""
     filled = panels.forward_fill(_cleaned_months(spark, data_dir), UNIVERSE_MONTHLY)
     latest = panels.last_complete_period(indicators.with_return(filled, UNIVERSE_MONTHLY), "ret", UNIVERSE_MONTHLY)
-    labelled = latest.select(
-        "universe", "symbol", F.date_format("month_start", "yyyy-MM").alias("month_label"), F.col("ret").alias("month_return")
-    )
+    label = F.date_format("month_start", "yyyy-MM").alias("month_label")
+    labelled = latest.select("universe", "symbol", label, F.col("ret").alias("month_return"))
     return rank_within(labelled, "universe", "month_return", "return_rank")

@@ -28,7 +28,8 @@ _CLEANED = f"""{prices("close_price", "true")}, {_ALIGNED},
         FROM trimmed WINDOW w AS (PARTITION BY universe, symbol ORDER BY month_start)),
     lines AS (SELECT universe, symbol, {line_fit("p", "time_index")} FROM cleaned GROUP BY 1, 2),
     fitted AS (
-        SELECT universe, symbol, month_start, time_index, p AS price, intercept + slope * time_index AS fit, p - fit AS residual
+        SELECT universe, symbol, month_start, time_index, p AS price, intercept + slope * time_index AS fit,
+            p - fit AS residual
         FROM cleaned JOIN lines USING (universe, symbol))"""
 
 MARKETS_REBASED_MONTHLY = f"""

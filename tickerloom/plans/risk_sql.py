@@ -64,7 +64,8 @@ SELECT * FROM histogram
 
 MONTHLY_HISTOGRAMS = f"""
 WITH {prices("close_price")},
-    months AS (SELECT symbol, date_trunc('month', trade_date) AS day, arg_max(p, trade_date) AS p FROM prices GROUP BY 1, 2),
+    months AS (SELECT symbol, date_trunc('month', trade_date) AS day, arg_max(p, trade_date) AS p FROM prices
+        GROUP BY 1, 2),
     observed AS (
         SELECT symbol, 'price' AS metric, day, p AS x, 50 AS bins FROM months
         UNION ALL SELECT symbol, 'return', day, p / lag(p) OVER (PARTITION BY symbol ORDER BY day) - 1, 50 FROM months),
@@ -117,7 +118,8 @@ FROM lines, range(200) AS points(i)
 CONFIDENCE_ELLIPSE = f"""
 WITH {_SETTLED},
     moments AS (
-        SELECT symbol, avg(vol) AS mean_vol, avg(r) AS mean_r, var_samp(vol) AS a, covar_samp(vol, r) AS b, var_samp(r) AS d
+        SELECT symbol, avg(vol) AS mean_vol, avg(r) AS mean_r, var_samp(vol) AS a, covar_samp(vol, r) AS b,
+            var_samp(r) AS d
         FROM settled GROUP BY 1 HAVING count(*) >= 3),
     axes AS (
         SELECT *, sqrt(pow(a - d, 2) + 4 * b * b) AS gap, sqrt(-ln(0.05) * (a + d + gap)) AS semi_major,
@@ -133,7 +135,8 @@ FROM axes
 RISK_RETURN_PROFILE = f"""
 WITH {prices("adj_close", "true")},
     moves AS (SELECT symbol, p, lag(p) OVER (PARTITION BY symbol ORDER BY trade_date) AS before FROM prices),
-    returns AS (SELECT symbol, CASE WHEN before <> 0 THEN p / before - 1 WHEN before = 0 AND p <> 0 THEN 0 END AS r FROM moves),
+    returns AS (SELECT symbol, CASE WHEN before <> 0 THEN p / before - 1 WHEN before = 0 AND p <> 0 THEN 0 END AS r
+        FROM moves),
     profiles AS (
         SELECT symbol, count(r) AS n_returns, avg(r) AS ret_mean, stddev_samp(r) AS ret_std
         FROM returns GROUP BY 1 HAVING n_returns >= 2)

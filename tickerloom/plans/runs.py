@@ -13,9 +13,8 @@ def run_records_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every item, and the length of its history."""
     records = read_table(spark, data_dir, "run_records")
     states = run_state.item_states(run_state.latest_records(records)).join(run_state.record_counts(records), list(ITEM))
-    return states.select(
-        *ITEM, "record_id", "written_at", "n_records", "is_readable", "status", "failure_point", "run_id", "attempts", "processed_rows"
-    )
+    fields = ["status", "failure_point", "run_id", "attempts", "processed_rows"]
+    return states.select(*ITEM, "record_id", "written_at", "n_records", "is_readable", *fields)
 
 
 def run_records_validate(spark: SparkSession, data_dir: str) -> DataFrame:

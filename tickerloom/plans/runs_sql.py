@@ -9,8 +9,10 @@ def _whole_number(field: str) -> str:
 
 RUN_RECORDS_LATEST = f"""
 WITH {RECORDS}
-SELECT job, stage, step, item_key, record_id, written_at, n_records, j IS NOT NULL AS is_readable, status, failure_point,
-    j ->> 'run_id' AS run_id, {_whole_number("attempts")} AS attempts, {_whole_number("processed_rows")} AS processed_rows
+SELECT job, stage, step, item_key, record_id, written_at, n_records, j IS NOT NULL AS is_readable, status,
+    failure_point,
+    j ->> 'run_id' AS run_id, {_whole_number("attempts")} AS attempts, {_whole_number("processed_rows")}
+        AS processed_rows
 FROM latest
 """
 

@@ -39,10 +39,13 @@ def deviation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments ranked by the distance of their last price from its 200-bar average."""
-    return rank_by(trends.moving_average_distance(inputs.adjusted_closes(spark, data_dir)), "distance_pct", "distance_rank")
+    distances = trends.moving_average_distance(inputs.adjusted_closes(spark, data_dir))
+    return rank_by(distances, "distance_pct", "distance_rank")
 
 
-def drawdown_screen(spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF, look_back: str = "5y") -> DataFrame:
+def drawdown_screen(
+    spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF, look_back: str = "5y"
+) -> DataFrame:
     """Instruments ranked by how far they stand below their peak of the look-back, worst first."""
     prices = bars.in_period(inputs.adjusted_closes(spark, data_dir), end=as_of, look_back=look_back)
     return rank_by(trends.current_drawdown(prices), "drawdown_pct", "drawdown_rank")
@@ -82,6 +85,8 @@ def dollar_trend_deviation(
     return deviations
 
 
-def dollar_deviation_histograms(spark: SparkSession, data_dir: str, *, start: date = inputs.LONG_RUN_START) -> DataFrame:
+def dollar_deviation_histograms(
+    spark: SparkSession, data_dir: str, *, start: date = inputs.LONG_RUN_START
+) -> DataFrame:
     """Distributions of the distance of dollar prices and exchange rates from their trends."""
     return currency.deviation_histograms(currency.dollar_trend_deviations(_dollar_prices(spark, data_dir, start)))

@@ -10,7 +10,8 @@ _NUMBERED = f"""{prices("adj_close")},
             100 * (p - fit) / nullif(fit, 0) AS deviation_pct
         FROM numbered JOIN lines USING (symbol)),
     observed AS (
-        SELECT symbol, trade_date AS day, CASE WHEN abs(deviation_pct) < 1e-9 THEN 0 ELSE deviation_pct END AS x, 50 AS bins
+        SELECT symbol, trade_date AS day, CASE WHEN abs(deviation_pct) < 1e-9 THEN 0 ELSE deviation_pct END AS x,
+            50 AS bins
         FROM fitted WHERE deviation_pct IS NOT NULL QUALIFY count(*) OVER (PARTITION BY symbol) >= 3)"""
 
 _DOLLARS = f"""{prices("adj_close")},
@@ -86,7 +87,8 @@ FROM lines WHERE n >= 3
 
 DOLLAR_REBASED = f"""
 WITH {_DOLLARS}
-SELECT * EXCLUDE (x), 100 * price / first(price) OVER w AS price_rebased, 100 * rate / first(rate) OVER w AS rate_rebased,
+SELECT * EXCLUDE (x), 100 * price / first(price) OVER w AS price_rebased, 100 * rate / first(rate) OVER w
+    AS rate_rebased,
     100 * price_usd / first(price_usd) OVER w AS usd_rebased
 FROM dollars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 """

@@ -15,7 +15,8 @@ _COMPLETE = f"""{prices("adj_close", _WHOLE_BAR)}, {_PANEL},
         QUALIFY n_dates - count(*) OVER (PARTITION BY universe, symbol) <= 200),
     shared AS (
         SELECT * FROM dense
-        QUALIFY count(*) OVER (PARTITION BY universe, trade_date) = count(DISTINCT symbol) OVER (PARTITION BY universe)),
+        QUALIFY count(*) OVER (PARTITION BY universe,
+        trade_date) = count(DISTINCT symbol) OVER (PARTITION BY universe)),
     complete AS (
         SELECT universe, symbol, trade_date, (row_number() OVER w - 1)::INT AS time_index, p AS price,
             p / lag(p) OVER w - 1 AS ret
@@ -36,7 +37,8 @@ FROM universe_members WINDOW s AS (PARTITION BY upper(symbol))
 UNIVERSE_LATEST_LABELLED = f"""
 WITH {prices("close_price")}
 SELECT universe, m.symbol, display_name || ' (' || market_type || ')' AS type_label,
-    upper(m.symbol) || ' | ' || country AS country_label, max(trade_date) AS last_date, arg_max(p, trade_date) AS last_price
+    upper(m.symbol) || ' | ' || country AS country_label, max(trade_date) AS last_date,
+    arg_max(p, trade_date) AS last_price
 FROM universe_members m LEFT JOIN prices ON prices.symbol = upper(m.symbol) GROUP BY ALL
 """
 
@@ -78,7 +80,8 @@ WITH {_COMPLETE},
         FROM complete GROUP BY 1, 2),
     screen AS (
         SELECT universe, symbol, n AS n_days, slope, intercept, r2, std_err,
-            CASE WHEN std_err > 0 THEN {p_value("slope / std_err", "(n - 2)")} WHEN r2 IS NOT NULL THEN 0 END AS p_value,
+            CASE WHEN std_err > 0 THEN {p_value("slope / std_err", "(n - 2)")} WHEN r2 IS NOT NULL THEN 0 END
+                AS p_value,
             100 * (last_price / nullif(intercept + slope * (n - 1), 0) - 1) AS deviation_pct,
             100 * (last_price / ma200 - 1) AS ma200_pct
         FROM lines WHERE n >= 3)
@@ -121,5 +124,6 @@ UNIVERSE_RETURN_CORRELATION = f"""
 WITH {_COMPLETE}
 SELECT universe, a.symbol AS symbol_a, b.symbol AS symbol_b, count(a.ret) AS n_obs,
     nullif(corr(a.ret, b.ret), 'NaN') AS correlation
-FROM complete a JOIN complete b USING (universe, trade_date) WHERE a.symbol < b.symbol GROUP BY 1, 2, 3 HAVING n_obs >= 3
+FROM complete a JOIN complete b USING (universe, trade_date) WHERE a.symbol < b.symbol GROUP BY 1, 2, 3
+HAVING n_obs >= 3
 """

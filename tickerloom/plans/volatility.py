@@ -47,7 +47,9 @@ def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, missing values, mean, spread and quartiles of the five features on labelled bars."""
-    return distributions.describe(FIVE_FEATURES.rows(_prices(spark, data_dir)).dropna(subset="label"), FIVE_FEATURES.names)
+    return distributions.describe(
+        FIVE_FEATURES.rows(_prices(spark, data_dir)).dropna(subset="label"), FIVE_FEATURES.names
+    )
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,15 @@ _ROW_BYTES = 256
 
 # What the standard library raises on a damaged, encrypted or exotic archive.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 _ARCHIVE_FIELDS = [("folder", pa.string()), ("file_name", pa.string())]

@@ -10,7 +10,9 @@ from tickerloom.functions.text import percent_decoded
 from tickerloom.sources.folders import Folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_EMPTY_FILES = pa.schema([("folder", pa.string()), ("file_name", pa.string()), ("modified_at", pa.timestamp("ms", "UTC"))])
+_EMPTY_FILES = pa.schema(
+    [("folder", pa.string()), ("file_name", pa.string()), ("modified_at", pa.timestamp("ms", "UTC"))]
+)
 
 # Up to this many wanted files are picked by a list of names; more are picked by a join.
 _MAX_NAMED_FILES = 500
@@ -53,7 +55,10 @@ def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
 def _folder_and_name(uri: Column, root: Folder) -> list[Column]:
     path = percent_decoded(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""))
     relative = F.substr(path, F.lit(len(root.local_part.rstrip("/")) + 2))
-    return [F.regexp_extract(relative, r"(?s)(.*)/", 1).alias("folder"), F.substring_index(path, "/", -1).alias("file_name")]
+    return [
+        F.regexp_extract(relative, r"(?s)(.*)/", 1).alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+    ]
 
 
 def _as_file_table(scan: DataFrame, root: Folder) -> DataFrame:
@@ -68,7 +73,8 @@ def _as_file_table(scan: DataFrame, root: Folder) -> DataFrame:
 def _empty_files(files: DataFrame, root: Folder) -> DataFrame:
     """Rows for the files of no length, which Spark lists but does not scan. They are failed downloads."""
     spark = files.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    # The listing stays in the JVM; fetching it into Python would take a call for every file.
+    listed = spark.range(1).select(F.explode(F.lit(files._jdf.inputFiles())).alias("uri"))
     unscanned = listed.select(*_folder_and_name(F.col("uri"), root)).join(files, ["folder", "file_name"], "left_anti")
     rows = [{**row.asDict(), "modified_at": root.modified_millis("/".join(row))} for row in unscanned.collect()]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _EMPTY_FILES)).withColumn("file_bytes", F.lit(b""))

@@ -89,14 +89,20 @@ class Output:
             for version, live in self._current().items()
             for partition in live or self._partitions_of(version)
         ]
-        columns = {name: pa.array([row[place] for row in held], pa.string()) for place, name in enumerate(self.partition_by)}
+        columns = {
+            name: pa.array([row[place] for row in held], pa.string()) for place, name in enumerate(self.partition_by)
+        }
         return self.spark.createDataFrame(pa.table(columns))
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold anything current, for a retention policy to clear."""
         current = self._current()
         newest = max(current, default="")
-        return [f"{self._root.path}/{version}" for version in self._versions() if version < newest and version not in current]
+        return [
+            f"{self._root.path}/{version}"
+            for version in self._versions()
+            if version < newest and version not in current
+        ]
 
     def _write(self, frame: DataFrame, extent: str) -> None:
         number = 1 + max((int(_VERSION.fullmatch(version)[1]) for version in self._versions()), default=0)

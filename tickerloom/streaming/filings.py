@@ -41,7 +41,8 @@ class TickerTotalsStream(StreamingJob):
         try:
             totals.count()
             candidates = totals.join(matching.issuer_keys(self.issuers), ["tier", "key"]).drop("key")
-            self.matches.merge(self.buckets.add(candidates), ["ticker", "kind"], newer_by=F.struct(-F.col("tier"), "n_rows"))
+            strongest_then_latest = F.struct(-F.col("tier"), "n_rows")
+            self.matches.merge(self.buckets.add(candidates), ["ticker", "kind"], strongest_then_latest)
         finally:
             totals.unpersist()
 

@@ -20,7 +20,8 @@ class CompositionStream(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         # Stored sources compete without their bytes, so the winners that have bytes are the changes.
-        contenders = indices.current_sources(batch, self.codes).unionByName(self.job.sources(), allowMissingColumns=True)
+        arrived = indices.current_sources(batch, self.codes)
+        contenders = arrived.unionByName(self.job.sources(), allowMissingColumns=True)
         self.job.publish(indices.newest_files(contenders).where(F.isnotnull("file_bytes")))
 
     def read(self) -> DataFrame:
