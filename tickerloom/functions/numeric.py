@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,16 +26,6 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions."""
-    return reduce(lambda left, right: left & right, conditions)
-
-
-def all_known(columns: Iterable[str]) -> Column:
-    """True where none of the columns is null."""
-    return all_of(F.isnotnull(name) for name in columns)
-
-
 def percent_gap(value: Column, base: Column) -> Column:
     """Distance of a value from a base, in percent of the base; null where the base is 0."""
     return F.try_divide(100 * (value - base), base)

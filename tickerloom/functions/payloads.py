@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.logic import once
+
 # The fields that every payload holds; a step may add its own.
 STANDARD_FIELDS = (
     "pipeline", "stage", "step", "status", "failure_point", "run_id", "timestamp", "source", "host", "environment",
@@ -28,7 +30,7 @@ def parse_payload(payload: Column | str) -> Column:
     """
     listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":0}}]'))
     items = F.from_json(listed, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    return F.when(F.map_contains_key(F.get(items, 1), _END_MARK), F.get(items, 0))
+    return once(items, lambda parsed: F.when(F.map_contains_key(F.get(parsed, 1), _END_MARK), F.get(parsed, 0)))
 
 
 def text_field(fields: Column, name: str) -> Column:

@@ -49,7 +49,7 @@ class IndexJob:
         tagged = indices.tag_files(files, indices.index_codes(index_list))
         stored = self.sources()
         plan = materialize(pending_reports(tagged, self.ledger.read(), stored))
-        inspected = _inspect(only_files(tagged, plan.where("is_pending").select("file_name")))
+        inspected = materialize(only_files(_inspect(tagged), plan.where("is_pending").select("file_name")))
 
         done = plan.where(~F.col("is_pending")).select(*_SOURCE, "is_pending")
         sound = inspected.where(F.col("n_holdings") > 0).select(*_SOURCE, F.lit(True).alias("is_pending"))
@@ -144,11 +144,9 @@ def source_changes(index_list: DataFrame, before: DataFrame, after: DataFrame) -
 
 def _inspect(tagged: DataFrame) -> DataFrame:
     """What each report of an index holds, without its bytes."""
-    return materialize(
-        tagged.dropna(subset="index_code").select(
-            *_SOURCE,
-            F.octet_length("file_bytes").alias("size_bytes"),
-            compositions.holding_count().alias("n_holdings"),
-            compositions.skipped_lines().alias("skipped_lines"),
-        )
+    return tagged.dropna(subset="index_code").select(
+        *_SOURCE,
+        F.octet_length("file_bytes").alias("size_bytes"),
+        compositions.holding_count().alias("n_holdings"),
+        compositions.skipped_lines().alias("skipped_lines"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import look_back_start
-from tickerloom.functions.numeric import all_of, is_finite, is_positive, nan_to_null
+from tickerloom.functions.logic import all_of
+from tickerloom.functions.numeric import is_finite, is_positive, nan_to_null
 from tickerloom.functions.series import DAILY
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.ranking import greatest_per_key

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickerloom.functions.numeric import all_known
+from tickerloom.functions.logic import all_known
 from tickerloom.operators.columns import stack
 from tickerloom.operators.forecasts import with_prediction
 from tickerloom.operators.ranking import running_sums

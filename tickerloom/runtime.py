@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_BYTES_TO_FILL_A_CORE = 4 << 20
+_BYTES_TO_FILL_A_CORE = 32 << 20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -69,8 +69,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def on_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a modest frame ahead of costly work by key.
 
-    Adaptive execution sizes tasks by bytes, and narrow rows with rolling windows take far more
-    time per byte than it assumes. A frame large enough to fill the cores anyway is left to it.
+    Adaptive execution sizes tasks by bytes, and rolling windows or parsing take far more time
+    per byte than it assumes. A frame large enough to fill the cores anyway is left to it.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, *keys) if _size_in_bytes(frame) < cores * _BYTES_TO_FILL_A_CORE else frame

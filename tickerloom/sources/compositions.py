@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.logic import once
 from tickerloom.functions.text import comma_decimal, dotted_integer, latin1, text_lines
 
 HOLDING_COLUMNS = ("code", "asset_name", "share_type", "quantity", "weight_pct")
@@ -26,7 +27,7 @@ def _body() -> Column:
         n_lines = F.size(lines) - (F.element_at(lines, -1) == "").cast("int")
         return F.slice(lines, _HEAD_LINES + 1, F.greatest(n_lines - _HEAD_LINES - _FOOT_LINES, F.lit(0)))
 
-    return F.transform(F.array(text_lines(latin1("file_bytes"))), cut)[0]
+    return once(text_lines(latin1("file_bytes")), cut)
 
 
 def _line_no(place_in_body: Column) -> Column:

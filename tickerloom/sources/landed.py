@@ -40,7 +40,7 @@ def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The files that ``wanted`` names, by ``file_name`` and optionally ``folder``.
+    """The files that ``wanted`` names, once each, by ``file_name`` and optionally ``folder``.
 
     A restart usually wants a few files out of very many. Those become a filter, with which Spark
     does not even open the others.
@@ -49,7 +49,7 @@ def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
     names = [row[0] for row in wanted.select(name).take(_MAX_NAMED_FILES + 1)]
     if len(names) <= _MAX_NAMED_FILES:
         return files.where(name.isin(names))
-    return files.join(wanted, wanted.columns, "left_semi")
+    return files.join(wanted, wanted.columns).select(*files.columns)
 
 
 def _folder_and_name(uri: Column, root: Folder) -> list[Column]:

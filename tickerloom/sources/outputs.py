@@ -41,15 +41,18 @@ class Output:
     def _root(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def replace(self, frame: DataFrame) -> None:
-        """Make the frame the whole content. Partitions that it lacks are gone from the output."""
-        self._write(frame, "whole")
+    def replace(self, frame: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Make the frame the whole content. Partitions that it lacks are gone from the output.
 
-    def replace_partitions(self, frame: DataFrame) -> None:
+        The columns ``split_by`` are not stored; they only spread a large partition over tasks.
+        """
+        self._write(frame, "whole", split_by)
+
+    def replace_partitions(self, frame: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Replace the partitions that the frame has rows for. The others are not rewritten."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        self._write(frame, "parts")
+        self._write(frame, "parts", split_by)
 
     def merge(self, updates: DataFrame, key: Sequence[str], newer_by: Column) -> None:
         """Insert or replace rows by key, rewriting only the partitions that the updates fall in.
@@ -104,12 +107,12 @@ class Output:
             if version < newest and version not in current
         ]
 
-    def _write(self, frame: DataFrame, extent: str) -> None:
+    def _write(self, frame: DataFrame, extent: str, split_by: Sequence[str]) -> None:
         number = 1 + max((int(_VERSION.fullmatch(version)[1]) for version in self._versions()), default=0)
         version = f"{number:08d}-{extent}"
         if self.partition_by:
             # Small partitions get one file each, and a large one is split over several tasks.
-            frame = frame.hint("rebalance", *self.partition_by)
+            frame = frame.hint("rebalance", *self.partition_by, *split_by).drop(*split_by)
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
         writer = frame.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
         writer.save(f"{self._root.path}/{version}")
