@@ -68,6 +68,13 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path_factory, generat
     assert tuples(csv_files.read_data_sets(spark, folder, "a string, b string")) == tuples(expected)
 
 
+def test_a_csv_output_keeps_every_value_and_tells_empty_text_from_null(spark, tmp_path):
+    values = frame(spark, "a string, b string", [(value, value) for value in [*AWKWARD, "", None]])
+    output = Output(spark, str(tmp_path), file_format="csv")
+    output.replace(values)
+    assert tuples(output.read()) == tuples(values)
+
+
 def test_single_files_are_data_sets_too_and_other_files_are_ignored(spark, tmp_path):
     (tmp_path / "my set.csv").write_text("a\nAÇÃO\n", encoding="utf-8")
     (tmp_path / "notes.txt").write_text("a\nnot data\n")

@@ -53,7 +53,7 @@ def histogram(keys: str) -> str:
     return f"""
     spans AS (
         SELECT *, min(x) OVER s AS lo, max(x) OVER s AS hi, avg(x) OVER s AS series_mean,
-            day = max(day) OVER s AS is_last
+            day = max(day) OVER s AS is_last, arg_max(x, day) OVER s AS latest_value
         FROM observed WHERE x IS NOT NULL WINDOW s AS (PARTITION BY {keys})),
     binned AS (
         SELECT *, CASE WHEN lo = hi THEN 1 ELSE least(bins, 1 + floor(bins * (x - lo) / (hi - lo))) END::INT AS bin_no
@@ -61,7 +61,7 @@ def histogram(keys: str) -> str:
     histogram AS (
         SELECT {keys}, bin_no, count(*) AS n_values, min(lo + (bin_no - 1) * (hi - lo) / bins) AS bin_low,
             min(lo + bin_no * (hi - lo) / bins) AS bin_high, bool_or(is_last) AS holds_latest,
-            min(series_mean) AS series_mean
+            min(series_mean) AS series_mean, min(latest_value) AS latest_value
         FROM binned GROUP BY {keys}, bin_no)"""
 
 

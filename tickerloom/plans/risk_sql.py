@@ -59,7 +59,7 @@ WITH {_SETTLED},
         SELECT symbol, 'return' AS metric, trade_date AS day, r AS x, 60 AS bins FROM settled
         UNION ALL SELECT symbol, 'volatility', trade_date, vol, 50 FROM settled),
     {histogram("symbol, metric")}
-SELECT * FROM histogram
+SELECT * EXCLUDE (latest_value) FROM histogram
 """
 
 MONTHLY_HISTOGRAMS = f"""
@@ -70,7 +70,7 @@ WITH {prices("close_price")},
         SELECT symbol, 'price' AS metric, day, p AS x, 50 AS bins FROM months
         UNION ALL SELECT symbol, 'return', day, p / lag(p) OVER (PARTITION BY symbol ORDER BY day) - 1, 50 FROM months),
     {histogram("symbol, metric")}
-SELECT * EXCLUDE (series_mean) FROM histogram
+SELECT * EXCLUDE (series_mean, latest_value) FROM histogram
 """
 
 RETURN_INDICATORS = f"""

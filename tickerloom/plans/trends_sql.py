@@ -44,7 +44,9 @@ WITH {_NUMBERED},
 SELECT *, row_number() OVER (ORDER BY dev_last, symbol) AS deviation_rank FROM bands
 """
 
-DEVIATION_HISTOGRAM = f"WITH {_NUMBERED}, {histogram('symbol')} SELECT * EXCLUDE (series_mean) FROM histogram"
+DEVIATION_HISTOGRAM = f"""
+WITH {_NUMBERED}, {histogram("symbol")} SELECT * EXCLUDE (series_mean, latest_value) FROM histogram
+"""
 
 MOVING_AVERAGE_SCREEN = f"""
 WITH {prices("adj_close")},

@@ -16,21 +16,26 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Padding is kept, and empty text is written like null. A value may hold line breaks, so a file can
-# be read only from its start; the row limit keeps each one small enough for a single task.
+# Padding is kept. A value may hold line breaks, so a file can be read only from its start; the row
+# limit keeps each one small enough for a single task.
 WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
     "maxRecordsPerFile": "1000000",
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "pathGlobFilter": "*.csv"}
+
+# Null is written as nothing and empty text as "". The reader tells them apart only if its own
+# stand-in for null is not empty text; this one is made of Unicode noncharacters.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "pathGlobFilter": "*.csv", "nullValue": chr(0xFDD0) * 3}
 
 
 def write_data_sets(frame: DataFrame, folder: str) -> None:
-    """Write one data set for every value of the column ``stem`` into a folder that does not exist yet."""
-    frame.hint("rebalance", "stem").write.partitionBy("stem").options(**WRITE_OPTIONS).csv(folder)
+    """Write one data set for every value of the column ``stem`` into a folder that does not exist yet.
+
+    These are for other tools, most of which cannot tell empty text from null. Both are written as nothing.
+    """
+    frame.hint("rebalance", "stem").write.partitionBy("stem").options(**WRITE_OPTIONS, emptyValue="").csv(folder)
 
 
 def read_data_sets(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
