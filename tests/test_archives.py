@@ -59,7 +59,7 @@ def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes
         ("inner/itr_cia_aberta_DRE_con_2020.csv", "CD_CVM\n1\n"),
     )
     read = read_statements(
-        archives.unpack(archive_table(spark, {"sound": packed, "blank": b""}), chunk_bytes), last_year=2024
+        archives.unpack(archive_table(spark, {"sound": packed, "blank": b""}), chunk_bytes), range(2011, 2025)
     )
     assert tuples(read.lines, "file_year", "cd_cvm", "ds_conta", "`new.one`", "source_kind") == [
         (2020, "007", 'a;b "c"', None, None),
@@ -76,7 +76,7 @@ def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes
 
 def test_statement_files_need_not_be_packed(spark):
     loose = archive_table(spark, {"itr_cia_aberta_DVA_ind_2015.csv": "DENOM_CIA\nAÇÚCAR\n".encode("latin-1")})
-    lines = read_statements(archives.wrap_plain_files(loose), last_year=2024).lines
+    lines = read_statements(archives.wrap_plain_files(loose), range(2011, 2025)).lines
     assert tuples(lines, "kind", "file_year", "denom_cia") == [("DVA_ind", 2015, "AÇÚCAR")]
 
 

@@ -71,10 +71,11 @@ def test_a_split_resumes_and_a_full_one_drops_stale_outputs(spark, tmp_path):
     assert tuples(job.unmatched.read()) == [("DRE_con", "ALFA3.SA"), ("DVA_con", "ALFA3.SA")]
 
 
-def test_a_restart_unpacks_only_revised_and_failed_archives(spark, tmp_path):
+def test_a_restart_redoes_only_revised_and_failed_archives(spark, tmp_path):
     job, issuer = FilingsJob(spark, str(tmp_path)), frame(spark, "issuers", ISSUERS[:1])
     first = [yearly(2019, None), yearly(2020, "settled"), yearly(2023, "sound"), yearly(2024, "draft")]
     job.unpack(frame(spark, "filing_archives", first), Run(run_id="first"), AS_OF)
+    job.consolidate(Run(run_id="first"), AS_OF)
     second = [yearly(2019, "repaired"), yearly(2020, "not read"), yearly(2023, None), yearly(2024, "revised")]
     job.run(frame(spark, "filing_archives", second), issuer, Run(run_id="second"), AS_OF)
 
@@ -84,6 +85,7 @@ def test_a_restart_unpacks_only_revised_and_failed_archives(spark, tmp_path):
         (2023, "sound"),
         (2024, "revised"),
     ]
+    assert len(list(tmp_path.glob("statements/*/kind=DRE_con/file_year=2020"))) == 1
     states = {
         row.item_key: (row.run_id, row.status) for row in item_states(latest_records(job.ledger.read())).collect()
     }

@@ -198,7 +198,9 @@ def test_auc_counts_every_pair_with_ties_as_half(spark):
 
 def test_a_class_that_is_never_predicted_scores_zero(spark):
     scored = frame(spark, "team string, label int, prediction int", [("t", 0, 1), ("t", 1, 1), ("t", None, 0)])
-    report = evaluation.class_report(evaluation.confusion(scored, ["team"]), ["team"])
+    counts = evaluation.confusion(scored, ["team"])
+    assert tuples(evaluation.class_report(counts, ["team"], None), "report_row", "precision_score")[0] == ("0", None)
+    report = evaluation.class_report(counts, ["team"])
     assert tuples(report, "report_row", "precision_score", "recall_score", "support") == [
         ("0", 0.0, 0.0, 1),
         ("1", 0.5, 1.0, 1),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -80,10 +81,9 @@ def _recentre(assigned: DataFrame) -> DataFrame:
 def _starting_centres(points: DataFrame, clusters: int, starts: int, seed: int, digest_size: int) -> DataFrame:
     def best_start(digest: pd.DataFrame) -> pd.DataFrame:
         digest = digest.sort_values("symbol")
-        xy, weights = digest[["_x", "_y"]].to_numpy(), digest["_weight"].to_numpy()
-        random = np.random.default_rng(seed)
-        results = [_settle(xy, weights, _spread_seeds(xy, weights, clusters, random)) for _ in range(starts)]
-        _, centres = min(results, key=lambda result: result[0])
+        _, centres = _best_centres(
+            digest[["_x", "_y"]].to_numpy(), digest["_weight"].to_numpy(), clusters, starts, seed
+        )
         return pd.DataFrame([(digest["_group"].iat[0], sorted(centres.tolist()))])
 
     # Squared z-scores average 1, so these chances add up to at most twice the digest size.
@@ -102,32 +102,50 @@ def _distances(xy: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((xy[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _spread_seeds(xy: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: each further seed is the best of a few draws that favour distant points."""
-    seeds = xy[random.choice(len(xy), size=1, p=weights / weights.sum())]
-    while len(seeds) < clusters:
-        gaps = _distances(xy, seeds).min(axis=1)
-        if not gaps.any():
-            break
-        draws = xy[random.choice(len(xy), size=3, p=weights * gaps / (weights @ gaps))]
-        costs = weights @ np.minimum(_distances(xy, draws), gaps[:, None])
-        seeds = np.vstack([seeds, draws[costs.argmin()]])
+def _best_centres(
+    xy: np.ndarray, weights: np.ndarray, clusters: int, starts: int, seed: int
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of the best start.
+
+    Plain starts often settle well above the optimum on few points. So each start also tries to
+    seed every one of its centres anew, and keeps what lowers the cost.
+    """
+    random = np.random.default_rng(seed)
+
+    def grown_from(seeds: np.ndarray) -> tuple[float, np.ndarray]:
+        return _settle(xy, weights, _spread_seeds(xy, weights, seeds, clusters, random))
+
+    results = []
+    for _ in range(starts):
+        best = grown_from(xy[random.choice(len(xy), size=1, p=weights / weights.sum())])
+        for _ in range(clusters if best[0] > 0 else 0):
+            cost, centres = best[0], np.roll(best[1], -1, axis=0)
+            best = min((cost, centres), grown_from(centres[:-1] if len(centres) > 1 else centres), key=itemgetter(0))
+        results.append(best)
+    return min(results, key=itemgetter(0))
+
+
+def _spread_seeds(
+    xy: np.ndarray, weights: np.ndarray, seeds: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """K-means++: further seeds are drawn by their squared distance from those there are."""
+    while len(seeds) < clusters and (pull := weights * _distances(xy, seeds).min(axis=1)).any():
+        seeds = np.vstack([seeds, xy[random.choice(len(xy), p=pull / pull.sum())]])
     return seeds
 
 
 def _settle(xy: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration on weighted points, until the cost stops falling."""
+    """Lloyd's iteration on weighted points. A centre left without any moves to the worst served one."""
     cost = np.inf
     while True:
         distances = _distances(xy, centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
+        gaps = distances.min(axis=1)
+        previous, cost = cost, weights @ gaps
         if cost >= previous:
             return cost, centres
-        nearest = distances.argmin(axis=1)
-        worst_served = xy[distances.min(axis=1).argmax()]
-        for cluster in range(len(centres)):
-            own = nearest == cluster
-            centres[cluster] = np.average(xy[own], axis=0, weights=weights[own]) if own.any() else worst_served
+        shares = weights * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
+        shares[~shares.any(axis=1), gaps.argmax()] = 1
+        centres = shares @ xy / shares.sum(axis=1, keepdims=True)
 
 
 def cluster_members(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:

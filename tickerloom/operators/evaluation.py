@@ -31,12 +31,12 @@ def confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return judged.groupBy(*by).agg(*_cell_counts()).withColumn("accuracy", _accuracy())
 
 
-def class_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def class_report(counts: DataFrame, by: Sequence[str], undefined: float | None = 0.0) -> DataFrame:
     """From ``confusion``: precision, recall and F1 of both classes, and their macro and weighted means.
 
-    A score whose denominator is zero is 0.
+    A score whose denominator is zero takes the value ``undefined``.
     """
-    return counts.select(*by, F.inline(_class_rows()), "accuracy")
+    return counts.select(*by, F.inline(_class_rows(undefined)), "accuracy")
 
 
 def model_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -53,11 +53,11 @@ def model_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.join(roc_auc(scored, by), list(by), "left")
 
 
-def _class_rows() -> Column:
+def _class_rows(undefined: float | None = 0.0) -> Column:
     tn, fp, fn, tp = map(F.col, _CELLS)
     n_fall, n_rise = tn + fp, fn + tp
     total = n_fall + n_rise
-    fall, rise = _class_scores(tn, tn + fn, n_fall), _class_scores(tp, tp + fp, n_rise)
+    fall, rise = _class_scores(tn, tn + fn, n_fall, undefined), _class_scores(tp, tp + fp, n_rise, undefined)
     rows = {
         "0": (fall, n_fall),
         "1": (rise, n_rise),
@@ -75,13 +75,13 @@ def _class_rows() -> Column:
     return F.array(*entries)
 
 
-def _class_scores(hits: Column, predicted: Column, actual: Column) -> dict[str, Column]:
+def _class_scores(hits: Column, predicted: Column, actual: Column, undefined: float | None) -> dict[str, Column]:
     fractions = {
         "precision_score": (hits, predicted),
         "recall_score": (hits, actual),
         "f1_score": (2 * hits, predicted + actual),
     }
-    return {name: F.coalesce(F.try_divide(*fraction), F.lit(0.0)) for name, fraction in fractions.items()}
+    return {name: F.coalesce(F.try_divide(*fraction), F.lit(undefined)) for name, fraction in fractions.items()}
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:

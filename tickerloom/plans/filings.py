@@ -12,7 +12,7 @@ from tickerloom.plans import inputs
 from tickerloom.runtime import materialize, scratch_folder
 from tickerloom.sources import archives, csv_files
 from tickerloom.sources.ledger import Run
-from tickerloom.sources.statements import KNOWN_COLUMNS, read_statements
+from tickerloom.sources.statements import KNOWN_COLUMNS, filing_years, read_statements
 from tickerloom.sources.tables import read_table
 
 
@@ -52,8 +52,9 @@ def filings_consolidate(
 
 def filings_skipped_files(spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF) -> DataFrame:
     """The corrupt archives and malformed statement files that a consolidation leaves out."""
-    chunks = materialize(archives.unpack(read_table(spark, data_dir, "filing_archives")))
-    return read_statements(chunks, last_year=as_of.year).skipped
+    job = _job(spark, None)
+    job.unpack(read_table(spark, data_dir, "filing_archives"), Run(), as_of)
+    return read_statements(job.unpacked(), filing_years(as_of)).skipped
 
 
 def filings_refresh_recent(
@@ -63,7 +64,7 @@ def filings_refresh_recent(
     job = _job(spark, output_dir)
     job.statements.replace(_lines(spark, data_dir))
     job.unpack(read_table(spark, data_dir, "filing_archives"), Run(), as_of)
-    outcomes = job.refresh(job.downloaded_lines(as_of), as_of)
+    outcomes = job.refresh(job.downloaded_lines(filing_years(as_of)), as_of)
     totals = line_totals(job.statements.read(), *UNIT)
     return totals.join(outcomes, UNIT).select(*UNIT, "outcome", "n_rows", "amount_sum")
 
