@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tickerloom.runtime import build_session
 
 # Test data is tiny, so starting fast matters more than running fast.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
 
 _AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

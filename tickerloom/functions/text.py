@@ -56,9 +56,9 @@ def statement_amount(text: Column) -> Column:
     return F.translate(_if_whole_match(text, "-?[0-9]{1,18}(,[0-9]{1,2})?"), ",", ".").try_cast("decimal(20,2)")
 
 
-def amount_total(text: Column) -> Column:
-    """Aggregate: the exact sum of the readable amounts, as ``decimal(38,2)``."""
-    return F.sum(statement_amount(text).cast("decimal(28,2)"))
+def amount_total(amount: Column) -> Column:
+    """Aggregate: the exact sum of statement amounts, as ``decimal(38,2)``."""
+    return F.sum(amount.cast("decimal(28,2)"))
 
 
 def comma_decimal(text: Column, precision: int, scale: int) -> Column:

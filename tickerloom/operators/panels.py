@@ -125,11 +125,12 @@ class Panel:
     def rows(self) -> DataFrame:
         """A row for every remaining member and date, with a null ``price`` in the gaps.
 
-        The prices are shuffled while still packed, and leave partitioned by series.
+        The prices are shuffled and sorted while still packed, which leaves later windows little to do.
         """
         wanted = self._beside(self.members.select(*self.series.by), self.calendar)
         packed = wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
-        return self._unpack(packed.repartition(*self.series.by), self.series.by, "dates")
+        in_order = packed.repartition(*self.series.by).sortWithinPartitions(*self.series.by, "block")
+        return self._unpack(in_order, self.series.by, "dates")
 
     def history(self, symbol: str) -> DataFrame:
         """All prices of one symbol, whatever the cleaning did."""

@@ -73,6 +73,12 @@ def group_deviation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.deviation_bands(deviations, "deviation_pct", series=UNIVERSE_DAILY)
 
 
+def group_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributions of every member's daily price and return on its universe's gap-free panel."""
+    returns = indicators.with_return(_complete_panel(spark, data_dir), UNIVERSE_DAILY)
+    return distributions.histograms(returns, {"price": ("price", 50), "return": ("ret", 50)}, UNIVERSE_DAILY)
+
+
 def _group_fits(spark: SparkSession, data_dir: str, benchmark: str) -> DataFrame:
     panel = _dense_panel(spark, data_dir).holding(benchmark).on_shared_dates()
     pairs = market_model.shared_date_returns(panel.rows(), panel.history(benchmark), benchmark, UNIVERSE_DAILY)

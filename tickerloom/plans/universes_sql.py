@@ -1,6 +1,6 @@
 """The universe and daily panel queries in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import BANDS, MEMBERS, line_fit, p_value, prices
+from tickerloom.plans.inputs_sql import BANDS, MEMBERS, histogram, line_fit, p_value, prices
 
 _PANEL = f"""{MEMBERS},
     panel AS (SELECT universe, symbol, trade_date, p FROM members JOIN prices USING (symbol)),
@@ -101,6 +101,15 @@ WITH {_COMPLETE},
 SELECT universe, symbol, {BANDS} FROM marked GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
+GROUP_HISTOGRAMS = f"""
+WITH {_COMPLETE},
+    observed AS (
+        SELECT universe, symbol, 'price' AS metric, trade_date AS day, price AS x, 50 AS bins FROM complete
+        UNION ALL SELECT universe, symbol, 'return', trade_date, ret, 50 FROM complete),
+    {histogram("universe, symbol, metric")}
+SELECT * FROM histogram
+"""
+
 GROUP_CAPM = f"""
 WITH {_COMPLETE},
     lines AS (

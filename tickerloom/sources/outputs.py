@@ -2,8 +2,8 @@
 
 Overwriting in place loses data if a job stops between deleting and writing, and shows readers a
 half-written result. So each write goes to a new numbered folder, an ordinary partitioned Parquet
-or CSV data set, and counts once its schema file is there. A partition's current content is that
-of the latest folder holding it. One job writes to an output at a time.
+or CSV data set, and counts once its manifest is there. The manifest holds the schema and names the
+partitions of earlier folders that stay in force. One job writes to an output at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.operators.columns import require_columns
@@ -27,7 +28,7 @@ from tickerloom.sources.folders import Folder
 
 DEFAULT_BUCKETS = 2
 
-_SCHEMA_FILE = "_schema.json"
+_MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"([0-9]{8})-(whole|parts)")
 
 
@@ -70,11 +71,11 @@ class Output:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished())
+        return self._latest() is not None
 
     def last_written(self) -> DataFrame:
         """The partitions that the latest write replaced, to bring derived outputs up to date."""
-        return self._read_version(self._finished()[0], None)
+        return self._read_version(self._latest(), None)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current content; before the first write, an empty frame of the schema ``if_absent``."""
@@ -116,33 +117,34 @@ class Output:
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
         writer = frame.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
         writer.save(f"{self._root.path}/{version}")
-        self._root.publish_text(f"{version}/{_SCHEMA_FILE}", frame.schema.json())
+        manifest = {"schema": frame.schema.jsonValue(), "kept": {} if extent == "whole" else self._kept_by(version)}
+        self._root.publish_text(f"{version}/{_MANIFEST}", json.dumps(manifest))
 
     def _versions(self) -> list[str]:
         return [entry for entry in self._root.entries() if _VERSION.fullmatch(entry)]
 
-    def _finished(self) -> list[str]:
-        """The finished versions, newest first, back to the last one that replaced the whole."""
-        finished = []
-        for version in reversed(self._versions()):
-            if self._root.has(f"{version}/{_SCHEMA_FILE}"):
-                finished.append(version)
-                if version.endswith("whole"):
-                    break
-        return finished
+    def _latest(self) -> str | None:
+        """The newest version whose write finished."""
+        finished = (version for version in reversed(self._versions()) if self._root.has(f"{version}/{_MANIFEST}"))
+        return next(finished, None)
+
+    def _manifest(self, version: str) -> dict:
+        return json.loads(self._root.read_text(f"{version}/{_MANIFEST}"))
 
     def _current(self) -> dict[str, list[str] | None]:
-        """The versions still in force, newest first, each with its live partitions; None for all."""
-        finished = self._finished()
-        if len(finished) <= 1:
-            return dict.fromkeys(finished)
-        current, replaced = {}, set()
-        for version in finished:
-            held = self._partitions_of(version)
-            if held - replaced or not current:
-                current[version] = sorted(held - replaced) if held & replaced else None
-            replaced |= held
-        return current
+        """The versions in force, newest first, each with its live partitions; None for all of them."""
+        latest = self._latest()
+        return {} if latest is None else {latest: None, **self._manifest(latest)["kept"]}
+
+    def _kept_by(self, new_version: str) -> dict[str, list[str] | None]:
+        """What remains of ``_current`` once the partitions of a new version replace their forerunners."""
+        current, kept = self._current(), {}
+        replaced = self._partitions_of(new_version) if current else set()
+        for version, live in current.items():
+            held = set(live or self._partitions_of(version))
+            if held - replaced:
+                kept[version] = sorted(held - replaced) if held & replaced else live
+        return kept
 
     def _partitions_of(self, version: str) -> set[str]:
         entries = Folder(self.spark, f"{self.path}/{version}").entries(len(self.partition_by))
@@ -150,7 +152,7 @@ class Output:
 
     def _read_version(self, version: str, partitions: list[str] | None) -> DataFrame:
         folder = f"{self._root.path}/{version}"
-        schema = StructType.fromJson(json.loads(self._root.read_text(f"{version}/{_SCHEMA_FILE}")))
+        schema = StructType.fromJson(self._manifest(version)["schema"])
         paths = [folder] if partitions is None else [f"{folder}/{partition}" for partition in partitions]
         options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
         reader = self.spark.read.format(self.file_format).schema(schema).options(**options, basePath=folder)
@@ -177,4 +179,4 @@ class Buckets:
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+    return spark.createDataFrame(to_arrow_schema(fields).empty_table(), fields)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import amount_total
 from tickerloom.operators import issuers as matching
+from tickerloom.operators.filers import with_amounts
 from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
 from tickerloom.streaming.base import StreamingJob
 
@@ -30,9 +31,9 @@ class TickerTotalsStream(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            matching.line_keys(stream)
+            matching.line_keys(with_amounts(stream))
             .groupBy("kind", "tier", "key")
-            .agg(F.count("*").alias("n_rows"), amount_total(F.col("vl_conta")).alias("amount_sum"))
+            .agg(F.count("*").alias("n_rows"), amount_total(F.col("amount")).alias("amount_sum"))
         )
 
     def apply(self, batch: DataFrame) -> None:
