@@ -4,7 +4,7 @@ import numpy as np
 
 from tests.builders import frame, tuples
 from tests.comparison import connect
-from tickerloom.operators.clustering import cluster_by_risk, cluster_members
+from tickerloom.operators.clustering import cluster_by_risk, cluster_members, member_pages
 from tickerloom.plans import clusters
 from tickerloom.plans.indices_sql import HOLDINGS
 from tickerloom.plans.inputs_sql import prices
@@ -74,3 +74,11 @@ def test_with_few_distinct_points_each_is_a_cluster(spark):
         ("two", 0, 1, "C"),
         ("two", 1, 2, "A,B"),
     ]
+
+
+def test_member_lists_stay_sorted_across_pages(spark):
+    rows = [(symbol, 0, 1.0, float(place)) for place, symbol in enumerate("DBECA")]
+    clustered = frame(spark, "symbol string, cluster_no int, ret_std double, ret_mean double", rows)
+    pages = member_pages(clustered, page_size=2)
+    assert tuples(pages, "page_no", "members", "n_members") == [(1, "A,B", 5), (2, "C,D", 5), (3, "E", 5)]
+    assert tuples(cluster_members(clustered, page_size=2)) == [(0, 5, 2.0, 1.0, "A,B,C,D,E")]

@@ -67,4 +67,5 @@ def rolling_volatility(ret: Column, rows: int = BARS_PER_MONTH, series: Series =
 
 def rolling_sharpe(ret: Column, rows: int = BARS_PER_QUARTER, series: Series = DAILY) -> Column:
     """Annual Sharpe ratio of the last returns."""
-    return sharpe_ratio(series.rolling(F.avg, ret, rows), rolling_deviation(ret, rows, series))
+    mean = F.sum(ret).over(series.recent(rows)) / rows
+    return sharpe_ratio(mean, rolling_deviation(ret, rows, series))

@@ -49,6 +49,10 @@ class Series:
         """All rows of the series."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def recent(self, rows: int) -> WindowSpec:
+        """The last rows, the current one included."""
+        return self.ordered.rowsBetween(1 - rows, Window.currentRow)
+
     def per(self, column: str) -> Series:
         """The finer series told apart by one more column."""
         return Series((*self.by, column), self.order)
@@ -96,8 +100,8 @@ class Series:
         return F.last(value).over(self.whole)
 
     def rolling(self, aggregate: Callable[[Column | str], Column], value: Column | str, rows: int) -> Column:
-        """An aggregate of the last rows, the current one included; null unless all are known."""
-        window = self.ordered.rowsBetween(1 - rows, Window.currentRow)
+        """An aggregate of the ``recent`` rows; null unless all of them are there and known."""
+        window = self.recent(rows)
         return F.when(F.count(value).over(window) == rows, aggregate(value).over(window))
 
     def latest(self, value: Column | str) -> Column:

@@ -45,7 +45,7 @@ def _training_half(rows: DataFrame) -> DataFrame:
 
 
 class VolatilityStudy:
-    """Trains and judges a model, and keeps its trees, predictions and reports under one folder."""
+    """Trains and judges a model, and keeps predictions, reports and deployed trees under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, inputs: FeatureSet):
         self.inputs = inputs

@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.distributions import standardize
-from tickerloom.operators.joins import skew_join
+from tickerloom.operators.joins import skew_join, with_totals
+from tickerloom.operators.ranking import running_sums
 from tickerloom.runtime import materialize
 
 log = logging.getLogger(__name__)
 
+PAGE_SIZE = 1000
+
 # Centres that move by less than this squared distance have moved only by rounding.
 _STILL = 1e-24
 
@@ -148,14 +151,39 @@ def _settle(xy: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[f
         centres = shares @ xy / shares.sum(axis=1, keepdims=True)
 
 
-def cluster_members(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Size, centre and sorted, comma-separated member list of every cluster.
+def member_pages(clustered: DataFrame, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every cluster's sorted, comma-separated ``members`` in pages of bounded size, with its size and centre."""
+    cluster = [*by, "cluster_no"]
+    described = with_totals(_pages(clustered, cluster, page_size), cluster, ["page_no"], **_size_and_centre())
+    return described.select(*cluster, *_size_and_centre(), "page_no", "members")
+
+
+def cluster_members(clustered: DataFrame, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> DataFrame:
+    """``member_pages`` with each cluster's pages put together in one row.
 
-    A list is one text value. For clusters too large for that, use the rows of ``clustered``.
+    The sorting is spread over tasks, but the list is one text value. For clusters of many millions,
+    keep the pages.
     """
-    return clustered.groupBy(*by, "cluster_no").agg(
-        F.count("*").alias("n_members"),
-        F.avg("ret_mean").alias("centre_mean"),
-        F.avg("ret_std").alias("centre_std"),
-        F.array_join(F.sort_array(F.collect_list("symbol")), ",").alias("members"),
+    cluster = [*by, "cluster_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("page_no", "members")))["members"]
+    figures = {**_size_and_centre(), "members": F.array_join(in_order, ",")}
+    pages = _pages(clustered, cluster, page_size)
+    return pages.groupBy(*cluster).agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def _pages(clustered: DataFrame, cluster: Sequence[str], page_size: int) -> DataFrame:
+    return (
+        running_sums(clustered, cluster, [F.asc("symbol")], _place=F.lit(1))
+        .groupBy(*cluster, F.ceil(F.col("_place") / page_size).alias("page_no"))
+        .agg(
+            F.count("*").alias("_count"),
+            F.sum("ret_mean").alias("_mean_sum"),
+            F.sum("ret_std").alias("_std_sum"),
+            F.array_join(F.sort_array(F.collect_list("symbol")), ",").alias("members"),
+        )
     )
+
+
+def _size_and_centre() -> dict[str, Column]:
+    size = F.sum("_count")
+    return {"n_members": size, "centre_mean": F.sum("_mean_sum") / size, "centre_std": F.sum("_std_sum") / size}

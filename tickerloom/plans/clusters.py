@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.series import Series
 from tickerloom.operators import clustering, indicators, panels, risk
 from tickerloom.plans import inputs
-from tickerloom.runtime import materialize, scratch_folder
+from tickerloom.runtime import scratch_folder
 from tickerloom.sources.outputs import Output
 
 _INDEX_DAILY = Series(("index_code", "symbol"))
@@ -39,12 +39,12 @@ def index_asset_clusters(
     spark: SparkSession, data_dir: str, *, clusters: int = 4, output_dir: str | None = None
 ) -> DataFrame:
     """Every index's constituents in clusters, measured over the dates they share; stores the member lists."""
-    clustered = materialize(_index_clusters(spark, data_dir, clusters))
+    clustered = _index_clusters(spark, data_dir, clusters)
     report = Output(spark, f"{output_dir or scratch_folder(spark, 'clusters')}/members")
-    report.replace(clustering.cluster_members(clustered, ["index_code"]))
+    report.replace(clustering.member_pages(clustered, ["index_code"]))
     return clustered
 
 
 def index_cluster_members(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
-    """Size, centre and member list of each cluster of every index."""
-    return clustering.cluster_members(_index_clusters(spark, data_dir, clusters), ["index_code"])
+    """Size, centre and member list, in pages, of each cluster of every index."""
+    return clustering.member_pages(_index_clusters(spark, data_dir, clusters), ["index_code"])

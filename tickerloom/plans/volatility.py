@@ -1,6 +1,6 @@
 """The volatility direction models: their target, their features and their predictions.
 
-A model query stores its trees, predictions and quality reports under ``output_dir``.
+A model query stores its predictions, its quality report and any deployed trees under ``output_dir``.
 """
 
 from __future__ import annotations
