@@ -12,6 +12,7 @@ from tickerloom import runtime
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import skew_join
 from tickerloom.operators.ranking import rank_by
+from tickerloom.operators.revisions import upsert
 from tickerloom.plans import prices, risk, volatility
 
 
@@ -57,6 +58,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2500
 
 
+def test_a_large_store_takes_new_and_newer_rows_only(spark, as_if_large):
+    schema = "key string, revision int, value int"
+    stored = frame(spark, schema, [("quiet", 1, 1), ("revised", 1, 1), ("ahead", 5, 1)])
+    updates = frame(spark, schema, [("revised", 2, 2), ("revised", 3, None), ("ahead", 4, 2), ("new", 1, 2)] * 2)
+    merged = upsert(stored, updates, ["key"], "revision")
+    assert tuples(merged) == [("ahead", 5, 1), ("new", 1, 2), ("quiet", 1, 1), ("revised", 3, None)]
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = np.random.default_rng(0).permutation(60).tolist()
     links = [*zip(chain, chain[1:]), *[(150, leaf) for leaf in range(100, 200)], (7, 7), (300, 300), (301, None)]

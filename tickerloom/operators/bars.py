@@ -13,7 +13,7 @@ from tickerloom.functions.logic import all_of
 from tickerloom.functions.numeric import is_finite, is_positive, nan_to_null
 from tickerloom.functions.series import DAILY
 from tickerloom.operators.columns import require_columns
-from tickerloom.operators.ranking import greatest_per_key
+from tickerloom.operators.revisions import greatest_per_key
 
 BAR_KEY = ("symbol", "trade_date")
 PRICE_FIELDS = ("open_price", "high_price", "low_price", "close_price", "adj_close")

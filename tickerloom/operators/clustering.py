@@ -102,7 +102,7 @@ def _starting_centres(points: DataFrame, clusters: int, starts: int, seed: int,
 
 
 def _distances(xy: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((xy[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return (xy[:, :1] - centres[:, 0]) ** 2 + (xy[:, 1:] - centres[:, 1]) ** 2
 
 
 def _best_centres(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.formatting import day_first
 from tickerloom.functions.series import DAILY, Series
-from tickerloom.operators.ranking import greatest_per_key, last_rows
+from tickerloom.operators.ranking import last_rows
+from tickerloom.operators.revisions import greatest_per_key
 
 BY_FORECASTER = Series(("forecaster", "symbol"))
 

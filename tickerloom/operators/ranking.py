@@ -63,11 +63,3 @@ def last_rows(frame: DataFrame, rows: int, series: Series = DAILY) -> DataFrame:
     """The most recent rows of each series."""
     newest_first = Window.partitionBy(*series.by).orderBy(F.desc(series.order))
     return frame.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= rows).drop("_age")
-
-
-def greatest_per_key(frame: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the greatest ``order``, whole. Rows that tie must be copies.
-
-    This is an aggregate, not a window, so the rows of a frequent key collapse before the shuffle.
-    """
-    return frame.groupBy(*key).agg(*[F.max_by(name, order).alias(name) for name in frame.columns if name not in key])

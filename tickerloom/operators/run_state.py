@@ -14,7 +14,7 @@ from tickerloom.functions.payloads import (
     text_field,
     whole_number_field,
 )
-from tickerloom.operators.ranking import greatest_per_key
+from tickerloom.operators.revisions import greatest_per_key
 
 ITEM = ("job", "stage", "step", "item_key")
 RECENCY = ("written_at", "record_id")

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.operators.columns import require_columns
-from tickerloom.operators.ranking import greatest_per_key
+from tickerloom.operators.revisions import greatest_per_key, upsert
 from tickerloom.sources import csv_files
 from tickerloom.sources.folders import Folder
 
@@ -61,13 +61,15 @@ class Output:
         Of the rows of a key, the one with the greatest ``newer_by`` stays, so merges may come in
         any order or twice. A key must determine its partition. The updates are read twice.
         """
-        if self.exists():
-            stored = self.read()
-            require_columns(stored, *self.partition_by)
-            partition = F.concat_ws("/", *self.partition_by)
-            touched = updates.agg(F.collect_set(partition)).first()[0]
-            updates = updates.unionByName(stored.where(partition.isin(touched)))
-        self.replace_partitions(greatest_per_key(updates, [*key, *self.partition_by], newer_by))
+        key = [*key, *self.partition_by]
+        if not self.exists():
+            self.replace_partitions(greatest_per_key(updates, key, newer_by))
+            return
+        stored = self.read()
+        require_columns(stored, *self.partition_by)
+        partition = F.concat_ws("/", *self.partition_by)
+        touched = updates.agg(F.collect_set(partition)).first()[0]
+        self.replace_partitions(upsert(stored.where(partition.isin(touched)), updates, key, newer_by))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
