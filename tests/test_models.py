@@ -135,12 +135,12 @@ def test_five_feature_backtests(spark, data_dir, tmp_path, query, by):
     assert scored.prob_rise.notna().tolist() == (complete & has_tree).tolist()
     assert_leaves_hold_training_shares(scored, by)
 
-    judged = scored.dropna().assign(hit=lambda rows: rows.label == rows.prediction)
-    held_out = judged[judged.split_name == "test"]
+    assessed = scored.dropna().assign(hit=lambda rows: rows.label == rows.prediction)
+    held_out = assessed[assessed.split_name == "test"]
     assert held_out.hit.mean() > held_out.label.value_counts(normalize=True).max()
     quality = VolatilityStudy(spark, str(tmp_path), FIVE_FEATURES).quality.read()
     assert column(quality, "accuracy", [*by, "split_name"]) == pytest.approx(
-        judged.groupby([*by, "split_name"]).hit.mean().tolist()
+        assessed.groupby([*by, "split_name"]).hit.mean().tolist()
     )
 
 

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,11 +21,24 @@ def _sql_forms() -> dict[str, str]:
 SQL_FORMS = _sql_forms()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The rows and plan of every selected query. On so little data a few run best side by side."""
+
+    def run(name):
+        result = named_queries()[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL_FORMS)
-def test_query_agrees_with_its_sql_and_pairs_nothing_up(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir)
+def test_query_agrees_with_its_sql_and_pairs_nothing_up(results, data_dir, name):
     expected = connect(data_dir).sql(SQL_FORMS[name]).to_arrow_table()
+    rows, plan = results[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows, expected)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.builders import frame, tuples
 from tickerloom import runtime
 from tickerloom.operators.components import connected_components
+from tickerloom.operators.indicators import with_return
 from tickerloom.operators.joins import skew_join
+from tickerloom.operators.panels import member_rows
 from tickerloom.operators.ranking import rank_by
 from tickerloom.operators.revisions import upsert
-from tickerloom.plans import prices, risk, volatility
+from tickerloom.plans import inputs, prices, risk, volatility
 
 
 def physical_plan(result) -> str:
@@ -84,6 +86,14 @@ def test_date_ranges_reach_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(trade_date,2013-01-01)" in physical_plan(prices.bars_scan(spark, data_dir))
 
 
+def test_bars_of_other_symbols_are_dropped_before_any_shuffle(spark, data_dir):
+    members = frame(spark, "universe string, symbol string", [("u", "A")])
+    result = member_rows(with_return(inputs.closes(spark, data_dir)), members)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    below_aggregate = plan[plan.index("Aggregate") :]
+    assert "Join LeftSemi" in below_aggregate and "Window" not in below_aggregate
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     folder = runtime.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in runtime.materialize(spark.range(3)).inputFiles())

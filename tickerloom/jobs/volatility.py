@@ -45,7 +45,7 @@ def _training_half(rows: DataFrame) -> DataFrame:
 
 
 class VolatilityStudy:
-    """Trains and judges a model, and keeps predictions, reports and deployed trees under one folder."""
+    """Trains and evaluates a model, and keeps predictions, reports and deployed trees under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, inputs: FeatureSet):
         self.inputs = inputs
@@ -55,12 +55,12 @@ class VolatilityStudy:
         self.latest = Output(spark, f"{root}/reports/latest_predictions")
 
     def backtest(self, prices: DataFrame) -> DataFrame:
-        """Grow each symbol's tree on its first half, and score and judge both halves."""
+        """Grow each symbol's tree on its first half, and score and evaluate both halves."""
         scored = trees.backtest_symbol_trees(self.inputs.split_rows(prices), self.inputs.names)
         return self._publish(scored, ["symbol", "split_name"])
 
     def backtest_pooled(self, prices: DataFrame) -> DataFrame:
-        """Grow one tree on the first halves of all symbols, and score and judge both halves."""
+        """Grow one tree on the first halves of all symbols, and score and evaluate both halves."""
         rows = materialize(self.inputs.split_rows(prices))
         tree = trees.fit_pooled_tree(_training_half(rows), self.inputs.names)
         return self._publish(tree.score(rows), ["split_name"])

@@ -81,7 +81,7 @@ def price_series(
 def whole_bar_prices(landed: DataFrame, field: str = "adj_close") -> DataFrame:
     """The ``price_series`` of the current bars that have a volume and five finite prices.
 
-    Bars are judged as they landed, so that one column crosses the shuffle instead of six.
+    Bars are assessed as they landed, so that one column crosses the shuffle instead of six.
     """
     require_columns(landed, *PRICE_FIELDS, "volume")
     is_whole = F.isnotnull("volume") & all_of(is_finite(name) for name in PRICE_FIELDS)

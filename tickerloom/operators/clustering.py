@@ -48,22 +48,25 @@ def cluster_by_risk(
     points = materialize(scores.withColumn("_group", F.to_json(F.struct(*by)) if by else F.lit("")))
     centres = materialize(_starting_centres(points, clusters, starts, seed, digest_size))
     for _ in range(max_passes):
-        moved = materialize(_recentre(_assign(points, centres)))
+        moved = materialize(_recentre(_assign(points, centres, clusters)))
         if moved.where(F.col("_shift") > _STILL).isEmpty():
             break
         centres = moved.drop("_shift")
     else:
         log.warning("K-means centres were still moving after %d passes", max_passes)
-    return _assign(points, centres).select(*profiles.columns, "cluster_no", F.size("_centres").alias("n_clusters"))
+    return _assign(points, centres, clusters).select(
+        *profiles.columns, "cluster_no", F.size("_centres").alias("n_clusters")
+    )
 
 
 def _squared_distance(centre: Column, x: Column, y: Column) -> Column:
     return F.pow(centre[0] - x, 2) + F.pow(centre[1] - y, 2)
 
 
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
+def _assign(points: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
     """Give each point its nearest centre. Centres are kept sorted, so their places are the numbers."""
-    distances = F.transform("_centres", lambda centre: _squared_distance(centre, F.col("_x"), F.col("_y")))
+    x, y = F.col("_x"), F.col("_y")
+    distances = F.array(*[_squared_distance(F.get("_centres", place), x, y) for place in range(clusters)])
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return skew_join(points, centres, ["_group"], spread=["symbol"]).withColumn("cluster_no", nearest.cast("int"))
 

@@ -27,8 +27,8 @@ def _cell_counts() -> list[Column]:
 
 def confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The confusion counts ``tn``, ``fp``, ``fn`` and ``tp``, and ``accuracy``, per group."""
-    judged = scored.dropna(subset=["label", "prediction"])
-    return judged.groupBy(*by).agg(*_cell_counts()).withColumn("accuracy", _accuracy())
+    assessed = scored.dropna(subset=["label", "prediction"])
+    return assessed.groupBy(*by).agg(*_cell_counts()).withColumn("accuracy", _accuracy())
 
 
 def class_report(counts: DataFrame, by: Sequence[str], undefined: float | None = 0.0) -> DataFrame:

@@ -43,6 +43,16 @@ def _hot_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     return F.broadcast(materialize(counted.select(*on, parts).where(F.col("_parts") > 1)))
 
 
+def narrowed_to(frame: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with a partner that proves small, drop the rows whose key it lacks.
+
+    Unlike a semi join, this filter moves below aggregates and windows on the key, down to the scan,
+    so the rows that the join would discard are never shuffled.
+    """
+    keys = partner.select(key)
+    return frame.where(F.col(key).isin(keys)) if fits_broadcast(keys) else frame
+
+
 def with_totals(frame: DataFrame, by: Sequence[str], spread: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Put aggregates of each group, or of the whole frame, beside every row.
 

@@ -21,7 +21,7 @@ from tickerloom.functions import masks
 from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import UNIVERSE_DAILY, Series
-from tickerloom.operators.joins import skew_join
+from tickerloom.operators.joins import narrowed_to, skew_join
 from tickerloom.runtime import materialize
 
 # A member is sparse if it misses more dates than this, or has less than this share of them.
@@ -51,7 +51,8 @@ class Panel:
         """Every group's members that have a price, on the dates on which any of them has one."""
         order = series.order
         blocks = materialize(
-            prices.dropna(subset="price")
+            narrowed_to(prices, members, "symbol")
+            .dropna(subset="price")
             .select("symbol", periods.block(order).alias("block"), periods.slot(order).alias("slot"), "price")
             .repartition("symbol", "block")
             .groupBy("symbol", "block")
@@ -60,7 +61,7 @@ class Panel:
                 F.sort_array(F.collect_list(F.struct("slot", "price")))["price"].alias("prices"),
             )
         )
-        held = materialize(member_rows(blocks.drop("prices"), members.select(*series.by)))
+        held = materialize(skew_join(members.select(*series.by), blocks.drop("prices"), ["symbol"], series.panel))
         return cls(
             series,
             periods,
@@ -160,7 +161,7 @@ class Panel:
 
 def member_rows(prices: DataFrame, members: DataFrame) -> DataFrame:
     """A symbol's rows once for every group that lists it, without any alignment."""
-    return skew_join(members, prices, ["symbol"], spread=members.columns)
+    return skew_join(members, narrowed_to(prices, members, "symbol"), ["symbol"], spread=members.columns)
 
 
 def _complete_dates(aligned: DataFrame, column: str, series: Series) -> DataFrame:

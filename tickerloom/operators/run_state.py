@@ -68,8 +68,8 @@ def _fault(fields: Column) -> Column:
 
 def faulty_records(records: DataFrame) -> DataFrame:
     """The distinct records whose payload breaks the standard form, each with its first ``fault``."""
-    judged = with_fields(records).select("record_id", "job", "step", _fault(F.col("fields")).alias("fault"))
-    return judged.dropna(subset="fault").distinct()
+    assessed = with_fields(records).select("record_id", "job", "step", _fault(F.col("fields")).alias("fault"))
+    return assessed.dropna(subset="fault").distinct()
 
 
 def run_summaries(records: DataFrame) -> DataFrame:

@@ -36,10 +36,10 @@ def fit_symbol_trees(
     ``2i + 2``. The seed decides between features that split equally well.
     """
     names = list(features)
-    preference = np.random.default_rng(seed).permutation(len(names))
+    tie_order = np.random.default_rng(seed).permutation(len(names))
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes = _grow(rows[names].to_numpy(float), rows["label"].to_numpy(float), max_depth, preference)
+        nodes = _grow(rows[names].to_numpy(float), rows["label"].to_numpy(float), max_depth, tie_order)
         return pd.DataFrame([(rows["symbol"].iat[0], *nodes)])
 
     return train.select("symbol", "label", *names).dropna().groupBy("symbol").applyInPandas(fit, _TREE_SCHEMA)
@@ -54,7 +54,7 @@ def backtest_symbol_trees(
     once and keep their partitioning by symbol.
     """
     names = list(features)
-    preference = np.random.default_rng(seed).permutation(len(names))
+    tie_order = np.random.default_rng(seed).permutation(len(names))
 
     def fit_and_score(series: pa.Table) -> pa.Table:
         values = np.column_stack([series[name].to_numpy() for name in names]).astype(float)
@@ -63,7 +63,7 @@ def backtest_symbol_trees(
         trains = complete & ~np.isnan(labels) & (series["split_name"].to_numpy() == "train")
         shares = np.full(len(series), np.nan)
         if trains.any():
-            tree = _grow(values[trains], labels[trains], max_depth, preference)
+            tree = _grow(values[trains], labels[trains], max_depth, tie_order)
             shares[complete] = _descend(values[complete], *tree)
         return series.append_column("prob_rise", pa.array(shares, mask=np.isnan(shares)))
 
@@ -79,16 +79,16 @@ def _descend(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, sha
     return share[nodes]
 
 
-def _grow(values: np.ndarray, labels: np.ndarray, max_depth: int, preference: np.ndarray) -> tuple[np.ndarray, ...]:
+def _grow(values: np.ndarray, labels: np.ndarray, max_depth: int, tie_order: np.ndarray) -> tuple[np.ndarray, ...]:
     n_nodes = 2 ** (max_depth + 1) - 1
     feature, threshold, share = np.full(n_nodes, _LEAF, np.int32), np.zeros(n_nodes), np.zeros(n_nodes)
-    open_nodes = [(0, values.T[preference], labels)]
+    open_nodes = [(0, values.T[tie_order], labels)]
     while open_nodes:
         node, columns, outcomes = open_nodes.pop()
         share[node] = outcomes.sum() / len(outcomes)
         if 2 * node + 1 < n_nodes and 0 < share[node] < 1 and (cut := _best_cut(columns, outcomes)):
             column, threshold[node] = cut
-            feature[node], above = preference[column], columns[column] > threshold[node]
+            feature[node], above = tie_order[column], columns[column] > threshold[node]
             open_nodes.append((2 * node + 1, columns[:, ~above], outcomes[~above]))
             open_nodes.append((2 * node + 2, columns[:, above], outcomes[above]))
     return feature, threshold, share

@@ -1,4 +1,4 @@
-"""Judging and presenting the volatility forecasts received from outside desks."""
+"""Evaluating and presenting the volatility forecasts received from outside desks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import distributions, evaluation, features, forecasts
 from tickerloom.operators.forecasts import BY_FORECASTER
+from tickerloom.operators.joins import narrowed_to
 from tickerloom.plans import inputs
 from tickerloom.sources.tables import read_table
 
@@ -19,7 +20,9 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_target(features.with_deviation(inputs.closes(spark, data_dir)))
+    forecast_symbols = read_table(spark, data_dir, "forecast_log").select("symbol").distinct()
+    prices = narrowed_to(inputs.closes(spark, data_dir), forecast_symbols, "symbol")
+    return features.with_target(features.with_deviation(prices))
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +52,8 @@ def forecast_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_status(spark: SparkSession, data_dir: str, *, rows: int = 30) -> DataFrame:
     """Every forecaster's latest forecasts per instrument, marked pending, hit or miss."""
     latest = forecasts.latest_predictions(_forecasts(spark, data_dir), rows, BY_FORECASTER)
-    judged = forecasts.with_status(forecasts.with_outcomes(latest, _targets(spark, data_dir)))
-    return judged.select(*BY_FORECASTER.keys, "prob_rise", "prob_fall", "expected", "observed", "status")
+    assessed = forecasts.with_status(forecasts.with_outcomes(latest, _targets(spark, data_dir)))
+    return assessed.select(*BY_FORECASTER.keys, "prob_rise", "prob_fall", "expected", "observed", "status")
 
 
 def forecast_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

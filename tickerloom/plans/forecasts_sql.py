@@ -13,7 +13,7 @@ _FORECASTS = """
 
 _OUTCOMES = f"""{TARGETS}, {_FORECASTS},
     outcomes AS (SELECT forecasts.*, label, target_date FROM forecasts LEFT JOIN targets USING (symbol, trade_date)),
-    judged AS (SELECT * FROM outcomes WHERE label IS NOT NULL)"""
+    assessed AS (SELECT * FROM outcomes WHERE label IS NOT NULL)"""
 
 FORECAST_CLASS_COUNTS = f"""
 WITH {_FORECASTS} SELECT forecaster, split_name, prediction, count(*) AS n_rows FROM forecasts GROUP BY ALL
@@ -25,7 +25,7 @@ SELECT forecaster, symbol, split_name,
     count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
     count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp,
     avg((label = prediction)::INT) AS accuracy
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL
 """
 
 FORECAST_CLASS_REPORT = f"""
@@ -36,7 +36,7 @@ WITH {_OUTCOMES},
             coalesce(avg((prediction = c)::INT) FILTER (label = c), 0) AS recall_score,
             coalesce(2 * precision_score * recall_score / nullif(precision_score + recall_score, 0), 0) AS f1_score,
             count(*) FILTER (label = c) AS support, avg((label = prediction)::INT) AS accuracy
-        FROM judged, range(2) AS classes(c) GROUP BY 1, 2, 3)
+        FROM assessed, range(2) AS classes(c) GROUP BY 1, 2, 3)
 SELECT * FROM classes
 UNION ALL
 SELECT forecaster, split_name, 'macro', avg(precision_score), avg(recall_score), avg(f1_score),
@@ -53,7 +53,7 @@ WITH {_OUTCOMES},
     ranked AS (
         SELECT *, rank() OVER (PARTITION BY forecaster, split_name ORDER BY prob_rise)
             + (count(*) OVER (PARTITION BY forecaster, split_name, prob_rise) - 1) / 2 AS mid_rank
-        FROM judged)
+        FROM assessed)
 SELECT forecaster, split_name, count(*) FILTER (label = 1) AS n_rise, count(*) FILTER (label = 0) AS n_fall,
     (sum(mid_rank) FILTER (label = 1) - n_rise * (n_rise + 1) / 2) / nullif(n_rise * n_fall, 0) AS auc,
     1 - auc AS auc_complement

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.text import amount_total
 from tickerloom.operators import issuers as matching
@@ -11,6 +12,7 @@ from tickerloom.operators.filers import with_amounts
 from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
 from tickerloom.streaming.base import StreamingJob
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MATCH_SCHEMA = "ticker string, kind string, tier int, n_rows bigint, amount_sum decimal(38,2)"
 
 
@@ -29,6 +31,19 @@ class TickerTotalsStream(StreamingJob):
         self.issuers, self.buckets = issuers, Buckets(buckets, ["ticker"])
         self.matches = Output(spark, f"{root}/ticker_totals", [self.buckets.column])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with state partitions to suit the totals, which are far fewer than the lines.
+
+        Every state partition writes files in every batch, and a query keeps the number it first
+        started with.
+        """
+        session_setting = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, max(self.buckets.count, self.spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(_PARTITIONS, session_setting)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             matching.line_keys(with_amounts(stream))
