@@ -122,9 +122,8 @@ class IndexJob:
         )
 
     def _check_coverage(self, index_list: DataFrame, sources: DataFrame) -> None:
-        coverage = indices.output_coverage(index_list, sources)
-        self.coverage.replace(coverage)
-        missing = sorted(row["index_code"] for row in coverage.where(~F.col("is_found")).select("index_code").collect())
+        self.coverage.replace(indices.output_coverage(index_list, sources))
+        missing = sorted(row["index_code"] for row in self.coverage.read().where(~F.col("is_found")).collect())
         if missing:
             log.warning("No output for %d expected indices: %s", len(missing), ", ".join(missing))
 

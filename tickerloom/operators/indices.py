@@ -135,7 +135,7 @@ def validate_downloads(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _with_found_counts(coverage: DataFrame) -> DataFrame:
-    return with_totals(materialize(coverage), (), n_found=F.count_if("is_found"), n_expected=F.count("*"))
+    return with_totals(coverage, (), n_found=F.count_if("is_found"), n_expected=F.count("*"))
 
 
 def landing_coverage(files: DataFrame, index_list: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def landing_coverage(files: DataFrame, index_list: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_files"), F.count_if(~mentions("_name", F.col("index_code"))).alias("n_by_content"))
     )
     coverage = index_list.select("index_code").join(counts, "index_code", "left").fillna(0)
-    return _with_found_counts(coverage.withColumn("is_found", F.col("n_files") > 0))
+    return _with_found_counts(materialize(coverage.withColumn("is_found", F.col("n_files") > 0)))
 
 
 def listed_outputs(stored_files: DataFrame, folder: str = "indices") -> DataFrame:

@@ -22,7 +22,7 @@ from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased
 from tickerloom.functions.series import UNIVERSE_DAILY, Series
 from tickerloom.operators.joins import narrowed_to, skew_join
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, on_all_cores
 
 # A member is sparse if it misses more dates than this, or has less than this share of them.
 MAX_MISSING_DATES = 200
@@ -128,10 +128,11 @@ class Panel:
 
         The prices are shuffled and sorted while still packed, which leaves later windows little to do.
         """
-        wanted = self._beside(self.members.select(*self.series.by), self.calendar)
+        by = self.series.by
+        wanted = self._beside(self.members.select(*by), self.calendar)
         packed = wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
-        in_order = packed.repartition(*self.series.by).sortWithinPartitions(*self.series.by, "block")
-        return self._unpack(in_order, self.series.by, "dates")
+        by_series = on_all_cores(packed.repartition(*by), *by, sized_by=self.blocks)
+        return self._unpack(by_series.sortWithinPartitions(*by, "block"), by, "dates")
 
     def history(self, symbol: str) -> DataFrame:
         """All prices of one symbol, whatever the cleaning did."""

@@ -66,14 +66,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored.coalesce(1) if is_tiny(stored) else stored
 
 
-def on_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+def on_all_cores(frame: DataFrame, *keys: str, sized_by: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a modest frame ahead of costly work by key.
 
     Adaptive execution sizes tasks by bytes, and rolling windows or parsing take far more time
-    per byte than it assumes. A frame large enough to fill the cores anyway is left to it.
+    per byte than it assumes. A frame large enough to fill the cores anyway is left to it. The size
+    of a join is unknown, so for one name its main input as ``sized_by``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if _size_in_bytes(frame) < cores * _BYTES_TO_FILL_A_CORE else frame
+    size = _size_in_bytes(frame if sized_by is None else sized_by)
+    return frame.repartition(cores, *keys) if size < cores * _BYTES_TO_FILL_A_CORE else frame
 
 
 def is_tiny(frame: DataFrame) -> bool:
