@@ -114,6 +114,12 @@ def test_missing_members_agree_with_the_standard_library(spark, data_dir):
     assert tuples(filings.archive_missing_members(spark, data_dir)) == sorted(expected)
 
 
+def test_the_skipped_files_name_every_corrupt_archive(spark, data_dir):
+    corrupt = sorted(name for name, members in plain_filings.unpacked(data_dir).items() if members is None)
+    skipped = filings.filings_skipped_files(spark, data_dir).where("reason = 'corrupt_archive'")
+    assert corrupt and tuples(skipped, "folder", "file_name") == corrupt
+
+
 def test_consolidated_lines_agree_with_the_standard_library(spark, data_dir):
     found = filings.filings_consolidate(spark, data_dir)
     expected = [tuple(map(line.get, found.columns)) for line in plain_filings.statement_lines(data_dir)]

@@ -33,11 +33,13 @@ def assert_good_clustering(table):
     assert distances.min(axis=1).sum() <= 1.1 * best_of_many_restarts(points)
 
 
-def test_market_clusters(spark, data_dir):
+def test_market_clusters_are_good_and_repeatable(spark, data_dir):
     found = clusters.market_clusters(spark, data_dir).toPandas().sort_values("symbol")
     expected = connect(data_dir).sql(RISK_RETURN_PROFILE).df().sort_values("symbol")
     np.testing.assert_allclose(found[["ret_mean", "ret_std"]], expected[["ret_mean", "ret_std"]])
     assert_good_clustering(found)
+    listed = clusters.market_cluster_members(spark, data_dir)
+    assert dict(tuples(listed, "cluster_no", "members")) == found.groupby("cluster_no").symbol.agg(",".join).to_dict()
 
 
 def test_index_clusters_are_measured_on_the_dates_all_members_share(spark, data_dir, tmp_path):
