@@ -1,10 +1,13 @@
 """K-means against planted groups and against many plain restarts."""
 
 import numpy as np
+import pytest
 
 from tests.builders import frame, tuples
 from tests.comparison import connect
+from tickerloom.operators import kmeans
 from tickerloom.operators.clustering import cluster_by_risk, cluster_members, member_pages
+from tickerloom.operators.kmeans import KMeans
 from tickerloom.plans import clusters
 from tickerloom.plans.indices_sql import HOLDINGS
 from tickerloom.plans.inputs_sql import prices
@@ -13,7 +16,7 @@ from tickerloom.plans.risk_sql import RISK_RETURN_PROFILE
 PROFILES = "team string, symbol string, ret_std double, ret_mean double"
 
 
-def best_of_many_restarts(points, restarts=300):
+def best_of_many_restarts(points, restarts):
     random = np.random.default_rng(0)
     centres = np.stack([points[random.choice(len(points), 4, replace=False)] for _ in range(restarts)])
     for _ in range(30):
@@ -23,14 +26,14 @@ def best_of_many_restarts(points, restarts=300):
     return distances.min(axis=2).sum(axis=1).min()
 
 
-def assert_good_clustering(table):
+def assert_good_clustering(table, restarts=300):
     values, labels = table[["ret_std", "ret_mean"]].to_numpy(), table.cluster_no.to_numpy()
     points = (values - values.mean(axis=0)) / values.std(axis=0)
     centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (np.diff(centres[:, 0]) > 0).all()
     assert (distances.argmin(axis=1) == labels).all()
-    assert distances.min(axis=1).sum() <= 1.1 * best_of_many_restarts(points)
+    assert distances.min(axis=1).sum() <= 1.1 * best_of_many_restarts(points, restarts)
 
 
 def test_market_clusters_are_good_and_repeatable(spark, data_dir):
@@ -54,20 +57,41 @@ def test_index_clusters_are_measured_on_the_dates_all_members_share(spark, data_
         members = found[found.index_code == code].sort_values("symbol")
         np.testing.assert_allclose(members[["ret_mean", "ret_std"]], returns.agg(["mean", "std"]).T, atol=1e-15)
         assert_good_clustering(members)
-    assert spark.read.parquet(f"{tmp_path}/members/*").count() == 4 * found.index_code.nunique()
+    lists = found.sort_values("symbol").groupby(["index_code", "cluster_no"]).symbol.agg(",".join)
+    for listed in (spark.read.parquet(f"{tmp_path}/members"), clusters.index_cluster_members(spark, data_dir)):
+        assert tuples(listed, "index_code", "cluster_no", "members") == [(*key, text) for key, text in lists.items()]
 
 
-def test_a_group_larger_than_its_digest_is_refined_on_every_point(spark):
+def profiles_of(spark, points):
+    return frame(spark, PROFILES, [("all", f"S{number:05}", *point) for number, point in enumerate(points.tolist())])
+
+
+def test_many_overlapping_points_settle_near_the_optimum_and_alike_every_time(spark):
+    random = np.random.default_rng(1)
+    planted = np.array([[0, 0], [3, 1], [1, 3], [5, 5]])[random.choice(4, 52_000, p=[0.4, 0.3, 0.2, 0.1])]
+    profiles = profiles_of(spark, planted + random.normal(0, 0.8, planted.shape))
+    found, again = (
+        cluster_by_risk(profiles.repartition(parts), kmeans=KMeans(seedings=1)).toPandas().sort_values("symbol")
+        for parts in (8, 3)
+    )
+    assert_good_clustering(found, restarts=10)
+    assert found.cluster_no.tolist() == again.cluster_no.tolist()
+
+
+def test_a_small_far_group_is_found_when_centres_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_BROADCAST_CENTRES", 0)
     random = np.random.default_rng(1)
     planted = random.choice(4, 3000, p=[0.7, 0.2, 0.09, 0.01])
     points = np.array([[0, 0], [3, 5], [7, -2], [30, 9]])[planted] + random.normal(0, 0.3, (3000, 2))
-    profiles = frame(
-        spark, PROFILES, [("all", f"S{number:04}", *point) for number, point in enumerate(points.tolist())]
-    )
-    found = cluster_by_risk(profiles, digest_size=100).toPandas().sort_values("symbol")
+    found = cluster_by_risk(profiles_of(spark, points), kmeans=KMeans(seedings=1)).toPandas().sort_values("symbol")
     assert found.cluster_no.tolist() == planted.tolist()
 
 
+def test_unsettled_clusters_are_never_returned(spark):
+    with pytest.raises(RuntimeError, match="still moving"):
+        cluster_by_risk(profiles_of(spark, np.random.default_rng(0).random((50, 2))), kmeans=KMeans(max_passes=4))
+
+
 def test_with_few_distinct_points_each_is_a_cluster(spark):
     rows = [("two", "B", 1.0, 0.0), ("two", "A", 1.0, 0.0), ("two", "C", 0.5, 0.0), ("one", "A", 1.0, 1.0)]
     members = cluster_members(cluster_by_risk(frame(spark, PROFILES, rows), by=["team"]), by=["team"])

@@ -1,157 +1,30 @@
-"""K-means for many groups at once, each of any size.
-
-MLlib fits one model per call, so ten starts for each of many indices would take thousands of
-passes. Here the starts compete on a bounded, weighted digest of each group (a lightweight
-coreset; Bachem, Lucic and Krause, 2018), which for a group of ordinary size is the group itself.
-The winning centres of all groups are then refined together, on every point, until they stand still.
-"""
+"""Clusters of instruments by risk and return, and their member lists."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from operator import itemgetter
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.distributions import standardize
-from tickerloom.operators.joins import skew_join, with_totals
+from tickerloom.operators.joins import with_totals
+from tickerloom.operators.kmeans import KMeans
 from tickerloom.operators.ranking import running_sums
 from tickerloom.runtime import materialize
 
-log = logging.getLogger(__name__)
-
 PAGE_SIZE = 1000
 
-# Centres that move by less than this squared distance have moved only by rounding.
-_STILL = 1e-24
-
 
-def cluster_by_risk(
-    profiles: DataFrame,
-    by: Sequence[str] = (),
-    clusters: int = 4,
-    starts: int = 10,
-    seed: int = 42,
-    digest_size: int = 20_000,
-    max_passes: int = 300,
-) -> DataFrame:
+def cluster_by_risk(profiles: DataFrame, by: Sequence[str] = (), kmeans: KMeans = KMeans()) -> DataFrame:
     """Cluster symbols on the z-scores of ``ret_std`` and ``ret_mean``, within each group.
 
     Adds ``cluster_no``, from 0 by rising mean risk, and the group's ``n_clusters``, which is below
-    ``clusters`` only if it has fewer distinct points.
+    the number asked for only if it has fewer distinct points.
     """
-    scores = standardize(materialize(profiles), {"_x": "ret_std", "_y": "ret_mean"}, by, _size=F.count("*"))
+    scores = standardize(materialize(profiles), {"_x": "ret_std", "_y": "ret_mean"}, by)
     points = materialize(scores.withColumn("_group", F.to_json(F.struct(*by)) if by else F.lit("")))
-    centres = materialize(_starting_centres(points, clusters, starts, seed, digest_size))
-    for _ in range(max_passes):
-        moved = materialize(_recentre(_assign(points, centres, clusters)))
-        if moved.where(F.col("_shift") > _STILL).isEmpty():
-            break
-        centres = moved.drop("_shift")
-    else:
-        log.warning("K-means centres were still moving after %d passes", max_passes)
-    return _assign(points, centres, clusters).select(
-        *profiles.columns, "cluster_no", F.size("_centres").alias("n_clusters")
-    )
-
-
-def _squared_distance(centre: Column, x: Column, y: Column) -> Column:
-    return F.pow(centre[0] - x, 2) + F.pow(centre[1] - y, 2)
-
-
-def _assign(points: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
-    """Give each point its nearest centre. Centres are kept sorted, so their places are the numbers."""
-    x, y = F.col("_x"), F.col("_y")
-    distances = F.array(*[_squared_distance(F.get("_centres", place), x, y) for place in range(clusters)])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return skew_join(points, centres, ["_group"], spread=["symbol"]).withColumn("cluster_no", nearest.cast("int"))
-
-
-def _recentre(assigned: DataFrame) -> DataFrame:
-    """Move the centres to the means of their points; ``_shift`` is each group's largest move."""
-    x, y = F.avg("_x"), F.avg("_y")
-    old = F.col("_centres")[F.col("cluster_no")].alias("_old")
-    return (
-        assigned.select("_group", "_x", "_y", old)
-        .groupBy("_group", "_old")
-        .agg(F.array(x, y).alias("_centre"), _squared_distance(F.col("_old"), x, y).alias("_shift"))
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_centre")).alias("_centres"), F.max("_shift").alias("_shift"))
-    )
-
-
-def _starting_centres(points: DataFrame, clusters: int, starts: int, seed: int, digest_size: int) -> DataFrame:
-    def best_start(digest: pd.DataFrame) -> pd.DataFrame:
-        digest = digest.sort_values("symbol")
-        _, centres = _best_centres(
-            digest[["_x", "_y"]].to_numpy(), digest["_weight"].to_numpy(), clusters, starts, seed
-        )
-        return pd.DataFrame([(digest["_group"].iat[0], sorted(centres.tolist()))])
-
-    # Squared z-scores average 1, so these chances add up to at most twice the digest size.
-    importance = 1 + (F.pow("_x", 2) + F.pow("_y", 2)) / 2
-    chance = F.least(F.lit(1.0), digest_size * importance / F.col("_size"))
-    draw = F.pmod(F.xxhash64("symbol", F.lit(seed)), F.lit(2**40)) / 2**40
-    return (
-        points.where(draw < chance)
-        .select("_group", "symbol", "_x", "_y", (1 / chance).alias("_weight"))
-        .groupBy("_group")
-        .applyInPandas(best_start, "_group string, _centres array<array<double>>")
-    )
-
-
-def _distances(xy: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (xy[:, :1] - centres[:, 0]) ** 2 + (xy[:, 1:] - centres[:, 1]) ** 2
-
-
-def _best_centres(
-    xy: np.ndarray, weights: np.ndarray, clusters: int, starts: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of the best start.
-
-    Plain starts often settle well above the optimum on few points. So each start also tries to
-    seed every one of its centres anew, and keeps what lowers the cost.
-    """
-    random = np.random.default_rng(seed)
-
-    def grown_from(seeds: np.ndarray) -> tuple[float, np.ndarray]:
-        return _settle(xy, weights, _spread_seeds(xy, weights, seeds, clusters, random))
-
-    results = []
-    for _ in range(starts):
-        best = grown_from(xy[random.choice(len(xy), size=1, p=weights / weights.sum())])
-        for _ in range(clusters if best[0] > 0 else 0):
-            cost, centres = best[0], np.roll(best[1], -1, axis=0)
-            best = min((cost, centres), grown_from(centres[:-1] if len(centres) > 1 else centres), key=itemgetter(0))
-        results.append(best)
-    return min(results, key=itemgetter(0))
-
-
-def _spread_seeds(
-    xy: np.ndarray, weights: np.ndarray, seeds: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """K-means++: further seeds are drawn by their squared distance from those there are."""
-    while len(seeds) < clusters and (pull := weights * _distances(xy, seeds).min(axis=1)).any():
-        seeds = np.vstack([seeds, xy[random.choice(len(xy), p=pull / pull.sum())]])
-    return seeds
-
-
-def _settle(xy: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's iteration on weighted points. A centre left without any moves to the worst served one."""
-    cost = np.inf
-    while True:
-        distances = _distances(xy, centres)
-        gaps = distances.min(axis=1)
-        previous, cost = cost, weights @ gaps
-        if cost >= previous:
-            return cost, centres
-        shares = weights * (distances.argmin(axis=1) == np.arange(len(centres))[:, None])
-        shares[~shares.any(axis=1), gaps.argmax()] = 1
-        centres = shares @ xy / shares.sum(axis=1, keepdims=True)
+    return kmeans.assign(points).select(*profiles.columns, "cluster_no", "n_clusters")
 
 
 def member_pages(clustered: DataFrame, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.series import Series
 from tickerloom.operators import clustering, indicators, panels, risk
+from tickerloom.operators.kmeans import KMeans
 from tickerloom.plans import inputs
 from tickerloom.runtime import scratch_folder
 from tickerloom.sources.outputs import Output
@@ -14,37 +15,37 @@ from tickerloom.sources.outputs import Output
 _INDEX_DAILY = Series(("index_code", "symbol"))
 
 
-def market_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
+def market_clusters(spark: SparkSession, data_dir: str, *, kmeans: KMeans = KMeans()) -> DataFrame:
     """The whole market in clusters, each instrument measured over its own history."""
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
     profiles = risk.return_profile(indicators.with_return(prices, infinite_as_zero=True))
-    return clustering.cluster_by_risk(profiles, clusters=clusters).drop("n_returns", "n_clusters")
+    return clustering.cluster_by_risk(profiles, kmeans=kmeans).drop("n_returns", "n_clusters")
 
 
-def market_cluster_members(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
+def market_cluster_members(spark: SparkSession, data_dir: str, *, kmeans: KMeans = KMeans()) -> DataFrame:
     """Size, centre and member list of each of the market's clusters."""
-    return clustering.cluster_members(market_clusters(spark, data_dir, clusters=clusters))
+    return clustering.cluster_members(market_clusters(spark, data_dir, kmeans=kmeans))
 
 
-def _index_clusters(spark: SparkSession, data_dir: str, clusters: int) -> DataFrame:
+def _index_clusters(spark: SparkSession, data_dir: str, kmeans: KMeans) -> DataFrame:
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
     aligned = panels.Panel.of(prices, inputs.index_members(spark, data_dir), _INDEX_DAILY).rows()
     returns = indicators.with_return(panels.forward_fill(aligned, _INDEX_DAILY), _INDEX_DAILY, infinite_as_zero=True)
     shared = panels.on_complete_dates(returns.drop("price"), "ret", _INDEX_DAILY)
-    clustered = clustering.cluster_by_risk(risk.return_profile(shared, _INDEX_DAILY), ["index_code"], clusters)
-    return clustered.where(F.col("n_clusters") == clusters).drop("n_returns", "n_clusters")
+    clustered = clustering.cluster_by_risk(risk.return_profile(shared, _INDEX_DAILY), ["index_code"], kmeans)
+    return clustered.where(F.col("n_clusters") == kmeans.clusters).drop("n_returns", "n_clusters")
 
 
 def index_asset_clusters(
-    spark: SparkSession, data_dir: str, *, clusters: int = 4, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, kmeans: KMeans = KMeans(), output_dir: str | None = None
 ) -> DataFrame:
     """Every index's constituents in clusters, measured over the dates they share; stores the member lists."""
-    clustered = _index_clusters(spark, data_dir, clusters)
+    clustered = _index_clusters(spark, data_dir, kmeans)
     report = Output(spark, f"{output_dir or scratch_folder(spark, 'clusters')}/members")
     report.replace(clustering.member_pages(clustered, ["index_code"]))
     return clustered
 
 
-def index_cluster_members(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
+def index_cluster_members(spark: SparkSession, data_dir: str, *, kmeans: KMeans = KMeans()) -> DataFrame:
     """Size, centre and member list, in pages, of each cluster of every index."""
-    return clustering.member_pages(_index_clusters(spark, data_dir, clusters), ["index_code"])
+    return clustering.member_pages(_index_clusters(spark, data_dir, kmeans), ["index_code"])
