@@ -7,9 +7,11 @@ import warnings
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +40,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+    """Store input tables in a folder, and return its path."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def prices(spark: SparkSession, **series: Sequence[float | None]) -> DataFrame:
     """One price per calendar day for each symbol."""
     rows = [(symbol, day(number), price) for symbol, values in series.items() for number, price in enumerate(values)]

@@ -61,12 +61,12 @@ def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes
     read = read_statements(
         archives.unpack(archive_table(spark, {"sound": packed, "blank": b""}), chunk_bytes), range(2011, 2025)
     )
-    assert tuples(read.lines, "file_year", "cd_cvm", "ds_conta", "`new.one`", "source_kind") == [
-        (2020, "007", 'a;b "c"', None, None),
-        (2020, "007", 'a;b "c"', None, None),
-        (2020, "8", None, None, None),
-        (2021, "9", None, None, None),
-        (2021, "NaN", ' AÇÃO 5" ', "x", "y"),
+    assert tuples(read.lines, "file_year", "cd_cvm", "ds_conta", "other_columns") == [
+        (2020, "007", 'a;b "c"', None),
+        (2020, "007", 'a;b "c"', None),
+        (2020, "8", None, None),
+        (2021, "9", None, {}),
+        (2021, "NaN", ' AÇÃO 5" ', {"new.one": "x", "kind": "y"}),
     ]
     assert tuples(read.skipped.drop("folder")) == [
         ("blank", None, "corrupt_archive"),
@@ -74,6 +74,13 @@ def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes
     ]
 
 
+def test_a_file_may_have_any_number_of_unknown_columns(spark):
+    fields = {f"c{number}": str(number) for number in range(1001)}
+    text = f"CD_CVM;{';'.join(fields)}\n7;{';'.join(fields.values())}\n"
+    chunks = archives.unpack(archive_table(spark, {"wide": archive(("itr_cia_aberta_DRE_con_2020.csv", text))}))
+    assert tuples(read_statements(chunks, [2020]).lines, "cd_cvm", "other_columns") == [("7", fields)]
+
+
 def test_statement_files_need_not_be_packed(spark):
     loose = archive_table(spark, {"itr_cia_aberta_DVA_ind_2015.csv": "DENOM_CIA\nAÇÚCAR\n".encode("latin-1")})
     lines = read_statements(archives.wrap_plain_files(loose), range(2011, 2025)).lines
@@ -114,10 +121,19 @@ def test_missing_members_agree_with_the_standard_library(spark, data_dir):
     assert tuples(filings.archive_missing_members(spark, data_dir)) == sorted(expected)
 
 
-def test_the_skipped_files_name_every_corrupt_archive(spark, data_dir):
+def test_the_skipped_files_name_every_corrupt_archive_and_malformed_member(spark, data_dir):
     corrupt = sorted(name for name, members in plain_filings.unpacked(data_dir).items() if members is None)
-    skipped = filings.filings_skipped_files(spark, data_dir).where("reason = 'corrupt_archive'")
-    assert corrupt and tuples(skipped, "folder", "file_name") == corrupt
+    files = plain_filings.statement_files(data_dir)
+    malformed = sorted(member for member, (_, records) in files.items() if not plain_filings.is_sound(records))
+    skipped = filings.filings_skipped_files(spark, data_dir)
+    assert corrupt and tuples(skipped.where("reason = 'corrupt_archive'"), "folder", "file_name") == corrupt
+    assert malformed and tuples(skipped.where("reason = 'malformed_member'").drop("reason")) == malformed
+
+
+def test_the_restart_plan_covers_every_archive_and_always_redoes_the_revised_years(spark, data_dir):
+    plan = filings.archive_extract_pending(spark, data_dir).collect()
+    assert sorted((row.folder, row.file_name) for row in plan) == sorted(plain_filings.unpacked(data_dir))
+    assert all((row.reason == "recent_year") == row.file_name.endswith(("_2023.zip", "_2024.zip")) for row in plan)
 
 
 def test_consolidated_lines_agree_with_the_standard_library(spark, data_dir):

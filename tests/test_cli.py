@@ -1,8 +1,9 @@
 """The command line, on real folders."""
 
 import pyarrow.parquet as pq
+import pytest
 
-from tests.builders import archive, arrow_table, bar, report, tuples
+from tests.builders import archive, arrow_table, bar, report, tuples, write_tables
 from tickerloom.cli import main
 from tickerloom.jobs.filings import FilingsJob
 from tickerloom.jobs.indices import IndexJob
@@ -12,8 +13,7 @@ from tickerloom.sources.outputs import Output
 
 def folders(tmp_path, **tables):
     (tmp_path / "landing").mkdir()
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    write_tables(tmp_path, **tables)
     return ["--tables", str(tmp_path), "--landing", str(tmp_path / "landing"), "--output", str(tmp_path / "out")]
 
 
@@ -35,9 +35,8 @@ def test_the_filings_job(spark, tmp_path):
         archive(("itr_cia_aberta_BPA_ind_2020.csv", "CD_CVM;NOTE\n007;é\n"))
     )
     main(["filings", *options, "--as-of", "2024-06-17"])
-    assert tuples(
-        FilingsJob(spark, str(tmp_path / "out")).tickers.read(), "code", "kind", "note"
-    ) == [("ALFA3", "BPA_ind", "é")]
+    delivered = FilingsJob(spark, str(tmp_path / "out")).tickers.read()
+    assert tuples(delivered, "code", "kind", "other_columns") == [("ALFA3", "BPA_ind", '{"note":"é"}')]
 
 
 def test_the_price_job(spark, tmp_path):
@@ -45,7 +44,7 @@ def test_the_price_job(spark, tmp_path):
     pq.write_table(
         arrow_table("bars", [bar("A", 0, 1.0), bar("A", 0, 2.0, load=2)]), tmp_path / "landing" / "download.parquet"
     )
-    main(["prices", *options])
+    main(["prices", *options, "--compact"])
     assert tuples(PriceStore(spark, str(tmp_path / "out")).read(), "close_price") == [(2.0,)]
 
 
@@ -54,6 +53,16 @@ def test_queries_are_listed_and_their_results_stored(spark, tmp_path, capsys):
     assert "monthly_bars" in capsys.readouterr().out
     folders(tmp_path, bars=[bar("A", 0, 1.0), bar("A", 1, 2.0)])
     main(["query", "monthly_bars", "--tables", str(tmp_path), "--output", str(tmp_path / "out"), "--format", "csv"])
-    assert tuples(
-        Output(spark, f"{tmp_path}/out/result", file_format="csv").read(), "close_price", "n_days"
-    ) == [(2.0, 2)]
+    stored = spark.read.csv(Output(spark, f"{tmp_path}/out/result").current_snapshot(), header=True)
+    assert tuples(stored, "close_price", "n_days") == [("2.0", "2")]
+
+
+def test_settings_reach_a_query_and_unknown_ones_are_refused(spark, tmp_path):
+    folders(tmp_path, bars=[bar(symbol, number, 1.0 + number) for symbol in "ABC" for number in range(30)])
+    settings = "symbols=a,c in_universes=false look_back=10d volatility_rows=3 sharpe_rows=2 confidence=0.9".split()
+    command = ["query", "risk_summary", "--tables", str(tmp_path), "--output", f"{tmp_path}/out"]
+    main([*command, "--as-of", "2024-01-21", *[f"--set={setting}" for setting in settings]])
+    result = Output(spark, f"{tmp_path}/out/result").read()
+    assert tuples(result, "symbol", "n_days") == [("A", 7), ("C", 7)] and "var90_pct" in result.columns
+    with pytest.raises(ValueError, match="no setting colour"):
+        main([*command, "--set", "colour=red"])

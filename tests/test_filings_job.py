@@ -2,11 +2,15 @@
 
 from datetime import date
 
+import pytest
+
 from tests.builders import archive, frame, moment, tuples
-from tickerloom.jobs.filings import FilingsJob
+from tickerloom.jobs.filings import FilingsJob, export_csv
 from tickerloom.operators import filers, issuers
 from tickerloom.operators.run_state import faulty_records, item_states, latest_records
-from tickerloom.sources.ledger import Run
+from tickerloom.sources.csv_files import read_data_sets
+from tickerloom.sources.ledger import Ledger, Run
+from tickerloom.sources.statements import as_statement_lines
 
 AS_OF = date(2024, 6, 17)
 
@@ -64,7 +68,7 @@ def test_a_split_resumes_and_a_full_one_drops_stale_outputs(spark, tmp_path):
         ("NADA3.SA", "unmatched", 0),
     ]
     assert tuples(job.tickers.read(), "ticker", "matched_by", "dt_refer") == DELIVERED
-    assert len(list(tmp_path.glob("tickers/*/code=ALFA3"))) == 1
+    assert len(list(tmp_path.glob("tickers/*/*/code=ALFA3"))) == 1
 
     job.split(lines, frame(spark, "issuers", [("ALFA3.SA", "no longer")]), Run())
     assert job.tickers.read().isEmpty()
@@ -85,7 +89,7 @@ def test_a_restart_redoes_only_revised_and_failed_archives(spark, tmp_path):
         (2023, "sound"),
         (2024, "revised"),
     ]
-    assert len(list(tmp_path.glob("statements/*/kind=DRE_con/file_year=2020"))) == 1
+    assert len(list(tmp_path.glob("statements/*/*/kind=DRE_con/file_year=2020"))) == 1
     states = {
         row.item_key: (row.run_id, row.status) for row in item_states(latest_records(job.ledger.read())).collect()
     }
@@ -95,9 +99,57 @@ def test_a_restart_redoes_only_revised_and_failed_archives(spark, tmp_path):
     assert faulty_records(job.ledger.read()).isEmpty()
 
 
+def test_a_restart_equals_a_fresh_run_after_a_kind_is_withdrawn(spark, tmp_path):
+    def download(*kinds_in_2024):
+        sound, malformed = "CNPJ_CIA\n11\n", "CNPJ_CIA\n11;22\n"
+        old = archive(("itr_cia_aberta_DRE_con_2020.csv", sound), ("itr_cia_aberta_DVA_con_2020.csv", malformed))
+        new = archive(*[(f"itr_cia_aberta_{kind}_2024.csv", sound) for kind in kinds_in_2024])
+        rows = [("in", f"itr_cia_aberta_{year}.zip", moment(0), packed) for year, packed in ((2020, old), (2024, new))]
+        return frame(spark, "filing_archives", [*rows, yearly(2019, None)])
+
+    def consolidate(job, archives):
+        job.unpack(archives, Run(), AS_OF)
+        lines = tuples(job.consolidate(Run(), AS_OF), "kind", "file_year")
+        states = tuples(item_states(latest_records(job.ledger.read())), "item_key", "status", "processed_rows")
+        return lines, tuples(job.skipped_files.read(), "reason"), states
+
+    restarted, fresh = FilingsJob(spark, f"{tmp_path}/restarted"), FilingsJob(spark, f"{tmp_path}/fresh")
+    consolidate(restarted, download("DRE_con", "DVA_con"))
+    lines, skipped, _ = outcome = consolidate(restarted, download("DRE_con"))
+    assert outcome == consolidate(fresh, download("DRE_con"))
+    assert lines == [("DRE_con", 2020), ("DRE_con", 2024)] and skipped == [("corrupt_archive",), ("malformed_member",)]
+
+
+def test_what_was_stored_just_before_a_stop_is_recorded_by_the_restart(spark, tmp_path, monkeypatch):
+    job, archives = FilingsJob(spark, str(tmp_path)), frame(spark, "filing_archives", [yearly(2020, "settled")])
+    lines, issuer = frame(spark, "filing_lines", LINES[:1]), frame(spark, "issuers", ISSUERS[:1])
+
+    def stop(*_, **__):
+        raise OSError("stopped before the record")
+
+    for step in (lambda: job.unpack(archives, Run(), AS_OF), lambda: job.resume_split(lines, issuer, Run())):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Ledger, "record", stop)
+            step()
+        step()
+        step()
+    assert tuples(item_states(job.ledger.read()), "item_key", "is_done") == [
+        ("ALFA3_DRE_con", True),
+        ("in/itr_cia_aberta_2020.zip", True),
+    ]
+
+
+def test_an_export_can_be_repeated(spark, tmp_path):
+    lines = frame(spark, "filing_lines", LINES[:2])
+    export_csv(frame(spark, "filing_lines", LINES), str(tmp_path), AS_OF)
+    read_back = read_data_sets(spark, export_csv(lines, str(tmp_path), AS_OF), lines.schema)
+    assert tuples(read_back.drop("stem")) == tuples(lines)
+
+
 def test_refreshing_twice_changes_nothing_and_leaves_kept_years_alone(spark, tmp_path):
     job = FilingsJob(spark, str(tmp_path))
-    job.statements.replace(frame(spark, "filing_lines", [("DRE_con", year, "stored") for year in (2020, 2023, 2024)]))
+    stored = frame(spark, "filing_lines", [("DRE_con", year, "stored") for year in (2020, 2023, 2024)])
+    job.statements.replace(as_statement_lines(stored))
     downloaded = frame(spark, "filing_lines", [("DRE_con", year, "new") for year in (2019, 2020, 2024)])
     outcomes = job.refresh(downloaded, AS_OF)
     job.refresh(downloaded, AS_OF)
@@ -113,7 +165,7 @@ def test_refreshing_twice_changes_nothing_and_leaves_kept_years_alone(spark, tmp
         (2023, "stored"),
         (2024, "new"),
     ]
-    assert len(list(tmp_path.glob("statements/*/kind=DRE_con/file_year=2020"))) == 1
+    assert len(list(tmp_path.glob("statements/*/*/kind=DRE_con/file_year=2020"))) == 1
 
 
 def test_lines_without_a_tax_id_link_filers_too(spark):

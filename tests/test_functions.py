@@ -114,6 +114,8 @@ def test_only_one_whole_object_is_a_readable_payload(spark):
         "{},{}",
         '{"a": 1}]',
         "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1},{"end of payload": 0}',
     ]
     sound = ["{}", ' {"a": null}\n', '{"a": {"b": [1]}}']
     check(

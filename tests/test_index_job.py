@@ -11,6 +11,7 @@ from tickerloom.operators import indices
 from tickerloom.plans.indices import index_load_audit
 from tickerloom.plans.indices_sql import HOLDINGS
 from tickerloom.sources import compositions
+from tickerloom.sources.landed import list_landed
 from tickerloom.sources.ledger import Run
 
 
@@ -67,7 +68,8 @@ def test_a_restart_redoes_only_what_changed(spark, tmp_path):
         ("KEEP", "KEPT3"),
         ("NEWER", "AÇÃO3"),
     ]
-    assert len(list(tmp_path.glob("indices/*/index_code=KEEP"))) == 1
+    assert len(list(tmp_path.glob("indices/*/*/index_code=KEEP"))) == 1
+    assert tuples(job.skipped_lines.read()) == [("KEEP_2.csv", 5, "A;B;C;D;E;F;G")]
     assert tuples(job.coverage.read().where("NOT is_found"), "index_code", "n_found", "n_expected") == [("NONE", 3, 4)]
     assert tuples(job.audit_trail().where("run_id = 'second'"), "item_key", "status", "processed_rows") == [
         ("EDIT.csv", "successful", 1),
@@ -76,16 +78,32 @@ def test_a_restart_redoes_only_what_changed(spark, tmp_path):
     ]
     assert all(set(STANDARD_FIELDS) <= set(json.loads(payload)) for (payload,) in tuples(job.ledger.read(), "payload"))
 
-    (newest,) = tmp_path.glob("indices/00000002-parts/index_code=NEWER/*.csv")
+    (newest,) = tmp_path.glob("indices/snapshot=1/update=1/index_code=NEWER/*.csv")
     header, line = newest.read_text(encoding="utf-8").splitlines()
     assert header.endswith("code,asset_name,share_type,quantity,weight_pct") and line.endswith("AÇÃO3,,,,")
 
 
-def test_the_audit_trail_counts_the_holdings_of_every_report(spark, data_dir):
+def test_empty_and_unreadable_reports_are_recorded_as_failed(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, content in {"_ONE 10:30.csv": report("AAAA3"), "ONE empty": b"", "ONE lost": report("LOST3")}.items():
+        (landing / name).write_bytes(content)
+    job, files = IndexJob(spark, str(tmp_path / "out")), list_landed(spark, str(landing))
+    (landing / "ONE lost").unlink()
+    job.run(files, frame(spark, "index_list", [("ONE", 1)]), Run())
+    assert tuples(job.holdings(), "code") == [("AAAA3",)]
+    problems = {row.item_key: json.loads(row.payload)["problem"] for row in job.ledger.read().collect()}
+    assert problems == {"_ONE 10:30.csv": None, "ONE empty": "empty_file", "ONE lost": "unreadable_file"}
+
+
+def test_the_audit_trail_counts_the_holdings_of_every_report_once_however_often_it_runs(spark, data_dir, tmp_path):
     sql = f"""WITH {HOLDINGS}
         SELECT file_name AS item_key, files.index_code, files.modified_at AS input_mtime, nullif(count(line_no), 0)
             AS processed_rows,
             CASE WHEN count(line_no) = 0 THEN 'transform_exception' END AS failure_point
         FROM files LEFT JOIN holdings USING (file_name) WHERE files.index_code IS NOT NULL GROUP BY 1, 2, 3"""
     expected = connect(data_dir).sql(sql).to_arrow_table()
-    assert_same_rows(index_load_audit(spark, data_dir).select(*expected.column_names).toArrow(), expected)
+    for _ in range(2):
+        found = index_load_audit(spark, data_dir, output_dir=str(tmp_path))
+        assert_same_rows(found.select(*expected.column_names).toArrow(), expected)
+    assert IndexJob(spark, str(tmp_path)).ledger.read().count() == 2 * expected.num_rows

@@ -156,6 +156,40 @@ def test_the_one_feature_backtest_halves_the_rows_that_have_the_feature(spark, d
     assert_leaves_hold_training_shares(scored, ["symbol"])
 
 
+def test_each_year_is_scored_by_a_tree_of_the_earlier_rows_less_the_gap(spark):
+    random = np.random.default_rng(2)
+    values = random.normal(size=(120, 1))
+    labels = (values[:, 0] + random.normal(size=120) > 0).astype(int)
+    rows = [("A", day(at - 80), None if at == 78 else values[at, 0], int(labels[at])) for at in range(120)]
+    table = frame(spark, "symbol string, trade_date date, feature double, label int", rows)
+    scored = trees.walk_forward_trees(table, ["feature"], gap=5, max_depth=2)
+    assert column(scored, "n_train") == [0] * 79 + [75] * 40
+    expected = brute_force_shares(values[:75], labels[:75], values[80:], 2)
+    assert column(scored, "prob_rise") == pytest.approx([*[None] * 79, *expected])
+
+
+def test_the_walk_forward_backtest_counts_its_training_rows_and_reports_per_year(spark, data_dir, tmp_path):
+    found = volatility.volatility_walk_forward(spark, data_dir, output_dir=str(tmp_path)).toPandas().sort_values(KEY)
+    sql = f"""SELECT symbol, trade_date, feature, label
+        FROM ({VOLUME_WEIGHTED_VOL_CHANGE}) JOIN ({VOLATILITY_TARGET}) USING (symbol, trade_date) ORDER BY 1, 2"""
+    expected, n_reported = [], 0
+    for _, bars in connect(data_dir).sql(sql).df().groupby("symbol"):
+        for year, n_rows in bars.groupby(bars.trade_date.dt.year).feature.count().items():
+            n_train = len(bars[bars.trade_date.dt.year < year][:-21].dropna())
+            expected += [n_train] * n_rows
+            n_reported += bool(n_train and n_rows)
+    assert found.n_train.tolist() == expected and found.prob_rise.isna().equals(found.n_train == 0)
+    assert spark.read.parquet(f"{tmp_path}/reports/quality").count() == n_reported > 0
+
+
+def test_model_quality_counts_the_predictions_of_each_half(spark, data_dir, tmp_path):
+    quality = volatility.volatility_model_quality(spark, data_dir, output_dir=str(tmp_path))
+    scored = spark.read.parquet(f"{tmp_path}/predictions").toPandas().dropna(subset="prediction")
+    cells = (2 * scored.label + scored.prediction).astype(int).groupby([scored.symbol, scored.split_name])
+    expected = [(*half, *np.bincount(cell, minlength=4)) for half, cell in cells]
+    assert tuples(quality, "symbol", "split_name", "tn", "fp", "fn", "tp") == expected
+
+
 def test_deployment_shares_no_window_with_the_training_period(spark, data_dir, tmp_path):
     scored = volatility.volatility_out_of_time(spark, data_dir, output_dir=str(tmp_path)).toPandas().sort_values(KEY)
     connection = connect(data_dir)

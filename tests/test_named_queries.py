@@ -20,6 +20,20 @@ def _sql_forms() -> dict[str, str]:
 
 SQL_FORMS = _sql_forms()
 
+# Queries whose plans depend on the size of the data.
+SIZE_DEPENDENT = [
+    "risk_summary",
+    "drawdown_screen",
+    "group_trend_screen",
+    "group_capm",
+    "markets_rebased_monthly",
+    "markets_trend_distance",
+    "dollar_trend_deviation",
+    "index_composition_resume",
+    "index_membership_history",
+    "filings_split_by_ticker",
+]
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
@@ -29,12 +43,20 @@ def results(request, spark, data_dir):
         result = named_queries()[name](spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    own = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in own]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
+def test_queries_agree_with_their_sql_when_nothing_counts_as_small(spark, data_dir, as_if_large):
+    with ThreadPoolExecutor(4) as pool:
+        found = pool.map(lambda name: named_queries()[name](spark, data_dir).toArrow(), SIZE_DEPENDENT)
+        for name, rows in zip(SIZE_DEPENDENT, found):
+            assert_same_rows(rows, connect(data_dir).sql(SQL_FORMS[name]).to_arrow_table())
+
+
 @pytest.mark.parametrize("name", SQL_FORMS)
 def test_query_agrees_with_its_sql_and_pairs_nothing_up(results, data_dir, name):
     expected = connect(data_dir).sql(SQL_FORMS[name]).to_arrow_table()

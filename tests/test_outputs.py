@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, moment, tuples
 from tickerloom.sources import csv_files
-from tickerloom.sources.landed import only_files, read_landed
-from tickerloom.sources.outputs import Output
+from tickerloom.sources.landed import list_landed, read_landed, with_content
+from tickerloom.sources.outputs import KeyedTable, Output
 
 PAIRS = "part string, value int"
 
@@ -35,42 +35,57 @@ AWKWARD = [
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_partitions_are_replaced_one_by_one_or_all_together(spark, tmp_path, file_format):
-    output = Output(spark, str(tmp_path), ["part"], file_format)
+    output = Output(spark, str(tmp_path), PAIRS, ["part"], file_format)
     output.replace(frame(spark, PAIRS, [("007", 1), ("a/b: 50%", 2), ("c", 3)]))
     output.replace_partitions(frame(spark, PAIRS, [("c", 4), ("c", 4), ("d", 5)]))
     output.replace_partitions(frame(spark, PAIRS, []))
     assert tuples(output.read()) == [("007", 1), ("a/b: 50%", 2), ("c", 4), ("c", 4), ("d", 5)]
-    assert tuples(output.partitions()) == [("007",), ("a/b: 50%",), ("c",), ("d",)]
-    assert output.superseded() == []
+    assert tuples(output.partitions()) == [("007", 0), ("a/b: 50%", 0), ("c", 1), ("d", 1)]
 
     output.replace(frame(spark, PAIRS, []))
-    assert tuples(output.read()) == [] and len(output.superseded()) == 3
+    assert tuples(output.read()) == tuples(output.partitions()) == []
+    assert output.current_snapshot() == f"{tmp_path}/snapshot=2"
 
 
 def test_a_stopped_write_leaves_the_earlier_content_in_force(spark, tmp_path):
-    output = Output(spark, str(tmp_path), ["part"])
     with pytest.raises(FileNotFoundError):
-        output.read()
+        Output(spark, str(tmp_path)).read()
+    output = Output(spark, str(tmp_path), PAIRS, ["part"])
+    assert tuples(output.read()) == []
     output.replace(frame(spark, PAIRS, [("a", 1)]))
-    frame(spark, PAIRS, [("a", 99)]).write.partitionBy("part").parquet(f"{tmp_path}/00000002-whole")
+    for unfinished in ("snapshot=1/update=1", "snapshot=2/update=0"):
+        frame(spark, "value int", [(99,)]).write.parquet(f"{tmp_path}/{unfinished}/part=a")
     assert tuples(output.read()) == [("a", 1)]
     output.replace_partitions(frame(spark, PAIRS, [("b", 2)]))
     assert tuples(output.read()) == [("a", 1), ("b", 2)]
 
 
+def test_a_keyed_table_takes_new_and_newer_rows_only(spark, tmp_path):
+    schema = "key string, revision int, value int"
+    table = KeyedTable(Output(spark, str(tmp_path), schema), ["key"], F.col("revision"))
+    table.merge(frame(spark, schema, [("quiet", 1, 1), ("revised", 1, 1), ("ahead", 5, 1)]))
+    table.merge(frame(spark, schema, [("revised", 2, 2), ("revised", 3, None), ("ahead", 4, 2), ("new", 1, 2)] * 2))
+    current = [("ahead", 5, 1), ("new", 1, 2), ("quiet", 1, 1), ("revised", 3, None)]
+    assert tuples(table.read()) == current
+    assert tuples(table.read(among=frame(spark, "key string", [("ahead",)]))) == current[:1]
+    table.compact()
+    assert tuples(spark.read.parquet(table.output.current_snapshot()).drop("update")) == current
+
+
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(' \t\r\n",;\\#é0', max_size=6), min_size=100, max_size=100))
 def test_csv_round_trip_changes_only_empty_text(spark, tmp_path_factory, generated):
-    folder, values = str(tmp_path_factory.mktemp("csv") / "sets"), [*AWKWARD, *generated, "", None]
+    path, values = str(tmp_path_factory.mktemp("csv") / "sets"), [*AWKWARD, *generated, "", None]
     rows = [("set 1+1%", first, second) for first, second in zip(values, reversed(values))] + [("nulls", None, None)]
-    csv_files.write_data_sets(frame(spark, "stem string, a string, b string", rows), folder)
+    export = Output(spark, path, partition_by=["stem"], file_format="csv")
+    folder = export.replace(csv_files.for_other_tools(frame(spark, "stem string, a string, b string", rows)))
     expected = frame(spark, "stem string, a string, b string", [[value or None for value in row] for row in rows])
     assert tuples(csv_files.read_data_sets(spark, folder, "a string, b string")) == tuples(expected)
 
 
 def test_a_csv_output_keeps_every_value_and_tells_empty_text_from_null(spark, tmp_path):
     values = frame(spark, "a string, b string", [(value, value) for value in [*AWKWARD, "", None]])
-    output = Output(spark, str(tmp_path), file_format="csv")
+    output = Output(spark, str(tmp_path), "a string, b string", file_format="csv")
     output.replace(values)
     assert tuples(output.read()) == tuples(values)
 
@@ -81,15 +96,16 @@ def test_single_files_are_data_sets_too_and_other_files_are_ignored(spark, tmp_p
     assert tuples(csv_files.read_data_sets(spark, str(tmp_path), "a string")) == [("my set", "AÇÃO")]
 
 
-def test_a_landing_folder_lists_empty_and_nested_files(spark, tmp_path):
+def test_a_landing_folder_gives_every_file_whatever_its_name_size_or_depth(spark, tmp_path):
     root = tmp_path / "drop zone"
     (root / "a" / "b").mkdir(parents=True)
-    for name, content in {"full (1)+%20.csv": b"x", "a/b/empty file.csv": b"", "a/b/deep.zip": b"y"}.items():
+    awkward = dict.fromkeys([".X.csv", "X 10:30.csv", "_X.csv", "full (1)+%20.csv", "not packed.gz"], b"x")
+    for name, content in {**awkward, "a/b/empty file.csv": b"", "a/b/deep.zip": b"y"}.items():
         (root / name).write_bytes(content)
         os.utime(root / name, (moment(3).timestamp(),) * 2)
     files = read_landed(spark, str(root))
     assert tuples(files, "folder", "file_name", "file_bytes") == [
-        ("", "full (1)+%20.csv", b"x"),
+        *[("", name, content) for name, content in awkward.items()],
         ("a/b", "deep.zip", b"y"),
         ("a/b", "empty file.csv", b""),
     ]
@@ -97,9 +113,9 @@ def test_a_landing_folder_lists_empty_and_nested_files(spark, tmp_path):
     assert tuples(read_landed(spark, str(root), "*.zip"), "file_name") == [("deep.zip",)]
 
 
-def test_unwanted_landed_files_are_not_opened(spark, tmp_path):
-    for name in ("wanted", "other"):
+def test_a_listed_file_that_cannot_be_read_has_no_bytes_and_stops_no_other(spark, tmp_path):
+    for name in ("sound", "vanishing"):
         (tmp_path / name).write_bytes(b"x")
-    files = read_landed(spark, str(tmp_path))
-    (tmp_path / "other").unlink()
-    assert tuples(only_files(files, frame(spark, "file_name string", [("wanted",)])), "file_bytes") == [(b"x",)]
+    files = list_landed(spark, str(tmp_path))
+    (tmp_path / "vanishing").unlink()
+    assert tuples(with_content(files), "file_name", "file_bytes") == [("sound", b"x"), ("vanishing", None)]

@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import bar, day, frame, tuples
@@ -50,8 +51,8 @@ def test_monthly_bars_skip_missing_values(spark):
     ]
 
 
-def test_the_store_merges_in_any_order_and_rewrites_only_touched_years(spark, tmp_path):
-    store = PriceStore(spark, str(tmp_path), buckets=1)
+def test_the_store_merges_in_any_order_and_writes_only_the_bars_of_the_batch(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path))
     assert store.read().isEmpty()
     store.merge(frame(spark, "bars", [bar("A", -1, 9.0), bar("A", 0, 10.0, load=2), bar("A", 1, 11.0, load=2)]))
     before = store.read()
@@ -67,6 +68,7 @@ def test_the_store_merges_in_any_order_and_rewrites_only_touched_years(spark, tm
         (day(1), None, "updated"),
         (day(2), 12.0, "inserted"),
     ]
-    assert len(list(tmp_path.glob("*/trade_year=2023"))) == 1
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        PriceStore(spark, str(tmp_path), buckets=4).merge(later)
+    files = set(tmp_path.rglob("*.parquet"))
+    store.merge(frame(spark, "bars", [bar("A", 3, 13.0)]))
+    (added,) = set(tmp_path.rglob("*.parquet")) ^ files
+    assert added.parent.name == "month_start=2024-01-01" and pq.read_metadata(added).num_rows == 1

@@ -1,6 +1,7 @@
 """The paths meant for large and skewed data, and the shape of the main plans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,7 +15,6 @@ from tickerloom.operators.indicators import with_return
 from tickerloom.operators.joins import skew_join
 from tickerloom.operators.panels import member_rows
 from tickerloom.operators.ranking import rank_by
-from tickerloom.operators.revisions import upsert
 from tickerloom.plans import inputs, prices, risk, volatility
 
 
@@ -60,14 +60,6 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2500
 
 
-def test_a_large_store_takes_new_and_newer_rows_only(spark, as_if_large):
-    schema = "key string, revision int, value int"
-    stored = frame(spark, schema, [("quiet", 1, 1), ("revised", 1, 1), ("ahead", 5, 1)])
-    updates = frame(spark, schema, [("revised", 2, 2), ("revised", 3, None), ("ahead", 4, 2), ("new", 1, 2)] * 2)
-    merged = upsert(stored, updates, ["key"], "revision")
-    assert tuples(merged) == [("ahead", 5, 1), ("new", 1, 2), ("quiet", 1, 1), ("revised", 3, None)]
-
-
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = np.random.default_rng(0).permutation(60).tolist()
     links = [*zip(chain, chain[1:]), *[(150, leaf) for leaf in range(100, 200)], (7, 7), (300, 300), (301, None)]
@@ -99,6 +91,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in runtime.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    outer = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inner, *_) = runtime.materialize(outer).inputFiles()
+        assert Path(inner.removeprefix("file:")).exists()
+    assert not Path(inner.removeprefix("file:")).exists() and outer.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         chosen = [None]

@@ -1,12 +1,14 @@
 """Streams that restart after every delivery, and once in the middle of a batch."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, bar, day, frame, moment, report, tuples
+from tickerloom.runtime import shared_folder
 from tickerloom.sources.tables import stream_table
 from tickerloom.streaming.filings import TickerTotalsStream
 from tickerloom.streaming.indices import CompositionStream
@@ -25,8 +27,8 @@ def deliver(spark, tmp_path, monkeypatch):
         if stop_once:
             apply = job.apply
 
-            def apply_and_stop(batch):
-                apply(batch)
+            def apply_and_stop(batch, batch_no):
+                apply(batch, batch_no)
                 raise OSError("stopped before the commit")
 
             with monkeypatch.context() as patch, pytest.raises(
@@ -61,6 +63,22 @@ def test_late_bars_take_their_place_and_a_correction_lowers_the_peak(spark, tmp_
     ]
 
 
+def test_batches_renew_only_their_own_symbols_and_leave_no_scratch_data_or_longer_plan(spark, tmp_path, deliver):
+    def footprint():
+        plan = job.read()._jdf.queryExecution().optimizedPlan().toString()
+        return len(plan.splitlines()), set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+
+    job = RiskMonitor(spark, str(tmp_path / "job"))
+    deliver(job, "bars", [bar("BUSY", 0, 1.0), bar("QUIET", 0, 1.0)])
+    before = footprint()
+    for number in range(1, 21):
+        pq.write_table(arrow_table("bars", [bar("BUSY", number, 1.0)]), tmp_path / "inbox" / f"{number}.parquet")
+    job.catch_up(stream_table(spark, str(tmp_path / "inbox"), "bars", files_per_batch=1))
+    assert tuples(job.figures.output.read().groupBy("symbol").count()) == [("BUSY", 21), ("QUIET", 1)]
+    assert tuples(job.read(), "symbol", "n_days") == [("BUSY", 21), ("QUIET", 1)]
+    assert footprint() == before
+
+
 def test_an_older_report_that_arrives_late_replaces_nothing(spark, tmp_path, deliver):
     job = CompositionStream(spark, str(tmp_path / "job"), frame(spark, "index_list", [("ONE", 1), ("TWO", 2)]))
     deliver(

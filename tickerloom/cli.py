@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tickerloom.jobs.filings import FilingsJob
 from tickerloom.jobs.indices import IndexJob
 from tickerloom.jobs.prices import PriceStore
-from tickerloom.plans.catalog import named_queries
-from tickerloom.runtime import build_session
-from tickerloom.sources.landed import read_landed, stream_landed
+from tickerloom.plans.catalog import named_queries, query_arguments, query_settings
+from tickerloom.runtime import build_session, scratch_scope
+from tickerloom.sources.landed import list_landed, stream_landed
 from tickerloom.sources.ledger import Run
-from tickerloom.sources.outputs import DEFAULT_BUCKETS, Output
+from tickerloom.sources.outputs import Output
 from tickerloom.sources.tables import read_table, stream_table
 from tickerloom.streaming.filings import TickerTotalsStream
 from tickerloom.streaming.indices import CompositionStream
@@ -35,28 +35,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+            settings = ", ".join(query_settings(query))
+            print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}" + (settings and f" [{settings}]"))
         return
     run = Run(options.env, options.run_id) if options.run_id else Run(options.env)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickerloom").setLevel(logging.INFO)
     log.info("Starting %s, run %s in %s", options.command, run.run_id, run.environment)
-    options.action(build_session(f"tickerloom {options.command} {run.run_id}"), options, run)
+    spark = build_session(f"tickerloom {options.command} {run.run_id}")
+    with scratch_scope(spark):
+        options.action(spark, options, run)
     log.info("Finished %s, run %s", options.command, run.run_id)
 
 
 def _run_indices(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
-    reports = read_landed(spark, options.landing).where(F.col("folder") == "")
+    reports = list_landed(spark, options.landing).where(F.col("folder") == "")
     IndexJob(spark, options.output).run(reports, read_table(spark, options.tables, "index_list"), run)
 
 
 def _run_filings(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
-    archives, issuers = read_landed(spark, options.landing, "*.zip"), read_table(spark, options.tables, "issuers")
+    archives, issuers = list_landed(spark, options.landing, "*.zip"), read_table(spark, options.tables, "issuers")
     FilingsJob(spark, options.output).run(archives, issuers, run, options.as_of, options.keep_existing)
 
 
 def _run_prices(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
-    PriceStore(spark, options.output, options.buckets).merge(spark.read.parquet(options.landing))
+    store = PriceStore(spark, options.output)
+    store.merge(spark.read.parquet(options.landing))
+    if options.compact:
+        store.table.compact()
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
@@ -65,13 +71,13 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace, run: Run) -> N
         job = CompositionStream(spark, root, read_table(spark, options.tables, "index_list"))
         stream = stream_landed(spark, landing, batch)
     elif options.name == "filings":
-        job = TickerTotalsStream(spark, root, read_table(spark, options.tables, "issuers"), options.buckets)
-        stream = stream_table(spark, landing, "filing_lines", batch)
+        job = TickerTotalsStream(spark, root, read_table(spark, options.tables, "issuers"))
+        stream = stream_table(spark, landing, "filing_lines", batch, options.state_partitions)
     elif options.name == "run-state":
-        job = RunStateStream(spark, root, options.buckets)
+        job = RunStateStream(spark, root)
         stream = stream_table(spark, landing, "run_records", batch)
     else:
-        job = _BAR_STREAMS[options.name](spark, root, options.buckets)
+        job = _BAR_STREAMS[options.name](spark, root)
         stream = stream_table(spark, landing, "bars", batch)
     job.start(stream, options.every).awaitTermination()
 
@@ -84,11 +90,12 @@ def _run_query(spark: SparkSession, options: argparse.Namespace, run: Run) -> No
         "run_id": run.run_id,
         "output_dir": options.output and f"{options.output}/{run.run_id}",
     }
-    accepted = inspect.signature(query).parameters
-    settings = {name: value for name, value in offered.items() if value and name in accepted}
-    result = query(spark, options.tables, **settings)
+    settings = {name: str(value) for name, value in offered.items() if value and name in query_settings(query)}
+    chosen = dict(setting.partition("=")[::2] for setting in options.settings)
+    result = query(spark, options.tables, **query_arguments(query, settings | chosen))
     if options.output:
-        Output(spark, f"{options.output}/result", file_format=options.format).replace(result)
+        folder = Output(spark, f"{options.output}/result", file_format=options.format).replace(result)
+        log.info("The result is in %s", folder)
     else:
         result.show(truncate=False)
 
@@ -115,21 +122,21 @@ def _parser() -> argparse.ArgumentParser:
     filings.add_argument("--keep-existing", action="store_true", help="write only the missing ticker outputs")
 
     prices = command("prices", _run_prices, "merge downloaded bars into the price store", "Parquet files of bars")
+    prices.add_argument("--compact", action="store_true", help="then start a snapshot without the superseded bars")
 
     stream = command("stream", _run_stream, "keep a table current as files arrive", "the stream's files")
     stream.add_argument("name", choices=[*_BAR_STREAMS, "indices", "filings", "run-state"])
     stream.add_argument("--every", help="batch interval, such as '1 minute' (default: stop once caught up)")
     stream.add_argument("--files-per-batch", type=int, help="most files to take into one batch")
-
-    for bucketed in (prices, stream):
-        bucketed.add_argument(
-            "--buckets", type=int, default=DEFAULT_BUCKETS, help="hash partitions of the stored table"
-        )
+    stream.add_argument("--state-partitions", type=int, help="of the filings stream, fixed when it first starts")
 
     query = command("query", _run_query, "show a named query's first rows, or store its result")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--as-of", type=date.fromisoformat, help="the day to take as today")
+    query.add_argument(
+        "--set", dest="settings", action="append", default=[], metavar="NAME=VALUE", help="a setting that list shows"
+    )
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
-    commands.add_parser("list", help="list the named queries")
+    commands.add_parser("list", help="list the named queries and their settings")
     return parser

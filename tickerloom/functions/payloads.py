@@ -19,18 +19,23 @@ KNOWN_STATUSES = (
 )
 FAILED_STATUSES = ("failed", "no_file_detected", "driver_error")
 
-_END_MARK = "end of payload"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(payload: Column | str) -> Column:
     """The top-level fields as a map to variants; null unless the text is one whole JSON object.
 
     Spark's parsers ignore whatever follows the first value. The payload is therefore read as the
-    first item of a list, and counts only if the mark put behind it is the second.
+    first item of a list, and counts only if the mark put behind it is the second and last. A payload
+    cannot forge that mark, which holds its own digest.
     """
-    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":0}}]'))
-    items = F.from_json(listed, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    return once(items, lambda parsed: F.when(F.map_contains_key(F.get(parsed, 1), _END_MARK), F.get(parsed, 0)))
+    mark = F.md5(payload)
+    listed = F.concat(F.lit("["), payload, F.lit(',{"'), mark, F.lit('":0}]'))
+
+    def first_of_two(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.map_contains_key(F.get(items, 1), mark), F.get(items, 0))
+
+    return once(F.from_json(listed, "array<map<string,variant>>", _STRICT_JSON), first_of_two)
 
 
 def text_field(fields: Column, name: str) -> Column:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.payloads import text_field, whole_number_field
 from tickerloom.operators import indices
 from tickerloom.operators.restarts import index_output_name, pending_reports
-from tickerloom.operators.run_state import of_step, with_fields
 from tickerloom.runtime import materialize
 from tickerloom.sources import compositions
-from tickerloom.sources.landed import only_files
+from tickerloom.sources.landed import with_content
 from tickerloom.sources.ledger import Ledger, Run
 from tickerloom.sources.outputs import Output
 
@@ -24,6 +23,7 @@ COMPOSITION_SCHEMA = (
     "share_type string, quantity bigint, weight_pct decimal(9,3)"
 )
 
+_SKIPPED_SCHEMA = "file_name string, line_no int, line string"
 _STEP = ("processed", "transform_1")
 _SOURCE = ["index_code", "file_name", "modified_at"]
 
@@ -31,12 +31,14 @@ _SOURCE = ["index_code", "file_name", "modified_at"]
 class IndexJob:
     """The outputs of the index job under one folder, and the steps that fill them.
 
-    Frames with one row per index are bounded by ``indices.MAX_INDICES`` and may be broadcast.
+    The reports come as a table with their bytes, or as a listing of which only some are opened.
+    Frames with one row per index are bounded by ``max_indices`` and may be broadcast.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.output = Output(spark, f"{root}/indices", ["index_code"], "csv")
-        self.skipped_lines = Output(spark, f"{root}/reports/skipped_index_lines")
+    def __init__(self, spark: SparkSession, root: str, max_indices: int = indices.MAX_INDICES):
+        self.max_indices = max_indices
+        self.output = Output(spark, f"{root}/indices", COMPOSITION_SCHEMA, ["index_code"], "csv")
+        self.skipped_lines = Output(spark, f"{root}/reports/skipped_index_lines", _SKIPPED_SCHEMA)
         self.coverage = Output(spark, f"{root}/reports/index_coverage")
         self.ledger = Ledger(spark, f"{root}/ledger", job="indices", source="exchange")
 
@@ -46,10 +48,10 @@ class IndexJob:
         Reports that the ledger shows as done are not examined again, and an index whose source
         is unchanged is not rewritten. Records follow the outputs, so a stopped run loses nothing.
         """
-        tagged = indices.tag_files(files, indices.index_codes(index_list))
-        stored = self.sources()
+        tagged = self._tag(files, index_list)
+        stored = materialize(self.sources()) if self.output.exists() else self.sources()
         plan = materialize(pending_reports(tagged, self.ledger.read(), stored))
-        inspected = materialize(only_files(_inspect(tagged), plan.where("is_pending").select("file_name")))
+        inspected = materialize(_inspect(tagged.join(plan.where("is_pending"), "file_name", "left_semi")))
 
         done = plan.where(~F.col("is_pending")).select(*_SOURCE, "is_pending")
         sound = inspected.where(F.col("n_holdings") > 0).select(*_SOURCE, F.lit(True).alias("is_pending"))
@@ -58,20 +60,22 @@ class IndexJob:
             .join(F.broadcast(stored.select("file_name", F.lit(True).alias("is_stored"))), "file_name", "left")
             .where(F.col("is_pending") | F.isnull("is_stored"))
         )
-        self.publish(only_files(tagged, changed.select("file_name")))
+        self.publish(with_content(tagged.join(F.broadcast(changed.select("file_name")), "file_name", "left_semi")))
 
-        self.skipped_lines.replace(inspected.select("file_name", F.inline("skipped_lines")))
+        still_skipped = self.skipped_lines.read().join(done, "file_name", "left_semi")
+        self.skipped_lines.replace(inspected.select("file_name", F.inline("skipped_lines")).union(still_skipped))
         self._record(inspected, run)
-        sources = self.sources()
+        sources = materialize(self.sources())
         self._check_coverage(index_list, sources)
         return sources
 
     def audit(self, files: DataFrame, index_list: DataFrame, run: Run) -> None:
         """Record the outcome and row count of every report, without touching the outputs."""
-        self._record(_inspect(indices.tag_files(files, indices.index_codes(index_list))), run)
+        self._record(_inspect(self._tag(files, index_list)), run)
 
     def read_all(self, files: DataFrame) -> DataFrame:
         """The holdings of every report, current or not. The lines skipped go to ``skipped_lines``."""
+        files = with_content(files)
         self.skipped_lines.replace(files.select("file_name", F.inline(compositions.skipped_lines())))
         return compositions.holdings(files)
 
@@ -81,16 +85,16 @@ class IndexJob:
 
     def holdings(self) -> DataFrame:
         """The stored holdings of all indices."""
-        return self.output.read(COMPOSITION_SCHEMA).drop("modified_at")
+        return self.output.read().drop("modified_at")
 
     def sources(self) -> DataFrame:
         """Per stored index: the file that its output came from, and the output's ``n_rows``."""
-        return self.output.read(COMPOSITION_SCHEMA).groupBy(*_SOURCE).agg(F.count("*").alias("n_rows"))
+        return self.output.read().groupBy(*_SOURCE).agg(F.count("*").alias("n_rows"))
 
     def audit_trail(self) -> DataFrame:
-        """The ledger's records of examined reports, with their payloads as columns."""
+        """The latest record of every examined report, with its payload as columns."""
         fields = F.col("fields")
-        return with_fields(of_step(self.ledger.read(), self.ledger.job, *_STEP)).select(
+        return self.ledger.latest(*_STEP).select(
             "item_key",
             "job",
             "stage",
@@ -104,8 +108,11 @@ class IndexJob:
             text_field(fields, "host").alias("host"),
         )
 
+    def _tag(self, files: DataFrame, index_list: DataFrame) -> DataFrame:
+        return indices.tag_files(files, indices.index_codes(index_list, self.max_indices)).dropna(subset="index_code")
+
     def _record(self, inspected: DataFrame, run: Run) -> None:
-        failed = F.col("n_holdings") == 0
+        failed, size = F.col("n_holdings") == 0, F.col("size_bytes")
         self.ledger.record(
             inspected,
             run,
@@ -118,7 +125,7 @@ class IndexJob:
             output_file=index_output_name(),
             processed_rows=F.when(~failed, F.col("n_holdings")),
             skipped_lines=F.size("skipped_lines"),
-            problem=F.when(F.col("size_bytes") == 0, "empty_file").when(failed, "no_holdings"),
+            problem=F.when(size.isNull(), "unreadable_file").when(size == 0, "empty_file").when(failed, "no_holdings"),
         )
 
     def _check_coverage(self, index_list: DataFrame, sources: DataFrame) -> None:
@@ -142,8 +149,8 @@ def source_changes(index_list: DataFrame, before: DataFrame, after: DataFrame) -
 
 
 def _inspect(tagged: DataFrame) -> DataFrame:
-    """What each report of an index holds, without its bytes."""
-    return tagged.dropna(subset="index_code").select(
+    """What each report holds, without its bytes. One that cannot be read has no size."""
+    return with_content(tagged).select(
         *_SOURCE,
         F.octet_length("file_bytes").alias("size_bytes"),
         compositions.holding_count().alias("n_holdings"),

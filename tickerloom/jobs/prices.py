@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.bars import BAR_KEY, without_nan_prices
-from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
+from tickerloom.sources.outputs import KeyedTable, Output
 from tickerloom.sources.tables import SCHEMAS
 
 
 class PriceStore:
-    """Bars partitioned by ``trade_year`` and by a hash of the symbol.
+    """Bars partitioned by month. A download adds its own bars and neither reads nor rewrites any others."""
 
-    A download rewrites only the buckets of its symbols in the years that it covers. Choose
-    ``buckets`` once, so that a partition stays around a gigabyte.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.buckets = Buckets(buckets, ["symbol"])
-        self.output = Output(spark, path, ["trade_year", self.buckets.column])
+    def __init__(self, spark: SparkSession, path: str):
+        output = Output(spark, path, f"{SCHEMAS['bars']}, month_start date", ["month_start"])
+        self.table = KeyedTable(output, BAR_KEY, newer_by=F.col("load_id"))
 
     def merge(self, landed: DataFrame) -> None:
         """Merge downloads in. A higher ``load_id`` replaces a bar whole, even with nulls.
 
         Loads may come in any order or twice, and a merge that was stopped can simply be run again.
         """
-        bars = self.buckets.add(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")))
-        self.output.merge(bars, BAR_KEY, newer_by=F.col("load_id"))
+        self.table.merge(with_month(without_nan_prices(landed)))
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current bars; with ``among``, only those of its ``symbol`` and, if it has one, its ``month_start``."""
+        bars = self.table.read(among)
+        if among is not None and "month_start" in among.columns:
+            bars = bars.where(F.col("month_start").isin(among.agg(F.collect_set("month_start")).first()[0]))
+        return bars.drop("month_start")
+
 
-    def read(self) -> DataFrame:
-        """The current bars."""
-        return self.output.read(if_absent=SCHEMAS["bars"]).drop(*self.output.partition_by)
+def with_month(bars: DataFrame) -> DataFrame:
+    """Add ``month_start``, the first day of each bar's month."""
+    return bars.withColumn("month_start", F.trunc("trade_date", "month"))
 
 
 def with_merge_outcome(after: DataFrame, before: DataFrame) -> DataFrame:

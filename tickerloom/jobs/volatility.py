@@ -30,10 +30,11 @@ class FeatureSet:
         table = features.with_target(self.add(features.with_deviation(prices)))
         return table.select("symbol", "trade_date", "sd", *self.names, "label", "target_date")
 
-    def split_rows(self, prices: DataFrame) -> DataFrame:
-        """The labelled bars, each in the training or the test half of its symbol."""
+    def split_rows(self, prices: DataFrame, gap: int = 0) -> DataFrame:
+        """The labelled bars, each in the training or the test half of its symbol, less a gap between the two."""
         usable = self.rows(prices).dropna(subset=["label", *self.names] if self.required else ["label"])
-        return features.temporal_split(usable).select("symbol", "trade_date", "split_name", *self.names, "label")
+        halves = features.temporal_split(usable, gap=gap)
+        return halves.select("symbol", "trade_date", "split_name", *self.names, "label")
 
 
 ONE_FEATURE = FeatureSet(("feature",), features.with_volume_weighted_change, required=True)
@@ -45,10 +46,13 @@ def _training_half(rows: DataFrame) -> DataFrame:
 
 
 class VolatilityStudy:
-    """Trains and evaluates a model, and keeps predictions, reports and deployed trees under one folder."""
+    """Trains and evaluates a model, and keeps predictions, reports and deployed trees under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, inputs: FeatureSet):
-        self.inputs = inputs
+    The last ``gap`` bars before a test period are not trained on, because their labels look into it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, inputs: FeatureSet, gap: int = 0):
+        self.inputs, self.gap = inputs, gap
         self.trees = Output(spark, f"{root}/trees")
         self.predictions = Output(spark, f"{root}/predictions")
         self.quality = Output(spark, f"{root}/reports/quality")
@@ -56,22 +60,28 @@ class VolatilityStudy:
 
     def backtest(self, prices: DataFrame) -> DataFrame:
         """Grow each symbol's tree on its first half, and score and evaluate both halves."""
-        scored = trees.backtest_symbol_trees(self.inputs.split_rows(prices), self.inputs.names)
+        scored = trees.backtest_symbol_trees(self.inputs.split_rows(prices, self.gap), self.inputs.names)
         return self._publish(scored, ["symbol", "split_name"])
 
     def backtest_pooled(self, prices: DataFrame) -> DataFrame:
         """Grow one tree on the first halves of all symbols, and score and evaluate both halves."""
-        rows = materialize(self.inputs.split_rows(prices))
+        rows = materialize(self.inputs.split_rows(prices, self.gap))
         tree = trees.fit_pooled_tree(_training_half(rows), self.inputs.names)
         return self._publish(tree.score(rows), ["split_name"])
 
+    def walk_forward(self, prices: DataFrame) -> DataFrame:
+        """Grow each symbol's tree anew for every year, and score and evaluate that year."""
+        rows = self.inputs.rows(prices).drop("sd", "target_date")
+        scored = trees.walk_forward_trees(rows, self.inputs.names, self.gap)
+        return self._publish(scored.withColumn("trade_year", F.year("trade_date")), ["symbol", "trade_year"])
+
     def deploy(self, prices: DataFrame, cutoff: date) -> DataFrame:
         """Train as a backtest of the bars before ``cutoff`` would, then score every later bar.
 
         The two periods share no window, so nothing from after the cutoff reaches a tree. The last
         bars are scored although their outcome is still unknown.
         """
-        past = self.inputs.split_rows(in_period(prices, end=cutoff))
+        past = self.inputs.split_rows(in_period(prices, end=cutoff), self.gap)
         self.trees.replace(trees.fit_symbol_trees(_training_half(past), self.inputs.names))
         return self.score(in_period(prices, start=cutoff))
 

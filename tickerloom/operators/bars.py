@@ -88,17 +88,11 @@ def whole_bar_prices(landed: DataFrame, field: str = "adj_close") -> DataFrame:
     return price_series(landed.withColumn(field, F.when(is_whole, F.col(field))), field)
 
 
-def monthly_bars(bars: DataFrame, keep: Sequence[str] = (), empty_months: bool = False) -> DataFrame:
-    """Roll current bars with a positive close up to calendar months, dated at their first day.
-
-    ``keep`` names columns that are the same throughout a symbol's month. With ``empty_months``, a
-    month that has bars but no usable one gets a row too, with ``n_days`` 0.
-    """
-    usable = is_positive("close_price")
-    blanked = {name: F.when(usable, F.col(name)) for name in (*PRICE_FIELDS, "volume")}
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """Roll current bars with a positive close up to calendar months, dated at their first day."""
     return (
-        (bars.withColumns(blanked) if empty_months else bars.where(usable))
-        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"), *keep)
+        bars.where(is_positive("close_price"))
+        .groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
         .agg(
             DAILY.earliest("open_price").alias("open_price"),
             F.max("high_price").alias("high_price"),

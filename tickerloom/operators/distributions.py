@@ -34,6 +34,18 @@ def percent_below(column: str, bound: Column) -> Column:
     return 100 * F.count_if(F.col(column) < bound) / F.count("*")
 
 
+def _bin_no(value: Column, low: Column, span: Column, bins: Column) -> Column:
+    return F.least(bins, 1 + F.coalesce(F.floor(F.try_divide(bins * (value - low), span)), F.lit(0))).cast("int")
+
+
+def with_bins(frame: DataFrame, column: str, bins: int = 50, series: Series = DAILY) -> DataFrame:
+    """Add each row's ``bin_no`` in its series' ``histogram`` and the ``n_in_bin``; null where the value is."""
+    value = F.col(column)
+    low, high = F.min(value).over(series.whole), F.max(value).over(series.whole)
+    binned = frame.withColumn("bin_no", F.when(value.isNotNull(), _bin_no(value, low, high - low, F.lit(bins))))
+    return binned.withColumn("n_in_bin", F.when(value.isNotNull(), series.per("bin_no").length()))
+
+
 def histogram(frame: DataFrame, column: str, bins: int | Column = 50, series: Series = DAILY) -> DataFrame:
     """The non-empty, equal-width bins between each series' least and greatest value.
 
@@ -41,7 +53,6 @@ def histogram(frame: DataFrame, column: str, bins: int | Column = 50, series: Se
     the most recent value, ``latest_value``, and ``series_mean`` is the mean of the whole series.
     """
     value, low, span, count = F.col(column), F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
-    bin_no = F.least(count, 1 + F.coalesce(F.floor(F.try_divide(count * (value - low), span)), F.lit(0)))
     return (
         frame.dropna(subset=column)
         .withColumns(
@@ -53,7 +64,7 @@ def histogram(frame: DataFrame, column: str, bins: int | Column = 50, series: Se
                 "latest_value": series.last(value),
             }
         )
-        .groupBy(*series.by, bin_no.cast("int").alias("bin_no"))
+        .groupBy(*series.by, _bin_no(value, low, span, count).alias("bin_no"))
         .agg(
             F.count("*").alias("n_values"),
             F.bool_or(value == F.col("latest_value")).alias("holds_latest"),

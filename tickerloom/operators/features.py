@@ -115,15 +115,19 @@ def with_five_features(
     return frame.withColumns(parts).withColumns(features).drop(*parts)
 
 
-def temporal_split(labelled: DataFrame, train_fraction: float = 0.5, series: Series = DAILY) -> DataFrame:
+def temporal_split(labelled: DataFrame, train_fraction: float = 0.5, series: Series = DAILY, gap: int = 0) -> DataFrame:
     """Add ``split_name``: the earliest rows of each series, rounded down, ``train`` and the rest ``test``.
 
-    ``looks_into_test`` marks training rows whose ``target_date`` lies in the test period. Drop
-    them to leave a gap between the halves.
+    ``looks_into_test`` marks training rows whose ``target_date`` lies in the test period. The last
+    ``gap`` training rows are left out, so a gap of the horizon leaves none of those.
     """
-    trains = series.position() < F.floor(series.length() * train_fraction)
-    first_test_date = F.min(F.when(F.col("split_name") == "test", F.col(series.order))).over(series.whole)
-    overlaps = (F.col("split_name") == "train") & (F.col("target_date") >= first_test_date)
-    return labelled.withColumn("split_name", F.when(trains, "train").otherwise("test")).withColumn(
-        "looks_into_test", F.coalesce(overlaps, F.lit(False))
+    rows_to_test = F.floor(series.length() * train_fraction) - series.position()
+    trains = F.col("_rows_to_test") > 0
+    first_test_date = F.min(F.when(~trains, F.col(series.order))).over(series.whole)
+    return (
+        labelled.withColumn("_rows_to_test", rows_to_test)
+        .withColumn("split_name", F.when(trains, "train").otherwise("test"))
+        .withColumn("looks_into_test", F.coalesce(trains & (F.col("target_date") >= first_test_date), F.lit(False)))
+        .where(~F.col("_rows_to_test").between(1, gap))
+        .drop("_rows_to_test")
     )

@@ -13,20 +13,21 @@ from tickerloom.functions.series import Series
 from tickerloom.functions.text import ascii_lower, file_extension, latin1, market_symbol
 from tickerloom.operators.joins import skew_join, with_totals
 from tickerloom.operators.panels import member_rows
+from tickerloom.operators.ranking import running_sums
 from tickerloom.operators.run_state import of_step, with_fields
 from tickerloom.runtime import materialize
 from tickerloom.sources.compositions import has_holdings, holdings
 
-# The list of expected indices is configuration. This bounds it, and with it every frame that has
-# one row per index.
+# The list of expected indices is configuration. This bounds it by default, and with it every frame
+# that has one row per index.
 MAX_INDICES = 10_000
 
 
-def index_codes(index_list: DataFrame) -> list[str]:
+def index_codes(index_list: DataFrame, max_indices: int = MAX_INDICES) -> list[str]:
     """The expected index codes in list order."""
-    rows = index_list.orderBy("list_order", "index_code").select("index_code").take(MAX_INDICES + 1)
-    if len(rows) > MAX_INDICES:
-        raise ValueError(f"The index list names more than {MAX_INDICES} indices")
+    rows = index_list.orderBy("list_order", "index_code").select("index_code").take(max_indices + 1)
+    if len(rows) > max_indices:
+        raise ValueError(f"The index list names more than max_indices={max_indices} indices")
     return [row["index_code"] for row in rows]
 
 
@@ -80,6 +81,35 @@ def current_members(files: DataFrame, codes: Sequence[str]) -> DataFrame:
     )
 
 
+def membership_spells(files: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Every unbroken run of an index's reports that hold a symbol, valid until the report that lacks it.
+
+    Reports without a holding are failed downloads and break no spell. An index's reports are
+    numbered without their content, in slices, so it may have any number of them.
+    """
+    tagged = tag_files(files.where(has_holdings()), codes).dropna(subset="index_code")
+    in_time = [F.asc("modified_at"), F.asc("file_name")]
+    reports = materialize(running_sums(tagged.drop("file_bytes"), ["index_code"], in_time, report_no=F.lit(1)))
+    held = holdings(tagged).dropna(subset="code").select("file_name", market_symbol(F.col("code")).alias("symbol"))
+    member = Series(("index_code", "symbol"), "report_no")
+    spells = (
+        held.distinct()
+        .join(reports, "file_name")
+        .withColumn("_spell", F.col("report_no") - member.position())
+        .groupBy(*member.by, "_spell")
+        .agg(
+            member.earliest("file_name").alias("first_file"),
+            member.latest("file_name").alias("last_file"),
+            F.min("modified_at").alias("valid_from"),
+            (F.max("report_no") + 1).alias("report_no"),
+            F.count("*").alias("n_reports"),
+        )
+    )
+    endings = reports.select("index_code", "report_no", F.col("modified_at").alias("valid_to"))
+    ended = spells.join(endings, ["index_code", "report_no"], "left")
+    return ended.select(*member.by, "first_file", "last_file", "valid_from", "valid_to", "n_reports")
+
+
 def weighted_returns(returns: DataFrame, members: DataFrame) -> DataFrame:
     """Daily and cumulative return of every index, weighted over the members that have a return that day."""
     weight = F.col("weight_pct")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import fits_broadcast, materialize
+from tickerloom.runtime import fits_broadcast, materialize, shuffle_partitions
 
 
 def skew_join(
@@ -37,7 +37,7 @@ def skew_join(
 
 def _hot_keys(sizes: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys to split into ``_parts``. Fewer than ``shares`` keys can each exceed one share."""
-    shares = 2 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(sizes.sparkSession)
     counted = with_totals(sizes, (), _all_rows=F.sum("n_rows"))
     parts = F.ceil(F.col("n_rows") / F.col("_all_rows") * shares).alias("_parts")
     return F.broadcast(materialize(counted.select(*on, parts).where(F.col("_parts") > 1)))

@@ -177,9 +177,18 @@ def _on_dates(aligned: DataFrame, dates: DataFrame, series: Series, how: str = "
 
 
 def on_complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
-    """The rows of the dates on which every member has a value in a derived column."""
-    stored = materialize(aligned)
-    return _on_dates(stored, _complete_dates(stored, column, series), series)
+    """The rows of the dates on which every member has a value in a derived column.
+
+    The rows are laid out twice, which costs less than storing them.
+    """
+    return _on_dates(aligned, _complete_dates(aligned, column, series), series)
+
+
+def blank_incomplete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
+    """All rows, with null in a derived column on the dates on which some member lacks it."""
+    complete = _complete_dates(aligned, column, series).withColumn("_keep", F.lit(True))
+    marked = _on_dates(aligned, complete, series, "left")
+    return marked.withColumn(column, F.when(F.col("_keep"), F.col(column))).drop("_keep")
 
 
 def trim_open_period(aligned: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:

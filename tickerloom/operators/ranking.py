@@ -24,8 +24,8 @@ def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], *
         so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: F.sum(value).over(so_far) for name, value in values.items()}
 
-    grouped = materialize(frame.withColumn("_group", F.struct(*by) if by else F.lit(0)))
-    if is_tiny(grouped):
+    grouped = frame.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    if is_tiny(grouped) or is_tiny(grouped := materialize(grouped)):
         return grouped.withColumns(sums_within("_group")).drop("_group")
 
     sliced = materialize(grouped.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))

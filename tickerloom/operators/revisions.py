@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import fits_broadcast, materialize
-
 
 def greatest_per_key(frame: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """The row of each key with the greatest ``order``, whole. Rows that tie must be copies.
@@ -16,15 +14,3 @@ def greatest_per_key(frame: DataFrame, key: Sequence[str], order: Column | str)
     This is an aggregate, not a window, so the rows of a frequent key collapse before the shuffle.
     """
     return frame.groupBy(*key).agg(*[F.max_by(name, order).alias(name) for name in frame.columns if name not in key])
-
-
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """``greatest_per_key`` over stored rows, which are unique already, and their updates.
-
-    Of a large store only the rows that an update contests are aggregated; the rest pass through.
-    """
-    if fits_broadcast(stored):
-        return greatest_per_key(updates.unionByName(stored), key, order)
-    updates = materialize(greatest_per_key(updates, key, order))
-    contested, untouched = (stored.join(updates, list(key), how) for how in ("left_semi", "left_anti"))
-    return greatest_per_key(updates.unionByName(contested), key, order).unionByName(untouched)

@@ -15,6 +15,8 @@ from tickerloom.functions.statistics import sample_excess_kurtosis, sample_skewn
 from tickerloom.operators.distributions import percent_below, percent_name, quantiles
 from tickerloom.operators.indicators import return_indicators
 
+CONFIDENCE = (0.95, 0.99)
+
 # Volatilities closer than this are equal: windows with the same returns differ only by rounding.
 _SAME_VOLATILITY = 1e-12
 
@@ -46,7 +48,7 @@ def settled_indicators(
     )
 
 
-def risk_summary(settled: DataFrame, confidence: Sequence[float] = (0.95, 0.99)) -> DataFrame:
+def risk_summary(settled: DataFrame, confidence: Sequence[float] = CONFIDENCE) -> DataFrame:
     """Return, growth, volatility, drawdown, Sharpe ratio, tail risk and moments per symbol.
 
     Every confidence level gives a normal value at risk without a mean term (``var95_pct``), a
@@ -96,6 +98,18 @@ def current_state(settled: DataFrame) -> DataFrame:
     )
 
 
+def headline(settled: DataFrame, confidence: float) -> DataFrame:
+    """The main figures of ``risk_summary`` and ``current_state`` in one pass, at one confidence level."""
+    return settled.groupBy("symbol").agg(
+        F.count("*").alias("n_days"),
+        (100 * (DAILY.latest("price") / DAILY.earliest("price") - 1)).alias("total_return_pct"),
+        (100 * F.min("drawdown")).alias("max_drawdown_pct"),
+        (100 * NormalDist().inv_cdf(1 - confidence) * F.stddev_samp("ret")).alias("var_pct"),
+        (100 * DAILY.latest("volatility")).alias("last_volatility_pct"),
+        F.max("last_sharpe").alias("rolling_sharpe"),
+    )
+
+
 def display_summary(summary: DataFrame) -> DataFrame:
     """The headline figures of a risk summary as text, for symbols with at least two days."""
     return summary.where(F.col("n_days") >= 2).select(
@@ -109,12 +123,13 @@ def display_summary(summary: DataFrame) -> DataFrame:
     )
 
 
-def display_card(summary: DataFrame, state: DataFrame) -> DataFrame:
+def display_card(summary: DataFrame, state: DataFrame, confidence: Sequence[float] = CONFIDENCE) -> DataFrame:
     """The whole report as lines of a card: ``line_no``, the ``figure`` and its ``text``."""
 
     def percent(column: str, decimals: int, unit: str = "%") -> Column:
         return formatting.percent(F.col(column), decimals, unit)
 
+    levels = {f"{100 * level:g}%": percent_name(level) for level in confidence}
     lines = {
         "Price": formatting.money(F.col("last_price")),
         "Total return": percent("total_return_pct", 1),
@@ -122,10 +137,8 @@ def display_card(summary: DataFrame, state: DataFrame) -> DataFrame:
         "Volatility": percent("volatility_pct", 1, _PER_YEAR),
         "Maximum drawdown": percent("max_drawdown_pct", 1),
         "Sharpe ratio": formatting.fixed(F.col("sharpe"), 2),
-        "Value at risk 95%": percent("var95_pct", 2),
-        "Value at risk 99%": percent("var99_pct", 2),
-        "Expected shortfall 95%": percent("cvar95_pct", 2),
-        "Expected shortfall 99%": percent("cvar99_pct", 2),
+        **{f"Value at risk {label}": percent(f"var{name}_pct", 2) for label, name in levels.items()},
+        **{f"Expected shortfall {label}": percent(f"cvar{name}_pct", 2) for label, name in levels.items()},
         "Skewness": formatting.fixed(F.col("skew"), 2),
         "Excess kurtosis": formatting.fixed(F.col("excess_kurtosis"), 2),
         "Latest return": percent("return_pct", 2),

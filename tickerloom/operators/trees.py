@@ -8,11 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tickerloom.functions.logic import all_known
 from tickerloom.operators.columns import stack
@@ -57,9 +58,7 @@ def backtest_symbol_trees(
     tie_order = np.random.default_rng(seed).permutation(len(names))
 
     def fit_and_score(series: pa.Table) -> pa.Table:
-        values = np.column_stack([series[name].to_numpy() for name in names]).astype(float)
-        labels = series["label"].to_numpy().astype(float)
-        complete = ~np.isnan(values).any(axis=1)
+        values, labels, complete = _as_arrays(series, names)
         trains = complete & ~np.isnan(labels) & (series["split_name"].to_numpy() == "train")
         shares = np.full(len(series), np.nan)
         if trains.any():
@@ -71,6 +70,42 @@ def backtest_symbol_trees(
     return with_prediction(rows.groupBy("symbol").applyInArrow(fit_and_score, schema))
 
 
+def walk_forward_trees(
+    rows: DataFrame, features: Sequence[str], gap: int, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> DataFrame:
+    """Score each symbol's bars of every year with a tree grown on its earlier bars, less the last ``gap``.
+
+    Adds ``n_train``, the complete and labelled rows among those, and ``prob_rise`` and
+    ``prediction``, which are null without any. Rows that lack a feature count for the gap but are
+    not returned.
+    """
+    names = list(features)
+    tie_order = np.random.default_rng(seed).permutation(len(names))
+
+    def score_years(series: pa.Table) -> pa.Table:
+        series = series.sort_by("trade_date")
+        values, labels, complete = _as_arrays(series, names)
+        years = pc.year(series["trade_date"]).to_numpy()
+        n_train, shares = np.zeros(len(series), np.int64), np.full(len(series), np.nan)
+        for year, n_earlier in zip(*np.unique(years, return_index=True)):
+            trains = complete & ~np.isnan(labels) & (np.arange(len(series)) < n_earlier - gap)
+            scored = complete & (years == year)
+            if trains.any():
+                tree = _grow(values[trains], labels[trains], max_depth, tie_order)
+                n_train[scored], shares[scored] = trains.sum(), _descend(values[scored], *tree)
+        counted = series.append_column("n_train", pa.array(n_train))
+        return counted.append_column("prob_rise", pa.array(shares, mask=np.isnan(shares))).filter(complete)
+
+    schema = StructType([*rows.schema, StructField("n_train", LongType()), StructField("prob_rise", DoubleType())])
+    return with_prediction(rows.groupBy("symbol").applyInArrow(score_years, schema))
+
+
+def _as_arrays(series: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and labels with NaN for null, and which rows have every feature."""
+    values = np.column_stack([series[name].to_numpy() for name in names]).astype(float)
+    return values, series["label"].to_numpy().astype(float), ~np.isnan(values).any(axis=1)
+
+
 def _descend(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, share: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(values), int)
     while (inner := feature[nodes] != _LEAF).any():

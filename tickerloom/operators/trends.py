@@ -79,6 +79,16 @@ def trend_deviations(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
+def daily_trend_gaps(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The ``time_index``, ``fit`` and noise-free ``deviation_pct`` of every row of the series with three or more."""
+    return (
+        with_trend(prices, series=series)
+        .withColumn("_length", series.length())
+        .where(F.col("_length") >= MIN_TREND_ROWS)
+        .select(*series.keys, "time_index", "fit", without_noise(F.col("deviation_pct")).alias("deviation_pct"))
+    )
+
+
 def trend_distance(aligned: DataFrame, series: Series = UNIVERSE_MONTHLY) -> DataFrame:
     """Each member's ``residual`` on its panel's last date, and its share of the panel's largest."""
     latest = (
@@ -91,14 +101,14 @@ def trend_distance(aligned: DataFrame, series: Series = UNIVERSE_MONTHLY) -> Dat
     return scaled.select(*series.keys, "residual", F.try_divide("residual", "_largest").alias("distance"))
 
 
-def moving_average_distance(prices: DataFrame, rows: int = MOVING_AVERAGE_ROWS) -> DataFrame:
-    """How far every symbol's last price is from its moving average; null with too few bars."""
+def moving_average_distance(prices: DataFrame, rows: int = MOVING_AVERAGE_ROWS, series: Series = DAILY) -> DataFrame:
+    """How far every series' last price is from its moving average; null with too few rows."""
     return (
-        prices.withColumn("_rows_after", DAILY.rows_after())
-        .groupBy("symbol")
+        prices.withColumn("_rows_after", series.rows_after())
+        .groupBy(*series.by)
         .agg(
-            F.max("trade_date").alias("last_date"),
-            DAILY.latest("price").alias("last_price"),
+            F.max(series.order).alias("last_date"),
+            series.latest("price").alias("last_price"),
             _moving_average(rows).alias(f"ma{rows}"),
         )
         .withColumn("distance_pct", without_noise(percent_gap(F.col("last_price"), F.col(f"ma{rows}"))))

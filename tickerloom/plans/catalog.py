@@ -1,9 +1,13 @@
-"""The named queries, looked up by name."""
+"""The named queries, looked up by name, and their settings, given as text."""
 
 from __future__ import annotations
 
+import dataclasses
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -32,3 +36,34 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def query_settings(query: Callable[..., DataFrame]) -> dict[str, Any]:
+    """The type of each keyword argument. An argument that bundles settings stands for its fields."""
+    types, settings = get_type_hints(query), {}
+    for name, default in (query.__kwdefaults__ or {}).items():
+        settings |= get_type_hints(type(default)) if dataclasses.is_dataclass(default) else {name: types[name]}
+    return settings
+
+
+def query_arguments(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, Any]:
+    """The keyword arguments for settings given as text. Lists are separated by commas, and dates are ISO."""
+    types = query_settings(query)
+    if unknown := sorted(texts.keys() - types.keys()):
+        raise ValueError(f"{query.__name__} has no setting {', '.join(unknown)}; it has {', '.join(types) or 'none'}")
+    arguments = {name: _parse(text, types[name]) for name, text in texts.items()}
+    for name, default in (query.__kwdefaults__ or {}).items():
+        if dataclasses.is_dataclass(default):
+            changes = {field: arguments.pop(field) for field in vars(default) if field in arguments}
+            arguments[name] = dataclasses.replace(default, **changes)
+    return arguments
+
+
+def _parse(text: str, kind: Any) -> Any:
+    if isinstance(kind, UnionType):
+        return _parse(text, get_args(kind)[0]) if text else None
+    if get_origin(kind) is Sequence:
+        return [_parse(part, get_args(kind)[0]) for part in text.split(",") if part]
+    if kind is bool:
+        return bool(["false", "true"].index(text.lower()))
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)

@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.filings import UNIT, FilingsJob, export_csv, line_totals
-from tickerloom.operators import filers, issuers, restarts
+from tickerloom.operators import accounts, filers, issuers, restarts
 from tickerloom.plans import inputs
 from tickerloom.runtime import materialize, scratch_folder
 from tickerloom.sources import archives, csv_files
 from tickerloom.sources.ledger import Run
-from tickerloom.sources.statements import KNOWN_COLUMNS, filing_years, read_statements
+from tickerloom.sources.statements import KNOWN_COLUMNS, as_statement_lines, filing_years, read_statements
 from tickerloom.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ def filings_refresh_recent(
 ) -> DataFrame:
     """Store the statement lines, refresh them from the archives, and total every kind and year."""
     job = _job(spark, output_dir)
-    job.statements.replace(_lines(spark, data_dir))
+    job.statements.replace(as_statement_lines(_lines(spark, data_dir)))
     job.unpack(read_table(spark, data_dir, "filing_archives"), Run(), as_of)
     outcomes = job.refresh(job.downloaded_lines(filing_years(as_of)), as_of)
     totals = line_totals(job.statements.read(), *UNIT)
@@ -71,9 +71,10 @@ def filings_refresh_recent(
 
 def filings_split_by_ticker(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every ticker's lines of each kind, matched by tax id, then name, then code, and return them."""
-    job = _job(spark, output_dir)
-    job.split(_lines(spark, data_dir), read_table(spark, data_dir, "issuers"), Run())
-    return job.tickers.read().drop("code")
+    job, lines = _job(spark, output_dir), _lines(spark, data_dir)
+    job.split(lines, read_table(spark, data_dir, "issuers"), Run())
+    own_columns = [name for name in KNOWN_COLUMNS if name in lines.columns]
+    return job.tickers.read().select("ticker", "matched_by", *UNIT, *own_columns)
 
 
 def filings_split_resume(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -87,13 +88,26 @@ def filings_split_resume(spark: SparkSession, data_dir: str, *, output_dir: str
 def filings_csv_read_back(
     spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the statement lines as CSV into a new folder and read them back, tagged with their data set."""
-    folder = output_dir or scratch_folder(spark, "statements-csv")
+    """Export the statement lines as CSV and read them back, tagged with their data set."""
     lines = _lines(spark, data_dir)
-    export_csv(lines, folder, as_of)
+    folder = export_csv(lines, output_dir or scratch_folder(spark, "statements-csv"), as_of)
     return csv_files.read_data_sets(spark, folder, lines.schema)
 
 
+def filings_restatements(spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF) -> DataFrame:
+    """The amounts that the archives restate, add or withdraw in statements that are already stored."""
+    chunks = materialize(archives.unpack(read_table(spark, data_dir, "filing_archives")))
+    return accounts.restatements(_lines(spark, data_dir), read_statements(chunks, filing_years(as_of)).lines)
+
+
+def ticker_statement_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed amount per ticker, statement, quarter and account, with its change over a year."""
+    lines = _lines(spark, data_dir)
+    spellings = issuers.key_spellings(lines)
+    matches = issuers.best_matches(spellings, read_table(spark, data_dir, "issuers"))
+    return accounts.account_series(issuers.ticker_lines(lines, spellings, matches))
+
+
 def issuer_match_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Which key matched for every ticker and kind; stores the sorted list of unmatched tickers."""
     report = materialize(_match_report(spark, data_dir))

@@ -35,6 +35,23 @@ FILINGS_SPLIT_BY_TICKER = f"""
 WITH {MATCHED} SELECT ticker, matched_by, kind, file_year, {", ".join(_TEXT_COLUMNS)} FROM matched
 """
 
+TICKER_STATEMENT_SERIES = f"""
+WITH {MATCHED},
+    typed AS (
+        SELECT ticker, kind, try_cast(dt_refer AS DATE) AS period_end, cd_conta, coalesce(coluna_df, '') AS coluna_df,
+            CASE WHEN regexp_full_match(versao, '[0-9]{{1,9}}') THEN versao::INT ELSE 0 END AS version_no, {AMOUNT} AS x
+        FROM matched WHERE ordem_exerc = 'ÚLTIMO' AND cd_conta IS NOT NULL AND period_end::VARCHAR = dt_refer
+        QUALIFY version_no = max(version_no) OVER (PARTITION BY ticker, kind, period_end)),
+    accounts AS (
+        SELECT * EXCLUDE x, count(*) AS n_lines, count(DISTINCT x) AS n_amounts,
+            CASE WHEN n_amounts = 1 THEN min(x) END AS amount
+        FROM typed GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT a.*, a.amount - b.amount AS year_change
+FROM accounts a LEFT JOIN accounts b
+    ON (a.ticker, a.kind, a.cd_conta, a.coluna_df, year(a.period_end) - 1, strftime(a.period_end, '%m-%d'))
+     = (b.ticker, b.kind, b.cd_conta, b.coluna_df, year(b.period_end), strftime(b.period_end, '%m-%d'))
+"""
+
 FILINGS_SPLIT_RESUME = f"""
 WITH {MATCHED},
     items AS (SELECT *, replace(ticker, '.SA', '') AS code FROM report)

@@ -67,7 +67,7 @@ def index_load_audit(
     run_id: str = "run-1",
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append a record with outcome and row count for every report to the ledger, and read this run's back."""
+    """Append a record with outcome and row count for every report to the ledger, and read the latest back."""
     job = IndexJob(spark, output_dir or scratch_folder(spark, "indices"))
     job.audit(
         read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list"), Run(environment, run_id)
@@ -90,6 +90,11 @@ def index_composition_resume(
     return source_changes(index_list, before, after)
 
 
+def index_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each constituent entered and left every index, so that studies can use the members of the time."""
+    return indices.membership_spells(read_table(spark, data_dir, "index_files"), inputs.index_codes(spark, data_dir))
+
+
 def constituent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history of every index's current constituents."""
     prices = inputs.adjusted_closes(spark, data_dir, keep=["volume"])

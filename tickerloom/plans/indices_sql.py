@@ -127,6 +127,22 @@ SELECT index_code, first_file, file_name AS final_file,
 FROM index_list LEFT JOIN first_run USING (index_code) LEFT JOIN current_holdings USING (index_code) GROUP BY ALL
 """
 
+INDEX_MEMBERSHIP_HISTORY = f"""
+WITH {HOLDINGS},
+    reports AS (
+        SELECT *, row_number() OVER w AS n, lead(modified_at) OVER w AS next_at
+        FROM (SELECT DISTINCT index_code, file_name, modified_at FROM holdings WHERE index_code IS NOT NULL)
+        WINDOW w AS (PARTITION BY index_code ORDER BY modified_at, file_name)),
+    held AS (
+        SELECT *, (lag(n) OVER (PARTITION BY index_code, symbol ORDER BY n) IS DISTINCT FROM n - 1)::INT AS enters
+        FROM (SELECT DISTINCT file_name, code || '.SA' AS symbol FROM holdings WHERE code IS NOT NULL)
+            JOIN reports USING (file_name)),
+    spells AS (SELECT *, sum(enters) OVER (PARTITION BY index_code, symbol ORDER BY n) AS spell FROM held)
+SELECT index_code, symbol, arg_min(file_name, n) AS first_file, arg_max(file_name, n) AS last_file,
+    min(modified_at) AS valid_from, arg_max_null(next_at, n) AS valid_to, count(*) AS n_reports
+FROM spells GROUP BY index_code, symbol, spell
+"""
+
 CONSTITUENT_BARS = f"""
 WITH {HOLDINGS}, {prices("adj_close")}
 SELECT index_code, symbol, trade_date, adj_close, volume FROM members JOIN prices USING (symbol)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.masks import MONTHS
 from tickerloom.functions.series import UNIVERSE_MONTHLY
-from tickerloom.operators import bars, indicators, panels, trends
+from tickerloom.operators import bars, distributions, indicators, panels, trends
 from tickerloom.operators.panels import Panel
 from tickerloom.operators.ranking import rank_within
 from tickerloom.plans import inputs
@@ -49,3 +49,12 @@ def markets_last_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.date_format("month_start", "yyyy-MM").alias("month_label")
     labelled = latest.select("universe", "symbol", label, F.col("ret").alias("month_return"))
     return rank_within(labelled, "universe", "month_return", "return_rank")
+
+
+def markets_monthly_histograms(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
+    """Distributions of every market's monthly price, and of its return in the months that all markets have one."""
+    filled = panels.forward_fill(_cleaned_months(spark, data_dir), UNIVERSE_MONTHLY, "filled_price")
+    returns = indicators.with_return(filled, UNIVERSE_MONTHLY, "filled_price").drop("filled_price")
+    shared = panels.blank_incomplete_dates(returns, "ret", UNIVERSE_MONTHLY)
+    metrics = {"price": ("price", bins), "return": ("ret", bins)}
+    return distributions.histograms(shared, metrics, UNIVERSE_MONTHLY).drop("series_mean", "latest_value")

@@ -1,6 +1,6 @@
 """The monthly market comparisons in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import MEMBERS, line_fit, prices
+from tickerloom.plans.inputs_sql import MEMBERS, histogram, line_fit, prices
 
 _ALIGNED = f"""{MEMBERS},
     panel AS (
@@ -59,3 +59,13 @@ SELECT universe, symbol, strftime(month_start, '%Y-%m') AS month_label, r AS mon
     row_number() OVER (PARTITION BY universe ORDER BY r, symbol)::INT AS return_rank
 FROM latest
 """
+
+MARKETS_MONTHLY_HISTOGRAMS = f"""
+WITH {_CLEANED},
+    complete AS (SELECT * FROM cleaned QUALIFY bool_and(r IS NOT NULL) OVER (PARTITION BY universe, month_start)),
+    observed AS (
+        SELECT universe, symbol, 'price' AS metric, month_start AS day, p AS x, 50 AS bins FROM cleaned
+        UNION ALL SELECT universe, symbol, 'return', month_start, r, 50 FROM complete),
+    {histogram("universe, symbol, metric")}
+SELECT * EXCLUDE (series_mean, latest_value) FROM histogram
+"""

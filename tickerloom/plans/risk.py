@@ -2,89 +2,142 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.returns import BARS_PER_MONTH, BARS_PER_QUARTER
 from tickerloom.functions.series import MONTHLY
 from tickerloom.operators import bars, distributions, indicators, regression, risk
 from tickerloom.plans import inputs
 from tickerloom.runtime import materialize
+from tickerloom.sources.tables import read_table
+
+
+@dataclass(frozen=True)
+class RiskSettings:
+    """What the risk report covers and how it measures. By default that is every symbol's whole history.
+
+    ``symbols`` match in any case, and ``in_universes`` keeps only those that some universe lists.
+    A ``look_back`` such as ``5y`` runs up to but excluding ``as_of``.
+    """
+
+    symbols: Sequence[str] | None = None
+    in_universes: bool = False
+    look_back: str | None = None
+    as_of: date = inputs.AS_OF
+    price_field: str = "close_price"
+    volatility_rows: int = BARS_PER_MONTH
+    sharpe_rows: int = BARS_PER_QUARTER
+    confidence: Sequence[float] = risk.CONFIDENCE
+
+
+DEFAULTS = RiskSettings()
 
+# The last year of the instruments under study, dividends included.
+RECENT = RiskSettings(
+    in_universes=True, look_back="1y", price_field="adj_close", volatility_rows=42, sharpe_rows=30, confidence=(0.975,)
+)
 
-def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.return_indicators(inputs.closes(spark, data_dir))
 
+def _prices(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
+    landed = bars.of_symbols(read_table(spark, data_dir, "bars"), settings.symbols)
+    if settings.look_back:
+        landed = bars.in_period(landed, end=settings.as_of, look_back=settings.look_back)
+    prices = bars.price_series(landed, settings.price_field)
+    return bars.of_symbols(prices, read_table(spark, data_dir, "universe_members") if settings.in_universes else None)
 
-def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.settled_indicators(inputs.closes(spark, data_dir))
 
+def _indicators(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
+    prices = _prices(spark, data_dir, settings)
+    return indicators.return_indicators(prices, settings.volatility_rows, settings.sharpe_rows)
 
-def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _settled(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
+    return risk.settled_indicators(_prices(spark, data_dir, settings), settings.volatility_rows, settings.sharpe_rows)
+
+
+def risk_summary(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Return, growth, volatility, drawdown, Sharpe ratio, tail risk and moments of every instrument."""
-    return risk.risk_summary(_settled(spark, data_dir)).drop("first_date", "last_date", "last_price")
+    summary = risk.risk_summary(_settled(spark, data_dir, settings), settings.confidence)
+    return summary.drop("first_date", "last_date", "last_price")
+
+
+def risk_report_settings(spark: SparkSession, data_dir: str, *, settings: RiskSettings = RECENT) -> DataFrame:
+    """The headline figures under chosen settings (``custom``), beside those of all closes over ten years."""
+
+    def report(name: str, chosen: RiskSettings) -> DataFrame:
+        figures = risk.headline(_settled(spark, data_dir, chosen), chosen.confidence[0])
+        return figures.select(F.lit(name).alias("setting_name"), "*")
+
+    return report("standard", RiskSettings(look_back="10y", as_of=settings.as_of)).union(report("custom", settings))
 
 
-def risk_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_current_state(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Every instrument's latest indicators, and how unusual they are in its own history."""
-    return risk.current_state(_settled(spark, data_dir))
+    return risk.current_state(_settled(spark, data_dir, settings))
 
 
-def risk_report_display(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_report_display(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """The headline figures of the risk report as display text."""
-    return risk.display_summary(risk.risk_summary(_settled(spark, data_dir)))
+    return risk.display_summary(risk.risk_summary(_settled(spark, data_dir, settings)))
 
 
-def risk_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_report_card(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """All fifteen figures of the risk report as display text, one row per instrument and figure."""
-    settled = _settled(spark, data_dir)
-    return risk.display_card(risk.risk_summary(settled), risk.current_state(settled))
+    settled = _settled(spark, data_dir, settings)
+    summary = risk.risk_summary(settled, settings.confidence)
+    return risk.display_card(summary, risk.current_state(settled), settings.confidence)
 
 
-def risk_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_histograms(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Distributions of every instrument's daily return and rolling volatility."""
     metrics = {"return": ("ret", 60), "volatility": ("volatility", 50)}
-    return distributions.histograms(_settled(spark, data_dir), metrics).drop("latest_value")
+    return distributions.histograms(_settled(spark, data_dir, settings), metrics).drop("latest_value")
 
 
-def monthly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_histograms(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Distributions of every instrument's month-end price and monthly return."""
-    monthly = indicators.with_return(bars.month_end_prices(inputs.closes(spark, data_dir)), MONTHLY)
+    monthly = indicators.with_return(bars.month_end_prices(_prices(spark, data_dir, settings)), MONTHLY)
     metrics = {"price": ("price", 50), "return": ("ret", 50)}
     return distributions.histograms(monthly, metrics, MONTHLY).drop("series_mean", "latest_value")
 
 
-def return_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_indicators(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Daily returns, rolling volatility, rolling Sharpe ratio and drawdown."""
-    return _indicators(spark, data_dir).drop("price", "time_index")
+    return _indicators(spark, data_dir, settings).drop("price", "time_index")
 
 
-def rolling_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximum, mean, minimum and sum of the last 21 daily returns."""
-    returns = indicators.daily_returns(inputs.closes(spark, data_dir))
-    return indicators.rolling_stats(returns, "ret").drop("price", "ret")
+def rolling_return_stats(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
+    """Maximum, mean, minimum and sum of the daily returns in the volatility window."""
+    returns = indicators.daily_returns(_prices(spark, data_dir, settings))
+    return indicators.rolling_stats(returns, "ret", settings.volatility_rows).drop("price", "ret")
 
 
-def peaks_troughs(spark: SparkSession, data_dir: str) -> DataFrame:
+def peaks_troughs(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """The local peaks and troughs of every price series."""
-    return indicators.peaks_troughs(inputs.closes(spark, data_dir))
+    return indicators.peaks_troughs(_prices(spark, data_dir, settings))
 
 
-def volatility_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_levels(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Typical and stressed levels of every instrument's rolling volatility, beside its latest."""
-    return risk.volatility_levels(_indicators(spark, data_dir))
+    return risk.volatility_levels(_indicators(spark, data_dir, settings))
 
 
-def return_volatility_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_volatility_line(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """The line of daily return on rolling volatility, traced over the observed range."""
-    points = regression.trace_lines(regression.pair_regression(_settled(spark, data_dir), "volatility", "ret"))
-    return points.select(
+    lines = regression.pair_regression(_settled(spark, data_dir, settings), "volatility", "ret")
+    return regression.trace_lines(lines).select(
         "symbol", "point_no", "slope", "intercept", F.col("x").alias("grid_vol"), F.col("y").alias("fitted_return")
     )
 
 
-def confidence_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_ellipse(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """The outline of the 95% confidence ellipse of volatility and return."""
-    outline = regression.confidence_ellipse(_settled(spark, data_dir), "volatility", "ret")
+    outline = regression.confidence_ellipse(_settled(spark, data_dir, settings), "volatility", "ret")
     return outline.withColumnsRenamed({"x": "point_vol", "y": "point_return"})
 
 
@@ -99,22 +152,22 @@ def risk_return_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_tail_risk(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Sketched historical value at risk of all instruments' daily returns, per year."""
     levels = {"var99_pct": 0.01, "var95_pct": 0.05, "median_pct": 0.5}
     return (
-        _indicators(spark, data_dir)
+        _indicators(spark, data_dir, settings)
         .dropna(subset="ret")
         .groupBy(F.year("trade_date").alias("trade_year"))
         .agg(F.count("*").alias("n_returns"), *distributions.sketched_quantiles(100 * F.col("ret"), levels))
     )
 
 
-def approx_volatility_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_volatility_levels(spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS) -> DataFrame:
     """Sketched quantiles of all instruments' rolling volatility, per month."""
     levels = {"vol_q25": 0.25, "vol_q50": 0.5, "vol_q75": 0.75, "vol_q90": 0.9}
     return (
-        _indicators(spark, data_dir)
+        _indicators(spark, data_dir, settings)
         .dropna(subset="volatility")
         .groupBy(F.trunc("trade_date", "month").alias("month_start"))
         .agg(F.count("*").alias("n_values"), *distributions.sketched_quantiles("volatility", levels, rank_error=1e-3))

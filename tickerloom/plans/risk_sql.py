@@ -1,6 +1,6 @@
 """The risk queries in DuckDB SQL."""
 
-from tickerloom.plans.inputs_sql import INDICATORS, histogram, prices, rolling
+from tickerloom.plans.inputs_sql import INDICATORS, RETURNS, histogram, prices, rolling
 
 _SETTLED = f"{INDICATORS}, settled AS (SELECT * FROM indicators WHERE rolling_sharpe IS NOT NULL)"
 
@@ -21,6 +21,29 @@ _SUMMARY = f"""{_SETTLED},
 
 RISK_SUMMARY = f"WITH {_SUMMARY} SELECT * EXCLUDE (first_date, last_date, last_price) FROM summary"
 
+
+def _headline(name: str, symbols: str, start: str, field: str, volatility: int, sharpe: int, quantile: float) -> str:
+    chosen = f"{field} > 0 AND trade_date >= DATE '{start}' AND trade_date < DATE '2024-06-17' AND {symbols}"
+    return f"""
+    WITH {prices(field, chosen)}, {RETURNS},
+        indicators AS (
+            SELECT *, sqrt(252) * {rolling("stddev_samp", "r", volatility)} AS vol,
+                sqrt(252) * {rolling("avg", "r", sharpe)} / nullif({rolling("stddev_samp", "r", sharpe)}, 0) AS sharpe
+            FROM returns)
+    SELECT '{name}' AS setting_name, symbol, count(*) AS n_days,
+        100 * (arg_max(p, trade_date) / arg_min(p, trade_date) - 1) AS total_return_pct,
+        100 * min(drawdown) AS max_drawdown_pct, 100 * stddev_samp(r) * {quantile} AS var_pct,
+        100 * arg_max(vol, trade_date) AS last_volatility_pct, arg_max(sharpe, trade_date) AS rolling_sharpe
+    FROM indicators WHERE vol IS NOT NULL AND sharpe IS NOT NULL GROUP BY symbol"""
+
+
+_LISTED = "upper(symbol) IN (SELECT upper(symbol) FROM universe_members)"
+
+RISK_REPORT_SETTINGS = f"""
+({_headline("standard", "true", "2014-06-17", "close_price", 21, 63, -1.6448536269514729)})
+UNION ALL ({_headline("custom", _LISTED, "2023-06-17", "adj_close", 42, 30, -1.9599639845400545)})
+"""
+
 RISK_CURRENT_STATE = f"""
 WITH {_SETTLED},
     today AS (SELECT * FROM settled QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol))

@@ -67,6 +67,24 @@ def group_trend_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumnRenamed("average_gap_pct", "ma200_pct")
 
 
+def group_moving_average_screen(
+    spark: SparkSession, data_dir: str, *, rows: int = trends.MOVING_AVERAGE_ROWS
+) -> DataFrame:
+    """Every universe's members ranked by the distance from their moving average on the gap-free panel."""
+    distances = trends.moving_average_distance(_complete_panel(spark, data_dir), rows, UNIVERSE_DAILY)
+    return rank_within(distances, "universe", "distance_pct", "distance_rank")
+
+
+def group_trend_deviation(
+    spark: SparkSession, data_dir: str, *, bins: int = 50, output_dir: str | None = None
+) -> DataFrame:
+    """Every member's daily distance from trend on the gap-free panel, with its bin; stores the histograms."""
+    gaps = trends.daily_trend_gaps(_complete_panel(spark, data_dir), UNIVERSE_DAILY)
+    report = Output(spark, f"{output_dir or scratch_folder(spark, 'deviations')}/histograms")
+    report.replace(distributions.histogram(gaps, "deviation_pct", bins, UNIVERSE_DAILY))
+    return distributions.with_bins(gaps, "deviation_pct", bins, UNIVERSE_DAILY)
+
+
 def group_deviation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's distance from trend against the bands of its past distances, on the gap-free panel."""
     deviations = trends.trend_deviations(_complete_panel(spark, data_dir), UNIVERSE_DAILY)

@@ -90,6 +90,35 @@ SELECT *, row_number() OVER (PARTITION BY universe ORDER BY slope DESC, symbol):
 FROM screen
 """
 
+GROUP_MOVING_AVERAGE_SCREEN = f"""
+WITH {_COMPLETE},
+    screen AS (
+        SELECT universe, symbol, max(trade_date) AS last_date, arg_max(price, trade_date) AS last_price,
+            CASE WHEN count(*) >= 200 THEN list_avg(arg_max(price, trade_date, 200)) END AS ma200,
+            100 * (last_price / ma200 - 1) AS raw, CASE WHEN abs(raw) < 1e-9 THEN 0 ELSE raw END AS distance_pct
+        FROM complete GROUP BY 1, 2)
+SELECT * EXCLUDE raw,
+    row_number() OVER (PARTITION BY universe ORDER BY distance_pct NULLS LAST, symbol)::INT AS distance_rank
+FROM screen
+"""
+
+GROUP_TREND_DEVIATION = f"""
+WITH {_COMPLETE},
+    lines AS (SELECT universe, symbol, {line_fit("price", "time_index")} FROM complete GROUP BY 1, 2),
+    deviations AS (
+        SELECT universe, symbol, trade_date, time_index, intercept + slope * time_index AS fit,
+            100 * (price - fit) / nullif(fit, 0) AS raw, CASE WHEN abs(raw) < 1e-9 THEN 0 ELSE raw END AS x
+        FROM complete JOIN lines USING (universe, symbol) WHERE n >= 3),
+    binned AS (
+        SELECT *, min(x) OVER m AS lo, max(x) OVER m AS hi,
+            CASE WHEN x IS NULL THEN NULL WHEN lo = hi THEN 1 ELSE least(50, 1 + floor(50 * (x - lo) / (hi - lo)))
+            END::INT AS bin_no
+        FROM deviations WINDOW m AS (PARTITION BY universe, symbol))
+SELECT universe, symbol, trade_date, time_index, fit, x AS deviation_pct, bin_no,
+    nullif(count(x) OVER (PARTITION BY universe, symbol, bin_no), 0) AS n_in_bin
+FROM binned
+"""
+
 GROUP_DEVIATION_BANDS = f"""
 WITH {_COMPLETE},
     lines AS (SELECT universe, symbol, {line_fit("price", "time_index")} FROM complete GROUP BY 1, 2),

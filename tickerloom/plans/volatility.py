@@ -1,6 +1,7 @@
 """The volatility direction models: their target, their features and their predictions.
 
 A model query stores its predictions, its quality report and any deployed trees under ``output_dir``.
+Its ``gap`` leaves the last bars before a test period out of the training; 21 rules out any look-ahead.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_target(features.with_deviation(_prices(spark, data_dir)))
 
 
-def _study(spark: SparkSession, model: FeatureSet, output_dir: str | None) -> VolatilityStudy:
-    return VolatilityStudy(spark, output_dir or scratch_folder(spark, "volatility"), model)
+def _study(spark: SparkSession, model: FeatureSet, gap: int, output_dir: str | None) -> VolatilityStudy:
+    return VolatilityStudy(spark, output_dir or scratch_folder(spark, "volatility"), model, gap)
 
 
 def volatility_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,39 +65,61 @@ def feature_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.pair_regression(table, "feature", "sd_future").drop("x_min", "x_max")
 
 
-def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_split(spark: SparkSession, data_dir: str, *, gap: int = 0) -> DataFrame:
     """Labelled bars in a training and a test half, marking training labels that look into the test."""
-    halves = features.temporal_split(_targets(spark, data_dir).dropna(subset="label"))
+    halves = features.temporal_split(_targets(spark, data_dir).dropna(subset="label"), gap=gap)
     return halves.select(*DAILY.keys, "label", "split_name", "looks_into_test")
 
 
-def volatility_tree_one_feature(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def volatility_tree_one_feature(
+    spark: SparkSession, data_dir: str, *, gap: int = 0, output_dir: str | None = None
+) -> DataFrame:
     """A tree per instrument on the volume-weighted feature, scored on both halves."""
-    return _study(spark, ONE_FEATURE, output_dir).backtest(_prices(spark, data_dir))
+    return _study(spark, ONE_FEATURE, gap, output_dir).backtest(_prices(spark, data_dir))
 
 
-def volatility_tree_five_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def volatility_tree_five_features(
+    spark: SparkSession, data_dir: str, *, gap: int = 0, output_dir: str | None = None
+) -> DataFrame:
     """A tree per instrument on the five features, scored on both halves."""
-    return _study(spark, FIVE_FEATURES, output_dir).backtest(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)
+    return _study(spark, FIVE_FEATURES, gap, output_dir).backtest(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)
 
 
-def volatility_model_quality(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def volatility_model_quality(
+    spark: SparkSession, data_dir: str, *, gap: int = 0, output_dir: str | None = None
+) -> DataFrame:
     """Predicted classes, confusion counts, accuracy and AUC of every instrument's five-feature tree, per half."""
-    study = _study(spark, FIVE_FEATURES, output_dir)
+    study = _study(spark, FIVE_FEATURES, gap, output_dir)
     study.backtest(_prices(spark, data_dir))
     return study.quality.read().drop("classes")
 
 
-def volatility_tree_pooled(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def volatility_tree_pooled(
+    spark: SparkSession, data_dir: str, *, gap: int = 0, output_dir: str | None = None
+) -> DataFrame:
     """One five-feature tree for all instruments, so that short histories get predictions too."""
-    return _study(spark, FIVE_FEATURES, output_dir).backtest_pooled(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)
+    study = _study(spark, FIVE_FEATURES, gap, output_dir)
+    return study.backtest_pooled(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)
+
+
+def volatility_walk_forward(
+    spark: SparkSession, data_dir: str, *, gap: int = features.HORIZON, output_dir: str | None = None
+) -> DataFrame:
+    """The one-feature model without look-ahead: every year is scored by a tree grown on the years before it."""
+    scored = _study(spark, ONE_FEATURE, gap, output_dir).walk_forward(_prices(spark, data_dir))
+    return scored.select(*DAILY.keys, "feature", "label", "n_train", "prediction", "prob_rise")
 
 
 def volatility_out_of_time(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2023, 12, 31), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2023, 12, 31),
+    gap: int = 0,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The one-feature model trained before a cutoff and scored on every later bar."""
-    scored = _study(spark, ONE_FEATURE, output_dir).deploy(_prices(spark, data_dir), cutoff)
+    scored = _study(spark, ONE_FEATURE, gap, output_dir).deploy(_prices(spark, data_dir), cutoff)
     return scored.select(*DAILY.keys, "feature", "label", "prediction", "prob_rise")
 
 
@@ -106,9 +129,10 @@ def volatility_five_feature_deploy(
     *,
     cutoff: date = date(2023, 1, 16),
     as_of: date = inputs.AS_OF,
+    gap: int = 0,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The five-feature model trained before a cutoff, its last 21 predictions laid on the coming business days."""
-    scored = _study(spark, FIVE_FEATURES, output_dir).deploy(_prices(spark, data_dir), cutoff)
+    scored = _study(spark, FIVE_FEATURES, gap, output_dir).deploy(_prices(spark, data_dir), cutoff)
     outlook = forecasts.lay_on_business_days(scored, read_table(spark, data_dir, "market_holidays"), as_of)
     return outlook.select(*DAILY.keys, "day_no", "business_date", "target_date", "sd", "prediction", "prob_rise")

@@ -7,7 +7,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _BYTES_TO_FILL_A_CORE = 32 << 20
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -51,7 +55,28 @@ def _local_folder(master: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_SCOPE_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's scratch data in a new folder, and remove that folder when the block ends.
+
+    Frames built within the block cannot be used after it.
+    """
+    folder = scratch_folder(spark, "scope")
+    token = _SCOPE_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the cluster and the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -94,9 +94,9 @@ def wrap_plain_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return _chunk_files(files, own_member)
 
 
-def members(chunks: DataFrame) -> DataFrame:
+def members(chunks: DataFrame, *keep: str) -> DataFrame:
     """One row per unpacked member, and per archive that gave none."""
-    return chunks.where(F.col("chunk_no") == 0).select(*ARCHIVE, "member_name", "status", "size_bytes", "digest")
+    return chunks.where(F.col("chunk_no") == 0).select(*ARCHIVE, "member_name", "status", "size_bytes", "digest", *keep)
 
 
 def _chunk_files(files: DataFrame, chunks_of: Callable[[str, bytes], Iterator[dict]]) -> DataFrame:

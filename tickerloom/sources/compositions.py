@@ -27,7 +27,7 @@ def _body() -> Column:
         n_lines = F.size(lines) - (F.element_at(lines, -1) == "").cast("int")
         return F.slice(lines, _HEAD_LINES + 1, F.greatest(n_lines - _HEAD_LINES - _FOOT_LINES, F.lit(0)))
 
-    return once(text_lines(latin1("file_bytes")), cut)
+    return once(text_lines(latin1(F.coalesce("file_bytes", F.lit(b"")))), cut)
 
 
 def _line_no(place_in_body: Column) -> Column:

@@ -30,19 +30,17 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "pathGlobFilter": "*.csv", "nullValue": chr(0xFDD0) * 3}
 
 
-def write_data_sets(frame: DataFrame, folder: str) -> None:
-    """Write one data set for every value of the column ``stem`` into a folder that does not exist yet.
-
-    These are for other tools, most of which cannot tell empty text from null. Both are written as nothing.
-    """
-    frame.hint("rebalance", "stem").write.partitionBy("stem").options(**WRITE_OPTIONS, emptyValue="").csv(folder)
+def for_other_tools(frame: DataFrame) -> DataFrame:
+    """The frame with null for empty text, since most readers of CSV cannot tell them apart, and JSON for maps."""
+    plain = {name: F.nullif(F.col(name), F.lit("")) for name, kind in frame.dtypes if kind == "string"}
+    return frame.withColumns(plain | {name: F.to_json(name) for name, kind in frame.dtypes if kind.startswith("map")})
 
 
 def read_data_sets(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """All CSV data sets in a folder, each row with its data set's name as ``stem``.
 
-    A data set is a single file ``NAME.csv`` or, as ``write_data_sets`` leaves it, a folder
-    ``stem=NAME`` of parts. Files of other types are ignored.
+    A data set is a single file ``NAME.csv`` or a folder ``stem=NAME`` of parts. Files of other types
+    are ignored.
     """
     rows = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup="true").csv(folder)
     # The path is a URI, and a partition folder escapes its value once more.

@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# What Spark's ``binaryFile`` source tells of each file.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        given = self._hadoop.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
         self.path: str = self._root.toString()
         self.local_part: str = self._root.toUri().getPath()
 
+    @property
+    def store(self) -> str:
+        """The root of the folder's file system, such as ``hdfs://host/``."""
+        return self.path.removesuffix(self.local_part) + "/"
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
-    def entries(self, depth: int = 1) -> list[str]:
-        """The relative paths that lie exactly ``depth`` levels down, sorted."""
-        if not self.exists():
-            return []
-        level = self._root
-        for _ in range(depth):
-            level = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(level))
-        relative = (entry.toString()[len(self.path) + 1 :] for entry in level)
-        return sorted(entry for entry in relative if entry.count("/") == depth - 1)
+    def entries(self) -> list[str]:
+        """The names of what lies directly in the folder, sorted."""
+        listed = self._files.listStatus(self._root) if self.exists() else []
+        return sorted(status.getPath().getName() for status in listed)
+
+    def has_subfolders(self) -> bool:
+        """Whether any folder lies in this one."""
+        return any(status.isDirectory() for status in self._files.listStatus(self._root))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._files.exists(self._child(name))
 
-    def modified_millis(self, name: str) -> int:
-        """When a file was last changed, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._child(name)).getModificationTime()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -49,7 +53,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -59,4 +63,4 @@ class Folder:
             raise OSError(f"Could not publish {name} in {self.path}")
 
     def _child(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._new_path(f"{self.path}/{name}")

@@ -1,80 +1,130 @@
-"""A folder of downloaded files as a table: ``folder``, ``file_name``, ``modified_at``, ``file_bytes``."""
+"""A folder of downloaded files as a table: ``folder``, ``file_name``, ``modified_at``, ``file_bytes``.
+
+Spark's own file source passes over empty files and names that start with a dot or an underscore,
+and one file that it cannot open fails them all. A landing folder has all of these, so the executors
+list and open it themselves, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
+from itertools import batched
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tickerloom.functions.text import percent_decoded
-from tickerloom.sources.folders import Folder
+from tickerloom.runtime import materialize, shuffle_partitions
+from tickerloom.sources.folders import BINARY_FILE_SCHEMA, Folder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_EMPTY_FILES = pa.schema(
-    [("folder", pa.string()), ("file_name", pa.string()), ("modified_at", pa.timestamp("ms", "UTC"))]
-)
+_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")})
 
-# Up to this many wanted files are picked by a list of names; more are picked by a join.
-_MAX_NAMED_FILES = 500
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 16 << 20
 
 
-def read_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Every file under a folder whose name fits the pattern, read by the executors.
+def list_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every file under a folder whose name fits the pattern, with its ``location`` instead of its bytes.
 
-    ``folder`` is relative to the one given. As everywhere in Spark, names that start with a dot or
-    an underscore are hidden, which is how a download in progress should be named.
+    ``folder`` is relative to the one given. Its subfolders are dealt out to tasks, which list them.
     """
     root = Folder(spark, folder)
-    scan = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root.path)
-    files = _as_file_table(scan, root)
-    return files.unionByName(_empty_files(files, root))
+    store, top = root.store, root.local_part
 
+    def children(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            found = (child for row in rows for child in _children(store, row, recursive))
+            wanted = (row for row in found if row["is_folder"] or fnmatchcase(posixpath.basename(row["path"]), pattern))
+            return (pa.RecordBatch.from_pylist(list(part), _ENTRIES) for part in batched(wanted, _BATCH_ROWS))
 
-def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which files land. Empty files give no row."""
-    root = Folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_file_table(reader.load(root.path), root)
+        return entries.mapInArrow(expand, from_arrow_schema(_ENTRIES))
 
+    start = spark.range(0, 1, numPartitions=1).select(F.lit(top).alias("path"), F.lit(True).alias("is_folder"))
+    entries = children(children(start, recursive=False).repartition(shuffle_partitions(spark), "path"), recursive=True)
+    location = F.struct(F.lit(store).alias("store"), "path").alias("location")
+    return materialize(_named(entries.where(~F.col("is_folder")), root).select("*", location).drop("path", "is_folder"))
 
-def only_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The files that ``wanted`` names, once each, by ``file_name`` and optionally ``folder``.
 
-    A restart usually wants a few files out of very many. Those become a filter, with which Spark
-    does not even open the others.
+def with_content(files: DataFrame) -> DataFrame:
+    """Read listed files into ``file_bytes``, which is null for one that cannot be read.
+
+    Narrow a listing first, and only the remaining files are opened. A table that holds its bytes
+    already is returned as it is.
     """
-    name = F.concat_ws("/", *wanted.columns)
-    names = [row[0] for row in wanted.select(name).take(_MAX_NAMED_FILES + 1)]
-    if len(names) <= _MAX_NAMED_FILES:
-        return files.where(name.isin(names))
-    return files.join(wanted, wanted.columns).select(*files.columns)
-
-
-def _folder_and_name(uri: Column, root: Folder) -> list[Column]:
-    path = percent_decoded(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""))
-    relative = F.substr(path, F.lit(len(root.local_part.rstrip("/")) + 2))
-    return [
-        F.regexp_extract(relative, r"(?s)(.*)/", 1).alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-    ]
-
-
-def _as_file_table(scan: DataFrame, root: Folder) -> DataFrame:
-    # Filters on the metadata column are applied to the listing, before any file is opened.
-    return scan.select(
-        *_folder_and_name(F.col("_metadata.file_path"), root),
+    if "file_bytes" in files.columns:
+        return files
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            locations, contents, held = batch["location"].to_pylist(), [], 0
+            stores = {store: open_store(store) for store in {location["store"] for location in locations}}
+            for done, location in enumerate(locations, start=1):
+                contents.append(_content(stores[location["store"]], location["path"]))
+                held += len(contents[-1] or b"")
+                if held >= _BATCH_BYTES or done == len(locations):
+                    rows = batch.slice(done - len(contents), len(contents)).drop_columns("location")
+                    yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    schema = StructType([*files.drop("location").schema, StructField("file_bytes", BinaryType())])
+    return files.repartition(shuffle_partitions(files.sparkSession), "location").mapInArrow(read, schema)
+
+
+def read_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``list_landed`` with the content of every file."""
+    return with_content(list_landed(spark, folder, pattern))
+
+
+def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder in which files land, with Spark's file source.
+
+    It takes each name only once, so a download in progress must bear a name that starts with a dot
+    or an underscore. Those files, and empty ones, give no row.
+    """
+    root = Folder(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(root.path).select(
+        percent_decoded(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
+    return _named(files, root).drop("path")
+
+
+def open_store(store: str) -> fs.FileSystem:
+    """The Arrow file system for a ``Folder.store``. It takes paths without their leading slash."""
+    files, base = fs.FileSystem.from_uri(store.replace("s3a://", "s3://"))
+    return fs.SubTreeFileSystem(base or "/", files)
+
+
+def _named(files: DataFrame, root: Folder) -> DataFrame:
+    relative = F.substr("path", F.lit(len(root.local_part.rstrip("/")) + 2))
+    folder, name = F.regexp_extract(relative, r"(?s)(.*)/", 1), F.substring_index("path", "/", -1)
+    return files.select(folder.alias("folder"), name.alias("file_name"), "*")
+
+
+def _children(store: str, entry: dict, recursive: bool) -> Iterator[dict]:
+    """What a folder holds; a file stands for itself."""
+    if not entry["is_folder"]:
+        yield entry
+        return
+    for info in open_store(store).get_file_info(fs.FileSelector(entry["path"].lstrip("/"), recursive=recursive)):
+        is_folder = info.type == fs.FileType.Directory
+        yield {"path": f"/{info.path}", "is_folder": is_folder, "modified_at": info.mtime}
 
 
-def _empty_files(files: DataFrame, root: Folder) -> DataFrame:
-    """Rows for the files of no length, which Spark lists but does not scan. They are failed downloads."""
-    spark = files.sparkSession
-    # The listing stays in the JVM; fetching it into Python would take a call for every file.
-    listed = spark.range(1).select(F.explode(F.lit(files._jdf.inputFiles())).alias("uri"))
-    unscanned = listed.select(*_folder_and_name(F.col("uri"), root)).join(files, ["folder", "file_name"], "left_anti")
-    rows = [{**row.asDict(), "modified_at": root.modified_millis("/".join(row))} for row in unscanned.collect()]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _EMPTY_FILES)).withColumn("file_bytes", F.lit(b""))
+def _content(files: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with files.open_input_stream(path.lstrip("/"), compression=None) as stream:
+            return stream.readall()
+    except OSError:
+        return None

@@ -1,181 +1,151 @@
-"""Outputs that jobs replace, as a whole or by partition, without ever overwriting a file.
+"""What jobs store: ordinary partitioned data sets, to which Spark's writers only ever add.
 
 Overwriting in place loses data if a job stops between deleting and writing, and shows readers a
-half-written result. So each write goes to a new numbered folder, an ordinary partitioned Parquet
-or CSV data set, and counts once its manifest is there. The manifest holds the schema and names the
-partitions of earlier folders that stay in force. One job writes to an output at a time.
+half-written result. So a job writes what replaces earlier output into a folder of its own, and the
+newest folder with Spark's ``_SUCCESS`` mark counts. One job writes to an output at a time.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.columns import require_columns
-from tickerloom.operators.revisions import greatest_per_key, upsert
+from tickerloom.operators.joins import skew_join
+from tickerloom.operators.revisions import greatest_per_key
+from tickerloom.runtime import materialize
 from tickerloom.sources import csv_files
-from tickerloom.sources.folders import Folder
+from tickerloom.sources.folders import BINARY_FILE_SCHEMA, Folder
 
-DEFAULT_BUCKETS = 2
-
-_MANIFEST = "_manifest.json"
-_VERSION = re.compile(r"([0-9]{8})-(whole|parts)")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+@dataclass(frozen=True)
 class Output:
-    """A stored table under ``path``, in ``parquet`` or ``csv`` format."""
+    """A table in ``parquet`` or ``csv`` format, laid out as ``path/snapshot=N/update=M/<partitions>``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
-        self.spark, self.path, self.partition_by, self.file_format = spark, path, partition_by, file_format
+    Update 0 of a snapshot is the whole table, and later updates replace some of its partitions.
+    Only a Parquet table without partitions can be read without a declared ``schema``.
+    """
 
-    @cached_property
-    def _root(self) -> Folder:
-        return Folder(self.spark, self.path)
+    spark: SparkSession
+    path: str
+    schema: str | None = None
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
 
-    def replace(self, frame: DataFrame, split_by: Sequence[str] = ()) -> None:
-        """Make the frame the whole content. Partitions that it lacks are gone from the output.
+    def replace(self, frame: DataFrame, split_by: Sequence[str] = ()) -> str:
+        """Make the frame the whole content, and return the folder that holds it.
 
         The columns ``split_by`` are not stored; they only spread a large partition over tasks.
         """
-        self._write(frame, "whole", split_by)
+        folder = f"{self.path}/snapshot={1 + max(self._numbers(self.path, 'snapshot'), default=0)}/update=0"
+        self._writer(frame, split_by).save(folder)
+        return folder
 
-    def replace_partitions(self, frame: DataFrame, split_by: Sequence[str] = ()) -> None:
-        """Replace the partitions that the frame has rows for. The others are not rewritten."""
+    def replace_partitions(self, frame: DataFrame, split_by: Sequence[str] = ()) -> int:
+        """Replace the partitions that the frame has rows for, and return the number of this update."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        self._write(frame, "parts", split_by)
-
-    def merge(self, updates: DataFrame, key: Sequence[str], newer_by: Column) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that the updates fall in.
-
-        Of the rows of a key, the one with the greatest ``newer_by`` stays, so merges may come in
-        any order or twice. A key must determine its partition. The updates are read twice.
-        """
-        key = [*key, *self.partition_by]
-        if not self.exists():
-            self.replace_partitions(greatest_per_key(updates, key, newer_by))
-            return
-        stored = self.read()
-        require_columns(stored, *self.partition_by)
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = updates.agg(F.collect_set(partition)).first()[0]
-        self.replace_partitions(upsert(stored.where(partition.isin(touched)), updates, key, newer_by))
+        if (snapshot := self.current_snapshot()) is None:
+            self.replace(frame, split_by)
+            return 0
+        update = 1 + max(self._numbers(snapshot, "update"))
+        self._writer(frame, split_by).save(f"{snapshot}/update={update}")
+        return update
+
+    def append(self, frame: DataFrame) -> None:
+        """Add rows to a table whose partitions are never replaced."""
+        if (snapshot := self.current_snapshot()) is None:
+            self.replace(frame)
+        else:
+            self._writer(frame).mode("append").save(f"{snapshot}/update=0")
+
+    def current_snapshot(self) -> str | None:
+        """The folder with all current content, if there is one. A retention policy may clear older snapshots."""
+        newest_first = (f"{self.path}/snapshot={number}" for number in reversed(self._numbers(self.path, "snapshot")))
+        return next((folder for folder in newest_first if Folder(self.spark, folder).has("update=0/_SUCCESS")), None)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._latest() is not None
-
-    def last_written(self) -> DataFrame:
-        """The partitions that the latest write replaced, to bring derived outputs up to date."""
-        return self._read_version(self._latest(), None)
-
-    def read(self, if_absent: StructType | str | None = None) -> DataFrame:
-        """The current content; before the first write, an empty frame of the schema ``if_absent``."""
-        frames = [self._read_version(version, partitions) for version, partitions in self._current().items()]
-        if frames:
-            return reduce(lambda newer, older: newer.unionByName(older, allowMissingColumns=True), frames)
-        if if_absent is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return empty_frame(self.spark, if_absent)
+        return self.current_snapshot() is not None
+
+    def read(self) -> DataFrame:
+        """The current content. Before the first write, a table with a declared schema has no rows."""
+        if (snapshot := self.current_snapshot()) is None:
+            if self.schema is None:
+                raise FileNotFoundError(f"Nothing has been written to {self.path}")
+            return empty_frame(self.spark, self.schema)
+        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
+        reader, updates = self.spark.read.format(self.file_format).options(**options), self._updates(snapshot)
+        if len(updates) == 1:
+            return self._declared(reader.load(updates, schema=self.schema))
+        rows = reader.load(updates, schema=f"{self.schema}, update int", basePath=snapshot)
+        current = materialize(self.partitions())
+        return self._declared(skew_join(rows, current, current.columns, [F.spark_partition_id()], "left_semi"))
 
     def partitions(self) -> DataFrame:
-        """The values, as text, of the current partitions. Only folder names are read."""
-        held = [
-            [unquote(level.partition("=")[2]) for level in partition.split("/")]
-            for version, live in self._current().items()
-            for partition in live or self._partitions_of(version)
-        ]
-        columns = {
-            name: pa.array([row[place] for row in held], pa.string()) for place, name in enumerate(self.partition_by)
-        }
-        return self.spark.createDataFrame(pa.table(columns))
-
-    def superseded(self) -> list[str]:
-        """The folders that no longer hold anything current, for a retention policy to clear."""
-        current = self._current()
-        newest = max(current, default="")
-        return [
-            f"{self._root.path}/{version}"
-            for version in self._versions()
-            if version < newest and version not in current
-        ]
-
-    def _write(self, frame: DataFrame, extent: str, split_by: Sequence[str]) -> None:
-        number = 1 + max((int(_VERSION.fullmatch(version)[1]) for version in self._versions()), default=0)
-        version = f"{number:08d}-{extent}"
+        """The current partitions, each with the ``update`` that wrote it. No file is opened."""
+        fields = StructType.fromDDL(self.schema)
+        keys = StructType([fields[name] for name in self.partition_by]).add("update", "integer")
+        updates = self._updates(snapshot) if (snapshot := self.current_snapshot()) else []
+        if not any(Folder(self.spark, update).has_subfolders() for update in updates):
+            return empty_frame(self.spark, keys)
+        files = self.spark.read.load(updates, "binaryFile", f"{BINARY_FILE_SCHEMA}, {keys.toDDL()}", basePath=snapshot)
+        return files.groupBy(*self.partition_by).agg(F.max("update").alias("update"))
+
+    def _declared(self, frame: DataFrame, *more: str) -> DataFrame:
+        return frame if self.schema is None else frame.select(*StructType.fromDDL(self.schema).names, *more)
+
+    def _writer(self, frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrameWriter:
+        frame = self._declared(frame, *split_by)
         if self.partition_by:
             # Small partitions get one file each, and a large one is split over several tasks.
             frame = frame.hint("rebalance", *self.partition_by, *split_by).drop(*split_by)
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
-        writer = frame.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
-        writer.save(f"{self._root.path}/{version}")
-        manifest = {"schema": frame.schema.jsonValue(), "kept": {} if extent == "whole" else self._kept_by(version)}
-        self._root.publish_text(f"{version}/{_MANIFEST}", json.dumps(manifest))
-
-    def _versions(self) -> list[str]:
-        return [entry for entry in self._root.entries() if _VERSION.fullmatch(entry)]
-
-    def _latest(self) -> str | None:
-        """The newest version whose write finished."""
-        finished = (version for version in reversed(self._versions()) if self._root.has(f"{version}/{_MANIFEST}"))
-        return next(finished, None)
-
-    def _manifest(self, version: str) -> dict:
-        return json.loads(self._root.read_text(f"{version}/{_MANIFEST}"))
-
-    def _current(self) -> dict[str, list[str] | None]:
-        """The versions in force, newest first, each with its live partitions; None for all of them."""
-        latest = self._latest()
-        return {} if latest is None else {latest: None, **self._manifest(latest)["kept"]}
-
-    def _kept_by(self, new_version: str) -> dict[str, list[str] | None]:
-        """What remains of ``_current`` once the partitions of a new version replace their forerunners."""
-        current, kept = self._current(), {}
-        replaced = self._partitions_of(new_version) if current else set()
-        for version, live in current.items():
-            held = set(live or self._partitions_of(version))
-            if held - replaced:
-                kept[version] = sorted(held - replaced) if held & replaced else live
-        return kept
-
-    def _partitions_of(self, version: str) -> set[str]:
-        entries = Folder(self.spark, f"{self.path}/{version}").entries(len(self.partition_by))
-        return {entry for entry in entries if entry.startswith(f"{self.partition_by[0]}=")}
-
-    def _read_version(self, version: str, partitions: list[str] | None) -> DataFrame:
-        folder = f"{self._root.path}/{version}"
-        schema = StructType.fromJson(self._manifest(version)["schema"])
-        paths = [folder] if partitions is None else [f"{folder}/{partition}" for partition in partitions]
-        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**options, basePath=folder)
-        return reader.load(paths).select(*["`{}`".format(name.replace("`", "``")) for name in schema.names])
+        return frame.write.format(self.file_format).options(**options, **_MARK_SUCCESS).partitionBy(*self.partition_by)
+
+    def _updates(self, snapshot: str) -> list[str]:
+        folder, names = Folder(self.spark, snapshot), [f"update={n}" for n in self._numbers(snapshot, "update")]
+        return [f"{snapshot}/{name}" for name in names if folder.has(f"{name}/_SUCCESS")]
+
+    def _numbers(self, folder: str, level: str) -> list[int]:
+        names = Folder(self.spark, folder).entries()
+        return sorted(int(name.removeprefix(f"{level}=")) for name in names if name.startswith(f"{level}="))
 
 
 @dataclass(frozen=True)
-class Buckets:
-    """Partitions by a hash of some key columns. More buckets mean less to rewrite for a small merge."""
+class KeyedTable:
+    """An output in which the row with the greatest ``newer_by`` counts for each ``key``.
 
-    count: int
+    A merge only appends, so it costs what the batch costs, however large the table is, and merges
+    may come in any order or twice. Readers pick the newest rows. A key must determine its partition.
+    """
+
+    output: Output
     key: Sequence[str]
+    newer_by: Column
+
+    def merge(self, updates: DataFrame) -> None:
+        """Insert or revise rows."""
+        self.output.append(self._newest(updates))
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, only those that match one of its rows on some key columns."""
+        revisions = self.output.read()
+        wanted = revisions if among is None else revisions.join(among, among.columns, "left_semi")
+        return self._newest(wanted).select(*revisions.columns)
 
-    @property
-    def column(self) -> str:
-        """The partition column. It is named for the count, so a merge with another count is refused."""
-        return f"bucket_of_{self.count}"
+    def compact(self) -> None:
+        """Start a new snapshot without the superseded rows, which spares readers the work of skipping them."""
+        self.output.replace(self.read())
 
-    def add(self, frame: DataFrame) -> DataFrame:
-        """The frame with its partition column."""
-        return frame.withColumn(self.column, F.pmod(F.xxhash64(*self.key), self.count).cast("int"))
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        return greatest_per_key(revisions, list(dict.fromkeys([*self.key, *self.output.partition_by])), self.newer_by)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -42,8 +42,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files of an input table arrive, with the declared schema."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, state_partitions: int | None = None
+) -> DataFrame:
+    """Follow a folder in which Parquet files of an input table arrive, with the declared schema.
+
+    A stateful query keeps the number of shuffle partitions that it first started with, and each of
+    them writes files in every batch. With ``state_partitions`` the stream gets a session of its own
+    with that number.
+    """
+    if state_partitions is not None:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

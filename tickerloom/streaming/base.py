@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.runtime import scratch_scope
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress under the folder ``root``."""
@@ -22,7 +24,7 @@ class StreamingJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()
@@ -37,9 +39,13 @@ class StreamingJob(ABC):
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Merge one batch into the stored tables. It may be called again with the same batch."""
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Merge one batch into the stored tables. Numbers rise, but the latest batch may come again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The current result."""
+
+    def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_no)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.text import amount_total
 from tickerloom.operators import issuers as matching
 from tickerloom.operators.filers import with_amounts
-from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
+from tickerloom.sources.outputs import KeyedTable, Output
 from tickerloom.streaming.base import StreamingJob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _MATCH_SCHEMA = "ticker string, kind string, tier int, n_rows bigint, amount_sum decimal(38,2)"
 
 
@@ -26,23 +24,11 @@ class TickerTotalsStream(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, issuers: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, issuers: DataFrame):
         super().__init__(spark, root)
-        self.issuers, self.buckets = issuers, Buckets(buckets, ["ticker"])
-        self.matches = Output(spark, f"{root}/ticker_totals", [self.buckets.column])
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with state partitions to suit the totals, which are far fewer than the lines.
-
-        Every state partition writes files in every batch, and a query keeps the number it first
-        started with.
-        """
-        session_setting = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, max(self.buckets.count, self.spark.sparkContext.defaultParallelism))
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(_PARTITIONS, session_setting)
+        self.issuers = issuers
+        output = Output(spark, f"{root}/ticker_totals", _MATCH_SCHEMA)
+        self.matches = KeyedTable(output, ["ticker", "kind"], newer_by=F.struct(-F.col("tier"), "n_rows"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -51,16 +37,14 @@ class TickerTotalsStream(StreamingJob):
             .agg(F.count("*").alias("n_rows"), amount_total(F.col("amount")).alias("amount_sum"))
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         # Every partition of the state must be computed for the batch to commit, even if nothing matches.
         totals = batch.persist()
         try:
             totals.count()
-            candidates = totals.join(matching.issuer_keys(self.issuers), ["tier", "key"]).drop("key")
-            strongest_then_latest = F.struct(-F.col("tier"), "n_rows")
-            self.matches.merge(self.buckets.add(candidates), ["ticker", "kind"], strongest_then_latest)
+            self.matches.merge(totals.join(matching.issuer_keys(self.issuers), ["tier", "key"]).drop("key"))
         finally:
             totals.unpersist()
 
     def read(self) -> DataFrame:
-        return self.matches.read(_MATCH_SCHEMA).select("ticker", "kind", matching.matched_by(), "n_rows", "amount_sum")
+        return self.matches.read().select("ticker", "kind", matching.matched_by(), "n_rows", "amount_sum")

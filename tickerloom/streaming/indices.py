@@ -18,7 +18,7 @@ class CompositionStream(StreamingJob):
         self.codes = indices.index_codes(index_list)
         self.job = IndexJob(spark, root)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         # Stored sources compete without their bytes, so the winners that have bytes are the changes.
         arrived = indices.current_sources(batch, self.codes)
         contenders = arrived.unionByName(self.job.sources(), allowMissingColumns=True)

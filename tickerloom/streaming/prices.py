@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import is_positive
 from tickerloom.functions.returns import BARS_PER_MONTH, annualized
-from tickerloom.functions.series import DAILY
-from tickerloom.jobs.prices import PriceStore
+from tickerloom.functions.series import DAILY, MONTHLY
+from tickerloom.jobs.prices import PriceStore, with_month
 from tickerloom.operators.bars import monthly_bars
 from tickerloom.operators.indicators import with_return
-from tickerloom.sources.outputs import DEFAULT_BUCKETS, Output
+from tickerloom.runtime import materialize
+from tickerloom.sources.outputs import KeyedTable, Output
 from tickerloom.streaming.base import StreamingJob
 
+_MONTHS_SCHEMA = (
+    "symbol string, month_start date, open_price double, high_price double, low_price double, "
+    "close_price double, adj_close double, volume bigint, n_days bigint, batch_no bigint"
+)
 _FIGURES_SCHEMA = (
     "symbol string, n_days bigint, last_date date, last_price double, peak_price double, "
-    "drawdown_pct double, return_pct double, volatility_pct double"
+    "drawdown_pct double, return_pct double, volatility_pct double, batch_no bigint"
 )
 
 
 class PriceStream(StreamingJob):
     """Keeps the price store current."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.store = PriceStore(spark, f"{root}/bars", buckets)
+        self.store = PriceStore(spark, f"{root}/bars")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.store.merge(batch)
 
     def read(self) -> DataFrame:
@@ -40,71 +43,63 @@ class MonthlyBarStream(PriceStream):
     """Keeps monthly bars current.
 
     A correction can take back a month's high or low, so months cannot be updated from the batch
-    alone. They are partitioned like the daily bars and rolled up again wherever those changed.
+    alone. The symbols and months that a batch has bars for are rolled up again from the store.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, buckets)
-        self.months = Output(spark, f"{root}/monthly_bars", self.store.output.partition_by)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        output = Output(spark, f"{root}/monthly_bars", _MONTHS_SCHEMA)
+        self.months = KeyedTable(output, MONTHLY.keys, newer_by=F.col("batch_no"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.store.merge(batch)
-        # Empty months are stored too, or a partition that lost its last usable bar would stay as it was.
-        changed = self.store.output.last_written()
-        self.months.replace_partitions(monthly_bars(changed, keep=self.months.partition_by, empty_months=True))
+        affected = materialize(with_month(batch).select(*MONTHLY.keys).distinct())
+        _renew(self.months, affected, monthly_bars(self.store.read(affected)), batch_no)
 
     def read(self) -> DataFrame:
-        if not self.months.exists():
-            return monthly_bars(self.store.read())
-        return self.months.read().where(F.col("n_days") > 0).drop(*self.months.partition_by)
+        return _with_bars(self.months)
 
 
 class RiskMonitor(PriceStream):
     """Keeps every symbol's latest return, volatility and drawdown current.
 
-    Each symbol and year is summed up by its number of bars, its peak and its last few prices. A
-    batch renews the summaries wherever the daily bars changed, and its symbols' figures follow
-    from the summaries. A late bar or a corrected peak thus never needs a whole history read again.
+    A correction can lower a peak of any age, so the symbols of a batch are measured again on their
+    stored closes. Other symbols are left as they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, buckets)
-        self.years = Output(spark, f"{root}/year_summaries", self.store.output.partition_by)
-        self.figures = Output(spark, f"{root}/figures")
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        output = Output(spark, f"{root}/figures", _FIGURES_SCHEMA)
+        self.figures = KeyedTable(output, ["symbol"], newer_by=F.col("batch_no"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.store.merge(batch)
-        self.years.replace_partitions(_year_summaries(self.store.output.last_written(), self.years.partition_by))
-        affected = batch.select("symbol").distinct()
-        renewed = _risk_figures(self.years.read().join(affected, "symbol", "left_semi"))
-        self.figures.replace(renewed.unionByName(self.read().join(affected, "symbol", "left_anti")))
+        affected = materialize(batch.select("symbol").distinct())
+        _renew(self.figures, affected, _risk_figures(self.store.read(affected)), batch_no)
 
     def read(self) -> DataFrame:
-        return self.figures.read(if_absent=_FIGURES_SCHEMA)
+        return _with_bars(self.figures)
 
 
-def _year_summaries(bars: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    price = F.when(is_positive("close_price"), F.col("close_price"))
-    usable_bars = F.collect_list(F.when(price.isNotNull(), F.struct("trade_date", price.alias("price"))))
-    return bars.groupBy("symbol", *partition_by).agg(
-        F.count(price).alias("n_days"),
-        F.max(price).alias("peak_price"),
-        F.slice(F.sort_array(usable_bars, asc=False), 1, BARS_PER_MONTH + 1).alias("last_bars"),
-    )
+def _renew(table: KeyedTable, affected: DataFrame, figures: DataFrame, batch_no: int) -> None:
+    """Store a row for every affected key. An empty one supersedes figures whose last usable bar is gone."""
+    table.merge(affected.join(figures, affected.columns, "left").withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+
+
+def _with_bars(table: KeyedTable) -> DataFrame:
+    return table.read().dropna(subset="n_days").drop("batch_no")
 
 
-def _risk_figures(summaries: DataFrame) -> DataFrame:
+def _risk_figures(bars: DataFrame) -> DataFrame:
     recent_return = F.when(F.col("rows_after") < BARS_PER_MONTH, F.col("ret"))
     volatility = F.when(F.count(recent_return) == BARS_PER_MONTH, annualized(F.stddev_samp(recent_return)))
-    last_price, peak_price = DAILY.latest("price"), F.max("peak_price")
+    last_price, peak_price = DAILY.latest("price"), F.max("price")
     return (
-        summaries.select("*", F.posexplode("last_bars").alias("place", "bar"))
-        .select("symbol", "n_days", "peak_price", "place", "bar.*")
-        .transform(with_return)
+        with_return(bars.where(is_positive("close_price")).select(*DAILY.keys, F.col("close_price").alias("price")))
         .withColumn("rows_after", DAILY.rows_after())
         .groupBy("symbol")
         .agg(
-            F.sum(F.when(F.col("place") == 0, F.col("n_days"))).alias("n_days"),
+            F.count("*").alias("n_days"),
             F.max("trade_date").alias("last_date"),
             last_price.alias("last_price"),
             peak_price.alias("peak_price"),

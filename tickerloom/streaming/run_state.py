@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.run_state import ITEM, RECENCY, item_states
-from tickerloom.sources.outputs import DEFAULT_BUCKETS, Buckets, Output
+from tickerloom.sources.outputs import KeyedTable, Output
 from tickerloom.sources.tables import SCHEMAS
 from tickerloom.streaming.base import StreamingJob
 
@@ -14,13 +14,13 @@ from tickerloom.streaming.base import StreamingJob
 class RunStateStream(StreamingJob):
     """Keeps the latest record of every item."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.buckets = Buckets(buckets, ITEM)
-        self.latest = Output(spark, f"{root}/latest_records", [self.buckets.column])
+        output = Output(spark, f"{root}/latest_records", SCHEMAS["run_records"])
+        self.latest = KeyedTable(output, ITEM, newer_by=F.struct(*RECENCY))
 
-    def apply(self, batch: DataFrame) -> None:
-        self.latest.merge(self.buckets.add(batch), ITEM, newer_by=F.struct(*RECENCY))
+    def apply(self, batch: DataFrame, batch_no: int) -> None:
+        self.latest.merge(batch)
 
     def read(self) -> DataFrame:
-        return item_states(self.latest.read(SCHEMAS["run_records"]))
+        return item_states(self.latest.read())
