@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import plain
+from tests.llm.builders import by_id
 from tickerloom.llm import queries
 
 
@@ -17,12 +18,6 @@ def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def by_id(frame, width=None):
-    rows = frame.collect()
-    assert len({row[0] for row in rows}) == len(rows)
-    return {row[0]: tuple(row[1:width]) for row in rows}
-
-
 @pytest.fixture(scope="module")
 def texts(data_dir):
     return {row["doc_id"]: row["text"] for row in table(data_dir, "documents")}
@@ -61,7 +56,8 @@ def test_chat_digests(spark, data_dir):
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         answers = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
         expected[conv_id] = (len(turns), plain.sha256(said), len(answers), plain.sha256(answers))
-    assert by_id(queries.chat_digests(queries.read_corpus_table(spark, data_dir, "conversations")), 5) == expected
+    digests = queries.chat_digests(queries.read_corpus_table(spark, data_dir, "conversations"))
+    assert by_id(digests.drop("formatted_chars", "n_windows")) == expected
 
 
 def test_near_duplicates(spark, data_dir, texts):

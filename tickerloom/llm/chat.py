@@ -76,26 +76,24 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), segment_tu
         raise ValueError("history_turns must be at least 0 and less than segment_turns")
     turns, first = F.col("turns"), F.col("turns")[0]
     opens_with_system = (first["role"] == "system") & ((F.col("segment") == 0) | (first["place"] == 0))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
+    sizes = F.transform(turns, lambda turn: budget.count(turn["text"]) + _TOKENS_AROUND_A_TEXT)
     segments = (
         _by_segment(conversations, budget.history_turns, segment_turns)
         .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"), F.count_if("carried").alias("n_carried"))
-        .withColumns(
-            {
-                "n_carried": F.col("n_carried").cast("int"),
-                "n_system": opens_with_system.cast("int"),
-                "before": array_scan(F.transform(turns, lambda turn: budget.count(turn["text"]) + _TOKENS_AROUND_A_TEXT)),
-            }
-        )
+        .agg(in_order.alias("turns"), F.count_if("carried").cast("int").alias("n_carried"))
+        .withColumns({"n_system": opens_with_system.cast("int"), "before": array_scan(sizes)})
     )
     n_system, history, start, end = map(F.col, ("n_system", "span.history", "span.start", "span.end"))
     is_opening = (F.col("segment") == 0) & (F.col("number") == 0)
+    first_turn = F.col("segment") * segment_turns + start - F.col("n_carried")
+    members = F.concat(F.slice(turns, 1, n_system), F.slice(turns, history + 1, end - history))
     windows = segments.select("*", F.posexplode(_spans(budget)).alias("number", "span")).select(
         "conv_id",
-        F.when(is_opening, 0).otherwise(F.col("segment") * segment_turns + start - F.col("n_carried")).alias("first_turn"),
+        F.when(is_opening, 0).otherwise(first_turn).alias("first_turn"),
         _tokens(history, end).alias("n_tokens"),
         F.when(is_opening, 0).otherwise(n_system + start - history).alias("n_repeated"),
-        F.transform(F.concat(F.slice(turns, 1, n_system), F.slice(turns, history + 1, end - history)), _written).alias("turns"),
+        F.transform(members, _written).alias("turns"),
     )
     return windows.select(
         "conv_id",
@@ -143,7 +141,8 @@ def _by_segment(conversations: DataFrame, history_turns: int, segment_turns: int
     place = F.col("count") - 1
     needed_until = F.when((place == 0) & (F.col("role") == "system"), F.col("n_rows")).otherwise(place + history_turns)
     own, last = (F.floor(at / segment_turns) for at in (place, F.least(needed_until, F.col("n_rows") - 1)))
-    dealt = numbered.select("conv_id", place, "role", "text", F.posexplode(F.sequence(own, last)).alias("hops", "segment"))
+    segments = F.posexplode(F.sequence(own, last)).alias("hops", "segment")
+    dealt = numbered.select("conv_id", place, "role", "text", segments)
     undivided = whole.select("conv_id", "place", "role", "text", F.lit(0).alias("hops"), F.lit(0).alias("segment"))
     return undivided.union(dealt).withColumn("carried", F.col("hops") > 0)
 
@@ -160,7 +159,8 @@ def _spans(budget: Budget) -> Column:
 
     def opened_at(start: Column) -> Column:
         def fits(history: Column) -> Column:
-            return (before[start] - before[history] <= budget.history_tokens) & (_tokens(history, start + 1) <= budget.tokens)
+            is_brief = before[start] - before[history] <= budget.history_tokens
+            return is_brief & (_tokens(history, start + 1) <= budget.tokens)
 
         choices = F.sequence(F.greatest("n_system", start - budget.history_turns), start)
         return F.struct(F.coalesce(F.array_min(F.filter(choices, fits)), start).alias("history"), start.alias("start"))
@@ -170,7 +170,8 @@ def _spans(budget: Budget) -> Column:
         return F.when(overflows, F.array_append(opened, opened_at(turn))).otherwise(opened)
 
     def closed(opened: Column) -> Column:
-        return F.transform(opened, lambda span, at: span.withField("end", F.coalesce(F.get(opened, at + 1)["start"], n_turns)))
+        ends = F.array_append(F.slice(opened["start"], 2, F.size(opened)), n_turns)
+        return F.zip_with(opened, ends, lambda span, end: span.withField("end", end))
 
     initial = F.array(opened_at(first_new)).cast("array<struct<history: int, start: int>>")
     return F.aggregate(F.sequence(F.lit(0), n_turns - 1), initial, admit, closed)
@@ -179,14 +180,15 @@ def _spans(budget: Budget) -> Column:
 def _written(turn: Column) -> Column:
     head = F.concat(F.lit(TURN_START), escape(turn["role"]), F.lit(TEXT_START))
     whole = F.concat(head, escape(turn["text"]), F.lit(TURN_END))
-    return F.struct(whole.alias("whole"), F.length(head).alias("head"), (turn["role"] == "assistant").alias("is_target"))
+    is_target = turn["role"] == "assistant"
+    return F.struct(whole.alias("whole"), F.length(head).alias("head"), is_target.alias("is_target"))
 
 
 def _loss_spans(turns: Column, n_repeated: Column) -> Column:
     def spans(offsets: Column) -> Column:
         def span(turn: Column, at: Column) -> Column:
-            bounds = F.struct((offsets[at] + turn["head"]).alias("start"), (offsets[at + 1] - len(TURN_END)).alias("end"))
-            return F.when(turn["is_target"] & (at >= n_repeated), bounds)
+            start, end = offsets[at] + turn["head"], offsets[at + 1] - len(TURN_END)
+            return F.when(turn["is_target"] & (at >= n_repeated), F.struct(start.alias("start"), end.alias("end")))
 
         return F.array_compact(F.transform(turns, span))
 

@@ -74,7 +74,8 @@ def fit_chain_model(chains: Chains, ridge: float = 0.3, steps: int = 80) -> Chai
         error = _normalized(forward * backward)[:, 1] - labels
         pairs = _normalized((forward[follows - 1, :, None] * step[follows] * backward[follows, None, :]).reshape(-1, 4))
         expected = np.concatenate([pairs[kind[follows] == value].sum(axis=0) for value in (0, 1)])
-        return np.append(np.bincount(chains.features, error[chains.owners], n_names), expected - observed) + ridge * weights
+        by_feature = np.bincount(chains.features, error[chains.owners], n_names)
+        return np.append(by_feature, expected - observed) + ridge * weights
 
     weights = minimize(gradient, n_names + 8, steps, rate=0.3)
     return ChainModel(dict(zip(chains.names, weights.tolist())), weights[n_names:].reshape(2, 2, 2).tolist())

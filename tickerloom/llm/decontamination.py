@@ -140,7 +140,7 @@ class _Phrases:
         fields = [words.counts, words.covered(spans), spans, item_ids]
         return pa.StructArray.from_arrays(fields, ["n_words", "n_hit", "hit_spans", "item_ids"])
 
-    def _ids_by_text(self, n_texts: int, text_phrases: list[np.ndarray], phrase_items: list[np.ndarray]) -> pa.ListArray:
+    def _ids_by_text(self, n_texts: int, text_phrases: list[np.ndarray], phrase_items: list[np.ndarray]) -> pa.Array:
         """Follow texts to their phrases and phrases to their items."""
         (text, phrase), (owner, item) = np.unique(text_phrases, axis=1), np.unique(phrase_items, axis=1)
         first = np.searchsorted(owner, phrase)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.frames import disclose, enclose, or_empty, stage
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.joins import skew_join
+from tickerloom.runtime import shuffle_partitions
 from tickerloom.sources.folders import Folder
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -43,7 +44,7 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._spark, folder = spark, Folder(spark, path)
         if not folder.has(_BUCKET_COUNT_FILE):
-            folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or spark.conf.get("spark.sql.shuffle.partitions")))
+            folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(folder.read_text(_BUCKET_COUNT_FILE))
         self._location = f"{folder.path}/digests"
 
@@ -53,7 +54,8 @@ class DigestIndex:
         Returns ``doc_id``, the ``keep_id`` that stands for its text, the ``group_size`` of equal
         texts in this batch, whether the row is ``kept``, and ``text_sha256``.
         """
-        return self._decide(docs).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+        decisions = self._decide(docs).withColumnRenamed("digest", "text_sha256")
+        return decisions.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """Add a batch to the index and return its kept rows, with all their columns."""

@@ -8,7 +8,11 @@ import numpy as np
 
 
 def minimize(
-    gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int, rate: float, floor: np.ndarray | float = -np.inf
+    gradient: Callable[[np.ndarray], np.ndarray],
+    size: int,
+    steps: int,
+    rate: float,
+    floor: np.ndarray | float = -np.inf,
 ) -> np.ndarray:
     """Descend from zero with Adam (Kingma and Ba, 2015), slowing to a halt and never going below ``floor``."""
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)

@@ -11,13 +11,21 @@ from collections import Counter
 from dataclasses import dataclass
 
 _BLOCK_TAGS = frozenset(
-    "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header label legend li main menu nav ol p pre section summary table td th tr ul".split()
+    "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header label legend li main menu nav ol p pre section summary "
+    "table td th tr ul".split()
 )
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # The open elements that a start tag ends, besides a paragraph or heading.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, and words in classes, ids and roles, by which pages commonly name their parts.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
@@ -79,7 +87,7 @@ class Page:
         self._open, self._n_open = self._elements[0], Counter()
         self._pieces: list[str] = []
         self._in_link, self._after_break, self._n_link_chars = False, False, 0
-        parts = _MARKUP.split((markup or "").removeprefix("﻿"))
+        parts = _MARKUP.split((markup or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:
@@ -120,7 +128,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_HUGE_REFERENCE.sub("�", text))
+            text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
         self._n_link_chars += self._in_link and len(text.strip())
         self._after_break = self._after_break and text.isspace()

@@ -15,10 +15,12 @@ from tickerloom.llm.html_blocks import Page
 from tickerloom.llm.page_labels import MAX_SAMPLE_PAGE_BYTES, sample_pages
 from tickerloom.operators.columns import require_columns
 
-_LABELLED_BLOCKS = pa.list_(pa.struct({"features": pa.list_(pa.string()), "adjoining": pa.bool_(), "label": pa.bool_()}))
+_LABELLED_BLOCK = pa.struct({"features": pa.list_(pa.string()), "adjoining": pa.bool_(), "label": pa.bool_()})
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 1_500, max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES) -> ChainModel:
+def fit_extractor(
+    labelled: DataFrame, max_pages: int = 1_500, max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES
+) -> ChainModel:
     """Train on rows of ``html`` and its ``main_text``, one block per line.
 
     At most ``max_pages`` pages of up to ``max_page_bytes`` are used, picked by hash. They are parsed
@@ -30,7 +32,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1_500, max_page_bytes: i
 
     @F.arrow_udf("array<struct<features: array<string>, adjoining: boolean, label: boolean>>")
     def blocks_of(markups: pa.Array, main_texts: pa.Array) -> pa.Array:
-        return pa.array(map(_labelled_blocks, markups.to_pylist(), main_texts.to_pylist()), _LABELLED_BLOCKS)
+        return pa.array(map(_labelled_blocks, markups.to_pylist(), main_texts.to_pylist()), pa.list_(_LABELLED_BLOCK))
 
     sample = sample_pages(labelled.select("html", "main_text").dropna(), max_pages, max_page_bytes)
     gathered = sample.select("key", blocks_of("html", "main_text").alias("blocks")).toArrow().sort_by("key")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.frames import disclose, enclose, or_empty, stage, sum_before, word_count
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.ranking import running_sums
+from tickerloom.runtime import shuffle_partitions
 
 Weights = DataFrame | Mapping[str | None, float]
 
@@ -74,7 +75,7 @@ def _source_key(source: Column) -> Column:
 
 def _placement(docs: DataFrame, seed: int) -> dict[str, Column]:
     """A document's size and its place in its source's order. Keys are uniform, so equal ranges fill evenly."""
-    ranges = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     return {
         "doc_id": F.col("doc_id"),
@@ -98,7 +99,7 @@ def _key_ranges(sizes: DataFrame, weights: Weights, share: float, max_epochs: in
     ranges = stage(sizes.groupBy("source_key", "key_range").agg(F.sum("size").alias("size")))
     sources = ranges.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     weighted = sources.join(_weight_table(sizes, weights), "source_key", "left").fillna({"weight": 0.0})
-    offsets = ranges.select("source_key", "key_range", sum_before("size", ["source_key"], ["key_range"]).alias("offset"))
+    offsets = ranges.withColumn("offset", sum_before("size", ["source_key"], ["key_range"])).drop("size")
     return stage(offsets.join(_targets(stage(weighted), share, max_epochs), "source_key"))
 
 
@@ -132,4 +133,5 @@ def _allot(placed: DataFrame, ranges: DataFrame) -> DataFrame:
     start = F.col("offset") + sum_before("size", ["source_key", "key_range"], ["key", "doc_id"])
     budgeted = placed.join(ranges, ["source_key", "key_range"]).withColumn("budget", F.round("target").cast("bigint"))
     whole_epochs, rest = F.expr("budget DIV greatest(source_size, 1)"), F.expr("budget % greatest(source_size, 1)")
-    return budgeted.withColumn("taken", whole_epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - start)))
+    in_last_epoch = F.greatest(F.lit(0), F.least("size", rest - start))
+    return budgeted.withColumn("taken", whole_epochs * F.col("size") + in_last_epoch)

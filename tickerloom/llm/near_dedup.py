@@ -95,7 +95,7 @@ def _roots(docs: DataFrame, signed: DataFrame, similarity: Similarity, tile_side
         )
     )
     originals = distinct.where(F.col("n_rows") > 1).select("digest", F.col("doc_id").alias("b"))
-    copies = skew_join(linkable.select("digest", F.col("doc_id").alias("a")), originals, ["digest"], ["a"], sizes=distinct)
+    copies = skew_join(linkable.withColumnRenamed("doc_id", "a"), originals, ["digest"], ["a"], sizes=distinct)
 
     members = _bucket_members(distinct, similarity)
     candidates = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
@@ -188,7 +188,8 @@ def _plausible_across_groups(members: DataFrame, texts: DataFrame, similarity: S
         here = _first_shared_table(left["halves"].take(rows), right["halves"].take(columns), similarity) == table
         return pa.table({"a": left["doc_id"].take(rows[here]), "b": right["doc_id"].take(columns[here])})
 
-    sketches = _describe(texts, similarity.shingle_words, "n_shingles bigint, parity binary, halves array<bigint>", measure)
+    fields = "n_shingles bigint, parity binary, halves array<bigint>"
+    sketches = _describe(texts, similarity.shingle_words, fields, measure)
     tiles = _tiles(members, tile_side).join(sketches, "doc_id")
     return tiles.groupBy("bucket", "table", "low", "high").applyInArrow(screen, "a bigint, b bigint")
 

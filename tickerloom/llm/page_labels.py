@@ -22,6 +22,9 @@ from tickerloom.operators.columns import require_columns
 
 MAX_SAMPLE_PAGE_BYTES = 256 << 10
 
+# What articles have between their paragraphs: an element, and the tag of its items.
+_INSERTS = (("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("div", "pre"), ("table", "td"))
+
 
 def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
     """At most ``max_pages`` distinct pages of bounded size, picked by the ``key`` that is a hash of their html.
@@ -94,9 +97,10 @@ class _Layout:
     def _section(self) -> str:
         parts = [self._main_block(self._chance.choice(["h2", "h3"]), 1, 8)] if self._happens(0.4) else []
         for _ in range(self._chance.randint(1, 5)):
-            parts.append(self._main_block(self._chance.choice(["p", "p", "p", "div"]), 1, self._chance.choice([12, 60, 120])))
+            tag, most_words = self._chance.choice(["p", "p", "p", "div"]), self._chance.choice([12, 60, 120])
+            parts.append(self._main_block(tag, 1, most_words))
             if self._happens(0.2):
-                outer, inner = self._chance.choice([("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("div", "pre"), ("table", "td")])
+                outer, inner = self._chance.choice(_INSERTS)
                 items = [self._main_block(inner, 1, 14) for _ in range(self._chance.randint(1, 4))]
                 parts.append(f"<{outer}>{''.join(items)}</{outer}>")
             if self._style != "nameless" and self._happens(0.1):
@@ -120,7 +124,8 @@ class _Layout:
         return self._part("nav", "menu", listed if self._happens(0.6) else " | ".join(links))
 
     def _notice(self) -> str:
-        return self._part("dialog", "notice", f"<p>{self._text(6, 30, sentence=True)} {''.join(self._some(self._link))}</p>")
+        text = " ".join([self._text(6, 30, sentence=True), *self._some(self._link)])
+        return self._part("dialog", "notice", f"<p>{text}</p>")
 
     def _advert(self) -> str:
         return self._part("aside", "ad", self._link(10) if self._happens(0.5) else self._text(3, 16, sentence=True))
@@ -140,7 +145,8 @@ class _Layout:
 
     def _footer(self) -> str:
         sign = "&copy; " if self._happens(0.7) else ""
-        return self._part("footer", "footer", f"<p>{sign}{self._text(2, 16, sentence=True)}</p>{''.join(self._some(self._menu))}")
+        imprint = f"<p>{sign}{self._text(2, 16, sentence=True)}</p>"
+        return self._part("footer", "footer", "".join([imprint, *self._some(self._menu)]))
 
     def _part(self, tag: str, name: str, inner: str) -> str:
         if self._style == "tags" and tag != "div":

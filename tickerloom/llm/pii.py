@@ -51,7 +51,8 @@ def _fold_characters(text: Column, step: Callable[[Column, Column, Column], Colu
     """Apply ``step(total, value, place)`` to a short text's characters, with 0 to 9 and A to Z worth 0 to 35."""
 
     def advance(total: Column, place: Column) -> Column:
-        return step(total, F.instr(F.lit(string.digits + string.ascii_uppercase), F.substring(text, place, 1)) - 1, place)
+        value = F.instr(F.lit(string.digits + string.ascii_uppercase), F.substring(text, place, 1)) - 1
+        return step(total, value, place)
 
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), advance)
 
@@ -71,10 +72,12 @@ def is_card_number(match: Column) -> Column:
 def is_iban(match: Column) -> Column:
     """Whether an account number, with its first four characters moved to the end, is 1 modulo 97."""
 
+    def append(remainder: Column, value: Column, _: Column) -> Column:
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
     def passes(iban: Column) -> Column:
         rotated = F.concat(F.substring(iban, 5, 30), F.left(iban, F.lit(4)))
-        remainder = _fold_characters(rotated, lambda rest, value, _: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
-        return F.length(iban).between(15, 34) & (remainder == 1)
+        return F.length(iban).between(15, 34) & (_fold_characters(rotated, append) == 1)
 
     return once(F.replace(match, F.lit(" ")), passes)
 
@@ -83,7 +86,8 @@ def is_cpf(match: Column) -> Column:
     """Whether both modulo-11 check digits of a Brazilian taxpayer number are right."""
 
     def checks(digits: Column, length: int) -> Column:
-        weighted = _fold_characters(F.left(digits, F.lit(length)), lambda total, digit, at: total + digit * (length + 2 - at))
+        leading = F.left(digits, F.lit(length))
+        weighted = _fold_characters(leading, lambda total, digit, place: total + digit * (length + 2 - place))
         return (weighted * 10 % 11 % 10).cast("string") == F.substring(digits, length + 1, 1)
 
     return once(_digits(match), lambda digits: checks(digits, 9) & checks(digits, 10) & ~digits.rlike(r"^(.)\1*$"))

@@ -57,14 +57,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, marking those whose labels played no part in the training."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), trained_lexicon(spark, data_dir))
-    score = F.col("toxicity")
-    return scored.select("doc_id", is_held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    score, predicted = F.col("toxicity"), (F.col("toxicity") >= 0.5).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), score.alias("score"), predicted.alias("predicted"))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations as training windows, and digest the turns and targets that can be read back from them."""
-    transcript = F.transform("new_turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
-    in_order = F.sort_array(F.collect_list(F.struct("first_turn", F.array_join(transcript, "").alias("said"), "loss_text")))
+    said = F.array_join(F.transform("new_turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
+    in_order = F.sort_array(F.collect_list(F.struct("first_turn", said.alias("said"), "loss_text")))
     gathered = (
         chat.read_back(chat.chat_windows(conversations))
         .groupBy("conv_id")

@@ -43,7 +43,7 @@ class Reputation:
     public_suffixes: Collection[str]
 
     def of_hosts(self, hosts: DataFrame, confidence: float = 0.95) -> DataFrame:
-        """For each ``host`` the posterior mean ``bad_rate``, and a ``bad_rate_low`` that it exceeds with ``confidence``.
+        """Each ``host`` with its posterior mean ``bad_rate``, and the lower bound ``bad_rate_low`` at a confidence.
 
         Each level's prior leaves out what the branch itself has passed up, so that no page counts
         twice. A host without labelled pages inherits from the nearest level that has some.
@@ -55,7 +55,8 @@ class Reputation:
             rated = skew_join(rated, level.evidence, [level.key], ["host"], "left").fillna(0.0, ["n", "bad"])
             passed_up = _discount(level.strength)
             prior = (F.col("alpha") - bad * passed_up) / (F.col("total") - n * passed_up)
-            rated = rated.withColumns({"alpha": level.strength * prior + bad, "total": level.strength + n}).drop("n", "bad")
+            posterior = {"alpha": level.strength * prior + bad, "total": level.strength + n}
+            rated = rated.withColumns(posterior).drop("n", "bad")
         low = beta_lower_bound(F.col("alpha"), F.col("total") - F.col("alpha"), confidence)
         return rated.select("host", (F.col("alpha") / F.col("total")).alias("bad_rate"), low.alias("bad_rate_low"))
 

@@ -21,14 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickerloom.llm.frames import disclose, enclose
 from tickerloom.llm.words import BETWEEN_BLANKS, SPANS, Words, chunks, run_starts, scramble
 from tickerloom.operators.columns import require_columns
 
-_PARCELS = "group bigint, repeated boolean, n_windows bigint, windows binary"
-_PARCEL_TYPES = pa.schema({"group": pa.int64(), "repeated": pa.bool_(), "n_windows": pa.int64(), "windows": pa.binary()})
+_PARCEL_TYPES = pa.schema({"group": "int64", "repeated": "bool", "n_windows": "int64", "windows": "binary"})
+_PARCELS = from_arrow_schema(_PARCEL_TYPES)
 _RESULTS = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
 
 

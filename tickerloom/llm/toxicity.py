@@ -145,8 +145,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for text in texts[part].to_pylist():
                     words = set(folded_words(text))
                     counts.update(words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in _STEM_LENGTHS)))
-                columns = [pa.array(counts, pa.string()), pa.repeat(label, len(counts)), pa.array(counts.values(), "int64")]
-                yield pa.record_batch(columns, names=["term", "toxic", "n_texts"])
+                terms, n_texts = pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())
+                yield pa.record_batch({"term": terms, "toxic": pa.repeat(label, len(terms)), "n_texts": n_texts})
 
 
 def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
@@ -166,7 +166,7 @@ def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = surprise(toxic, n_toxic / n_all) + surprise(clean, 1 - n_toxic / n_all)
     typical = (toxic >= F.col("all") * max(0.5, n_toxic / n_all)) & (evidence >= min_evidence)
-    best = dict(counts.where(typical).orderBy(evidence.desc(), "term").limit(max_terms).select("term", "toxic").collect())
+    best = {row.term: row.toxic for row in counts.where(typical).orderBy(evidence.desc(), "term").take(max_terms)}
 
     def adds_nothing(stem: str) -> bool:
         return any(other != stem and other.startswith(stem[:-1]) and best[other] >= best[stem] for other in best)
@@ -183,7 +183,8 @@ def _regress(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str])
         for texts in batches:
             yield pa.array([list(matcher.densities(text.as_py()).items()) for text in texts], hits)
 
-    rows = sample.select(F.xxhash64("text").alias("key"), "toxic", matches("text").alias("hits")).toArrow().sort_by("key")
+    matched = sample.select(F.xxhash64("text").alias("key"), "toxic", matches("text").alias("hits"))
+    rows = matched.toArrow().sort_by("key")
     hits, toxic = rows["hits"].combine_chunks(), rows["toxic"].to_numpy()
     row = pc.list_parent_indices(hits).to_numpy()
     term, density = (field.to_numpy() for field in hits.flatten().flatten())

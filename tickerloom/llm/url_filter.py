@@ -25,7 +25,7 @@ def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, reputation: Reputation, max_bad_rate: float = 0.5, confidence: float = 0.95
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule``, ``bad_rate``, ``bad_rate_low`` and the ``verdict`` on each ``url``.
+    """Add to each ``url`` its ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low``.
 
     ``rules`` may be of any size and has the columns ``rule``, a host followed by a path, and
     ``verdict``. A rule fits its host and all subdomains where the path starts with its own. The

@@ -44,7 +44,11 @@ def lineage(host: Column, public_suffixes: Collection[str] = ()) -> dict[str, Co
     suffix = F.coalesce(F.try_element_at(listed, F.lit(-1)), country, _last_labels(name, F.lit(1)))
     domain = _last_labels(name, F.size(F.split(suffix, r"\.")) + 1)
     is_address = name.rlike(_ADDRESS)
-    return {"suffix": F.when(is_address, "").otherwise(suffix), "domain": F.when(is_address, name).otherwise(domain), "name": name}
+    return {
+        "suffix": F.when(is_address, "").otherwise(suffix),
+        "domain": F.when(is_address, name).otherwise(domain),
+        "name": name,
+    }
 
 
 def _last_labels(host: Column, count: Column) -> Column:
