@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.exact_dedup import DigestIndex
-from tickerloom.llm.frames import stage
 from tickerloom.llm.mixing import cycled_weights, mix_sources
 from tickerloom.llm.near_dedup import drop_near_duplicates
 from tickerloom.llm.queries import SOURCE_WEIGHT_CYCLE, read_corpus_table, trained_lexicon
 from tickerloom.llm.toxicity import drop_toxic
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import scratch_folder, scratch_scope
+from tickerloom.sources.outputs import Output
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each one's result as Parquet for the next to read.
+
+    The results go to ``output_dir``, by default a new scratch folder. A second run into the same
+    folder resumes after the last stage that finished there.
+    """
+    root = output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        kept = Output(spark, f"{root}/{name}")
+        if not kept.exists():
+            with scratch_scope(spark):
+                kept.replace(apply(spark, docs, sf_dir))
+        docs = kept.read()
     return docs
