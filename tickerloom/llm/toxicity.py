@@ -86,7 +86,8 @@ def fit_lexicon(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_terms: int = 1_000,
-    min_evidence: float = 12.0,
+    min_evidence: float = 6.0,
+    miss_cost: float = 3.0,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
     """Learn terms and weights from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
@@ -94,8 +95,8 @@ def fit_lexicon(
     At most ``max_rows`` labels are used, picked by a hash of their id, and equal texts count once.
     The candidates are the ``max_terms`` words and stems most clearly tied to toxic texts, with a
     likelihood-ratio statistic of at least ``min_evidence``. Logistic regression then gives them
-    weights that are not negative. Null labels are ignored; without toxic examples the lexicon is
-    empty and rejects nothing.
+    weights that are not negative, with a missed toxic text costing ``miss_cost`` false alarms. Null
+    labels are ignored; without toxic examples the lexicon is empty and rejects nothing.
     """
     require_columns(docs, "doc_id", "text")
     require_columns(labels, "doc_id", "toxic")
@@ -106,7 +107,7 @@ def fit_lexicon(
     terms = _candidates(sample, max_terms, min_evidence)
     if not terms:
         return Lexicon({}, exceptions=exceptions)
-    *weights, bias = _regress(sample, terms, exceptions).tolist()
+    *weights, bias = _regress(sample, terms, exceptions, miss_cost).tolist()
     return Lexicon({term: weight for term, weight in zip(terms, weights) if weight > 0}, bias, exceptions)
 
 
@@ -174,7 +175,7 @@ def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[
     return [term for term in best if not (term.endswith("*") and adds_nothing(term))]
 
 
-def _regress(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> np.ndarray:
+def _regress(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str], miss_cost: float) -> np.ndarray:
     """The weight of each term, then the bias. Only the sample's matches leave the executors."""
 
     @F.arrow_udf("array<struct<term: int, density: double>>")
@@ -190,7 +191,8 @@ def _regress(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str])
     term, density = (field.to_numpy() for field in hits.flatten().flatten())
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        error = logistic(np.bincount(row, weights[term] * density, len(toxic)) + weights[-1]) - toxic
+        chance = logistic(np.bincount(row, weights[term] * density, len(toxic)) + weights[-1])
+        error = np.where(toxic, miss_cost * (chance - 1), chance)
         return np.append(np.bincount(term, error[row] * density, len(terms)) + _RIDGE * weights[:-1], error.sum())
 
     return minimize(gradient, len(terms) + 1, steps=600, rate=0.3, floor=np.append(np.zeros(len(terms)), -np.inf))
