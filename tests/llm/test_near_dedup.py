@@ -55,6 +55,7 @@ def test_half_keys_agree_as_often_as_the_banding_assumes():
 
 def test_parities_of_any_widths_never_overstate_a_difference():
     lengths = np.array([100, 250, 270, 500, 530, 3000])
-    sketches = ShingleSets(pa.array([" ".join(prose(0, length)) for length in lengths]), 5).parities().to_pylist()
-    bounds, differences = least_differences(sketches, sketches), abs(lengths[:, None] - lengths)
+    sketches = ShingleSets(pa.array([" ".join(prose(0, length)) for length in lengths]), 5).parities()
+    left, right = np.indices((6, 6)).reshape(2, -1)
+    bounds, differences = least_differences(sketches, left, right), abs(lengths[left] - lengths[right])
     assert (bounds <= differences).all() and (bounds >= 0.7 * differences)[differences <= 30].all()

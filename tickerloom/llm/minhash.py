@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tickerloom.llm.words import BETWEEN_BLANKS_LOWER, Words, offsets_of, run_starts, scramble
@@ -105,19 +106,25 @@ class ShingleSets:
         return np.array([len(np.intersect1d(mine, theirs, assume_unique=True)) for mine, theirs in pairs])
 
 
-def least_differences(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """For each left and each right parity sketch, the least number of shingles in which the sets differ."""
-    widths = [np.array([len(sketch) // 8 for sketch in side]) for side in (left, right)]
-    differences = np.zeros((len(left), len(right)), np.int64)
-    for width in np.union1d(*widths):
-        rows, columns = (np.flatnonzero(side >= width) for side in widths)
-        if len(rows) and len(columns):
-            theirs = np.array([_folded(right[column], width) for column in columns])
-            for row in rows:
-                differences[row, columns] = np.bitwise_count(theirs ^ _folded(left[row], width)).sum(axis=1)
+def least_differences(parities: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of places in an array of parities, the least number of shingles in which their sets differ."""
+    widths = pc.binary_length(parities).to_numpy() // 8
+    narrower, differences = np.minimum(widths[left], widths[right]), np.zeros(len(left), np.int64)
+    for width in np.unique(narrower):
+        pairs = np.flatnonzero(narrower == width)
+        involved, (mine, theirs) = np.unique([left[pairs], right[pairs]], return_inverse=True)
+        for word in np.array([_folded(sketch, width) for sketch in parities.take(involved).to_pylist()]).T:
+            differences[pairs] += np.bitwise_count(word[mine] ^ word[theirs])
     return differences
 
 
+def first_shared_table(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For pairs of rows of half keys, the numbers of the first left and right halves that agree, as one number."""
+    n_halves = mine.shape[1] // 2
+    left, right = (mine == theirs).reshape(-1, 2, n_halves).argmax(axis=2).T
+    return left * HALF_NUMBERS + n_halves + right
+
+
 def _folded(sketch: bytes, width: int) -> np.ndarray:
     """The sketch that the same set would have with only ``width`` words of 64 bits."""
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width))

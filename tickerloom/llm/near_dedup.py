@@ -14,7 +14,7 @@ and without listing their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import disclose, enclose, stage
-from tickerloom.llm.minhash import HALF_NUMBERS, ShingleSets, Similarity, least_differences
-from tickerloom.llm.words import chunks
+from tickerloom.llm.minhash import HALF_NUMBERS, ShingleSets, Similarity, first_shared_table, least_differences
+from tickerloom.llm.words import chunks, offsets_of, ranges, slices_of
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import skew_join
 
 _TILE_SIDE = 512
+_PAIRS_AT_ONCE = 50_000
 
 
 def near_duplicate_groups(
@@ -68,7 +69,7 @@ def _describe(texts: DataFrame, shingle_words: int, fields: str, measure: Callab
     """``doc_id`` with the given measures of each text's shingle set."""
     names = [field.split()[0] for field in fields.split(", ")]
 
-    def describe(batches):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch["text"]):
                 measures = measure(ShingleSets(batch["text"][part], shingle_words))
@@ -175,34 +176,47 @@ def _plausible_across_groups(members: DataFrame, texts: DataFrame, similarity: S
     def measure(sets: ShingleSets) -> list:
         return [sets.sizes, sets.parities(), sets.half_keys(similarity)]
 
-    def screen(key: tuple, tile: pa.Table) -> pa.Table:
-        _, table, *blocks = (part.as_py() for part in key)
-        left, right = (tile.filter(pc.equal(tile["block"], block)) for block in blocks)
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pairs for rows in _whole_tiles(batches) for pairs in _screen(rows, similarity))
 
-        def grid(combine: np.ufunc, name: str) -> np.ndarray:
-            return combine.outer(left[name].to_numpy(), right[name].to_numpy())
+    fields = "n_shingles bigint, parity binary, halves array<bigint>"
+    tiles = _tiles(members, tile_side).join(_describe(texts, similarity.shingle_words, fields, measure), "doc_id")
+    return tiles.repartition("tile").sortWithinPartitions("tile", "is_high").mapInArrow(screen, "a bigint, b bigint")
 
-        differences = least_differences(left["parity"].to_pylist(), right["parity"].to_pylist())
-        apart = grid(np.greater if blocks[0] == blocks[1] else np.not_equal, "root")
-        rows, columns = np.nonzero(apart & similarity.allows(differences, grid(np.add, "n_shingles")))
-        here = _first_shared_table(left["halves"].take(rows), right["halves"].take(columns), similarity) == table
-        return pa.table({"a": left["doc_id"].take(rows[here]), "b": right["doc_id"].take(columns[here])})
 
-    fields = "n_shingles bigint, parity binary, halves array<bigint>"
-    sketches = _describe(texts, similarity.shingle_words, fields, measure)
-    tiles = _tiles(members, tile_side).join(sketches, "doc_id")
-    return tiles.groupBy("bucket", "table", "low", "high").applyInArrow(screen, "a bigint, b bigint")
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted rows into batches anew, between tiles. Most tiles are too small to be worth a call each."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_tile = pc.index(rows["tile"], rows["tile"][-1]).as_py()
+        unfinished = [rows[last_tile:]]
+        yield rows[:last_tile]
+    yield from unfinished
 
 
-def _first_shared_table(mine: pa.ChunkedArray, theirs: pa.ChunkedArray, similarity: Similarity) -> np.ndarray:
-    """The first table in which each pair shares a bucket, and the only one that reports it."""
-    equal = pc.list_flatten(mine).to_numpy() == pc.list_flatten(theirs).to_numpy()
-    left, right = equal.reshape(-1, 2, similarity.halves).argmax(axis=2).T
-    return left * HALF_NUMBERS + similarity.halves + right
+def _screen(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Hold each row of a tile's low block against the later rows of its high block.
+
+    A pair that shares several buckets is reported only from that of its first table.
+    """
+    names = ("tile", "is_low", "is_high", "root", "n_shingles", "table", "doc_id")
+    tile, is_low, is_high, root, size, table, doc_id = (rows[name].to_numpy(zero_copy_only=False) for name in names)
+    halves = rows["halves"].flatten().to_numpy().reshape(-1, 2 * similarity.halves)
+    tile_end, highs_before = np.searchsorted(tile, tile, side="right"), offsets_of(is_high)
+    n_partners = (highs_before[tile_end] - highs_before[1:]) * is_low
+    for part in slices_of(n_partners, _PAIRS_AT_ONCE):
+        counts = n_partners[part]
+        left, right = np.repeat(np.arange(part.start, part.stop), counts), ranges(tile_end[part] - counts, counts)
+        left, right = np.compress(root[left] != root[right], [left, right], axis=1)
+        plausible = similarity.allows(least_differences(rows["parity"], left, right), size[left] + size[right])
+        left, right = left[plausible], right[plausible]
+        here = first_shared_table(halves[left], halves[right]) == table[left]
+        yield pa.record_batch({"a": doc_id[left[here]], "b": doc_id[right[here]]})
 
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """Deal a bucket's members into blocks, and each block to the tiles ``low``, ``high`` that need it.
+    """Deal a bucket's members into blocks, and each block to its tiles, which pair a low and a high block.
 
     Strays, the members outside the bucket's largest group, fill the first blocks. The blocks of the
     largest group meet only those of strays, and a bucket without strays has no tiles.
@@ -231,5 +245,7 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
         .withColumn("block", F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)))
     )
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return dealt.select("bucket", "table", low, high, "block", "doc_id", "root")
+    block, other = F.col("block"), F.col("other")
+    tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile")
+    sides = (block <= other).alias("is_low"), (block >= other).alias("is_high")
+    return dealt.select(tile, *sides, "table", "doc_id", "root")

@@ -26,7 +26,12 @@ _LONG_WORD = 32
 def chunks(*columns: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
     """Cut equally long text columns into row ranges that exceed ``max_bytes`` by at most one row."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) for column in columns)
-    starts = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True)[1].tolist()
+    return slices_of(sizes, max_bytes)
+
+
+def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive ranges of items whose sizes add up to the limit, plus at most one item."""
+    starts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)[1].tolist()
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
