@@ -59,9 +59,9 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), segment_tu
 
     A window holds the conversation's opening system turn, the last turns of the history that fit,
     and as many new turns as the budget allows. Returns ``conv_id``, ``first_turn`` (the place of
-    the first new turn, from 0), ``text``, ``n_tokens``, ``n_repeated`` (the leading turns that an
-    earlier window holds) and ``loss_spans``: the code points, from 0, of the new assistant texts.
-    Every assistant text is thus a target exactly once.
+    the first new turn among the ``conversation_turns``, from 0), ``text``, ``n_tokens``,
+    ``n_repeated`` (the leading turns that an earlier window holds) and ``loss_spans``: the code
+    points, from 0, of the new assistant texts. Every assistant text is thus a target exactly once.
 
     A turn is never shortened. One that is too long gets a window of its own, marked
     ``over_budget``. No task gathers much more than ``segment_turns`` turns of a conversation: a
@@ -80,7 +80,7 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), segment_tu
     sizes = F.transform(turns, lambda turn: budget.count(turn["text"]) + _TOKENS_AROUND_A_TEXT)
     segments = (
         _by_segment(conversations, budget.history_turns, segment_turns)
-        .groupBy("conv_id", "segment")
+        .groupBy("conv_id", "n_rows", "segment")
         .agg(in_order.alias("turns"), F.count_if("carried").cast("int").alias("n_carried"))
         .withColumns({"n_system": opens_with_system.cast("int"), "before": array_scan(sizes)})
     )
@@ -91,6 +91,7 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), segment_tu
     windows = segments.select("*", F.posexplode(_spans(budget)).alias("number", "span")).select(
         "conv_id",
         F.when(is_opening, 0).otherwise(first_turn).alias("first_turn"),
+        F.coalesce("n_rows", F.size(turns)).alias("conversation_turns"),
         _tokens(history, end).alias("n_tokens"),
         F.when(is_opening, 0).otherwise(n_system + start - history).alias("n_repeated"),
         F.transform(members, _written).alias("turns"),
@@ -98,6 +99,7 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), segment_tu
     return windows.select(
         "conv_id",
         "first_turn",
+        "conversation_turns",
         F.array_join(turns["whole"], "").alias("text"),
         "n_tokens",
         "n_repeated",
@@ -124,7 +126,8 @@ def read_back(windows: DataFrame) -> DataFrame:
 def _by_segment(conversations: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
     """Each turn in its ``segment``, and ``carried`` into the later ones that repeat it.
 
-    Only the turns of long conversations need to be numbered for this, by a distributed prefix sum.
+    Only the turns of long conversations need to be numbered for this, by a distributed prefix sum,
+    and only they get ``n_rows``.
     """
     turns = conversations.select(
         "conv_id",
@@ -142,9 +145,9 @@ def _by_segment(conversations: DataFrame, history_turns: int, segment_turns: int
     needed_until = F.when((place == 0) & (F.col("role") == "system"), F.col("n_rows")).otherwise(place + history_turns)
     own, last = (F.floor(at / segment_turns) for at in (place, F.least(needed_until, F.col("n_rows") - 1)))
     segments = F.posexplode(F.sequence(own, last)).alias("hops", "segment")
-    dealt = numbered.select("conv_id", place, "role", "text", segments)
-    undivided = whole.select("conv_id", "place", "role", "text", F.lit(0).alias("hops"), F.lit(0).alias("segment"))
-    return undivided.union(dealt).withColumn("carried", F.col("hops") > 0)
+    dealt = numbered.select("conv_id", place.alias("place"), "role", "text", "n_rows", segments)
+    undivided = whole.drop("key").withColumns({"hops": F.lit(0), "segment": F.lit(0)})
+    return undivided.unionByName(dealt, allowMissingColumns=True).withColumn("carried", F.col("hops") > 0)
 
 
 def _tokens(history: Column, end: Column) -> Column:

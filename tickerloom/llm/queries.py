@@ -62,29 +62,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations as training windows, and digest the turns and targets that can be read back from them."""
+    """Format conversations as training windows, and digest the turns and targets that can be read back from them.
+
+    A digest needs all its text in one place. Most conversations fit one window and are digested
+    there, so only the texts of the others are shuffled.
+    """
+    is_whole = F.size("new_turns") == F.col("conversation_turns")
+
+    def digest(text: Column) -> Column:
+        pieces = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("first_turn", text.alias("piece")))))
+        return F.coalesce(F.first(F.when(is_whole, F.sha2(text, 256))), _sha256(pieces["piece"], ""))
+
     said = F.array_join(F.transform("new_turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)), "")
-    in_order = F.sort_array(F.collect_list(F.struct("first_turn", said.alias("said"), "loss_text")))
-    gathered = (
+    return (
         chat.read_back(chat.chat_windows(conversations))
         .groupBy("conv_id")
         .agg(
-            in_order.alias("windows"),
             F.sum(F.size("new_turns")).alias("n_turns"),
+            digest(said).alias("turns_sha256"),
             F.sum(F.length("loss_text")).alias("loss_chars"),
+            digest(F.col("loss_text")).alias("loss_sha256"),
             F.sum(F.length("text")).alias("formatted_chars"),
             F.count("*").alias("n_windows"),
         )
     )
-    return gathered.select(
-        "conv_id",
-        "n_turns",
-        _sha256(F.col("windows.said"), "").alias("turns_sha256"),
-        "loss_chars",
-        _sha256(F.col("windows.loss_text"), "").alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
-    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
