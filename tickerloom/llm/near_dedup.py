@@ -9,7 +9,8 @@
    against the rest, in tiles of bounded size, by a bound that never rejects a true link.
 
 So every pair that shares a bucket ends up connected or proven dissimilar, with no cap on buckets
-and without listing their pairs.
+and without listing their pairs. Texts and half keys are joined with tables that grow with the
+corpus, so those joins are always merge joins and the plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def _roots(docs: DataFrame, signed: DataFrame, similarity: Similarity, tile_side
 
     members = _bucket_members(distinct, similarity)
     candidates = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    texts = stage(_texts(docs).join(candidates, "doc_id", "left_semi"))
+    texts = stage(_texts(docs).join(candidates.hint("merge"), "doc_id", "left_semi"))
 
     with_leaders = members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     roots = connected_components(_confirmed(with_leaders, texts, similarity))
@@ -123,7 +124,7 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     shared = stage(halves.groupBy("half").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
     is_left = F.pmod("half", HALF_NUMBERS) < similarity.halves
     collections = stage(
-        skew_join(halves, shared.select("half"), ["half"], ["doc_id"], "left_semi", sizes=shared)
+        skew_join(halves, shared.select("half").hint("merge"), ["half"], ["doc_id"], "left_semi", sizes=shared)
         .groupBy("doc_id")
         .agg(
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
@@ -165,8 +166,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             verdicts[part] = similarity.allows(n_both - 2 * mine.n_shared(theirs), n_both)
         return pa.array(verdicts)
 
-    with_one = skew_join(stage(pairs.distinct()), texts.toDF("b", "text_b"), ["b"], ["a"])
-    with_both = with_one.join(texts.toDF("a", "text_a"), "a")
+    with_one = skew_join(stage(pairs.distinct()), texts.toDF("b", "text_b").hint("merge"), ["b"], ["a"])
+    with_both = with_one.join(texts.toDF("a", "text_a").hint("merge"), "a")
     return stage(with_both.where(similar("text_a", "text_b")).select("a", "b"))
 
 
