@@ -199,7 +199,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _screen(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Hold each row of a tile's low block against the later rows of its high block.
 
-    A pair that shares several buckets is reported only from that of its first table.
+    A pair that shares several buckets is reported only from that of its first table, and always the
+    same way round, so that a task run again after a loss sends the same rows.
     """
     names = ("tile", "is_low", "is_high", "root", "n_shingles", "table", "doc_id")
     tile, is_low, is_high, root, size, table, doc_id = (rows[name].to_numpy(zero_copy_only=False) for name in names)
@@ -213,7 +214,8 @@ def _screen(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordB
         plausible = similarity.allows(least_differences(rows["parity"], left, right), size[left] + size[right])
         left, right = left[plausible], right[plausible]
         here = first_shared_table(halves[left], halves[right]) == table[left]
-        yield pa.record_batch({"a": doc_id[left[here]], "b": doc_id[right[here]]})
+        earlier, later = np.sort([doc_id[left[here]], doc_id[right[here]]], axis=0)
+        yield pa.record_batch({"a": later, "b": earlier})
 
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:

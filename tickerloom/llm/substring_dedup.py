@@ -162,7 +162,8 @@ def _repeats_by_home(texts: DataFrame, window: int, groups: int, fan_out: int) -
         repeats = (later, _Windows.unpack(parcels, repeated=True))
         return pa.concat_tables(part.pack(toward(part.doc_ids % groups, here, stride), True) for part in repeats)
 
-    parcels = texts.mapInArrow(hash_texts, _PARCELS)
+    # Sorted, so that a task run again after a loss cuts the same chunks and fills the same parcels.
+    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_texts, _PARCELS)
     for stride in strides[1:]:
         parcels = _hop(parcels, recount, stride)
     for stride in strides:
