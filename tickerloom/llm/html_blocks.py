@@ -30,10 +30,11 @@ _ENDS = {
 # Tags, and words in classes, ids and roles, by which pages commonly name their parts.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header hidden login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "search share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright crumbs dialog disqus foot footer gdpr header "
+    "hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond responses search share side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -64,6 +65,9 @@ class Element:
     zone: str = "unnamed"
     ancestry: frozenset[str] = frozenset()
     holder: Element | None = None
+    """The nearest element, this one included, with several blocks."""
+    scope: Element | None = None
+    """The outermost article around it or, outside articles, the nearest element that is named as content."""
 
 
 @dataclass(slots=True)
@@ -73,6 +77,7 @@ class Block:
     text: str
     element: Element
     n_link_chars: int
+    n_rules_above: int
 
 
 class Page:
@@ -86,7 +91,7 @@ class Page:
         self._elements = [Element("body", None)]
         self._open, self._n_open = self._elements[0], Counter()
         self._pieces: list[str] = []
-        self._in_link, self._after_break, self._n_link_chars = False, False, 0
+        self._in_link, self._after_break, self._n_link_chars, self._n_rules = False, False, 0, 0
         parts = _MARKUP.split((markup or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -99,7 +104,7 @@ class Page:
 
     def features(self) -> list[list[str]]:
         """The features of each block. All but the ancestor tags are told apart by the block's zone."""
-        regions, rows = self._regions(), []
+        (regions, main_scope), rows = self._regions(), []
         declared = f"page-has:{self.declared_zone()}"
         for place, block in enumerate(self.blocks):
             element, text = block.element, block.text
@@ -112,14 +117,15 @@ class Page:
                 f"sentence:{text[-1] in '.!?…。'}",
                 f"copyright:{'©' in text}",
                 f"region:{regions[element]}",
+                f"main-scope:{element.scope is main_scope}",
             )
             rows.append([*element.ancestry, *[f"{element.zone} {trait}" for trait in traits]])
         return rows
 
     def adjoining(self) -> list[bool]:
-        """Whether each block shares its nearest element of several blocks with the block before it."""
-        holders = [block.element.holder for block in self.blocks]
-        return [holder is previous for previous, holder in zip([None, *holders], holders)]
+        """Whether each block has the same holder as the block before it, with no rule between them."""
+        places = [(block.element.holder, block.n_rules_above) for block in self.blocks]
+        return [place == previous for previous, place in zip([None, *places], places)]
 
     def declared_zone(self) -> str:
         """How the page names its content: as an ``article``, as other ``content``, or ``unnamed``."""
@@ -141,6 +147,7 @@ class Page:
             self._in_link = not closing and "href" in attributes.lower()
         elif tag == "hr" or (tag == "br" and self._after_break):
             self._end_block()
+            self._n_rules += tag == "hr"
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
@@ -161,7 +168,7 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._open, self._n_link_chars))
+                self.blocks.append(Block(text, self._open, self._n_link_chars, self._n_rules))
                 self._open.n_blocks += 1
                 self._open.n_plain_chars += max(0, len(text) - self._n_link_chars)
             self._pieces, self._n_link_chars = [], 0
@@ -179,11 +186,16 @@ class Page:
         for element in inner:
             element.zone = _zone(element, body)
             element.holder = element if element.n_blocks > 1 else element.parent.holder
+            opens_scope = element.parent.zone != "article" and _names_content(element)
+            element.scope = element if opens_scope else element.parent.scope
             silent = element.tag in FURNITURE_TAGS and element.zone != "furniture"
             element.ancestry = element.parent.ancestry | (frozenset() if silent else {f"in:{element.tag}"})
 
-    def _regions(self) -> dict[Element, int]:
-        """Per element, 1 within the element with the most running text, plus 2 within the headline's text."""
+    def _regions(self) -> tuple[dict[Element, int], Element | None]:
+        """Per element, 1 within the holder of the most running text, plus 2 within the headline's text.
+
+        Also the scope of that holder.
+        """
         masses, headline = Counter(), None
         for block in self.blocks:
             if block.element.zone != "furniture":
@@ -196,7 +208,7 @@ class Page:
         for element in self._elements:
             is_story = element is story and element.parent is not None
             regions[element] = regions[element.parent] | (element is densest) | 2 * is_story
-        return regions
+        return regions, densest and densest.scope
 
 
 def _naming_words(attributes: str) -> frozenset[str]:
@@ -214,4 +226,8 @@ def _zone(element: Element, body: Element) -> str:
         return "furniture"
     if outer == "article" or element.tag == "article":
         return "article"
-    return "content" if element.tag == "main" or element.words & CONTENT_WORDS else outer
+    return "content" if _names_content(element) else outer
+
+
+def _names_content(element: Element) -> bool:
+    return element.tag in ("article", "main") or not element.words.isdisjoint(CONTENT_WORDS)

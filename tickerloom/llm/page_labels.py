@@ -37,11 +37,11 @@ def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataF
 
 
 def bootstrap_labels(
-    pages: DataFrame, max_pages: int = 300, n_layouts: int = 900, max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES
+    pages: DataFrame, max_pages: int = 300, n_layouts: int = 1_200, max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES
 ) -> DataFrame:
     """Rows of ``html`` and ``main_text``, from a sample of at most ``max_pages`` pages of ``max_page_bytes`` each.
 
-    They are the sampled pages that declare an article, and about ``n_layouts`` rearranged ones.
+    They are the sampled pages that declare one article, and about ``n_layouts`` rearranged ones.
     Pages without text give no rows.
     """
     require_columns(pages, "html")
@@ -58,8 +58,9 @@ def bootstrap_labels(
 
 def _labelled(markup: str, chance: random.Random, n_layouts: int) -> Iterator[tuple[str, str]]:
     blocks = Page(markup).blocks
-    if article := [block.text for block in blocks if block.element.zone == "article"]:
-        yield markup, "\n".join(article)
+    article = [block for block in blocks if block.element.zone == "article"]
+    if len({block.element.scope for block in article}) == 1:
+        yield markup, "\n".join(block.text for block in article)
     if words := [word for block in blocks for word in block.text.replace("©", "").split() if len(word) < 40]:
         yield from (_Layout(words, chance).page() for _ in range(n_layouts))
 
@@ -69,30 +70,31 @@ class _Layout:
 
     def __init__(self, words: list[str], chance: random.Random):
         self._words, self._chance, self._main = words, chance, []
-        self._style = chance.choice(["tags", "names", "nameless"])
+        self._styles = chance.choice([["tags"], ["names"], ["nameless"], ["tags", "names", "nameless", "nameless"]])
 
     def page(self) -> tuple[str, str]:
         """The html and its main text."""
         columns = [self._content(), *self._some(self._sidebar, self._advert)]
         self._chance.shuffle(columns)
         if self._happens(0.15):
-            columns = ["<table><tr>", *[f"<td>{column}</td>" for column in columns], "</tr></table>"]
-        elif self._happens(0.3):
-            columns = [self._part("div", "main", "".join(columns))]
+            rows = [[self._text(1, 6)], columns, [f"&copy; {self._text(2, 10)}"]]
+            columns = ["<table>", *["<tr><td>" + "<td>".join(cells) for cells in rows], "</table>"]
+        elif self._happens(0.4):
+            columns = [self._part("main", "main", "".join(columns))]
         above = self._some(self._notice, self._masthead, self._menu, self._advert)
         below = self._some(self._comments, self._form, self._footer, self._notice)
         return f"<html><body>{''.join([*above, *columns, *below])}</body></html>", "\n".join(self._main)
 
     def _content(self) -> str:
-        headline = self._main_block("h1", 2, 12) if self._happens(0.85) else ""
+        headline = self._main_block(self._chance.choice(["h1", "h1", "h2"]), 2, 12) if self._happens(0.85) else ""
         sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 4]))]
         wrapping = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
         text = headline + "".join(map(wrapping.format, sections))
         name = self._chance.choice(sorted(CONTENT_WORDS))
         if self._happens(0.2):
-            return f"<div>{text}</div>" if self._style == "nameless" or self._happens(0.5) else text
+            return f"<div>{text}</div>" if self._happens(0.5) else text
         article = self._part(self._chance.choice(["article", "article", "main"]), name, text)
-        return "".join([article, *self._some(self._menu, self._comments)])
+        return "".join([article, *self._some(self._menu, self._comments, self._teasers)])
 
     def _section(self) -> str:
         parts = [self._main_block(self._chance.choice(["h2", "h3"]), 1, 8)] if self._happens(0.4) else []
@@ -103,7 +105,7 @@ class _Layout:
                 outer, inner = self._chance.choice(_INSERTS)
                 items = [self._main_block(inner, 1, 14) for _ in range(self._chance.randint(1, 4))]
                 parts.append(f"<{outer}>{''.join(items)}</{outer}>")
-            if self._style != "nameless" and self._happens(0.1):
+            if "nameless" not in self._styles and self._happens(0.1):
                 parts.append(self._chance.choice([self._advert, self._menu, self._form, self._comments])())
         return "".join(parts)
 
@@ -139,6 +141,11 @@ class _Layout:
         posts = [f"<div><div>{author}</div><p>{self._text(3, 60, sentence=True)}</p></div>" for author in authors]
         return self._part("div", "comments", f"<h3>{self._text(1, 2)}</h3>{''.join(posts)}")
 
+    def _teasers(self) -> str:
+        texts = [self._text(5, 30, sentence=True) for _ in range(self._chance.randint(1, 3))]
+        teasers = "".join(f"<article><p>{text}</p></article>" for text in texts)
+        return self._part("aside", "related", teasers) if self._happens(0.5) else ""
+
     def _form(self) -> str:
         fields = f"<label>{self._text(1, 2)}</label><input><button>{self._text(1, 2)}</button>"
         return f"<form><p>{self._text(3, 20, sentence=True)}</p>{fields}</form>"
@@ -146,12 +153,16 @@ class _Layout:
     def _footer(self) -> str:
         sign = "&copy; " if self._happens(0.7) else ""
         imprint = f"<p>{sign}{self._text(2, 16, sentence=True)}</p>"
+        if sign and self._happens(0.2):
+            return self._chance.choice(["", "<hr>"]) + imprint
         return self._part("footer", "footer", "".join([imprint, *self._some(self._menu)]))
 
     def _part(self, tag: str, name: str, inner: str) -> str:
-        if self._style == "tags" and tag != "div":
+        style = self._chance.choice(self._styles)
+        if style == "tags" and tag != "div":
             return f"<{tag}>{inner}</{tag}>"
-        return f"<div>{inner}</div>" if self._style == "nameless" else f'<div class="{name}">{inner}</div>'
+        box = self._chance.choice(["div", "div", "section"])
+        return f"<{box}>{inner}</{box}>" if style == "nameless" else f'<{box} class="{name}">{inner}</{box}>'
 
     def _link(self, most: int = 2) -> str:
         return f'<a href="#">{self._text(1, most)}</a>'
