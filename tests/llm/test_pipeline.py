@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import plain
+from tests.llm.builders import documents, keeps_clashing_columns, prose, with_clashing_columns
+from tickerloom.runtime import materialize
 
 
 def test_each_stage_keeps_what_it_should_and_a_second_run_repeats_none(spark, data_dir, tmp_path, monkeypatch):
@@ -35,3 +37,24 @@ def test_each_stage_keeps_what_it_should_and_a_second_run_repeats_none(spark, da
     assert sum(len(plain.words(row.text)) for row in mix) == pytest.approx(n_words, abs=rounding)
 
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).count() == len(mix) and len(inputs) == 5
+
+
+def through_all_stages(spark, data_dir, docs):
+    sizes = []
+    for _, apply in corpus_pipeline.STAGES:
+        docs = materialize(apply(spark, docs, data_dir))
+        sizes.append(docs.count())
+    return sizes, docs.collect()
+
+
+def test_null_blank_repeated_and_very_long_rows_with_clashing_columns(spark, data_dir):
+    long = prose(0, 100_000)
+    rows = [(1, None, None), (2, "", "s"), (3, "twice over", "s"), (3, "twice over", "s"), (None, "no id", "s")]
+    rows += [(4, " ".join(long), "s"), (5, " ".join(long[1:]), "s")]
+    sizes, mix = through_all_stages(spark, data_dir, with_clashing_columns(documents(spark, rows)))
+    assert sizes == [7, 5, 4, 4, 3] and keeps_clashing_columns(mix)
+    assert {row.doc_id: row.n_words for row in mix} == {3: 2, None: 2, 4: 100_000}
+
+
+def test_an_empty_table(spark, data_dir):
+    assert through_all_stages(spark, data_dir, documents(spark, [])) == ([0] * 5, [])

@@ -6,18 +6,29 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.llm import plain
 from tests.llm.builders import by_id
-from tickerloom.llm import queries
+from tickerloom.llm import queries, queries_sql
 
 
 def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def checked_by_sql(spark, data_dir, query):
+    """A report by id, once it has been found equal to its SQL form."""
+    connection, found = duckdb.connect(), query(spark, data_dir).toArrow()
+    for name in ("documents", "benchmark"):
+        connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+    assert_same_rows(found, connection.sql(getattr(queries_sql, query.__name__.upper())).to_arrow_table())
+    return {row.pop("doc_id"): tuple(row.values()) for row in found.to_pylist()}
+
+
 @pytest.fixture(scope="module")
 def texts(data_dir):
     return {row["doc_id"]: row["text"] for row in table(data_dir, "documents")}
@@ -61,7 +72,7 @@ def test_chat_digests(spark, data_dir):
 
 
 def test_near_duplicates(spark, data_dir, texts):
-    assert by_id(queries.near_duplicates(spark, data_dir)) == plain.near_duplicates(texts, "0.85")
+    assert checked_by_sql(spark, data_dir, queries.near_duplicates) == plain.near_duplicates(texts, "0.85")
 
 
 def test_personal_data(spark, data_dir, texts):
@@ -79,7 +90,7 @@ def test_benchmark_contamination(spark, data_dir, texts):
         doc_id: (n_words, n_hit, len(ids), plain.sha256(",".join(ids)), n_hit > 0)
         for doc_id, (n_words, n_hit, ids) in plain.contamination(texts, items, 10).items()
     }
-    assert by_id(queries.benchmark_contamination(spark, data_dir)) == expected
+    assert checked_by_sql(spark, data_dir, queries.benchmark_contamination) == expected
 
 
 def test_page_texts(spark, data_dir):
@@ -97,11 +108,11 @@ def test_repeated_passages(spark, data_dir, texts):
         doc_id: (n_words, n_removed, plain.sha256(" ".join(kept)))
         for doc_id, (n_words, n_removed, kept) in plain.repeated_passages(texts, 50).items()
     }
-    assert by_id(queries.repeated_passages(spark, data_dir)) == expected
+    assert checked_by_sql(spark, data_dir, queries.repeated_passages) == expected
 
 
 def test_exact_duplicates(spark, data_dir, texts):
-    assert by_id(queries.exact_duplicates(spark, data_dir)) == plain.exact_duplicates(texts)
+    assert checked_by_sql(spark, data_dir, queries.exact_duplicates) == plain.exact_duplicates(texts)
 
 
 def test_url_verdicts(spark, data_dir):
