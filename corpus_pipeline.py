@@ -1,11 +1,20 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+The filtering stages return whole rows unchanged, with any further columns. Texts of any length are
+judged whole, and a null text counts as empty: one blank document passes the filters and adds nothing
+to the mix. Of repeated rows one stays, ties go to the smallest ``doc_id``, a null id or source is no
+reason to drop a row, and no documents give an empty mix.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.exact_dedup import DigestIndex
@@ -13,7 +22,7 @@ from tickerloom.llm.mixing import cycled_weights, mix_sources
 from tickerloom.llm.near_dedup import drop_near_duplicates
 from tickerloom.llm.queries import SOURCE_WEIGHT_CYCLE, read_corpus_table, trained_lexicon
 from tickerloom.llm.toxicity import drop_toxic
-from tickerloom.runtime import scratch_folder, scratch_scope
+from tickerloom.runtime import build_session, scratch_folder, scratch_scope
 from tickerloom.sources.outputs import Output
 
 
@@ -39,7 +48,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or cut each source to its share of the words that are left: one row per document and epoch."""
-    return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
+    mix = mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
+    return mix.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
@@ -66,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 kept.replace(apply(spark, docs, sf_dir))
         docs = kept.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables, options.output)
