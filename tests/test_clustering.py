@@ -87,14 +87,24 @@ def test_a_small_far_group_is_found_when_centres_are_too_many_to_broadcast(spark
     assert found.cluster_no.tolist() == planted.tolist()
 
 
+def test_a_small_group_gets_the_same_clusters_in_one_task_as_from_aggregates(spark):
+    profiles = profiles_of(spark, np.random.default_rng(2).random((40, 2)))
+    in_task, spread = (
+        tuples(cluster_by_risk(profiles, kmeans=KMeans(starts=1, seedings=1, local_points=bound))) for bound in (40, 39)
+    )
+    assert in_task == spread
+
+
 def test_unsettled_clusters_are_never_returned(spark):
     with pytest.raises(RuntimeError, match="still moving"):
-        cluster_by_risk(profiles_of(spark, np.random.default_rng(0).random((50, 2))), kmeans=KMeans(max_passes=4))
+        cluster_by_risk(profiles_of(spark, np.random.default_rng(0).random((50, 2))), kmeans=KMeans(max_passes=2))
 
 
-def test_with_few_distinct_points_each_is_a_cluster(spark):
+@pytest.mark.parametrize("local_points", [0, 3])
+def test_with_few_distinct_points_each_is_a_cluster(spark, local_points):
     rows = [("two", "B", 1.0, 0.0), ("two", "A", 1.0, 0.0), ("two", "C", 0.5, 0.0), ("one", "A", 1.0, 1.0)]
-    members = cluster_members(cluster_by_risk(frame(spark, PROFILES, rows), by=["team"]), by=["team"])
+    clustered = cluster_by_risk(frame(spark, PROFILES, rows), ["team"], KMeans(local_points=local_points))
+    members = cluster_members(clustered, by=["team"])
     assert tuples(members, "team", "cluster_no", "n_members", "members") == [
         ("one", 0, 1, "A"),
         ("two", 0, 1, "C"),

@@ -2,8 +2,10 @@
 
 MLlib fits one model per call, so many starts for each of many indices would take thousands of
 passes. Here the start is a key like the group: one aggregate over all points moves the centres of
-every start of every group, and starts that have settled drop out. Nothing is sampled, and no task
-holds a group's points.
+every start of every group, and starts that have settled drop out. Nothing is sampled.
+
+A pass costs a Spark job however few the points are. So a group of at most ``local_points`` takes the
+very same passes within one task, and joins the others already settled.
 """
 
 from __future__ import annotations
@@ -11,8 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.operators.joins import skew_join
 from tickerloom.operators.revisions import greatest_per_key
@@ -25,6 +30,9 @@ _NEARLY_STILL = 1e-4
 _PASSES_PER_JOB = 4
 _MAX_BROADCAST_CENTRES = 1_000_000
 
+_CENTRES = pa.list_(pa.struct({"x": "double", "y": "double"}))
+_RUNS = pa.schema({"_group": "string", "_run": "int32", "_centres": _CENTRES, "_cost": "double", "_shift": "double"})
+
 
 @dataclass(frozen=True)
 class KMeans:
@@ -39,37 +47,41 @@ class KMeans:
     seedings: int = 4
     seed: int = 42
     max_passes: int = 5_000
+    local_points: int = 2_000
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_no``, from 0 by rising ``_x`` of the centre, and the group's ``n_clusters``.
 
-        ``points`` has ``_group``, a unique ``symbol`` within it, ``_x`` and ``_y``, and is read in
-        every pass. A group has fewer than ``clusters`` only if it has fewer distinct points.
+        ``points`` has ``_group`` with its ``_size``, a unique ``symbol`` within it, ``_x`` and ``_y``,
+        and is read in every pass. A group has fewer than ``clusters`` only if it has fewer distinct points.
         """
-        runs = points.select("_group").distinct().withColumns(
-            {
-                "_run": F.explode(F.sequence(F.lit(1), F.lit(self.starts * self.seedings))),
-                "_centres": F.array().cast("array<struct<x: double, y: double>>"),
-                "_cost": F.lit(0.0),
-                "_shift": F.lit(1.0),
-            }
-        )
-        compared = self._settle(points, runs, _NEARLY_STILL)
+        compared = self._settle(points, self._first_runs(points), _NEARLY_STILL)
         winners = greatest_per_key(compared, ["_group"], F.struct(-F.col("_cost").cast("float"), -F.col("_run")))
         centres = self._settle(points, winners, _STILL).select("_group", "_centres")
         _, nearest = self._nearest()
         beside = skew_join(points, centres, ["_group"], spread=["symbol"])
         return beside.select(*points.columns, nearest.alias("cluster_no"), F.size("_centres").alias("n_clusters"))
 
+    def _first_runs(self, points: DataFrame) -> DataFrame:
+        """The settled runs of the small groups, and runs without centres for the others."""
+        is_small, clusters, max_passes = F.col("_size") <= self.local_points, self.clusters, self.max_passes
+        numbers = F.sequence(F.lit(0), F.lit(self.starts * self.seedings - 1))
+        counts = F.sequence(F.lit(0), F.lit(clusters))
+        delays = F.transform(numbers, lambda run: F.transform(counts, lambda count: self._delay(run, count)))
+        small = points.where(is_small).withColumn("_delays", delays).groupBy("_group")
+        large = points.where(~is_small).select("_group").distinct()
+        runs = small.applyInArrow(lambda group: _settle_in_task(group, clusters, max_passes), from_arrow_schema(_RUNS))
+        return runs.union(large.select("_group", F.explode(numbers), F.array(), F.lit(0.0), F.lit(1.0)))
+
     def _settle(self, points: DataFrame, runs: DataFrame, tolerance: float) -> DataFrame:
         """Advance the runs until the centres of none move by more than the tolerance."""
-        is_moving, advance = F.col("_shift") > tolerance, self._pass()
+        is_moving = F.col("_shift") > tolerance
         for _ in range(0, self.max_passes + 1, _PASSES_PER_JOB):
             seen = Observation()
             runs = materialize(runs.observe(seen, F.count_if(is_moving).alias("n_moving")))
             if not (n_moving := seen.get["n_moving"]):
                 return runs
-            moving = runs.where(is_moving)
+            moving, advance = runs.where(is_moving), self._pass()
             for _ in range(_PASSES_PER_JOB):
                 if n_moving * self.clusters <= _MAX_BROADCAST_CENTRES:
                     moving = advance(points.join(F.broadcast(moving), "_group"))
@@ -78,6 +90,10 @@ class KMeans:
             runs = moving.unionByName(runs.where(~is_moving))
         raise RuntimeError(f"K-means centres were still moving after {self.max_passes} passes")
 
+    def _delay(self, run: Column, n_centres: Column) -> Column:
+        """An exponential draw for a point, the same in every task and on a retry."""
+        return -F.log((F.pmod(F.xxhash64("symbol", run, n_centres, F.lit(self.seed)), F.lit(2**40)) + 0.5) / 2**40)
+
     def _nearest(self) -> tuple[Column, Column]:
         """A point's squared distance from the nearest of the sorted ``_centres``, and that centre's place."""
         centres = [F.get("_centres", place) for place in range(self.clusters)]
@@ -91,9 +107,8 @@ class KMeans:
         with a chance in proportion to its squared distance. Any other moves its centres to the means.
         """
         gap, nearest = self._nearest()
-        lot = F.xxhash64("symbol", "_run", F.size("_centres"), F.lit(self.seed))
         pull = F.coalesce("_gap", F.lit(1.0))
-        wait = F.when(pull > _STILL, -F.log((F.pmod(lot, F.lit(2**40)) + 0.5) / 2**40) / pull)
+        wait = F.when(pull > _STILL, self._delay(F.col("_run"), F.size("_centres")) / pull)
         per_cluster = [
             F.struct(F.avg("_x").alias("x"), F.avg("_y").alias("y")).alias("_mean"),
             F.struct(F.min_by("_x", wait).alias("x"), F.min_by("_y", wait).alias("y")).alias("_drawn"),
@@ -115,3 +130,25 @@ class KMeans:
             return clusters.groupBy("_group", "_run").agg(*per_run)
 
         return advance
+
+
+def _settle_in_task(group: pa.Table, clusters: int, max_passes: int) -> pa.Table:
+    """Every run of a small group, once its centres stand still."""
+    xy, delays, runs = np.column_stack([group["_x"], group["_y"]]), np.array(group["_delays"].to_pylist()), []
+    for run in range(delays.shape[1]):
+        centres, cost, shift, n_passes = xy[[delays[:, run, 0].argmin()]], 0.0, 1.0, 1
+        while shift > _STILL and n_passes < max_passes:
+            centres, cost, shift = _pass_in_task(xy, centres, delays[:, run, len(centres)], clusters)
+            n_passes += 1
+        runs.append((group["_group"][0].as_py(), run, sorted(map(tuple, centres.tolist())), cost, shift))
+    return pa.table(list(zip(*runs)), schema=_RUNS)
+
+
+def _pass_in_task(xy: np.ndarray, centres: np.ndarray, delays: np.ndarray, clusters: int) -> tuple:
+    """What ``KMeans._pass`` does to one run: its next centres, its cost and its shift."""
+    gaps = ((xy[:, None] - centres) ** 2).sum(axis=2)
+    gap, (used, nearest) = gaps.min(axis=1), np.unique(gaps.argmin(axis=1), return_inverse=True)
+    if len(used) < clusters and (far := gap > _STILL).any():
+        return np.vstack([centres[used], xy[far][(delays[far] / gap[far]).argmin()]]), gap.sum(), 1.0
+    means = np.column_stack([np.bincount(nearest, axis) / np.bincount(nearest) for axis in xy.T])
+    return means, gap.sum(), ((means - centres[used]) ** 2).sum(axis=1).max()
