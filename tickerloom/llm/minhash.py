@@ -118,13 +118,6 @@ def least_differences(parities: pa.Array, left: np.ndarray, right: np.ndarray) -
     return differences
 
 
-def first_shared_table(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """For pairs of rows of half keys, the numbers of the first left and right halves that agree, as one number."""
-    n_halves = mine.shape[1] // 2
-    left, right = (mine == theirs).reshape(-1, 2, n_halves).argmax(axis=2).T
-    return left * HALF_NUMBERS + n_halves + right
-
-
 def _folded(sketch: bytes, width: int) -> np.ndarray:
     """The sketch that the same set would have with only ``width`` words of 64 bits."""
     return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width))

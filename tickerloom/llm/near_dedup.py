@@ -6,7 +6,8 @@
 3. Each member of a bucket is compared with its leader, the member with the least id. That joins a
    group of near copies of any size at a cost in proportion to it.
 4. Where a bucket still spans several groups, the members outside its largest group are screened
-   against the rest, in tiles of bounded size, by a bound that never rejects a true link.
+   against the rest, in tiles of bounded size, by a bound that never rejects a true link. Buckets
+   of one leader that mostly overlap are pooled first, so a family is not screened once per table.
 
 So every pair that shares a bucket ends up connected or proven dissimilar, with no cap on buckets
 and without listing their pairs. Texts and half keys are joined with tables that grow with the
@@ -24,13 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import disclose, enclose, stage
-from tickerloom.llm.minhash import HALF_NUMBERS, ShingleSets, Similarity, first_shared_table, least_differences
+from tickerloom.llm.minhash import HALF_NUMBERS, ShingleSets, Similarity, least_differences
 from tickerloom.llm.words import chunks, offsets_of, ranges, slices_of
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import skew_join
 
-_TILE_SIDE = 512
+_TILE_SIDE = 2048
 _PAIRS_AT_ONCE = 50_000
 
 
@@ -100,12 +101,14 @@ def _roots(docs: DataFrame, signed: DataFrame, similarity: Similarity, tile_side
     copies = skew_join(linkable.withColumnRenamed("doc_id", "a"), originals, ["digest"], ["a"], sizes=distinct)
 
     members = _bucket_members(distinct, similarity)
-    candidates = members.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+    followers = stage(members.groupBy("leader", "doc_id").agg(F.sum("n_followers").alias("n_meetings")))
+    candidates = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     texts = stage(_texts(docs).join(candidates.hint("merge"), "doc_id", "left_semi"))
 
-    with_leaders = members.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+    with_leaders = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     roots = connected_components(_confirmed(with_leaders, texts, similarity))
-    remaining = _plausible_across_groups(stage(_with_root(members, roots)), texts, similarity, tile_side)
+    pools = stage(_with_root(_pools(members, followers), roots))
+    remaining = stage(_plausible_across_groups(pools, texts, similarity, tile_side).distinct())
     links = _confirmed(remaining, texts, similarity).union(roots).union(copies.select("a", "b"))
     return connected_components(links)
 
@@ -116,9 +119,9 @@ def _with_root(frame: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``bucket`` with its ``table``, its ``leader`` and the ``doc_id`` of every other member.
+    """Each ``bucket`` with its ``leader``, and the ``doc_id`` of each of its ``n_followers`` other members.
 
-    Near copies meet in most tables, so of buckets with the same members only the first is kept.
+    Near copies meet in most tables, so of buckets with the same members only one is kept.
     """
     halves = distinct.select("doc_id", F.explode("halves").alias("half"))
     shared = stage(halves.groupBy("half").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
@@ -131,31 +134,29 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
             F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
         )
     )
-    table = F.pmod("left", HALF_NUMBERS) * HALF_NUMBERS + F.pmod("right", HALF_NUMBERS)
     keys = (
         collections.select("doc_id", "rights", F.explode("lefts").alias("left"))
         .select("doc_id", "left", F.explode("rights").alias("right"))
-        .select("doc_id", F.xxhash64("left", "right").alias("bucket"), table.alias("table"))
+        .select("doc_id", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = stage(
         keys.groupBy("bucket")
         .agg(
-            F.min("table").alias("table"),
             F.min("doc_id").alias("leader"),
             F.count("*").alias("n_rows"),
             F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
         )
         .where(F.col("n_rows") > 1)
         .groupBy("leader", "n_rows", "membership")
-        .agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
+        .agg(F.min("bucket").alias("bucket"))
     )
-    led = buckets.select("bucket", "table", "leader")
-    members = skew_join(keys.drop("table"), led, ["bucket"], ["doc_id"], sizes=buckets)
+    led = buckets.select("bucket", "leader", (F.col("n_rows") - 1).alias("n_followers"))
+    members = skew_join(keys, led, ["bucket"], ["doc_id"], sizes=buckets)
     return stage(members.where(F.col("doc_id") != F.col("leader")))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` whose full shingle sets are similar. One ``b`` may have very many."""
+    """The pairs ``a``, ``b`` whose full shingle sets are similar. One ``b`` may have very many."""
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -166,22 +167,34 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             verdicts[part] = similarity.allows(n_both - 2 * mine.n_shared(theirs), n_both)
         return pa.array(verdicts)
 
-    with_one = skew_join(stage(pairs.distinct()), texts.toDF("b", "text_b").hint("merge"), ["b"], ["a"])
+    with_one = skew_join(pairs, texts.toDF("b", "text_b").hint("merge"), ["b"], ["a"])
     with_both = with_one.join(texts.toDF("a", "text_a").hint("merge"), "a")
     return stage(with_both.where(similar("text_a", "text_b")).select("a", "b"))
 
 
-def _plausible_across_groups(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of one bucket and different groups that their parities cannot tell apart."""
+def _pools(members: DataFrame, followers: DataFrame) -> DataFrame:
+    """Each ``pool`` with the ``doc_id`` of its members: a leader's buckets one by one, or all as one.
+
+    Either way any two followers in a bucket share a pool. A leader takes the way with fewer pairs.
+    """
+    leaders = followers.groupBy("leader").agg(F.count("*").alias("n_rows"), F.sum("n_meetings").alias("n_meetings"))
+    pooled = stage(leaders.where(F.col("n_rows") ** 2 <= F.col("n_meetings")))
+    as_one = skew_join(followers, pooled, ["leader"], ["doc_id"], "left_semi", sizes=pooled)
+    one_by_one = skew_join(members, pooled, ["leader"], ["doc_id"], "left_anti", sizes=leaders)
+    return as_one.select(F.xxhash64("leader").alias("pool"), "doc_id").union(one_by_one.select("bucket", "doc_id"))
+
+
+def _plausible_across_groups(pools: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of one pool and different groups that their parities cannot tell apart."""
 
     def measure(sets: ShingleSets) -> list:
-        return [sets.sizes, sets.parities(), sets.half_keys(similarity)]
+        return [sets.sizes, sets.parities()]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pairs for rows in _whole_tiles(batches) for pairs in _screen(rows, similarity))
 
-    fields = "n_shingles bigint, parity binary, halves array<bigint>"
-    tiles = _tiles(members, tile_side).join(_describe(texts, similarity.shingle_words, fields, measure), "doc_id")
+    sketches = _describe(texts, similarity.shingle_words, "n_shingles bigint, parity binary", measure)
+    tiles = _tiles(pools, tile_side).join(sketches, "doc_id")
     return tiles.repartition("tile").sortWithinPartitions("tile", "is_high").mapInArrow(screen, "a bigint, b bigint")
 
 
@@ -199,12 +212,10 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _screen(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Hold each row of a tile's low block against the later rows of its high block.
 
-    A pair that shares several buckets is reported only from that of its first table, and always the
-    same way round, so that a task run again after a loss sends the same rows.
+    A pair has the greater id first, so that a task run again after a loss sends the same rows.
     """
-    names = ("tile", "is_low", "is_high", "root", "n_shingles", "table", "doc_id")
-    tile, is_low, is_high, root, size, table, doc_id = (rows[name].to_numpy(zero_copy_only=False) for name in names)
-    halves = rows["halves"].flatten().to_numpy().reshape(-1, 2 * similarity.halves)
+    names = ("tile", "is_low", "is_high", "root", "n_shingles", "doc_id")
+    tile, is_low, is_high, root, size, doc_id = (rows[name].to_numpy(zero_copy_only=False) for name in names)
     tile_end, highs_before = np.searchsorted(tile, tile, side="right"), offsets_of(is_high)
     n_partners = (highs_before[tile_end] - highs_before[1:]) * is_low
     for part in slices_of(n_partners, _PAIRS_AT_ONCE):
@@ -212,17 +223,15 @@ def _screen(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordB
         left, right = np.repeat(np.arange(part.start, part.stop), counts), ranges(tile_end[part] - counts, counts)
         left, right = np.compress(root[left] != root[right], [left, right], axis=1)
         plausible = similarity.allows(least_differences(rows["parity"], left, right), size[left] + size[right])
-        left, right = left[plausible], right[plausible]
-        here = first_shared_table(halves[left], halves[right]) == table[left]
-        earlier, later = np.sort([doc_id[left[here]], doc_id[right[here]]], axis=0)
+        earlier, later = np.sort([doc_id[left[plausible]], doc_id[right[plausible]]], axis=0)
         yield pa.record_batch({"a": later, "b": earlier})
 
 
-def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """Deal a bucket's members into blocks, and each block to its tiles, which pair a low and a high block.
+def _tiles(pools: DataFrame, side: int) -> DataFrame:
+    """Deal a pool's members into blocks, and each block to its tiles, which pair a low and a high block.
 
-    Strays, the members outside the bucket's largest group, fill the first blocks. The blocks of the
-    largest group meet only those of strays, and a bucket without strays has no tiles.
+    Strays, the members outside the pool's largest group, fill the first blocks. The blocks of the
+    largest group meet only those of strays, and a pool without strays has no tiles.
     """
 
     def blocks(n_members: Column) -> Column:
@@ -230,9 +239,9 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
 
     largest = F.max(F.struct("count", "root"))
     layouts = stage(
-        members.groupBy("bucket", "root")
+        pools.groupBy("pool", "root")
         .count()
-        .groupBy("bucket")
+        .groupBy("pool")
         .agg(
             F.sum("count").alias("n_rows"),
             largest["root"].alias("main_root"),
@@ -244,11 +253,11 @@ def _tiles(members: DataFrame, side: int) -> DataFrame:
     is_stray, strays, mains = F.col("root") != F.col("main_root"), F.col("stray_blocks"), F.col("main_blocks")
     lot = F.xxhash64("doc_id")
     dealt = (
-        skew_join(members, layouts, ["bucket"], ["doc_id"], sizes=layouts)
+        skew_join(pools, layouts, ["pool"], ["doc_id"], sizes=layouts)
         .withColumn("block", F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)))
     )
     block, other = F.col("block"), F.col("other")
-    tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)).alias("tile")
+    tile = F.xxhash64("pool", F.least(block, other), F.greatest(block, other)).alias("tile")
     sides = (block <= other).alias("is_low"), (block >= other).alias("is_high")
-    return dealt.select(tile, *sides, "table", "doc_id", "root")
+    return dealt.select(tile, *sides, "doc_id", "root")
