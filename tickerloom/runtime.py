@@ -25,7 +25,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # These cut the fixed cost of each query: tracing calls, describing plans and compiling the same code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -118,8 +122,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
-    """The size that the planner goes by: that of the files read, or more after a join."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's estimate ahead of optimisation: the size of the files read, or more after a join."""
+    return int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def _bytes_setting(frame: DataFrame, name: str) -> int:
