@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import re
 import zipfile
 from collections import Counter, defaultdict
 from datetime import date
@@ -156,3 +157,26 @@ def test_a_refresh_agrees_with_the_standard_library(spark, data_dir):
         lines = stored[unit] if outcome == "kept" else downloaded[unit]
         expected.append((*unit, outcome, len(lines), plain_filings.amount_sum(lines)))
     assert tuples(filings.filings_refresh_recent(spark, data_dir)) == expected
+
+
+def test_restatements_agree_with_the_standard_library(spark, data_dir):
+    def latest_entries(lines):
+        statements = defaultdict(lambda: defaultdict(dict))
+        for line in lines:
+            statement = line["kind"], (line.get("cnpj_cia") or "").strip(), line.get("dt_refer")
+            entry, version = (line.get("ordem_exerc"), line.get("cd_conta")), line.get("versao") or ""
+            if all(statement + entry):
+                entries = statements[statement][int(version) if re.fullmatch("[0-9]{1,9}", version) else 0]
+                entry += (line.get("coluna_df") or "",)
+                amounts = {entries.get(entry), plain_filings.amount_sum([line])} - {None}
+                entries[entry] = max(amounts, default=None)
+        return {statement: versions[max(versions)] for statement, versions in statements.items()}
+
+    stored = latest_entries(plain_filings.table(data_dir, "filing_lines"))
+    downloaded, expected = latest_entries(plain_filings.statement_lines(data_dir)), []
+    for statement in stored.keys() & downloaded.keys():
+        old, new = stored[statement], downloaded[statement]
+        for entry in {entry for entry, _ in old.items() ^ new.items()}:
+            outcome = "added" if entry not in old else "withdrawn" if entry not in new else "restated"
+            expected.append((*statement, *entry, outcome, old.get(entry), new.get(entry)))
+    assert expected and tuples(filings.filings_restatements(spark, data_dir)) == sorted(expected)

@@ -71,4 +71,4 @@ def test_the_store_merges_in_any_order_and_writes_only_the_bars_of_the_batch(spa
     files = set(tmp_path.rglob("*.parquet"))
     store.merge(frame(spark, "bars", [bar("A", 3, 13.0)]))
     (added,) = set(tmp_path.rglob("*.parquet")) ^ files
-    assert added.parent.name == "month_start=2024-01-01" and pq.read_metadata(added).num_rows == 1
+    assert added.parent.name == "trade_year=2024" and pq.read_metadata(added).num_rows == 1

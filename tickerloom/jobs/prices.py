@@ -11,10 +11,10 @@ from tickerloom.sources.tables import SCHEMAS
 
 
 class PriceStore:
-    """Bars partitioned by month. A download adds its own bars and neither reads nor rewrites any others."""
+    """Bars partitioned by year. A download adds its own bars and neither reads nor rewrites any others."""
 
     def __init__(self, spark: SparkSession, path: str):
-        output = Output(spark, path, f"{SCHEMAS['bars']}, month_start date", ["month_start"])
+        output = Output(spark, path, f"{SCHEMAS['bars']}, trade_year int", ["trade_year"])
         self.table = KeyedTable(output, BAR_KEY, newer_by=F.col("load_id"))
 
     def merge(self, landed: DataFrame) -> None:
@@ -22,19 +22,19 @@ class PriceStore:
 
         Loads may come in any order or twice, and a merge that was stopped can simply be run again.
         """
-        self.table.merge(with_month(without_nan_prices(landed)))
+        self.table.merge(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current bars; with ``among``, only those of its ``symbol`` and, if it has one, its ``month_start``."""
-        bars = self.table.read(among)
-        if among is not None and "month_start" in among.columns:
-            bars = bars.where(F.col("month_start").isin(among.agg(F.collect_set("month_start")).first()[0]))
-        return bars.drop("month_start")
-
+        """The current bars; with ``among``, only those of its ``symbol`` and, if it has one, its ``trade_date``.
 
-def with_month(bars: DataFrame) -> DataFrame:
-    """Add ``month_start``, the first day of each bar's month."""
-    return bars.withColumn("month_start", F.trunc("trade_date", "month"))
+        The span of those dates is passed to the scan, which skips the folders and files of other days.
+        """
+        bars = self.table.read(among)
+        if among is not None and "trade_date" in among.columns:
+            first, last = map(F.lit, among.agg(F.min("trade_date"), F.max("trade_date")).first())
+            bars = bars.where(F.col("trade_date").between(first, last))
+            bars = bars.where(F.col("trade_year").between(F.year(first), F.year(last)))
+        return bars.drop("trade_year")
 
 
 def with_merge_outcome(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import is_positive
 from tickerloom.functions.returns import BARS_PER_MONTH, annualized
 from tickerloom.functions.series import DAILY, MONTHLY
-from tickerloom.jobs.prices import PriceStore, with_month
+from tickerloom.jobs.prices import PriceStore
 from tickerloom.operators.bars import monthly_bars
 from tickerloom.operators.indicators import with_return
 from tickerloom.runtime import materialize
@@ -53,8 +53,9 @@ class MonthlyBarStream(PriceStream):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.store.merge(batch)
-        affected = materialize(with_month(batch).select(*MONTHLY.keys).distinct())
-        _renew(self.months, affected, monthly_bars(self.store.read(affected)), batch_no)
+        affected = materialize(batch.select("symbol", F.trunc("trade_date", "month").alias("month_start")).distinct())
+        days = F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("trade_date")
+        _renew(self.months, affected, monthly_bars(self.store.read(affected.select("symbol", days))), batch_no)
 
     def read(self) -> DataFrame:
         return _with_bars(self.months)
