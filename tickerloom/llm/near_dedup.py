@@ -231,7 +231,8 @@ def _tiles(pools: DataFrame, side: int) -> DataFrame:
     """Deal a pool's members into blocks, and each block to its tiles, which pair a low and a high block.
 
     Strays, the members outside the pool's largest group, fill the first blocks. The blocks of the
-    largest group meet only those of strays, and a pool without strays has no tiles.
+    largest group meet only those of strays. A pool that fits one block is one tile, and a pool
+    without strays has none.
     """
 
     def blocks(n_members: Column) -> Column:
@@ -250,7 +251,9 @@ def _tiles(pools: DataFrame, side: int) -> DataFrame:
         )
         .where(F.col("stray_blocks") > 0)
     )
-    is_stray, strays, mains = F.col("root") != F.col("main_root"), F.col("stray_blocks"), F.col("main_blocks")
+    is_divided = F.col("n_rows") > side
+    is_stray = (F.col("root") != F.col("main_root")) | ~is_divided
+    strays, mains = F.col("stray_blocks"), F.when(is_divided, F.col("main_blocks")).otherwise(0)
     lot = F.xxhash64("doc_id")
     dealt = (
         skew_join(pools, layouts, ["pool"], ["doc_id"], sizes=layouts)
