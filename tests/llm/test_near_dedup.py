@@ -49,6 +49,7 @@ def test_half_keys_agree_as_often_as_the_banding_assumes():
     similarity, bases = Similarity(), [prose(seed, 104) for seed in range(400)]
     whole, part = (ShingleSets(pa.array([" ".join(base[:length]) for base in bases]), 5) for length in (104, 84))
     agree = np.equal(whole.half_keys(similarity).to_pylist(), part.half_keys(similarity).to_pylist())
+    assert agree.sum(axis=1).min() >= similarity.least_shared_halves > 2
     assert agree.mean() == pytest.approx(0.8**3, abs=0.02)
     assert agree.sum(axis=1).var() == pytest.approx(agree.shape[1] * 0.8**3 * (1 - 0.8**3), rel=0.25)
 

@@ -24,8 +24,9 @@ class Similarity:
 
     Each of two collections holds ``halves`` half keys of ``minhashes_per_half`` minhashes. Every
     pair of a left and a right half is the key of one table, so ``halves ** 2`` tables cost only
-    ``2 * halves`` half keys. ``halves`` is the least number with which a pair at the ``threshold``
-    shares no table with a chance of at most ``miss_rate``; for more similar pairs it is far less.
+    ``2 * halves`` half keys. A pair at the ``threshold`` is missed with a chance of at most
+    ``miss_rate``, half of it for sharing no table and half for sharing too few half keys. For more
+    similar pairs the chance is far less.
     """
 
     threshold: float = 0.8
@@ -43,7 +44,14 @@ class Similarity:
     def halves(self) -> int:
         """The number of half keys in each collection."""
         half_differs = 1 - self.threshold**self.minhashes_per_half
-        return math.ceil(math.log(self.miss_rate / 2, half_differs)) if half_differs else 1
+        return math.ceil(math.log(self.miss_rate / 4, half_differs)) if half_differs else 1
+
+    @property
+    def least_shared_halves(self) -> int:
+        """How many half keys a pair at the threshold all but surely shares, by the binomial distribution."""
+        count, agrees = 2 * self.halves, self.threshold**self.minhashes_per_half
+        chances = (math.comb(count, n) * agrees**n * (1 - agrees) ** (count - n) for n in range(count + 1))
+        return sum(at_most <= self.miss_rate / 2 for at_most in itertools.accumulate(chances))
 
     def allows(self, n_different: np.ndarray, n_both: np.ndarray) -> np.ndarray:
         """Whether sets whose sizes add up to ``n_both`` are similar if ``n_different`` shingles are in only one."""

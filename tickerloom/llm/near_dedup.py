@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets collapse into one representative.
 2. Half keys that no other representative has are dropped, since no table key made of them can be
-   shared. The others are combined in pairs into table keys, and equal keys form a bucket.
+   shared. So are documents left with too few for any link, such as those that share only
+   boilerplate. The others combine their halves in pairs into table keys, and equal keys form a bucket.
 3. Each member of a bucket is compared with its leader, the member with the least id. That joins a
    group of near copies of any size at a cost in proportion to it.
 4. Where a bucket still spans several groups, the members outside its largest group are screened
@@ -31,7 +32,7 @@ from tickerloom.operators.columns import require_columns
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import skew_join
 
-_TILE_SIDE = 2048
+_TILE_SIDE = 512
 _PAIRS_AT_ONCE = 50_000
 
 
@@ -133,6 +134,7 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
             F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
         )
+        .where(F.size("lefts") + F.size("rights") >= similarity.least_shared_halves)
     )
     keys = (
         collections.select("doc_id", "rights", F.explode("lefts").alias("left"))
