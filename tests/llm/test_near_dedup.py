@@ -26,6 +26,13 @@ def test_a_hot_family_of_borderline_variants_loses_no_link(spark, as_if_large):
     assert by_id(near_duplicate_groups(documents(spark, texts), Similarity(0.85), tile_side=8)) == expected
 
 
+def test_a_pair_is_found_in_a_crowd_that_shares_only_a_template(spark):
+    texts = {doc_id: " ".join(prose(0, 70) + prose(doc_id, 30)) for doc_id in range(1, 80)}
+    texts[80] = texts[79] + " and a little more"
+    groups = by_id(near_duplicate_groups(documents(spark, texts), tile_side=4))
+    assert groups == plain.near_duplicates(texts, "0.8") and groups[80][1] == 79
+
+
 def test_short_blank_long_and_exactly_similar_texts(spark):
     edge, long = prose(1, 24), prose(2, 200_000)
     texts = [None, "", " \n", "One two", "one  TWO", "one two three", "É", "é", " ".join(edge), " ".join(edge[:20])]

@@ -78,6 +78,10 @@ class ShingleSets:
         self._offsets = offsets_of(self.sizes)
         self._sets = np.split(self._hashes, self._offsets[1:-1])
 
+    def members(self) -> pa.ListArray:
+        """The sets themselves."""
+        return pa.ListArray.from_arrays(self._offsets.astype(np.int32), self._hashes.view(np.int64))
+
     def digests(self) -> pa.Array:
         """128 bits per set, equal for equal sets."""
         return pa.array([xxhash.xxh3_128_digest(members.tobytes()) for members in self._sets], pa.binary())

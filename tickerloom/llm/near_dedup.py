@@ -8,7 +8,8 @@
    group of near copies of any size at a cost in proportion to it.
 4. Where a bucket still spans several groups, the members outside its largest group are screened
    against the rest, in tiles of bounded size, by a bound that never rejects a true link. Buckets
-   of one leader that mostly overlap are pooled first, so a family is not screened once per table.
+   of one leader that mostly overlap are pooled first, so a family is not screened once per table,
+   and pools crowded by a common template lose the members with too much text of their own.
 
 So every pair that shares a bucket ends up connected or proven dissimilar, with no cap on buckets
 and without listing their pairs. Texts and half keys are joined with tables that grow with the
@@ -108,7 +109,7 @@ def _roots(docs: DataFrame, signed: DataFrame, similarity: Similarity, tile_side
 
     with_leaders = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     roots = connected_components(_confirmed(with_leaders, texts, similarity))
-    pools = stage(_with_root(_pools(members, followers), roots))
+    pools = _thinned(stage(_with_root(_pools(members, followers), roots)), texts, similarity, tile_side)
     remaining = stage(_plausible_across_groups(pools, texts, similarity, tile_side).distinct())
     links = _confirmed(remaining, texts, similarity).union(roots).union(copies.select("a", "b"))
     return connected_components(links)
@@ -119,16 +120,21 @@ def _with_root(frame: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "doc_id"))
 
 
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key some other row has too."""
+    shared = stage(rows.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
+    return skew_join(rows, shared.select(key).hint("merge"), [key], ["doc_id"], "left_semi", sizes=shared)
+
+
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``bucket`` with its ``leader``, and the ``doc_id`` of each of its ``n_followers`` other members.
 
     Near copies meet in most tables, so of buckets with the same members only one is kept.
     """
     halves = distinct.select("doc_id", F.explode("halves").alias("half"))
-    shared = stage(halves.groupBy("half").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
     is_left = F.pmod("half", HALF_NUMBERS) < similarity.halves
     collections = stage(
-        skew_join(halves, shared.select("half").hint("merge"), ["half"], ["doc_id"], "left_semi", sizes=shared)
+        _repeated(halves, "half")
         .groupBy("doc_id")
         .agg(
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
@@ -186,6 +192,25 @@ def _pools(members: DataFrame, followers: DataFrame) -> DataFrame:
     return as_one.select(F.xxhash64("leader").alias("pool"), "doc_id").union(one_by_one.select("bucket", "doc_id"))
 
 
+def _thinned(pools: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+    """Take the members that can have no link out of the pools with more groups than fit one tile.
+
+    A linked document shares at least the threshold's part of its shingles. Counting those that any
+    other such member has takes linear time, where screening a crowd would take quadratic time.
+    """
+    sizes = pools.groupBy("pool").agg(F.count("*").alias("n_rows"), F.count_distinct("root").alias("n_groups"))
+    crowded = stage(sizes.where(F.col("n_groups") > tile_side))
+    if crowded.isEmpty():
+        return pools
+    crowds, others = (skew_join(pools, crowded, ["pool"], ["doc_id"], how, crowded) for how in ("semi", "anti"))
+    in_crowds = texts.hint("merge").join(crowds, "doc_id", "left_semi")
+    sets = stage(_describe(in_crowds, similarity.shingle_words, "set array<bigint>", lambda sets: [sets.members()]))
+    needed = F.floor(F.size("set") * similarity.threshold).alias("needed")
+    shared = _repeated(sets.select("doc_id", needed, F.explode("set").alias("shingle")), "shingle")
+    linkable = shared.groupBy("doc_id", "needed").count().where(F.col("count") >= F.col("needed"))
+    return stage(others.unionByName(crowds.join(linkable, "doc_id", "left_semi")))
+
+
 def _plausible_across_groups(pools: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     """The pairs ``a``, ``b`` of one pool and different groups that their parities cannot tell apart."""
 
