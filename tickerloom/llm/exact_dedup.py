@@ -17,7 +17,7 @@ from tickerloom.runtime import shuffle_partitions
 from tickerloom.sources.folders import Folder
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
-_BUCKET_COUNT_FILE = "bucket-count"
+_BUCKET_COUNT_FILE = "_bucket_count"
 _LAST_ID = 2**63 - 1
 
 
@@ -46,7 +46,7 @@ class DigestIndex:
         if not folder.has(_BUCKET_COUNT_FILE):
             folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(folder.read_text(_BUCKET_COUNT_FILE))
-        self._location = f"{folder.path}/digests"
+        self._location = folder.path
 
     def admit(self, docs: DataFrame) -> DataFrame:
         """Add a batch to the index and report on each of its rows.
