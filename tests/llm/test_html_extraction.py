@@ -90,7 +90,13 @@ def test_null_repeated_and_very_long_pages(spark, model):
     assert keeps_clashing_columns(extracted.drop("text").collect())
 
 
+def test_a_crawl_without_a_page_to_sample_still_trains_a_model(spark):
+    huge = frame(spark, "html string", [(f"<nav>{LINKS}</nav><article>{TEXT * 1_000}",)])
+    extracted = extract_main_text(huge, fit_extractor(bootstrap_labels(huge)))
+    assert tuples(extracted, "text") == [("\n".join(STORY * 1_000),)]
+
+
 def test_an_empty_table_trains_a_model_that_extracts_nothing(spark):
-    no_pages = frame(spark, "html string", [])
-    untrained = fit_extractor(bootstrap_labels(no_pages))
+    no_pages = frame(spark, "html string, main_text string", [])
+    untrained = fit_extractor(no_pages)
     assert extract_main_text(no_pages, untrained).isEmpty() and main_text(TEXT, untrained) == ""

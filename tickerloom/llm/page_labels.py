@@ -22,6 +22,8 @@ from tickerloom.operators.columns import require_columns
 
 MAX_SAMPLE_PAGE_BYTES = 256 << 10
 
+_FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
+
 # What articles have between their paragraphs: an element, and the tag of its items.
 _INSERTS = (("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("div", "pre"), ("table", "td"))
 
@@ -42,11 +44,13 @@ def bootstrap_labels(
     """Rows of ``html`` and ``main_text``, from a sample of at most ``max_pages`` pages of ``max_page_bytes`` each.
 
     They are the sampled pages that declare one article, and about ``n_layouts`` rearranged ones.
-    Pages without text give no rows.
+    Where the sample has no words, as in a crawl of only huge pages, the layouts get filler text.
     """
     require_columns(pages, "html")
     sample = sample_pages(pages.select("html"), max_pages, max_page_bytes)
-    layouts_per_page = math.ceil(n_layouts / max(sample.count(), 1))
+    if sample.isEmpty():
+        sample = pages.sparkSession.range(1).select(F.lit("").alias("html"), F.col("id").alias("key"))
+    layouts_per_page = math.ceil(n_layouts / sample.count())
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -61,8 +65,8 @@ def _labelled(markup: str, chance: random.Random, n_layouts: int) -> Iterator[tu
     article = [block for block in blocks if block.element.zone == "article"]
     if len({block.element.scope for block in article}) == 1:
         yield markup, "\n".join(block.text for block in article)
-    if words := [word for block in blocks for word in block.text.replace("©", "").split() if len(word) < 40]:
-        yield from (_Layout(words, chance).page() for _ in range(n_layouts))
+    words = [word for block in blocks for word in block.text.replace("©", "").split() if len(word) < 40]
+    yield from (_Layout(words or _FILLER, chance).page() for _ in range(n_layouts))
 
 
 class _Layout:
