@@ -28,26 +28,32 @@ _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusm
 _INSERTS = (("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("div", "pre"), ("table", "td"))
 
 
-def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
-    """At most ``max_pages`` distinct pages of bounded size, picked by the ``key`` that is a hash of their html.
+def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int, pick_by: str = "html") -> DataFrame:
+    """Those of bounded size among the ``max_pages`` pages with the least ``key``, a hash of ``pick_by``.
 
-    Only the keys compete, so no task gathers the pages themselves.
+    Only the keys compete, so no task gathers the pages themselves. Picking by an id column also
+    saves a pass over the html.
     """
-    keyed = pages.where(F.octet_length("html").between(1, max_page_bytes)).withColumn("key", F.xxhash64("html"))
+    keyed = pages.withColumn("key", F.xxhash64(pick_by))
     last_key = keyed.select("key").distinct().orderBy("key").limit(max_pages).agg(F.max("key")).first()[0]
-    return stage(keyed.where(F.col("key") <= F.lit(last_key)).dropDuplicates(["key"]))
+    picked = keyed.where((F.col("key") <= F.lit(last_key)) & F.octet_length("html").between(1, max_page_bytes))
+    return stage(picked.dropDuplicates(["key"]))
 
 
 def bootstrap_labels(
-    pages: DataFrame, max_pages: int = 300, n_layouts: int = 1_200, max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES
+    pages: DataFrame,
+    pick_by: str = "html",
+    max_pages: int = 300,
+    n_layouts: int = 1_200,
+    max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES,
 ) -> DataFrame:
     """Rows of ``html`` and ``main_text``, from a sample of at most ``max_pages`` pages of ``max_page_bytes`` each.
 
     They are the sampled pages that declare one article, and about ``n_layouts`` rearranged ones.
     Where the sample has no words, as in a crawl of only huge pages, the layouts get filler text.
     """
-    require_columns(pages, "html")
-    sample = sample_pages(pages.select("html"), max_pages, max_page_bytes)
+    require_columns(pages, "html", pick_by)
+    sample = sample_pages(pages.select(*sorted({"html", pick_by})), max_pages, max_page_bytes, pick_by)
     if sample.isEmpty():
         sample = pages.sparkSession.range(1).select(F.lit("").alias("html"), F.col("id").alias("key"))
     layouts_per_page = math.ceil(n_layouts / sample.count())

@@ -127,7 +127,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, by a model trained on labels that a sample of the pages gives rise to."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, fit_extractor(bootstrap_labels(pages)))
+    extracted = extract_main_text(pages, fit_extractor(bootstrap_labels(pages, pick_by="page_id")))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
