@@ -6,7 +6,7 @@ import hashlib
 import itertools
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -116,3 +116,20 @@ def mix_targets(sizes: dict, weights: dict, share: float = 1.0, max_epochs: int
         left -= sum(targets[source] for source in full)
         open_sources = open_sources - full if full else set()
     return targets
+
+
+def prefix_trie(conversations: dict) -> list[tuple]:
+    """The sorted report rows of conversations given as lists of role and text, from the members of every prefix."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, rows = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, ids in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        n_leaves = sum(not children[node] for node in subtree)
+        saved = sum((len(members[node]) - 1) * len(node[-1][1].encode()) for node in subtree if node)
+        ending = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))
+        parent, digest = members[prefix[:-1]][0] if prefix else None, hashlib.sha256(ending.encode()).hexdigest()
+        rows.append((ids[0], len(prefix), parent, len(ids), children[prefix], n_leaves, saved, digest))
+    return sorted(rows)

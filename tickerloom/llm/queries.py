@@ -1,6 +1,6 @@
 """The corpus operators applied to whole tables with production settings, as reports on every row.
 
-A folder of tables holds ``documents`` (``doc_id``, ``text``, ``source``), their ``labels``
+A folder of tables holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), their ``labels``
 (``doc_id``, ``quality``, ``toxic``), a ``benchmark`` (``item_id``, ``text``), web ``pages``
 (``page_id``, ``url``, ``html``) and ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 The reports give long outputs as digests, so that two runs can be compared cheaply.
@@ -15,11 +15,14 @@ from tickerloom.llm import chat, pii
 from tickerloom.llm.decontamination import find_benchmark_overlap
 from tickerloom.llm.exact_dedup import DigestIndex
 from tickerloom.llm.html_extraction import extract_main_text, fit_extractor
+from tickerloom.llm.language_id import fit_languages, identify_language, load_vocabulary
 from tickerloom.llm.minhash import Similarity
 from tickerloom.llm.mixing import cycled_weights, plan_mix
 from tickerloom.llm.near_dedup import near_duplicate_groups
 from tickerloom.llm.page_labels import bootstrap_labels
+from tickerloom.llm.prefix_trie import build_prefix_trie
 from tickerloom.llm.reputation import fit_reputation
+from tickerloom.llm.source_divergence import profile_terms
 from tickerloom.llm.substring_dedup import remove_repeated_passages
 from tickerloom.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from tickerloom.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -158,5 +161,30 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     return pages.select("url", doc_id.alias("doc_id")).join(verdicts, "doc_id").select("url", "bad")
 
 
+def language_predictions(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """The language of each document, marking the quarter of them whose labels played no part in the training."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out), load_vocabulary(rank_file))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: how far it is from every other source, and the 200 terms it overuses most."""
+
+    def part(name: str, ranked: DataFrame, item: str) -> DataFrame:
+        named = [F.lit(name).alias("part"), F.col(item).alias("item"), F.col("divergence").alias("value")]
+        return ranked.select("lang", "source", *named, "rank")
+
+    profiles = profile_terms(read_corpus_table(spark, data_dir, "documents"))
+    return part("pair", profiles.between_sources(), "other").union(part("term", profiles.overused_terms(), "term"))
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared or unshared opening of the conversations, with a digest of those that end there."""
+    return build_prefix_trie(turns, conversations).with_ending_digests().drop("n_tokens")
+
+
 def _sha256(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts, separator), 256)

@@ -3,6 +3,7 @@
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _BLANKS = r"\x20\x09-\x0D"
 _PUNCTUATION = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+_NOT_LETTERS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
 
 EXACT_DUPLICATES = f"""
 WITH texts AS (
@@ -67,3 +68,32 @@ SELECT doc_id, min(len(w)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTI
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) GROUP BY 1
 """
+
+SOURCE_DIVERGENCE = f"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER}, '[^{_NOT_LETTERS}]+') AS terms
+    FROM documents),
+uses AS (SELECT doc_no, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_no) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, lang_n::HUGEINT AS lang_n, coalesce(n, 0)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)),
+shares AS (
+    SELECT lang, source, term, n,
+        1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p,
+        1 + 1000000000 * (lang_n + 1) // sum(lang_n + 1) OVER (PARTITION BY lang, source) AS q
+    FROM counts),
+distances AS (
+    SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // b.p AS f
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f) AS value FROM distances WHERE source <> item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""

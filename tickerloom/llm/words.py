@@ -15,6 +15,7 @@ _BLANK = 0x20
 BETWEEN_BLANKS = bytes(_BLANK if 0x09 <= byte <= 0x0D else byte for byte in range(256))
 BETWEEN_BLANKS_LOWER = BETWEEN_BLANKS.lower()
 ALPHANUMERIC_LOWER = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _BLANK for byte in range(256)).lower()
+LETTERS_LOWER = bytes(byte if byte > 0x7F or chr(byte).isalpha() else _BLANK for byte in range(256)).lower()
 
 SPANS = "array<struct<start: int, end: int>>"
 
