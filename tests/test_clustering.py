@@ -5,7 +5,6 @@ import pytest
 
 from tests.builders import frame, tuples
 from tests.comparison import connect
-from tickerloom.operators import kmeans
 from tickerloom.operators.clustering import cluster_by_risk, cluster_members, member_pages
 from tickerloom.operators.kmeans import KMeans
 from tickerloom.plans import clusters
@@ -78,8 +77,7 @@ def test_many_overlapping_points_settle_near_the_optimum_and_alike_every_time(sp
     assert found.cluster_no.tolist() == again.cluster_no.tolist()
 
 
-def test_a_small_far_group_is_found_when_centres_are_too_many_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_MAX_BROADCAST_CENTRES", 0)
+def test_a_small_far_group_is_found_when_centres_are_too_many_to_broadcast(spark, as_if_large):
     random = np.random.default_rng(1)
     planted = random.choice(4, 3000, p=[0.7, 0.2, 0.09, 0.01])
     points = np.array([[0, 0], [3, 5], [7, -2], [30, 9]])[planted] + random.normal(0, 0.3, (3000, 2))
@@ -87,23 +85,22 @@ def test_a_small_far_group_is_found_when_centres_are_too_many_to_broadcast(spark
     assert found.cluster_no.tolist() == planted.tolist()
 
 
-def test_a_small_group_gets_the_same_clusters_in_one_task_as_from_aggregates(spark):
-    profiles = profiles_of(spark, np.random.default_rng(2).random((40, 2)))
-    in_task, spread = (
-        tuples(cluster_by_risk(profiles, kmeans=KMeans(starts=1, seedings=1, local_points=bound))) for bound in (40, 39)
-    )
-    assert in_task == spread
+def test_skipping_settled_points_changes_no_cluster(spark):
+    profiles = profiles_of(spark, np.random.default_rng(2).normal(size=(200, 2)) ** 3)
+    skipping, unskipped = (tuples(cluster_by_risk(profiles, kmeans=KMeans(border_points=kept))) for kept in (4, 200))
+    assert skipping == unskipped
 
 
 def test_unsettled_clusters_are_never_returned(spark):
+    profiles = profiles_of(spark, np.random.default_rng(0).random((3000, 2)))
     with pytest.raises(RuntimeError, match="still moving"):
-        cluster_by_risk(profiles_of(spark, np.random.default_rng(0).random((50, 2))), kmeans=KMeans(max_passes=2))
+        cluster_by_risk(profiles, kmeans=KMeans(border_points=4, max_passes=1))
 
 
-@pytest.mark.parametrize("local_points", [0, 3])
-def test_with_few_distinct_points_each_is_a_cluster(spark, local_points):
+def test_with_few_distinct_points_each_is_a_cluster(spark):
     rows = [("two", "B", 1.0, 0.0), ("two", "A", 1.0, 0.0), ("two", "C", 0.5, 0.0), ("one", "A", 1.0, 1.0)]
-    clustered = cluster_by_risk(frame(spark, PROFILES, rows), ["team"], KMeans(local_points=local_points))
+    assert cluster_by_risk(frame(spark, PROFILES, []), ["team"]).isEmpty()
+    clustered = cluster_by_risk(frame(spark, PROFILES, rows), ["team"])
     members = cluster_members(clustered, by=["team"])
     assert tuples(members, "team", "cluster_no", "n_members", "members") == [
         ("one", 0, 1, "A"),

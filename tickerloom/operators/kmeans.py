@@ -1,21 +1,26 @@
 """K-means in the plane for many groups at once, each of any size.
 
 MLlib fits one model per call, so many starts for each of many indices would take thousands of
-passes. Here the start is a key like the group: one aggregate over all points moves the centres of
-every start of every group, and starts that have settled drop out. Nothing is sampled.
+passes. Here the start is a key like the group, and a pass over the points serves all of them.
 
-A pass costs a Spark job however few the points are. So a group of at most ``local_points`` takes the
-very same passes within one task, and joins the others already settled.
+Starts are seeded by k-means|| (Bahmani and others, 2012): a few rounds draw candidates far from
+those drawn before, every point adds its weight to the nearest, and the candidates are clustered.
+
+Lloyd's algorithm then runs on all points, but skips those that are settled. By the triangle
+inequality, a point keeps its centre while no centre moves by more than half the difference between
+its two least distances. So a pass adds up the points for which that margin is wide, and keeps apart
+only a bounded number with the narrowest. Steps on those and the sums are exact steps on all points
+for as long as the bound holds. Only a start whose centres move beyond it takes another pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,132 +28,192 @@ from tickerloom.operators.joins import skew_join
 from tickerloom.operators.revisions import greatest_per_key
 from tickerloom.runtime import materialize
 
-# Squared distances: that of rounding errors, and the move below which starts can be compared.
-_STILL = 1e-24
-_NEARLY_STILL = 1e-4
+# A distance that only rounding errors cause.
+_NOISE = 1e-12
+
+_STEPS_PER_PASS = 300
 
-_PASSES_PER_JOB = 4
-_MAX_BROADCAST_CENTRES = 1_000_000
+# Up to this many of a group's least rows, Spark cuts each task's rows down before the shuffle.
+_MOST_BORDER_POINTS = 1_000
 
 _CENTRES = pa.list_(pa.struct({"x": "double", "y": "double"}))
-_RUNS = pa.schema({"_group": "string", "_run": "int32", "_centres": _CENTRES, "_cost": "double", "_shift": "double"})
+_RUNS = pa.schema({"_group": "string", "_run": "int32", "_centres": _CENTRES, "_cost": "double", "_settled": "bool"})
 
 
 @dataclass(frozen=True)
 class KMeans:
-    """The best of ``starts`` runs of Lloyd's algorithm from k-means++ seeds, judged by the cost on all points.
+    """The best of ``starts`` runs of Lloyd's algorithm, each to its fixed point and judged by the cost on all points.
 
-    On few points one seeding often settles well above the optimum, so each start tries
-    ``seedings`` of them. Runs that still move after ``max_passes`` raise an error.
+    The candidates are ``draws`` points at random, and as many in each of ``rounds`` more. One k-means++
+    seeding of them often settles well above the optimum, so each start is the best of ``seedings``.
+    The first pass keeps ``border_points`` apart for each start, and each further one four times as
+    many, up to 1,000. Runs that still move after ``max_passes`` raise an error.
     """
 
     clusters: int = 4
     starts: int = 10
-    seedings: int = 4
+    seedings: int = 8
     seed: int = 42
-    max_passes: int = 5_000
-    local_points: int = 2_000
+    draws: int = 32
+    rounds: int = 2
+    border_points: int = 48
+    max_passes: int = 1_000
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_no``, from 0 by rising ``_x`` of the centre, and the group's ``n_clusters``.
 
-        ``points`` has ``_group`` with its ``_size``, a unique ``symbol`` within it, ``_x`` and ``_y``,
-        and is read in every pass. A group has fewer than ``clusters`` only if it has fewer distinct points.
+        ``points`` has ``_group``, a unique ``symbol`` within it, ``_x`` and ``_y``. A group has fewer
+        than ``clusters`` only if it has fewer distinct points.
         """
-        compared = self._settle(points, self._first_runs(points), _NEARLY_STILL)
-        winners = greatest_per_key(compared, ["_group"], F.struct(-F.col("_cost").cast("float"), -F.col("_run")))
-        centres = self._settle(points, winners, _STILL).select("_group", "_centres")
-        _, nearest = self._nearest()
-        beside = skew_join(points, centres, ["_group"], spread=["symbol"])
-        return beside.select(*points.columns, nearest.alias("cluster_no"), F.size("_centres").alias("n_clusters"))
-
-    def _first_runs(self, points: DataFrame) -> DataFrame:
-        """The settled runs of the small groups, and runs without centres for the others."""
-        is_small, clusters, max_passes = F.col("_size") <= self.local_points, self.clusters, self.max_passes
-        numbers = F.sequence(F.lit(0), F.lit(self.starts * self.seedings - 1))
-        counts = F.sequence(F.lit(0), F.lit(clusters))
-        delays = F.transform(numbers, lambda run: F.transform(counts, lambda count: self._delay(run, count)))
-        small = points.where(is_small).withColumn("_delays", delays).groupBy("_group")
-        large = points.where(~is_small).select("_group").distinct()
-        runs = small.applyInArrow(lambda group: _settle_in_task(group, clusters, max_passes), from_arrow_schema(_RUNS))
-        return runs.union(large.select("_group", F.explode(numbers), F.array(), F.lit(0.0), F.lit(1.0)))
-
-    def _settle(self, points: DataFrame, runs: DataFrame, tolerance: float) -> DataFrame:
-        """Advance the runs until the centres of none move by more than the tolerance."""
-        is_moving = F.col("_shift") > tolerance
-        for _ in range(0, self.max_passes + 1, _PASSES_PER_JOB):
-            seen = Observation()
-            runs = materialize(runs.observe(seen, F.count_if(is_moving).alias("n_moving")))
-            if not (n_moving := seen.get["n_moving"]):
+        if min(self.draws, self.border_points) < self.clusters:
+            raise ValueError("draws and border_points must be at least the number of clusters")
+        places = points.groupBy("_group", "_x", "_y")
+        distinct = materialize(places.agg(F.min("symbol").alias("symbol"), F.count("*").alias("_weight")))
+        runs = self._settle(distinct, self._seeded_runs(distinct))
+        winners = greatest_per_key(runs, ["_group"], F.struct(-F.col("_cost").cast("float"), -F.col("_run")))
+        beside = _beside(points, winners.select("_group", "_centres"), self.clusters)
+        return beside.select(*points.columns, _nearest().alias("cluster_no"), F.size("_centres").alias("n_clusters"))
+
+    def _seeded_runs(self, points: DataFrame) -> DataFrame:
+        """Every start's first centres. Drawing is a race, in which a point's speed is its weight in the cost."""
+
+        def beside(candidates: DataFrame) -> DataFrame:
+            place = F.struct(F.col("_x").alias("x"), F.col("_y").alias("y"))
+            listed = candidates.groupBy("_group").agg(F.sort_array(F.collect_list(place)).alias("_centres"))
+            return _beside(points, listed)
+
+        candidates = _least(points, ["_group"], self._delay(0) / F.col("_weight"), self.draws)
+        for number in range(1, self.rounds + 1):
+            gap = F.array_min("_distances")
+            wait = self._delay(number) / (F.col("_weight") * gap * gap)
+            drawn = _least(beside(candidates).where(gap > _NOISE), ["_group"], wait, self.draws)
+            candidates = candidates.union(drawn.select(*candidates.columns))
+        cells = beside(candidates).groupBy("_group", _nearest().alias("_cell")).agg(*_moments())
+        clusters, starts, seedings, seed = self.clusters, self.starts, self.seedings, self.seed
+        return cells.groupBy("_group").applyInArrow(
+            lambda group: _cluster_candidates(group, clusters, starts, seedings, seed), from_arrow_schema(_RUNS)
+        )
+
+    def _settle(self, points: DataFrame, seeded: DataFrame) -> DataFrame:
+        runs, is_moving = materialize(seeded), ~F.col("_settled")
+        for number in range(self.max_passes):
+            seen, n_border = Observation(), min(self.border_points * 4**number, _MOST_BORDER_POINTS)
+            beside = _beside(points, runs.where(is_moving).select("_group", "_run", "_centres"), self.clusters)
+            advanced = _pass(beside, n_border).union(runs.where(~is_moving))
+            runs = materialize(advanced.observe(seen, F.count_if(is_moving).alias("n_moving")))
+            if not seen.get["n_moving"]:
                 return runs
-            moving, advance = runs.where(is_moving), self._pass()
-            for _ in range(_PASSES_PER_JOB):
-                if n_moving * self.clusters <= _MAX_BROADCAST_CENTRES:
-                    moving = advance(points.join(F.broadcast(moving), "_group"))
-                else:
-                    moving = advance(skew_join(points, moving, ["_group"], spread=["symbol"]))
-            runs = moving.unionByName(runs.where(~is_moving))
         raise RuntimeError(f"K-means centres were still moving after {self.max_passes} passes")
 
-    def _delay(self, run: Column, n_centres: Column) -> Column:
+    def _delay(self, draw: int) -> Column:
         """An exponential draw for a point, the same in every task and on a retry."""
-        return -F.log((F.pmod(F.xxhash64("symbol", run, n_centres, F.lit(self.seed)), F.lit(2**40)) + 0.5) / 2**40)
+        return -F.log((F.pmod(F.xxhash64("symbol", F.lit(draw), F.lit(self.seed)), F.lit(2**40)) + 0.5) / 2**40)
 
-    def _nearest(self) -> tuple[Column, Column]:
-        """A point's squared distance from the nearest of the sorted ``_centres``, and that centre's place."""
-        centres = [F.get("_centres", place) for place in range(self.clusters)]
-        gaps = F.array(*[(centre["x"] - F.col("_x")) ** 2 + (centre["y"] - F.col("_y")) ** 2 for centre in centres])
-        return F.array_min(gaps), (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
 
-    def _pass(self) -> Callable[[DataFrame], DataFrame]:
-        """One pass, from every point beside every run of its group to the runs' next state.
+def _pass(beside: DataFrame, n_border: int) -> DataFrame:
+    """Advance each run on its clusters' totals and its border points. Both shrink to size before the shuffle."""
+    run, ranked = ["_group", "_run"], F.sort_array("_distances")
+    margin = F.coalesce((F.get(ranked, 1) - ranked[0]) / 2, F.lit(float("inf")))
+    placed = beside.withColumns({"_cell": _nearest(), "_margin": margin})
+    totals = placed.groupBy(*run, "_centres", "_cell").agg(*_moments())
+    border = _least(placed, run, F.col("_margin"), n_border).drop("symbol")
+    gathered = totals.unionByName(border, allowMissingColumns=True).groupBy("_group")
+    return gathered.applyInArrow(_advance_runs, from_arrow_schema(_RUNS))
 
-        A run that lacks a centre, at its start or because one lost all its points, draws a point
-        with a chance in proportion to its squared distance. Any other moves its centres to the means.
-        """
-        gap, nearest = self._nearest()
-        pull = F.coalesce("_gap", F.lit(1.0))
-        wait = F.when(pull > _STILL, self._delay(F.col("_run"), F.size("_centres")) / pull)
-        per_cluster = [
-            F.struct(F.avg("_x").alias("x"), F.avg("_y").alias("y")).alias("_mean"),
-            F.struct(F.min_by("_x", wait).alias("x"), F.min_by("_y", wait).alias("y")).alias("_drawn"),
-            F.min(wait).alias("_wait"),
-            F.sum("_gap").alias("_cost"),
-        ]
-        grows = (F.count("_old") < self.clusters) & (F.count("_wait") > 0)
-        centres = F.when(grows, F.array_append(F.collect_list("_old"), F.min_by("_drawn", "_wait")))
-        move = (F.col("_mean.x") - F.col("_old.x")) ** 2 + (F.col("_mean.y") - F.col("_old.y")) ** 2
-        per_run = [
-            F.sort_array(centres.otherwise(F.collect_list("_mean"))).alias("_centres"),
-            F.sum("_cost").alias("_cost"),
-            F.when(grows, 1.0).otherwise(F.max(move)).alias("_shift"),
-        ]
-        assignment = {"_gap": gap, "_old": F.get("_centres", nearest)}
-
-        def advance(beside: DataFrame) -> DataFrame:
-            clusters = beside.withColumns(assignment).groupBy("_group", "_run", "_old").agg(*per_cluster)
-            return clusters.groupBy("_group", "_run").agg(*per_run)
-
-        return advance
-
-
-def _settle_in_task(group: pa.Table, clusters: int, max_passes: int) -> pa.Table:
-    """Every run of a small group, once its centres stand still."""
-    xy, delays, runs = np.column_stack([group["_x"], group["_y"]]), np.array(group["_delays"].to_pylist()), []
-    for run in range(delays.shape[1]):
-        centres, cost, shift, n_passes = xy[[delays[:, run, 0].argmin()]], 0.0, 1.0, 1
-        while shift > _STILL and n_passes < max_passes:
-            centres, cost, shift = _pass_in_task(xy, centres, delays[:, run, len(centres)], clusters)
-            n_passes += 1
-        runs.append((group["_group"][0].as_py(), run, sorted(map(tuple, centres.tolist())), cost, shift))
-    return pa.table(list(zip(*runs)), schema=_RUNS)
-
-
-def _pass_in_task(xy: np.ndarray, centres: np.ndarray, delays: np.ndarray, clusters: int) -> tuple:
-    """What ``KMeans._pass`` does to one run: its next centres, its cost and its shift."""
-    gaps = ((xy[:, None] - centres) ** 2).sum(axis=2)
-    gap, (used, nearest) = gaps.min(axis=1), np.unique(gaps.argmin(axis=1), return_inverse=True)
-    if len(used) < clusters and (far := gap > _STILL).any():
-        return np.vstack([centres[used], xy[far][(delays[far] / gap[far]).argmin()]]), gap.sum(), 1.0
-    means = np.column_stack([np.bincount(nearest, axis) / np.bincount(nearest) for axis in xy.T])
-    return means, gap.sum(), ((means - centres[used]) ** 2).sum(axis=1).max()
+
+def _beside(points: DataFrame, centres: DataFrame, few: int | None = None) -> DataFrame:
+    """Every point with each list of ``_centres`` of its group, and its ``_distances`` from them.
+
+    For lists of at most a ``few`` centres the distances are written out, which Spark can compile.
+    """
+
+    def distance(centre: Column) -> Column:
+        return F.sqrt((centre["x"] - F.col("_x")) ** 2 + (centre["y"] - F.col("_y")) ** 2)
+
+    if few:
+        written_out = F.array(*[distance(F.get("_centres", place)) for place in range(few)])
+        distances = F.slice(written_out, 1, F.size("_centres"))
+    else:
+        distances = F.transform("_centres", distance)
+    return skew_join(points, centres, ["_group"], spread=["symbol"]).withColumn("_distances", distances)
+
+
+def _nearest() -> Column:
+    return (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
+
+
+def _least(points: DataFrame, by: list[str], value: Column, limit: int) -> DataFrame:
+    """The points with the least value, without their centres."""
+    valued = points.withColumn("_value", value).drop("_centres", "_distances")
+    placed = valued.withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy("_value", "symbol")))
+    return placed.where(F.col("_place") <= limit).drop("_value", "_place")
+
+
+def _moments() -> list[Column]:
+    """Aggregates: the points' weight, their mean, and the sum of their squared distances from the origin."""
+    weight, x, y = F.col("_weight"), F.col("_x"), F.col("_y")
+    means = [(F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in ("_x", "_y")]
+    return [F.sum(weight).alias("_weight"), *means, F.sum(weight * (x * x + y * y)).alias("_squares")]
+
+
+def _weighted_points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Points as complex numbers, and their weights."""
+    return rows["_x"].to_numpy() + 1j * rows["_y"].to_numpy(), rows["_weight"].to_numpy()
+
+
+def _as_run(group: pa.Table, run: int, centres: np.ndarray, cost: float, is_settled: bool) -> dict:
+    places = [{"x": centre.real, "y": centre.imag} for centre in np.sort(centres)]
+    return dict(zip(_RUNS.names, (group["_group"][0].as_py(), run, places, cost, is_settled)))
+
+
+def _cluster_candidates(cells: pa.Table, clusters: int, starts: int, seedings: int, seed: int) -> pa.Table:
+    """The first centres of a group's starts. Starts that come out alike are run once."""
+    (points, weights), chance, runs = _weighted_points(cells.sort_by("_cell")), np.random.default_rng(seed), {}
+    tries = points[(chance.exponential(size=(starts * seedings, len(points))) / weights).argmin(axis=1)][:, None]
+    for _ in range(clusters - 1):
+        gaps = abs(points[:, None] - tries[:, None]).min(axis=2)
+        if not (gaps > _NOISE).any(axis=1).all():
+            break
+        drawn = (weights * gaps**2 / chance.exponential(size=gaps.shape)).argmax(axis=1)
+        tries = np.column_stack([tries, points[drawn]])
+    tries, costs, _ = _lloyd(points, weights, tries)
+    for start, best in enumerate(costs.reshape(starts, seedings).argmin(axis=1)):
+        centres = np.sort(tries[start * seedings + best])
+        runs.setdefault(centres.tobytes(), _as_run(cells, start, centres, 0.0, False))
+    return pa.Table.from_pylist(list(runs.values()), _RUNS)
+
+
+def _advance_runs(group: pa.Table) -> pa.Table:
+    """Take each run of a group to a fixed point of its border points and its sums of settled points."""
+    runs = []
+    for run in sorted(pc.unique(group["_run"]).to_pylist()):
+        rows = group.filter(pc.equal(group["_run"], run)).sort_by([("_x", "ascending"), ("_y", "ascending")])
+        totals, border = rows.filter(rows["_margin"].is_null()), rows.filter(rows["_margin"].is_valid())
+        (means, sizes), (points, weights) = _weighted_points(totals), _weighted_points(border)
+        belongs = totals["_cell"].to_numpy()[:, None] == border["_cell"].to_numpy()
+        rest, rest_sums = sizes - belongs @ weights, sizes * means - belongs @ (weights * points)
+        points, weights = np.append(points, rest_sums[rest > 0] / rest[rest > 0]), np.append(weights, rest[rest > 0])
+
+        before = np.array([centre["x"] + 1j * centre["y"] for centre in totals["_centres"][0].as_py()])
+        (centres,), (cost,), stands_still = _lloyd(points, weights, before[None])
+        bound = pc.max(border["_margin"]).as_py() if rest.any() else np.inf
+        within_sums = pc.sum(totals["_squares"]).as_py() - weights @ abs(points) ** 2 if rest.any() else 0.0
+        is_settled = stands_still and bool(abs(centres - before).max() <= bound + _NOISE)
+        runs.append(_as_run(group, run, centres, cost + within_sums, is_settled))
+    return pa.Table.from_pylist(runs, _RUNS)
+
+
+def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Lloyd's steps for each row of centres: where they end, their costs, and whether all stand still.
+
+    A centre that loses all its points moves to the point that is farthest from its own.
+    """
+    for _ in range(_STEPS_PER_PASS):
+        distances = abs(points[:, None] - centres[:, None])
+        gaps, chosen = distances.min(axis=2), distances.argmin(axis=2)[..., None] == np.arange(centres.shape[1])
+        sizes, sums = (np.einsum("p,rpc->rc", values, chosen) for values in (weights, weights * points))
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), points[gaps.argmax(axis=1)][:, None])
+        if np.array_equal(means, centres):
+            return centres, gaps**2 @ weights, True
+        centres = means
+    return centres, gaps**2 @ weights, False
