@@ -20,14 +20,27 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which some keys may be very frequent on the left.
 
-    A side under the session's broadcast threshold is left to Spark. Beyond it, the left rows are
-    counted per key, unless ``sizes`` already has those counts as ``n_rows``. A key with more than
-    half a shuffle partition's share is salted by a hash of ``spread`` into as many parts as it
-    needs, and only its right rows are repeated.
+    A side under the session's broadcast threshold is left to Spark. Beyond it, this is a ``salted_join``.
     """
-    on = list(on)
     if fits_broadcast(right) or fits_broadcast(left):
-        return left.join(right, on, how)
+        return left.join(right, list(on), how)
+    return salted_join(left, right, on, spread, how, sizes)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[Column | str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A join that spreads the keys that are frequent on the left, whatever the size of either side.
+
+    The left rows are counted per key, unless ``sizes`` already has those counts as ``n_rows``. A key
+    with more than half a shuffle partition's share is salted by a hash of ``spread`` into as many
+    parts as it needs, and only its right rows are repeated.
+    """
     hot = _hot_keys(left.groupBy(*on).agg(F.count("*").alias("n_rows")) if sizes is None else sizes, on)
     parts = F.coalesce("_parts", F.lit(1))
     salted = left.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), parts))
