@@ -8,12 +8,15 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_filings
 from tests.builders import archive, frame, moment, tuples
 from tickerloom.operators import restarts
 from tickerloom.plans import filings
+from tickerloom.runtime import materialize
 from tickerloom.sources import archives
+from tickerloom.sources.landed import list_landed
 from tickerloom.sources.statements import read_statements
 
 SOUND = archive(("dir/", ""), ("dir/a.txt", "first"), ("dir/a.txt", "last"), ("empty.txt", ""))
@@ -26,7 +29,14 @@ def archive_table(spark, contents):
     return frame(spark, "filing_archives", [("in", name, moment(0), content) for name, content in contents.items()])
 
 
-def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark):
+def landed_archives(spark, folder, contents):
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return list_landed(spark, str(folder))
+
+
+@pytest.mark.parametrize("is_landed", [False, True])
+def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark, tmp_path, is_landed):
     contents = {
         "sound": SOUND,
         "checksum": BAD_CHECKSUM,
@@ -34,7 +44,8 @@ def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark):
         "blank": b"",
         "hollow": archive(("dir/", "")),
     }
-    assert tuples(archives.members(archives.unpack(archive_table(spark, contents))).drop("folder")) == [
+    files = landed_archives(spark, tmp_path, contents) if is_landed else archive_table(spark, contents)
+    assert tuples(archives.members(archives.unpack(files, chunk_bytes=1)).drop("folder")) == [
         ("blank", None, "failed", None, None),
         ("checksum", None, "failed", None, None),
         ("cut", None, "failed", None, None),
@@ -44,6 +55,36 @@ def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark):
     ]
 
 
+def test_the_members_of_one_archive_spread_over_tasks_and_count_only_together(spark, tmp_path):
+    texts = {f"member{number}": f"line {number}\n" * 500 for number in range(16)}
+    files = landed_archives(spark, tmp_path, {"large.zip": archive(*texts.items())})
+    inflated = materialize(archives.inflate(files, chunk_bytes=1000).withColumn("task", F.spark_partition_id()))
+    assert inflated.select("task").distinct().count() == 8
+    contents = defaultdict(bytes)
+    for name, _, content in tuples(inflated, "member_name", "chunk_no", "content"):
+        assert len(content) < 1010
+        contents[name] += content
+    assert contents == {name: text.encode() for name, text in texts.items()}
+    assert tuples(archives.verdicts(inflated), "status") == [("successful",)]
+    assert tuples(archives.verdicts(inflated.where("task > 0")), "status") == [("failed",)]
+
+
+def test_a_task_reads_only_its_own_member_and_notices_a_replaced_archive(monkeypatch):
+    class Metered(io.BytesIO):
+        def read(self, size=-1):
+            reads.append(len(content := super().read(size)))
+            return content
+
+    reads, members = [], [(f"member{number}", "x\n" * 50_000) for number in range(10)]
+    packed = archive(*members, compression=zipfile.ZIP_STORED)
+    monkeypatch.setattr(archives, "open_landed", lambda _: Metered(packed))
+    shares = list(archives._shares({"location": None}, 1000))
+    assert len(shares) == 10 and sum(reads) < 1000
+    assert list(archives._archive_chunks(shares[4], 1000))[-1]["size_bytes"] == 100_000 and sum(reads) < 102_000
+    packed = archive(*members[1:])
+    assert list(archives._archive_chunks(shares[4], 1000)) == [{"status": "failed"}]
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, archives.CHUNK_BYTES])
 def test_fields_are_matched_by_name_however_a_file_is_chunked(spark, chunk_bytes):
     packed = archive(

@@ -1,13 +1,19 @@
 """The command line, on real folders."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import archive, arrow_table, bar, report, tuples, write_tables
+from tests.builders import archive, arrow_table, bar, random_walk, report, tuples, write_tables
 from tickerloom.cli import main
 from tickerloom.jobs.filings import FilingsJob
 from tickerloom.jobs.indices import IndexJob
 from tickerloom.jobs.prices import PriceStore
+from tickerloom.jobs.volatility import FIVE_FEATURES, VolatilityStudy
+from tickerloom.plans import inputs
 from tickerloom.sources.outputs import Output
 
 
@@ -48,12 +54,33 @@ def test_the_price_job(spark, tmp_path):
     assert tuples(PriceStore(spark, str(tmp_path / "out")).read(), "close_price") == [(2.0,)]
 
 
+def test_a_new_process_scores_unseen_symbols_with_the_saved_model(spark, tmp_path):
+    def history(symbol, seed, first_day):
+        closes = enumerate(random_walk(seed, 300), start=first_day)
+        return [bar(symbol, number, close, volume=100 + number % 7) for number, close in closes]
+
+    past, later = tmp_path / "past", tmp_path / "later"
+    for folder, rows in ((past, history("OLD", 1, -300) + history("OTHER", 2, -300)), (later, history("NEW", 3, -5))):
+        folder.mkdir()
+        write_tables(folder, bars=rows)
+    main(["model", "train", "--tables", str(past), "--output", f"{tmp_path}/out", "--cutoff", "2024-01-01"])
+    command = ["model", "score", "--tables", str(later), "--output", f"{tmp_path}/out"]
+    subprocess.run([sys.executable, "-m", "tickerloom", *command], cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+    study = VolatilityStudy(spark, f"{tmp_path}/out", FIVE_FEATURES)
+    elsewhere = tuples(study.predictions.read(), "trade_date", "prob_rise")
+    assert tuples(study.quality.read(), "split_name") == [("deploy",)]
+    here = study.apply_market_model(inputs.closes(spark, str(later), keep=["volume"]))
+    assert elsewhere == tuples(here, "trade_date", "prob_rise")
+    assert len(elsewhere) == 295 and len({share for _, share in elsewhere}) > 2
+
+
 def test_queries_are_listed_and_their_results_stored(spark, tmp_path, capsys):
     main(["list"])
     assert "monthly_bars" in capsys.readouterr().out
     folders(tmp_path, bars=[bar("A", 0, 1.0), bar("A", 1, 2.0)])
     main(["query", "monthly_bars", "--tables", str(tmp_path), "--output", str(tmp_path / "out"), "--format", "csv"])
-    stored = spark.read.csv(Output(spark, f"{tmp_path}/out/result").current_snapshot(), header=True)
+    stored = spark.read.csv(f"{tmp_path}/out/result", header=True)
     assert tuples(stored, "close_price", "n_days") == [("2.0", "2")]
 
 

@@ -1,9 +1,12 @@
 """Matching lines to tickers, and the job around it. All filers and tax ids are made up."""
 
+import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import plain_filings
 from tests.builders import archive, frame, moment, tuples
 from tickerloom.jobs.filings import FilingsJob, export_csv
 from tickerloom.operators import filers, issuers
@@ -11,6 +14,7 @@ from tickerloom.operators.run_state import faulty_records, item_states, latest_r
 from tickerloom.sources.csv_files import read_data_sets
 from tickerloom.sources.ledger import Ledger, Run
 from tickerloom.sources.statements import as_statement_lines
+from tickerloom.sources.tables import read_table
 
 AS_OF = date(2024, 6, 17)
 
@@ -68,10 +72,10 @@ def test_a_split_resumes_and_a_full_one_drops_stale_outputs(spark, tmp_path):
         ("NADA3.SA", "unmatched", 0),
     ]
     assert tuples(job.tickers.read(), "ticker", "matched_by", "dt_refer") == DELIVERED
-    assert len(list(tmp_path.glob("tickers/*/*/code=ALFA3"))) == 1
+    assert len(list(tmp_path.rglob("code=ALFA3"))) == 1
 
     job.split(lines, frame(spark, "issuers", [("ALFA3.SA", "no longer")]), Run())
-    assert job.tickers.read().isEmpty()
+    assert job.tickers.read().isEmpty() and not list((tmp_path / "tickers").rglob("*.csv"))
     assert tuples(job.unmatched.read()) == [("DRE_con", "ALFA3.SA"), ("DVA_con", "ALFA3.SA")]
 
 
@@ -89,7 +93,7 @@ def test_a_restart_redoes_only_revised_and_failed_archives(spark, tmp_path):
         (2023, "sound"),
         (2024, "revised"),
     ]
-    assert len(list(tmp_path.glob("statements/*/*/kind=DRE_con/file_year=2020"))) == 1
+    assert len(list(tmp_path.rglob("kind=DRE_con/file_year=2020"))) == 1
     states = {
         row.item_key: (row.run_id, row.status) for row in item_states(latest_records(job.ledger.read())).collect()
     }
@@ -113,11 +117,17 @@ def test_a_restart_equals_a_fresh_run_after_a_kind_is_withdrawn(spark, tmp_path)
         states = tuples(item_states(latest_records(job.ledger.read())), "item_key", "status", "processed_rows")
         return lines, tuples(job.skipped_files.read(), "reason"), states
 
-    restarted, fresh = FilingsJob(spark, f"{tmp_path}/restarted"), FilingsJob(spark, f"{tmp_path}/fresh")
+    restarted, fresh = FilingsJob(spark, f"{tmp_path}/restarted", "filed"), FilingsJob(spark, f"{tmp_path}/fresh")
     consolidate(restarted, download("DRE_con", "DVA_con"))
+    assert spark.sql("SHOW PARTITIONS filed").count() == 3
+    settled_files = list(tmp_path.glob("restarted/**/file_year=2020/*.parquet"))
     lines, skipped, _ = outcome = consolidate(restarted, download("DRE_con"))
     assert outcome == consolidate(fresh, download("DRE_con"))
     assert lines == [("DRE_con", 2020), ("DRE_con", 2024)] and skipped == [("corrupt_archive",), ("malformed_member",)]
+    assert settled_files and list(tmp_path.glob("restarted/**/file_year=2020/*.parquet")) == settled_files
+    assert spark.sql("SHOW PARTITIONS filed").count() == 2
+    for current in (spark.table("filed"), spark.read.parquet(f"{tmp_path}/restarted/statements")):
+        assert tuples(current, "kind", "file_year") == lines
 
 
 def test_what_was_stored_just_before_a_stop_is_recorded_by_the_restart(spark, tmp_path, monkeypatch):
@@ -165,7 +175,35 @@ def test_refreshing_twice_changes_nothing_and_leaves_kept_years_alone(spark, tmp
         (2023, "stored"),
         (2024, "new"),
     ]
-    assert len(list(tmp_path.glob("statements/*/*/kind=DRE_con/file_year=2020"))) == 1
+    assert len(list(tmp_path.rglob("kind=DRE_con/file_year=2020"))) == 1
+
+
+def test_a_refresh_leaves_only_current_lines_at_each_tickers_path_also_after_a_stop(spark, tmp_path, monkeypatch):
+    def lines_at(code):
+        files = (tmp_path / "tickers" / f"code={code}" / "kind=DRE_con").glob("*.csv")
+        return sorted(row["ds_conta"] for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines()))
+
+    stored = [(2020, "11", "settled"), (2024, "11", "draft"), (2024, "22", "withdrawn")]
+    lines = frame(spark, "file_year int, cnpj_cia string, ds_conta string", stored).withColumn("kind", F.lit("DRE_con"))
+    job, mapped = FilingsJob(spark, str(tmp_path)), frame(spark, "issuers", [("ALFA3.SA", "11"), ("BETA3.SA", "22")])
+    download = frame(spark, "filing_archives", [yearly(2019, "added"), yearly(2020, "ignored"), yearly(2024, "revisão")])
+    job.adopt(lines, mapped, Run())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FilingsJob, "split", lambda *_: 1 / 0)
+        job.run_refresh(download, mapped, Run(), AS_OF)
+    assert (lines_at("ALFA3"), lines_at("BETA3")) == (["draft", "settled"], ["withdrawn"])
+
+    figures = job.run_refresh(download, mapped, Run(), AS_OF)
+    assert (lines_at("ALFA3"), lines_at("BETA3")) == (["added", "revisão", "settled"], [])
+    assert tuples(figures.drop("kind", "amount_sum")) == [("ALFA3.SA", 2, 3, "tax_id"), ("BETA3.SA", 1, 0, None)]
+    assert tuples(job.unmatched.read()) == [("DRE_con", "BETA3.SA")]
+
+
+def test_the_recurring_job_agrees_with_plain_matching(spark, data_dir, tmp_path):
+    job, mapped = FilingsJob(spark, str(tmp_path)), read_table(spark, data_dir, "issuers")
+    job.adopt(read_table(spark, data_dir, "filing_lines"), mapped, Run())
+    figures = job.run_refresh(read_table(spark, data_dir, "filing_archives"), mapped, Run(), AS_OF)
+    assert tuples(figures) == plain_filings.refreshed_ticker_figures(data_dir)
 
 
 def test_lines_without_a_tax_id_link_filers_too(spark):

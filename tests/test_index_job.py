@@ -1,13 +1,19 @@
 """Composition reports and the job that loads them. The reports, also the broken ones, are made up."""
 
 import json
+import random
 from decimal import Decimal
 
-from tests.builders import frame, moment, report, tuples
+import numpy as np
+import pandas as pd
+import pytest
+
+from tests.builders import frame, moment, prices, random_walk, report, tuples
 from tests.comparison import assert_same_rows, connect
 from tickerloom.functions.payloads import STANDARD_FIELDS
 from tickerloom.jobs.indices import IndexJob
 from tickerloom.operators import indices
+from tickerloom.operators.substrings import substring_join
 from tickerloom.plans.indices import index_load_audit
 from tickerloom.plans.indices_sql import HOLDINGS
 from tickerloom.sources import compositions
@@ -37,10 +43,61 @@ def test_reports_lose_title_header_and_footer_whatever_their_line_ends(spark):
 
 def test_list_order_decides_between_codes_in_a_name(spark):
     names = {"ABCD_1.csv": "ABC", "ABC_XY.csv": "XY", "abc.csv": None}
-    tagged = indices.tag_files(frame(spark, "file_name string", [(name,) for name in names]), ["XY", "ABC", "ABCD"])
+    index_list = frame(spark, "index_list", [("ABCD", 3), ("XY", 1), ("ABC", 2)])
+    tagged = indices.tag_files(frame(spark, "file_name string", [(name,) for name in names]), index_list)
     assert dict(tuples(tagged)) == names
 
 
+def test_fifty_thousand_codes_match_as_a_plain_search_does(spark, as_if_large):
+    chance = random.Random(0)
+
+    def word(length):
+        return "".join(chance.choices("ABCDEFGHIJKLMNOPabÇ0123456789", k=length))
+
+    codes = list(dict.fromkeys(word(chance.choice([3, *range(4, 9), *range(4, 9)])) for _ in range(55_000)))[:50_000]
+    files = {word(chance.randrange(9)) + chance.choice(["", chance.choice(codes)]): word(200) for _ in range(40)}
+    landed = frame(spark, "index_files", [(name, moment(0), text.encode("latin-1")) for name, text in files.items()])
+    index_list = frame(spark, "index_list", [(code, order) for order, code in enumerate(codes)])
+    tags = dict(tuples(indices.tag_files(landed, index_list), "file_name", "index_code"))
+    assert tags == {name: next((code for code in codes if code in name), None) for name in files}
+
+    lowered = [(name.encode().lower(), text.encode().lower()) for name, text in files.items()]
+    expected = {}
+    for code in codes:
+        sought = code.encode().lower()
+        by_name = [sought in name for name, text in lowered if sought in name or sought in text]
+        expected[code] = (len(by_name), by_name.count(False))
+    coverage = indices.landing_coverage(landed, index_list).toArrow().to_pylist()
+    assert {row["index_code"]: (row["n_files"], row["n_by_content"]) for row in coverage} == expected
+
+
+def test_a_substring_join_on_empty_and_null_values(spark):
+    texts = frame(spark, "name string, text string", [("word", "aéé"), ("empty", ""), ("null", None)])
+    codes = frame(spark, "code string", [("é",), ("",), (None,), ("aééa",)])
+    assert tuples(substring_join(texts, "text", codes, "code")) == [("empty", ""), ("word", ""), ("word", "é")]
+    assert substring_join(texts, "text", codes.limit(0), "code").isEmpty()
+
+
+def test_risk_is_attributed_by_the_weights_as_last_published(spark, tmp_path):
+    series = {"A.SA": random_walk(1, 30), "B.SA": [None] * 5 + random_walk(2, 25), "C.SA": random_walk(3, 30)}
+    series["A.SA"][10:13], series["FLAT.SA"], series["SHORT.SA"] = [None] * 3, [2.0] * 5, [1.0, 2.0]
+    weights = ["A;;;1;10,000;", "A;;;1;30,000;", "B;;;1;10,000;", "C;;;1;-;", "UNPRICED;;;1;50,000;"]
+    files = [("MIX_old", moment(0), report("C;;;1;100,000;")), ("MIX_new", moment(1), report(*weights))]
+    files += [(code, moment(0), report(f"{code};;;1;1,000;")) for code in ("FLAT", "SHORT")]
+    job, index_list = IndexJob(spark, str(tmp_path)), frame(spark, "index_list", [("MIX", 1), ("FLAT", 2), ("SHORT", 3)])
+    for landed in (files[:1], files):
+        job.run(frame(spark, "index_files", landed), index_list, Run())
+    flat, *mixed = sorted(job.risk_attribution(prices(spark, **series)).collect())
+
+    assert flat == ("FLAT", "FLAT.SA", 4, 1.0, 0.0, 0.0, None)
+    assert [row[1:4] for row in mixed] == [("A.SA", 24, 0.75), ("B.SA", 24, 0.25)]
+    returns = pd.DataFrame({name: series[name] for name in ("A.SA", "B.SA")}).ffill().pct_change(fill_method=None)
+    shares, covariance = np.array([0.75, 0.25]), returns.dropna().cov().to_numpy() * 252 * 100**2
+    volatility = np.sqrt(shares @ covariance @ shares)
+    assert [row.index_volatility_pct for row in mixed] == pytest.approx([volatility] * 2)
+    assert [row.contribution_pct for row in mixed] == pytest.approx(shares * (covariance @ shares) / volatility)
+
+
 def test_a_restart_redoes_only_what_changed(spark, tmp_path):
     index_list = frame(
         spark, "index_list", [(code, order) for order, code in enumerate(["KEEP", "NEWER", "EDIT", "NONE"])]
@@ -68,7 +125,9 @@ def test_a_restart_redoes_only_what_changed(spark, tmp_path):
         ("KEEP", "KEPT3"),
         ("NEWER", "AÇÃO3"),
     ]
-    assert len(list(tmp_path.glob("indices/*/*/index_code=KEEP"))) == 1
+    plainly_read = spark.read.csv(f"{tmp_path}/indices", header=True)
+    assert tuples(plainly_read, "index_code", "code") == tuples(job.holdings(), "index_code", "code")
+    assert len(list(tmp_path.rglob("index_code=KEEP"))) == 1
     assert tuples(job.skipped_lines.read()) == [("KEEP_2.csv", 5, "A;B;C;D;E;F;G")]
     assert tuples(job.coverage.read().where("NOT is_found"), "index_code", "n_found", "n_expected") == [("NONE", 3, 4)]
     assert tuples(job.audit_trail().where("run_id = 'second'"), "item_key", "status", "processed_rows") == [
@@ -78,7 +137,7 @@ def test_a_restart_redoes_only_what_changed(spark, tmp_path):
     ]
     assert all(set(STANDARD_FIELDS) <= set(json.loads(payload)) for (payload,) in tuples(job.ledger.read(), "payload"))
 
-    (newest,) = tmp_path.glob("indices/snapshot=1/update=1/index_code=NEWER/*.csv")
+    (newest,) = tmp_path.glob("indices/index_code=NEWER/*.csv")
     header, line = newest.read_text(encoding="utf-8").splitlines()
     assert header.endswith("code,asset_name,share_type,quantity,weight_pct") and line.endswith("AÇÃO3,,,,")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import column, day, frame, prices, random_walk, tuples
 from tests.comparison import connect
-from tickerloom.jobs.volatility import FIVE_FEATURES, ONE_FEATURE, VolatilityStudy
+from tickerloom.jobs.volatility import FIVE_FEATURES, ONE_FEATURE, MarketModel, VolatilityStudy
 from tickerloom.operators import evaluation, features, forecasts, trees
 from tickerloom.plans import volatility
 from tickerloom.plans.volatility_sql import (
@@ -205,6 +205,40 @@ def test_deployment_shares_no_window_with_the_training_period(spark, data_dir, t
     assert latest.groupby("symbol").size().max() == 30 and set(latest.status) == {"pending", "hit", "miss"}
 
 
+def test_the_saved_model_scores_its_training_rows_and_every_later_bar(spark, data_dir, tmp_path):
+    def of_bars(condition, sql):
+        connection = connect(data_dir)
+        connection.sql(f"CREATE TABLE part AS FROM bars WHERE {condition}; CREATE OR REPLACE VIEW bars AS FROM part")
+        return connection.sql(f"FROM ({sql}) JOIN ({VOLATILITY_FEATURES}) USING (symbol, trade_date) ORDER BY 1, 2").df()
+
+    scored = volatility.volatility_saved_model_scores(spark, data_dir, output_dir=str(tmp_path)).toPandas()
+    train, deploy = (scored[scored.split_name == name].sort_values(KEY) for name in ("train", "deploy"))
+    earlier = of_bars("trade_date < '2023-12-31'", TEMPORAL_SPLIT).query("split_name == 'train'").dropna()
+    later = of_bars("trade_date >= '2023-12-31'", VOLATILITY_TARGET)
+    assert train[["symbol", "label"]].values.tolist() == earlier[["symbol", "label"]].values.tolist()
+    np.testing.assert_array_equal(deploy.label, later.label.astype(float))
+    assert deploy.prob_rise.notna().tolist() == later[["f3", "f4", "f5"]].notna().all(axis=1).tolist()
+    assert_leaves_hold_training_shares(scored, [])
+    assert set(deploy.prob_rise.dropna()) <= set(train.prob_rise)
+
+    study, assessed = VolatilityStudy(spark, str(tmp_path), FIVE_FEATURES), deploy.dropna()
+    accuracy = study.quality.read().where("split_name = 'deploy'").first().accuracy
+    assert accuracy == pytest.approx((assessed.label == assessed.prediction).mean())
+    saved = MarketModel.load(study.market_model)
+    assert (saved.tree.features, saved.cutoff) == (FIVE_FEATURES.names, date(2023, 12, 31))
+
+
+def test_a_model_saved_without_training_rows_predicts_nothing_and_other_features_are_refused(spark, tmp_path):
+    later = prices(spark, A=random_walk(1, 90)).withColumn("volume", F.lit(100))
+    study = VolatilityStudy(spark, str(tmp_path), FIVE_FEATURES)
+    with pytest.raises(FileNotFoundError):
+        study.apply_market_model(later)
+    study.train_market_model(later, cutoff=day(0))
+    assert column(study.apply_market_model(later), "prediction") == [None] * 90
+    with pytest.raises(ValueError, match="features"):
+        VolatilityStudy(spark, str(tmp_path), ONE_FEATURE).apply_market_model(later)
+
+
 def test_the_outlook_pairs_the_last_predictions_with_business_days(spark, data_dir):
     outlook = volatility.volatility_five_feature_deploy(spark, data_dir).toPandas().sort_values(KEY)
     holidays = [row[0] for row in connect(data_dir).sql("SELECT holiday_date FROM market_holidays").fetchall()]

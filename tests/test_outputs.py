@@ -1,6 +1,7 @@
 """Stored outputs, CSV data sets and landing folders."""
 
 import os
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, moment, tuples
 from tickerloom.sources import csv_files
+from tickerloom.sources.folders import Folder
 from tickerloom.sources.landed import list_landed, read_landed, with_content
 from tickerloom.sources.outputs import KeyedTable, Output
 
@@ -33,43 +35,74 @@ AWKWARD = [
 ]
 
 
+def plainly_read(output, path=None):
+    """The rows that a reader finds who knows only the path and the format."""
+    return tuples(output.spark.read.load(path or output.path, output.file_format, PAIRS, header=True), "part", "value")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_partitions_are_replaced_one_by_one_or_all_together(spark, tmp_path, file_format):
-    output = Output(spark, str(tmp_path), PAIRS, ["part"], file_format)
-    output.replace(frame(spark, PAIRS, [("007", 1), ("a/b: 50%", 2), ("c", 3)]))
+    output = Output(spark, f"{tmp_path}/pairs", PAIRS, ["part"], file_format)
+    output.replace(frame(spark, PAIRS, [("007", 1), ("a/b: 50%+é", 2), ("c", 3)]))
     output.replace_partitions(frame(spark, PAIRS, [("c", 4), ("c", 4), ("d", 5)]))
     output.replace_partitions(frame(spark, PAIRS, []))
-    assert tuples(output.read()) == [("007", 1), ("a/b: 50%", 2), ("c", 4), ("c", 4), ("d", 5)]
-    assert tuples(output.partitions()) == [("007", 0), ("a/b: 50%", 0), ("c", 1), ("d", 1)]
+    current = [("007", 1), ("a/b: 50%+é", 2), ("c", 4), ("c", 4), ("d", 5)]
+    assert plainly_read(output) == tuples(output.read()) == tuples(output.as_table(f"pairs_{file_format}")) == current
+    assert tuples(output.partitions()) == [("007",), ("a/b: 50%+é",), ("c",), ("d",)]
 
+    output.replace_partitions(frame(spark, PAIRS, [("d", 6)]), within=F.col("part") > "a")
+    assert plainly_read(output) == tuples(output.as_table(f"pairs_{file_format}")) == [("007", 1), ("d", 6)]
     output.replace(frame(spark, PAIRS, []))
-    assert tuples(output.read()) == tuples(output.partitions()) == []
-    assert output.current_snapshot() == f"{tmp_path}/snapshot=2"
+    assert plainly_read(output) == tuples(output.read()) == tuples(output.partitions()) == []
+    earlier = [plainly_read(output, folder) for folder in output.history()]
+    assert earlier == [[("c", 3)], current[1:], [("007", 1), ("d", 6)]]
 
 
 def test_a_stopped_write_leaves_the_earlier_content_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Output(spark, str(tmp_path)).read()
-    output = Output(spark, str(tmp_path), PAIRS, ["part"])
+        Output(spark, f"{tmp_path}/pairs").read()
+    output = Output(spark, f"{tmp_path}/pairs", PAIRS, ["part"])
     assert tuples(output.read()) == []
     output.replace(frame(spark, PAIRS, [("a", 1)]))
-    for unfinished in ("snapshot=1/update=1", "snapshot=2/update=0"):
-        frame(spark, "value int", [(99,)]).write.parquet(f"{tmp_path}/{unfinished}/part=a")
-    assert tuples(output.read()) == [("a", 1)]
+    with pytest.raises(OSError, match="stopped"), output.replacement() as draft:
+        frame(spark, PAIRS, [("a", 99)]).write.partitionBy("part").parquet(draft.path)
+        raise OSError("stopped")
+    assert plainly_read(output) == [("a", 1)]
     output.replace_partitions(frame(spark, PAIRS, [("b", 2)]))
-    assert tuples(output.read()) == [("a", 1), ("b", 2)]
+    assert plainly_read(output) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize(("is_whole", "n_moves"), [(True, 0), (True, 1), (True, 2), (False, 1), (False, 3), (False, 4)])
+def test_a_publication_that_was_stopped_after_any_move_is_finished(spark, tmp_path, monkeypatch, is_whole, n_moves):
+    output, new = Output(spark, f"{tmp_path}/pairs", PAIRS, ["part"]), frame(spark, PAIRS, [("a", 2), ("c", 2)])
+    output.replace(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
+    publish = output.replace if is_whole else partial(output.replace_partitions, within=F.lit(True))
+    moves_left = [Folder.move_to] * n_moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Folder, "move_to", lambda *ends: moves_left.pop()(*ends))
+        publish(new)
+    output.settle()
+    assert plainly_read(output) == [("a", 2), ("c", 2)]
+    assert [plainly_read(output, folder) for folder in output.history()] == [[("a", 1), ("b", 1)]]
+
+
+def test_a_folder_with_other_files_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).replace(frame(spark, PAIRS, [("a", 1)]))
+    assert os.listdir(tmp_path) == ["notes.txt"]
 
 
 def test_a_keyed_table_takes_new_and_newer_rows_only(spark, tmp_path):
     schema = "key string, revision int, value int"
-    table = KeyedTable(Output(spark, str(tmp_path), schema), ["key"], F.col("revision"))
+    table = KeyedTable(Output(spark, f"{tmp_path}/table", schema), ["key"], F.col("revision"))
     table.merge(frame(spark, schema, [("quiet", 1, 1), ("revised", 1, 1), ("ahead", 5, 1)]))
     table.merge(frame(spark, schema, [("revised", 2, 2), ("revised", 3, None), ("ahead", 4, 2), ("new", 1, 2)] * 2))
     current = [("ahead", 5, 1), ("new", 1, 2), ("quiet", 1, 1), ("revised", 3, None)]
     assert tuples(table.read()) == current
     assert tuples(table.read(among=frame(spark, "key string", [("ahead",)]))) == current[:1]
     table.compact()
-    assert tuples(spark.read.parquet(table.output.current_snapshot()).drop("update")) == current
+    assert tuples(spark.read.parquet(table.output.path)) == current
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
@@ -78,14 +111,14 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path_factory, generat
     path, values = str(tmp_path_factory.mktemp("csv") / "sets"), [*AWKWARD, *generated, "", None]
     rows = [("set 1+1%", first, second) for first, second in zip(values, reversed(values))] + [("nulls", None, None)]
     export = Output(spark, path, partition_by=["stem"], file_format="csv")
-    folder = export.replace(csv_files.for_other_tools(frame(spark, "stem string, a string, b string", rows)))
+    export.replace(csv_files.for_other_tools(frame(spark, "stem string, a string, b string", rows)))
     expected = frame(spark, "stem string, a string, b string", [[value or None for value in row] for row in rows])
-    assert tuples(csv_files.read_data_sets(spark, folder, "a string, b string")) == tuples(expected)
+    assert tuples(csv_files.read_data_sets(spark, path, "a string, b string")) == tuples(expected)
 
 
 def test_a_csv_output_keeps_every_value_and_tells_empty_text_from_null(spark, tmp_path):
     values = frame(spark, "a string, b string", [(value, value) for value in [*AWKWARD, "", None]])
-    output = Output(spark, str(tmp_path), "a string, b string", file_format="csv")
+    output = Output(spark, f"{tmp_path}/values", "a string, b string", file_format="csv")
     output.replace(values)
     assert tuples(output.read()) == tuples(values)
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import bar, day, frame, tuples
 from tickerloom.jobs.prices import PriceStore, with_merge_outcome
-from tickerloom.operators import bars
+from tickerloom.operators import bars, risk
 
 
 def test_the_highest_load_wins_whole_even_with_nulls(spark):
@@ -72,3 +72,25 @@ def test_the_store_merges_in_any_order_and_writes_only_the_bars_of_the_batch(spa
     store.merge(frame(spark, "bars", [bar("A", 3, 13.0)]))
     (added,) = set(tmp_path.rglob("*.parquet")) ^ files
     assert added.parent.name == "trade_year=2024" and pq.read_metadata(added).num_rows == 1
+
+
+def test_a_scan_opens_only_its_symbols_buckets_and_the_risk_report_needs_no_shuffle(spark, tmp_path):
+    symbols = [*(f"S{number}.SA" for number in range(12)), "MiXed.SA"]
+    landed = [bar(symbol, number, 1.0 + number % 5) for symbol in symbols for number in range(-40, 40)]
+    PriceStore(spark, str(tmp_path), buckets=5).merge(frame(spark, "bars", landed))
+    store = PriceStore(spark, str(tmp_path))
+    store.merge(frame(spark, "bars", [bar("S1.SA", 1, 9.0, load=2)]))
+    store.table.compact()
+    store.merge(frame(spark, "bars", [bar("S1.SA", 2, 8.0, load=2)]))
+
+    report = risk.risk_summary(risk.settled_indicators(bars.price_series(store.scan())))
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert tuples(report, "symbol", "n_days") == [(symbol, 17) for symbol in sorted(symbols)]
+    assert store.scan(["mixed.sa"], end=day(5), look_back="max").count() == 45
+
+    # Every file that the scan should pass over is ruined on purpose.
+    for file in (tmp_path / "bars").rglob("*.parquet"):
+        if file.parent.name != "trade_year=2024" or "S1.SA" not in pq.ParquetFile(file).read()["symbol"].to_pylist():
+            file.write_bytes(b"ruined")
+    chosen = store.scan(["s1.sa"], end=day(3), look_back="3d")
+    assert tuples(chosen, "trade_date", "close_price") == [(day(0), 1.0), (day(1), 9.0), (day(2), 8.0)]

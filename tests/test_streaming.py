@@ -1,18 +1,27 @@
 """Streams that restart after every delivery, and once in the middle of a batch."""
 
+import os
+import re
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, bar, day, frame, moment, report, tuples
+from tests.builders import arrow_table, bar, day, frame, moment, random_walk, report, tuples
+from tickerloom.jobs.indices import IndexJob
 from tickerloom.runtime import shared_folder
+from tickerloom.sources.landed import list_landed
+from tickerloom.sources.landed_stream import ListingReader, stream_landed
+from tickerloom.sources.ledger import Run
 from tickerloom.sources.tables import stream_table
+from tickerloom.streaming import base
 from tickerloom.streaming.filings import TickerTotalsStream
 from tickerloom.streaming.indices import CompositionStream
-from tickerloom.streaming.prices import MonthlyBarStream, RiskMonitor
+from tickerloom.streaming.prices import MonthlyBarStream
+from tickerloom.streaming.risk import RiskMonitor
 from tickerloom.streaming.run_state import RunStateStream
 
 
@@ -79,6 +88,73 @@ def test_batches_renew_only_their_own_symbols_and_leave_no_scratch_data_or_longe
     assert footprint() == before
 
 
+def test_a_days_batch_reads_no_closes_of_earlier_years(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 2)
+    job, closes = RiskMonitor(spark, str(tmp_path / "job")), np.array(random_walk(1, 901))
+    deliver(job, "bars", [bar("A", number - 800, close) for number, close in enumerate(closes[:-1])])
+    deliver(job, "bars", [bar("A", 100, closes[-1])], stop_once=True)
+    returns = closes[1:] / closes[:-1] - 1
+    expected = (901, closes.max(), 100 * returns[-1], 100 * np.sqrt(252) * returns[-21:].std(ddof=1))
+    assert tuples(job.read(), "n_days", "peak_price", "return_pct", "volatility_pct") == [pytest.approx(expected)]
+    assert tuples(job.months.output.read().where("batch_no = 1"), "month_start") == [(day(91),)]
+    recent = job.recent_closes(frame(spark, "symbol string", [("A",)]))
+    assert tuples(recent, "month_start") == [(day(60),), (day(91),)]
+    assert re.search(r"PartitionFilters: .*trade_year#\d+ >= 2024", recent._jdf.queryExecution().executedPlan().toString())
+
+
+def land(folder, name, content, seconds):
+    (folder / name).write_bytes(content)
+    os.utime(folder / name, (moment(0).timestamp() + seconds,) * 2)
+
+
+def test_a_followed_folder_gives_the_rows_and_records_of_the_batch_job(spark, tmp_path):
+    inbox, index_list = tmp_path / "inbox", frame(spark, "index_list", [("X", 1), ("EDIT", 2), ("BROKEN", 3)])
+    inbox.mkdir()
+    stream = CompositionStream(spark, f"{tmp_path}/stream", index_list)
+    deliveries = [
+        {"_X.csv": report("XXXX3", "A;B;C;D;E;F;G"), "EDIT.csv": report("DRAFT3"), "BROKEN_1": report("BACK3")},
+        {".X empty": b"", "BROKEN_2": report("LOST3", "A;B;C;D;E;F;G")},
+        {"EDIT.csv": report("FINAL3"), "BROKEN_2": b"<html>Try again later</html>"},
+    ]
+    for number, files in enumerate(deliveries):
+        for name, content in files.items():
+            land(inbox, name, content, number / 4)
+        if number:
+            stream.catch_up(stream_landed(spark, str(inbox), f"{tmp_path}/listings", files_per_batch=3))
+
+    def outcome(job):
+        records = job.audit_trail().drop("run_id", "written_at")
+        return tuples(spark.read.csv(job.output.path, header=True)), tuples(job.skipped_lines.read()), tuples(records)
+
+    batch = IndexJob(spark, f"{tmp_path}/batch")
+    batch.run(list_landed(spark, str(inbox)), index_list, Run())
+    assert outcome(stream.job) == outcome(batch)
+    assert tuples(stream.read(), "code") == [("BACK3",), ("FINAL3",), ("XXXX3",)]
+    assert stream.job.ledger.read().count() == sum(map(len, deliveries))
+
+
+def test_a_listing_keeps_its_rows_across_restarts_whatever_happens_to_the_folder(tmp_path):
+    def restarted():
+        places = {"folder": str(inbox), "journal": f"{tmp_path}/listings"}
+        return ListingReader({**places, "store": "file:/", "journal_store": "file:/", "files_per_batch": "2"})
+
+    def rows(reader, start, end):
+        batches = [batch for part in reader.partitions({"listing": start}, end) for batch in reader.read(part)]
+        return [(Path(row["path"]).name, row["size"]) for batch in batches for row in batch.to_pylist()]
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert restarted().latestOffset() == restarted().initialOffset()
+    for seconds, name in enumerate("cba"):
+        land(inbox, name, b"1", seconds)
+    first = restarted().latestOffset()
+    land(inbox, "c", b"22", 0)
+    reader = restarted()
+    second = reader.latestOffset()
+    assert (rows(reader, 0, first), rows(reader, 1, second)) == ([("c", 1), ("b", 1)], [("c", 2), ("a", 1)])
+    assert reader.latestOffset() == restarted().latestOffset() == second
+
+
 def test_an_older_report_that_arrives_late_replaces_nothing(spark, tmp_path, deliver):
     job = CompositionStream(spark, str(tmp_path / "job"), frame(spark, "index_list", [("ONE", 1), ("TWO", 2)]))
     deliver(

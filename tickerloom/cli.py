@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from tickerloom.jobs.filings import FilingsJob
 from tickerloom.jobs.indices import IndexJob
 from tickerloom.jobs.prices import PriceStore
+from tickerloom.jobs.volatility import FIVE_FEATURES, VolatilityStudy
+from tickerloom.plans import inputs
 from tickerloom.plans.catalog import named_queries, query_arguments, query_settings
 from tickerloom.runtime import build_session, scratch_scope
-from tickerloom.sources.landed import list_landed, stream_landed
+from tickerloom.sources.landed import list_landed
+from tickerloom.sources.landed_stream import stream_landed
 from tickerloom.sources.ledger import Run
 from tickerloom.sources.outputs import Output
 from tickerloom.sources.tables import read_table, stream_table
 from tickerloom.streaming.filings import TickerTotalsStream
 from tickerloom.streaming.indices import CompositionStream
-from tickerloom.streaming.prices import MonthlyBarStream, PriceStream, RiskMonitor
+from tickerloom.streaming.prices import MonthlyBarStream, PriceStream
+from tickerloom.streaming.risk import RiskMonitor
 from tickerloom.streaming.run_state import RunStateStream
 
 log = logging.getLogger(__name__)
@@ -55,11 +59,24 @@ def _run_indices(spark: SparkSession, options: argparse.Namespace, run: Run) ->
 
 def _run_filings(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
     archives, issuers = list_landed(spark, options.landing, "*.zip"), read_table(spark, options.tables, "issuers")
-    FilingsJob(spark, options.output).run(archives, issuers, run, options.as_of, options.keep_existing)
+    job = FilingsJob(spark, options.output, options.table)
+    if options.refresh:
+        job.run_refresh(archives, issuers, run, options.as_of)
+    else:
+        job.run(archives, issuers, run, options.as_of, options.keep_existing)
+
+
+def _run_model(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
+    study = VolatilityStudy(spark, options.output, FIVE_FEATURES, options.gap)
+    prices = inputs.closes(spark, options.tables, keep=["volume"])
+    if options.step == "train":
+        study.train_market_model(prices, options.cutoff)
+    else:
+        study.apply_market_model(prices)
 
 
 def _run_prices(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
-    store = PriceStore(spark, options.output)
+    store = PriceStore(spark, options.output, options.buckets)
     store.merge(spark.read.parquet(options.landing))
     if options.compact:
         store.table.compact()
@@ -68,8 +85,8 @@ def _run_prices(spark: SparkSession, options: argparse.Namespace, run: Run) -> N
 def _run_stream(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
     root, landing, batch = options.output, options.landing, options.files_per_batch
     if options.name == "indices":
-        job = CompositionStream(spark, root, read_table(spark, options.tables, "index_list"))
-        stream = stream_landed(spark, landing, batch)
+        job = CompositionStream(spark, root, read_table(spark, options.tables, "index_list"), run)
+        stream = stream_landed(spark, landing, f"{root}/listings", batch).where(F.col("folder") == "")
     elif options.name == "filings":
         job = TickerTotalsStream(spark, root, read_table(spark, options.tables, "issuers"))
         stream = stream_table(spark, landing, "filing_lines", batch, options.state_partitions)
@@ -78,8 +95,11 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace, run: Run) -> N
         stream = stream_table(spark, landing, "run_records", batch)
     else:
         job = _BAR_STREAMS[options.name](spark, root)
-        stream = stream_table(spark, landing, "bars", batch)
-    job.start(stream, options.every).awaitTermination()
+        stream = stream_table(spark, landing, "bars", batch, options.state_partitions)
+    if options.every:
+        job.start(stream, options.every).awaitTermination()
+    else:
+        job.catch_up(stream)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
@@ -94,8 +114,9 @@ def _run_query(spark: SparkSession, options: argparse.Namespace, run: Run) -> No
     chosen = dict(setting.partition("=")[::2] for setting in options.settings)
     result = query(spark, options.tables, **query_arguments(query, settings | chosen))
     if options.output:
-        folder = Output(spark, f"{options.output}/result", file_format=options.format).replace(result)
-        log.info("The result is in %s", folder)
+        stored = Output(spark, f"{options.output}/result", file_format=options.format)
+        stored.replace(result)
+        log.info("The result is in %s", stored.path)
     else:
         result.show(truncate=False)
 
@@ -110,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--env", default="dev", help="environment named in run records (default: dev)")
         added.add_argument("--run-id", help="identifier named in run records (default: a new one)")
         added.add_argument("--tables", default=".", help="folder of the input tables (default: the current one)")
-        added.add_argument("--output", required=landing is not None, help="folder for the outputs")
+        added.add_argument("--output", required=name != "query", help="folder for the outputs")
         if landing:
             added.add_argument("--landing", required=True, help=f"folder in which {landing} land")
         return added
@@ -119,16 +140,25 @@ def _parser() -> argparse.ArgumentParser:
 
     filings = command("filings", _run_filings, "unpack statement archives and deliver them by ticker", "ZIP archives")
     filings.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="decides the revised years")
-    filings.add_argument("--keep-existing", action="store_true", help="write only the missing ticker outputs")
+    filings.add_argument("--table", help="name under which Spark's catalog is to know the statements")
+    mode = filings.add_mutually_exclusive_group()
+    mode.add_argument("--keep-existing", action="store_true", help="write only the missing ticker outputs")
+    mode.add_argument("--refresh", action="store_true", help="replace only the revised years, and add absent ones")
 
     prices = command("prices", _run_prices, "merge downloaded bars into the price store", "Parquet files of bars")
-    prices.add_argument("--compact", action="store_true", help="then start a snapshot without the superseded bars")
+    prices.add_argument("--compact", action="store_true", help="then set the superseded bars aside")
+    prices.add_argument("--buckets", type=int, help="of a new store (default: the number of cores)")
+
+    model = command("model", _run_model, "train and save the market's volatility tree, or score later bars with it")
+    model.add_argument("step", choices=["train", "score"])
+    model.add_argument("--cutoff", type=date.fromisoformat, default=date.today(), help="train on the bars before it")
+    model.add_argument("--gap", type=int, default=0, help="last bars of each training half to leave out")
 
     stream = command("stream", _run_stream, "keep a table current as files arrive", "the stream's files")
     stream.add_argument("name", choices=[*_BAR_STREAMS, "indices", "filings", "run-state"])
     stream.add_argument("--every", help="batch interval, such as '1 minute' (default: stop once caught up)")
     stream.add_argument("--files-per-batch", type=int, help="most files to take into one batch")
-    stream.add_argument("--state-partitions", type=int, help="of the filings stream, fixed when it first starts")
+    stream.add_argument("--state-partitions", type=int, help="of the filings or risk stream, fixed at its first start")
 
     query = command("query", _run_query, "show a named query's first rows, or store its result")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

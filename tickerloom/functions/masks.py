@@ -43,6 +43,16 @@ def bit(slot: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), slot)
 
 
+def span(first: Column, end: Column) -> Column:
+    """The mask of the slots from ``first`` up to but excluding ``end``. Both may lie outside the block."""
+
+    def onwards(slot: Column) -> Column:
+        shifted = F.call_function("shiftleft", F.lit(-1).cast("bigint"), F.greatest(slot, F.lit(0)))
+        return F.when(slot < SLOTS, shifted).otherwise(0)
+
+    return onwards(first).bitwiseAND(F.bitwise_not(onwards(end)))
+
+
 def holds(mask: str, slot: Column) -> Column:
     """Whether a mask holds a slot."""
     return F.getbit(mask, slot) == 1

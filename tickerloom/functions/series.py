@@ -117,3 +117,4 @@ DAILY = Series()
 MONTHLY = Series(order="month_start")
 UNIVERSE_DAILY = Series(("universe", "symbol"))
 UNIVERSE_MONTHLY = Series(("universe", "symbol"), "month_start")
+INDEX_DAILY = Series(("index_code", "symbol"))

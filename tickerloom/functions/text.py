@@ -62,8 +62,8 @@ def amount_total(amount: Column) -> Column:
 
 
 def comma_decimal(text: Column, precision: int, scale: int) -> Column:
-    """A number with a decimal comma, such as ``12,345``."""
-    readable = _if_whole_match(text, "[+-]?[0-9]+(,[0-9]+)?")
+    """A number with a decimal comma, such as ``12,345``, if it fits the precision and scale without rounding."""
+    readable = _if_whole_match(text, f"-?[0-9]{{1,{precision - scale}}}(,[0-9]{{1,{scale}}})?")
     return F.translate(readable, ",", ".").try_cast(f"decimal({precision},{scale})")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.payloads import text_field, whole_number_field
+from tickerloom.functions.series import INDEX_DAILY
 from tickerloom.operators import indices
+from tickerloom.operators.attribution import risk_attribution
 from tickerloom.operators.restarts import index_output_name, pending_reports
 from tickerloom.runtime import materialize
 from tickerloom.sources import compositions
@@ -27,42 +29,51 @@ _SKIPPED_SCHEMA = "file_name string, line_no int, line string"
 _STEP = ("processed", "transform_1")
 _SOURCE = ["index_code", "file_name", "modified_at"]
 
+# The job's own records give a report's time exactly, so even one that is replaced at once counts as changed.
+_HALF_A_MICROSECOND = 5e-7
+
 
 class IndexJob:
     """The outputs of the index job under one folder, and the steps that fill them.
 
     The reports come as a table with their bytes, or as a listing of which only some are opened.
-    Frames with one row per index are bounded by ``max_indices`` and may be broadcast.
+    An index's current holdings, and nothing else, are in ``indices/index_code=CODE``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_indices: int = indices.MAX_INDICES):
-        self.max_indices = max_indices
+    def __init__(self, spark: SparkSession, root: str):
         self.output = Output(spark, f"{root}/indices", COMPOSITION_SCHEMA, ["index_code"], "csv")
         self.skipped_lines = Output(spark, f"{root}/reports/skipped_index_lines", _SKIPPED_SCHEMA)
         self.coverage = Output(spark, f"{root}/reports/index_coverage")
         self.ledger = Ledger(spark, f"{root}/ledger", job="indices", source="exchange")
 
-    def run(self, files: DataFrame, index_list: DataFrame, run: Run) -> DataFrame:
+    def run(self, files: DataFrame, index_list: DataFrame, run: Run, only: DataFrame | None = None) -> DataFrame:
         """Bring every index's output up to its newest report with a holding, and return the ``sources``.
 
-        Reports that the ledger shows as done are not examined again, and an index whose source
-        is unchanged is not rewritten. Records follow the outputs, so a stopped run loses nothing.
+        Reports that the ledger shows as done are not examined again, nor any whose ``file_name`` is
+        missing from ``only``. An index whose source is unchanged is not rewritten. Records follow
+        the outputs, so a stopped run loses nothing.
         """
-        tagged = self._tag(files, index_list)
+        self.output.settle()
+        self.skipped_lines.settle()
+        tagged = indices.tag_files(files.select("file_name", "modified_at"), index_list)
         stored = materialize(self.sources()) if self.output.exists() else self.sources()
-        plan = materialize(pending_reports(tagged, self.ledger.read(), stored))
-        inspected = materialize(_inspect(tagged.join(plan.where("is_pending"), "file_name", "left_semi")))
+        plan = materialize(pending_reports(tagged, self.ledger.read(), stored, _HALF_A_MICROSECOND))
+        pending = plan.where("is_pending")
+        if only is not None:
+            pending = pending.join(only, "file_name", "left_semi")
+        inspected = materialize(_inspect(_with_index(files, pending)))
 
         done = plan.where(~F.col("is_pending")).select(*_SOURCE, "is_pending")
         sound = inspected.where(F.col("n_holdings") > 0).select(*_SOURCE, F.lit(True).alias("is_pending"))
         changed = (
             indices.newest_files(done.unionByName(sound))
-            .join(F.broadcast(stored.select("file_name", F.lit(True).alias("is_stored"))), "file_name", "left")
+            .join(stored.select("file_name", F.lit(True).alias("is_stored")), "file_name", "left")
             .where(F.col("is_pending") | F.isnull("is_stored"))
         )
-        self.publish(with_content(tagged.join(F.broadcast(changed.select("file_name")), "file_name", "left_semi")))
+        self.output.replace_partitions(compositions.holdings(with_content(_with_index(files, changed))))
 
-        still_skipped = self.skipped_lines.read().join(done, "file_name", "left_semi")
+        unopened = plan.join(inspected, "file_name", "left_anti")
+        still_skipped = self.skipped_lines.read().join(unopened, "file_name", "left_semi")
         self.skipped_lines.replace(inspected.select("file_name", F.inline("skipped_lines")).union(still_skipped))
         self._record(inspected, run)
         sources = materialize(self.sources())
@@ -71,7 +82,7 @@ class IndexJob:
 
     def audit(self, files: DataFrame, index_list: DataFrame, run: Run) -> None:
         """Record the outcome and row count of every report, without touching the outputs."""
-        self._record(_inspect(self._tag(files, index_list)), run)
+        self._record(_inspect(indices.tag_files(files, index_list).dropna(subset="index_code")), run)
 
     def read_all(self, files: DataFrame) -> DataFrame:
         """The holdings of every report, current or not. The lines skipped go to ``skipped_lines``."""
@@ -79,14 +90,15 @@ class IndexJob:
         self.skipped_lines.replace(files.select("file_name", F.inline(compositions.skipped_lines())))
         return compositions.holdings(files)
 
-    def publish(self, sources: DataFrame) -> None:
-        """Replace the output of each index in ``sources`` by the holdings of its one file there."""
-        self.output.replace_partitions(compositions.holdings(sources).select(*_SOURCE, *compositions.HOLDING_COLUMNS))
-
     def holdings(self) -> DataFrame:
         """The stored holdings of all indices."""
         return self.output.read().drop("modified_at")
 
+    def risk_attribution(self, prices: DataFrame) -> DataFrame:
+        """Split every index's volatility among its constituents, by the members and weights as published."""
+        shares = risk_attribution(prices, indices.members_of(self.holdings()), INDEX_DAILY)
+        return shares.withColumnRenamed("group_volatility_pct", "index_volatility_pct")
+
     def sources(self) -> DataFrame:
         """Per stored index: the file that its output came from, and the output's ``n_rows``."""
         return self.output.read().groupBy(*_SOURCE).agg(F.count("*").alias("n_rows"))
@@ -108,9 +120,6 @@ class IndexJob:
             text_field(fields, "host").alias("host"),
         )
 
-    def _tag(self, files: DataFrame, index_list: DataFrame) -> DataFrame:
-        return indices.tag_files(files, indices.index_codes(index_list, self.max_indices)).dropna(subset="index_code")
-
     def _record(self, inspected: DataFrame, run: Run) -> None:
         failed, size = F.col("n_holdings") == 0, F.col("size_bytes")
         self.ledger.record(
@@ -130,9 +139,9 @@ class IndexJob:
 
     def _check_coverage(self, index_list: DataFrame, sources: DataFrame) -> None:
         self.coverage.replace(indices.output_coverage(index_list, sources))
-        missing = sorted(row["index_code"] for row in self.coverage.read().where(~F.col("is_found")).collect())
-        if missing:
-            log.warning("No output for %d expected indices: %s", len(missing), ", ".join(missing))
+        if missing := self.coverage.read().where(~F.col("is_found")).first():
+            n_missing = missing["n_expected"] - missing["n_found"]
+            log.warning("No output for %d expected indices, which %s lists", n_missing, self.coverage.path)
 
 
 def source_changes(index_list: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -148,6 +157,11 @@ def source_changes(index_list: DataFrame, before: DataFrame, after: DataFrame) -
     )
 
 
+def _with_index(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen files, with the index that each belongs to."""
+    return files.join(chosen.select("file_name", "index_code"), "file_name")
+
+
 def _inspect(tagged: DataFrame) -> DataFrame:
     """What each report holds, without its bytes. One that cannot be read has no size."""
     return with_content(tagged).select(

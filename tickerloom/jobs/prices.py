@@ -2,30 +2,74 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.bars import BAR_KEY, without_nan_prices
-from tickerloom.sources.outputs import KeyedTable, Output
+from tickerloom.functions.dates import look_back_start
+from tickerloom.operators.bars import BAR_KEY, in_period, of_symbols, without_nan_prices
+from tickerloom.sources.folders import Folder
+from tickerloom.sources.outputs import Buckets, KeyedTable, Output
 from tickerloom.sources.tables import SCHEMAS
 
+_BUCKET_COUNT_FILE = "bucket_count"
+
 
 class PriceStore:
-    """Bars partitioned by year. A download adds its own bars and neither reads nor rewrites any others."""
+    """Bars partitioned by year and bucketed by symbol. A download neither reads nor rewrites any other bars.
+
+    ``buckets`` counts only for a new store, and defaults to the number of cores. A study of the store
+    runs one task per bucket, so allow one for every few million bars that it will hold. ``scan``
+    enters the store in Spark's catalog, as ``table_name`` or under a name made from its path.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        output = Output(spark, path, f"{SCHEMAS['bars']}, trade_year int", ["trade_year"])
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, table_name: str | None = None):
+        folder = Folder(spark, root)
+        if not folder.has(_BUCKET_COUNT_FILE):
+            folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or spark.sparkContext.defaultParallelism))
+        layout = Buckets(int(folder.read_text(_BUCKET_COUNT_FILE)), *BAR_KEY)
+        output = Output(spark, f"{root}/bars", f"{SCHEMAS['bars']}, trade_year int", ["trade_year"], buckets=layout)
         self.table = KeyedTable(output, BAR_KEY, newer_by=F.col("load_id"))
+        self.table_name = table_name or f"bars_{hashlib.sha256(folder.path.encode()).hexdigest()[:16]}"
+        self._odd_spellings = Output(spark, f"{root}/symbols_not_in_upper_case", "symbol string")
 
     def merge(self, landed: DataFrame) -> None:
         """Merge downloads in. A higher ``load_id`` replaces a bar whole, even with nulls.
 
         Loads may come in any order or twice, and a merge that was stopped can simply be run again.
         """
+        odd = landed.select("symbol").where(F.col("symbol") != F.upper("symbol"))
+        if not odd.isEmpty():
+            self._odd_spellings.append(odd.distinct())
         self.table.merge(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")))
 
+    def scan(
+        self,
+        symbols: Sequence[str] | None = None,
+        start: date | None = None,
+        end: date | None = None,
+        look_back: str | None = None,
+    ) -> DataFrame:
+        """The current bars of some symbols, typed in any case, in a period as ``in_period`` takes it.
+
+        Only the files of those symbols' buckets and of those years are opened. Each symbol's bars
+        come in one task, so that windows and aggregates by symbol need no shuffle.
+        """
+        revisions = in_period(self.table.output.as_table(self.table_name), start, end, look_back)
+        first = look_back_start(look_back, end) if look_back else start
+        first_year = date.min.year if first is None else F.year(F.lit(first))
+        revisions = revisions.where(F.col("trade_year").between(first_year, (end or date.max).year))
+        if symbols is not None:
+            # A bucket follows from the exact spelling, and all but a few are in upper case.
+            odd = of_symbols(self._odd_spellings.read(), symbols).distinct().collect()
+            revisions = revisions.where(F.col("symbol").isin([*map(str.upper, symbols), *(row[0] for row in odd)]))
+        return self.table.newest(revisions).drop("trade_year")
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current bars; with ``among``, only those of its ``symbol`` and, if it has one, its ``trade_date``.
+        """The bars as they are now; with ``among``, only those of its ``symbol`` and, if it has one, ``trade_date``.
 
         The span of those dates is passed to the scan, which skips the folders and files of other days.
         """

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import evaluation, features, forecasts, trees
 from tickerloom.operators.bars import in_period
 from tickerloom.runtime import materialize
+from tickerloom.sources.folders import Folder
 from tickerloom.sources.outputs import Output
 
 STATUS_ROWS = 30
@@ -45,6 +48,35 @@ def _training_half(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split_name") == "train")
 
 
+@dataclass(frozen=True)
+class MarketModel:
+    """A tree for all symbols, and the ``cutoff`` before which all its training bars lie."""
+
+    tree: trees.PooledTree
+    cutoff: date
+
+    def save(self, output: Output) -> None:
+        """Store MLlib's model and a description of its inputs. Together they replace an earlier model."""
+        split = self.tree.exact_split
+        description = {"features": self.tree.features, "cutoff": str(self.cutoff), "split": split and asdict(split)}
+        with output.replacement() as folder:
+            folder.publish_text("model.json", json.dumps(description, indent=2))
+            if self.tree.model is not None:
+                self.tree.model.save(folder.child("tree").path)
+
+    @classmethod
+    def load(cls, output: Output) -> MarketModel:
+        """Read a stored model, in any session."""
+        if not output.exists():
+            raise FileNotFoundError(f"No model has been saved in {output.path}")
+        folder = Folder(output.spark, output.path)
+        description = json.loads(folder.read_text("model.json"))
+        split = description["split"] and trees.Split(**description["split"])
+        model = DecisionTreeRegressionModel.load(folder.child("tree").path) if folder.has("tree") else None
+        tree = trees.PooledTree(tuple(description["features"]), split, model)
+        return cls(tree, date.fromisoformat(description["cutoff"]))
+
+
 class VolatilityStudy:
     """Trains and evaluates a model, and keeps predictions, reports and deployed trees under one folder.
 
@@ -54,6 +86,7 @@ class VolatilityStudy:
     def __init__(self, spark: SparkSession, root: str, inputs: FeatureSet, gap: int = 0):
         self.inputs, self.gap = inputs, gap
         self.trees = Output(spark, f"{root}/trees")
+        self.market_model = Output(spark, f"{root}/market_model")
         self.predictions = Output(spark, f"{root}/predictions")
         self.quality = Output(spark, f"{root}/reports/quality")
         self.latest = Output(spark, f"{root}/reports/latest_predictions")
@@ -93,6 +126,25 @@ class VolatilityStudy:
         self.latest.replace(forecasts.with_status(forecasts.latest_predictions(scored, STATUS_ROWS)))
         return scored
 
+    def train_market_model(self, prices: DataFrame, cutoff: date) -> DataFrame:
+        """Grow and save one tree on the first halves of all symbols' bars before ``cutoff``; return those rows."""
+        past = self.inputs.split_rows(in_period(prices, end=cutoff), self.gap)
+        rows = materialize(_training_half(past).dropna(subset=list(self.inputs.names)))
+        MarketModel(trees.fit_pooled_tree(rows, self.inputs.names), cutoff).save(self.market_model)
+        return rows
+
+    def apply_market_model(self, prices: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+        """Load the saved tree, and score and evaluate the bars from its cutoff on, also of symbols it never saw.
+
+        Nothing is trained and no earlier bar is read. The training rows may be scored ``beside`` them.
+        """
+        model = MarketModel.load(self.market_model)
+        if model.tree.features != self.inputs.names:
+            raise ValueError(f"The saved model takes the features {model.tree.features}, not {self.inputs.names}")
+        later = self.inputs.rows(in_period(prices, start=model.cutoff))
+        rows = later.select("symbol", "trade_date", F.lit("deploy").alias("split_name"), *self.inputs.names, "label")
+        return self._publish(model.tree.score(rows if beside is None else rows.unionByName(beside)), ["split_name"])
+
     def _publish(self, scored: DataFrame, by: Sequence[str]) -> DataFrame:
         self.predictions.replace(scored)
         scored = self.predictions.read()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +13,26 @@ from tickerloom.operators.joins import skew_join, with_totals
 from tickerloom.operators.panels import member_rows
 from tickerloom.operators.ranking import running_sums
 from tickerloom.operators.run_state import of_step, with_fields
-from tickerloom.runtime import materialize
+from tickerloom.operators.substrings import substring_join
+from tickerloom.runtime import materialize, on_all_cores
 from tickerloom.sources.compositions import has_holdings, holdings
 
-# The list of expected indices is configuration. This bounds it by default, and with it every frame
-# that has one row per index.
-MAX_INDICES = 10_000
-
-
-def index_codes(index_list: DataFrame, max_indices: int = MAX_INDICES) -> list[str]:
-    """The expected index codes in list order."""
-    rows = index_list.orderBy("list_order", "index_code").select("index_code").take(max_indices + 1)
-    if len(rows) > max_indices:
-        raise ValueError(f"The index list names more than max_indices={max_indices} indices")
-    return [row["index_code"] for row in rows]
-
-
-def _code_array(codes: Sequence[str]) -> Column:
-    return F.lit(list(codes)).cast("array<string>")
-
 
 def _recency() -> Column:
     return F.struct("modified_at", "file_name")
 
 
-def tag_files(files: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Add ``index_code``: the first of the codes that the file's name contains, or null."""
-    named = F.filter(_code_array(codes), lambda code: F.contains("file_name", code))
-    return files.withColumn("index_code", F.get(named, 0))
+def _tagged_names(files: DataFrame, index_list: DataFrame, *keep: str) -> DataFrame:
+    """The ``file_name`` of each file that names a listed code, and the first such ``index_code``."""
+    names = files.select("file_name", *keep, F.col("file_name").alias("_name"))
+    found = substring_join(names, "_name", index_list.select("index_code", "list_order"), "index_code")
+    first = F.min(F.struct("list_order", "index_code"))["index_code"]
+    return found.groupBy("file_name", *keep).agg(first.alias("index_code"))
+
+
+def tag_files(files: DataFrame, index_list: DataFrame) -> DataFrame:
+    """Add ``index_code``: the first code of a list of any length that the file's name contains, or null."""
+    return files.join(_tagged_names(files, index_list), "file_name", "left").select(*files.columns, "index_code")
 
 
 def newest_files(tagged: DataFrame) -> DataFrame:
@@ -51,46 +41,46 @@ def newest_files(tagged: DataFrame) -> DataFrame:
     return tagged.dropna(subset="index_code").groupBy("index_code").agg(newest).select("_newest.*")
 
 
-def describe_files(files: DataFrame, codes: Sequence[str]) -> DataFrame:
+def describe_files(files: DataFrame, index_list: DataFrame) -> DataFrame:
     """Index, extension and size of every file, and whether it is its index's most recent."""
-    tagged = tag_files(files, codes)
-    latest = newest_files(tagged.select("index_code", "file_name", "modified_at"))
-    one_per_index = F.broadcast(latest.select("file_name", F.lit(True).alias("_latest")))
-    return tagged.join(one_per_index, "file_name", "left").select(
+    size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
+    tagged = materialize(tag_files(files.select("file_name", "modified_at", size), index_list))
+    latest = newest_files(tagged).select("file_name", F.lit(True).alias("_latest"))
+    return tagged.join(latest, "file_name", "left").select(
         "file_name",
         "index_code",
         file_extension(F.col("file_name")).alias("extension"),
-        F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         F.isnotnull("_latest").alias("is_latest"),
     )
 
 
-def current_sources(files: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Every index's newest report that has a holding. Empty files and error pages never win."""
-    return newest_files(tag_files(files.where(has_holdings()), codes))
+def current_holdings(files: DataFrame, index_list: DataFrame) -> DataFrame:
+    """The holdings of every index's newest report that has any. Empty files and error pages never win."""
+    sources = newest_files(_tagged_names(files.where(has_holdings()), index_list, "modified_at"))
+    return holdings(files.join(sources.drop("modified_at"), "file_name"))
 
 
-def current_members(files: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The distinct symbols of every index, each with its greatest positive ``weight_pct``, if any."""
+def members_of(held: DataFrame) -> DataFrame:
+    """The distinct symbols among every index's holdings, each with its greatest positive ``weight_pct``, if any."""
     weight = F.when(F.col("weight_pct") > 0, F.col("weight_pct"))
     return materialize(
-        holdings(current_sources(files, codes))
-        .dropna(subset="code")
+        held.dropna(subset="code")
         .groupBy("index_code", market_symbol(F.col("code")).alias("symbol"))
         .agg(F.max(weight).alias("weight_pct"))
     )
 
 
-def membership_spells(files: DataFrame, codes: Sequence[str]) -> DataFrame:
+def membership_spells(files: DataFrame, index_list: DataFrame) -> DataFrame:
     """Every unbroken run of an index's reports that hold a symbol, valid until the report that lacks it.
 
     Reports without a holding are failed downloads and break no spell. An index's reports are
     numbered without their content, in slices, so it may have any number of them.
     """
-    tagged = tag_files(files.where(has_holdings()), codes).dropna(subset="index_code")
+    tagged = _tagged_names(files.where(has_holdings()), index_list, "modified_at")
     in_time = [F.asc("modified_at"), F.asc("file_name")]
-    reports = materialize(running_sums(tagged.drop("file_bytes"), ["index_code"], in_time, report_no=F.lit(1)))
-    held = holdings(tagged).dropna(subset="code").select("file_name", market_symbol(F.col("code")).alias("symbol"))
+    reports = materialize(running_sums(tagged, ["index_code"], in_time, report_no=F.lit(1)))
+    held = holdings(files).dropna(subset="code").select("file_name", market_symbol(F.col("code")).alias("symbol"))
     member = Series(("index_code", "symbol"), "report_no")
     spells = (
         held.distinct()
@@ -170,18 +160,16 @@ def _with_found_counts(coverage: DataFrame) -> DataFrame:
 
 def landing_coverage(files: DataFrame, index_list: DataFrame) -> DataFrame:
     """How many landed files mention each expected index, by name or by content, in any ASCII case."""
-
-    def mentions(column: str, code: Column) -> Column:
-        return F.contains(column, ascii_lower(code))
-
-    mentioned = F.filter(
-        _code_array(index_codes(index_list)), lambda code: mentions("_name", code) | mentions("_content", code)
+    texts = _searchable(on_all_cores(files, "file_name")).select(
+        "file_name", F.posexplode(F.array("_name", "_content")).alias("_in_content", "_text")
     )
+    codes = index_list.select("index_code", ascii_lower(F.col("index_code")).alias("_code"))
     counts = (
-        _searchable(files)
-        .select("_name", F.explode(mentioned).alias("index_code"))
+        substring_join(texts, "_text", codes, "_code")
+        .groupBy("index_code", "file_name")
+        .agg(F.min("_in_content").alias("_only_in_content"))
         .groupBy("index_code")
-        .agg(F.count("*").alias("n_files"), F.count_if(~mentions("_name", F.col("index_code"))).alias("n_by_content"))
+        .agg(F.count("*").alias("n_files"), F.sum("_only_in_content").alias("n_by_content"))
     )
     coverage = index_list.select("index_code").join(counts, "index_code", "left").fillna(0)
     return _with_found_counts(materialize(coverage.withColumn("is_found", F.col("n_files") > 0)))

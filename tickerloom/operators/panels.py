@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import masks
 from tickerloom.functions.masks import DAYS, Periods
-from tickerloom.functions.returns import rebased
+from tickerloom.functions.returns import rebased, simple_return
 from tickerloom.functions.series import UNIVERSE_DAILY, Series
 from tickerloom.operators.joins import narrowed_to, skew_join
 from tickerloom.runtime import materialize, on_all_cores
@@ -134,6 +134,18 @@ class Panel:
         by_series = on_all_cores(packed.repartition(*by), *by, sized_by=self.blocks)
         return self._unpack(by_series.sortWithinPartitions(*by, "block"), by, "dates")
 
+    def shared_returns(self) -> DataFrame:
+        """Every member's return ``ret`` on the dates on which all members have one, with prices carried over gaps.
+
+        A move away from a price of 0 counts as 0. So a member lacks a return only up to its first
+        price and while it stays at 0. Those spells are found per symbol and taken out of the
+        calendar, and the panel is laid out once.
+        """
+        series = self.series
+        filled = forward_fill(self.rows(), series)
+        returns = filled.select(*series.keys, simple_return(F.col("price"), series, infinite_as_zero=True).alias("ret"))
+        return returns.join(self._dates_with_returns(), [*series.panel, series.order], "left_semi")
+
     def history(self, symbol: str) -> DataFrame:
         """All prices of one symbol, whatever the cleaning did."""
         return self._unpack(self.blocks.where(F.col("symbol") == symbol), ["symbol"], "held")
@@ -141,12 +153,36 @@ class Panel:
     def _unpack(self, packed: DataFrame, keep: Sequence[str], dates: str) -> DataFrame:
         slot = F.col("slot")
         price = F.when(masks.holds("held", slot), F.col("prices")[masks.count_before("held", slot)])
+        return self._slots(packed, dates).select(*keep, self.series.order, price.alias("price"))
+
+    def _slots(self, packed: DataFrame, dates: str) -> DataFrame:
+        """A row for each ``slot`` of a mask, with its date."""
+        slot = F.col("slot")
         return (
             packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(masks.SLOTS - 1))))
             .where(masks.holds(dates, slot))
-            .select(*keep, self.periods.date(F.col("block"), slot).alias(self.series.order), price.alias("price"))
+            .withColumn(self.series.order, self.periods.date(F.col("block"), slot))
         )
 
+    def _dates_with_returns(self) -> DataFrame:
+        group, order, number = self.series.panel, self.series.order, F.col("number")
+        own = Series(("symbol",), "number")
+        numbered = self._unpack(self.blocks, ["symbol"], "held").withColumn("number", self.periods.number(order))
+        # A spell takes in the periods numbered above ``after`` and below ``before``.
+        never = F.lit(2**30)
+        unlisted = F.when(own.position() == 0, F.struct((-never).alias("after"), (number + 1).alias("before")))
+        revival = own.ahead(number + (F.col("price") == 0).cast("int"))
+        at_zero = F.struct(number.alias("after"), F.coalesce(revival, never).alias("before"))
+        spells = numbered.withColumn("spells", F.array(unlisted, F.when(F.col("price") == 0, at_zero)))
+        spells = spells.select("symbol", F.inline(F.array_compact("spells")))
+        of_groups = self.members.join(spells, "symbol").select(*group, "after", "before").distinct()
+
+        origin = F.col("block") * masks.SLOTS
+        lacking = F.bit_or(masks.span(F.col("after") + 1 - origin, F.col("before") - origin))
+        shared = of_groups.join(self.calendar, group).groupBy(*group, "block")
+        dates = shared.agg(F.max("dates").bitwiseAND(F.bitwise_not(lacking)).alias("dates"))
+        return materialize(self._slots(dates, "dates").select(*group, order))
+
     def _date_counts(self) -> DataFrame:
         return self.calendar.groupBy(*self.series.panel).agg(F.sum(F.bit_count("dates")).alias("n_dates"))
 
@@ -176,14 +212,6 @@ def _on_dates(aligned: DataFrame, dates: DataFrame, series: Series, how: str = "
     return aligned.join(materialize(dates), [*series.panel, series.order], how)
 
 
-def on_complete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
-    """The rows of the dates on which every member has a value in a derived column.
-
-    The rows are laid out twice, which costs less than storing them.
-    """
-    return _on_dates(aligned, _complete_dates(aligned, column, series), series)
-
-
 def blank_incomplete_dates(aligned: DataFrame, column: str, series: Series = UNIVERSE_DAILY) -> DataFrame:
     """All rows, with null in a derived column on the dates on which some member lacks it."""
     complete = _complete_dates(aligned, column, series).withColumn("_keep", F.lit(True))

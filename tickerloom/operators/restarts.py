@@ -69,10 +69,13 @@ def pending_downloads(index_list: DataFrame, records: DataFrame, files: DataFram
     return _decide(items, ["index_code"], reason, ["done"])
 
 
-def pending_reports(tagged_files: DataFrame, records: DataFrame, outputs: DataFrame) -> DataFrame:
+def pending_reports(
+    tagged_files: DataFrame, records: DataFrame, outputs: DataFrame, same_within: float = 1.0
+) -> DataFrame:
     """Which landed reports are new, failed, changed or have lost their output.
 
-    ``outputs`` has the ``index_code`` of every index whose output exists.
+    ``outputs`` has the ``index_code`` of every index whose output exists. A report is unchanged if
+    its time is the recorded one within ``same_within`` seconds.
     """
     fields = F.col("fields")
     present = outputs.select("index_code", index_output_name().alias("_output"))
@@ -88,7 +91,7 @@ def pending_reports(tagged_files: DataFrame, records: DataFrame, outputs: DataFr
         .when(fields.isNull(), "unreadable")
         .when(~has_output, "output_missing")
         .when(~reports_success(fields), "not_successful")
-        .when(drift < 1, "done")
+        .when(drift < same_within, "done")
         .otherwise("input_changed")
     )
     return _decide(items, ["file_name", "index_code", "modified_at"], reason, ["done"])

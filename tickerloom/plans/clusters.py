@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.series import Series
+from tickerloom.functions.series import INDEX_DAILY
 from tickerloom.operators import clustering, indicators, panels, risk
 from tickerloom.operators.kmeans import KMeans
 from tickerloom.plans import inputs
 from tickerloom.runtime import scratch_folder
 from tickerloom.sources.outputs import Output
 
-_INDEX_DAILY = Series(("index_code", "symbol"))
-
 
 def market_clusters(spark: SparkSession, data_dir: str, *, kmeans: KMeans = KMeans()) -> DataFrame:
     """The whole market in clusters, each instrument measured over its own history."""
@@ -29,10 +27,8 @@ def market_cluster_members(spark: SparkSession, data_dir: str, *, kmeans: KMeans
 
 def _index_clusters(spark: SparkSession, data_dir: str, kmeans: KMeans) -> DataFrame:
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
-    aligned = panels.Panel.of(prices, inputs.index_members(spark, data_dir), _INDEX_DAILY).rows()
-    returns = indicators.with_return(panels.forward_fill(aligned, _INDEX_DAILY), _INDEX_DAILY, infinite_as_zero=True)
-    shared = panels.on_complete_dates(returns.drop("price"), "ret", _INDEX_DAILY)
-    clustered = clustering.cluster_by_risk(risk.return_profile(shared, _INDEX_DAILY), ["index_code"], kmeans)
+    returns = panels.Panel.of(prices, inputs.index_members(spark, data_dir), INDEX_DAILY).shared_returns()
+    clustered = clustering.cluster_by_risk(risk.return_profile(returns, INDEX_DAILY), ["index_code"], kmeans)
     return clustered.where(F.col("n_clusters") == kmeans.clusters).drop("n_returns", "n_clusters")
 
 

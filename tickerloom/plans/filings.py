@@ -96,7 +96,7 @@ def filings_csv_read_back(
 
 def filings_restatements(spark: SparkSession, data_dir: str, *, as_of: date = inputs.AS_OF) -> DataFrame:
     """The amounts that the archives restate, add or withdraw in statements that are already stored."""
-    chunks = materialize(archives.unpack(read_table(spark, data_dir, "filing_archives")))
+    chunks = archives.unpack(read_table(spark, data_dir, "filing_archives"))
     return accounts.restatements(_lines(spark, data_dir), read_statements(chunks, filing_years(as_of)).lines)
 
 

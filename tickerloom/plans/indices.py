@@ -16,9 +16,13 @@ from tickerloom.sources.ledger import Run
 from tickerloom.sources.tables import read_table
 
 
+def _files_and_list(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list")
+
+
 def index_files_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its index, and whether it is that index's most recent."""
-    return indices.describe_files(read_table(spark, data_dir, "index_files"), inputs.index_codes(spark, data_dir))
+    return indices.describe_files(*_files_and_list(spark, data_dir))
 
 
 def index_skipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +39,7 @@ def index_files_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_landing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether some landed file mentions each expected index."""
-    return indices.landing_coverage(
-        read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list")
-    )
+    return indices.landing_coverage(*_files_and_list(spark, data_dir))
 
 
 def index_output_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def index_download_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_transform_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed reports are new, failed, changed or have lost their output."""
-    tagged = indices.tag_files(read_table(spark, data_dir, "index_files"), inputs.index_codes(spark, data_dir))
+    tagged = indices.tag_files(*_files_and_list(spark, data_dir))
     outputs = indices.listed_outputs(read_table(spark, data_dir, "stored_files"))
     return restarts.pending_reports(tagged, read_table(spark, data_dir, "run_records"), outputs).drop("modified_at")
 
@@ -69,9 +71,7 @@ def index_load_audit(
 ) -> DataFrame:
     """Append a record with outcome and row count for every report to the ledger, and read the latest back."""
     job = IndexJob(spark, output_dir or scratch_folder(spark, "indices"))
-    job.audit(
-        read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list"), Run(environment, run_id)
-    )
+    job.audit(*_files_and_list(spark, data_dir), Run(environment, run_id))
     return job.audit_trail().where(F.col("run_id") == run_id)
 
 
@@ -83,7 +83,7 @@ def index_composition_resume(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load the reports that landed before a moment, run again on all, and show what the restart changed."""
-    files, index_list = read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list")
+    files, index_list = _files_and_list(spark, data_dir)
     job = IndexJob(spark, output_dir or scratch_folder(spark, "indices"))
     before = job.run(files.where(F.col("modified_at") < since), index_list, Run())
     after = job.run(files, index_list, Run())
@@ -92,7 +92,7 @@ def index_composition_resume(
 
 def index_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each constituent entered and left every index, so that studies can use the members of the time."""
-    return indices.membership_spells(read_table(spark, data_dir, "index_files"), inputs.index_codes(spark, data_dir))
+    return indices.membership_spells(*_files_and_list(spark, data_dir))
 
 
 def constituent_bars(spark: SparkSession, data_dir: str) -> DataFrame:

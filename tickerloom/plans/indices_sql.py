@@ -23,7 +23,7 @@ HOLDINGS = r"""
             f[1] AS code, f[2] AS asset_name, f[3] AS share_type,
             CASE WHEN regexp_full_match(f[4], '[+-]?[0-9.]+') THEN try_cast(replace(f[4], '.', '') AS BIGINT) END
                 AS quantity,
-            CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+(,[0-9]+)?')
+            CASE WHEN regexp_full_match(f[5], '-?[0-9]{1,6}(,[0-9]{1,3})?')
                 THEN try_cast(replace(f[5], ',', '.') AS DECIMAL(9, 3)) END AS weight_pct
         FROM file_lines WHERE line_no BETWEEN 3 AND n_lines - 2 AND line <> '' AND len(split(line, ';')) <= 6),
     current_holdings AS (

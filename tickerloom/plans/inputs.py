@@ -38,11 +38,7 @@ def universe_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return universes.distinct_members(read_table(spark, data_dir, "universe_members"))
 
 
-def index_codes(spark: SparkSession, data_dir: str) -> list[str]:
-    """The expected indices in list order."""
-    return indices.index_codes(read_table(spark, data_dir, "index_list"))
-
-
 def index_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every index according to its current report."""
-    return indices.current_members(read_table(spark, data_dir, "index_files"), index_codes(spark, data_dir))
+    files, index_list = read_table(spark, data_dir, "index_files"), read_table(spark, data_dir, "index_list")
+    return indices.members_of(indices.current_holdings(files, index_list))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.returns import BARS_PER_MONTH, BARS_PER_QUARTER
 from tickerloom.functions.series import MONTHLY
+from tickerloom.jobs.prices import PriceStore
 from tickerloom.operators import bars, distributions, indicators, regression, risk
 from tickerloom.plans import inputs
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, scratch_folder
 from tickerloom.sources.tables import read_table
 
 
@@ -47,6 +48,10 @@ def _prices(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataF
     landed = bars.of_symbols(read_table(spark, data_dir, "bars"), settings.symbols)
     if settings.look_back:
         landed = bars.in_period(landed, end=settings.as_of, look_back=settings.look_back)
+    return _studied(spark, data_dir, landed, settings)
+
+
+def _studied(spark: SparkSession, data_dir: str, landed: DataFrame, settings: RiskSettings) -> DataFrame:
     prices = bars.price_series(landed, settings.price_field)
     return bars.of_symbols(prices, read_table(spark, data_dir, "universe_members") if settings.in_universes else None)
 
@@ -66,6 +71,19 @@ def risk_summary(spark: SparkSession, data_dir: str, *, settings: RiskSettings =
     return summary.drop("first_date", "last_date", "last_price")
 
 
+def stored_risk_summary(
+    spark: SparkSession, data_dir: str, *, settings: RiskSettings = DEFAULTS, store_dir: str | None = None
+) -> DataFrame:
+    """``risk_summary`` without a shuffle, from the price store in ``store_dir`` or from a new one of all bars."""
+    store = PriceStore(spark, store_dir or scratch_folder(spark, "prices"))
+    if store_dir is None:
+        store.merge(read_table(spark, data_dir, "bars"))
+    period = {"end": settings.as_of, "look_back": settings.look_back} if settings.look_back else {}
+    prices = _studied(spark, data_dir, store.scan(settings.symbols, **period), settings)
+    settled = risk.settled_indicators(prices, settings.volatility_rows, settings.sharpe_rows)
+    return risk.risk_summary(settled, settings.confidence).drop("first_date", "last_date", "last_price")
+
+
 def risk_report_settings(spark: SparkSession, data_dir: str, *, settings: RiskSettings = RECENT) -> DataFrame:
     """The headline figures under chosen settings (``custom``), beside those of all closes over ten years."""
 

@@ -21,6 +21,8 @@ _SUMMARY = f"""{_SETTLED},
 
 RISK_SUMMARY = f"WITH {_SUMMARY} SELECT * EXCLUDE (first_date, last_date, last_price) FROM summary"
 
+STORED_RISK_SUMMARY = RISK_SUMMARY
+
 
 def _headline(name: str, symbols: str, start: str, field: str, volatility: int, sharpe: int, quantile: float) -> str:
     chosen = f"{field} > 0 AND trade_date >= DATE '{start}' AND trade_date < DATE '2024-06-17' AND {symbols}"

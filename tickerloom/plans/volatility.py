@@ -102,6 +102,19 @@ def volatility_tree_pooled(
     return study.backtest_pooled(_prices(spark, data_dir)).drop(*FIVE_FEATURES.names)
 
 
+def volatility_saved_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2023, 12, 31),
+    gap: int = 0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """One tree for the whole market, saved and loaded again, scored on its training rows and on every later bar."""
+    study, prices = _study(spark, FIVE_FEATURES, gap, output_dir), _prices(spark, data_dir)
+    return study.apply_market_model(prices, beside=study.train_market_model(prices, cutoff)).drop(*FIVE_FEATURES.names)
+
+
 def volatility_walk_forward(
     spark: SparkSession, data_dir: str, *, gap: int = features.HORIZON, output_dir: str | None = None
 ) -> DataFrame:

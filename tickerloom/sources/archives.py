@@ -1,8 +1,9 @@
-"""ZIP archives, given as rows of ``folder``, ``file_name`` and ``file_bytes``.
+"""ZIP archives, given as rows of ``folder``, ``file_name`` and either their ``location`` or their ``file_bytes``.
 
-Spark has no ZIP reader, so this is where Python touches file content. It only inflates: members
-leave as chunks of whole lines, so that no task holds a member whole and the parsing of one large
-archive can spread over many tasks.
+Spark has no ZIP reader, so this is where Python touches file content. It only inflates. Of a landed
+archive one task reads just the table of contents, from the end of the file. Its members are then
+dealt out to tasks, each of which reads only its own range of bytes and inflates it once. Members
+leave as chunks of whole lines. So no task holds an archive or a member whole, whatever their size.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
 from typing import IO
 
@@ -23,10 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickerloom.operators.joins import skew_join
+from tickerloom.operators.revisions import greatest_per_key
+from tickerloom.runtime import materialize, shuffle_partitions
+from tickerloom.sources.landed import LOCATION, open_landed
+
 ARCHIVE = ("folder", "file_name")
 CHUNK_BYTES = 1 << 20
 
-# Chunks go back to the JVM in batches of about this size, counting an allowance for each row.
+# Rows go back to the JVM in batches of about this size, counting an allowance for each row.
 _BATCH_BYTES = 16 << 20
 _ROW_BYTES = 256
 
@@ -43,19 +49,22 @@ _DAMAGE = (
     ValueError,
 )
 
-_ARCHIVE_FIELDS = [("folder", pa.string()), ("file_name", pa.string())]
-_CONTENTS = pa.schema([*_ARCHIVE_FIELDS, ("member_names", pa.list_(pa.string()))])
+_NAMES = {"folder": pa.string(), "file_name": pa.string()}
+_CONTENTS = pa.schema({**_NAMES, "member_names": pa.list_(pa.string())})
+_SHARES = pa.schema({**_NAMES, "location": LOCATION, "first": "int32", "stop": "int32", "directory_digest": "binary"})
 _CHUNKS = pa.schema(
-    [
-        *_ARCHIVE_FIELDS,
-        ("member_name", pa.string()),
-        ("status", pa.string()),
-        ("size_bytes", pa.int64()),
-        ("digest", pa.string()),
-        ("first_line", pa.binary()),
-        ("chunk_no", pa.int32()),
-        ("content", pa.binary()),
-    ]
+    {
+        **_NAMES,
+        "member_name": "string",
+        "first_line": "binary",
+        "chunk_no": "int32",
+        "content": "binary",
+        # Only the last row of a member has the following.
+        "status": "string",
+        "size_bytes": "int64",
+        "digest": "string",
+        "n_members": "int32",
+    }
 )
 CHUNK_SCHEMA = from_arrow_schema(_CHUNKS)
 
@@ -66,100 +75,162 @@ def list_contents(archives: DataFrame) -> DataFrame:
     Only the table of contents is read, so nothing is inflated and checksums do not matter.
     """
 
-    def listings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = [_member_names(content.as_py()) for content in batch["file_bytes"]]
-            yield pa.record_batch([batch["folder"], batch["file_name"], names], schema=_CONTENTS)
+    def listing(file: dict) -> Iterator[dict]:
+        try:
+            with _opened(file) as (_, entries):
+                yield {"member_names": sorted({entry.filename for entry in entries})}
+        except _DAMAGE:
+            yield {}
+
+    return _rows_per_file(_essentials(archives), listing, _CONTENTS)
+
+
+def inflate(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The members of all archives, as numbered chunks that end at line breaks, before any archive is judged.
 
-    return archives.select(*ARCHIVE, "file_bytes").mapInArrow(listings, from_arrow_schema(_CONTENTS))
+    Each chunk carries its member's first non-empty line, and the last one its ``status``, size and
+    SHA-256 ``digest``. Store these rows, and let ``of_sound_archives`` pick from them.
+    """
+    files = _essentials(archives)
+    if "location" in files.columns:
+        shares = _rows_per_file(_spread(files), lambda file: _shares(file, chunk_bytes), _SHARES)
+        files = _spread(shares)
+    return _rows_per_file(files, lambda file: _archive_chunks(file, chunk_bytes), _CHUNKS)
+
+
+def verdicts(inflated: DataFrame, *by: str) -> DataFrame:
+    """Every archive's ``status``: successful, with its ``member_names``, only if all its members are there and sound."""
+    is_sound = (F.min("status") == "successful") & (F.count("*") >= F.max("n_members"))
+    return (
+        inflated.dropna(subset="status")
+        .groupBy(*ARCHIVE, *by)
+        .agg(
+            F.when(is_sound, "successful").otherwise("failed").alias("status"),
+            F.when(is_sound, F.sort_array(F.collect_set("member_name"))).otherwise(F.array()).alias("member_names"),
+        )
+    )
+
+
+def of_sound_archives(inflated: DataFrame, attempts: Sequence[str] = ()) -> DataFrame:
+    """The chunks of the sound archives, and one row with status ``failed`` for each of the others.
+
+    If columns number the ``attempts`` at an archive, its latest sound one counts.
+    """
+    merit = F.struct(F.col("status") == "successful", *attempts)
+    best = materialize(greatest_per_key(verdicts(inflated, *attempts).drop("member_names"), ARCHIVE, merit))
+    sound = best.where(F.col("status") == "successful").drop("status")
+    chunks = skew_join(inflated.dropna(subset="chunk_no"), sound, sound.columns, ["member_name", "chunk_no"], "semi")
+    return chunks.unionByName(best.where(F.col("status") == "failed"), allowMissingColumns=True)
 
 
 def unpack(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The members of all archives, as numbered chunks that end at line breaks.
+    """``inflate`` into a scratch table, and keep the sound archives. Of members with one name the last counts.
 
-    Each chunk carries its member's size, SHA-256 ``digest`` and first non-empty line. An archive
-    that cannot be unpacked in full gives one row with status ``failed`` and stops no other; a sound
-    one without members gives one row too.
+    An archive that cannot be unpacked in full stops no other; a sound one without members gives one row.
     """
-    return _chunk_files(archives, lambda name, content: _archive_chunks(content, chunk_bytes))
+    return of_sound_archives(materialize(inflate(archives, chunk_bytes)))
 
 
 def wrap_plain_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Files that are not packed, in the form of ``unpack``: each is its own only member."""
 
-    def own_member(name: str, content: bytes) -> Iterator[dict]:
-        reopen = partial(io.BytesIO, content)
-        return _member_chunks(reopen, _describe(name, reopen), chunk_bytes)
+    def own_member(file: dict) -> Iterator[dict]:
+        with open_landed(file) as stream:
+            yield from _member_chunks(stream, file["file_name"], 1, chunk_bytes)
 
-    return _chunk_files(files, own_member)
+    return _rows_per_file(_essentials(files), own_member, _CHUNKS)
 
 
-def members(chunks: DataFrame, *keep: str) -> DataFrame:
+def members(chunks: DataFrame) -> DataFrame:
     """One row per unpacked member, and per archive that gave none."""
-    return chunks.where(F.col("chunk_no") == 0).select(*ARCHIVE, "member_name", "status", "size_bytes", "digest", *keep)
+    return chunks.dropna(subset="status").select(*ARCHIVE, "member_name", "status", "size_bytes", "digest")
+
+
+def _essentials(files: DataFrame) -> DataFrame:
+    return files.select(*ARCHIVE, "file_bytes" if "file_bytes" in files.columns else "location")
 
 
-def _chunk_files(files: DataFrame, chunks_of: Callable[[str, bytes], Iterator[dict]]) -> DataFrame:
-    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spread(work: DataFrame) -> DataFrame:
+    """Deal rows out in turn. They are tiny, so adaptive execution would give them all to one task."""
+    return work.repartition(shuffle_partitions(work.sparkSession))
+
+
+def _rows_per_file(files: DataFrame, rows_of: Callable[[dict], Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for folder, file_name, content in zip(*batch.columns):
-                for row in chunks_of(file_name.as_py(), content.as_py()):
-                    rows.append({"folder": folder.as_py(), "file_name": file_name.as_py(), **row})
-                    held += len(row.get("content", b"")) + _ROW_BYTES
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
-                        rows, held = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for row in rows_of(file):
+                rows.append({"folder": file["folder"], "file_name": file["file_name"], **row})
+                held += len(row.get("content", b"")) + _ROW_BYTES
+                if held >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, held = [], 0
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return files.mapInArrow(expand, from_arrow_schema(schema))
+
 
-    return files.select(*ARCHIVE, "file_bytes").mapInArrow(chunks, CHUNK_SCHEMA)
+@contextmanager
+def _opened(file: dict) -> Iterator[tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]]:
+    """An archive and its entries other than directories."""
+    with open_landed(file) as stream, zipfile.ZipFile(stream) as archive:
+        yield archive, [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
 
 
-def _member_names(content: bytes) -> list[str] | None:
+def _directory_digest(entries: list[zipfile.ZipInfo]) -> bytes:
+    return hashlib.sha256(ascii([(entry.filename, entry.CRC, entry.file_size) for entry in entries]).encode()).digest()
+
+
+def _shares(file: dict, least_bytes: int) -> Iterator[dict]:
+    """The entries from ``first`` up to ``stop`` that one task inflates: a member, with the small ones before it."""
     try:
-        names = zipfile.ZipFile(io.BytesIO(content)).namelist()
+        with _opened(file) as (_, entries):
+            share = {"location": file["location"], "directory_digest": _directory_digest(entries)}
     except _DAMAGE:
-        return None
-    return sorted({name for name in names if not name.endswith("/")})
+        yield {"location": file["location"], "directory_digest": b""}
+        return
+    first, size = 0, 0
+    for stop, entry in enumerate(entries[:-1], start=1):
+        size += entry.file_size
+        if size >= least_bytes:
+            yield {**share, "first": first, "stop": stop}
+            first, size = stop, 0
+    yield {**share, "first": first, "stop": len(entries)}
 
 
-def _archive_chunks(content: bytes, chunk_bytes: int) -> Iterator[dict]:
-    # Hashing reads every member to its end, and so checks all checksums before any chunk leaves.
-    last_of_name = {}
+def _archive_chunks(file: dict, chunk_bytes: int) -> Iterator[dict]:
+    """The chunks of a task's share of an archive, or of all of it."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for entry in archive.infolist():
-            if not entry.filename.endswith("/"):
-                reopen = partial(archive.open, entry)
-                last_of_name[entry.filename] = reopen, _describe(entry.filename, reopen)
+        with _opened(file) as (archive, entries):
+            if file.get("directory_digest") not in (None, _directory_digest(entries)):
+                raise zipfile.BadZipFile("The archive was replaced while it was being unpacked")
+            if not entries:
+                yield {"status": "successful", "chunk_no": 0, "n_members": 0}
+            for entry in entries[file.get("first") : file.get("stop")]:
+                with archive.open(entry) as member:
+                    chunks = _member_chunks(member, entry.filename, len(entries), chunk_bytes)
+                    if archive.getinfo(entry.filename) is entry:
+                        yield from chunks
+                    else:
+                        # A later member of the same name counts, but this one's checksum must hold too.
+                        yield from ({"status": chunk["status"]} for chunk in chunks if "status" in chunk)
     except _DAMAGE:
-        yield {"status": "failed", "chunk_no": 0}
-        return
-    if not last_of_name:
-        yield {"status": "successful", "chunk_no": 0}
-    for reopen, description in last_of_name.values():
-        yield from _member_chunks(reopen, description, chunk_bytes)
+        yield {"status": "failed"}
 
 
-def _describe(name: str, reopen: Callable[[], IO[bytes]]) -> dict:
+def _member_chunks(member: IO[bytes], name: str, n_members: int, chunk_bytes: int) -> Iterator[dict]:
+    chunk = member.read(chunk_bytes) + member.readline()
+    # The first chunk reaches past any empty lines, so that it holds the first line.
+    while not chunk.strip(b"\r\n") and (more := member.read(chunk_bytes) + member.readline()):
+        chunk += more
+    first_line = next((line for line in io.BytesIO(chunk) if line not in (b"\n", b"\r\n")), None)
     digest, size = hashlib.sha256(), 0
-    with reopen() as member:
-        while block := member.read(CHUNK_BYTES):
-            digest.update(block)
-            size += len(block)
-    with reopen() as member:
-        first_line = next((line for line in member if line not in (b"\n", b"\r\n")), None)
-    return {"member_name": name, "size_bytes": size, "digest": digest.hexdigest(), "first_line": first_line}
-
-
-def _member_chunks(reopen: Callable[[], IO[bytes]], description: dict, chunk_bytes: int) -> Iterator[dict]:
-    with reopen() as member:
-        chunk = member.read(chunk_bytes) + member.readline()
-        # The first chunk reaches past any empty lines, so that it holds the first line.
-        while not chunk.strip(b"\r\n") and (line := member.readline()):
-            chunk += line
-        for chunk_no in count():
-            yield {**description, "status": "successful", "chunk_no": chunk_no, "content": chunk}
-            if not (chunk := member.read(chunk_bytes) + member.readline()):
-                return
+    for chunk_no in count():
+        digest.update(chunk)
+        size += len(chunk)
+        row = {"member_name": name, "first_line": first_line, "chunk_no": chunk_no, "content": chunk}
+        if not (chunk := member.read(chunk_bytes) + member.readline()):
+            break
+        yield row
+    yield {**row, "status": "successful", "size_bytes": size, "digest": digest.hexdigest(), "n_members": n_members}

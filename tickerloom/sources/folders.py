@@ -1,7 +1,8 @@
-"""Listing folders and keeping small marker files on whatever file system Spark is set up for."""
+"""Listing and moving folders, and keeping small marker files, on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,8 +19,16 @@ class Folder:
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(given)
-        self.path: str = self._root.toString()
-        self.local_part: str = self._root.toUri().getPath()
+
+    @property
+    def path(self) -> str:
+        """The folder's full address."""
+        return self._root.toString()
+
+    @property
+    def local_part(self) -> str:
+        """The folder's path within its file system."""
+        return self._root.toUri().getPath()
 
     @property
     def store(self) -> str:
@@ -30,14 +39,25 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
+    def child(self, name: str) -> Folder:
+        """The folder of a relative name."""
+        inner = copy.copy(self)
+        inner._root = self._child(name)
+        return inner
+
     def entries(self) -> list[str]:
         """The names of what lies directly in the folder, sorted."""
-        listed = self._files.listStatus(self._root) if self.exists() else []
-        return sorted(status.getPath().getName() for status in listed)
+        return sorted(status.getPath().getName() for status in self._listing())
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly in this one, sorted."""
+        return sorted(status.getPath().getName() for status in self._listing() if status.isDirectory())
 
-    def has_subfolders(self) -> bool:
-        """Whether any folder lies in this one."""
-        return any(status.isDirectory() for status in self._files.listStatus(self._root))
+    def move_to(self, target: Folder) -> None:
+        """Give the folder another place on its file system. That place must be free, so nothing is lost."""
+        self._files.mkdirs(target._root.getParent())
+        if target.exists() or not self._files.rename(self._root, target._root):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
@@ -62,5 +82,8 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"Could not publish {name} in {self.path}")
 
+    def _listing(self):
+        return self._files.listStatus(self._root) if self.exists() else []
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

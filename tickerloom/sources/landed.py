@@ -7,10 +7,12 @@ list and open it themselves, through Arrow's file systems.
 
 from __future__ import annotations
 
+import io
 import posixpath
 from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from itertools import batched
+from typing import IO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tickerloom.functions.text import percent_decoded
 from tickerloom.runtime import materialize, shuffle_partitions
-from tickerloom.sources.folders import BINARY_FILE_SCHEMA, Folder
+from tickerloom.sources.folders import Folder
+
+LOCATION = pa.struct({"store": pa.string(), "path": pa.string()})
 
 _ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")})
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
+_RANGE_BYTES = 1 << 20
 
 
 def list_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -48,8 +52,18 @@ def list_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
     start = spark.range(0, 1, numPartitions=1).select(F.lit(top).alias("path"), F.lit(True).alias("is_folder"))
     entries = children(children(start, recursive=False).repartition(shuffle_partitions(spark), "path"), recursive=True)
-    location = F.struct(F.lit(store).alias("store"), "path").alias("location")
-    return materialize(_named(entries.where(~F.col("is_folder")), root).select("*", location).drop("path", "is_folder"))
+    return materialize(as_listing(entries.where(~F.col("is_folder")), root))
+
+
+def as_listing(files: DataFrame, root: Folder) -> DataFrame:
+    """The rows of a listing, from the ``path`` and ``modified_at`` of files under a folder."""
+    relative = F.substr("path", F.lit(len(root.local_part.rstrip("/")) + 2))
+    return files.select(
+        F.regexp_extract(relative, r"(?s)(.*)/", 1).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "modified_at",
+        F.struct(F.lit(root.store).alias("store"), "path").alias("location"),
+    )
 
 
 def with_content(files: DataFrame) -> DataFrame:
@@ -82,22 +96,12 @@ def read_landed(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     return with_content(list_landed(spark, folder, pattern))
 
 
-def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which files land, with Spark's file source.
-
-    It takes each name only once, so a download in progress must bear a name that starts with a dot
-    or an underscore. Those files, and empty ones, give no row.
-    """
-    root = Folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(root.path).select(
-        percent_decoded(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-    return _named(files, root).drop("path")
+def open_landed(file: dict) -> IO[bytes]:
+    """Within a task, a stream over a row's ``file_bytes``, or one that reads ranges of the file at its ``location``."""
+    if "file_bytes" in file:
+        return io.BytesIO(file["file_bytes"])
+    store, path = file["location"]["store"], file["location"]["path"]
+    return io.BufferedReader(open_store(store).open_input_file(path.lstrip("/")), _RANGE_BYTES)
 
 
 def open_store(store: str) -> fs.FileSystem:
@@ -106,12 +110,6 @@ def open_store(store: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(base or "/", files)
 
 
-def _named(files: DataFrame, root: Folder) -> DataFrame:
-    relative = F.substr("path", F.lit(len(root.local_part.rstrip("/")) + 2))
-    folder, name = F.regexp_extract(relative, r"(?s)(.*)/", 1), F.substring_index("path", "/", -1)
-    return files.select(folder.alias("folder"), name.alias("file_name"), "*")
-
-
 def _children(store: str, entry: dict, recursive: bool) -> Iterator[dict]:
     """What a folder holds; a file stands for itself."""
     if not entry["is_folder"]:

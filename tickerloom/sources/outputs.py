@@ -1,35 +1,48 @@
-"""What jobs store: ordinary partitioned data sets, to which Spark's writers only ever add.
+"""What jobs store: ordinary Parquet or CSV data sets at fixed paths, which hold only current rows.
 
-Overwriting in place loses data if a job stops between deleting and writing, and shows readers a
-half-written result. So a job writes what replaces earlier output into a folder of its own, and the
-newest folder with Spark's ``_SUCCESS`` mark counts. One job writes to an output at a time.
+Spark's own overwrite deletes what it replaces, and loses the table if the job stops halfway. Here
+Spark writes a draft beside the output. Only when that is complete does it take the place of the
+earlier content, which is kept in the output's history. Nothing is ever deleted, and a reader needs
+nothing but the path. One job writes to an output at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.joins import skew_join
+from tickerloom.functions.text import percent_decoded
 from tickerloom.operators.revisions import greatest_per_key
-from tickerloom.runtime import materialize
 from tickerloom.sources import csv_files
 from tickerloom.sources.folders import BINARY_FILE_SCHEMA, Folder
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Marks a complete draft, and later the published output. It names the partitions to withdraw, one a line.
+_COMPLETE = "_COMPLETE"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Rows are dealt to ``count`` files by a hash of ``column``, and sorted there by it and by ``then_by``."""
+
+    count: int
+    column: str
+    then_by: str
 
 
 @dataclass(frozen=True)
 class Output:
-    """A table in ``parquet`` or ``csv`` format, laid out as ``path/snapshot=N/update=M/<partitions>``.
+    """A table in ``parquet`` or ``csv`` format at ``path``, whose earlier contents are in ``path.history``.
 
-    Update 0 of a snapshot is the whole table, and later updates replace some of its partitions.
-    Only a Parquet table without partitions can be read without a declared ``schema``.
+    Only a Parquet table without partitions can be read without a declared ``schema``. A frame that
+    was read from an output cannot be used once its rows have been replaced.
     """
 
     spark: SparkSession
@@ -37,85 +50,174 @@ class Output:
     schema: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    buckets: Buckets | None = None
 
-    def replace(self, frame: DataFrame, split_by: Sequence[str] = ()) -> str:
-        """Make the frame the whole content, and return the folder that holds it.
+    def replace(self, frame: DataFrame, split_by: Sequence[str] = ()) -> None:
+        """Make the frame the whole content. The columns ``split_by`` only spread a large partition over tasks."""
+        with self.replacement() as folder:
+            self._write(frame, folder, split_by)
 
-        The columns ``split_by`` are not stored; they only spread a large partition over tasks.
-        """
-        folder = f"{self.path}/snapshot={1 + max(self._numbers(self.path, 'snapshot'), default=0)}/update=0"
-        self._writer(frame, split_by).save(folder)
-        return folder
+    @contextmanager
+    def replacement(self) -> Iterator[Folder]:
+        """An empty folder, whose content becomes that of the output if the block ends well."""
+        draft = self._new_draft("whole")
+        yield draft
+        self._publish(draft)
+
+    def replace_partitions(self, frame: DataFrame, split_by: Sequence[str] = (), within: Column | None = None) -> None:
+        """Replace the partitions that the frame has rows for, and withdraw the others for which ``within`` holds.
 
-    def replace_partitions(self, frame: DataFrame, split_by: Sequence[str] = ()) -> int:
-        """Replace the partitions that the frame has rows for, and return the number of this update."""
+        No further partition is read, written or moved.
+        """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        if (snapshot := self.current_snapshot()) is None:
+        self.settle()
+        if not self.exists():
             self.replace(frame, split_by)
-            return 0
-        update = 1 + max(self._numbers(snapshot, "update"))
-        self._writer(frame, split_by).save(f"{snapshot}/update={update}")
-        return update
+            return
+        draft, withdrawn = self._new_draft("parts"), []
+        self._write(frame, draft, split_by)
+        if within is not None:
+            earlier = self._partitions(self._current).where(within)
+            withdrawn = earlier.join(self._partitions(draft), "folder", "left_anti").select("folder").collect()
+        self._publish(draft, [row["folder"] for row in withdrawn])
 
     def append(self, frame: DataFrame) -> None:
-        """Add rows to a table whose partitions are never replaced."""
-        if (snapshot := self.current_snapshot()) is None:
-            self.replace(frame)
+        """Add rows."""
+        self.settle()
+        if self.exists():
+            self._write(frame, self._current)
         else:
-            self._writer(frame).mode("append").save(f"{snapshot}/update=0")
+            self.replace(frame)
 
-    def current_snapshot(self) -> str | None:
-        """The folder with all current content, if there is one. A retention policy may clear older snapshots."""
-        newest_first = (f"{self.path}/snapshot={number}" for number in reversed(self._numbers(self.path, "snapshot")))
-        return next((folder for folder in newest_first if Folder(self.spark, folder).has("update=0/_SUCCESS")), None)
+    def settle(self) -> None:
+        """Publish a complete draft, or file away an incomplete one. A job that may have been stopped starts with this.
+
+        Every step moves a folder, and the steps that were taken already are not found again.
+        """
+        draft = self._history.child("draft")
+        if not draft.exists():
+            return
+        whole, parts, replaced = draft.child("whole"), draft.child("parts"), draft.child("replaced")
+        if whole.has(_COMPLETE):
+            _swap(whole, self._current, replaced, depth=0)
+        elif parts.has(_COMPLETE):
+            _swap(parts, self._current, replaced, depth=len(self.partition_by))
+            for name in parts.read_text(_COMPLETE).split("\n"):
+                if name and self._current.has(name):
+                    self._current.child(name).move_to(replaced.child(name))
+        draft.move_to(self._history.child(f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.current_snapshot() is not None
+        return self._current.has(_COMPLETE)
 
     def read(self) -> DataFrame:
         """The current content. Before the first write, a table with a declared schema has no rows."""
-        if (snapshot := self.current_snapshot()) is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.path}")
-            return empty_frame(self.spark, self.schema)
-        options = csv_files.READ_OPTIONS if self.file_format == "csv" else {}
-        reader, updates = self.spark.read.format(self.file_format).options(**options), self._updates(snapshot)
-        if len(updates) == 1:
-            return self._declared(reader.load(updates, schema=self.schema))
-        rows = reader.load(updates, schema=f"{self.schema}, update int", basePath=snapshot)
-        current = materialize(self.partitions())
-        return self._declared(skew_join(rows, current, current.columns, [F.spark_partition_id()], "left_semi"))
+        if self.exists():
+            return self._declared(self.spark.read.load(self.path, self.file_format, self.schema, **self._read_options))
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return empty_frame(self.spark, self.schema)
 
     def partitions(self) -> DataFrame:
-        """The current partitions, each with the ``update`` that wrote it. No file is opened."""
-        fields = StructType.fromDDL(self.schema)
-        keys = StructType([fields[name] for name in self.partition_by]).add("update", "integer")
-        updates = self._updates(snapshot) if (snapshot := self.current_snapshot()) else []
-        if not any(Folder(self.spark, update).has_subfolders() for update in updates):
-            return empty_frame(self.spark, keys)
-        files = self.spark.read.load(updates, "binaryFile", f"{BINARY_FILE_SCHEMA}, {keys.toDDL()}", basePath=snapshot)
-        return files.groupBy(*self.partition_by).agg(F.max("update").alias("update"))
+        """The values of the current partitions. No file is opened."""
+        return self._partitions(self._current).drop("folder")
 
-    def _declared(self, frame: DataFrame, *more: str) -> DataFrame:
-        return frame if self.schema is None else frame.select(*StructType.fromDDL(self.schema).names, *more)
+    def history(self) -> list[str]:
+        """The folders that keep what was replaced or withdrawn, oldest first, each laid out like the output."""
+        folders = [self._history.child(f"{name}/replaced") for name in self._history.entries()]
+        return [folder.path for folder in folders if folder.exists()]
 
-    def _writer(self, frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrameWriter:
+    def as_table(self, name: str) -> DataFrame:
+        """Enter the output in Spark's catalog as an external table, or bring that table's partitions up to date.
+
+        The catalog then answers which partitions a filter needs, and tells the planner of the buckets.
+        """
+        self._create_table(name, self._current)
+        if self.partition_by and self._current.exists():
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(name)
+        return self._declared(self.spark.table(name))
+
+    @property
+    def _current(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @property
+    def _history(self) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}.history")
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return csv_files.READ_OPTIONS if self.file_format == "csv" else {}
+
+    def _new_draft(self, kind: str) -> Folder:
+        self.settle()
+        if not self.exists() and self._current.entries():
+            raise FileExistsError(f"{self.path} holds files that no job has published")
+        return self._history.child(f"draft/{kind}")
+
+    def _publish(self, draft: Folder, withdrawn: Sequence[str] = ()) -> None:
+        draft.publish_text(_COMPLETE, "\n".join(withdrawn))
+        self.settle()
+
+    def _write(self, frame: DataFrame, folder: Folder, split_by: Sequence[str] = ()) -> None:
         frame = self._declared(frame, *split_by)
+        if self.buckets:
+            self._write_buckets(frame, folder)
+            return
         if self.partition_by:
             # Small partitions get one file each, and a large one is split over several tasks.
             frame = frame.hint("rebalance", *self.partition_by, *split_by).drop(*split_by)
         options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else {}
-        return frame.write.format(self.file_format).options(**options, **_MARK_SUCCESS).partitionBy(*self.partition_by)
+        frame.write.save(folder.path, self.file_format, "append", list(self.partition_by), **options)
+
+    def _write_buckets(self, frame: DataFrame, folder: Folder) -> None:
+        """Spark writes buckets only through its catalog. Forgetting an external table leaves its files alone."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        self._create_table(name, folder)
+        try:
+            dealt = frame.repartition(self.buckets.count, self.buckets.column)
+            dealt.select(*self.spark.table(name).columns).write.insertInto(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _create_table(self, name: str, folder: Folder) -> None:
+        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING {self.file_format}"]
+        if self._read_options:
+            clauses.append(f"OPTIONS ({', '.join(f'{key} = :{key}' for key in self._read_options)})")
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(self.partition_by)})")
+        if buckets := self.buckets:
+            order = f"{buckets.column}, {buckets.then_by}"
+            clauses.append(f"CLUSTERED BY ({buckets.column}) SORTED BY ({order}) INTO {buckets.count} BUCKETS")
+        self.spark.sql(" ".join([*clauses, "LOCATION :folder"]), args={"folder": folder.path, **self._read_options})
+
+    def _partitions(self, root: Folder) -> DataFrame:
+        """The partitions under a folder, each with its own ``folder`` relative to that."""
+        fields = StructType.fromDDL(self.schema)
+        keys = StructType([fields[name] for name in self.partition_by]).toDDL()
+        if not root.subfolders():
+            return empty_frame(self.spark, f"{keys}, folder string")
+        files = self.spark.read.load(root.path, "binaryFile", f"{BINARY_FILE_SCHEMA}, {keys}")
+        levels = F.slice(F.split("_metadata.file_path", "/"), -1 - len(self.partition_by), len(self.partition_by))
+        return files.select(*self.partition_by, percent_decoded(F.array_join(levels, "/")).alias("folder")).distinct()
+
+    def _declared(self, frame: DataFrame, *more: str) -> DataFrame:
+        return frame if self.schema is None else frame.select(*StructType.fromDDL(self.schema).names, *more)
 
-    def _updates(self, snapshot: str) -> list[str]:
-        folder, names = Folder(self.spark, snapshot), [f"update={n}" for n in self._numbers(snapshot, "update")]
-        return [f"{snapshot}/{name}" for name in names if folder.has(f"{name}/_SUCCESS")]
 
-    def _numbers(self, folder: str, level: str) -> list[int]:
-        names = Folder(self.spark, folder).entries()
-        return sorted(int(name.removeprefix(f"{level}=")) for name in names if name.startswith(f"{level}="))
+def _swap(new: Folder, current: Folder, replaced: Folder, depth: int) -> None:
+    """Put the folders ``depth`` levels under ``new`` in their places under ``current``, keeping those they replace."""
+    if not current.exists():
+        new.move_to(current)
+    elif depth == 0:
+        current.move_to(replaced)
+        new.move_to(current)
+    else:
+        for name in new.subfolders():
+            _swap(new.child(name), current.child(name), replaced.child(name), depth - 1)
 
 
 @dataclass(frozen=True)
@@ -132,19 +234,21 @@ class KeyedTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Insert or revise rows."""
-        self.output.append(self._newest(updates))
+        self.output.append(self.newest(updates))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows on some key columns."""
         revisions = self.output.read()
         wanted = revisions if among is None else revisions.join(among, among.columns, "left_semi")
-        return self._newest(wanted).select(*revisions.columns)
+        return self.newest(wanted).select(*revisions.columns)
 
     def compact(self) -> None:
-        """Start a new snapshot without the superseded rows, which spares readers the work of skipping them."""
+        """Leave only the current rows at the output's path, which spares readers the work of picking them."""
+        self.output.settle()
         self.output.replace(self.read())
 
-    def _newest(self, revisions: DataFrame) -> DataFrame:
+    def newest(self, revisions: DataFrame) -> DataFrame:
+        """Of some of the table's rows, the one that counts for each key."""
         return greatest_per_key(revisions, list(dict.fromkeys([*self.key, *self.output.partition_by])), self.newer_by)
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.runtime import scratch_scope
+from tickerloom.sources.outputs import KeyedTable
+
+BATCHES_PER_COMPACTION = 64
 
 
 class StreamingJob(ABC):
@@ -49,3 +53,10 @@ class StreamingJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_scope(self.spark):
             self.apply(batch, batch_no)
+
+
+def merge_batch(table: KeyedTable, rows: DataFrame, batch_no: int) -> None:
+    """Store rows under their batch's number. Now and then the table is compacted, so that it stays cheap to read."""
+    table.merge(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+    if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()

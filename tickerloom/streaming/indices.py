@@ -6,23 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs.indices import IndexJob
-from tickerloom.operators import indices
-from tickerloom.streaming.base import StreamingJob
+from tickerloom.operators.revisions import greatest_per_key
+from tickerloom.runtime import materialize
+from tickerloom.sources.ledger import Run
+from tickerloom.sources.outputs import KeyedTable, Output
+from tickerloom.streaming.base import StreamingJob, merge_batch
 
 
 class CompositionStream(StreamingJob):
-    """Keeps every index's output at its newest report with a holding. An older report replaces nothing."""
+    """Runs the index job as reports arrive, so that outputs, reports and records are those of a batch run.
 
-    def __init__(self, spark: SparkSession, root: str, index_list: DataFrame):
+    Only the reports of a batch are examined. All that have arrived are remembered, because one that
+    is replaced by a broken download gives way to the report before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, index_list: DataFrame, run: Run | None = None):
         super().__init__(spark, root)
-        self.codes = indices.index_codes(index_list)
-        self.job = IndexJob(spark, root)
+        self.job, self.index_list, self.run = IndexJob(spark, root), index_list, run or Run()
+        self.reports = KeyedTable(Output(spark, f"{root}/arrived_reports"), ["file_name"], F.col("batch_no"))
+
+    def catch_up(self, stream: DataFrame) -> None:
+        # Told to stop by itself, Spark takes only one batch from a source that is written in Python.
+        query = self.start(stream, every="100 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        # Stored sources compete without their bytes, so the winners that have bytes are the changes.
-        arrived = indices.current_sources(batch, self.codes)
-        contenders = arrived.unionByName(self.job.sources(), allowMissingColumns=True)
-        self.job.publish(indices.newest_files(contenders).where(F.isnotnull("file_bytes")))
+        arrived = materialize(greatest_per_key(batch, ["file_name"], "modified_at"))
+        merge_batch(self.reports, arrived, batch_no)
+        self.job.run(self.reports.read().drop("batch_no"), self.index_list, self.run, only=arrived)
 
     def read(self) -> DataFrame:
         return self.job.holdings()

@@ -5,24 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import is_positive
-from tickerloom.functions.returns import BARS_PER_MONTH, annualized
-from tickerloom.functions.series import DAILY, MONTHLY
+from tickerloom.functions.series import MONTHLY
 from tickerloom.jobs.prices import PriceStore
 from tickerloom.operators.bars import monthly_bars
-from tickerloom.operators.indicators import with_return
 from tickerloom.runtime import materialize
 from tickerloom.sources.outputs import KeyedTable, Output
-from tickerloom.streaming.base import StreamingJob
+from tickerloom.streaming.base import StreamingJob, merge_batch
 
 _MONTHS_SCHEMA = (
     "symbol string, month_start date, open_price double, high_price double, low_price double, "
     "close_price double, adj_close double, volume bigint, n_days bigint, batch_no bigint"
 )
-_FIGURES_SCHEMA = (
-    "symbol string, n_days bigint, last_date date, last_price double, peak_price double, "
-    "drawdown_pct double, return_pct double, volatility_pct double, batch_no bigint"
-)
 
 
 class PriceStream(StreamingJob):
@@ -30,7 +23,7 @@ class PriceStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.store = PriceStore(spark, f"{root}/bars")
+        self.store = PriceStore(spark, root)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.store.merge(batch)
@@ -55,57 +48,9 @@ class MonthlyBarStream(PriceStream):
         self.store.merge(batch)
         affected = materialize(batch.select("symbol", F.trunc("trade_date", "month").alias("month_start")).distinct())
         days = F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("trade_date")
-        _renew(self.months, affected, monthly_bars(self.store.read(affected.select("symbol", days))), batch_no)
+        rolled_up = monthly_bars(self.store.read(affected.select("symbol", days)))
+        # An empty row supersedes a month whose last usable bar is gone.
+        merge_batch(self.months, affected.join(rolled_up, MONTHLY.keys, "left"), batch_no)
 
     def read(self) -> DataFrame:
-        return _with_bars(self.months)
-
-
-class RiskMonitor(PriceStream):
-    """Keeps every symbol's latest return, volatility and drawdown current.
-
-    A correction can lower a peak of any age, so the symbols of a batch are measured again on their
-    stored closes. Other symbols are left as they are.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        output = Output(spark, f"{root}/figures", _FIGURES_SCHEMA)
-        self.figures = KeyedTable(output, ["symbol"], newer_by=F.col("batch_no"))
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.store.merge(batch)
-        affected = materialize(batch.select("symbol").distinct())
-        _renew(self.figures, affected, _risk_figures(self.store.read(affected)), batch_no)
-
-    def read(self) -> DataFrame:
-        return _with_bars(self.figures)
-
-
-def _renew(table: KeyedTable, affected: DataFrame, figures: DataFrame, batch_no: int) -> None:
-    """Store a row for every affected key. An empty one supersedes figures whose last usable bar is gone."""
-    table.merge(affected.join(figures, affected.columns, "left").withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-
-
-def _with_bars(table: KeyedTable) -> DataFrame:
-    return table.read().dropna(subset="n_days").drop("batch_no")
-
-
-def _risk_figures(bars: DataFrame) -> DataFrame:
-    recent_return = F.when(F.col("rows_after") < BARS_PER_MONTH, F.col("ret"))
-    volatility = F.when(F.count(recent_return) == BARS_PER_MONTH, annualized(F.stddev_samp(recent_return)))
-    last_price, peak_price = DAILY.latest("price"), F.max("price")
-    return (
-        with_return(bars.where(is_positive("close_price")).select(*DAILY.keys, F.col("close_price").alias("price")))
-        .withColumn("rows_after", DAILY.rows_after())
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.max("trade_date").alias("last_date"),
-            last_price.alias("last_price"),
-            peak_price.alias("peak_price"),
-            (100 * (last_price / peak_price - 1)).alias("drawdown_pct"),
-            (100 * DAILY.latest("ret")).alias("return_pct"),
-            (100 * volatility).alias("volatility_pct"),
-        )
-    )
+        return self.months.read().dropna(subset="n_days").drop("batch_no")
