@@ -64,8 +64,8 @@ def test_a_new_process_scores_unseen_symbols_with_the_saved_model(spark, tmp_pat
         folder.mkdir()
         write_tables(folder, bars=rows)
     main(["model", "train", "--tables", str(past), "--output", f"{tmp_path}/out", "--cutoff", "2024-01-01"])
-    command = ["model", "score", "--tables", str(later), "--output", f"{tmp_path}/out"]
-    subprocess.run([sys.executable, "-m", "tickerloom", *command], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    command = ["-m", "tickerloom", "model", "score", "--tables", str(later), "--output", f"{tmp_path}/out"]
+    subprocess.run([sys.executable, *command], cwd=Path(__file__).parents[1], check=True, timeout=300)
 
     study = VolatilityStudy(spark, f"{tmp_path}/out", FIVE_FEATURES)
     elsewhere = tuples(study.predictions.read(), "trade_date", "prob_rise")

@@ -186,7 +186,8 @@ def test_a_refresh_leaves_only_current_lines_at_each_tickers_path_also_after_a_s
     stored = [(2020, "11", "settled"), (2024, "11", "draft"), (2024, "22", "withdrawn")]
     lines = frame(spark, "file_year int, cnpj_cia string, ds_conta string", stored).withColumn("kind", F.lit("DRE_con"))
     job, mapped = FilingsJob(spark, str(tmp_path)), frame(spark, "issuers", [("ALFA3.SA", "11"), ("BETA3.SA", "22")])
-    download = frame(spark, "filing_archives", [yearly(2019, "added"), yearly(2020, "ignored"), yearly(2024, "revisão")])
+    years = [yearly(2019, "added"), yearly(2020, "ignored"), yearly(2024, "revisão")]
+    download = frame(spark, "filing_archives", years)
     job.adopt(lines, mapped, Run())
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(FilingsJob, "split", lambda *_: 1 / 0)

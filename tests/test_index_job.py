@@ -84,7 +84,8 @@ def test_risk_is_attributed_by_the_weights_as_last_published(spark, tmp_path):
     weights = ["A;;;1;10,000;", "A;;;1;30,000;", "B;;;1;10,000;", "C;;;1;-;", "UNPRICED;;;1;50,000;"]
     files = [("MIX_old", moment(0), report("C;;;1;100,000;")), ("MIX_new", moment(1), report(*weights))]
     files += [(code, moment(0), report(f"{code};;;1;1,000;")) for code in ("FLAT", "SHORT")]
-    job, index_list = IndexJob(spark, str(tmp_path)), frame(spark, "index_list", [("MIX", 1), ("FLAT", 2), ("SHORT", 3)])
+    job = IndexJob(spark, str(tmp_path))
+    index_list = frame(spark, "index_list", [("MIX", 1), ("FLAT", 2), ("SHORT", 3)])
     for landed in (files[:1], files):
         job.run(frame(spark, "index_files", landed), index_list, Run())
     flat, *mixed = sorted(job.risk_attribution(prices(spark, **series)).collect())

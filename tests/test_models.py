@@ -209,7 +209,8 @@ def test_the_saved_model_scores_its_training_rows_and_every_later_bar(spark, dat
     def of_bars(condition, sql):
         connection = connect(data_dir)
         connection.sql(f"CREATE TABLE part AS FROM bars WHERE {condition}; CREATE OR REPLACE VIEW bars AS FROM part")
-        return connection.sql(f"FROM ({sql}) JOIN ({VOLATILITY_FEATURES}) USING (symbol, trade_date) ORDER BY 1, 2").df()
+        with_features = f"FROM ({sql}) JOIN ({VOLATILITY_FEATURES}) USING (symbol, trade_date) ORDER BY 1, 2"
+        return connection.sql(with_features).df()
 
     scored = volatility.volatility_saved_model_scores(spark, data_dir, output_dir=str(tmp_path)).toPandas()
     train, deploy = (scored[scored.split_name == name].sort_values(KEY) for name in ("train", "deploy"))

@@ -99,7 +99,8 @@ def test_a_days_batch_reads_no_closes_of_earlier_years(spark, tmp_path, deliver,
     assert tuples(job.months.output.read().where("batch_no = 1"), "month_start") == [(day(91),)]
     recent = job.recent_closes(frame(spark, "symbol string", [("A",)]))
     assert tuples(recent, "month_start") == [(day(60),), (day(91),)]
-    assert re.search(r"PartitionFilters: .*trade_year#\d+ >= 2024", recent._jdf.queryExecution().executedPlan().toString())
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: .*trade_year#\d+ >= 2024", plan)
 
 
 def land(folder, name, content, seconds):

@@ -34,17 +34,21 @@ def salted_join(
     spread: Sequence[Column | str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A join that spreads the keys that are frequent on the left, whatever the size of either side.
 
     The left rows are counted per key, unless ``sizes`` already has those counts as ``n_rows``. A key
     with more than half a shuffle partition's share is salted by a hash of ``spread`` into as many
-    parts as it needs, and only its right rows are repeated.
+    parts as it needs, and only its right rows are repeated. Adaptive execution goes by the size of
+    the inputs, so a join whose output is far larger than those should name its number of ``tasks``.
     """
     hot = _hot_keys(left.groupBy(*on).agg(F.count("*").alias("n_rows")) if sizes is None else sizes, on)
     parts = F.coalesce("_parts", F.lit(1))
     salted = left.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), parts))
     repeated = right.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    if tasks:
+        salted, repeated = (side.repartition(tasks, *on, "_salt") for side in (salted, repeated))
     return salted.drop("_parts").join(repeated.drop("_parts"), [*on, "_salt"], how).drop("_salt")
 
 

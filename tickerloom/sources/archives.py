@@ -99,7 +99,7 @@ def inflate(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
 
 def verdicts(inflated: DataFrame, *by: str) -> DataFrame:
-    """Every archive's ``status``: successful, with its ``member_names``, only if all its members are there and sound."""
+    """Every archive's ``status``: successful, with its ``member_names``, only if all members are there and sound."""
     is_sound = (F.min("status") == "successful") & (F.count("*") >= F.max("n_members"))
     return (
         inflated.dropna(subset="status")
