@@ -15,14 +15,14 @@ def outcome(spark, texts, **settings):
     return {row.doc_id: (row.n_words, row.n_removed, plain.words(row.text)) for row in rows}
 
 
-@pytest.mark.parametrize("fan_out", [4096, 4])
-def test_windows_agree_with_a_plain_search_in_one_hop_or_several(spark, fan_out):
+@pytest.mark.parametrize("passes", [1, 3])
+def test_windows_agree_with_a_plain_search_in_one_pass_or_several(spark, passes):
     chance = random.Random(0)
     vocabulary = ["a", "A", "é", "a\x00", "a\xa0b", "x" * 8, "x" * 9, "x" * 40, "x" * 39 + "y"]
     ids = [-(2**63), 2**63 - 1, *range(-30, 900, 10)]
     texts = {doc_id: " ".join(chance.choices(vocabulary, k=chance.randrange(40))) for doc_id in ids}
     texts |= {1: None, 2: "", 3: "a " * 500, 4: "a\n" * 500}
-    assert outcome(spark, texts, window=4, fan_out=fan_out) == plain.repeated_passages(texts, 4)
+    assert outcome(spark, texts, window=4, passes=passes) == plain.repeated_passages(texts, 4)
 
 
 def test_a_passage_of_exactly_one_window_at_the_end_of_a_long_text(spark):

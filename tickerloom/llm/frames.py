@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from tickerloom.runtime import materialize
 
@@ -38,6 +39,13 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def integer_id(frame: DataFrame, name: str = "doc_id") -> Column:
+    """An id column as ``bigint``. Any other than a whole number is refused before work begins."""
+    if not isinstance(frame.select(name).schema[0].dataType, IntegralType | NullType):
+        raise ValueError(f"{name} must be an integer; number the rows first, for example by xxhash64 of their id")
+    return F.col(name).cast("bigint")
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit(r"\S+"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.llm.frames import or_empty, stage
+from tickerloom.llm.frames import integer_id, or_empty, stage
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.ranking import running_sums
 
@@ -116,7 +116,7 @@ def build_prefix_trie(
 
 def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: Column | None) -> DataFrame:
     """Each conversation as the ``path`` of its turns' digests and the ``costs`` of those turns."""
-    conv_id, role, text = F.col("conv_id").cast("bigint"), or_empty("role"), or_empty("text")
+    conv_id, role, text = integer_id(turns, "conv_id"), or_empty("role"), or_empty("text")
     digest = F.substring(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), 1, 2 * _DIGEST_BYTES)
     cost = F.coalesce(F.octet_length(text) if tokens is None else tokens, F.lit(0)).cast("bigint")
     steps = turns.select(conv_id, F.struct("turn", digest.alias("digest"), cost.alias("cost")).alias("step"))

@@ -1,180 +1,135 @@
 """Removing passages that an earlier document already holds.
 
-Every window of consecutive words gets a Rabin-Karp hash. Spark groups the hashes by range, and each
-group finds the earliest document of each of its hashes. The later occurrences are sent back to
-their documents, where the windows merge into maximal intervals that are cut out.
-
-A corpus has as many windows as words, so they travel as compressed parcels of about eight bytes a
-window instead of as rows. A task sends parcels to at most ``fan_out`` groups. With more groups than
-that the windows take several hops, and each hop passes on only the earliest occurrence of a hash.
-A passage that a third of all documents share therefore weighs on no group more than on another.
+Every window of consecutive words gets a Rabin-Karp hash and becomes a row. Spark groups the rows by
+hash and finds the earliest document of each. The later occurrences merge into maximal intervals,
+which are joined back to their documents and cut out. The plan is the same at every size.
+
+A task first compares the windows of its own texts, and passes on only those of each hash's earliest
+document; the others leave as finished intervals. So a passage that a third of all documents share
+reaches its group once per chunk of texts, not once per document.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from tickerloom.llm.frames import disclose, enclose
+from tickerloom.llm.frames import disclose, enclose, integer_id, stage
 from tickerloom.llm.words import BETWEEN_BLANKS, SPANS, Words, chunks, run_starts, scramble
 from tickerloom.operators.columns import require_columns
 
-_PARCEL_TYPES = pa.schema({"group": "int64", "repeated": "bool", "n_windows": "int64", "windows": "binary"})
-_PARCELS = from_arrow_schema(_PARCEL_TYPES)
-_RESULTS = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
+_RESULTS = {"text": "string", "n_words": "bigint", "n_removed": "bigint", "removed_spans": SPANS}
+_CHUNK_BYTES = 4 << 20
+
+# A checksum of the text tells rows with the same id apart.
+_ROW = ["doc_id", "spelling"]
 
 
-def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, group_bytes: int = 6 << 20, fan_out: int = 4096
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, passes: int = 2) -> DataFrame:
     """Cut every word that lies in a window which also occurs in a document with a smaller ``doc_id``.
 
     Words are separated by ASCII white space and compared unchanged. Windows are judged on the
     input, so the earliest document keeps a passage, however often it repeats it. The result has the
     shortened ``text``, the original ``n_words``, ``n_removed``, and ``removed_spans`` in words from 0.
+    Input columns of those names are replaced, and all others pass through.
 
-    A task works on about ``group_bytes`` of text at a time, or on one longer text. Hashes have 64
-    bits: among ``n`` windows, each is mistaken for another with a chance of ``n / 2^64``.
+    A corpus has as many windows as words, at about 18 bytes each in the shuffle. They are counted in
+    ``passes`` over equal ranges of hashes, so that only such a part is on disk at a time. Hashes have
+    64 bits: among ``n`` windows, each is mistaken for another with a chance of ``n / 2^64``.
 
-    A null text becomes empty, and a text shorter than a window stays whole. Rows that share a
-    ``doc_id`` do not cut each other. A row without one takes no part and stays whole. An empty table
-    gives an empty result.
+    A null text becomes empty, and a text shorter than a window stays whole. Ids must be integers.
+    Rows that share one do not cut each other. A row without one takes no part and stays whole. An
+    empty table gives an empty result.
     """
     require_columns(docs, "doc_id", "text")
-    if window < 1 or fan_out < 2:
-        raise ValueError("window must be at least 1 and fan_out at least 2")
-    rows = enclose(docs, doc_id=F.col("doc_id").cast("bigint"), text=F.col("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = _prime_from(max(n_bytes // group_bytes, 4 * docs.sparkSession.sparkContext.defaultParallelism))
-    repeats = _repeats_by_home(rows.select("doc_id", "text").dropna(subset="doc_id"), window, groups, fan_out)
-
-    def cut(texts: pa.Table, parcels: pa.Table) -> pa.Table:
-        words = Words(texts["text"], BETWEEN_BLANKS)
-        owner, begins, ends = words.windows(window)
-        known = _Windows.unpack(parcels, repeated=True)
-        doc_ids = texts["doc_id"].fill_null(0).to_numpy()
-        chosen = np.flatnonzero((np.isin(doc_ids, known.doc_ids) & texts["doc_id"].is_valid().to_numpy())[owner])
-        found = _Windows(words.rolling_hashes(begins[chosen], ends[chosen]), doc_ids[owner[chosen]])
-        repeated = chosen[found.among(known)]
-        spans = words.merged_spans(begins[repeated], ends[repeated])
-        columns = [texts["row"], words.without(spans), words.counts, words.covered(spans), spans]
-        return pa.table(columns, names=schema.names)
-
-    results = StructType.fromDDL(_RESULTS)
-    homed = rows.select(
-        F.col("row").withField("text", F.lit("")).alias("row"),
-        "doc_id",
-        "text",
-        F.pmod(F.coalesce("doc_id", F.xxhash64("text")), groups).alias("home"),
-    )
-    schema = StructType([homed.schema["row"], *results])
-    shortened = homed.groupBy("home").cogroup(repeats.groupBy("group")).applyInArrow(cut, schema)
-    return disclose(shortened, **{name: F.col(name) for name in results.names})
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """Occurrences of windows: the hash of each, and the document that holds it."""
-
-    hashes: np.ndarray
-    doc_ids: np.ndarray
-
-    def __getitem__(self, chosen: np.ndarray | slice) -> _Windows:
-        return _Windows(self.hashes[chosen], self.doc_ids[chosen])
-
-    def earliest_and_later(self) -> tuple[_Windows, _Windows]:
-        """Each hash with its earliest document, and the occurrences in all later documents."""
-        ordered = self[np.argsort(self.hashes)]
-        new_hash = run_starts(ordered.hashes)
-        earliest = _Windows(ordered.hashes[new_hash], np.minimum.reduceat(ordered.doc_ids, np.flatnonzero(new_hash)))
-        return earliest, ordered[ordered.doc_ids > earliest.doc_ids[np.cumsum(new_hash) - 1]]
-
-    def among(self, others: _Windows) -> np.ndarray:
-        """Which occurrences have the hash and the document of one of the others."""
-        mine, theirs = (side.hashes ^ scramble(side.doc_ids.view(np.uint64)) for side in (self, others))
-        theirs.sort()
-        return np.take(theirs, np.searchsorted(theirs, mine), mode="clip") == mine
-
-    def pack(self, groups: np.ndarray, repeated: bool) -> pa.Table:
-        """One parcel per group. Gaps between sorted hashes, laid out byte by byte, compress best."""
-        order, codec = np.argsort(groups, kind="stable"), pa.Codec("zstd", 1)
-        windows, groups = self[order], groups[order]
-        parcels = []
-        for begin, end in itertools.pairwise([*np.flatnonzero(run_starts(groups)), len(groups)]):
-            part = windows[begin:end]
-            values = np.stack([np.diff(part.hashes, prepend=np.uint64(0)), part.doc_ids.view(np.uint64)], axis=1)
-            packed = codec.compress(values.view(np.uint8).T.tobytes(), asbytes=True)
-            parcels.append({"group": groups[begin], "repeated": repeated, "n_windows": end - begin, "windows": packed})
-        return pa.Table.from_pylist(parcels, _PARCEL_TYPES)
-
-    @staticmethod
-    def unpack(parcels: pa.Table, repeated: bool) -> _Windows:
-        """The content of the parcels that are, or are not, known to be repeated."""
-        codec, parts = pa.Codec("zstd"), [np.empty((0, 2), np.uint64)]
-        for parcel in parcels.to_pylist():
-            if parcel["repeated"] == repeated:
-                planes = np.frombuffer(codec.decompress(parcel["windows"], 16 * parcel["n_windows"]), np.uint8)
-                values = planes.reshape(16, -1).T.copy().view(np.uint64)
-                values[:, 0] = np.cumsum(values[:, 0])
-                parts.append(values)
-        hashes, doc_ids = np.concatenate(parts).T.copy()
-        return _Windows(hashes, doc_ids.view(np.int64))
-
-
-def _repeats_by_home(texts: DataFrame, window: int, groups: int, fan_out: int) -> DataFrame:
-    """Parcels of the repeated windows, each in the group ``doc_id mod groups`` of its document."""
-    strides = [1]
-    while strides[0] * fan_out < groups:
-        strides.insert(0, strides[0] * fan_out)
-
-    def toward(goals: np.ndarray, here: int, stride: int) -> np.ndarray:
-        return goals // stride * stride + here % stride
-
-    def count(windows: _Windows, here: int, stride: int) -> pa.Table:
-        earliest, later = windows.earliest_and_later()
-        hash_ranges = (((earliest.hashes >> 32) * np.uint64(groups)) >> 32).astype(np.int64)
-        onward = earliest.pack(toward(hash_ranges, here, stride), repeated=False)
-        return pa.concat_tables([onward, later.pack(np.full(len(later.hashes), here), repeated=True)])
+    if window < 1 or passes < 1:
+        raise ValueError("window and passes must be at least 1")
+    rows = enclose(docs, doc_id=integer_id(docs), spelling=F.hash("text"))
+    texts = rows.select(*_ROW, "row.text").dropna(subset="doc_id")
+    found = [stage(_merged(_later_occurrences(texts, window, part, passes))) for part in range(passes)]
+    intervals = _merged(reduce(DataFrame.union, found)).groupBy(*_ROW)
+    spans = intervals.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _RESULTS.items()))
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_shortened(texts[part], spans[part]) for part in chunks(texts)])
+
+    marked = rows.join(spans.hint("merge"), _ROW, "left")
+    shortened = marked.withColumn("result", cut("row.text", F.coalesce("spans", F.array())))
+    return disclose(shortened, **{name: F.col("result")[name] for name in _RESULTS})
+
+
+def _later_occurrences(texts: DataFrame, window: int, part: int, n_parts: int) -> DataFrame:
+    """Of the windows whose hash is in one part, the ``start`` and ``end`` of those that an earlier document has."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch["text"], max_bytes=4 << 20):
-                words, doc_ids = Words(batch["text"][part], BETWEEN_BLANKS), batch["doc_id"][part].to_numpy()
-                owner, begins, ends = words.windows(window)
-                windows = _Windows(words.rolling_hashes(begins, ends), doc_ids[owner])
-                yield from count(windows, int(doc_ids[0]) % groups, strides[0]).to_batches()
+            for rows in chunks(batch["text"], max_bytes=_CHUNK_BYTES):
+                yield _occurrences(batch[rows], window, part, n_parts)
+
+    # Sorted, so that a task run again after a loss cuts the same chunks and sends the same rows.
+    in_order = texts.sortWithinPartitions(*_ROW)
+    occurrences = in_order.mapInArrow(hash_texts, "hash bigint, doc_id bigint, place bigint, end int")
+    start = F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
+    return (
+        occurrences.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("hash")))
+        .where((F.col("doc_id") > F.col("earliest")) | F.isnotnull("end"))
+        .select(
+            "doc_id",
+            F.shiftright("place", 32).cast("int").alias("spelling"),
+            start.alias("start"),
+            F.coalesce("end", start + window).alias("end"),
+        )
+    )
 
-    def recount(parcels: pa.Table, here: int, stride: int) -> pa.Table:
-        waiting = parcels.filter(parcels["repeated"]).cast(_PARCEL_TYPES)
-        return pa.concat_tables([count(_Windows.unpack(parcels, repeated=False), here, stride), waiting])
 
-    def send_home(parcels: pa.Table, here: int, stride: int) -> pa.Table:
-        _, later = _Windows.unpack(parcels, repeated=False).earliest_and_later()
-        repeats = (later, _Windows.unpack(parcels, repeated=True))
-        return pa.concat_tables(part.pack(toward(part.doc_ids % groups, here, stride), True) for part in repeats)
+def _occurrences(texts: pa.RecordBatch, window: int, part: int, n_parts: int) -> pa.RecordBatch:
+    """A row for each window still in doubt, and one with an ``end`` for each interval that these texts repeat.
 
-    # Sorted, so that a task run again after a loss cuts the same chunks and fills the same parcels.
-    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_texts, _PARCELS)
-    for stride in strides[1:]:
-        parcels = _hop(parcels, recount, stride)
-    for stride in strides:
-        parcels = _hop(parcels, send_home, stride)
-    return parcels
+    ``place`` holds the row's spelling above the first word, which saves a field in the shuffle.
+    """
+    words, doc_ids = Words(texts["text"], BETWEEN_BLANKS), texts["doc_id"].to_numpy()
+    owners, begins, ends = words.windows(window)
+    hashes = words.rolling_hashes(begins, ends)
+    chosen = np.flatnonzero(hashes % np.uint64(n_parts) == part)
+    chosen = chosen[np.argsort(hashes[chosen])]
+    new_hash, ids = run_starts(hashes[chosen]), doc_ids[owners[chosen]]
+    is_later = ids > np.minimum.reduceat(ids, np.flatnonzero(new_hash))[np.cumsum(new_hash) - 1]
+    spans, doubtful = words.merged_spans(begins[chosen[is_later]], ends[chosen[is_later]]), np.sort(chosen[~is_later])
+
+    known_starts, known_ends = spans.flatten().flatten()
+    rows = np.append(owners[doubtful], pc.list_parent_indices(spans))
+    starts = np.append(begins[doubtful] - words.first[owners[doubtful]], known_starts)
+    places = (texts["spelling"].to_numpy().astype(np.int64)[rows] << 32) | starts
+    anywhere = scramble((places + doc_ids[rows])[len(doubtful) :].view(np.uint64))
+    return pa.record_batch(
+        {
+            "hash": np.append(hashes[doubtful], anywhere).view(np.int64),
+            "doc_id": doc_ids[rows],
+            "place": places,
+            "end": pa.concat_arrays([pa.nulls(len(doubtful), pa.int32()), known_ends]),
+        }
+    )
 
 
-def _hop(parcels: DataFrame, step: Callable[[pa.Table, int, int], pa.Table], stride: int) -> DataFrame:
-    return parcels.groupBy("group").applyInArrow(lambda key, group: step(group, key[0].as_py(), stride), _PARCELS)
+def _merged(spans: DataFrame) -> DataFrame:
+    """The maximal intervals that each row's spans cover."""
+    so_far = Window.partitionBy(*_ROW).orderBy("start", "end")
+    reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start")))
+        .withColumn("start", F.max("opens").over(so_far))
+        .groupBy(*_ROW, "start")
+        .agg(F.max("end").alias("end"))
+    )
 
 
-def _prime_from(least: int) -> int:
-    """A prime number of groups spreads ids evenly, whatever step they were issued in."""
-    return next(n for n in itertools.count(least) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+def _shortened(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    words = Words(texts, BETWEEN_BLANKS)
+    return pa.StructArray.from_arrays([words.without(spans), words.counts, words.covered(spans), spans], list(_RESULTS))
