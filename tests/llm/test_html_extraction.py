@@ -36,6 +36,25 @@ LAYOUTS = {
     "bare": TEXT,
 }
 
+HEADLINES = {"h1": TEXT, "h2": TEXT.replace("h1>", "h2>"), "none": TEXT.partition("</h1>")[2]}
+MISLEADING = [
+    "<div class=has-sticky-header><article>{}</article></div>",
+    "<article class='post has-comments'>{}</article>",
+    "<div class=overflow-hidden><article>{}</article></div>",
+    "<article class=tag-social>{}</article>",
+    "<div class=no-ads>{}</div>",
+    "<main class=with-sidebar><div>{}</div></main>",
+    "<article title='the hidden cost'>{}</article>",
+]
+UNNAMED_FURNITURE = [
+    f"<div class=comentarios>{REMARK}</div>",
+    f"<section id=kommentare><h3>Kommentare</h3>{REMARK * 3}</section>",
+    f"<div><h3>Your views</h3>{f'<div><div>Ann</div>{REMARK}</div>' * 4}</div>",
+    f"<div>{REMARK * 2}</div>",
+    "<div class=publicidad>Compre zapatos hoy y ahorre la mitad.</div>",
+    "<div class=publicidad><p>Compre zapatos hoy y ahorre la mitad.</p></div>",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -51,9 +70,10 @@ def model(spark):
         ("<p>a<b>b</b>\n  c&amp;d &lt;p&gt; &#233;&eacute;&amp;amp;<p>next", ["ab c&d <p> éé&amp;", "next"]),
         ("<div title='a>b'>1 < 2<br>same<br> <br/>new</div></span></div>tail<p", ["1 < 2 same", "new", "tail"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><svg/>e<script>never closed", ["a", "b", "c", "d", "e"]),
+        ("<p hidden>a<p style='display: none'>b<p title='is hidden; display:none'>c<div aria-hidden=true><p>d", ["c"]),
         ("<div>" * 50_000 + "deep &#" + "9" * 5_000 + ";", ["deep �"]),
     ],
-    ids=range(5),
+    ids=range(6),
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in Page(markup).blocks] == blocks
@@ -83,6 +103,17 @@ def test_the_story_is_found_in_unseen_layouts(model, layout):
     assert main_text(LAYOUTS[layout], model).split("\n") == STORY
 
 
+@pytest.mark.parametrize("headline", HEADLINES)
+@pytest.mark.parametrize("surroundings", ["{}", f"<nav>{LINKS}</nav>{{}}<footer>All rights reserved.</footer>"])
+def test_no_name_decides_alone(model, headline, surroundings):
+    text, story = HEADLINES[headline], "\n".join(STORY[headline == "none" :])
+    pages = [wrapping.format(text) for wrapping in MISLEADING]
+    for part in UNNAMED_FURNITURE:
+        pages += [f"<article>{text}{part}</article>", f"<main><div class=texto>{text}</div>{part}</main>"]
+    pages += [f"<article>{text.replace('<p>Not', part + '<p>Not')}</article>" for part in UNNAMED_FURNITURE[-2:]]
+    assert [page for page in pages if main_text(surroundings.format(page), model) != story] == []
+
+
 def test_null_repeated_and_very_long_pages(spark, model):
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (3, f"<nav>{LINKS}</nav>"), (4, f"<article>{TEXT * 5_000}")]
     extracted = extract_main_text(with_clashing_columns(frame(spark, "page_id int, html string", rows)), model)
@@ -90,9 +121,11 @@ def test_null_repeated_and_very_long_pages(spark, model):
     assert keeps_clashing_columns(extracted.drop("text").collect())
 
 
-def test_a_crawl_without_a_page_to_sample_still_trains_a_model(spark):
+def test_a_crawl_of_large_pages_trains_on_its_own_text(spark):
     huge = frame(spark, "html string", [(f"<nav>{LINKS}</nav><article>{TEXT * 1_000}",)])
-    extracted = extract_main_text(huge, fit_extractor(bootstrap_labels(huge)))
+    labelled = bootstrap_labels(huge, n_layouts=300)
+    assert labelled.where("main_text LIKE '%lorem%'").isEmpty() and labelled.join(huge, "html").count() == 1
+    extracted = extract_main_text(huge, fit_extractor(labelled))
     assert tuples(extracted, "text") == [("\n".join(STORY * 1_000),)]
 
 

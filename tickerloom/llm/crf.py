@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +10,6 @@ import numpy as np
 from tickerloom.llm.fitting import logistic, minimize
 from tickerloom.llm.words import ranges
 
-_LONGEST_TRAINING_CHAIN = 64
-
 
 @dataclass(frozen=True)
 class Chains:
@@ -36,14 +34,17 @@ class ChainModel:
     weights: Mapping[str, float]
     transitions: Sequence[Sequence[Sequence[float]]]
 
-    def decode(self, features: Sequence[Sequence[str]], adjoining: Sequence[bool]) -> list[bool]:
+    def vote(self, names: Sequence[str]) -> float:
+        """How much an item's own features speak for label 1."""
+        return sum([self.weights.get(name, 0.0) for name in names])
+
+    def decode(self, features: Iterable[Sequence[str]], adjoining: Sequence[bool]) -> list[bool]:
         """The likeliest labels of one sequence, by the Viterbi algorithm. Ties go to 0."""
         off, on, came_from = 0.0, 0.0, []
         for names, adjoins in zip(features, adjoining):
             (off_off, off_on), (on_off, on_on) = self.transitions[adjoins] if came_from else ((0, 0), (0, 0))
             came_from.append((on + on_off > off + off_off, on + on_on > off + off_on))
-            vote = sum([self.weights.get(name, 0.0) for name in names])
-            off, on = max(off + off_off, on + on_off), max(off + off_on, on + on_on) + vote
+            off, on = max(off + off_off, on + on_off), max(off + off_on, on + on_on) + self.vote(names)
         labels, label = [], on > off
         for previous in reversed(came_from):
             labels.append(label)
@@ -51,14 +52,15 @@ class ChainModel:
         return labels[::-1]
 
 
-def fit_chain_model(chains: Chains, ridge: float = 0.3, steps: int = 80) -> ChainModel:
+def fit_chain_model(chains: Chains, ridge: float = 0.3, steps: int = 80, longest_chain: int = 128) -> ChainModel:
     """Maximise the conditional likelihood, less a penalty on squared weights.
 
-    Long sequences are cut into pieces, so that forward-backward advances all of them at once.
+    Forward-backward advances all sequences at once. One with more than ``longest_chain`` items is
+    trained on in pieces, which loses no item and only the transitions at the cuts.
     """
     n_names, n_items = len(chains.names), len(chains.labels)
-    place = ranges(np.zeros(len(chains.lengths), int), chains.lengths) % _LONGEST_TRAINING_CHAIN
-    columns = [np.flatnonzero(place == at) for at in range(1, _LONGEST_TRAINING_CHAIN)]
+    place = ranges(np.zeros(len(chains.lengths), int), chains.lengths) % longest_chain
+    columns = [np.flatnonzero(place == at) for at in range(1, place.max(initial=0) + 1)]
     follows = np.flatnonzero(place > 0)
     kind, labels = chains.adjoining.astype(int), chains.labels.astype(int)
     observed = np.bincount(4 * kind[follows] + 2 * labels[follows - 1] + labels[follows], minlength=8)

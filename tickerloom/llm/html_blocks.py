@@ -1,4 +1,4 @@
-"""Cutting a page into the leaf blocks of its DOM, and describing each by its ancestors and its text.
+"""Cutting a page into the leaf blocks of its DOM.
 
 The scan is linear and forgiving: end tags may be missing or stray, and elements nest to any depth.
 """
@@ -15,7 +15,7 @@ _BLOCK_TAGS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header label legend li main menu nav ol p pre section summary "
     "table td th tr ul".split()
 )
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDS = {
@@ -27,17 +27,6 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in classes, ids and roles, by which pages commonly name their parts.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright crumbs dialog disqus foot footer gdpr header "
-    "hidden login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond responses search share side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
           | (script|style|title|textarea|noscript|template|iframe|select|svg)(?![^\s/>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
@@ -45,29 +34,27 @@ _MARKUP = re.compile(
           | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+")
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*+display\s*+:\s*+none", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element, with totals over all that it contains and what its ancestors say about it."""
+    """A block-level element, with the ``words`` of its classes, id and role."""
 
     tag: str
     parent: Element | None
     words: frozenset[str] = frozenset()
+    is_hidden: bool = False
     n_blocks: int = 0
-    n_plain_chars: int = 0
-    has_headline: bool = False
-    has_main: bool = False
-    zone: str = "unnamed"
     ancestry: frozenset[str] = frozenset()
+    """Its own tag and those of its ancestors."""
+    shape: int = 0
+    """The same for elements that have the same tags and words all the way up."""
     holder: Element | None = None
-    """The nearest element, this one included, with several blocks."""
-    scope: Element | None = None
-    """The outermost article around it or, outside articles, the nearest element that is named as content."""
+    """The nearest element, this one included, that is an article or has several blocks."""
 
 
 @dataclass(slots=True)
@@ -79,17 +66,23 @@ class Block:
     n_link_chars: int
     n_rules_above: int
 
+    @property
+    def n_plain_chars(self) -> int:
+        """The characters outside links."""
+        return max(0, len(self.text) - self.n_link_chars)
+
 
 class Page:
     """The ``blocks`` of a page, in order, with references decoded and white space reduced to single blanks.
 
-    Comments, scripts, styles and the like hold no text. A line break is a blank, and two end a block.
+    Comments, scripts, styles, hidden elements and the like hold no text. A line break is a blank, and
+    two end a block. In ``elements``, parents precede their children.
     """
 
     def __init__(self, markup: str | None):
         self.blocks: list[Block] = []
-        self._elements = [Element("body", None)]
-        self._open, self._n_open = self._elements[0], Counter()
+        self.elements = [Element("body", None)]
+        self._open, self._n_open = self.elements[0], Counter()
         self._pieces: list[str] = []
         self._in_link, self._after_break, self._n_link_chars, self._n_rules = False, False, 0, 0
         parts = _MARKUP.split((markup or "").removeprefix("\N{BYTE ORDER MARK}"))
@@ -102,36 +95,11 @@ class Page:
         self._end_block()
         self._summarize()
 
-    def features(self) -> list[list[str]]:
-        """The features of each block. All but the ancestor tags are told apart by the block's zone."""
-        (regions, main_scope), rows = self._regions(), []
-        declared = f"page-has:{self.declared_zone()}"
-        for place, block in enumerate(self.blocks):
-            element, text = block.element, block.text
-            traits = (
-                declared,
-                f"tag:{element.tag}",
-                f"words:{min(text.count(' ').bit_length(), 7)}",
-                f"links:{min(-(-4 * block.n_link_chars // len(text)), 4)}",
-                f"place:{5 * place // len(self.blocks)}",
-                f"sentence:{text[-1] in '.!?…。'}",
-                f"copyright:{'©' in text}",
-                f"region:{regions[element]}",
-                f"main-scope:{element.scope is main_scope}",
-            )
-            rows.append([*element.ancestry, *[f"{element.zone} {trait}" for trait in traits]])
-        return rows
-
     def adjoining(self) -> list[bool]:
         """Whether each block has the same holder as the block before it, with no rule between them."""
         places = [(block.element.holder, block.n_rules_above) for block in self.blocks]
         return [place == previous for previous, place in zip([None, *places], places)]
 
-    def declared_zone(self) -> str:
-        """How the page names its content: as an ``article``, as other ``content``, or ``unnamed``."""
-        zones = {block.element.zone for block in self.blocks}
-        return next((zone for zone in ("article", "content") if zone in zones), "unnamed")
-
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
@@ -153,10 +121,11 @@ class Page:
             self._after_break = True
 
     def _start(self, tag: str, attributes: str) -> None:
-        while self._open.tag == "p" or self._open.tag in _HEADINGS or self._open.tag in _ENDS.get(tag, ()):
+        while self._open.tag == "p" or self._open.tag in HEADINGS or self._open.tag in _ENDS.get(tag, ()):
             self._close(self._open.tag)
-        self._open = Element(tag, self._open, _naming_words(attributes) if attributes else frozenset())
-        self._elements.append(self._open)
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        self._open = Element(tag, self._open, _naming_words(values), self._open.is_hidden or _hides(values))
+        self.elements.append(self._open)
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -167,67 +136,34 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
+            if not self._open.is_hidden and (text := " ".join("".join(self._pieces).split())):
                 self.blocks.append(Block(text, self._open, self._n_link_chars, self._n_rules))
                 self._open.n_blocks += 1
-                self._open.n_plain_chars += max(0, len(text) - self._n_link_chars)
             self._pieces, self._n_link_chars = [], 0
 
     def _summarize(self) -> None:
-        """Pass totals up the tree, then zones and ancestor tags down. Parents precede their children."""
-        body, *inner = self._elements
+        """Pass counts up the tree, then holders, shapes and ancestor tags down."""
+        (body, *inner), shapes = self.elements, {}
         for element in reversed(inner):
-            parent = element.parent
-            parent.n_blocks += element.n_blocks
-            parent.n_plain_chars += element.n_plain_chars
-            parent.has_headline |= element.has_headline or element.tag == "h1"
-            parent.has_main |= element.has_main or element.tag == "main"
+            element.parent.n_blocks += element.n_blocks
         body.holder = body
         for element in inner:
-            element.zone = _zone(element, body)
-            element.holder = element if element.n_blocks > 1 else element.parent.holder
-            opens_scope = element.parent.zone != "article" and _names_content(element)
-            element.scope = element if opens_scope else element.parent.scope
-            silent = element.tag in FURNITURE_TAGS and element.zone != "furniture"
-            element.ancestry = element.parent.ancestry | (frozenset() if silent else {f"in:{element.tag}"})
-
-    def _regions(self) -> tuple[dict[Element, int], Element | None]:
-        """Per element, 1 within the holder of the most running text, plus 2 within the headline's text.
-
-        Also the scope of that holder.
-        """
-        masses, headline = Counter(), None
-        for block in self.blocks:
-            if block.element.zone != "furniture":
-                masses[block.element.holder] += len(block.text) - block.n_link_chars
-                headline = block.element if block.element.tag == "h1" else headline
-        densest, story = max(masses, key=masses.get, default=None), headline
-        while story is not None and story.n_plain_chars < headline.n_plain_chars + masses[densest] / 4:
-            story = story.parent
-        regions = {None: 0}
-        for element in self._elements:
-            is_story = element is story and element.parent is not None
-            regions[element] = regions[element.parent] | (element is densest) | 2 * is_story
-        return regions, densest and densest.scope
-
-
-def _naming_words(attributes: str) -> frozenset[str]:
-    words = [word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))]
-    return frozenset([*words, "hidden"] if _HIDING.search(attributes) else words)
-
-
-def _zone(element: Element, body: Element) -> str:
-    """What the markup calls an element or its ancestors: ``furniture``, ``article``, ``content`` or ``unnamed``."""
-    outer = element.parent.zone
-    names = (element.words & FURNITURE_WORDS) | (FURNITURE_TAGS & {element.tag})
-    heads_the_text = names == {"header"} and outer != "unnamed" and element.has_headline
-    wraps_the_page = element.has_main or (element.has_headline and 2 * element.n_plain_chars > body.n_plain_chars)
-    if outer == "furniture" or (names and not heads_the_text and not (wraps_the_page and "header" not in names)):
-        return "furniture"
-    if outer == "article" or element.tag == "article":
-        return "article"
-    return "content" if _names_content(element) else outer
-
-
-def _names_content(element: Element) -> bool:
-    return element.tag in ("article", "main") or not element.words.isdisjoint(CONTENT_WORDS)
+            parent = element.parent
+            element.holder = element if element.n_blocks > 1 or element.tag == "article" else parent.holder
+            element.shape = shapes.setdefault((parent.shape, element.tag, element.words), len(shapes) + 1)
+            element.ancestry = parent.ancestry | {element.tag}
+
+
+def _naming_words(attributes: dict[str, str]) -> frozenset[str]:
+    """The words of an element's names. The first of a name is told apart, as in ``ads-left`` and ``no-ads``."""
+    names = " ".join(attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    return frozenset(
+        f"{'later' if place else 'first'}-word:{word.lower()}"
+        for name in names
+        for place, word in enumerate(_NAME_WORD.findall(name))
+    )
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    is_undisplayed = bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or is_undisplayed

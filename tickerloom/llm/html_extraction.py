@@ -2,54 +2,64 @@
 
 from __future__ import annotations
 
-from difflib import SequenceMatcher
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickerloom.llm.crf import ChainModel, Chains, fit_chain_model
 from tickerloom.llm.html_blocks import Page
-from tickerloom.llm.page_labels import MAX_SAMPLE_PAGE_BYTES, sample_pages
+from tickerloom.llm.html_features import block_features, holder_features, holders
+from tickerloom.llm.page_labels import sample_pages
 from tickerloom.operators.columns import require_columns
 
-_LABELLED_BLOCK = pa.struct({"features": pa.list_(pa.string()), "adjoining": pa.bool_(), "label": pa.bool_()})
+_CHAIN = pa.list_(pa.struct({"features": pa.list_(pa.string()), "adjoining": pa.bool_(), "label": pa.bool_()}))
+_EXAMPLE = pa.struct({"holders": _CHAIN, "blocks": _CHAIN})
 
 
-def fit_extractor(
-    labelled: DataFrame, max_pages: int = 1_500, max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES
-) -> ChainModel:
+@dataclass(frozen=True)
+class Extractor:
+    """One model whose votes pick the holder of a page's story, and the chain model that labels the blocks."""
+
+    holders: ChainModel
+    blocks: ChainModel
+
+
+def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, blocks_per_page: int = 128) -> Extractor:
     """Train on rows of ``html`` and its ``main_text``, one block per line.
 
-    At most ``max_pages`` pages of up to ``max_page_bytes`` are used, picked by hash. They are parsed
-    on the executors, and only their features are gathered. Rows with a null are ignored, and a
-    model trained on nothing extracts nothing. ``page_labels.bootstrap_labels`` makes labelled pages
-    from an unlabelled crawl.
+    At most ``max_pages`` pages are used, picked by hash. They are parsed whole on the executors,
+    whatever their size, and the features of at most ``blocks_per_page`` blocks of each are gathered:
+    a run from its beginning and one up to its end. Rows with a null are ignored, and a model trained
+    on nothing extracts nothing. ``page_labels.bootstrap_labels`` makes labelled pages from an
+    unlabelled crawl.
     """
     require_columns(labelled, "html", "main_text")
 
-    @F.arrow_udf("array<struct<features: array<string>, adjoining: boolean, label: boolean>>")
-    def blocks_of(markups: pa.Array, main_texts: pa.Array) -> pa.Array:
-        return pa.array(map(_labelled_blocks, markups.to_pylist(), main_texts.to_pylist()), pa.list_(_LABELLED_BLOCK))
+    @F.arrow_udf(from_arrow_type(_EXAMPLE))
+    def describe(markups: pa.Array, main_texts: pa.Array) -> pa.Array:
+        pages = zip(markups.to_pylist(), main_texts.to_pylist())
+        return pa.array([training_example(*page, blocks_per_page) for page in pages], _EXAMPLE)
 
-    sample = sample_pages(labelled.select("html", "main_text").dropna(), max_pages, max_page_bytes)
-    gathered = sample.select("key", blocks_of("html", "main_text").alias("blocks")).toArrow().sort_by("key")
-    pages = gathered["blocks"].combine_chunks()
-    features, adjoining, labels = pages.flatten().flatten()
-    encoded = features.flatten().dictionary_encode()
-    columns = (pages.value_lengths(), adjoining, labels, pc.list_parent_indices(features), encoded.indices)
-    arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
-    return fit_chain_model(Chains(*arrays, names=encoded.dictionary.to_pylist()))
+    sample = sample_pages(labelled.select("html", "main_text").dropna(), max_pages)
+    gathered = sample.select("key", describe("html", "main_text").alias("example")).toArrow().sort_by("key")
+    return Extractor(*map(_fitted, gathered["example"].combine_chunks().flatten()))
 
 
-def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Add ``text``: the blocks of the whole ``html`` that the model labels as main text, one per line.
 
     Character references are decoded and white space within a block becomes one blank. A page that
     is null, empty or all furniture gives the empty text. Each row is treated on its own, nothing is
-    shuffled, and an empty table gives an empty result.
+    shuffled, and an empty table gives an empty result. No id is needed. An input column named
+    ``text`` is replaced, and all others pass through.
     """
     require_columns(pages, "html")
 
@@ -60,18 +70,63 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return pages.withColumn("text", extract("html"))
 
 
-def main_text(markup: str | None, model: ChainModel) -> str:
+def main_text(markup: str | None, model: Extractor) -> str:
     """The main text of one page."""
     page = Page(markup)
-    return "\n".join(block.text for block in compress(page.blocks, model.decode(page.features(), page.adjoining())))
+    if not page.blocks:
+        return ""
+    candidates = holders(page)
+    votes = [model.holders.vote(features) for features in holder_features(candidates)]
+    labels = model.blocks.decode(block_features(page, candidates[votes.index(max(votes))]), page.adjoining())
+    return "\n".join(block.text for block in compress(page.blocks, labels))
 
 
-def _labelled_blocks(markup: str, text: str) -> list[tuple[list[str], bool, bool]]:
-    """Label the blocks that align, in order, with the lines of the main text."""
+def training_example(markup: str, text: str, most_items: int) -> tuple[list, list]:
+    """A labelled page as chains for both models. The story is the first section of the kind that has most main text."""
     page = Page(markup)
-    lines = [" ".join(line.split()) for line in text.split("\n")]
-    labels = [False] * len(page.blocks)
-    alignment = SequenceMatcher(a=[block.text for block in page.blocks], b=lines, autojunk=False)
-    for first, _, length in alignment.get_matching_blocks():
-        labels[first : first + length] = [True] * length
-    return list(zip(page.features(), page.adjoining(), labels))
+    if not page.blocks:
+        return [], []
+    labels = _aligned([block.text for block in page.blocks], [" ".join(line.split()) for line in text.split("\n")])
+    n_main = Counter(block.element.holder for block in compress(page.blocks, labels))
+    candidates = holders(page)
+    telling = [holder for holder in candidates if n_main[holder.element]] or candidates
+    heaviest = max(telling, key=lambda holder: holder.mass)
+    story = next(holder for holder in telling if holder.element.shape == heaviest.element.shape)
+    rivals = [
+        (features, False, holder is story)
+        for holder, features in zip(candidates, holder_features(candidates))
+        if any(labels) and (holder is story or not n_main[holder.element])
+    ]
+    blocks = zip(block_features(page, story), page.adjoining(), labels)
+    return _both_ends(rivals, len(rivals), most_items), _both_ends(blocks, len(labels), most_items)
+
+
+def _aligned(blocks: Sequence[str], lines: Sequence[str]) -> list[bool]:
+    """Which blocks are the lines, in order. Matching back from the earliest possible end skips earlier look-alikes."""
+    known = set(blocks)
+    lines, n_matched, end = [line for line in lines if line in known], 0, 0
+    for place, block in enumerate(blocks):
+        if n_matched < len(lines) and block == lines[n_matched]:
+            n_matched, end = n_matched + 1, place + 1
+    labels = [False] * len(blocks)
+    for place in reversed(range(end)):
+        if n_matched and blocks[place] == lines[n_matched - 1]:
+            n_matched, labels[place] = n_matched - 1, True
+    return labels
+
+
+def _both_ends(items: Iterable, n_items: int, most: int) -> list:
+    return [item for place, item in enumerate(items) if place < most // 2 or place >= n_items - most // 2]
+
+
+def _fitted(chains: pa.ListArray) -> ChainModel:
+    """A feature of only one page is left out, or the model would learn that page by heart."""
+    features, adjoining, labels = chains.flatten().flatten()
+    encoded = features.flatten().dictionary_encode()
+    columns = (chains.value_lengths(), adjoining, labels, pc.list_parent_indices(features), encoded.indices)
+    *items, owners, numbers = (column.to_numpy(zero_copy_only=False) for column in columns)
+    pages = pc.list_parent_indices(chains).to_numpy()[owners]
+    n_pages = np.bincount(np.unique((numbers.astype(np.int64) << 32) | pages) >> 32)
+    kept = n_pages[numbers] >= min(2, len(chains))
+    model = fit_chain_model(Chains(*items, owners[kept], numbers[kept], encoded.dictionary.to_pylist()))
+    return ChainModel({name: weight for name, weight in model.weights.items() if weight}, model.transitions)

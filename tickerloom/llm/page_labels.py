@@ -2,7 +2,8 @@
 
 A page that marks its article as such labels itself. Those pages alone would teach a model to look
 for that one tag, so the crawl's words are also set in other common layouts, from semantic markup
-down to nameless tables, where the main text is known by construction.
+down to nameless tables, where the main text is known by construction. Their parts bear usual
+names, names that mean nothing to the model, misleading names or none.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import random
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,43 +19,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.frames import stage
-from tickerloom.llm.html_blocks import CONTENT_WORDS, Page
+from tickerloom.llm.html_blocks import HEADINGS, Page
 from tickerloom.operators.columns import require_columns
 
-MAX_SAMPLE_PAGE_BYTES = 256 << 10
-
 _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
 
 # What articles have between their paragraphs: an element, and the tag of its items.
-_INSERTS = (("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("div", "pre"), ("table", "td"))
-
-
-def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int, pick_by: str = "html") -> DataFrame:
-    """Those of bounded size among the ``max_pages`` pages with the least ``key``, a hash of ``pick_by``.
+_INSERTS = (("ul", "li"), ("ol", "li"), ("blockquote", "p"), ("div", "pre"), ("table", "td"), ("figure", "figcaption"))
+_PLAIN_TAGS = frozenset(["blockquote", "li", "ol", "p", "pre", "ul", *HEADINGS])
+
+# Words by which pages commonly name their parts.
+_NAMES = {
+    "content": "article body content entry main post story text".split(),
+    "advert": "ad ads adsbygoogle advert advertisement adverts banner promo sponsor sponsored".split(),
+    "comments": "comment comments discussion disqus replies reply respond responses".split(),
+    "footer": "contentinfo copyright foot footer".split(),
+    "form": "login newsletter search signup subscribe".split(),
+    "header": "header masthead toolbar topbar".split(),
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination share social tags".split(),
+    "notice": "alert consent cookie cookies dialog gdpr modal notice popup".split(),
+    "sidebar": "aside complementary recommended related side sidebar widget".split(),
+}
+
+
+def sample_pages(pages: DataFrame, max_pages: int, pick_by: str = "html") -> DataFrame:
+    """The pages that have html among the ``max_pages`` with the least ``key``, a hash of ``pick_by``.
 
     Only the keys compete, so no task gathers the pages themselves. Picking by an id column also
     saves a pass over the html.
     """
     keyed = pages.withColumn("key", F.xxhash64(pick_by))
     last_key = keyed.select("key").distinct().orderBy("key").limit(max_pages).agg(F.max("key")).first()[0]
-    picked = keyed.where((F.col("key") <= F.lit(last_key)) & F.octet_length("html").between(1, max_page_bytes))
-    return stage(picked.dropDuplicates(["key"]))
+    return stage(keyed.where((F.col("key") <= F.lit(last_key)) & (F.col("html") != "")).dropDuplicates(["key"]))
 
 
 def bootstrap_labels(
-    pages: DataFrame,
-    pick_by: str = "html",
-    max_pages: int = 300,
-    n_layouts: int = 1_200,
-    max_page_bytes: int = MAX_SAMPLE_PAGE_BYTES,
+    pages: DataFrame, pick_by: str = "html", max_pages: int = 300, n_layouts: int = 1_500
 ) -> DataFrame:
-    """Rows of ``html`` and ``main_text``, from a sample of at most ``max_pages`` pages of ``max_page_bytes`` each.
+    """Rows of ``html`` and ``main_text``, from a sample of at most ``max_pages`` pages of any size.
 
-    They are the sampled pages that declare one article, and about ``n_layouts`` rearranged ones.
-    Where the sample has no words, as in a crawl of only huge pages, the layouts get filler text.
+    They are the sampled pages that declare one plain article, and about ``n_layouts`` rearranged ones.
+    The layouts get filler text only from a page without any words.
     """
     require_columns(pages, "html", pick_by)
-    sample = sample_pages(pages.select(*sorted({"html", pick_by})), max_pages, max_page_bytes, pick_by)
+    sample = sample_pages(pages.select(*sorted({"html", pick_by})), max_pages, pick_by)
     if sample.isEmpty():
         sample = pages.sparkSession.range(1).select(F.lit("").alias("html"), F.col("id").alias("key"))
     layouts_per_page = math.ceil(n_layouts / sample.count())
@@ -67,112 +76,172 @@ def bootstrap_labels(
 
 
 def _labelled(markup: str, chance: random.Random, n_layouts: int) -> Iterator[tuple[str, str]]:
-    blocks = Page(markup).blocks
-    article = [block for block in blocks if block.element.zone == "article"]
-    if len({block.element.scope for block in article}) == 1:
-        yield markup, "\n".join(block.text for block in article)
-    words = [word for block in blocks for word in block.text.replace("©", "").split() if len(word) < 40]
+    page = Page(markup)
+    articles = [element for element in page.elements if element.tag == "article"]
+    inside = [element for element in page.elements if "article" in element.ancestry and element.tag != "article"]
+    if len(articles) == 1 and all(element.tag in _PLAIN_TAGS and not element.words for element in inside):
+        yield markup, "\n".join(block.text for block in page.blocks if "article" in block.element.ancestry)
+    words = [word for block in page.blocks for word in block.text.replace("©", "").split() if len(word) < 40]
     yield from (_Layout(words or _FILLER, chance).page() for _ in range(n_layouts))
 
 
 class _Layout:
-    """One page around an article, whose parts are told apart by tags, by class names or not at all."""
+    """One page around an article, whose parts are told apart by tags, by usual or foreign names, or not at all."""
 
     def __init__(self, words: list[str], chance: random.Random):
         self._words, self._chance, self._main = words, chance, []
-        self._styles = chance.choice([["tags"], ["names"], ["nameless"], ["tags", "names", "nameless", "nameless"]])
+        styles = ["tags", "names", "foreign", "nameless"]
+        self._styles = chance.choice([styles, styles, styles, *[[style] for style in styles]])
+        self._paragraph = chance.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", f'<p class="{self._foreign()}">{{}}</p>'])
+        self._most_words, self._clutter = chance.choice([15, 30, 30, 60, 120]), chance.choice([0.1, 0.3, 0.55, 0.55])
 
     def page(self) -> tuple[str, str]:
-        """The html and its main text."""
+        """The html and its main text. A few pages have none, and many have little around it."""
+        if self._happens(0.03):
+            self._styles = ["tags"]
+            return "".join([self._menu(), *self._some(self._notice, self._sidebar, self._footer)]), ""
         columns = [self._content(), *self._some(self._sidebar, self._advert)]
         self._chance.shuffle(columns)
-        if self._happens(0.15):
+        if self._happens(0.1):
             rows = [[self._text(1, 6)], columns, [f"&copy; {self._text(2, 10)}"]]
             columns = ["<table>", *["<tr><td>" + "<td>".join(cells) for cells in rows], "</table>"]
         elif self._happens(0.4):
-            columns = [self._part("main", "main", "".join(columns))]
+            columns = [self._part("main", "content", "".join(columns))]
         above = self._some(self._notice, self._masthead, self._menu, self._advert)
         below = self._some(self._comments, self._form, self._footer, self._notice)
-        return f"<html><body>{''.join([*above, *columns, *below])}</body></html>", "\n".join(self._main)
+        body = "".join([*above, *columns, *below])
+        if self._happens(0.2):
+            body = self._part("form", "content", body)
+        return f"<html><body>{body}</body></html>", "\n".join(self._main)
 
     def _content(self) -> str:
-        headline = self._main_block(self._chance.choice(["h1", "h1", "h2"]), 2, 12) if self._happens(0.85) else ""
-        sections = [self._section() for _ in range(self._chance.choice([1, 1, 2, 4]))]
-        wrapping = self._chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"])
-        text = headline + "".join(map(wrapping.format, sections))
-        name = self._chance.choice(sorted(CONTENT_WORDS))
-        if self._happens(0.2):
-            return f"<div>{text}</div>" if self._happens(0.5) else text
-        article = self._part(self._chance.choice(["article", "article", "main"]), name, text)
+        headline = self._main_block(self._chance.choice(["h1", "h1", "h2"]), 2, 12) if self._happens(0.75) else ""
+        form = self._chance.choice(["flat", "flat", "flat", "flat", "body", "sections"])
+        if headline and self._happens(0.25):
+            standfirst = self._main_block("p", 5, 25) if self._happens(0.4) else ""
+            headline = self._part("header", "content", headline + standfirst)
+        elif form != "flat" and self._happens(0.3):
+            headline += self._main_block("p", 5, 25)
+        n_sections = self._chance.choice([1, 1, 2, 3])
+        sections = [self._section(form == "sections" or number > 0) for number in range(n_sections)]
+        if form == "sections":
+            wrapping = self._chance.choice(["<section>{}</section>", self._part("section", "content", "{}")])
+            sections = map(wrapping.format, sections)
+        text = "".join(sections)
+        text = headline + (self._part("div", "content", text) if form == "body" else text)
+        text += "".join(self._some(self._advert, self._menu, self._comments, self._tag_line, self._form)[:2])
+        if self._happens(0.1):
+            return text
+        article = self._part(self._chance.choice(["article", "article", "main"]), "content", text)
         return "".join([article, *self._some(self._menu, self._comments, self._teasers)])
 
-    def _section(self) -> str:
-        parts = [self._main_block(self._chance.choice(["h2", "h3"]), 1, 8)] if self._happens(0.4) else []
-        for _ in range(self._chance.randint(1, 5)):
-            tag, most_words = self._chance.choice(["p", "p", "p", "div"]), self._chance.choice([12, 60, 120])
-            parts.append(self._main_block(tag, 1, most_words))
-            if self._happens(0.2):
+    def _section(self, is_headed: bool) -> str:
+        parts = [self._main_block(self._chance.choice(["h2", "h3"]), 1, 8)] if is_headed else []
+        for number in range(self._chance.randint(2, 5)):
+            if number and self._happens(0.1):
+                parts.append(self._chance.choice([self._advert, self._advert, self._menu, self._form])())
+            parts.append(self._paragraph.format(self._main_text(2, self._most_words, sentence=True)))
+            if self._happens(0.12):
                 outer, inner = self._chance.choice(_INSERTS)
                 items = [self._main_block(inner, 1, 14) for _ in range(self._chance.randint(1, 4))]
-                parts.append(f"<{outer}>{''.join(items)}</{outer}>")
-            if "nameless" not in self._styles and self._happens(0.1):
-                parts.append(self._chance.choice([self._advert, self._menu, self._form, self._comments])())
+                name = f' class="{self._foreign()}"' if self._happens(0.25) else ""
+                parts.append(f"<{outer}{name}>{''.join(items)}</{outer}>")
+            elif self._happens(0.04):
+                parts.append(self._main_block(self._chance.choice(["blockquote", "pre"]), 3, 20))
         return "".join(parts)
 
     def _main_block(self, tag: str, fewest: int, most: int) -> str:
-        pieces = [self._text(fewest, most, sentence=tag in ("p", "div"))]
-        if linked := self._happens(0.2):
-            pieces.insert(0, self._text(1, 4))
+        return f"<{tag}>{self._main_text(fewest, most, sentence=tag == 'p' or self._happens(0.2))}</{tag}>"
+
+    def _main_text(self, fewest: int, most: int, sentence: bool) -> str:
+        pieces = [self._text(fewest, most, sentence)]
+        if linked := self._happens(0.12):
+            pieces.insert(0, self._text(1, 3))
         self._main.append(html.unescape(" ".join(pieces)))
-        return f"<{tag}>" + ('<a href="#">{}</a> {}' if linked else "{}").format(*pieces) + f"</{tag}>"
+        return ('<a href="#">{}</a> {}' if linked else "{}").format(*pieces)
 
     def _masthead(self) -> str:
-        name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._link(3))
-        return self._part("header", "header", f"{name}<p>{self._text(2, 9)}</p>")
+        name = self._link(3) if self._happens(0.6) else self._text(1, 3)
+        motto = f"<p>{self._text(2, 9)}</p>" if self._happens(0.5) else ""
+        title = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(name)
+        return self._part("header", "header", title + motto)
 
     def _menu(self) -> str:
-        links = [self._link(self._chance.choice([2, 9])) for _ in range(self._chance.randint(2, 7))]
+        links = [self._link(self._chance.choice([2, 9])) for _ in range(self._chance.randint(2, 5))]
         listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
-        return self._part("nav", "menu", listed if self._happens(0.6) else " | ".join(links))
+        if self._happens(0.1):
+            return listed
+        return self._part("nav", "menu", self._chance.choice([listed, " | ".join(links)]))
 
     def _notice(self) -> str:
         text = " ".join([self._text(6, 30, sentence=True), *self._some(self._link)])
-        return self._part("dialog", "notice", f"<p>{text}</p>")
+        return self._part("dialog", "notice", self._maybe_paragraph(text) + "".join(self._some(self._button)))
 
     def _advert(self) -> str:
-        return self._part("aside", "ad", self._link(10) if self._happens(0.5) else self._text(3, 16, sentence=True))
+        pitch = self._maybe_paragraph(self._link(10) if self._happens(0.3) else self._text(3, 20, sentence=True))
+        label = f"<{(tag := self._chance.choice(['h4', 'p']))}>{self._text(1, 2)}</{tag}>" if self._happens(0.2) else ""
+        return self._part("aside", "advert", label + pitch)
 
     def _sidebar(self) -> str:
-        about = f"<p>{self._text(5, 40, sentence=True)}</p>" if self._happens(0.5) else ""
-        return self._part("aside", "sidebar", f"<h3>{self._text(1, 3)}</h3>{about}{self._menu()}")
+        about = [f"<p>{self._text(5, 40, sentence=True)}</p>" for _ in range(self._chance.randint(0, 2))]
+        return self._part("aside", "sidebar", "".join([*self._some(self._caption), *about, *self._some(self._menu)]))
 
     def _comments(self) -> str:
-        authors = [self._link() if self._happens(0.5) else self._text(1, 4) for _ in range(self._chance.randint(1, 4))]
-        posts = [f"<div><div>{author}</div><p>{self._text(3, 60, sentence=True)}</p></div>" for author in authors]
-        return self._part("div", "comments", f"<h3>{self._text(1, 2)}</h3>{''.join(posts)}")
+        box = self._part(self._chance.choice(["article", "div"]), "comments", "{}")
+        signed = box.format("<div>{}</div><p>{}</p>")
+        post = self._chance.choice(["<p>{1}</p>", box.format("<p>{1}</p>"), signed, signed])
+        author = self._link if self._happens(0.4) else lambda: self._text(1, 4)
+        n_posts, is_listed = self._chance.choice([1, 1, 2, 2, 3, 4, 12]), self._happens(0.15)
+        posts = [post.format(author(), self._text(3, 40, sentence=True)) for _ in range(n_posts)]
+        thread = f"<ol><li>{'<li>'.join(posts)}</ol>" if is_listed else "".join(posts)
+        return self._part("div", "comments", (self._caption() if self._happens(0.5) else "") + thread)
 
     def _teasers(self) -> str:
-        texts = [self._text(5, 30, sentence=True) for _ in range(self._chance.randint(1, 3))]
-        teasers = "".join(f"<article><p>{text}</p></article>" for text in texts)
-        return self._part("aside", "related", teasers) if self._happens(0.5) else ""
+        texts = [f"<p>{self._text(5, 20, sentence=True)}</p>" for _ in range(self._chance.randint(1, 3))]
+        teasers = "".join(f"<article><h3>{self._link(6)}</h3>{text}</article>" for text in texts)
+        return self._part("aside", "sidebar", teasers) if self._happens(0.5) else ""
 
     def _form(self) -> str:
-        fields = f"<label>{self._text(1, 2)}</label><input><button>{self._text(1, 2)}</button>"
-        return f"<form><p>{self._text(3, 20, sentence=True)}</p>{fields}</form>"
+        fields = f"<label>{self._text(1, 2)}</label><input>{self._button()}" if self._happens(0.7) else ""
+        form = f"<form><p>{self._text(3, 20, sentence=True)}</p>{fields}</form>"
+        return self._part("div", "form", form) if self._happens(0.4) else form
+
+    def _tag_line(self) -> str:
+        return f"<footer>{self._maybe_paragraph(self._text(2, 10))}</footer>" if self._happens(0.5) else ""
 
     def _footer(self) -> str:
-        sign = "&copy; " if self._happens(0.7) else ""
-        imprint = f"<p>{sign}{self._text(2, 16, sentence=True)}</p>"
-        if sign and self._happens(0.2):
-            return self._chance.choice(["", "<hr>"]) + imprint
-        return self._part("footer", "footer", "".join([imprint, *self._some(self._menu)]))
-
-    def _part(self, tag: str, name: str, inner: str) -> str:
-        style = self._chance.choice(self._styles)
-        if style == "tags" and tag != "div":
-            return f"<{tag}>{inner}</{tag}>"
-        box = self._chance.choice(["div", "div", "section"])
-        return f"<{box}>{inner}</{box}>" if style == "nameless" else f'<{box} class="{name}">{inner}</{box}>'
+        sign = "&copy; " if self._happens(0.6) else ""
+        imprint = f"{sign}{self._text(2, 16, sentence=True)}"
+        if sign and self._happens(0.25):
+            return f"{self._chance.choice(['', '<hr>'])}<p>{imprint}</p>"
+        return self._part("footer", "footer", "".join([self._maybe_paragraph(imprint), *self._some(self._menu)]))
+
+    def _part(self, tag: str, kind: str, inner: str) -> str:
+        """An element around a part. Around the article, further classes may name any other part."""
+        style, names = self._chance.choice(self._styles), []
+        if style == "names":
+            pattern = self._chance.choice(["{}", "{}", "{}-{}", "{1}-{0}"])
+            names.append(pattern.format(self._chance.choice(_NAMES[kind]), self._foreign()))
+        elif style == "foreign" or (style == "tags" and self._happens(0.2)):
+            names.append(self._foreign())
+        if kind == "content" and self._happens(0.35):
+            names.append(f"{self._foreign()}-{self._chance.choice(self._chance.choice(list(_NAMES.values())))}")
+        tag = tag if style == "tags" else self._chance.choice(["div", "div", "div", "section" if names else "div"])
+        return f'<{tag} class="{" ".join(names)}">{inner}</{tag}>'
+
+    def _foreign(self) -> str:
+        """A word that no other page has, as the names of another language or of a framework are."""
+        return "".join(self._chance.choices(string.ascii_lowercase, k=7))
+
+    def _caption(self) -> str:
+        tag = self._chance.choice(["h2", "h3", "h3", "h4"])
+        return f"<{tag}>{self._text(1, 3)}</{tag}>"
+
+    def _button(self) -> str:
+        return f"<button>{self._text(1, 2)}</button>"
+
+    def _maybe_paragraph(self, text: str) -> str:
+        return f"<p>{text}</p>" if self._happens(0.5) else text
 
     def _link(self, most: int = 2) -> str:
         return f'<a href="#">{self._text(1, most)}</a>'
@@ -182,7 +251,7 @@ class _Layout:
         return html.escape(words) + ("." if sentence and self._happens(0.85) else "")
 
     def _some(self, *parts) -> list[str]:
-        return [part() for part in parts if self._happens(0.55)]
+        return [part() for part in parts if self._happens(self._clutter)]
 
     def _happens(self, chance: float) -> bool:
         return self._chance.random() < chance
