@@ -52,6 +52,28 @@ def test_every_turn_is_read_back_once_from_windows_within_the_budget(spark, as_i
         assert "".join(window.loss_text for window in own) == answers
 
 
+def greedy_windows(sizes, budget):
+    """The first new turn and the tokens of each window of a conversation that opens with a system turn."""
+    windows, start = [], 1
+    while start < len(sizes):
+        pasts = [sum(sizes[first:start]) for first in range(max(1, start - budget.history_turns), start)]
+        room = min(budget.history_tokens, budget.tokens - sizes[0] - sizes[start])
+        n_tokens, end = sizes[0] + next((past for past in pasts if past <= room), 0) + sizes[start], start + 1
+        while end < len(sizes) and n_tokens + sizes[end] <= budget.tokens:
+            n_tokens, end = n_tokens + sizes[end], end + 1
+        windows.append((start if windows else 0, n_tokens))
+        start = end
+    return windows
+
+
+@pytest.mark.parametrize("segment_turns", [1, 256, 5000])
+def test_a_thousand_turns_get_the_plain_greedy_windows_however_they_are_dealt_out(spark, segment_turns):
+    lengths = [3, *random.Random(1).choices([0, 1, 2, 30, 300, 1100], [40, 40, 40, 10, 2, 1], k=999)]
+    turns = frame(spark, TURNS, [(1, at, "user" if at else "system", "w " * n) for at, n in enumerate(lengths)])
+    expected = greedy_windows([length + 4 for length in lengths], Budget())
+    assert tuples(chat_windows(turns, segment_turns=segment_turns), "first_turn", "n_tokens") == expected
+
+
 def test_nulls_ties_repeats_and_a_turn_beyond_the_budget(spark):
     long = "word " * 200_000
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, None, None)]

@@ -64,29 +64,30 @@ def chat_windows(conversations: DataFrame, budget: Budget = Budget(), segment_tu
     points, from 0, of the new assistant texts. Every assistant text is thus a target exactly once.
 
     A turn is never shortened. One that is too long gets a window of its own, marked
-    ``over_budget``. No task gathers much more than ``segment_turns`` turns of a conversation: a
-    longer one is dealt out in segments, each of which starts a new window.
+    ``over_budget``. No task gathers much more than ``segment_turns`` texts of a conversation. The
+    windows of a longer one are chosen from its token counts alone, and its texts are then dealt out
+    in segments of whole windows. So that setting changes no window.
 
     A null role or text is empty. Rows are ordered by ``turn``, null last, then by role and text,
     and a repeated row is a turn of its own. Rows with a null ``conv_id`` form one conversation.
-    Other columns are ignored, and an empty table gives no windows.
+    The id may be of any type, other columns are ignored, and an empty table gives no windows.
     """
     require_columns(conversations, "conv_id", "turn", "role", "text")
-    if not 0 <= budget.history_turns < segment_turns:
-        raise ValueError("history_turns must be at least 0 and less than segment_turns")
+    if budget.history_turns < 0 or segment_turns < 1:
+        raise ValueError("history_turns must be at least 0 and segment_turns at least 1")
     turns, first = F.col("turns"), F.col("turns")[0]
     opens_with_system = (first["role"] == "system") & ((F.col("segment") == 0) | (first["place"] == 0))
     in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
     sizes = F.transform(turns, lambda turn: budget.count(turn["text"]) + _TOKENS_AROUND_A_TEXT)
     segments = (
-        _by_segment(conversations, budget.history_turns, segment_turns)
+        _by_segment(conversations, budget, segment_turns)
         .groupBy("conv_id", "n_rows", "segment")
         .agg(in_order.alias("turns"), F.count_if("carried").cast("int").alias("n_carried"))
         .withColumns({"n_system": opens_with_system.cast("int"), "before": array_scan(sizes)})
     )
     n_system, history, start, end = map(F.col, ("n_system", "span.history", "span.start", "span.end"))
     is_opening = (F.col("segment") == 0) & (F.col("number") == 0)
-    first_turn = F.col("segment") * segment_turns + start - F.col("n_carried")
+    first_turn = F.col("segment") + start - F.col("n_carried")
     members = F.concat(F.slice(turns, 1, n_system), F.slice(turns, history + 1, end - history))
     windows = segments.select("*", F.posexplode(_spans(budget)).alias("number", "span")).select(
         "conv_id",
@@ -123,8 +124,8 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"new_turns": F.transform(new, parse), "loss_text": loss_text})
 
 
-def _by_segment(conversations: DataFrame, history_turns: int, segment_turns: int) -> DataFrame:
-    """Each turn in its ``segment``, and ``carried`` into the later ones that repeat it.
+def _by_segment(conversations: DataFrame, budget: Budget, segment_turns: int) -> DataFrame:
+    """Each turn in its ``segment``, named by its first place, and ``carried`` into the later ones that repeat it.
 
     Only the turns of long conversations need to be numbered for this, by a distributed prefix sum,
     and only they get ``n_rows``.
@@ -139,15 +140,35 @@ def _by_segment(conversations: DataFrame, history_turns: int, segment_turns: int
     long = stage(turns.groupBy("key").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > segment_turns))
     whole = skew_join(turns, long, ["key"], ["place"], "left_anti", sizes=long)
     divided = skew_join(turns, long, ["key"], ["place"], sizes=long)
-    numbered = running_sums(divided, ["key"], [F.asc("place"), F.asc("role"), F.asc("text")], count=F.lit(1))
-
-    place = F.col("count") - 1
-    needed_until = F.when((place == 0) & (F.col("role") == "system"), F.col("n_rows")).otherwise(place + history_turns)
-    own, last = (F.floor(at / segment_turns) for at in (place, F.least(needed_until, F.col("n_rows") - 1)))
-    segments = F.posexplode(F.sequence(own, last)).alias("hops", "segment")
-    dealt = numbered.select("conv_id", place.alias("place"), "role", "text", "n_rows", segments)
-    undivided = whole.drop("key").withColumns({"hops": F.lit(0), "segment": F.lit(0)})
-    return undivided.unionByName(dealt, allowMissingColumns=True).withColumn("carried", F.col("hops") > 0)
+    counted = running_sums(divided, ["key"], [F.asc("place"), F.asc("role"), F.asc("text")], count=F.lit(1))
+    numbered = counted.withColumn("place", F.col("count") - 1).drop("count")
+    dealt = numbered.join(_segment_places(numbered, budget, segment_turns), ["key", "place"]).drop("key")
+    undivided = whole.drop("key").withColumns({"segment": F.lit(0), "carried": F.lit(False)})
+    return undivided.unionByName(dealt, allowMissingColumns=True)
+
+
+def _segment_places(numbered: DataFrame, budget: Budget, segment_turns: int) -> DataFrame:
+    """The places that each segment needs. One begins with the first window of every ``segment_turns`` turns."""
+
+    def firsts(starts: Column) -> Column:
+        def opens_a_stretch(start: Column, at: Column) -> Column:
+            return (at > 0) & (F.floor(start / segment_turns) > F.floor(F.get(starts, at - 1) / segment_turns))
+
+        return F.array_prepend(F.filter(starts, opens_a_stretch), 0)
+
+    size = (budget.count(F.col("text")) + _TOKENS_AROUND_A_TEXT).alias("size")
+    outlines = numbered.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("place", size)))["size"].alias("turns"),
+        F.count_if((F.col("place") == 0) & (F.col("role") == "system")).cast("int").alias("n_system"),
+    )
+    planned = outlines.withColumns({"before": array_scan(F.col("turns")), "n_carried": F.lit(0)}).select(
+        "key", "n_system", F.size("turns").alias("n_turns"), once(_spans(budget)["start"], firsts).alias("segment")
+    )
+    ends = F.array_append(F.slice("segment", 2, F.size("segment")), F.col("n_turns")).alias("end")
+    segments = planned.select("key", "n_system", F.inline(F.arrays_zip("segment", ends)))
+    own = F.sequence(F.greatest(F.col("segment") - budget.history_turns, F.lit(0)), F.col("end") - 1)
+    places = F.explode(F.array_union(F.array_repeat(F.lit(0), "n_system"), own)).alias("place")
+    return segments.select("key", "segment", places).withColumn("carried", F.col("place") < F.col("segment"))
 
 
 def _tokens(history: Column, end: Column) -> Column:
