@@ -27,7 +27,7 @@ def test_the_index_locates_every_occurrence(part, repeats, phrase):
     assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 100, "block_bytes": 90}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 100, "block_bytes": 12}])
 def test_hits_agree_with_a_plain_search_however_shards_and_blocks_are_cut(spark, sizes):
     chance = random.Random(1)
 
@@ -40,6 +40,8 @@ def test_hits_agree_with_a_plain_search_however_shards_and_blocks_are_cut(spark,
     items += [(5, "x y"), (6, "x y"), (None, "lone"), (1, None), (2, "?")]
     overlap = find_benchmark_overlap(documents(spark, texts), frame(spark, ITEMS, items * 2), window=4, **sizes)
     assert by_id(overlap, "doc_id", "n_words", "n_hit", "item_ids") == plain.contamination(texts, items, 4)
+    plan = overlap._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and not overlap.inputFiles()
 
 
 def test_a_passage_is_cut_from_the_end_of_a_long_text(spark):

@@ -9,22 +9,28 @@ hash, and the corpus is never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.fm_index import FMIndex
-from tickerloom.llm.frames import disclose, enclose, stage
+from tickerloom.llm.frames import disclose, enclose
 from tickerloom.llm.words import ALPHANUMERIC_LOWER, SPANS, Words, chunks, offsets_of, ranges
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.ranking import running_sums
+from tickerloom.runtime import scratch_folder
+from tickerloom.sources.folders import Folder
+from tickerloom.sources.landed import open_store
 
 _OVERLAP = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
+_SHARDS_AT_ONCE = 4
 
 
 def find_benchmark_overlap(
@@ -37,33 +43,44 @@ def find_benchmark_overlap(
     one window. Adds ``n_words``, ``n_hit``, ``hit_spans`` in words from 0, the distinct ``item_ids``
     found, sorted as strings, and ``contaminated``.
 
-    The benchmark goes to the tasks in measured blocks of ``block_bytes``, plus one item at most. Each
-    further block takes another pass over the documents. An index covers ``shard_bytes`` of text, or
-    one longer document, and no occurrence spans two documents.
+    An index covers ``shard_bytes`` of text, or one longer document, and no occurrence spans two
+    documents. It is built once. The benchmark is stored in the shared folder in blocks of
+    ``block_bytes``, plus one item at most, which pass the index one by one. So a benchmark of any
+    size takes one scan of the documents.
 
     A null text has no words, in either table. Items that share an id count as one, and an item
     without an id hits words but is not listed. Each document row is judged on its own, also a
-    repeated one. An empty benchmark hits nothing, and an empty table gives an empty result.
+    repeated one. An empty benchmark hits nothing, and an empty table gives an empty result. No
+    document id is needed. Input columns named like the results are replaced, and others pass through.
     """
     require_columns(docs, "text")
     require_columns(benchmark, "item_id", "text")
     if window < 1:
         raise ValueError("window must be at least 1")
-    rows = enclose(docs, hit_spans=F.array().cast(SPANS), item_ids=F.array().cast("array<string>"))
-    shipped = None
-    for block in _blocks(benchmark, block_bytes):
-        if shipped is not None:
-            rows = stage(rows)
-            shipped.destroy()
-        shipped = docs.sparkSession.sparkContext.broadcast(block)
-        rows = rows.withColumn("found", _search(shipped, window, shard_bytes)).select(
-            "row",
-            "found.n_words",
-            "found.n_hit",
-            "found.hit_spans",
-            F.array_sort(F.array_compact(F.array_union("item_ids", "found.item_ids"))).alias("item_ids"),
-        )
-    return disclose(rows, **{name: F.col(name) for name in rows.columns[1:]}, contaminated=F.col("n_hit") > 0)
+    store, blocks = _stored_blocks(benchmark, block_bytes)
+
+    @F.arrow_udf(_OVERLAP)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def phrases_of(block: str) -> _Phrases:
+            return _Phrases(pq.read_table(block, filesystem=open_store(store), use_threads=False), window)
+
+        def overlap(texts: pa.Array) -> list[pa.Array]:
+            shards = [_Shard(texts[rows]) for rows in chunks(texts, max_bytes=shard_bytes)]
+            for block, shard in product(blocks, shards):
+                shard.search(phrases_of(block))
+            return [shard.report() for shard in shards]
+
+        for texts in batches:
+            groups = chunks(texts, max_bytes=_SHARDS_AT_ONCE * shard_bytes)
+            yield pa.concat_arrays([report for rows in groups for report in overlap(texts[rows])])
+
+    return disclose(
+        enclose(docs, found=search("text")),
+        **{name: F.col("found")[name] for name in ("n_words", "n_hit", "hit_spans")},
+        item_ids=F.array_sort(F.array_distinct(F.array_compact("found.item_ids"))),
+        contaminated=F.col("found.n_hit") > 0,
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -82,29 +99,15 @@ def cut_hit_spans(overlap: DataFrame) -> DataFrame:
     return overlap.withColumn("text", cut("text", "hit_spans"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark's items, one block at a time and at least one."""
+def _stored_blocks(benchmark: DataFrame, block_bytes: int) -> tuple[str, list[str]]:
+    """Write the distinct items to the shared folder, and return its file system and the path of each block there."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna(subset="text").distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     summed = running_sums(items, (), [F.asc("item_id"), F.asc("text")], bytes_so_far=size)
-    numbered = summed.withColumn("block", F.floor((F.col("bytes_so_far") - size) / block_bytes))
-    for number in range((numbered.agg(F.max("block")).first()[0] or 0) + 1):
-        block = numbered.where(F.col("block") == number).select("item_id", "text").toArrow()
-        if block.num_rows or number == 0:
-            yield block
-
-
-def _search(block: Broadcast, window: int, shard_bytes: int) -> Column:
-    """What a block finds in ``row.text``, with its spans merged into the ``hit_spans`` so far."""
-
-    @F.arrow_udf(_OVERLAP)
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        phrases = _Phrases(block.value, window)
-        for texts, spans in batches:
-            shards = chunks(texts, max_bytes=shard_bytes)
-            yield pa.concat_arrays([phrases.overlap(texts[shard], spans[shard]) for shard in shards])
-
-    return search("row.text", "hit_spans")
+    numbered = summed.select("item_id", "text", F.floor((F.col("bytes_so_far") - size) / block_bytes).alias("block"))
+    folder = Folder(benchmark.sparkSession, scratch_folder(benchmark.sparkSession, "benchmark"))
+    numbered.repartition("block").write.partitionBy("block").parquet(folder.path)
+    return folder.store, [folder.child(name).local_part.lstrip("/") for name in folder.subfolders()]
 
 
 class _Phrases:
@@ -112,39 +115,56 @@ class _Phrases:
 
     def __init__(self, items: pa.Table, window: int):
         words = Words(items["text"], ALPHANUMERIC_LOWER)
-        self._item_ids = items["item_id"].combine_chunks()
-        self._words = words.spelled().dictionary_encode()
-        self._items, self._begins, self._ends = words.windows(window, whole_if_short=True)
+        self.item_ids = items["item_id"].combine_chunks()
+        self.words = words.spelled().dictionary_encode()
+        self.items, self.begins, self.ends = words.windows(window, whole_if_short=True)
 
-    def overlap(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
-        """Index one shard and report on each of its texts."""
-        words = Words(texts, ALPHANUMERIC_LOWER)
-        encoded = words.spelled().dictionary_encode()
-        symbols = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.first[1:], _END_OF_DOCUMENT)
-        index = FMIndex(symbols, len(encoded.dictionary) + _FIRST_WORD)
 
-        known = pc.add(pc.index_in(self._words.dictionary, encoded.dictionary), _FIRST_WORD).fill_null(-1)
-        first_rows, n_rows = index.search(known.take(self._words.indices).to_numpy(), self._begins, self._ends)
+class _Shard:
+    """The index of some texts, and what has been found in it so far."""
+
+    def __init__(self, texts: pa.Array):
+        self._words = Words(texts, ALPHANUMERIC_LOWER)
+        encoded = self._words.spelled().dictionary_encode()
+        symbols = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, self._words.first[1:], _END_OF_DOCUMENT)
+        self._vocabulary, self._index = encoded.dictionary, FMIndex(symbols, len(encoded.dictionary) + _FIRST_WORD)
+        self._hit_texts, self._hit_items = np.zeros(0, np.int64), pa.array([], pa.string())
+        self._spans = self._words.merged_spans(self._hit_texts, self._hit_texts)
+
+    def search(self, phrases: _Phrases) -> None:
+        """Locate the phrases, and merge their occurrences into the spans."""
+        words = self._words
+        known = pc.add(pc.index_in(phrases.words.dictionary, self._vocabulary), _FIRST_WORD).fill_null(-1)
+        symbols = known.take(phrases.words.indices).to_numpy()
+        first_rows, n_rows = self._index.search(symbols, phrases.begins, phrases.ends)
 
         # Equal windows of different items have the same rows and length, and are located once.
         found = np.flatnonzero(n_rows)
-        outcomes = np.stack([first_rows[found], n_rows[found], self._ends[found] - self._begins[found]])
+        outcomes = np.stack([first_rows[found], n_rows[found], phrases.ends[found] - phrases.begins[found]])
         (first_rows, n_rows, lengths), phrase_of_window = np.unique(outcomes, axis=1, return_inverse=True)
-        places = index.locate(ranges(first_rows, n_rows))
+        places = self._index.locate(ranges(first_rows, n_rows))
         phrase = np.repeat(np.arange(len(n_rows)), n_rows)
         text = np.searchsorted(words.first + np.arange(len(words.first)), places, side="right") - 1
 
-        begins, (earlier_begins, earlier_ends) = places - text, words.runs_of(earlier_spans)
-        spans = words.merged_spans(np.append(begins, earlier_begins), np.append(begins + lengths[phrase], earlier_ends))
-        item_ids = self._ids_by_text(len(texts), [text, phrase], [phrase_of_window.ravel(), self._items[found]])
-        fields = [words.counts, words.covered(spans), spans, item_ids]
+        begins, (earlier_begins, earlier_ends) = places - text, words.runs_of(self._spans)
+        ends = begins + lengths[phrase]
+        self._spans = words.merged_spans(np.append(begins, earlier_begins), np.append(ends, earlier_ends))
+        texts, items = _items_by_text([text, phrase], [phrase_of_window.ravel(), phrases.items[found]])
+        self._hit_texts = np.append(self._hit_texts, texts)
+        self._hit_items = pa.concat_arrays([self._hit_items, phrases.item_ids.take(items)])
+
+    def report(self) -> pa.StructArray:
+        """The findings in each text."""
+        words = self._words
+        offsets = offsets_of(np.bincount(self._hit_texts, minlength=len(words.counts))).astype(np.int32)
+        item_ids = pa.ListArray.from_arrays(offsets, self._hit_items.take(np.argsort(self._hit_texts)))
+        fields = [words.counts, words.covered(self._spans), self._spans, item_ids]
         return pa.StructArray.from_arrays(fields, ["n_words", "n_hit", "hit_spans", "item_ids"])
 
-    def _ids_by_text(self, n_texts: int, text_phrases: list[np.ndarray], phrase_items: list[np.ndarray]) -> pa.Array:
-        """Follow texts to their phrases and phrases to their items."""
-        (text, phrase), (owner, item) = np.unique(text_phrases, axis=1), np.unique(phrase_items, axis=1)
-        first = np.searchsorted(owner, phrase)
-        counts = np.searchsorted(owner, phrase, side="right") - first
-        text, item = np.unique([np.repeat(text, counts), item[ranges(first, counts)]], axis=1)
-        offsets = offsets_of(np.bincount(text, minlength=n_texts)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, self._item_ids.take(item))
+
+def _items_by_text(text_phrases: list[np.ndarray], phrase_items: list[np.ndarray]) -> np.ndarray:
+    """Follow texts to their phrases and phrases to their items."""
+    (text, phrase), (owner, item) = np.unique(text_phrases, axis=1), np.unique(phrase_items, axis=1)
+    first = np.searchsorted(owner, phrase)
+    counts = np.searchsorted(owner, phrase, side="right") - first
+    return np.unique([np.repeat(text, counts), item[ranges(first, counts)]], axis=1)
