@@ -1,16 +1,21 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import tuples
+from tests.builders import frame, tuples
 from tests.llm import plain
 from tests.llm.builders import by_id, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tickerloom.llm.departures import departure_pools
 from tickerloom.llm.minhash import ShingleSets, Similarity, least_differences
-from tickerloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tickerloom.llm.near_dedup import _with_text_of_b, drop_near_duplicates, near_duplicate_groups
+from tickerloom.runtime import materialize
 
 
 def variant(words, chance, n_changes):
@@ -33,6 +38,32 @@ def test_a_pair_is_found_in_a_crowd_that_shares_only_a_template(spark):
     assert groups == plain.near_duplicates(texts, "0.8") and groups[80][1] == 79
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.85])
+def test_departures_bring_all_similar_pairs_together_and_few_others(spark, threshold):
+    chance = random.Random(1)
+
+    def filled_in(n_changes):
+        changed = {at + step for at in chance.sample(range(100), n_changes) for step in range(3)}
+        return {*range(100)} - changed | {chance.randrange(100, 3000) for _ in range(chance.randint(0, len(changed)))}
+
+    sets = [filled_in(chance.randint(0, 40)) for _ in range(300)]
+    roots = [chance.choice([0, 1, number, number]) for number in range(len(sets))]
+    rows = [(number, root, 7, list(own)) for number, (root, own) in enumerate(zip(roots, sets))]
+    dealt = departure_pools(frame(spark, "doc_id long, root long, family long, shingles array<long>", rows), threshold)
+    pools = [list(members) for _, members in groupby(tuples(dealt, "pool", "doc_id", "camp"), itemgetter(0))]
+    meeting = {(one[1], other[1]) for pool in pools for one, other in combinations(pool, 2) if one[2] != other[2]}
+    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if roots[a] != roots[b]]
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    assert len(similar) > 50 and similar <= meeting and (threshold < 0.8 or len(meeting) < len(pairs) / 4)
+
+
+def test_the_pairs_of_one_leader_spread_over_tasks(spark):
+    pairs = materialize(spark.range(1, 4000).select(F.col("id").alias("a"), F.lit(0).cast("bigint").alias("b")))
+    texts = documents(spark, {0: "the leader's text"}).select("doc_id", "text")
+    tasks = _with_text_of_b(pairs, texts).groupBy(F.spark_partition_id()).count()
+    assert max(n_pairs for _, n_pairs in tasks.collect()) < 2000
+
+
 def test_short_blank_long_and_exactly_similar_texts(spark):
     edge, long = prose(1, 24), prose(2, 200_000)
     texts = [None, "", " \n", "One two", "one  TWO", "one two three", "É", "é", " ".join(edge), " ".join(edge[:20])]

@@ -8,8 +8,9 @@
    group of near copies of any size at a cost in proportion to it.
 4. Where a bucket still spans several groups, the members outside its largest group are screened
    against the rest, in tiles of bounded size, by a bound that never rejects a true link. Buckets
-   of one leader that mostly overlap are pooled first, so a family is not screened once per table,
-   and pools crowded by a common template lose the members with too much text of their own.
+   of one leader that mostly overlap are pooled first, so a family is not screened once per table.
+5. Pools that are crowded by a common template are dealt out anew before that, by the rarest ways
+   in which their members depart from the template (see ``departures``). That loses no link either.
 
 So every pair that shares a bucket ends up connected or proven dissimilar, with no cap on buckets
 and without listing their pairs. Texts and half keys are joined with tables that grow with the
@@ -26,12 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.frames import disclose, enclose, stage
+from tickerloom.llm.departures import departure_pools
+from tickerloom.llm.frames import disclose, enclose, integer_id, stage
 from tickerloom.llm.minhash import HALF_NUMBERS, ShingleSets, Similarity, least_differences
 from tickerloom.llm.words import chunks, offsets_of, ranges, slices_of
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.components import connected_components
-from tickerloom.operators.joins import skew_join
+from tickerloom.operators.joins import salted_join, skew_join
+from tickerloom.runtime import shuffle_partitions
 
 _TILE_SIDE = 512
 _PAIRS_AT_ONCE = 50_000
@@ -48,7 +51,8 @@ def near_duplicate_groups(
 
     A null or blank text has no shingles and is linked with nothing, and neither is a row without a
     ``doc_id``; both are kept. Rows that share a ``doc_id`` count as one document and are kept or
-    dropped together. An empty table gives an empty result.
+    dropped together. Ids must be integers, and no other column is read or changed. An empty table
+    gives an empty result.
     """
     signed = _signatures(docs, similarity)
     grouped = _with_root(signed.select("doc_id", "n_shingles"), _roots(docs, signed, similarity, tile_side))
@@ -66,7 +70,7 @@ def drop_near_duplicates(
 
 def _texts(docs: DataFrame) -> DataFrame:
     require_columns(docs, "doc_id", "text")
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return docs.select(integer_id(docs).alias("doc_id"), "text")
 
 
 def _describe(texts: DataFrame, shingle_words: int, fields: str, measure: Callable[[ShingleSets], list]) -> DataFrame:
@@ -109,7 +113,7 @@ def _roots(docs: DataFrame, signed: DataFrame, similarity: Similarity, tile_side
 
     with_leaders = followers.select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
     roots = connected_components(_confirmed(with_leaders, texts, similarity))
-    pools = _thinned(stage(_with_root(_pools(members, followers), roots)), texts, similarity, tile_side)
+    pools = _uncrowded(stage(_with_root(_pools(members, followers), roots)), texts, similarity, tile_side)
     remaining = stage(_plausible_across_groups(pools, texts, similarity, tile_side).distinct())
     links = _confirmed(remaining, texts, similarity).union(roots).union(copies.select("a", "b"))
     return connected_components(links)
@@ -123,7 +127,7 @@ def _with_root(frame: DataFrame, roots: DataFrame) -> DataFrame:
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key some other row has too."""
     shared = stage(rows.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
-    return skew_join(rows, shared.select(key).hint("merge"), [key], ["doc_id"], "left_semi", sizes=shared)
+    return salted_join(rows, shared.select(key).hint("merge"), [key], ["doc_id"], "left_semi", sizes=shared)
 
 
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
@@ -175,11 +179,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             verdicts[part] = similarity.allows(n_both - 2 * mine.n_shared(theirs), n_both)
         return pa.array(verdicts)
 
-    with_one = skew_join(pairs, texts.toDF("b", "text_b").hint("merge"), ["b"], ["a"])
-    with_both = with_one.join(texts.toDF("a", "text_a").hint("merge"), "a")
+    with_both = _with_text_of_b(pairs, texts).join(texts.toDF("a", "text_a").hint("merge"), "a")
     return stage(with_both.where(similar("text_a", "text_b")).select("a", "b"))
 
 
+def _with_text_of_b(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Always salted, since even few pairs are many bytes once each has a copy of its leader's text."""
+    tasks = shuffle_partitions(pairs.sparkSession)
+    return salted_join(pairs, texts.toDF("b", "text_b").hint("merge"), ["b"], ["a"], tasks=tasks)
+
+
 def _pools(members: DataFrame, followers: DataFrame) -> DataFrame:
     """Each ``pool`` with the ``doc_id`` of its members: a leader's buckets one by one, or all as one.
 
@@ -192,23 +201,25 @@ def _pools(members: DataFrame, followers: DataFrame) -> DataFrame:
     return as_one.select(F.xxhash64("leader").alias("pool"), "doc_id").union(one_by_one.select("bucket", "doc_id"))
 
 
-def _thinned(pools: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
-    """Take the members that can have no link out of the pools with more groups than fit one tile.
+def _uncrowded(pools: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+    """Replace the pools with more groups than fit one tile, and add each member's ``camp``.
 
-    A linked document shares at least the threshold's part of its shingles. Counting those that any
-    other such member has takes linear time, where screening a crowd would take quadratic time.
+    Members of one camp need not be screened against each other. Crowded pools that overlap form a family.
     """
-    sizes = pools.groupBy("pool").agg(F.count("*").alias("n_rows"), F.count_distinct("root").alias("n_groups"))
+    sizes = pools.groupBy("pool").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("root").alias("n_groups"), F.min("doc_id").alias("first")
+    )
     crowded = stage(sizes.where(F.col("n_groups") > tile_side))
     if crowded.isEmpty():
-        return pools
-    crowds, others = (skew_join(pools, crowded, ["pool"], ["doc_id"], how, crowded) for how in ("semi", "anti"))
-    in_crowds = texts.hint("merge").join(crowds, "doc_id", "left_semi")
-    sets = stage(_describe(in_crowds, similarity.shingle_words, "set array<bigint>", lambda sets: [sets.members()]))
-    needed = F.floor(F.size("set") * similarity.threshold).alias("needed")
-    shared = _repeated(sets.select("doc_id", needed, F.explode("set").alias("shingle")), "shingle")
-    linkable = shared.groupBy("doc_id", "needed").count().where(F.col("count") >= F.col("needed"))
-    return stage(others.unionByName(crowds.join(linkable, "doc_id", "left_semi")))
+        return pools.withColumn("camp", F.col("root"))
+    crowds, others = (skew_join(pools, crowded, ["pool"], ["doc_id"], how, crowded) for how in ("inner", "anti"))
+    families = connected_components(crowds.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    members = crowds.select("doc_id", "root").distinct().join(families.toDF("doc_id", "family"), "doc_id", "left")
+    members = stage(members.withColumn("family", F.coalesce("family", "doc_id")))
+    in_crowds = texts.hint("merge").join(members, "doc_id", "left_semi")
+    sets = _describe(in_crowds, similarity.shingle_words, "shingles array<bigint>", lambda sets: [sets.members()])
+    dealt_anew = departure_pools(stage(sets.join(members, "doc_id")), similarity.threshold)
+    return stage(others.withColumn("camp", F.col("root")).unionByName(dealt_anew))
 
 
 def _plausible_across_groups(pools: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
@@ -257,29 +268,29 @@ def _screen(rows: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordB
 def _tiles(pools: DataFrame, side: int) -> DataFrame:
     """Deal a pool's members into blocks, and each block to its tiles, which pair a low and a high block.
 
-    Strays, the members outside the pool's largest group, fill the first blocks. The blocks of the
-    largest group meet only those of strays. A pool that fits one block is one tile, and a pool
+    Strays, the members outside the pool's largest camp, fill the first blocks. The blocks of the
+    largest camp meet only those of strays. A pool that fits one block is one tile, and a pool
     without strays has none.
     """
 
     def blocks(n_members: Column) -> Column:
         return F.ceil(n_members / side)
 
-    largest = F.max(F.struct("count", "root"))
+    largest = F.max(F.struct("count", "camp"))
     layouts = stage(
-        pools.groupBy("pool", "root")
+        pools.groupBy("pool", "camp")
         .count()
         .groupBy("pool")
         .agg(
             F.sum("count").alias("n_rows"),
-            largest["root"].alias("main_root"),
+            largest["camp"].alias("main_camp"),
             blocks(largest["count"]).alias("main_blocks"),
             blocks(F.sum("count") - largest["count"]).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
     )
     is_divided = F.col("n_rows") > side
-    is_stray = (F.col("root") != F.col("main_root")) | ~is_divided
+    is_stray = (F.col("camp") != F.col("main_camp")) | ~is_divided
     strays, mains = F.col("stray_blocks"), F.when(is_divided, F.col("main_blocks")).otherwise(0)
     lot = F.xxhash64("doc_id")
     dealt = (
