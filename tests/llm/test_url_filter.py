@@ -22,7 +22,7 @@ def pages(spark, urls):
 
 def test_the_longest_fitting_rule_wins(spark, as_if_large):
     rules = {"test/": "allow", "a.test/en/": "block", "WWW.a.test/en/": "allow"}
-    rules |= {"test/x/y": "allow", "b.test/x": "block"}
+    rules |= {"test/x/y": "allow", "b.test/x": "block", "c." * 200 + "test/": "block"}
     many_labels = "a." * 50_000 + "test"
     expected = {
         "https://M.A.test/en/1?q=/#x": ("m.a.test", "/en/1", "a.test/en/", "block"),
@@ -32,6 +32,7 @@ def test_the_longest_fitting_rule_wins(spark, as_if_large):
         "https://b.test/x/y": ("b.test", "/x/y", "b.test/x", "block"),
         "https://É.test?to=http://a.test/en/": ("É.test", "", None, "allow"),
         f"http://{many_labels}/en/": (many_labels, "/en/", "a.test/en/", "block"),
+        f"http://{'c.' * 300}test/": ("c." * 300 + "test", "/", "c." * 200 + "test/", "block"),
         "a.test/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -56,6 +57,33 @@ def test_hosts_borrow_from_their_domain_until_they_have_evidence_of_their_own(sp
     assert len(rows) == 2 * len(expected) and keeps_clashing_columns(rows)
 
 
+def test_posteriors_equal_a_plain_recursion_over_the_hosts_relatives(spark):
+    def evidence(node):
+        if len(node) == 3:
+            return np.array(counts.get(".".join(reversed(node)), (0, 0)), float)
+        children = {path[: len(node) + 1] for path in paths if path[: len(node)] == node}
+        return sum(map(passed_up, children), np.zeros(2))
+
+    def passed_up(node):
+        strength = strengths[len(node) - 1]
+        return evidence(node) * (strength + 1) / (strength + evidence(node)[1])
+
+    def posterior(node):
+        if not node:
+            return evidence(node) + [0.5, 1]
+        bad, n_pages = posterior(node[:-1]) - passed_up(node)
+        return strengths[len(node) - 1] * np.array([bad / n_pages, 1]) + evidence(node)
+
+    paths = [(f"s{at % 2}", f"d{at % 6}", f"h{at}") for at in range(20)]
+    counts = {".".join(reversed(path)): (at % 6 + at % 5, 10 + at) for at, path in enumerate(paths)}
+    reputation = fit_reputation(outcomes(spark, counts))
+    strengths = [level.strength for level in reputation.levels]
+    asked = {".".join(reversed(path)): path for path in [*paths, ("s0", "d0", "new"), ("s1", "new", "new")]}
+    rated = reputation.of_hosts(frame(spark, "host string", [(host,) for host in asked]))
+    expected = {host: np.divide(*posterior(path)) for host, path in asked.items()}
+    assert dict(tuples(rated, "host", "bad_rate")) == pytest.approx(expected)
+
+
 def test_the_strength_of_the_host_prior_is_recovered(spark):
     random = np.random.default_rng(0)
     bad = random.binomial(30, random.beta(0.25 * 20, 0.75 * 20, 600)).tolist()

@@ -27,14 +27,16 @@ def judge_urls(
 ) -> DataFrame:
     """Add to each ``url`` its ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low``.
 
-    ``rules`` may be of any size and has the columns ``rule``, a host followed by a path, and
+    ``rules`` may name any number of hosts and has the columns ``rule``, a host followed by a path, and
     ``verdict``. A rule fits its host and all subdomains where the path starts with its own. The
     longest rule wins, then the one with the longer host, then ``block``. Where none fits, a page is
     blocked if its host's rate of bad pages exceeds ``max_bad_rate`` with the given ``confidence``.
 
-    Rules and reputation are looked up once per distinct host. A URL that is null or has no ``://``
-    has an empty host and path. Rules with another verdict or without a host are ignored. Each row
-    is judged on its own, and an empty table gives an empty result.
+    Rules and reputation are looked up once per distinct host, so the rules that fit one host must
+    fit one row. A URL that is null or has no ``://`` has an empty host and path. Rules with another
+    verdict or without a host are ignored. Each row is judged on its own, and an empty table gives an
+    empty result. No id is needed. Input columns named like the results are replaced, and all others
+    pass through.
     """
     require_columns(pages, "url")
     require_columns(rules, "rule", "verdict")
@@ -61,6 +63,7 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     as_url = F.concat(F.lit("://"), "rule")
     parsed = rules.select(host_of(as_url).alias("scope"), path_of(as_url).alias("prefix"), "verdict")
     valid = parsed.where((F.col("scope") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    scopes = hosts.select("host", F.explode(host_and_parents(F.col("host"))).alias("scope"))
+    most_labels = valid.agg(F.max(F.size(F.split("scope", r"\.")))).first()[0] or 1
+    scopes = hosts.select("host", F.explode(host_and_parents(F.col("host"), most_labels)).alias("scope"))
     rule = F.struct(F.length(F.concat("scope", "prefix")), F.length("scope"), "verdict", "scope", "prefix")
     return skew_join(scopes, valid, ["scope"], ["host"]).groupBy("host").agg(F.collect_set(rule).alias("rules"))

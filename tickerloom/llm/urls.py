@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # Most countries that register names at the third level do so under one of these labels.
 _COUNTRY_SUFFIX = r"(?:^|\.)((?:ac|co|com|edu|gov|net|org)\.[a-z]{2})\z"
 _ADDRESS = r"\A(?:[0-9.]+|\[.*\])\z"
-_MOST_LABELS = 127
 
 
 def host_of(url: Column) -> Column:
@@ -25,9 +24,9 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_and_parents(host: Column) -> Column:
-    """``c``, ``b.c`` and ``a.b.c`` for the host ``a.b.c``, up to the most labels that a domain name can have."""
-    n_labels = F.least(F.size(F.split(host, r"\.")), F.lit(_MOST_LABELS))
+def host_and_parents(host: Column, most_labels: int) -> Column:
+    """``c``, ``b.c`` and ``a.b.c`` for the host ``a.b.c``, up to the most labels of any name that is looked for."""
+    n_labels = F.least(F.size(F.split(host, r"\.")), F.lit(most_labels))
     return F.transform(F.sequence(F.lit(1), n_labels), lambda count: _last_labels(host, count))
 
 
@@ -39,7 +38,8 @@ def lineage(host: Column, public_suffixes: Collection[str] = ()) -> dict[str, Co
     empty suffix.
     """
     name = F.regexp_replace(host, r"(?s)\A.*@|\.?(?::[0-9]*)?\z", "")
-    listed = F.filter(host_and_parents(name), lambda parent: parent.isin(*public_suffixes))
+    most_labels = 1 + max((suffix.count(".") for suffix in public_suffixes), default=0)
+    listed = F.filter(host_and_parents(name, most_labels), lambda parent: parent.isin(*public_suffixes))
     country = F.nullif(F.regexp_extract(name, _COUNTRY_SUFFIX, 1), F.lit(""))
     suffix = F.coalesce(F.try_element_at(listed, F.lit(-1)), country, _last_labels(name, F.lit(1)))
     domain = _last_labels(name, F.size(F.split(suffix, r"\.")) + 1)
