@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -133,3 +134,14 @@ def prefix_trie(conversations: dict) -> list[tuple]:
         parent, digest = members[prefix[:-1]][0] if prefix else None, hashlib.sha256(ending.encode()).hexdigest()
         rows.append((ids[0], len(prefix), parent, len(ids), children[prefix], n_leaves, saved, digest))
     return sorted(rows)
+
+
+def toxicity(folded: list[str], weights: dict[str, float], bias: float) -> float:
+    """The score of a text without exception phrases, trying every term on every word."""
+    evidence = sum(
+        weight * count
+        for word, count in Counter(folded).items()
+        for term, weight in weights.items()
+        if word == term or (term.endswith("*") and word.startswith(term[:-1]))
+    )
+    return 1 / (1 + math.exp(-bias - evidence / math.sqrt(len(folded) + 20)))

@@ -70,7 +70,10 @@ def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the ``toxicity`` of each row's ``text``. Rows are scored on their own, and no rows give none."""
+    """Add the ``toxicity`` of each row's ``text``. Rows are scored on their own, and no rows give none.
+
+    No id is needed. An input column named ``toxicity`` is replaced, and all others pass through.
+    """
     require_columns(docs, "text")
     return docs.withColumn("toxicity", toxicity("text", lexicon))
 
@@ -85,7 +88,6 @@ def fit_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 1_000,
     min_evidence: float = 6.0,
     miss_cost: float = 3.0,
     exceptions: Sequence[str] = EXCEPTIONS,
@@ -93,7 +95,7 @@ def fit_lexicon(
     """Learn terms and weights from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``max_rows`` labels are used, picked by a hash of their id, and equal texts count once.
-    The candidates are the ``max_terms`` words and stems most clearly tied to toxic texts, with a
+    The candidates are all words and stems of those texts that are tied to toxic ones, with a
     likelihood-ratio statistic of at least ``min_evidence``. Logistic regression then gives them
     weights that are not negative, with a missed toxic text costing ``miss_cost`` false alarms. Null
     labels are ignored; without toxic examples the lexicon is empty and rejects nothing.
@@ -104,7 +106,7 @@ def fit_lexicon(
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows))
     labelled = docs.select("doc_id", or_empty("text").alias("text")).join(chosen, "doc_id")
     sample = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    terms = _candidates(sample, max_terms, min_evidence)
+    terms = _candidates(sample, min_evidence)
     if not terms:
         return Lexicon({}, exceptions=exceptions)
     *weights, bias = _regress(sample, terms, exceptions, miss_cost).tolist()
@@ -150,7 +152,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"term": terms, "toxic": pa.repeat(label, len(terms)), "n_texts": n_texts})
 
 
-def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
+def _candidates(sample: DataFrame, min_evidence: float) -> list[str]:
     """The terms that mostly occur in toxic texts, and too regularly so to be chance."""
     n_toxic, n_all = sample.agg(F.count_if("toxic"), F.count("*")).first()
     if not 0 < n_toxic < n_all:
@@ -167,12 +169,10 @@ def _candidates(sample: DataFrame, max_terms: int, min_evidence: float) -> list[
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = surprise(toxic, n_toxic / n_all) + surprise(clean, 1 - n_toxic / n_all)
     typical = (toxic >= F.col("all") * max(0.5, n_toxic / n_all)) & (evidence >= min_evidence)
-    best = {row.term: row.toxic for row in counts.where(typical).orderBy(evidence.desc(), "term").take(max_terms)}
-
-    def adds_nothing(stem: str) -> bool:
-        return any(other != stem and other.startswith(stem[:-1]) and best[other] >= best[stem] for other in best)
-
-    return [term for term in best if not (term.endswith("*") and adds_nothing(term))]
+    best = {row.term: row.toxic for row in counts.where(typical).orderBy(evidence.desc(), "term").collect()}
+    stems = ((term[:length] + "*", term) for term in best for length in _STEM_LENGTHS)
+    needless = {stem for stem, term in stems if stem != term and best.get(stem, math.inf) <= best[term]}
+    return [term for term in best if term not in needless]
 
 
 def _regress(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str], miss_cost: float) -> np.ndarray:
