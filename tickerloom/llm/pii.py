@@ -30,8 +30,8 @@ class Recognizer:
     """One kind of personal data.
 
     The leftmost, non-overlapping matches of ``pattern`` that ``confirms`` accepts get ``score``,
-    more with one of the ``cues`` nearby and less with one of the ``doubts``. Every match holds a
-    character of the class ``needs``, which lets most texts be skipped.
+    more with one of the ``cues`` nearby and less with one of the ``doubts``. Every match holds the
+    simpler pattern ``needs``, which lets most texts be skipped.
     """
 
     kind: str
@@ -40,7 +40,7 @@ class Recognizer:
     confirms: Callable[[Column], Column] = F.isnotnull
     cues: Sequence[str] = ()
     doubts: Sequence[str] = ()
-    needs: str = "0-9"
+    needs: str = "[0-9]"
 
 
 def _digits(text: Column) -> Column:
@@ -103,6 +103,40 @@ def is_phone_number(match: Column) -> Column:
     return F.length(_digits(match)).between(10, 15)
 
 
+def looks_random(match: Column) -> Column:
+    """Whether a string has the variety of a generated key: many distinct characters, and digits among the letters."""
+    sample = F.left(match, F.lit(256))
+    alternations = F.regexp_count(sample, F.lit("[A-Za-z][0-9]|[0-9][A-Za-z]"))
+    return (F.size(F.array_distinct(F.split(sample, ""))) >= 8) & (alternations >= 2)
+
+
+# The length of an IBAN in each country of the ISO 13616 registry.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN_ENDINGS = "|".join(
+    f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
+
+_SECRET_CUES = ("apikey", "authorization", "bearer", "credential", "key", "passwd", "password", "secret", "token")
 _PHONE_CUES = ("call", "fax", "mobile", "phone", "tel", "telefon", "telefone", "teléfono", "téléphone")
 _SERIAL_NUMBERS = ("invoice", "isbn", "order", "part", "serial", "tracking")
 
@@ -138,7 +172,7 @@ CERTAIN = (
 CONTEXTUAL = (
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{_IBAN_ENDINGS})\b",
         score=0.6,
         confirms=is_iban,
         cues=("account", "bank", "iban", "transfer"),
@@ -167,6 +201,22 @@ CONTEXTUAL = (
         cues=_PHONE_CUES,
         doubts=_SERIAL_NUMBERS,
     ),
+    Recognizer(
+        "access_key",
+        # The published prefixes of AWS, GitHub, Google, Slack and Stripe keys.
+        r"\b(?:A[KS]IA[A-Z2-7]{16}\b|(?:gh[opsu]_|AIza|xox[abps]-|[rs]k_live_)[\w-]{20,}+)",
+        score=0.7,
+        cues=_SECRET_CUES,
+        needs="[_-]|A[KS]?I[Az]",
+    ),
+    Recognizer(
+        "secret",
+        r"(?<![\w+/-])[\w+/-]{16,}+={0,2}",
+        score=0.3,
+        confirms=looks_random,
+        cues=_SECRET_CUES,
+        doubts=("checksum", "commit", "digest", "public"),
+    ),
 )
 
 
@@ -178,7 +228,8 @@ def find_personal_data(
     Offsets count code points from 0, with the end excluded. Spans are sorted by start, then in the
     order of the recognizers, and those of different kinds may overlap. A match that fails its
     validator is dropped and not tried in parts. A null or empty text has no spans. Each row is
-    treated on its own, and an empty table gives an empty result.
+    treated on its own, and an empty table gives an empty result. No id is needed. An input column
+    named ``pii_spans`` is replaced, and all others pass through.
     """
     require_columns(docs, "text")
 
@@ -186,7 +237,7 @@ def find_personal_data(
         return F.concat(*[_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)])
 
     text = or_empty("text")
-    worth_a_look = text.rlike(f"[{''.join(dict.fromkeys(recognizer.needs for recognizer in recognizers))}]")
+    worth_a_look = text.rlike("|".join(dict.fromkeys(recognizer.needs for recognizer in recognizers)))
     spans = F.when(worth_a_look, once(F.replace(text, F.lit(_MARK), F.lit(_STAND_IN)), all_spans))
     likely = F.filter(F.sort_array(spans.otherwise(F.array().cast(_SPANS))), lambda span: span["score"] >= min_score)
     fields = ("kind", "start", "end", "score")
@@ -240,5 +291,6 @@ def _score(recognizer: Recognizer, context: Column) -> Column:
     score = F.lit(recognizer.score)
     for words, change in ((recognizer.cues, _CUE_BONUS), (recognizer.doubts, -_DOUBT_PENALTY)):
         if words:
-            score += context.rlike(rf"(?iU)\b(?:{'|'.join(map(re.escape, words))})\b").cast("int") * change
+            is_near = context.rlike(rf"(?iU)(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})(?!\p{{L}})")
+            score += is_near.cast("int") * change
     return F.round(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)), 6)
