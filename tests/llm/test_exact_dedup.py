@@ -29,6 +29,13 @@ def test_a_reopened_index_rejects_known_texts_and_a_repeated_batch_changes_nothi
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_later_batches_lose_rows_to_the_index_and_the_best_document_still_wins(spark, tmp_path):
+    texts = {doc_id: f"text {doc_id % 10}" + " " * (doc_id % 7) for doc_id in range(300)}
+    index = DigestIndex(spark, str(tmp_path), best_wins=True)
+    assert by_id(index.admit(documents(spark, texts), batches=4)) == plain.exact_duplicates(texts)
+    assert 10 < spark.read.parquet(str(tmp_path)).count() < 30
+
+
 def test_one_of_repeated_rows_is_kept_and_a_null_id_comes_last(spark, tmp_path):
     rows = [(1, "twice"), (1, "twice"), (None, "shared"), (9, "shared"), (None, "alone"), (2, "a b"), (2, "ab ")]
     kept = DigestIndex(spark, str(tmp_path)).drop_duplicates(with_clashing_columns(documents(spark, rows))).collect()

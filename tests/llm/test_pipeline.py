@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each judged on what the stage before it kept."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,6 +40,17 @@ def test_each_stage_keeps_what_it_should_and_a_second_run_repeats_none(spark, da
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).count() == len(mix) and len(inputs) == 5
 
 
+def test_a_changed_input_runs_the_stages_again(spark, tmp_path, monkeypatch):
+    def keep_all(spark, docs, sf_dir):
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", keep_all)])
+    for n_documents in (1, 2):
+        for name in ("documents", "labels", "benchmark"):
+            pq.write_table(pa.table({"doc_id": range(n_documents)}), tmp_path / f"{name}.parquet")
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == n_documents
+
+
 def through_all_stages(spark, data_dir, docs):
     sizes = []
     for _, apply in corpus_pipeline.STAGES:

@@ -5,6 +5,7 @@ import itertools
 import re
 import zlib
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import duckdb
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tests.comparison import assert_same_rows
 from tests.llm import plain
 from tests.llm.builders import by_id
 from tickerloom.llm import queries, queries_sql
+from tickerloom.llm.folding import folded_words
 
 
 def table(data_dir, name):
@@ -56,6 +58,12 @@ def test_toxicity_scores_on_held_out_labels(spark, data_dir, texts):
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
     held_out = [row for row in table(data_dir, "labels") if scores[row["doc_id"]][0] and row["toxic"] is not None]
     assert sum(scores[row["doc_id"]][2] == row["toxic"] for row in held_out) >= 0.95 * len(held_out)
+    caught = [scores[row["doc_id"]][2] for row in held_out if row["toxic"]]
+    assert 3 * sum(caught) >= 2 * len(caught) > 0
+
+    lexicon = queries.trained_lexicon(spark, data_dir)
+    expected = {key: plain.toxicity(folded_words(text), lexicon.weights, lexicon.bias) for key, text in texts.items()}
+    assert {doc_id: score for doc_id, (_, score, _) in scores.items()} == pytest.approx(expected)
 
 
 def test_chat_digests(spark, data_dir):
@@ -79,8 +87,12 @@ def test_personal_data(spark, data_dir, texts):
     expected = {}
     for doc_id, text in texts.items():
         spans = plain.personal_data(text)
-        counts, listed = Counter(kind for kind, *_ in spans), ",".join("%s:%d:%d" % span for span in spans)
-        expected[doc_id] = (*[counts[kind] for kind in ("email", "ip", "card", "phone")], plain.sha256(listed), listed)
+        secrets = [("secret", *match.span(1)) for match in re.finditer('token = "([0-9a-f]{40})"', text or "")]
+        in_order = sorted(spans + secrets, key=itemgetter(1))
+        base, every = (["%s:%d:%d" % span for span in some] for some in (spans, in_order))
+        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        expected[doc_id] = (*counts, plain.sha256(",".join(base)), ",".join(every), len(every))
+    assert any("secret" in row[-2] for row in expected.values())
     assert by_id(queries.personal_data(spark, data_dir)) == expected
 
 

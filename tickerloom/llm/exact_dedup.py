@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.frames import disclose, enclose, or_empty, stage
+from tickerloom.llm.frames import disclose, enclose, integer_id, or_empty, stage
 from tickerloom.operators.columns import require_columns
 from tickerloom.operators.joins import skew_join
 from tickerloom.runtime import shuffle_partitions
@@ -37,30 +37,34 @@ class DigestIndex:
 
     Texts are equal if they differ only in white space; null equals the empty text. A text that is
     already indexed stays with its earlier document. Among the others, the document with the most
-    code points is kept, then the one with the smallest ``doc_id``, null last. Of repeated rows
-    exactly one is kept. An empty batch adds nothing.
+    code points is kept, then the one with the smallest ``doc_id``, null last. With ``best_wins``, that
+    order also holds against the index: a better document is appended and takes over, so the outcome
+    does not depend on how a corpus is cut into batches.
+
+    Ids must be integers. Of repeated rows exactly one is kept. An empty batch adds nothing. Further
+    columns, whatever their names, pass through ``drop_duplicates`` and are ignored by ``admit``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._spark, folder = spark, Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, best_wins: bool = False):
+        self._spark, self._best_wins, folder = spark, best_wins, Folder(spark, path)
         if not folder.has(_BUCKET_COUNT_FILE):
             folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(folder.read_text(_BUCKET_COUNT_FILE))
         self._location = folder.path
 
-    def admit(self, docs: DataFrame) -> DataFrame:
-        """Add a batch to the index and report on each of its rows.
+    def admit(self, docs: DataFrame, batches: int = 1) -> DataFrame:
+        """Add documents to the index, in as many ``batches`` by hash of their id, and report on each row.
 
         Returns ``doc_id``, the ``keep_id`` that stands for its text, the ``group_size`` of equal
-        texts in this batch, whether the row is ``kept``, and ``text_sha256``.
+        texts among them, whether the row is ``kept``, and ``text_sha256``.
         """
-        decisions = self._decide(docs).withColumnRenamed("digest", "text_sha256")
+        decisions = self._decide(docs, batches).withColumnRenamed("digest", "text_sha256")
         return decisions.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
-    def drop_duplicates(self, docs: DataFrame) -> DataFrame:
-        """Add a batch to the index and return its kept rows, with all their columns."""
+    def drop_duplicates(self, docs: DataFrame, batches: int = 1) -> DataFrame:
+        """Add documents to the index as ``admit`` does and return the kept rows, with all their columns."""
         identity = _row_identity()
-        kept = self._decide(docs).where("kept").select(*identity)
+        kept = self._decide(docs, batches).where("kept").select(*identity)
         rows = enclose(docs, **identity).join(kept, list(identity), "left_semi")
         copy = F.row_number().over(Window.partitionBy(*identity).orderBy("spelling"))
         return disclose(rows.withColumn("copy", copy).where(F.col("copy") == 1))
@@ -70,7 +74,7 @@ class DigestIndex:
         """Enter the index in the session's catalog for a while, which is how Spark learns of its buckets."""
         name = f"digest_index_{uuid.uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {name} (digest string, keep_id bigint) USING parquet "
+            f"CREATE TABLE {name} (digest string, keep_id bigint, keep_length int) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :location",
             args={"location": self._location},
         )
@@ -79,36 +83,52 @@ class DigestIndex:
         finally:
             self._spark.sql(f"DROP TABLE {name}")
 
-    def _decide(self, docs: DataFrame) -> DataFrame:
+    def _decide(self, docs: DataFrame, batches: int) -> DataFrame:
         require_columns(docs, "doc_id", "text")
         text = or_empty("text")
         rows = stage(
             docs.select(
-                F.col("doc_id").cast("bigint").alias("doc_id"),
+                integer_id(docs).alias("doc_id"),
                 text_digest(text).alias("digest"),
                 F.length(text).alias("length"),
                 *[column.alias(name) for name, column in _row_identity().items()],
             )
         )
-        merit = F.struct(-F.col("length"), "id_order", "spelling", "doc_id")
-        groups = stage(rows.groupBy("digest").agg(F.min(merit).alias("best"), F.count("*").alias("group_size")))
+        merit = F.struct((-F.col("length")).alias("shortness"), "id_order", "spelling", "doc_id")
         with self.as_table() as table:
-            self._append(table, unseen(groups, self._spark.table(table)))
-            settled = stage(groups.hint("merge").join(self._spark.table(table), "digest"))
+            for number in range(batches):
+                batch = rows.where(F.pmod(F.xxhash64("id_order"), batches) == number)
+                groups = batch.groupBy("digest").agg(F.min(merit).alias("best"))
+                self._append(table, unseen(groups, self._spark.table(table), self._best_wins))
+            keepers = self._spark.table(table).groupBy("digest").agg(F.min_by("keep_id", _standing()).alias("keep_id"))
+            counted = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+            settled = stage(counted.hint("merge").join(keepers, "digest"))
 
         sizes = settled.select("digest", F.col("group_size").alias("n_rows"))
         first_with_its_id = F.row_number().over(Window.partitionBy("digest", "id_order").orderBy(merit)) == 1
-        joined = skew_join(rows, settled.drop("best"), ["digest"], ["id_order"], sizes=sizes)
+        joined = skew_join(rows, settled, ["digest"], ["id_order"], sizes=sizes)
         return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & first_with_its_id)
 
     def _append(self, table: str, groups: DataFrame) -> None:
-        entries = groups.select("digest", F.col("best.doc_id").alias("keep_id")).repartition(self.buckets, "digest")
-        entries.write.insertInto(table)
+        entries = groups.select("digest", "best.doc_id", -F.col("best.shortness"))
+        entries.repartition(self.buckets, "digest").write.insertInto(table)
+
+
+def unseen(batch: DataFrame, index: DataFrame, best_wins: bool = False) -> DataFrame:
+    """The rows of a batch whose ``digest`` the index lacks, by a sort-merge anti-join.
+
+    With ``best_wins``, also those whose ``best`` document is better than all that it has for that digest.
+    """
+    is_known = F.col("digest") == F.col("known")
+    if best_wins:
+        is_known &= _standing() <= F.struct("best.shortness", "best.id_order")
+    return batch.hint("merge").join(index.withColumnRenamed("digest", "known"), is_known, "left_anti")
 
 
-def unseen(batch: DataFrame, index: DataFrame) -> DataFrame:
-    """The rows of a batch whose ``digest`` the index lacks, by a sort-merge anti-join."""
-    return batch.hint("merge").join(index, "digest", "left_anti")
+def _standing() -> Column:
+    """An entry's place among the documents with its text; the least is kept."""
+    shortness, id_order = -F.col("keep_length"), F.coalesce("keep_id", F.lit(_LAST_ID))
+    return F.struct(shortness.alias("shortness"), id_order.alias("id_order"))
 
 
 def _row_identity() -> dict[str, Column]:

@@ -57,6 +57,7 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_epoch
     """The mix that ``plan_mix`` describes: one row per document and ``epoch``, with its ``n_words``.
 
     The document in which a source's budget ends is shortened in its last epoch. Texts are shuffled once.
+    Ids may be of any type. Input columns named ``epoch`` or ``n_words`` are replaced, and others pass through.
     """
     ranges = _key_ranges(_sizes(docs, seed), weights, share, max_epochs)
     allotted = _allot(enclose(docs, **_placement(docs, seed)), ranges).where(F.col("taken") > 0)

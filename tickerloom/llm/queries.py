@@ -31,6 +31,9 @@ from tickerloom.runtime import scratch_folder
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 
+# A corpus enters the digest index in this many parts, each of which loses the texts that those before it brought.
+INDEX_BATCHES = 3
+
 URL_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
 
 
@@ -111,6 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in certain],
         _sha256(listed(of_kinds(*certain)), ",").alias("base_sha256"),
         F.array_join(listed(F.col("pii_spans")), ",").alias("spans"),
+        F.size("pii_spans").cast("bigint").alias("n_spans"),
     )
 
 
@@ -142,9 +146,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """The document that stands for each one's text, admitted to the index in ``index_dir`` or to a new one."""
-    index = DigestIndex(spark, index_dir or scratch_folder(spark, "digest-index"))
-    return index.admit(read_corpus_table(spark, data_dir, "documents"))
+    """The document that stands for each one's text, admitted in batches to the index in ``index_dir`` or a new one."""
+    index = DigestIndex(spark, index_dir or scratch_folder(spark, "digest-index"), best_wins=True)
+    return index.admit(read_corpus_table(spark, data_dir, "documents"), INDEX_BATCHES)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
