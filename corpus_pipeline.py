@@ -12,19 +12,26 @@ Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 from __future__ import annotations
 
 import argparse
+import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import tickerloom
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.exact_dedup import DigestIndex
 from tickerloom.llm.mixing import cycled_weights, mix_sources
 from tickerloom.llm.near_dedup import drop_near_duplicates
-from tickerloom.llm.queries import SOURCE_WEIGHT_CYCLE, read_corpus_table, trained_lexicon
+from tickerloom.llm.queries import INDEX_BATCHES, SOURCE_WEIGHT_CYCLE, read_corpus_table, trained_lexicon
 from tickerloom.llm.toxicity import drop_toxic
 from tickerloom.runtime import build_session, scratch_folder, scratch_scope
+from tickerloom.sources.folders import Folder
 from tickerloom.sources.outputs import Output
 
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+_FINGERPRINT_FILE = "_fingerprint"
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the labels rejects."""
@@ -33,7 +40,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the documents that differ only in white space."""
-    return DigestIndex(spark, scratch_folder(spark, "digest-index")).drop_duplicates(docs)
+    index = DigestIndex(spark, scratch_folder(spark, "digest-index"), best_wins=True)
+    return index.drop_duplicates(docs, INDEX_BATCHES)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,19 +73,30 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, writing each one's result as Parquet for the next to read.
 
     The results go to ``output_dir``, by default a new scratch folder. A second run into the same
-    folder resumes after the last stage that finished there.
+    folder resumes after the last stage that finished there, unless an input file, the library's
+    version or the code of a stage up to that one has changed.
     """
     root = output_dir or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    fingerprint = repr((tickerloom.__version__, SOURCE_WEIGHT_CYCLE, _input_checksum(spark, sf_dir)))
     for name, apply in STAGES:
-        kept = Output(spark, f"{root}/{name}")
-        if not kept.exists():
-            with scratch_scope(spark):
-                kept.replace(apply(spark, docs, sf_dir))
+        fingerprint = hashlib.sha256((fingerprint + inspect.getsource(apply)).encode()).hexdigest()
+        kept, earlier = Output(spark, f"{root}/{name}"), Folder(spark, f"{root}/{name}")
+        if not earlier.has(_FINGERPRINT_FILE) or earlier.read_text(_FINGERPRINT_FILE) != fingerprint:
+            with scratch_scope(spark), kept.replacement() as folder:
+                apply(spark, docs, sf_dir).write.parquet(folder.path)
+                folder.publish_text(_FINGERPRINT_FILE, fingerprint)
         docs = kept.read()
     return docs
 
 
+def _input_checksum(spark: SparkSession, sf_dir: str) -> int:
+    """A checksum of the names, sizes and times of all input files. None is opened."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in _INPUT_TABLES]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
