@@ -48,11 +48,12 @@ class Element:
     parent: Element | None
     words: frozenset[str] = frozenset()
     is_hidden: bool = False
+    classes: str = ""
     n_blocks: int = 0
     ancestry: frozenset[str] = frozenset()
     """Its own tag and those of its ancestors."""
     shape: int = 0
-    """The same for elements that have the same tags and words all the way up."""
+    """The same for elements that have the same tags and classes all the way up."""
     holder: Element | None = None
     """The nearest element, this one included, that is an article or has several blocks."""
 
@@ -124,7 +125,8 @@ class Page:
         while self._open.tag == "p" or self._open.tag in HEADINGS or self._open.tag in _ENDS.get(tag, ()):
             self._close(self._open.tag)
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        self._open = Element(tag, self._open, _naming_words(values), self._open.is_hidden or _hides(values))
+        is_hidden = self._open.is_hidden or _hides(values)
+        self._open = Element(tag, self._open, _naming_words(values), is_hidden, values.get("class", ""))
         self.elements.append(self._open)
         self._n_open[tag] += 1
 
@@ -150,7 +152,7 @@ class Page:
         for element in inner:
             parent = element.parent
             element.holder = element if element.n_blocks > 1 or element.tag == "article" else parent.holder
-            element.shape = shapes.setdefault((parent.shape, element.tag, element.words), len(shapes) + 1)
+            element.shape = shapes.setdefault((parent.shape, element.tag, element.classes), len(shapes) + 1)
             element.ancestry = parent.ancestry | {element.tag}
 
 

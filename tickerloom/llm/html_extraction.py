@@ -32,7 +32,7 @@ class Extractor:
     blocks: ChainModel
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, blocks_per_page: int = 128) -> Extractor:
+def fit_extractor(labelled: DataFrame, max_pages: int = 2_500, blocks_per_page: int = 128) -> Extractor:
     """Train on rows of ``html`` and its ``main_text``, one block per line.
 
     At most ``max_pages`` pages are used, picked by hash. They are parsed whole on the executors,

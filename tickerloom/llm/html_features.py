@@ -111,11 +111,12 @@ def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
         element, branch = block.element, branches[block.element]
         kin, top = "own" if is_own[place] else branch.fork, branch.top or element
         where = f"{kin} {'before' if place < first else 'after' if place > last else 'among'}"
-        box = f"{top.tag} {branch.is_named}"
+        box = "usual" if is_own[place] and element.shape == usual else f"{top.tag} {branch.is_named}"
         yield [
             where,
+            f"article:{in_article} {branch.shares_article}",
             f"{where} article:{in_article} {branch.shares_article}",
-            f"{where} tag:{element.tag}",
+            f"{where} tag:{element.tag} {box == 'usual'}",
             f"{where} box:{box}",
             f"{where} box:{box} {min(top.n_blocks, 2)}",
             f"{where} box:{box} told:{min(len(told), 2)}",
@@ -123,8 +124,9 @@ def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
             f"{kin} usual:{element.shape == usual}",
             f"{kin} words:{_length(block)}",
             f"{kin} links:{min(-(-4 * block.n_link_chars // len(block.text)), 4)}",
-            f"{element.tag} sentence:{_ends_a_sentence(block)}",
+            f"{element.tag} {box == 'usual'} sentence:{_ends_a_sentence(block)}",
             f"box:{box}",
+            f"{kin} box:{box} of:{element.tag}",
             f"loose:{story.element.parent is None} {where}",
             f"copyright:{'©' in block.text}",
             f"headline:{'none' if headline is None else min(max(place - headline, -1), 1)} {place < first}",

@@ -54,7 +54,7 @@ def sample_pages(pages: DataFrame, max_pages: int, pick_by: str = "html") -> Dat
 
 
 def bootstrap_labels(
-    pages: DataFrame, pick_by: str = "html", max_pages: int = 300, n_layouts: int = 1_500
+    pages: DataFrame, pick_by: str = "html", max_pages: int = 100, n_layouts: int = 2_400
 ) -> DataFrame:
     """Rows of ``html`` and ``main_text``, from a sample of at most ``max_pages`` pages of any size.
 
@@ -92,7 +92,9 @@ class _Layout:
         self._words, self._chance, self._main = words, chance, []
         styles = ["tags", "names", "foreign", "nameless"]
         self._styles = chance.choice([styles, styles, styles, *[[style] for style in styles]])
-        self._paragraph = chance.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", f'<p class="{self._foreign()}">{{}}</p>'])
+        name = f'class="{self._foreign()}"'
+        dressed = [f"<p {name}>{{}}</p>", f"<div {name}>{{}}</div>", f"<div {name}><p>{{}}</div>"]
+        self._paragraph = chance.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "<div><p>{}</div>", *dressed])
         self._most_words, self._clutter = chance.choice([15, 30, 30, 60, 120]), chance.choice([0.1, 0.3, 0.55, 0.55])
 
     def page(self) -> tuple[str, str]:
@@ -116,12 +118,12 @@ class _Layout:
 
     def _content(self) -> str:
         headline = self._main_block(self._chance.choice(["h1", "h1", "h2"]), 2, 12) if self._happens(0.75) else ""
-        form = self._chance.choice(["flat", "flat", "flat", "flat", "body", "sections"])
+        form = self._chance.choice(["flat", "flat", "flat", "body", "sections"])
         if headline and self._happens(0.25):
             standfirst = self._main_block("p", 5, 25) if self._happens(0.4) else ""
             headline = self._part("header", "content", headline + standfirst)
-        elif form != "flat" and self._happens(0.3):
-            headline += self._main_block("p", 5, 25)
+        elif self._happens({"flat": 0, "body": 0.3, "sections": 0.6}[form]):
+            headline += self._main_block("p", 5, 30)
         n_sections = self._chance.choice([1, 1, 2, 3])
         sections = [self._section(form == "sections" or number > 0) for number in range(n_sections)]
         if form == "sections":
@@ -137,7 +139,7 @@ class _Layout:
 
     def _section(self, is_headed: bool) -> str:
         parts = [self._main_block(self._chance.choice(["h2", "h3"]), 1, 8)] if is_headed else []
-        for number in range(self._chance.randint(2, 5)):
+        for number in range(self._chance.choice([1, 2, 2, 3, 3, 3, 4, 5])):
             if number and self._happens(0.1):
                 parts.append(self._chance.choice([self._advert, self._advert, self._menu, self._form])())
             parts.append(self._paragraph.format(self._main_text(2, self._most_words, sentence=True)))
@@ -183,7 +185,7 @@ class _Layout:
         return self._part("aside", "advert", label + pitch)
 
     def _sidebar(self) -> str:
-        about = [f"<p>{self._text(5, 40, sentence=True)}</p>" for _ in range(self._chance.randint(0, 2))]
+        about = [f"<p>{self._text(5, 40, sentence=True)}</p>" for _ in range(self._chance.randint(0, 3))]
         return self._part("aside", "sidebar", "".join([*self._some(self._caption), *about, *self._some(self._menu)]))
 
     def _comments(self) -> str:
