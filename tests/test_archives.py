@@ -43,6 +43,7 @@ def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark, tmp_pa
         "cut": SOUND[:-30],
         "blank": b"",
         "hollow": archive(("dir/", "")),
+        "no entries": archive(),
     }
     files = landed_archives(spark, tmp_path, contents) if is_landed else archive_table(spark, contents)
     assert tuples(archives.members(archives.unpack(files, chunk_bytes=1)).drop("folder")) == [
@@ -50,6 +51,7 @@ def test_a_corrupt_archive_gives_one_failed_row_and_stops_no_other(spark, tmp_pa
         ("checksum", None, "failed", None, None),
         ("cut", None, "failed", None, None),
         ("hollow", None, "successful", None, None),
+        ("no entries", None, "successful", None, None),
         ("sound", "dir/a.txt", "successful", 4, hashlib.sha256(b"last").hexdigest()),
         ("sound", "empty.txt", "successful", 0, hashlib.sha256(b"").hexdigest()),
     ]

@@ -28,11 +28,14 @@ def test_the_index_job_and_its_stream_share_one_output(spark, tmp_path):
     (tmp_path / "landing" / "ONE.csv").write_bytes(report("AAAA3"))
     main(["indices", *options, "--env", "prod", "--run-id", "nightly-7"])
     (tmp_path / "landing" / "TWO (1).csv").write_bytes(report("BBBB3"))
-    main(["stream", "indices", *options])
+    main(["stream", "indices", *options, "--run-id", "live"])
 
     job = IndexJob(spark, str(tmp_path / "out"))
     assert tuples(job.holdings(), "file_name", "code") == [("ONE.csv", "AAAA3"), ("TWO (1).csv", "BBBB3")]
-    assert tuples(job.audit_trail(), "environment", "run_id") == [("prod", "nightly-7")]
+    assert tuples(job.audit_trail(), "item_key", "environment", "run_id") == [
+        ("ONE.csv", "prod", "nightly-7"),
+        ("TWO (1).csv", "dev", "live"),
+    ]
 
 
 def test_the_filings_job(spark, tmp_path):

@@ -101,7 +101,17 @@ def open_landed(file: dict) -> IO[bytes]:
     if "file_bytes" in file:
         return io.BytesIO(file["file_bytes"])
     store, path = file["location"]["store"], file["location"]["path"]
-    return io.BufferedReader(open_store(store).open_input_file(path.lstrip("/")), _RANGE_BYTES)
+    return _RangeReader(open_store(store).open_input_file(path.lstrip("/")), _RANGE_BYTES)
+
+
+class _RangeReader(io.BufferedReader):
+    """An Arrow file that refuses a seek before its start as a plain file does, which ``zipfile`` relies on."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except ValueError as error:
+            raise OSError(str(error)) from error
 
 
 def open_store(store: str) -> fs.FileSystem:
