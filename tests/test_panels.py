@@ -97,3 +97,17 @@ def test_tiles_cover_every_pair_of_the_correlation_matrix_once(spark):
         if first < second
     ]
     assert found == expected
+
+
+def test_shared_returns_equal_those_of_a_filled_wide_table_also_around_prices_of_zero(spark, as_if_large):
+    series = ragged_series()
+    series["A"][170:176] = [0.0, None, 0.0, None, None, 5.0]
+    series["B"][197:], series["LATE"][160] = [0.0, None, None], 0.0
+    listed = [(universe, symbol) for universe, symbols in UNIVERSES.items() for symbol in symbols]
+    returns = panels.shared_returns(prices(spark, **series), frame(spark, "universe string, symbol string", listed))
+    expected = {}
+    for universe, symbols in UNIVERSES.items():
+        table = pd.DataFrame(series, dtype=float).filter(symbols).dropna(how="all").dropna(axis=1, how="all")
+        moves = table.ffill().pct_change(fill_method=None).replace(np.inf, 0).dropna().stack()
+        expected |= {(universe, symbol, day(number)): move for (number, symbol), move in moves.items()}
+    assert {row[:3]: row.ret for row in returns.collect()} == pytest.approx(expected)

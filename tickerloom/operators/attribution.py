@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.returns import annualized
 from tickerloom.functions.series import Series
-from tickerloom.operators.panels import Panel
+from tickerloom.operators.panels import shared_returns
 from tickerloom.runtime import materialize
 
 
@@ -25,7 +25,7 @@ def risk_attribution(prices: DataFrame, members: DataFrame, series: Series) -> D
     """
     by, day = list(series.by), [*series.panel, series.order]
     weighted = members.select(*by, F.col("weight_pct").cast("double").alias("weight")).dropna()
-    returns = materialize(Panel.of(prices, weighted, series).shared_returns().join(weighted, by))
+    returns = materialize(shared_returns(prices, weighted, series).join(weighted, by))
     weight, ret, whole = F.col("weight"), F.col("ret"), F.col("group_return")
     groups = returns.groupBy(*day).agg(
         F.sum(weight).alias("group_weight"), (F.sum(weight * ret) / F.sum(weight)).alias("group_return")

@@ -24,7 +24,7 @@ def cluster_by_risk(profiles: DataFrame, by: Sequence[str] = (), kmeans: KMeans
     """
     scores = standardize(materialize(profiles), {"_x": "ret_std", "_y": "ret_mean"}, by)
     points = materialize(scores.withColumn("_group", F.to_json(F.struct(*by)) if by else F.lit("")))
-    return kmeans.assign(points).select(*profiles.columns, "cluster_no", "n_clusters")
+    return materialize(kmeans.assign(points).select(*profiles.columns, "cluster_no", "n_clusters"))
 
 
 def member_pages(clustered: DataFrame, by: Sequence[str] = (), page_size: int = PAGE_SIZE) -> DataFrame:

@@ -54,8 +54,8 @@ class KMeans:
     starts: int = 10
     seedings: int = 8
     seed: int = 42
-    draws: int = 32
-    rounds: int = 2
+    draws: int = 48
+    rounds: int = 1
     border_points: int = 48
     max_passes: int = 1_000
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions import masks
 from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased, simple_return
-from tickerloom.functions.series import UNIVERSE_DAILY, Series
+from tickerloom.functions.series import DAILY, UNIVERSE_DAILY, Series
 from tickerloom.operators.joins import narrowed_to, skew_join
 from tickerloom.runtime import materialize, on_all_cores
 
@@ -46,19 +46,28 @@ class Panel:
 
     @classmethod
     def of(
-        cls, prices: DataFrame, members: DataFrame, series: Series = UNIVERSE_DAILY, periods: Periods = DAYS
+        cls,
+        prices: DataFrame,
+        members: DataFrame,
+        series: Series = UNIVERSE_DAILY,
+        periods: Periods = DAYS,
+        notes: Sequence[str] = (),
     ) -> Panel:
-        """Every group's members that have a price, on the dates on which any of them has one."""
+        """Every group's members that have a price, on the dates on which any of them has one.
+
+        The array columns ``notes`` are put together per block, and come along into ``held``.
+        """
         order = series.order
         blocks = materialize(
             narrowed_to(prices, members, "symbol")
             .dropna(subset="price")
-            .select("symbol", periods.block(order).alias("block"), periods.slot(order).alias("slot"), "price")
+            .select("symbol", periods.block(order).alias("block"), periods.slot(order).alias("slot"), "price", *notes)
             .repartition("symbol", "block")
             .groupBy("symbol", "block")
             .agg(
                 F.bit_or(masks.bit(F.col("slot"))).alias("held"),
                 F.sort_array(F.collect_list(F.struct("slot", "price")))["price"].alias("prices"),
+                *[F.flatten(F.collect_list(name)).alias(name) for name in notes],
             )
         )
         held = materialize(skew_join(members.select(*series.by), blocks.drop("prices"), ["symbol"], series.panel))
@@ -123,28 +132,17 @@ class Panel:
         )
         return replace(self, calendar=shared.drop("n_members"))
 
-    def rows(self) -> DataFrame:
+    def rows(self, for_windows: bool = True) -> DataFrame:
         """A row for every remaining member and date, with a null ``price`` in the gaps.
 
-        The prices are shuffled and sorted while still packed, which leaves later windows little to do.
+        ``for_windows``, the prices are shuffled and sorted while still packed, which leaves those little to do.
         """
         by = self.series.by
         wanted = self._beside(self.members.select(*by), self.calendar)
         packed = wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
-        by_series = on_all_cores(packed.repartition(*by), *by, sized_by=self.blocks)
-        return self._unpack(by_series.sortWithinPartitions(*by, "block"), by, "dates")
-
-    def shared_returns(self) -> DataFrame:
-        """Every member's return ``ret`` on the dates on which all members have one, with prices carried over gaps.
-
-        A move away from a price of 0 counts as 0. So a member lacks a return only up to its first
-        price and while it stays at 0. Those spells are found per symbol and taken out of the
-        calendar, and the panel is laid out once.
-        """
-        series = self.series
-        filled = forward_fill(self.rows(), series)
-        returns = filled.select(*series.keys, simple_return(F.col("price"), series, infinite_as_zero=True).alias("ret"))
-        return returns.join(self._dates_with_returns(), [*series.panel, series.order], "left_semi")
+        if for_windows:
+            packed = on_all_cores(packed.repartition(*by), *by, sized_by=self.blocks).sortWithinPartitions(*by, "block")
+        return self._unpack(packed, by, "dates")
 
     def history(self, symbol: str) -> DataFrame:
         """All prices of one symbol, whatever the cleaning did."""
@@ -153,36 +151,12 @@ class Panel:
     def _unpack(self, packed: DataFrame, keep: Sequence[str], dates: str) -> DataFrame:
         slot = F.col("slot")
         price = F.when(masks.holds("held", slot), F.col("prices")[masks.count_before("held", slot)])
-        return self._slots(packed, dates).select(*keep, self.series.order, price.alias("price"))
-
-    def _slots(self, packed: DataFrame, dates: str) -> DataFrame:
-        """A row for each ``slot`` of a mask, with its date."""
-        slot = F.col("slot")
         return (
             packed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(masks.SLOTS - 1))))
             .where(masks.holds(dates, slot))
-            .withColumn(self.series.order, self.periods.date(F.col("block"), slot))
+            .select(*keep, self.periods.date(F.col("block"), slot).alias(self.series.order), price.alias("price"))
         )
 
-    def _dates_with_returns(self) -> DataFrame:
-        group, order, number = self.series.panel, self.series.order, F.col("number")
-        own = Series(("symbol",), "number")
-        numbered = self._unpack(self.blocks, ["symbol"], "held").withColumn("number", self.periods.number(order))
-        # A spell takes in the periods numbered above ``after`` and below ``before``.
-        never = F.lit(2**30)
-        unlisted = F.when(own.position() == 0, F.struct((-never).alias("after"), (number + 1).alias("before")))
-        revival = own.ahead(number + (F.col("price") == 0).cast("int"))
-        at_zero = F.struct(number.alias("after"), F.coalesce(revival, never).alias("before"))
-        spells = numbered.withColumn("spells", F.array(unlisted, F.when(F.col("price") == 0, at_zero)))
-        spells = spells.select("symbol", F.inline(F.array_compact("spells")))
-        of_groups = self.members.join(spells, "symbol").select(*group, "after", "before").distinct()
-
-        origin = F.col("block") * masks.SLOTS
-        lacking = F.bit_or(masks.span(F.col("after") + 1 - origin, F.col("before") - origin))
-        shared = of_groups.join(self.calendar, group).groupBy(*group, "block")
-        dates = shared.agg(F.max("dates").bitwiseAND(F.bitwise_not(lacking)).alias("dates"))
-        return materialize(self._slots(dates, "dates").select(*group, order))
-
     def _date_counts(self) -> DataFrame:
         return self.calendar.groupBy(*self.series.panel).agg(F.sum(F.bit_count("dates")).alias("n_dates"))
 
@@ -201,6 +175,38 @@ def member_rows(prices: DataFrame, members: DataFrame) -> DataFrame:
     return skew_join(members, narrowed_to(prices, members, "symbol"), ["symbol"], spread=members.columns)
 
 
+def shared_returns(prices: DataFrame, members: DataFrame, series: Series = UNIVERSE_DAILY) -> DataFrame:
+    """Every priced member's return ``ret`` on the days on which all of its group have one, carrying prices over gaps.
+
+    Over a carried price, a member's return is its own on its own days and 0 on the others. So returns
+    are taken once per symbol, and the panel needs no window. A move away from a price of 0 counts as
+    0; a member lacks a return only up to its first price and while it stays at 0. Those spells are
+    taken out of the calendar's masks.
+    """
+    day, is_zero, never = DAYS.number(DAILY.order), F.col("price") == 0, F.lit(2**30)
+    unlisted = F.struct((-never).alias("first"), (day + 1).alias("end"))
+    revival = F.coalesce(DAILY.ahead(day + is_zero.cast("int")), never)
+    at_zero = F.struct((day + 1).alias("first"), revival.alias("end"))
+    spells = F.array(F.when(DAILY.position() == 0, unlisted), F.when(is_zero, at_zero))
+    own = prices.dropna(subset="price").select(
+        *DAILY.keys,
+        F.coalesce(simple_return(F.col("price"), infinite_as_zero=True), F.lit(0.0)).alias("price"),
+        F.when((DAILY.position() == 0) | is_zero, spells).alias("spells"),
+    )
+    panel, origin = Panel.of(own, members, series, notes=["spells"]), F.col("block") * masks.SLOTS
+    lacking = F.bit_or(masks.span(F.col("first") - origin, F.col("end") - origin))
+    calendar = (
+        panel.held.select(*series.panel, F.inline("spells"))
+        .dropna(subset="first")
+        .distinct()
+        .join(panel.calendar, series.panel)
+        .groupBy(*series.panel, "block")
+        .agg(F.max("dates").bitwiseAND(F.bitwise_not(lacking)).alias("dates"))
+    )
+    shared = replace(panel, calendar=calendar.where(F.col("dates") != 0)).rows(for_windows=False)
+    return shared.select(*series.keys, F.coalesce("price", F.lit(0.0)).alias("ret"))
+
+
 def _complete_dates(aligned: DataFrame, column: str, series: Series) -> DataFrame:
     """The dates of each aligned panel on which every member has a value in a column."""
     dates = aligned.groupBy(*series.panel, series.order).agg(F.bool_and(F.isnotnull(column)).alias("_complete"))

@@ -27,7 +27,7 @@ def market_cluster_members(spark: SparkSession, data_dir: str, *, kmeans: KMeans
 
 def _index_clusters(spark: SparkSession, data_dir: str, kmeans: KMeans) -> DataFrame:
     prices = inputs.adjusted_closes(spark, data_dir, positive=False)
-    returns = panels.Panel.of(prices, inputs.index_members(spark, data_dir), INDEX_DAILY).shared_returns()
+    returns = panels.shared_returns(prices, inputs.index_members(spark, data_dir), INDEX_DAILY)
     clustered = clustering.cluster_by_risk(risk.return_profile(returns, INDEX_DAILY), ["index_code"], kmeans)
     return clustered.where(F.col("n_clusters") == kmeans.clusters).drop("n_returns", "n_clusters")
 
