@@ -33,7 +33,10 @@ def test_later_batches_lose_rows_to_the_index_and_the_best_document_still_wins(s
     texts = {doc_id: f"text {doc_id % 10}" + " " * (doc_id % 7) for doc_id in range(300)}
     index = DigestIndex(spark, str(tmp_path), best_wins=True)
     assert by_id(index.admit(documents(spark, texts), batches=4)) == plain.exact_duplicates(texts)
-    assert 10 < spark.read.parquet(str(tmp_path)).count() < 30
+    assert 10 < index.entries.read().count() < 30
+    index.compact()
+    assert index.entries.read().count() == 10 and len(index.entries.read().inputFiles()) <= index.buckets
+    assert by_id(index.admit(documents(spark, texts))) == plain.exact_duplicates(texts)
 
 
 def test_one_of_repeated_rows_is_kept_and_a_null_id_comes_last(spark, tmp_path):

@@ -15,9 +15,11 @@ from tickerloom.operators.columns import require_columns
 from tickerloom.operators.joins import skew_join
 from tickerloom.runtime import shuffle_partitions
 from tickerloom.sources.folders import Folder
+from tickerloom.sources.outputs import Buckets, Output
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _BUCKET_COUNT_FILE = "_bucket_count"
+_ENTRY = "digest string, keep_id bigint, keep_length int"
 _LAST_ID = 2**63 - 1
 
 
@@ -50,7 +52,7 @@ class DigestIndex:
         if not folder.has(_BUCKET_COUNT_FILE):
             folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or shuffle_partitions(spark)))
         self.buckets = int(folder.read_text(_BUCKET_COUNT_FILE))
-        self._location = folder.path
+        self.entries = Output(spark, f"{path}/entries", _ENTRY, buckets=Buckets(self.buckets, "digest", "keep_id"))
 
     def admit(self, docs: DataFrame, batches: int = 1) -> DataFrame:
         """Add documents to the index, in as many ``batches`` by hash of their id, and report on each row.
@@ -69,15 +71,19 @@ class DigestIndex:
         copy = F.row_number().over(Window.partitionBy(*identity).orderBy("spelling"))
         return disclose(rows.withColumn("copy", copy).where(F.col("copy") == 1))
 
+    def compact(self) -> None:
+        """Rewrite the index as one sorted file per bucket, without the entries that others have taken over from."""
+        with self.as_table() as table:
+            self.entries.replace(_keepers(self._spark.table(table)))
+
     @contextmanager
     def as_table(self) -> Iterator[str]:
         """Enter the index in the session's catalog for a while, which is how Spark learns of its buckets."""
         name = f"digest_index_{uuid.uuid4().hex}"
-        self._spark.sql(
-            f"CREATE TABLE {name} (digest string, keep_id bigint, keep_length int) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :location",
-            args={"location": self._location},
-        )
+        self.entries.settle()
+        if not self.entries.exists():
+            self.entries.replace(self.entries.read())
+        self.entries.as_table(name)
         try:
             yield name
         finally:
@@ -99,20 +105,18 @@ class DigestIndex:
             for number in range(batches):
                 batch = rows.where(F.pmod(F.xxhash64("id_order"), batches) == number)
                 groups = batch.groupBy("digest").agg(F.min(merit).alias("best"))
-                self._append(table, unseen(groups, self._spark.table(table), self._best_wins))
-            keepers = self._spark.table(table).groupBy("digest").agg(F.min_by("keep_id", _standing()).alias("keep_id"))
+                new = unseen(groups, self._spark.table(table), self._best_wins)
+                entry = {"keep_id": F.col("best.doc_id"), "keep_length": -F.col("best.shortness")}
+                self.entries.append(new.withColumns(entry))
+                self._spark.catalog.refreshTable(table)
             counted = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
-            settled = stage(counted.hint("merge").join(keepers, "digest"))
+            settled = stage(counted.hint("merge").join(_keepers(self._spark.table(table)), "digest"))
 
         sizes = settled.select("digest", F.col("group_size").alias("n_rows"))
         first_with_its_id = F.row_number().over(Window.partitionBy("digest", "id_order").orderBy(merit)) == 1
         joined = skew_join(rows, settled, ["digest"], ["id_order"], sizes=sizes)
         return joined.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & first_with_its_id)
 
-    def _append(self, table: str, groups: DataFrame) -> None:
-        entries = groups.select("digest", "best.doc_id", -F.col("best.shortness"))
-        entries.repartition(self.buckets, "digest").write.insertInto(table)
-
 
 def unseen(batch: DataFrame, index: DataFrame, best_wins: bool = False) -> DataFrame:
     """The rows of a batch whose ``digest`` the index lacks, by a sort-merge anti-join.
@@ -125,6 +129,11 @@ def unseen(batch: DataFrame, index: DataFrame, best_wins: bool = False) -> DataF
     return batch.hint("merge").join(index.withColumnRenamed("digest", "known"), is_known, "left_anti")
 
 
+def _keepers(entries: DataFrame) -> DataFrame:
+    best = [F.min_by(name, _standing()).alias(name) for name in ("keep_id", "keep_length")]
+    return entries.groupBy("digest").agg(*best)
+
+
 def _standing() -> Column:
     """An entry's place among the documents with its text; the least is kept."""
     shortness, id_order = -F.col("keep_length"), F.coalesce("keep_id", F.lit(_LAST_ID))
