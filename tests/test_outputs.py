@@ -42,7 +42,7 @@ def plainly_read(output, path=None):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_partitions_are_replaced_one_by_one_or_all_together(spark, tmp_path, file_format):
-    output = Output(spark, f"{tmp_path}/pairs", PAIRS, ["part"], file_format)
+    output = Output(spark, f"{tmp_path}/my pairs", PAIRS, ["part"], file_format)
     output.replace(frame(spark, PAIRS, [("007", 1), ("a/b: 50%+é", 2), ("c", 3)]))
     output.replace_partitions(frame(spark, PAIRS, [("c", 4), ("c", 4), ("d", 5)]))
     output.replace_partitions(frame(spark, PAIRS, []))
@@ -56,6 +56,8 @@ def test_partitions_are_replaced_one_by_one_or_all_together(spark, tmp_path, fil
     assert plainly_read(output) == tuples(output.read()) == tuples(output.partitions()) == []
     earlier = [plainly_read(output, folder) for folder in output.history()]
     assert earlier == [[("c", 3)], current[1:], [("007", 1), ("d", 6)]]
+    with pytest.raises(ValueError, match="is not the one in"):
+        Output(spark, f"{tmp_path}/other", PAIRS).as_table(f"pairs_{file_format}")
 
 
 def test_a_stopped_write_leaves_the_earlier_content_in_force(spark, tmp_path):

@@ -8,6 +8,7 @@ nothing but the path. One job writes to an output at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -134,7 +135,10 @@ class Output:
 
         The catalog then answers which partitions a filter needs, and tells the planner of the buckets.
         """
-        self._create_table(name, self._current)
+        if not self.spark.catalog.tableExists(name):
+            self._create_table(name, self._current)
+        elif self._location_of(name) != self._current.path:
+            raise ValueError(f"The catalog's table {name} is not the one in {self.path}")
         if self.partition_by and self._current.exists():
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
@@ -146,7 +150,7 @@ class Output:
 
     @property
     def _history(self) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}.history")
+        return Folder(self.spark, f"{self._current.path}.history")
 
     @property
     def _read_options(self) -> dict[str, str]:
@@ -184,7 +188,7 @@ class Output:
             self.spark.sql(f"DROP TABLE {name}")
 
     def _create_table(self, name: str, folder: Folder) -> None:
-        clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING {self.file_format}"]
+        clauses = [f"CREATE TABLE {name} ({self.schema}) USING {self.file_format}"]
         if self._read_options:
             clauses.append(f"OPTIONS ({', '.join(f'{key} = :{key}' for key in self._read_options)})")
         if self.partition_by:
@@ -194,6 +198,10 @@ class Output:
             clauses.append(f"CLUSTERED BY ({buckets.column}) SORTED BY ({order}) INTO {buckets.count} BUCKETS")
         self.spark.sql(" ".join([*clauses, "LOCATION :folder"]), args={"folder": folder.path, **self._read_options})
 
+    def _location_of(self, table: str) -> str:
+        description = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+        return Folder(self.spark, description["location"]).path
+
     def _partitions(self, root: Folder) -> DataFrame:
         """The partitions under a folder, each with its own ``folder`` relative to that."""
         fields = StructType.fromDDL(self.schema)
