@@ -24,9 +24,11 @@ def folders(tmp_path, **tables):
 
 
 def test_the_index_job_and_its_stream_share_one_output(spark, tmp_path):
-    options = folders(tmp_path, index_list=[("ONE", 1), ("TWO", 2)])
-    (tmp_path / "landing" / "ONE.csv").write_bytes(report("AAAA3"))
-    main(["indices", *options, "--env", "prod", "--run-id", "nightly-7"])
+    closes = [bar("AAAA3.SA", number, close) for number, close in enumerate([1.0, 2.0, 1.0])]
+    options = folders(tmp_path, index_list=[("ONE", 1), ("TWO", 2)], bars=closes)
+    (tmp_path / "landing" / "ONE.csv").write_bytes(report("AAAA3;;;1;100,000;"))
+    main(["indices", *options, "--env", "prod", "--run-id", "nightly-7", "--attribute-risk"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/reports/index_risk"), "symbol", "n_days") == [("AAAA3.SA", 2)]
     (tmp_path / "landing" / "TWO (1).csv").write_bytes(report("BBBB3"))
     main(["stream", "indices", *options, "--run-id", "live"])
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import column, day, frame, prices, random_walk, tuples
+from tests.builders import bar, column, day, frame, prices, random_walk, tuples, write_tables
 from tests.comparison import connect
 from tickerloom.jobs.volatility import FIVE_FEATURES, ONE_FEATURE, MarketModel, VolatilityStudy
 from tickerloom.operators import evaluation, features, forecasts, trees
@@ -89,6 +89,17 @@ def test_later_bars_change_no_feature_and_constant_input_raises_nothing(spark):
     np.testing.assert_array_equal(found.loc["FLAT"].iloc[-1], [0, 0, 0, np.nan, 0, np.nan])
 
 
+def test_the_line_of_future_volatility_on_the_feature_equals_a_plain_fit(spark, tmp_path):
+    close, volume = pd.Series(random_walk(1, 120)), pd.Series(np.random.default_rng(2).integers(1, 1000, 120))
+    landed = [bar("A", number, close[number], volume=int(volume[number])) for number in range(120)]
+    sd, lowest = close.pct_change().rolling(21).std(), volume.rolling(8).min()
+    weight = 1 / (1 - sd * (volume - lowest) / (volume.rolling(8).max() - lowest))
+    pairs = pd.DataFrame({"x": sd.diff() * weight.rolling(5).max(), "y": sd.shift(-21)}).dropna()
+    line = volatility.feature_trend_line(spark, write_tables(tmp_path, bars=landed))
+    expected = (len(pairs), *np.polyfit(pairs.x, pairs.y, 1), pairs.x.corr(pairs.y))
+    assert tuples(line, "n_pairs", "slope", "intercept", "correlation") == [pytest.approx(expected)]
+
+
 def test_symbol_trees_equal_a_brute_force_tree_however_they_are_scored(spark):
     examples = noisy_examples()
     train = examples[examples.split_name == "train"]

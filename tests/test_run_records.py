@@ -2,9 +2,10 @@
 
 import json
 
-from tests.builders import frame, moment, tuples
+from tests.builders import frame, moment, tuples, write_tables
 from tickerloom.functions.payloads import STANDARD_FIELDS
 from tickerloom.operators import restarts, run_state
+from tickerloom.plans.runs import run_dashboard
 
 
 def records(spark, stage, step, payloads):
@@ -74,3 +75,19 @@ def test_every_reason_to_load_a_report_again_or_not(spark):
         files, records(spark, "processed", "transform_1", payloads), frame(spark, "index_list", [("ABC",)])
     )
     assert tuples(plan, "file_name", "reason", "is_pending") == [(name, name, name != "done") for name in names]
+
+
+def test_the_dashboard_sums_up_each_run_and_counts_a_repeated_record_once(spark, tmp_path):
+    written = [
+        ("a", 0, {"run_id": "night", "status": "no_file_detected"}),
+        ("a", 1, {"run_id": "night", "status": "successful", "processed_rows": 7}),
+        ("b", 2, {"run_id": "night", "status": "successful", "failure_point": "exception", "processed_rows": 1.5}),
+        ("a", 5, {"run_id": "noon", "status": "failed"}),
+        ("c", 9, {"status": "successful"}),
+    ]
+    rows = [(at, "j", "s", "t", key, moment(at), json.dumps(payload)) for key, at, payload in written]
+    dashboard = run_dashboard(spark, write_tables(tmp_path, run_records=rows * 2))
+    assert tuples(dashboard.drop("job", "started_at", "ended_at")) == [
+        ("night", 2 * 86_400, 3, 2, 1, 1, 7),
+        ("noon", 0, 1, 1, 0, 1, 0),
+    ]

@@ -54,7 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_indices(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
     reports = list_landed(spark, options.landing).where(F.col("folder") == "")
-    IndexJob(spark, options.output).run(reports, read_table(spark, options.tables, "index_list"), run)
+    job = IndexJob(spark, options.output)
+    job.run(reports, read_table(spark, options.tables, "index_list"), run)
+    if options.attribute_risk:
+        shares = job.risk_attribution(inputs.adjusted_closes(spark, options.tables))
+        Output(spark, f"{options.output}/reports/index_risk").replace(shares)
 
 
 def _run_filings(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
@@ -136,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--landing", required=True, help=f"folder in which {landing} land")
         return added
 
-    command("indices", _run_indices, "load index composition reports", "reports")
+    indices = command("indices", _run_indices, "load index composition reports", "reports")
+    indices.add_argument("--attribute-risk", action="store_true", help="then split each index's volatility by member")
 
     filings = command("filings", _run_filings, "unpack statement archives and deliver them by ticker", "ZIP archives")
     filings.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="decides the revised years")
