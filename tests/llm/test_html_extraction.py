@@ -33,6 +33,7 @@ LAYOUTS = {
     "one form": f"<form><div class=menu>{LINKS}</div><div id=content>{TEXT}</div><footer>Imprint</footer></form>",
     "many comments": f"<article>{TEXT}<div class=comment-list>{REMARK * 30}</div><form>{REMARK}</form></article>",
     "article header": f"<article><header>{TEXT.replace('</h1>', '</h1></header>')}<div hidden>Unseen.</div></article>",
+    "nameless comments": f"<main><div>{TEXT}</div><div>{REMARK * 2}</div></main>",
     "bare": TEXT,
 }
 
@@ -114,6 +115,13 @@ def test_no_name_decides_alone(model, headline, surroundings):
     assert [page for page in pages if main_text(surroundings.format(page), model) != story] == []
 
 
+def test_any_soup_of_tags_gives_some_of_its_blocks(model):
+    pieces = "<p> </p> <div> </div> <h1> <article> </article> <li> <td> <a/href=x> </a> <hr> <p/hidden> word. é".split()
+    for soup in np.random.default_rng(0).choice(pieces, (500, 30)):
+        markup = "".join(soup)
+        assert set(main_text(markup, model).splitlines()) <= {block.text for block in Page(markup).blocks}
+
+
 def test_null_repeated_and_very_long_pages(spark, model):
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (3, f"<nav>{LINKS}</nav>"), (4, f"<article>{TEXT * 5_000}")]
     extracted = extract_main_text(with_clashing_columns(frame(spark, "page_id int, html string", rows)), model)

@@ -38,8 +38,9 @@ def holders(page: Page) -> list[Holder]:
     for block in page.blocks:
         holder = found.get(block.element.holder) or Holder(block.element.holder)
         if block.element.tag in HEADINGS:
-            outranked = heading and since_heading == 0 and heading.element.tag < block.element.tag
-            heading, since_heading = heading if outranked and not heading.n_link_chars else block, 0
+            is_subtitle = heading and since_heading == 0 and heading.element.tag < block.element.tag
+            if not is_subtitle or heading.n_link_chars:
+                heading, since_heading = block, 0
         if not holder.mass:
             holder.heading = heading if since_heading <= _BYLINE_CHARS else None
             found.pop(holder.element, None)
@@ -98,7 +99,7 @@ class _Branch:
 
 def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
     """Each block's own traits and those of its branch, mostly told apart by how it lies to the story."""
-    branches, in_article = _branches(page, story.element), "article" in story.element.ancestry
+    branches, in_article = _branches(page, story), "article" in story.element.ancestry
     is_own = [branches[block.element.holder] == branches[story.element] for block in page.blocks]
     masses, sizes = defaultdict(int), Counter(element.shape for element in page.elements if element.n_blocks > 1)
     for block in story.paragraphs:
@@ -136,16 +137,21 @@ def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
         ]
 
 
-def _branches(page: Page, story: Element) -> dict[Element, _Branch]:
-    """Every element's branch. The story's holder, its ancestors and the sections that are just like it have no top."""
-    spine, element, forks = {}, story, iter(("story", "parent", "grandparent"))
+def _branches(page: Page, story: Holder) -> dict[Element, _Branch]:
+    """Every element's branch. The story's holder, its ancestors and the sections that are just like it have no top.
+
+    A holder with its own ``h1`` is the whole story and not one of its sections, unless its tag says so.
+    """
+    spine, element, forks = {}, story.element, iter(("story", "parent", "grandparent"))
     fork = next(forks)
     while element is not None:
         spine[element] = _Branch(fork, "article" in element.ancestry)
         if element.parent and element.parent.n_blocks > element.n_blocks:
             fork = next(forks, "far")
         element = element.parent
-    sections = {element.shape: branch for element, branch in spine.items() if branch.fork == "story"}
+    title = story.heading and story.heading.element
+    is_whole = title and title.tag == "h1" and title.holder is story.element and story.element.tag != "section"
+    sections = {element.shape: branch for element, branch in spine.items() if branch.fork == "story" and not is_whole}
     branches = {}
     for element in page.elements:
         outer = branches.get(element.parent)
