@@ -31,6 +31,12 @@ class Holder:
     heading: Block | None = None
     mass: int = 0
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether it has an ``h1`` of its own, and no tag that makes it one of several sections."""
+        title, tag = self.heading and self.heading.element, self.element.tag
+        return bool(title) and title.tag == "h1" and title.holder is self.element and tag != "section"
+
 
 def holders(page: Page) -> list[Holder]:
     """The holders of a page's blocks, in order of their first running text."""
@@ -112,7 +118,9 @@ def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
         element, branch = block.element, branches[block.element]
         kin, top = "own" if is_own[place] else branch.fork, branch.top or element
         where = f"{kin} {'before' if place < first else 'after' if place > last else 'among'}"
-        box = "usual" if is_own[place] and element.shape == usual else f"{top.tag} {branch.is_named}"
+        is_usual = element.shape == usual and (is_own[place] or not story.is_whole)
+        n_alike = sizes[element.holder.shape] - (element.holder.shape == story.element.shape and story.is_whole)
+        box = "usual" if is_own[place] and is_usual else f"{top.tag} {branch.is_named}"
         yield [
             where,
             f"article:{in_article} {branch.shares_article}",
@@ -121,8 +129,8 @@ def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
             f"{where} box:{box}",
             f"{where} box:{box} {min(top.n_blocks, 2)}",
             f"{where} box:{box} told:{min(len(told), 2)}",
-            f"{where} posts:{element.holder is not top and not is_own[place]} {min(sizes[element.holder.shape], 2)}",
-            f"{kin} usual:{element.shape == usual}",
+            f"{where} posts:{element.holder is not top and not is_own[place]} {min(n_alike, 2)}",
+            f"{kin} usual:{is_usual}",
             f"{kin} words:{_length(block)}",
             f"{kin} links:{min(-(-4 * block.n_link_chars // len(block.text)), 4)}",
             f"{element.tag} {box == 'usual'} sentence:{_ends_a_sentence(block)}",
@@ -138,10 +146,7 @@ def block_features(page: Page, story: Holder) -> Iterator[list[str]]:
 
 
 def _branches(page: Page, story: Holder) -> dict[Element, _Branch]:
-    """Every element's branch. The story's holder, its ancestors and the sections that are just like it have no top.
-
-    A holder with its own ``h1`` is the whole story and not one of its sections, unless its tag says so.
-    """
+    """Every element's branch. The story's holder, its ancestors and the sections that are just like it have no top."""
     spine, element, forks = {}, story.element, iter(("story", "parent", "grandparent"))
     fork = next(forks)
     while element is not None:
@@ -149,14 +154,13 @@ def _branches(page: Page, story: Holder) -> dict[Element, _Branch]:
         if element.parent and element.parent.n_blocks > element.n_blocks:
             fork = next(forks, "far")
         element = element.parent
-    title = story.heading and story.heading.element
-    is_whole = title and title.tag == "h1" and title.holder is story.element and story.element.tag != "section"
-    sections = {element.shape: branch for element, branch in spine.items() if branch.fork == "story" and not is_whole}
+    sections = {element.shape: branch for element, branch in spine.items() if branch.fork == "story"}
     branches = {}
     for element in page.elements:
         outer = branches.get(element.parent)
         is_sibling = outer and not outer.top and element.parent.parent and element.tag not in ("article", "td", "tr")
-        if element in spine or (is_sibling and element.shape in sections and element.n_blocks > 1):
+        is_section = is_sibling and element.shape in sections and element.n_blocks > 1 and not story.is_whole
+        if element in spine or is_section:
             branches[element] = spine.get(element) or sections[element.shape]
         else:
             tags, is_named = outer.tags | {element.tag}, outer.is_named or bool(element.words)
