@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import tuples
 from tests.llm import plain
@@ -29,6 +30,18 @@ def test_budgets_are_met_to_the_word_whatever_the_partitioning(spark, request):
     assert tuples(plan_mix(documents(spark, ROWS[::-1]), WEIGHTS, share=0.8)) == rows
 
 
+def test_each_document_gives_what_a_plain_walk_in_hash_order_takes(spark):
+    docs = documents(spark, ROWS)
+    plan = {row.doc_id: row for row in plan_mix(docs, WEIGHTS, share=0.8).collect()}
+    budgets, taken = {row.source: int(row.target + 0.5) for row in plan.values()}, dict.fromkeys(plan, 0)
+    in_order = tuples(docs.select(F.xxhash64(F.lit(0), "doc_id", "text"), "doc_id", "source", "text"))
+    for _, doc_id, source, text in in_order * 3:
+        n_words = min(len(plain.words(text)), budgets[source])
+        taken[doc_id] += n_words
+        budgets[source] -= n_words
+    assert {doc_id: row.taken for doc_id, row in plan.items()} == taken
+
+
 def test_the_mix_repeats_whole_epochs_and_cuts_the_last_document(spark):
     long = "\t".join(prose(0, 200_000))
     docs = with_clashing_columns(documents(spark, [(1, long, "only"), (2, None, "only"), (3, " ", "only")]))
