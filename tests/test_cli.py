@@ -50,6 +50,16 @@ def test_the_filings_job(spark, tmp_path):
     assert tuples(delivered, "code", "kind", "other_columns") == [("ALFA3", "BPA_ind", '{"note":"é"}')]
 
 
+def test_the_filings_job_takes_over_stored_lines_and_keeps_a_catalog_table(spark, tmp_path):
+    stored = [("DRE_con", year, "11", "stored") for year in (2020, 2024)]
+    options = folders(tmp_path, issuers=[("ALFA3.SA", "11")], filing_lines=stored)
+    revised = archive(("itr_cia_aberta_DRE_con_2024.csv", "CNPJ_CIA;DENOM_CIA\n11;revised\n"))
+    (tmp_path / "landing" / "itr_cia_aberta_2024.zip").write_bytes(revised)
+    main(["filings", *options, "--as-of", "2024-06-17", "--adopt", "--table", "adopted"])
+    for lines in (spark.table("adopted"), spark.read.csv(f"{tmp_path}/out/tickers/code=ALFA3", header=True)):
+        assert tuples(lines, "denom_cia") == [("revised",), ("stored",)]
+
+
 def test_the_price_job(spark, tmp_path):
     options = folders(tmp_path)
     pq.write_table(

@@ -44,8 +44,8 @@ def deliver(spark, tmp_path, monkeypatch):
                 StreamingQueryException, match="stopped before the commit"
             ):
                 patch.setattr(job, "apply", apply_and_stop)
-                job.catch_up(stream_table(spark, str(inbox), table))
-        job.catch_up(stream_table(spark, str(inbox), table))
+                job.catch_up(stream_table(spark, str(inbox), table, state_partitions=2))
+        job.catch_up(stream_table(spark, str(inbox), table, state_partitions=2))
 
     return land
 

@@ -64,7 +64,9 @@ def _run_indices(spark: SparkSession, options: argparse.Namespace, run: Run) ->
 def _run_filings(spark: SparkSession, options: argparse.Namespace, run: Run) -> None:
     archives, issuers = list_landed(spark, options.landing, "*.zip"), read_table(spark, options.tables, "issuers")
     job = FilingsJob(spark, options.output, options.table)
-    if options.refresh:
+    if options.adopt:
+        job.adopt(read_table(spark, options.tables, "filing_lines"), issuers, run)
+    if options.refresh or options.adopt:
         job.run_refresh(archives, issuers, run, options.as_of)
     else:
         job.run(archives, issuers, run, options.as_of, options.keep_existing)
@@ -149,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     mode = filings.add_mutually_exclusive_group()
     mode.add_argument("--keep-existing", action="store_true", help="write only the missing ticker outputs")
     mode.add_argument("--refresh", action="store_true", help="replace only the revised years, and add absent ones")
+    mode.add_argument("--adopt", action="store_true", help="start from the table filing_lines, then refresh")
 
     prices = command("prices", _run_prices, "merge downloaded bars into the price store", "Parquet files of bars")
     prices.add_argument("--compact", action="store_true", help="then set the superseded bars aside")
