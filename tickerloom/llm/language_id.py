@@ -108,12 +108,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     require_columns(docs, "text")
     if not model.languages:
         return disclose(enclose(docs), lang_pred=F.lit(UNDETERMINED), lang_score=F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<language: string, chance: double>")
     def likeliest(texts: pa.Array) -> pa.Array:
-        chances = np.vstack([shared.value.posteriors(texts[rows]) for rows in chunks(texts, max_bytes=_CHUNK_BYTES)])
-        names = pa.array(shared.value.languages).take(chances.argmax(axis=1))
+        chances = np.vstack([model.posteriors(texts[rows]) for rows in chunks(texts, max_bytes=_CHUNK_BYTES)])
+        names = pa.array(model.languages).take(chances.argmax(axis=1))
         return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["language", "chance"])
 
     judged = enclose(docs, best=likeliest(F.make_valid_utf8("text")), has_letter=F.col("text").rlike(r"\p{L}"))
