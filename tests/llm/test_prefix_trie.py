@@ -37,6 +37,25 @@ def test_the_trie_is_the_same_wherever_the_blocks_are_cut(spark, block_turns):
     assert report(trie_of(spark, conversations, block_turns=block_turns)) == plain.prefix_trie(conversations)
 
 
+@pytest.mark.parametrize(("segment_turns", "block_turns"), [(1, 50_000), (2, 7), (3, 60)])
+def test_the_trie_is_the_same_wherever_conversations_are_cut(spark, segment_turns, block_turns):
+    conversations = branching(150)
+    trie = trie_of(spark, conversations, segment_turns=segment_turns, block_turns=block_turns)
+    assert report(trie) == plain.prefix_trie(conversations)
+
+
+def test_long_conversations_share_only_what_follows_the_same_turns(spark, as_if_large):
+    first, second, rest = [("user", "one")] * 4, [("user", "two")] * 4, [("assistant", "three")] * 40
+    conversations = {
+        5: [*first, *second, *rest],
+        4: [*second, *first, *rest],
+        3: [*first, *second, *rest[:21], ("user", "four")],
+        2: [*first, *second],
+        1: first[:3],
+    }
+    assert report(trie_of(spark, conversations, segment_turns=4, block_turns=9)) == plain.prefix_trie(conversations)
+
+
 def test_a_dominant_group_of_copies_is_spread_over_pages(spark, as_if_large):
     conversations = branching(200) | dict.fromkeys(range(9900, 10300), [("user", "hi"), ("assistant", "hi")])
     trie = trie_of(spark, conversations, block_turns=90)

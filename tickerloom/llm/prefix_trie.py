@@ -10,6 +10,10 @@ the block before it. A block builds its own tree and contracts it: only the node
 and last conversation can reach into other blocks, and they carry the totals of all that hangs from
 them. One aggregate merges those. So a first turn or a group of copies may hold any share of the
 conversations.
+
+A long conversation is cut into segments, so it too may hold any share of the turns. Segments that
+follow the same turns have the same ``entry`` and form a tree of their own, whose root is the node at
+which the segments before them end. Those trees are built first, and hand their totals upwards.
 """
 
 from __future__ import annotations
@@ -26,13 +30,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm.frames import integer_id, or_empty, stage
 from tickerloom.operators.columns import require_columns
+from tickerloom.operators.joins import skew_join
 from tickerloom.operators.ranking import running_sums
 
 NODE = ["conv_id", "depth"]
 
 _DIGEST_BYTES = 16
 _BATCH_ROWS = 10_000
+_ABOVE_ROOTS = -1
 _FIGURES = ["n_tokens", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+_ONWARD = ["more_children", "more_leaves", "more_saved"]
 _FRAGMENTS = pa.schema(
     {
         "key": pa.binary(),
@@ -74,7 +81,11 @@ class PrefixTrie:
 
 
 def build_prefix_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, tokens: Column | None = None, block_turns: int = 50_000
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    tokens: Column | None = None,
+    block_turns: int = 50_000,
+    segment_turns: int = 4_096,
 ) -> PrefixTrie:
     """Build the trie of ``turns``, which have an integer ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -85,12 +96,92 @@ def build_prefix_trie(
     at the root. No conversations give no nodes.
 
     ``tokens`` is the cost of a turn, by default the UTF-8 bytes of its text. Texts are never
-    shuffled: a conversation travels as 24 bytes a turn. A task holds about ``block_turns`` turns at
-    a time, which does not change the result.
+    shuffled: a conversation travels as 24 bytes a turn, in rows of at most ``segment_turns``. A task
+    holds about ``block_turns`` turns at a time. Neither setting changes the result.
     """
     require_columns(turns, "conv_id", "turn", "role", "text")
-    blocks = _overlapping_blocks(_paths(turns, conversations, tokens), block_turns)
-    fragments = stage(blocks.groupBy("block").applyInArrow(_contracted_tree, from_arrow_schema(_FRAGMENTS)))
+    if min(block_turns, segment_turns) < 1:
+        raise ValueError("block_turns and segment_turns must be at least 1")
+    steps = stage(_steps(turns, conversations, tokens))
+    lengths = steps.groupBy("conv_id").agg(F.count("step.cost").alias("n_turns"))
+    long = stage(lengths.where(F.col("n_turns") >= segment_turns))
+    short = skew_join(steps, long, ["conv_id"], ["step"], "left_anti")
+    segments = _segments(short.withColumn("place", F.lit(0).cast("bigint")), segment_turns)
+    if not long.isEmpty():
+        cut = stage(_with_entries(_segments(_placed(steps, long), segment_turns)))
+        segments = segments.unionByName(_with_onward_totals(cut, block_turns, segment_turns))
+    forest = _forest(segments, block_turns)
+    return PrefixTrie(forest.nodes.where(F.isnotnull("parent_conv_id") | (F.col("depth") == 0)), forest.endings)
+
+
+def _steps(turns: DataFrame, conversations: DataFrame | None, tokens: Column | None) -> DataFrame:
+    """Each turn as a ``step`` of its number, digest and cost. A null step only says that a conversation exists."""
+    conv_id, role, text = integer_id(turns, "conv_id"), or_empty("role"), or_empty("text")
+    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)), 1, _DIGEST_BYTES)
+    cost = F.coalesce(F.octet_length(text) if tokens is None else tokens, F.lit(0)).cast("bigint")
+    steps = turns.select(conv_id, F.struct("turn", digest.alias("digest"), cost.alias("cost")).alias("step"))
+    if conversations is not None:
+        steps = steps.unionByName(conversations.select(conv_id).distinct(), allowMissingColumns=True)
+    return steps.dropna(subset="conv_id")
+
+
+def _placed(steps: DataFrame, long: DataFrame) -> DataFrame:
+    """The steps of long conversations, each at its ``place`` from 0, and a null step after the last."""
+    own = skew_join(steps.where(F.isnotnull("step")), long, ["conv_id"], ["step"], "left_semi")
+    placed = running_sums(own, ["conv_id"], [F.asc("step")], place=F.lit(1)).withColumn("place", F.col("place") - 1)
+    return placed.unionByName(long.withColumnRenamed("n_turns", "place"), allowMissingColumns=True)
+
+
+def _segments(placed: DataFrame, segment_turns: int) -> DataFrame:
+    """The ``path`` of digests and the ``costs`` of the turns from each ``offset``. Only the last is not full."""
+    offset = (F.col("place") - F.col("place") % segment_turns).alias("offset")
+    gathered = placed.groupBy("conv_id", offset).agg(F.sort_array(F.collect_list("step")).alias("step"))
+    return gathered.select(
+        "conv_id",
+        "offset",
+        F.lit(b"").alias("entry"),
+        F.unhex(F.array_join(F.transform("step.digest", F.hex), "")).alias("path"),
+        F.col("step.cost").alias("costs"),
+        (F.size("step") == segment_turns).alias("goes_on"),
+        *[F.lit(0).cast("bigint").alias(name) for name in _ONWARD],
+    )
+
+
+def _with_entries(segments: DataFrame) -> DataFrame:
+    """Name the turns before each segment by the sum of a 128-bit digest of each earlier segment and its offset."""
+    digest = F.sha2(F.concat_ws(":", "offset", F.sha2("path", 256)), 256)
+    halves = {
+        name: F.conv(F.substring(digest, start, 16), 16, 10).cast("decimal(20,0)")
+        for name, start in (("high", 1), ("low", 17))
+    }
+    summed = running_sums(segments, ["conv_id"], [F.asc("offset")], **halves)
+    earlier = F.concat_ws(":", *[F.col(name) - own for name, own in halves.items()]).cast("binary")
+    return summed.withColumn("entry", F.when(F.col("offset") > 0, earlier).otherwise(F.col("entry"))).drop(*halves)
+
+
+def _with_onward_totals(segments: DataFrame, block_turns: int, segment_turns: int) -> DataFrame:
+    """Tell each segment what hangs from its end.
+
+    A tree is credited to its smallest member, and its leaves replace the one that it grows from. All
+    that lies below a node is then the sum of its members' later credits, however deep the trees nest.
+    """
+    roots = _forest(segments.where(F.col("offset") > 0), block_turns).nodes.where(F.isnull("parent_conv_id"))
+    credits = roots.select(
+        "conv_id",
+        (F.col("depth") - segment_turns).alias("offset"),
+        F.col("n_children").alias("more_children"),
+        (F.col("n_leaves") - 1).alias("leaves"),
+        F.col("saved_tokens").alias("saved"),
+    )
+    credited = segments.drop(*_ONWARD).join(credits, ["conv_id", "offset"], "left").fillna(0)
+    onward = {"more_leaves": F.col("leaves"), "more_saved": F.col("saved")}
+    return running_sums(credited, ["conv_id"], [F.desc("offset")], **onward).select(*segments.columns)
+
+
+def _forest(segments: DataFrame, block_turns: int) -> PrefixTrie:
+    """A tree for each ``entry``, whose root has no parent."""
+    blocks = _overlapping_blocks(segments, block_turns)
+    fragments = stage(blocks.groupBy("block").applyInArrow(_contracted_forest, from_arrow_schema(_FRAGMENTS)))
     on_border = fragments.where(F.isnotnull("key"))
     # Neighbouring blocks have one conversation in common, which counts once as a member and as a leaf.
     merged = on_border.groupBy("key", "parent_key", "depth").agg(
@@ -114,23 +205,10 @@ def build_prefix_trie(
     )
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: Column | None) -> DataFrame:
-    """Each conversation as the ``path`` of its turns' digests and the ``costs`` of those turns."""
-    conv_id, role, text = integer_id(turns, "conv_id"), or_empty("role"), or_empty("text")
-    digest = F.substring(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), 1, 2 * _DIGEST_BYTES)
-    cost = F.coalesce(F.octet_length(text) if tokens is None else tokens, F.lit(0)).cast("bigint")
-    steps = turns.select(conv_id, F.struct("turn", digest.alias("digest"), cost.alias("cost")).alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    gathered = steps.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("step"))
-    path = F.unhex(F.array_join("step.digest", ""))
-    return gathered.select("conv_id", path.alias("path"), F.col("step.cost").alias("costs"))
-
-
-def _overlapping_blocks(paths: DataFrame, block_turns: int) -> DataFrame:
-    """Deal the sorted conversations out by their running count of turns; the last of a block also opens the next."""
+def _overlapping_blocks(segments: DataFrame, block_turns: int) -> DataFrame:
+    """Deal the sorted segments out by their running count of turns; the last of a block also opens the next."""
     weight = F.size("costs") + 1
-    placed = running_sums(paths, [], [F.asc("path"), F.asc("conv_id")], reach=weight)
+    placed = running_sums(segments, [], [F.asc("entry"), F.asc("path"), F.asc("conv_id")], reach=weight)
     home, following = F.floor((F.col("reach") - weight) / block_turns), F.floor(F.col("reach") / block_turns)
     dealt = placed.withColumn("block", F.explode(F.array_distinct(F.array(home, following))))
     return dealt.withColumn("is_guest", F.col("block") != home)
@@ -138,7 +216,7 @@ def _overlapping_blocks(paths: DataFrame, block_turns: int) -> DataFrame:
 
 @dataclass(slots=True)
 class _Node:
-    """A node of one block's tree. Its members are the sorted conversations from ``first`` to ``last``."""
+    """A node at a ``depth`` below its own root. Its members are a block's segments from ``first`` to ``last``."""
 
     depth: int
     first: int
@@ -163,8 +241,8 @@ class _Node:
         self.ending += neighbour.ending
 
 
-def _union_neighbours(tops: list[_Node], depths: list[int]) -> _Node:
-    """Join the components of sorted conversations along their edges, deepest first, and return the root."""
+def _union_neighbours(tops: list[_Node], depths: list[int]) -> list[_Node]:
+    """Join the components of sorted segments along their edges, deepest first, and return the roots."""
     leaders = list(range(len(tops)))
 
     def find(member: int) -> int:
@@ -177,34 +255,45 @@ def _union_neighbours(tops: list[_Node], depths: list[int]) -> _Node:
         left, right = find(edge), find(edge + 1)
         tops[left], leaders[right] = tops[left].ancestor_at(depths[edge]), left
         tops[left].absorb(tops[right].ancestor_at(depths[edge]))
-    return tops[0].ancestor_at(0)
+    return tops[0].ancestor_at(_ABOVE_ROOTS).children
 
 
-def _contracted_tree(block: pa.Table) -> pa.Table:
+def _contracted_forest(block: pa.Table) -> pa.Table:
     """A block's nodes with their subtree totals. Those that other blocks may share have a ``key``."""
     rows = block.sort_by("reach").to_pydict()
     paths = [[path[at : at + _DIGEST_BYTES] for at in range(0, len(path), _DIGEST_BYTES)] for path in rows["path"]]
+    entries, guests = rows["entry"], rows["is_guest"]
     ends = [
-        _Node(len(path), place, place, conv_id, ending=[] if is_guest else [conv_id])
-        for place, (path, conv_id, is_guest) in enumerate(zip(paths, rows["conv_id"], rows["is_guest"]))
+        _Node(len(path), place, place, conv_id, ending=[] if guests[place] or goes_on else [conv_id])
+        for place, (path, conv_id, goes_on) in enumerate(zip(paths, rows["conv_id"], rows["goes_on"]))
+    ]
+    depths = [
+        _common_turns(*neighbours) if entries[edge] == entries[edge + 1] else _ABOVE_ROOTS
+        for edge, neighbours in enumerate(pairwise(paths))
     ]
-    root = _union_neighbours(ends, [_common_turns(*neighbours) for neighbours in pairwise(paths)])
-    first_keys, last_keys = _prefix_keys(paths[0]), _prefix_keys(paths[-1])
+    roots = _union_neighbours(ends, depths)
+    first_keys, last_keys = _prefix_keys(entries[0], paths[0]), _prefix_keys(entries[-1], paths[-1])
+
+    def onward(node: _Node, name: str) -> int:
+        """What hangs from the segments that end in a leaf. A guest's share counts in its own block."""
+        return 0 if node.children else sum(rows[name][node.first + guests[node.first] : node.last + 1])
 
     def key(node: _Node) -> bytes | None:
         if node.first == 0:
             return first_keys[node.depth]
         return last_keys[node.depth] if node.last == len(paths) - 1 else None
 
-    downwards, fragments = [(root, None, None)], []
+    downwards, fragments = [(root, None, None) for root in roots], []
     for node, _, _ in downwards:
         downwards += [(child, key(node), node.conv_id) for child in node.children]
     for node, parent_key, parent_conv_id in reversed(downwards):
         n_tokens, n_convs = rows["costs"][node.first][node.depth - 1] if node.depth else 0, node.last - node.first + 1
-        node.n_leaves = sum(child.n_leaves for child in node.children) or 1
-        node.saved_tokens = (n_convs - 1) * n_tokens + sum(child.saved_tokens for child in node.children)
-        n_new_children = sum(not rows["is_guest"][child.first] for child in node.children)
-        name = (key(node), parent_key, rows["block"][0], node.conv_id, node.depth, parent_conv_id)
+        node.n_leaves = sum(child.n_leaves for child in node.children) or 1 + onward(node, "more_leaves")
+        saved_below = sum(child.saved_tokens for child in node.children) + onward(node, "more_saved")
+        node.saved_tokens = (n_convs - 1) * n_tokens + saved_below
+        n_new_children = sum(not guests[child.first] for child in node.children) + onward(node, "more_children")
+        depth = rows["offset"][node.first] + node.depth
+        name = (key(node), parent_key, rows["block"][0], node.conv_id, depth, parent_conv_id)
         fragments.append((*name, n_tokens, n_convs, n_new_children, node.n_leaves, node.saved_tokens, node.ending))
     return pa.table(list(zip(*fragments)), schema=_FRAGMENTS)
 
@@ -214,9 +303,9 @@ def _common_turns(left: list[bytes], right: list[bytes]) -> int:
     return next(differing, min(len(left), len(right)))
 
 
-def _prefix_keys(path: list[bytes]) -> list[bytes]:
+def _prefix_keys(entry: bytes, path: list[bytes]) -> list[bytes]:
     """A name for each prefix of a path that is the same in every block."""
-    return list(accumulate(path, lambda key, turn: hashlib.sha256(key + turn).digest(), initial=b""))
+    return list(accumulate(path, lambda key, turn: hashlib.sha256(key + turn).digest(), initial=entry))
 
 
 def _sha256(pages: Iterable[str]) -> str:
