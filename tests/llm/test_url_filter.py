@@ -1,5 +1,7 @@
 """URL rules and host reputation. All hosts are made up."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,29 @@ def test_the_longest_fitting_rule_wins(spark, as_if_large):
     assert by_id(judged, "url", "host", "path", "rule", "verdict") == expected and not runs_python(judged)
 
 
+def test_a_host_with_most_of_the_rules_is_judged_as_by_trying_every_rule(spark, as_if_large):
+    def draw(most_parts):
+        host = chance.choices(["big.test", "www.big.test", "test", "small.test"], [30, 2, 1, 1])[0]
+        return host, "/" + "".join(chance.choices(["a", "b", "é", "😀", "/"], k=chance.randint(2, most_parts)))
+
+    def winner(host, path):
+        fitting = [
+            (len(scope + prefix), len(scope), verdict == "block", scope + prefix, verdict)
+            for scope, prefix, verdict in rules
+            if path.startswith(prefix) and f".{host}".endswith(f".{scope}")
+        ]
+        return max(fitting)[-2:] if fitting else (None, "allow")
+
+    chance = random.Random(1)
+    rules = [(*draw(9), chance.choice(["allow", "block"])) for _ in range(20_000)]
+    asked = [*(draw(12) for _ in range(300)), ("big.test", "/"), ("big.test", "")]
+    expected = {f"http://{host}{path}": winner(host, path) for host, path in asked}
+    ignored = [(None, "block"), ("/", "block"), ("big.test/", None), ("big.test/", "ask")]
+    table = frame(spark, "rule string, verdict string", [*((host + path, v) for host, path, v in rules), *ignored])
+    judged = judge_urls(pages(spark, expected), table, fit_reputation(outcomes(spark, {})))
+    assert by_id(judged, "url", "rule", "verdict") == expected
+
+
 @pytest.mark.parametrize(
     ("more_counts", "expected"),
     [

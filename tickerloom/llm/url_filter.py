@@ -15,6 +15,9 @@ from tickerloom.operators.joins import skew_join
 
 ALLOW, BLOCK = "allow", "block"
 
+# All that a verdict depends on: the host, and as much of the path as the longest rule has.
+_PLACE = ["host", "stem"]
+
 
 def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
     """A short list of rules, such as ``{"example.com/ads/": "block"}``, as the frame that ``judge_urls`` takes."""
@@ -27,43 +30,62 @@ def judge_urls(
 ) -> DataFrame:
     """Add to each ``url`` its ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low``.
 
-    ``rules`` may name any number of hosts and has the columns ``rule``, a host followed by a path, and
+    ``rules`` may be of any size and has the columns ``rule``, a host followed by a path, and
     ``verdict``. A rule fits its host and all subdomains where the path starts with its own. The
     longest rule wins, then the one with the longer host, then ``block``. Where none fits, a page is
     blocked if its host's rate of bad pages exceeds ``max_bad_rate`` with the given ``confidence``.
 
-    Rules and reputation are looked up once per distinct host, so the rules that fit one host must
-    fit one row. A URL that is null or has no ``://`` has an empty host and path. Rules with another
+    Rules are found by joins on their host and path, so one host may have any share of the rules or
+    of the pages. A URL that is null or has no ``://`` has an empty host and path. Rules with another
     verdict or without a host are ignored. Each row is judged on its own, and an empty table gives an
     empty result. No id is needed. Input columns named like the results are replaced, and all others
     pass through.
     """
     require_columns(pages, "url")
     require_columns(rules, "rule", "verdict")
+    valid = stage(_valid_rules(rules))
+    most_labels, longest_path = valid.agg(F.max(F.size(F.split("scope", r"\."))), F.max(F.length("prefix"))).first()
     located = enclose(pages, host=host_of(F.col("url")), path=path_of(F.col("url")))
-    hosts = stage(located.groupBy("host").agg(F.count("*").alias("n_rows")))
-    standing = stage(reputation.of_hosts(hosts, confidence).join(_rules_by_host(hosts, rules), "host", "left"))
+    located = located.withColumn("stem", F.left("path", F.lit(longest_path or 0)))
+    places = stage(located.groupBy(*_PLACE).agg(F.count("*").alias("n_rows")))
+    hosts = stage(reputation.of_hosts(stage(places.select("host").distinct()), confidence))
+    rated = skew_join(places.select(*_PLACE), hosts, ["host"], ["stem"])
+    standing = stage(rated.join(_winning_rules(places, valid, most_labels or 1), _PLACE, "left"))
 
-    fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
-    judged = skew_join(located, standing, ["host"], ["row.url"], sizes=hosts).withColumn("winner", F.array_max(fitting))
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, BLOCK).otherwise(ALLOW)
     return disclose(
-        judged,
+        skew_join(located, standing, _PLACE, ["row.url"], sizes=places),
         host=F.col("host"),
         path=F.col("path"),
-        rule=F.concat("winner.scope", "winner.prefix"),
+        rule=F.col("winner.rule"),
         verdict=F.coalesce("winner.verdict", by_reputation),
         bad_rate=F.col("bad_rate"),
         bad_rate_low=F.col("bad_rate_low"),
     )
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rules`` on each host or a parent of it, as structs whose order is that of precedence."""
+def _valid_rules(rules: DataFrame) -> DataFrame:
+    """One ``verdict`` for each ``scope`` and ``prefix``, the host and the path of a rule."""
     as_url = F.concat(F.lit("://"), "rule")
     parsed = rules.select(host_of(as_url).alias("scope"), path_of(as_url).alias("prefix"), "verdict")
     valid = parsed.where((F.col("scope") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    most_labels = valid.agg(F.max(F.size(F.split("scope", r"\.")))).first()[0] or 1
-    scopes = hosts.select("host", F.explode(host_and_parents(F.col("host"), most_labels)).alias("scope"))
-    rule = F.struct(F.length(F.concat("scope", "prefix")), F.length("scope"), "verdict", "scope", "prefix")
-    return skew_join(scopes, valid, ["scope"], ["host"]).groupBy("host").agg(F.collect_set(rule).alias("rules"))
+    strictest = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    return valid.groupBy("scope", "prefix").agg(strictest.alias("verdict"))
+
+
+def _winning_rules(places: DataFrame, rules: DataFrame, most_labels: int) -> DataFrame:
+    """The ``winner`` of each place that a rule fits.
+
+    A place asks its host and each parent for one prefix per length that the rules there have. So the
+    work grows with the number of those lengths, and not with the number of rules.
+    """
+    lengths = rules.select("scope", F.length("prefix").alias("length")).distinct()
+    scopes = places.select(*_PLACE, F.explode(host_and_parents(F.col("host"), most_labels)).alias("scope"))
+    asked = (
+        skew_join(scopes, lengths, ["scope"], _PLACE)
+        .where(F.col("length") <= F.length("stem"))
+        .withColumn("prefix", F.left("stem", "length"))
+    )
+    fitting = skew_join(asked, rules, ["scope", "prefix"], _PLACE).withColumn("rule", F.concat("scope", "prefix"))
+    by_precedence = F.struct(F.length("rule"), F.length("scope"), "rule", "verdict")
+    return fitting.groupBy(*_PLACE).agg(F.max(by_precedence).alias("winner"))
