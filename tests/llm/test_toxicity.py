@@ -1,12 +1,16 @@
 """Folding, matching and learning. The insults and their disguises are made up for the tests."""
 
 import math
+import re
+import unicodedata
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.builders import frame, tuples
 from tests.llm.builders import documents, keeps_clashing_columns, prose, with_clashing_columns
-from tickerloom.llm.folding import folded_words
+from tickerloom.llm.folding import Folding, folded_words
 from tickerloom.llm.toxicity import Lexicon, drop_toxic, fit_lexicon, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -20,6 +24,25 @@ def test_disguises_fold_to_the_plain_word(disguise):
     assert folded_words(f"So, {disguise} 2024 $15") == ["so", "stupid", "2024", "$15"]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.none() | st.text("aZ 12$!@.\n\0éоﬁ½한😀\u0301\u200b", max_size=20), max_size=5))
+def test_folding_many_texts_at_once_equals_folding_each_word_by_word(texts):
+    def words_of(text):
+        letters = unicodedata.normalize("NFKD", text or "").lower().replace("о", "o")
+        visible = "".join(letter for letter in letters if unicodedata.category(letter) not in ("Mn", "Cf"))
+        words = re.findall(r"[\w@$!]*\w", visible)
+        return [w if re.fullmatch(r"\$*\d+", w) else w.translate(str.maketrans("1@$!", "iasi")) for w in words]
+
+    folded, expected = Folding().fold(texts), [words_of(text) for text in texts]
+    assert folded.lines == "".join(" ".join(["", *words, "\n"]) for words in expected)
+    assert folded.n_words.tolist() == [len(words) for words in expected]
+
+
+def test_no_term_or_exception_reaches_from_one_text_into_the_next(spark):
+    docs = documents(spark, enumerate(["go", "away", "the", "trash trash", "can"])).coalesce(1)
+    assert tuples(drop_toxic(docs, LEXICON), "doc_id") == [(0,), (1,), (2,), (4,)]
+
+
 def test_the_score_is_the_weight_of_unexcused_terms_over_the_root_of_the_length(spark):
     weights = {
         None: 0,

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-import re
+import sys
 import unicodedata
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
 
 # Cyrillic, Greek and other letters, and the Latin letters they pass for.
 _HOMOGLYPHS = dict(zip("авсԁеһніјкморԛѕтԝхуαβεικνορτυχıłøđɡ", "abcdehhijkmopqstwxyabeikvoptuxilodg", strict=True))
@@ -12,36 +16,92 @@ _HOMOGLYPHS = dict(zip("авсԁеһніјкморԛѕтԝхуαβεικνορτ
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 
 _SYMBOLS = "@$!"
-_SYMBOLS_ENDING_A_WORD = re.compile(r"[@$!](?<![@$!].)[@$!]*+(?!\w)")
-_DIGIT_OR_SYMBOL = re.compile(r"[0-9@$!]")
-
-
-class _Folds(dict):
-    """What each code point folds to, worked out when it is first met."""
+_BLANK, _LINE_END = ord(" "), ord("\n")
 
-    def __missing__(self, code_point: int) -> str:
-        folded = self[code_point] = "".join(map(self._fold, unicodedata.normalize("NFKD", chr(code_point)).lower()))
-        return folded
+# Marks in the table of folds: a code point not met yet, and one that folds to no or to several characters.
+_UNSEEN, _UNEVEN = 0, 1
 
-    @staticmethod
-    def _fold(character: str) -> str:
-        if unicodedata.category(character) in ("Mn", "Cf"):
-            return ""
-        return _HOMOGLYPHS.get(character, character) if character.isalnum() or character in _SYMBOLS else " "
 
+@dataclass(frozen=True)
+class FoldedTexts:
+    """Texts as ``lines`` of words joined and framed by single blanks, with each line's end and number of words."""
 
-_FOLDS = _Folds()
+    lines: str
+    ends: np.ndarray
+    n_words: np.ndarray
 
 
-def folded_words(text: str | None) -> list[str]:
-    """A text's words in plain lower-case spelling.
+class Folding:
+    """Brings words to plain lower-case spelling, for many texts at a time as one array of code points.
 
     Accents and invisible characters go, and styled or look-alike letters become Latin ones. Within
     a word that has letters, digits and the symbols ``@``, ``$`` and ``!`` become the letters they
     resemble; at its end those symbols are punctuation. Numbers stay numbers.
     """
-    plain = (text or "").translate(_FOLDS)
-    if not _DIGIT_OR_SYMBOL.search(plain):
-        return plain.split()
-    words = _SYMBOLS_ENDING_A_WORD.sub(" ", plain).split()
-    return [word if word.isalpha() or word.lstrip("$").isdigit() else word.translate(_SUBSTITUTES) for word in words]
+
+    def __init__(self) -> None:
+        self._table = np.zeros(sys.maxunicode + 1, np.uint32)
+        self._spellings: dict[int, str] = {}
+
+    def fold(self, texts: Sequence[str | None]) -> FoldedTexts:
+        """A line for each text. Null has no words."""
+        framed = [f" {text or ''} \n" for text in texts]
+        original = _code_points("".join(framed))
+        points = self._looked_up(original)
+        points[np.cumsum(list(map(len, framed)), dtype=np.int64) - 1] = _LINE_END
+        points = _respelled(self._spelled_out(points, original))
+        is_blank = points == _BLANK
+        points = points[~(is_blank & np.roll(is_blank, 1))]
+        ends = np.flatnonzero(points == _LINE_END)
+        n_blanks = np.diff(np.searchsorted(np.flatnonzero(points == _BLANK), ends), prepend=0)
+        return FoldedTexts(_text(points), ends, n_blanks - 1)
+
+    def _looked_up(self, original: np.ndarray) -> np.ndarray:
+        """What each code point folds to, worked out when it is first met."""
+        points = self._table[original]
+        unseen = np.unique(original[points == _UNSEEN]).tolist()
+        for point in unseen:
+            spelling = self._spellings[point] = "".join(map(_plain, unicodedata.normalize("NFKD", chr(point)).lower()))
+            self._table[point] = ord(spelling) if len(spelling) == 1 else _UNEVEN
+        return self._table[original] if unseen else points
+
+    def _spelled_out(self, points: np.ndarray, original: np.ndarray) -> np.ndarray:
+        """Put in the folds that are not one character long."""
+        places = np.flatnonzero(points == _UNEVEN)
+        spellings = [self._spellings[point] for point in original[places].tolist()]
+        longer = np.insert(points, np.repeat(places, list(map(len, spellings))), _code_points("".join(spellings)))
+        return longer[longer != _UNEVEN]
+
+
+def folded_words(text: str | None) -> list[str]:
+    """The words of one text as the lexicon sees them."""
+    return Folding().fold([text]).lines.split()
+
+
+def _plain(character: str) -> str:
+    if unicodedata.category(character) in ("Mn", "Cf"):
+        return ""
+    return _HOMOGLYPHS.get(character, character) if character.isalnum() or character in _SYMBOLS else " "
+
+
+def _respelled(points: np.ndarray) -> np.ndarray:
+    """Respell in place the few words with a digit or symbol, which are all that folding leaves between blank and A."""
+
+    def respell(word: str) -> str:
+        bare = word.rstrip(_SYMBOLS)
+        return (bare if bare.lstrip("$").isdigit() else bare.translate(_SUBSTITUTES)).ljust(len(word))
+
+    blanks = np.flatnonzero(points == _BLANK)
+    is_marked = np.zeros(len(blanks), bool)
+    is_marked[np.searchsorted(blanks, np.flatnonzero((points > _BLANK) & (points < ord("A")))) - 1] = True
+    chosen = np.repeat(is_marked, np.diff(blanks, append=len(points)))
+    points[chosen] = _code_points(" ".join(map(respell, _text(points[chosen]).split(" "))))
+    return points
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _text(points: np.ndarray) -> str:
+    return str(points.astype("<u4", copy=False), "utf-32-le")

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.fitting import logistic, minimize
-from tickerloom.llm.folding import folded_words
+from tickerloom.llm.folding import Folding
 from tickerloom.llm.frames import or_empty, stage
-from tickerloom.llm.words import chunks
+from tickerloom.llm.words import chunks, offsets_of
 from tickerloom.operators.columns import require_columns
 
 # Harmless English phrases that hold a word which is an insult elsewhere.
@@ -60,13 +60,13 @@ def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher, weights = _Matcher(list(lexicon.weights), lexicon.exceptions), list(lexicon.weights.values())
+        matcher = _Matcher(list(lexicon.weights), lexicon.exceptions)
+        weights = np.array(list(lexicon.weights.values()), float)
         for texts in batches:
-            found = (matcher.densities(text.as_py()) for text in texts)
-            evidence = [sum(weights[term] * density for term, density in hits.items()) for hits in found]
-            yield pa.array(logistic(lexicon.bias + np.array(evidence, float)))
+            row, term, density = matcher.densities(texts)
+            yield pa.array(logistic(lexicon.bias + np.bincount(row, weights[term] * density, len(texts))))
 
-    return score(text)
+    return score(F.coalesce(text, F.lit("")))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -117,36 +117,44 @@ class _Matcher:
     """One automaton for terms and exceptions, over words joined and framed by single blanks."""
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
-        self._automaton = ahocorasick.Automaton()
-        for number, entry in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            if words := folded_words(entry):
-                pattern = " " + " ".join(words) + ("" if entry.endswith("*") else " ")
-                self._automaton.add_word(pattern, (len(pattern), number))
+        self._automaton, self._folding = ahocorasick.Automaton(), Folding()
+        self._n_terms, entries = len(terms), [*terms, *exceptions]
+        lines = self._folding.fold(entries).lines.splitlines()
+        patterns = [line.rstrip() if entry.endswith("*") else line for entry, line in zip(entries, lines, strict=True)]
+        self._lengths = np.array(list(map(len, patterns)), np.int64)
+        for number, pattern in enumerate(patterns):
+            if pattern.strip():
+                self._automaton.add_word(pattern, number)
         self._automaton.make_automaton()
 
-    def densities(self, text: str | None) -> dict[int, float]:
-        """By term number, the occurrences outside exception phrases, normalised by the text's length."""
-        words = folded_words(text)
-        matches = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        longest_first = sorted((last - length, -last, number) for last, (length, number) in matches)
-        counts, excused_until = Counter(), -1
-        for _, negated_last, number in longest_first:
-            if number is None:
-                excused_until = max(excused_until, -negated_last)
-            elif -negated_last > excused_until:
-                counts[number] += 1
-        return {number: count / math.sqrt(len(words) + _LENGTH_SMOOTHING) for number, count in counts.items()}
+    def densities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, their terms, and each term's occurrences outside exception phrases, normalised by the text's length."""
+        parts = [self._densities_of(texts, rows) for rows in list(chunks(texts)) or [slice(0, 0)]]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _densities_of(self, texts: pa.Array, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        folded = self._folding.fold(texts[rows].to_pylist())
+        matches = self._automaton.iter(folded.lines) if len(self._automaton) else ()
+        last, entry = np.fromiter(matches, (np.int64, 2)).T
+        longest_first = np.lexsort((-last, last - self._lengths[entry]))
+        last, entry = last[longest_first], entry[longest_first]
+        is_counted = last > np.maximum.accumulate(np.where(entry >= self._n_terms, last, -1))
+        hits = np.searchsorted(folded.ends, last[is_counted]) * self._n_terms + entry[is_counted]
+        hits, counts = np.unique(hits, return_counts=True)
+        row, term = np.divmod(hits, self._n_terms)
+        return rows.start + row, term, counts / np.sqrt(folded.n_words[row] + _LENGTH_SMOOTHING)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each label every word and stem occurs, a chunk of texts at a time."""
+    folding = Folding()
     for batch in batches:
         for label in (False, True):
             texts = batch["text"].filter(pc.equal(batch["toxic"], label))
             for part in chunks(texts, max_bytes=4 << 20):
                 counts = Counter()
-                for text in texts[part].to_pylist():
-                    words = set(folded_words(text))
+                for line in folding.fold(texts[part].to_pylist()).lines.splitlines():
+                    words = set(line.split())
                     counts.update(words.union(*({w[:n] + "*" for w in words if len(w) > n} for n in _STEM_LENGTHS)))
                 terms, n_texts = pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())
                 yield pa.record_batch({"term": terms, "toxic": pa.repeat(label, len(terms)), "n_texts": n_texts})
@@ -180,9 +188,11 @@ def _regress(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str],
 
     @F.arrow_udf("array<struct<term: int, density: double>>")
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher, hits = _Matcher(terms, exceptions), pa.list_(pa.struct({"term": pa.int32(), "density": pa.float64()}))
+        matcher = _Matcher(terms, exceptions)
         for texts in batches:
-            yield pa.array([list(matcher.densities(text.as_py()).items()) for text in texts], hits)
+            row, term, density = matcher.densities(texts)
+            hits = pa.StructArray.from_arrays([term.astype(np.int32), density], ["term", "density"])
+            yield pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=len(texts))), hits)
 
     matched = sample.select(F.xxhash64("text").alias("key"), "toxic", matches("text").alias("hits"))
     rows = matched.toArrow().sort_by("key")
