@@ -94,3 +94,20 @@ def test_a_scan_opens_only_its_symbols_buckets_and_the_risk_report_needs_no_shuf
             file.write_bytes(b"ruined")
     chosen = store.scan(["s1.sa"], end=day(3), look_back="3d")
     assert tuples(chosen, "trade_date", "close_price") == [(day(0), 1.0), (day(1), 9.0), (day(2), 8.0)]
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
+def test_whole_months_are_read_and_broadcast_only_while_they_are_few(spark, tmp_path, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("tickerloom.jobs.prices._MAX_BROADCAST_KEYS", limit)
+    store = PriceStore(spark, str(tmp_path))
+    store.merge(frame(spark, "bars", [bar(symbol, number, 1.0) for symbol in "AB" for number in (-1, 0, 30, 31)]))
+    store.merge(frame(spark, "bars", [bar("A", 30, 2.0, load=2)]))
+    months = frame(spark, "symbol string, month_start date", [("A", day(0)), ("B", day(-31))])
+    chosen = store.read_months(months)
+    assert ("Broadcast" in chosen._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert tuples(chosen, "symbol", "trade_date", "close_price") == [
+        ("A", day(0), 1.0),
+        ("A", day(30), 2.0),
+        ("B", day(-1), 1.0),
+    ]
+    assert store.read_months(months.limit(0)).isEmpty()

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import look_back_start
+from tickerloom.functions.series import MONTHLY
 from tickerloom.operators.bars import BAR_KEY, in_period, of_symbols, without_nan_prices
+from tickerloom.operators.revisions import greatest_per_key
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.outputs import Buckets, KeyedTable, Output
 from tickerloom.sources.tables import SCHEMAS
 
 _BUCKET_COUNT_FILE = "bucket_count"
 
+# Stored keys shrink to a byte or two each, so their size on disk does not tell whether they can be broadcast.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 class PriceStore:
     """Bars partitioned by year and bucketed by symbol. A download neither reads nor rewrites any other bars.
@@ -75,11 +80,28 @@ class PriceStore:
         """
         bars = self.table.read(among)
         if among is not None and "trade_date" in among.columns:
-            first, last = map(F.lit, among.agg(F.min("trade_date"), F.max("trade_date")).first())
-            bars = bars.where(F.col("trade_date").between(first, last))
-            bars = bars.where(F.col("trade_year").between(F.year(first), F.year(last)))
+            bars = _between(bars, *among.agg(F.min("trade_date"), F.max("trade_date")).first())
         return bars.drop("trade_year")
 
+    def read_months(self, months: DataFrame) -> DataFrame:
+        """The current bars of each ``symbol`` and ``month_start`` in a frame, which may name any number of them."""
+        n_months, first, last = months.agg(F.count("*"), F.min("month_start"), F.last_day(F.max("month_start"))).first()
+        wanted = months if n_months <= _MAX_BROADCAST_KEYS else months.hint("merge")
+        revisions = (
+            _between(self.table.output.read(), first, last)
+            .withColumn("month_start", F.trunc("trade_date", "month"))
+            .join(wanted, MONTHLY.keys, "left_semi")
+        )
+        # With the month in the key, picking the newest bars needs no shuffle beyond that of the join.
+        bars = greatest_per_key(revisions, [*BAR_KEY, "month_start"], self.table.newer_by)
+        return bars.drop("month_start", "trade_year")
+
+
+def _between(bars: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The stored bars from one day to another, both included, in a form that lets the scan skip other years."""
+    start, end = F.lit(first), F.lit(last)
+    return bars.where(F.col("trade_date").between(start, end) & F.col("trade_year").between(F.year(start), F.year(end)))
+
 
 def with_merge_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
     """Add to the bars of a store whether each was ``inserted``, ``updated`` or ``kept`` since ``before``."""

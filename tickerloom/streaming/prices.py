@@ -47,8 +47,7 @@ class MonthlyBarStream(PriceStream):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.store.merge(batch)
         affected = materialize(batch.select("symbol", F.trunc("trade_date", "month").alias("month_start")).distinct())
-        days = F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("trade_date")
-        rolled_up = monthly_bars(self.store.read(affected.select("symbol", days)))
+        rolled_up = monthly_bars(self.store.read_months(affected))
         # An empty row supersedes a month whose last usable bar is gone.
         merge_batch(self.months, affected.join(rolled_up, MONTHLY.keys, "left"), batch_no)
 
