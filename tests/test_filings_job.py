@@ -200,6 +200,15 @@ def test_a_refresh_leaves_only_current_lines_at_each_tickers_path_also_after_a_s
     assert tuples(job.unmatched.read()) == [("DRE_con", "BETA3.SA")]
 
 
+def test_a_refresh_neither_commits_nor_lists_ticker_files_on_the_driver(spark, tmp_path):
+    job, mapped = FilingsJob(spark, str(tmp_path)), frame(spark, "issuers", [("ALFA3.SA", "11")])
+    job.adopt(frame(spark, "filing_lines", LINES[:2]), mapped, Run())
+    figures = job.run_refresh(frame(spark, "filing_archives", [yearly(2024, "new")]), mapped, Run(), AS_OF)
+    assert tuples(figures, "rows_before", "rows_after") == [(2, 3)]
+    assert not (tmp_path / "tickers" / "_SUCCESS").exists()
+    assert not any(path.endswith(".csv") for path in job.tickers.read().inputFiles())
+
+
 def test_the_recurring_job_agrees_with_plain_matching(spark, data_dir, tmp_path):
     job, mapped = FilingsJob(spark, str(tmp_path)), read_table(spark, data_dir, "issuers")
     job.adopt(read_table(spark, data_dir, "filing_lines"), mapped, Run())
