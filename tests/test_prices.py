@@ -111,3 +111,14 @@ def test_whole_months_are_read_and_broadcast_only_while_they_are_few(spark, tmp_
         ("B", day(-1), 1.0),
     ]
     assert store.read_months(months.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("buckets", [None, 1])
+def test_the_tasks_of_a_study_grow_in_number_with_the_store(spark, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr("tickerloom.runtime.ROWS_PER_TASK", 2)
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    store = PriceStore(spark, str(tmp_path), buckets)
+    store.merge(frame(spark, "bars", [bar(f"S{number}", 0, 1.0) for number in range(2 * n_tasks)]))
+    scanned = store.scan()
+    assert scanned.rdd.getNumPartitions() == n_tasks and scanned.count() == 2 * n_tasks
+    assert ("Exchange" in scanned._jdf.queryExecution().executedPlan().toString()) == (buckets is not None)

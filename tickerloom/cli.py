@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     prices = command("prices", _run_prices, "merge downloaded bars into the price store", "Parquet files of bars")
     prices.add_argument("--compact", action="store_true", help="then set the superseded bars aside")
-    prices.add_argument("--buckets", type=int, help="of a new store (default: the number of cores)")
+    prices.add_argument("--buckets", type=int, help="of a new store (default: by the size of its first load)")
 
     model = command("model", _run_model, "train and save the market's volatility tree, or score later bars with it")
     model.add_argument("step", choices=["train", "score"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tickerloom.functions.dates import look_back_start
 from tickerloom.functions.series import MONTHLY
 from tickerloom.operators.bars import BAR_KEY, in_period, of_symbols, without_nan_prices
 from tickerloom.operators.revisions import greatest_per_key
+from tickerloom.runtime import tasks_for
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.outputs import Buckets, KeyedTable, Output
 from tickerloom.sources.tables import SCHEMAS
@@ -26,29 +28,42 @@ _MAX_BROADCAST_KEYS = 100_000
 class PriceStore:
     """Bars partitioned by year and bucketed by symbol. A download neither reads nor rewrites any other bars.
 
-    ``buckets`` counts only for a new store, and defaults to the number of cores. A study of the store
-    runs one task per bucket, so allow one for every few million bars that it will hold. ``scan``
-    enters the store in Spark's catalog, as ``table_name`` or under a name made from its path.
+    A study of the store runs one task per bucket. ``buckets`` counts only for a new store; by default
+    its first merge chooses as many as keep each within a task's share of rows, and at least one per
+    core. ``scan`` enters the store in Spark's catalog, as ``table_name`` or under a name made from its path.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, table_name: str | None = None):
-        folder = Folder(spark, root)
-        if not folder.has(_BUCKET_COUNT_FILE):
-            folder.publish_text(_BUCKET_COUNT_FILE, str(buckets or spark.sparkContext.defaultParallelism))
-        layout = Buckets(int(folder.read_text(_BUCKET_COUNT_FILE)), *BAR_KEY)
-        output = Output(spark, f"{root}/bars", f"{SCHEMAS['bars']}, trade_year int", ["trade_year"], buckets=layout)
-        self.table = KeyedTable(output, BAR_KEY, newer_by=F.col("load_id"))
-        self.table_name = table_name or f"bars_{hashlib.sha256(folder.path.encode()).hexdigest()[:16]}"
+        self.spark, self._root, self._folder = spark, root, Folder(spark, root)
+        if buckets:
+            self._bucket_count(buckets)
+        self.table_name = table_name or f"bars_{hashlib.sha256(self._folder.path.encode()).hexdigest()[:16]}"
         self._odd_spellings = Output(spark, f"{root}/symbols_not_in_upper_case", "symbol string")
 
+    @cached_property
+    def table(self) -> KeyedTable:
+        """The stored revisions. Using a store ahead of its first merge fixes its buckets at one per core."""
+        layout = Buckets(self._bucket_count(self.spark.sparkContext.defaultParallelism), *BAR_KEY)
+        schema = f"{SCHEMAS['bars']}, trade_year int"
+        output = Output(self.spark, f"{self._root}/bars", schema, ["trade_year"], buckets=layout)
+        return KeyedTable(output, BAR_KEY, newer_by=F.col("load_id"))
+
+    def _bucket_count(self, if_new: int) -> int:
+        if not self._folder.has(_BUCKET_COUNT_FILE):
+            self._folder.publish_text(_BUCKET_COUNT_FILE, str(if_new))
+        return int(self._folder.read_text(_BUCKET_COUNT_FILE))
+
     def merge(self, landed: DataFrame) -> None:
         """Merge downloads in. A higher ``load_id`` replaces a bar whole, even with nulls.
 
         Loads may come in any order or twice, and a merge that was stopped can simply be run again.
         """
-        odd = landed.select("symbol").where(F.col("symbol") != F.upper("symbol"))
-        if not odd.isEmpty():
-            self._odd_spellings.append(odd.distinct())
+        is_odd = F.col("symbol") != F.upper("symbol")
+        n_bars, n_odd = landed.agg(F.count("*"), F.count_if(is_odd)).first()
+        tasks = tasks_for(self.spark, n_bars)
+        self._bucket_count(if_new=tasks)
+        if n_odd:
+            self._odd_spellings.append(landed.where(is_odd).select("symbol").distinct())
         self.table.merge(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")))
 
     def scan(
@@ -61,7 +76,8 @@ class PriceStore:
         """The current bars of some symbols, typed in any case, in a period as ``in_period`` takes it.
 
         Only the files of those symbols' buckets and of those years are opened. Each symbol's bars
-        come in one task, so that windows and aggregates by symbol need no shuffle.
+        come in one task, so that windows and aggregates by symbol need no shuffle. Only a store that
+        has far outgrown its buckets is shuffled, into tasks of the usual size.
         """
         revisions = in_period(self.table.output.as_table(self.table_name), start, end, look_back)
         first = look_back_start(look_back, end) if look_back else start
@@ -71,6 +87,9 @@ class PriceStore:
             # A bucket follows from the exact spelling, and all but a few are in upper case.
             odd = of_symbols(self._odd_spellings.read(), symbols).distinct().collect()
             revisions = revisions.where(F.col("symbol").isin([*map(str.upper, symbols), *(row[0] for row in odd)]))
+        tasks = tasks_for(self.spark, revisions.count())
+        if tasks > 2 * max(self.table.output.buckets.count, self.spark.sparkContext.defaultParallelism):
+            revisions = revisions.repartition(tasks, "symbol")
         return self.table.newest(revisions).drop("trade_year")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
