@@ -22,7 +22,7 @@ from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased, simple_return
 from tickerloom.functions.series import DAILY, UNIVERSE_DAILY, Series
 from tickerloom.operators.joins import narrowed_to, skew_join
-from tickerloom.runtime import materialize, on_all_cores
+from tickerloom.runtime import materialize, tasks_for
 
 # A member is sparse if it misses more dates than this, or has less than this share of them.
 MAX_MISSING_DATES = 200
@@ -136,18 +136,24 @@ class Panel:
         """A row for every remaining member and date, with a null ``price`` in the gaps.
 
         ``for_windows``, the prices are shuffled and sorted while still packed, which leaves those little to do.
+        Packed prices are far smaller than the rows that a window sorts, so the tasks are sized by those rows.
         """
         by = self.series.by
         wanted = self._beside(self.members.select(*by), self.calendar)
-        packed = wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
-        if for_windows:
-            packed = on_all_cores(packed.repartition(*by), *by, sized_by=self.blocks).sortWithinPartitions(*by, "block")
+        if not for_windows:
+            return self._unpack(self._with_prices(wanted), by, "dates")
+        wanted = materialize(wanted)
+        tasks = tasks_for(wanted.sparkSession, wanted.agg(F.sum(F.bit_count("dates"))).first()[0] or 0)
+        packed = self._with_prices(wanted).repartition(tasks, *by).sortWithinPartitions(*by, "block")
         return self._unpack(packed, by, "dates")
 
     def history(self, symbol: str) -> DataFrame:
         """All prices of one symbol, whatever the cleaning did."""
         return self._unpack(self.blocks.where(F.col("symbol") == symbol), ["symbol"], "held")
 
+    def _with_prices(self, wanted: DataFrame) -> DataFrame:
+        return wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
+
     def _unpack(self, packed: DataFrame, keep: Sequence[str], dates: str) -> DataFrame:
         slot = F.col("slot")
         price = F.when(masks.holds("held", slot), F.col("prices")[masks.count_before("held", slot)])
