@@ -9,6 +9,7 @@ from tickerloom.plans import universes
 
 STUDIES = [
     universes.group_trend_deviation,
+    universes.group_histograms,
 ]
 
 
