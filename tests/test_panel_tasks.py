@@ -10,6 +10,7 @@ from tickerloom.plans import universes
 STUDIES = [
     universes.group_trend_deviation,
     universes.group_histograms,
+    universes.group_deviation_bands,
 ]
 
 
