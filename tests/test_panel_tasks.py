@@ -11,6 +11,7 @@ STUDIES = [
     universes.group_trend_deviation,
     universes.group_histograms,
     universes.group_deviation_bands,
+    universes.panel_complete_returns,
 ]
 
 
