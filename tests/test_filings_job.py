@@ -209,6 +209,13 @@ def test_a_refresh_neither_commits_nor_lists_ticker_files_on_the_driver(spark, t
     assert not any(path.endswith(".csv") for path in job.tickers.read().inputFiles())
 
 
+def test_a_run_leaves_a_single_file_in_a_tickers_folder(spark, tmp_path):
+    archives = frame(spark, "filing_archives", [yearly(2020, "settled"), yearly(2024, "revisão")])
+    FilingsJob(spark, str(tmp_path)).run(archives, frame(spark, "issuers", ISSUERS[:1]), Run(), AS_OF)
+    (file,) = (tmp_path / "tickers" / "code=ALFA3" / "kind=DRE_con").iterdir()
+    assert {row["ds_conta"] for row in csv.DictReader(file.read_text("utf-8").splitlines())} == {"settled", "revisão"}
+
+
 def test_the_recurring_job_agrees_with_plain_matching(spark, data_dir, tmp_path):
     job, mapped = FilingsJob(spark, str(tmp_path)), read_table(spark, data_dir, "issuers")
     job.adopt(read_table(spark, data_dir, "filing_lines"), mapped, Run())
