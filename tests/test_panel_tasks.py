@@ -12,6 +12,7 @@ STUDIES = [
     universes.group_histograms,
     universes.group_deviation_bands,
     universes.panel_complete_returns,
+    universes.universe_return_correlation,
 ]
 
 
