@@ -13,6 +13,7 @@ STUDIES = [
     universes.group_deviation_bands,
     universes.panel_complete_returns,
     universes.universe_return_correlation,
+    universes.group_moving_average_screen,
 ]
 
 
