@@ -14,6 +14,7 @@ STUDIES = [
     universes.panel_complete_returns,
     universes.universe_return_correlation,
     universes.group_moving_average_screen,
+    universes.group_trend_screen,
 ]
 
 
