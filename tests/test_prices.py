@@ -122,3 +122,13 @@ def test_the_tasks_of_a_study_grow_in_number_with_the_store(spark, tmp_path, mon
     scanned = store.scan()
     assert scanned.rdd.getNumPartitions() == n_tasks and scanned.count() == 2 * n_tasks
     assert ("Exchange" in scanned._jdf.queryExecution().executedPlan().toString()) == (buckets is not None)
+
+
+def test_a_large_merge_into_few_buckets_is_shared_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerloom.runtime.ROWS_PER_TASK", 20)
+    store = PriceStore(spark, str(tmp_path), buckets=2)
+    for load in (1, 2):
+        store.merge(frame(spark, "bars", [bar(f"S{number}", 0, float(load), load) for number in range(200)]))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 40
+    assert tuples(store.read(), "close_price") == [(2.0,)] * 200
+    assert tuples(store.scan(["S7", "S8"]), "symbol", "close_price") == [("S7", 2.0), ("S8", 2.0)]

@@ -64,7 +64,7 @@ class PriceStore:
         self._bucket_count(if_new=tasks)
         if n_odd:
             self._odd_spellings.append(landed.where(is_odd).select("symbol").distinct())
-        self.table.merge(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")))
+        self.table.merge(without_nan_prices(landed).withColumn("trade_year", F.year("trade_date")), tasks)
 
     def scan(
         self,

@@ -9,10 +9,11 @@ nothing but the path. One job writes to an output at a time.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,11 +32,15 @@ _COMPLETE = "_COMPLETE"
 
 @dataclass(frozen=True)
 class Buckets:
-    """Rows are dealt to ``count`` files by a hash of ``column``, and sorted there by it and by ``then_by``."""
+    """Rows are dealt to ``count`` files by a hash of ``column``, and sorted there by it and by ``then_by``.
+
+    A write takes at least ``min_tasks`` tasks. If that is more than ``count``, each bucket gets several files.
+    """
 
     count: int
     column: str
     then_by: str
+    min_tasks: int = 1
 
 
 @dataclass(frozen=True)
@@ -91,6 +96,10 @@ class Output:
         else:
             self.replace(frame)
 
+    def written_by(self, tasks: int) -> Output:
+        """The same output, whose buckets are written by at least that many tasks."""
+        return replace(self, buckets=replace(self.buckets, min_tasks=tasks)) if self.buckets else self
+
     def settle(self) -> None:
         """Publish a complete draft, or file away an incomplete one. A job that may have been stopped starts with this.
 
@@ -185,7 +194,9 @@ class Output:
         name = f"bucketed_{uuid.uuid4().hex}"
         self._create_table(name, folder)
         try:
-            dealt = frame.repartition(self.buckets.count, self.buckets.column)
+            # With a multiple of the number of buckets, all rows of a task belong to one bucket.
+            tasks = self.buckets.count * math.ceil(self.buckets.min_tasks / self.buckets.count)
+            dealt = frame.repartition(tasks, self.buckets.column)
             dealt.select(*self.spark.table(name).columns).write.insertInto(name)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
@@ -243,9 +254,9 @@ class KeyedTable:
     key: Sequence[str]
     newer_by: Column
 
-    def merge(self, updates: DataFrame) -> None:
-        """Insert or revise rows."""
-        self.output.append(self.newest(updates))
+    def merge(self, updates: DataFrame, tasks: int = 1) -> None:
+        """Insert or revise rows. A bucketed table is written by at least that many ``tasks``."""
+        self.output.written_by(tasks).append(self.newest(updates))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows on some key columns."""
