@@ -34,3 +34,27 @@ def test_tasks_are_sized_by_the_rows_of_the_panel(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", len(members))
     assert not study(spark, write_tables(tmp_path, bars=bars, universe_members=members)).isEmpty()
     assert [panel.rdd.getNumPartitions() for panel in laid_out] == [n_days]
+
+
+@pytest.mark.parametrize(
+    "study",
+    [
+        universes.group_histograms,
+    ],
+)
+def test_bars_are_picked_and_packed_by_tasks_that_follow_their_number(spark, tmp_path, monkeypatch, study):
+    n_tasks = spark.sparkContext.defaultParallelism + 5
+    symbols = [f"S{number}" for number in range(10 * n_tasks)]
+    bars = [bar(symbol, number, price) for symbol in symbols for number, price in enumerate(random_walk(0, 4))]
+    of, noted = Panel.of, []
+
+    def noted_of(prices, *arguments, **options):
+        panel = of(prices, *arguments, **options)
+        noted.append((prices.rdd.getNumPartitions(), len(panel.blocks.inputFiles())))
+        return panel
+
+    monkeypatch.setattr(Panel, "of", noted_of)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", len(bars) // n_tasks)
+    members = [("x", symbol) for symbol in symbols]
+    assert not study(spark, write_tables(tmp_path, bars=bars, universe_members=members)).isEmpty()
+    assert noted == [(n_tasks, n_tasks)]

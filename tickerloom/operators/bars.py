@@ -78,14 +78,16 @@ def price_series(
     return bars.where(is_positive("price") if positive else is_finite("price")).drop("load_id")
 
 
-def whole_bar_prices(landed: DataFrame, field: str = "adj_close") -> DataFrame:
+def whole_bar_prices(landed: DataFrame, field: str = "adj_close", tasks: int | None = None) -> DataFrame:
     """The ``price_series`` of the current bars that have a volume and five finite prices.
 
-    Bars are assessed as they landed, so that one column crosses the shuffle instead of six.
+    Bars are assessed as they landed, so that one column crosses the shuffle instead of six. Picking
+    the current ones holds every symbol and day of a task in memory; ``tasks`` spreads them over that many.
     """
     require_columns(landed, *PRICE_FIELDS, "volume")
     is_whole = F.isnotnull("volume") & all_of(is_finite(name) for name in PRICE_FIELDS)
-    return price_series(landed.withColumn(field, F.when(is_whole, F.col(field))), field)
+    assessed = landed.withColumn(field, F.when(is_whole, F.col(field)))
+    return price_series(assessed.repartition(tasks, *BAR_KEY) if tasks else assessed, field)
 
 
 def monthly_bars(bars: DataFrame) -> DataFrame:

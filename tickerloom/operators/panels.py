@@ -52,19 +52,22 @@ class Panel:
         series: Series = UNIVERSE_DAILY,
         periods: Periods = DAYS,
         notes: Sequence[str] = (),
+        tasks: int | None = None,
     ) -> Panel:
         """Every group's members that have a price, on the dates on which any of them has one.
 
-        The array columns ``notes`` are put together per block, and come along into ``held``.
+        The array columns ``notes`` are put together per block, and come along into ``held``. The prices
+        are packed by that many ``tasks``, by default by the session's shuffle partitions.
         """
         order = series.order
-        blocks = materialize(
+        slots = (
             narrowed_to(prices, members, "symbol")
             .dropna(subset="price")
             .select("symbol", periods.block(order).alias("block"), periods.slot(order).alias("slot"), "price", *notes)
-            .repartition("symbol", "block")
-            .groupBy("symbol", "block")
-            .agg(
+        )
+        dealt = slots.repartition(tasks, "symbol", "block") if tasks else slots.repartition("symbol", "block")
+        blocks = materialize(
+            dealt.groupBy("symbol", "block").agg(
                 F.bit_or(masks.bit(F.col("slot"))).alias("held"),
                 F.sort_array(F.collect_list(F.struct("slot", "price")))["price"].alias("prices"),
                 *[F.flatten(F.collect_list(name)).alias(name) for name in notes],

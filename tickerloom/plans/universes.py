@@ -9,14 +9,16 @@ from tickerloom.operators import bars, correlation, distributions, indicators, m
 from tickerloom.operators.panels import Panel
 from tickerloom.operators.ranking import rank_within
 from tickerloom.plans import inputs
-from tickerloom.runtime import scratch_folder
+from tickerloom.runtime import scratch_folder, tasks_for
 from tickerloom.sources.outputs import Output
 from tickerloom.sources.tables import read_table
 
 
 def _dense_panel(spark: SparkSession, data_dir: str) -> Panel:
-    prices = bars.whole_bar_prices(read_table(spark, data_dir, "bars"))
-    return Panel.of(prices, inputs.universe_members(spark, data_dir)).within_gap_limit()
+    landed = read_table(spark, data_dir, "bars")
+    tasks = tasks_for(spark, landed.count())
+    prices = bars.whole_bar_prices(landed, tasks=tasks)
+    return Panel.of(prices, inputs.universe_members(spark, data_dir), tasks=tasks).within_gap_limit()
 
 
 def _complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
