@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import bar, random_walk, write_tables
 from tickerloom import runtime
+from tickerloom.operators import correlation
 from tickerloom.operators.panels import Panel
 from tickerloom.plans import universes
 
@@ -60,3 +61,13 @@ def test_bars_are_picked_and_packed_by_tasks_that_follow_their_number(spark, tmp
     members = [("x", symbol) for symbol in symbols]
     assert not study(spark, write_tables(tmp_path, bars=bars, universe_members=members)).isEmpty()
     assert noted == [(n_tasks, n_tasks)]
+
+
+def test_tiles_of_correlations_are_dealt_to_tasks_by_their_returns(spark, tmp_path, monkeypatch):
+    n_universes = spark.sparkContext.defaultParallelism + 5
+    walks = {symbol: random_walk(seed, 6) for seed, symbol in enumerate("AB")}
+    bars = [bar(symbol, number, price) for symbol, walk in walks.items() for number, price in enumerate(walk)]
+    members = [(f"u{number}", symbol) for number in range(n_universes) for symbol in walks]
+    monkeypatch.setattr(correlation, "_RETURNS_PER_TASK", 10)
+    pairs = universes.universe_return_correlation(spark, write_tables(tmp_path, bars=bars, universe_members=members))
+    assert pairs.rdd.getNumPartitions() == pairs.count() == n_universes

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import with_totals
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, tasks_for
 
 _PAIR_SCHEMA = "universe string, symbol_a string, symbol_b string, n_obs bigint, correlation double"
 
+# Returns travel in arrays, at eight bytes each.
+_RETURNS_PER_TASK = 4_000_000
+
 
 def correlation_matrix(returns: DataFrame, min_returns: int = 3, band_size: int = 512) -> DataFrame:
     """Pearson correlation of ``ret`` for every two members of a universe; null if either is constant.
@@ -24,16 +27,19 @@ def correlation_matrix(returns: DataFrame, min_returns: int = 3, band_size: int
         returns.dropna(subset="ret")
         .groupBy("universe", "symbol")
         .agg(F.sort_array(F.collect_list(F.struct("trade_date", "ret")))["ret"].alias("returns"))
-        .where(F.size("returns") >= min_returns)
+        .withColumn("n_returns", F.size("returns"))
+        .where(F.col("n_returns") >= min_returns)
     )
-    return (
+    tiled = (
         with_totals(materialize(vectors), ["universe"], spread=["symbol"], n_bands=F.ceil(F.count("*") / band_size))
         .withColumn("band", F.pmod(F.xxhash64("symbol"), "n_bands"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
         .withColumns({"row_band": F.least("band", "partner"), "column_band": F.greatest("band", "partner")})
-        .groupBy("universe", "row_band", "column_band")
-        .applyInPandas(_correlate_tile, _PAIR_SCHEMA)
     )
+    tile = ["universe", "row_band", "column_band"]
+    # A task sorts all of its tiles before it multiplies the first.
+    tasks = tasks_for(returns.sparkSession, tiled.agg(F.sum("n_returns")).first()[0] or 0, _RETURNS_PER_TASK)
+    return tiled.repartition(tasks, *tile).groupBy(*tile).applyInPandas(_correlate_tile, _PAIR_SCHEMA)
 
 
 def _correlate_tile(key: tuple[str, int, int], tile: pd.DataFrame) -> pd.DataFrame:
