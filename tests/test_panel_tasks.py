@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import bar, random_walk, write_tables
+from tests.builders import bar, day, frame, prices, random_walk, tuples, write_tables
 from tickerloom import runtime
 from tickerloom.operators import correlation
 from tickerloom.operators.panels import Panel
@@ -73,3 +73,21 @@ def test_tiles_of_correlations_are_dealt_to_tasks_by_their_returns(spark, tmp_pa
     monkeypatch.setattr(correlation, "_RETURNS_PER_TASK", 10)
     pairs = universes.universe_return_correlation(spark, write_tables(tmp_path, bars=bars, universe_members=members))
     assert pairs.rdd.getNumPartitions() == pairs.count() == n_universes
+
+
+def two_day_panel(spark, n_symbols):
+    """Two universes of the same symbols, and the rows of their panel."""
+    walks = {f"S{number}": random_walk(number, 2) for number in range(n_symbols)}
+    members = [(universe, symbol) for universe in "xy" for symbol in walks]
+    rows = [(*member, day(number), price) for member in members for number, price in enumerate(walks[member[1]])]
+    return Panel.of(prices(spark, **walks), frame(spark, "universe string, symbol string", members)), sorted(rows)
+
+
+@pytest.mark.parametrize("growth", [1, 2])
+def test_prices_are_looked_up_by_tasks_that_follow_the_masks_and_blocks(spark, as_if_large, monkeypatch, growth):
+    n_symbols = growth * (spark.sparkContext.defaultParallelism + 1)
+    panel, expected = two_day_panel(spark, n_symbols)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    rows = panel.rows(for_windows=False)
+    assert rows.rdd.getNumPartitions() == n_symbols
+    assert tuples(rows) == expected

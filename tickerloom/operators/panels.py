@@ -22,12 +22,15 @@ from tickerloom.functions.masks import DAYS, Periods
 from tickerloom.functions.returns import rebased, simple_return
 from tickerloom.functions.series import DAILY, UNIVERSE_DAILY, Series
 from tickerloom.operators.joins import narrowed_to, skew_join
-from tickerloom.runtime import materialize, tasks_for
+from tickerloom.runtime import materialize, tasks_for, tasks_if_large
 
 # A member is sparse if it misses more dates than this, or has less than this share of them.
 MAX_MISSING_DATES = 200
 MIN_COVERAGE = 0.8
 
+# In a sort, a block of packed prices takes about as much memory as this many plain rows.
+_ROWS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -142,20 +145,24 @@ class Panel:
         Packed prices are far smaller than the rows that a window sorts, so the tasks are sized by those rows.
         """
         by = self.series.by
-        wanted = self._beside(self.members.select(*by), self.calendar)
-        if not for_windows:
-            return self._unpack(self._with_prices(wanted), by, "dates")
-        wanted = materialize(wanted)
-        tasks = tasks_for(wanted.sparkSession, wanted.agg(F.sum(F.bit_count("dates"))).first()[0] or 0)
-        packed = self._with_prices(wanted).repartition(tasks, *by).sortWithinPartitions(*by, "block")
+        wanted = materialize(self._beside(self.members.select(*by), self.calendar))
+        n_masks, n_rows = wanted.agg(F.count("*"), F.sum(F.bit_count("dates"))).first()
+        packed = self._with_prices(wanted, n_masks)
+        if for_windows:
+            packed = packed.repartition(tasks_for(wanted.sparkSession, n_rows or 0), *by)
+            packed = packed.sortWithinPartitions(*by, "block")
         return self._unpack(packed, by, "dates")
 
     def history(self, symbol: str) -> DataFrame:
         """All prices of one symbol, whatever the cleaning did."""
         return self._unpack(self.blocks.where(F.col("symbol") == symbol), ["symbol"], "held")
 
-    def _with_prices(self, wanted: DataFrame) -> DataFrame:
-        return wanted.repartition("symbol", "block").join(self.blocks, ["symbol", "block"], "left")
+    def _with_prices(self, wanted: DataFrame, n_masks: int) -> DataFrame:
+        """The join sorts both sides, so its tasks are sized by the masks and the blocks together."""
+        key = ["symbol", "block"]
+        tasks = tasks_if_large(wanted.sparkSession, n_masks + _ROWS_PER_BLOCK * self.blocks.count())
+        dealt = wanted.repartition(tasks, *key) if tasks else wanted.repartition(*key)
+        return dealt.join(self.blocks, key, "left")
 
     def _unpack(self, packed: DataFrame, keep: Sequence[str], dates: str) -> DataFrame:
         slot = F.col("slot")

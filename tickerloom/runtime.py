@@ -92,6 +92,11 @@ def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int | None = None
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / (rows_per_task or ROWS_PER_TASK)))
 
 
+def tasks_if_large(spark: SparkSession, n_rows: int) -> int | None:
+    """``tasks_for`` more rows than one task should hold. For fewer it is None: those are best left to Spark."""
+    return tasks_for(spark, n_rows) if n_rows > ROWS_PER_TASK else None
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table in the shared folder, where it outlives any executor.
 
