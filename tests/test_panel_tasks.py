@@ -91,3 +91,12 @@ def test_prices_are_looked_up_by_tasks_that_follow_the_masks_and_blocks(spark, a
     rows = panel.rows(for_windows=False)
     assert rows.rdd.getNumPartitions() == n_symbols
     assert tuples(rows) == expected
+
+
+@pytest.mark.parametrize("growth", [1, 2])
+def test_panels_are_cleaned_by_tasks_that_follow_the_masks(spark, as_if_large, monkeypatch, growth):
+    n_tasks = growth * (spark.sparkContext.defaultParallelism + 1)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
+    panel, expected = two_day_panel(spark, 10 * n_tasks)
+    assert panel.held.rdd.getNumPartitions() == panel.members.rdd.getNumPartitions() == n_tasks
+    assert tuples(panel.within_gap_limit().on_shared_dates().rows()) == expected

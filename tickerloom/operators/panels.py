@@ -41,7 +41,7 @@ class Panel:
     blocks: DataFrame
     """Per symbol and ``block``: the mask of the dates ``held``, and their ``prices`` in order."""
     held: DataFrame
-    """The masks of ``blocks``, once for every group that lists the symbol."""
+    """The masks of ``blocks``, once for every group that lists the symbol. Many are dealt to tasks by member."""
     members: DataFrame
     """The remaining members of every group, with their ``n_values``."""
     calendar: DataFrame
@@ -77,6 +77,9 @@ class Panel:
             )
         )
         held = materialize(skew_join(members.select(*series.by), blocks.drop("prices"), ["symbol"], series.panel))
+        # Masks compress so well that a task of a plain scan would aggregate every member and every calendar.
+        if cleaning_tasks := tasks_if_large(held.sparkSession, held.count()):
+            held = held.repartition(cleaning_tasks, *series.by)
         return cls(
             series,
             periods,
@@ -129,9 +132,10 @@ class Panel:
 
     def on_shared_dates(self) -> Panel:
         """Only the dates that every remaining member of a group has."""
-        group = self.series.panel
+        group, by = self.series.panel, list(self.series.by)
+        # Members are distinct. A semi join would be moved ahead of the dealing of the masks, into larger tasks.
         shared = (
-            self.held.join(self.members, list(self.series.by), "left_semi")
+            self.held.join(self.members.select(*by), by)
             .groupBy(*group, "block")
             .agg(F.bit_and("held").alias("dates"), F.count("*").alias("n_members"))
             .join(self._member_counts(), [*group, "n_members"], "left_semi")
