@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import bar, day, frame, prices, random_walk, tuples, write_tables
 from tickerloom import runtime
-from tickerloom.operators import correlation
+from tickerloom.operators import correlation, joins
 from tickerloom.operators.panels import Panel
 from tickerloom.plans import universes
 
@@ -100,3 +100,18 @@ def test_panels_are_cleaned_by_tasks_that_follow_the_masks(spark, as_if_large, m
     panel, expected = two_day_panel(spark, 10 * n_tasks)
     assert panel.held.rdd.getNumPartitions() == panel.members.rdd.getNumPartitions() == n_tasks
     assert tuples(panel.within_gap_limit().on_shared_dates().rows()) == expected
+
+
+def test_members_too_many_to_broadcast_are_joined_by_tasks_that_follow_the_masks(spark, as_if_large, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 1
+    salted_join, joined = joins.salted_join, []
+
+    def noted_join(*arguments, **options):
+        joined.append(salted_join(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(joins, "salted_join", noted_join)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    panel, expected = two_day_panel(spark, 10 * n_tasks)
+    assert tuples(panel.rows()) == expected
+    assert [result.rdd.getNumPartitions() for result in joined] == [n_tasks, 2 * n_tasks]

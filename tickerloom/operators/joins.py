@@ -17,6 +17,7 @@ def skew_join(
     spread: Sequence[Column | str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which some keys may be very frequent on the left.
 
@@ -24,7 +25,7 @@ def skew_join(
     """
     if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, list(on), how)
-    return salted_join(left, right, on, spread, how, sizes)
+    return salted_join(left, right, on, spread, how, sizes, tasks)
 
 
 def lookup_join(

@@ -46,6 +46,8 @@ class Panel:
     """The remaining members of every group, with their ``n_values``."""
     calendar: DataFrame
     """Per group and ``block``: the mask of the remaining ``dates``."""
+    cleaning_tasks: int | None = None
+    """How many tasks share a pass over the masks or a join of the members; None leaves that to Spark."""
 
     @classmethod
     def of(
@@ -76,7 +78,8 @@ class Panel:
                 *[F.flatten(F.collect_list(name)).alias(name) for name in notes],
             )
         )
-        held = materialize(skew_join(members.select(*series.by), blocks.drop("prices"), ["symbol"], series.panel))
+        listed, joining_tasks = members.select(*series.by), tasks_if_large(blocks.sparkSession, blocks.count())
+        held = materialize(skew_join(listed, blocks.drop("prices"), ["symbol"], series.panel, tasks=joining_tasks))
         # Masks compress so well that a task of a plain scan would aggregate every member and every calendar.
         if cleaning_tasks := tasks_if_large(held.sparkSession, held.count()):
             held = held.repartition(cleaning_tasks, *series.by)
@@ -87,6 +90,7 @@ class Panel:
             held,
             members=held.groupBy(*series.by).agg(F.sum(F.bit_count("held")).alias("n_values")),
             calendar=held.groupBy(*series.panel, "block").agg(F.bit_or("held").alias("dates")),
+            cleaning_tasks=cleaning_tasks,
         )
 
     def coverage(
@@ -184,7 +188,7 @@ class Panel:
         return self.members.groupBy(*self.series.panel).agg(F.count("*").alias("n_members"))
 
     def _beside(self, members: DataFrame, of_groups: DataFrame, how: str = "inner") -> DataFrame:
-        return skew_join(members, of_groups, self.series.panel, spread=["symbol"], how=how)
+        return skew_join(members, of_groups, self.series.panel, spread=["symbol"], how=how, tasks=self.cleaning_tasks)
 
     def _with_members(self, members: DataFrame) -> Panel:
         return replace(self, members=materialize(members.select(*self.series.by, "n_values")))
