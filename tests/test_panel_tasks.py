@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import bar, day, frame, prices, random_walk, tuples, write_tables
 from tickerloom import runtime
-from tickerloom.operators import correlation, joins
+from tickerloom.operators import correlation, joins, ranking
 from tickerloom.operators.panels import Panel
 from tickerloom.plans import universes
 
@@ -115,3 +115,15 @@ def test_members_too_many_to_broadcast_are_joined_by_tasks_that_follow_the_masks
     panel, expected = two_day_panel(spark, 10 * n_tasks)
     assert tuples(panel.rows()) == expected
     assert [result.rdd.getNumPartitions() for result in joined] == [n_tasks, 2 * n_tasks]
+
+
+@pytest.mark.parametrize("growth", [1, 2])
+def test_members_are_ranked_by_tasks_that_follow_their_number(spark, as_if_large, monkeypatch, growth):
+    n_tasks = growth * (spark.sparkContext.defaultParallelism + 1)
+    places = range(1, 10 * n_tasks + 1)
+    expected = [(universe, f"S{place:05}", float(place // 3), place) for universe in "xy" for place in places]
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
+    slopes = frame(spark, "universe string, symbol string, slope double", [row[:3] for row in reversed(expected)])
+    ranked = ranking.rank_within(slopes, "universe", "slope", "place")
+    assert len(ranked.inputFiles()) == ranked.rdd.getNumPartitions() == n_tasks
+    assert tuples(ranked) == expected

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.series import DAILY, Series
-from tickerloom.runtime import is_tiny, materialize
+from tickerloom.runtime import is_tiny, materialize, shuffle_partitions, tasks_if_large
 
 
 def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], **values: Column) -> DataFrame:
@@ -17,7 +17,8 @@ def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], *
     Unless the frame proves tiny, no task sees a whole group. The rows are cut into even slices of
     the sort order, each slice sums on its own, and the totals of the earlier slices are added. The
     cuts are sampled, so the slices are materialized to keep both steps, and any retry, in
-    agreement. ``order`` must leave no ties.
+    agreement. ``order`` must leave no ties. Rows that are too many for the session's shuffle
+    partitions get more slices, and as many tasks to sum them.
     """
 
     def sums_within(*part: str) -> dict[str, Column]:
@@ -28,7 +29,10 @@ def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], *
     if is_tiny(grouped) or is_tiny(grouped := materialize(grouped)):
         return grouped.withColumns(sums_within("_group")).drop("_group")
 
-    sliced = materialize(grouped.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = tasks_if_large(frame.sparkSession, grouped.count()) or 1
+    needs_more = slices > shuffle_partitions(frame.sparkSession)
+    cut = grouped.repartitionByRange(slices, *by, *order) if needs_more else grouped.repartitionByRange(*by, *order)
+    sliced = materialize(cut.withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_group", "_slice")
@@ -36,7 +40,8 @@ def running_sums(frame: DataFrame, by: Sequence[str], order: Sequence[Column], *
         .withColumns({name: F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)) for name in values})
     )
     totals = [(F.col(name) + within).alias(name) for name, within in sums_within("_group", "_slice").items()]
-    return sliced.join(offsets, ["_group", "_slice"]).select(*frame.columns, *totals)
+    dealt = sliced.repartition(slices, "_group", "_slice") if needs_more else sliced
+    return dealt.join(offsets, ["_group", "_slice"]).select(*frame.columns, *totals)
 
 
 def rank_by(
